@@ -1,0 +1,118 @@
+"""The ratings as a graph that links users to movies. All inputs are usable ratings."""
+
+from __future__ import annotations
+
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastefit.operators.cleaning import PAIR
+from tastefit.operators.entities import KEY_OF_KIND, among, ids_of_kind, per_entity
+from tastefit.operators.joins import lookup
+from tastefit.session import concurrently, rows_per_task, ship_with_tasks
+from tastefit.sources.scratch import advance, discard, materialize
+
+ship_with_tasks(__name__)
+
+CORE_DEGREE = 5
+
+
+def dense_core(ratings: DataFrame, degree: int = CORE_DEGREE) -> DataFrame:
+    """The largest set of distinct pairs in which every user and movie has ``degree`` partners.
+
+    Users and movies that fall short are peeled off until none is left. The pairs are written once;
+    a pass only takes the links of the newly peeled away from their partners' counts.
+    """
+    pairs = materialize(ratings.groupBy(*PAIR).agg(F.count("*").alias("n")))
+    alive = materialize(per_entity(pairs, F.count("*").alias("partners")))
+    enough = F.col("partners") >= degree
+    while n_peeled := alive.where(~enough).count():
+        changes = alive.where(enough)
+        for kind, other in (("user", "movie"), ("movie", "user")):
+            peeled = ids_of_kind(alive.where(~enough), kind)
+            lost = lookup(pairs, peeled, KEY_OF_KIND[kind], "left_semi", rows=n_peeled)
+            changes = changes.union(lost.select(KEY_OF_KIND[other], F.lit(other), F.lit(-1)))
+        # Whoever was peeled before has only losses, and is not brought back to be peeled again.
+        survivors = (
+            changes.groupBy("entity_id", "kind")
+            .agg(F.sum("partners").alias("partners"), F.max("partners").alias("before"))
+            .where("before > 0")
+        )
+        alive = advance(alive, survivors.drop("before"))
+    return among(pairs, alive)
+
+
+def rating_components(ratings: DataFrame) -> DataFrame:
+    """Per connected ``component``, named by its smallest user: its users, movies and ratings.
+
+    Each user is first merged into one of their movies, their anchor, which leaves a graph over
+    movies with at most one link per rating.
+    """
+    users = materialize(
+        ratings.groupBy("user_id").agg(F.min("movie_id").alias("anchor"), F.count("*").alias("n"))
+    )
+    links = materialize(
+        lookup(ratings.select(*PAIR), users.drop("n"), "user_id", "inner")
+        .selectExpr("anchor AS a", "movie_id AS b")
+        .distinct()
+    )
+    members = users.selectExpr(
+        "anchor AS node", "user_id AS component", "1L AS n_users", "0L AS n_movies", "n AS n_ratings"
+    ).union(links.select("b").distinct().selectExpr("b", "NULL", "0L", "1L", "0L"))
+    nodes, links = _merge_nodes(members), links.where("a != b")
+    for level in count():
+        n_links = links.count()
+        if n_links <= rows_per_task(ratings.sparkSession):
+            break
+        moves = materialize(_lowest_neighbours(links, level))
+        nodes, links = concurrently(
+            lambda: advance(nodes, _merge_nodes(_move(nodes, "node", moves))),
+            lambda: advance(links, _move_links(links, moves)),
+        )
+        discard(moves)
+    # What remains has been counted and fits one task.
+    moves = links.groupBy(F.lit(True)).applyInArrow(_roots, "node bigint, target bigint")
+    return _merge_nodes(_move(nodes, "node", moves, rows=2 * n_links)).drop("node")
+
+
+def _merge_nodes(members: DataFrame) -> DataFrame:
+    sizes = (F.sum(name).alias(name) for name in ("n_users", "n_movies", "n_ratings"))
+    return members.groupBy("node").agg(F.min("component").alias("component"), *sizes)
+
+
+def _lowest_neighbours(links: DataFrame, level: int) -> DataFrame:
+    """Send each node to the ``target`` with the lowest hash among itself and its neighbours.
+
+    With a fresh hash on every level this removes a constant share of the linked nodes, so even a
+    long chain takes logarithmically many levels (randomised contraction, Bogeholz et al. 2020).
+    """
+    both_ways = links.selectExpr(
+        f"IF(xxhash64({level}, a) <= xxhash64({level}, b), a, b) AS lower", "explode(array(a, b)) AS node"
+    )
+    return both_ways.groupBy("node").agg(F.expr(f"min_by(lower, xxhash64({level}, lower)) AS target"))
+
+
+def _move(table: DataFrame, column: str, moves: DataFrame, **options) -> DataFrame:
+    moved = lookup(table, moves.toDF(column, "target"), column, **options)
+    return moved.withColumn(column, F.coalesce("target", column)).drop("target")
+
+
+def _move_links(links: DataFrame, moves: DataFrame) -> DataFrame:
+    moved = _move(_move(links, "a", moves), "b", moves, probe=links)
+    return moved.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _roots(links: pa.Table) -> pa.Table:
+    """Send every node of a small graph to the smallest node of its component."""
+    ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
+    nodes, index = np.unique(ends, return_inverse=True)
+    a, b = np.split(index, 2)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return pa.table({"node": nodes, "target": nodes[root]})
