@@ -15,19 +15,18 @@ CONTEXTS = ("genres", "month")
 
 
 def context_effect_errors(
-    fit: DataFrame, held: DataFrame, movies: DataFrame, lam: float = DEFAULT_LAMBDA
+    trial: DataFrame, movies: DataFrame, lam: float = DEFAULT_LAMBDA
 ) -> DataFrame:
     """``(step, last_effect, rmse)`` as movie, user, genres and month effects are added in turn.
 
     The last two effects are constant within a genres-by-month cell, so one pass reduces the
     residuals to sums per cell, and both the fits and the scores are computed from those.
     """
-    rows = fit.withColumn("held", F.lit(False)).unionByName(held.withColumn("held", F.lit(True)))
-    predicted = EffectsModel.fit(fit, lam).predict(rows)
+    predicted = EffectsModel.fit(trial.where("NOT held"), lam).predict_warm(trial)
     day = date_of_seconds("rated_at")
     # Missing genres and missing times each form a group, so both get a key that is never null.
     cells = materialize(
-        lookup(predicted, movies.select("movie_id", "genres"), "movie_id", probe=rows)
+        lookup(predicted, movies.select("movie_id", "genres"), "movie_id", probe=trial)
         .withColumn("e", F.expr("rating - pred"))
         .groupBy(
             F.expr("coalesce(concat('=', genres), '') AS genres"),

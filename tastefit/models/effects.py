@@ -62,10 +62,13 @@ class MovieSums:
             {"s": s, "b_i": shrunk(s, F.col("n_i"), lam), "mu": double(self.mu)}
         )
 
-    def attach(self, rows: DataFrame, *columns: Column | str, lam: float = 0.0) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, *columns: str, lam: float = 0.0, clustered_by: str | None = None
+    ) -> DataFrame:
         """Add ``mu`` and the chosen columns of :meth:`effects`, null for an unseen movie."""
         table = self.effects(lam).select("movie_id", *columns)
-        return lookup(rows, table, "movie_id", rows=self.n_movies).withColumn("mu", double(self.mu))
+        joined = lookup(rows, table, "movie_id", rows=self.n_movies, clustered_by=clustered_by)
+        return joined.withColumn("mu", double(self.mu))
 
 
 def user_effects(ratings: DataFrame, sums: MovieSums, lam: float = 0.0) -> DataFrame:
@@ -117,6 +120,10 @@ class EffectsModel:
             "mu + coalesce(b_i, 0) + coalesce(b_u, 0) AS fallback_pred",
         )
 
+    def predict_warm(self, rows: DataFrame) -> DataFrame:
+        """As :meth:`predict`, leaving out the rows whose user or movie is unseen."""
+        return self.predict(rows).where("pred IS NOT NULL")
+
     def entities(self) -> DataFrame:
         """Both effect tables as one: ``(kind, entity_id, n, effect)``."""
         movies = self.movies.selectExpr("'movie'", "movie_id", "n_i", "b_i")

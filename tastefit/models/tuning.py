@@ -7,13 +7,16 @@ With ``e = rating - mu - b_i`` at one shrinkage, a user's squared error on their
 So three sums per user and grid point give every score. They come from a single aggregation of
 the fitting and held-out rows together: no table of user effects is built or joined, and the
 number of passes does not depend on the size of the grid.
+
+A *trial* is a table of usable ratings whose column ``held`` marks the rows to score; the others
+are fitted on. Held rows with an unseen user or movie are not scored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastefit.functions.hashing import DEFAULT_SEED, leading_digits, seeded_md5
@@ -32,7 +35,7 @@ def residual_sums(rows: DataFrame, lambdas: Sequence[float], by: Sequence[str] =
     """The sums of the module's formula, per scorable user and ``lam``.
 
     ``rows`` has ``user_id``, ``held``, the ``centred`` rating and the movie's ``s`` and ``n_i``
-    on the fitting rows. ``by`` names columns that tell independent experiments apart.
+    on the fitting rows, and is best clustered by user. ``by`` tells independent trials apart.
     """
     residuals, sums, points = [], [], []
     for j, lam in enumerate(_checked(lambdas)):
@@ -51,9 +54,8 @@ def residual_sums(rows: DataFrame, lambdas: Sequence[float], by: Sequence[str] =
         "n_held": "count_if(held)",
         "centred_squares": "sum(centred * centred * held_weight)",
     }
-    known = rows.where("n_i > 0").select(*by, "user_id", "held", "centred", "s", "n_i")
     return (
-        cluster_by(known, "user_id")
+        rows.where("n_i > 0")
         .selectExpr("*", "double(NOT held) AS fit_weight", "double(held) AS held_weight", *residuals)
         .groupBy(*by, "user_id")
         .agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()), *map(F.expr, sums))
@@ -72,51 +74,29 @@ def scores() -> list[Column]:
     }
     n_scored = F.sum("n_held")
     errors = (root_mean(F.expr(f"sum({s})"), n_scored).alias(name) for name, s in squares.items())
-    return [n_scored.alias("n_scored"), *errors]
+    return [F.zeroifnull(n_scored).alias("n_scored"), *errors]
 
 
 def error_curves(
-    fit: DataFrame,
-    held: DataFrame,
-    lambdas: Sequence[float] = LAMBDA_GRID,
-    sums: MovieSums | None = None,
+    trial: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID, sums: MovieSums | None = None
 ) -> DataFrame:
-    """Per ``lam``: ``n_scored`` and the error on ``held`` of three models fitted on ``fit``.
+    """Per ``lam``: ``n_scored`` and the errors of three models.
 
     ``mean_rmse`` is for ``mu`` alone, ``movie_rmse`` for ``mu + b_i`` and ``rmse`` for
-    ``mu + b_i + b_u``. Held rows with an unseen user or movie are not scored.
+    ``mu + b_i + b_u``. Pass the ``sums`` of the fitting rows if they are at hand.
     """
-    per_user = residual_sums(_experiment(fit, held, sums or MovieSums.of(fit)), lambdas)
-    return _on_grid(per_user.groupBy("lam").agg(*scores()), lam=lambdas)
-
-
-def movie_error_curve(
-    fit: DataFrame, held: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID
-) -> DataFrame:
-    """``(lam, n_scored, rmse)`` of ``mu + b_i`` alone, which needs only sums per movie."""
-    per_movie = held.groupBy("movie_id").agg(
-        F.count("*").alias("n_held"), F.avg("rating").alias("mean"), F.var_pop("rating").alias("var")
-    )
-    squares = F.expr("sum(n_held * (var + pow(mean - mu - s / (n_i + lam), 2)))")
-    curve = (
-        per_movie.join(MovieSums.of(fit).effects(), "movie_id")
-        .withColumn("lam", _each(lambdas))
-        .groupBy("lam")
-        .agg(F.sum("n_held").alias("n_scored"), root_mean(squares, F.sum("n_held")).alias("rmse"))
-    )
-    return _on_grid(curve, lam=lambdas)
+    per_user = residual_sums(_with_movie_sums(trial, sums), lambdas)
+    return _per_grid_point(per_user, lam=lambdas).agg(*scores())
 
 
-def two_way_errors(
-    fit: DataFrame, held: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID
-) -> DataFrame:
+def two_way_errors(trial: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID) -> DataFrame:
     """``rmse`` for every ``lam_movie`` and ``lam_user``, with the ``best`` marked.
 
     Users with equally many ratings shrink alike, so they are added up before the second grid
     multiplies the rows.
     """
     by_activity = (
-        residual_sums(_experiment(fit, held, MovieSums.of(fit)), lambdas)
+        residual_sums(_with_movie_sums(trial), lambdas)
         .groupBy(F.col("lam").alias("lam_movie"), "n_fit")
         .agg(
             F.expr("sum(n_held) AS n_held"),
@@ -126,13 +106,10 @@ def two_way_errors(
         )
     )
     squares = F.expr("sum(constant - (linear - quadratic / (n_fit + lam_user)) / (n_fit + lam_user))")
-    surface = (
-        by_activity.withColumn("lam_user", _each(lambdas))
-        .groupBy("lam_movie", "lam_user")
-        .agg(root_mean(squares, F.sum("n_held")).alias("rmse"))
-    )
-    whole = _on_grid(surface, lam_movie=lambdas, lam_user=lambdas)
-    return _mark_best(whole, "rmse", "lam_movie", "lam_user")
+    surface = _per_grid_point(
+        by_activity.withColumn("lam_user", _each(lambdas)), lam_movie=lambdas, lam_user=lambdas
+    ).agg(root_mean(squares, F.sum("n_held")).alias("rmse"))
+    return _mark_best(surface, "rmse", "lam_movie", "lam_user")
 
 
 def cross_validated_errors(
@@ -146,7 +123,8 @@ def cross_validated_errors(
     All ratings of one user-movie pair share a fold, so a repeat cannot leak into its own fit.
     """
     own_fold = leading_digits(seeded_md5(seed, "fold", *PAIR), 8) % folds
-    rows = materialize(ratings.select(*PAIR, "rating", own_fold.alias("own_fold")))
+    clustered = cluster_by(ratings.select(*PAIR, "rating"), "user_id")
+    rows = materialize(clustered.withColumn("own_fold", own_fold))
     each_fold = F.explode(F.lit(list(range(folds))))
     totals = materialize(
         rows.groupBy("movie_id", "own_fold")
@@ -159,25 +137,21 @@ def cross_validated_errors(
     fits = totals.groupBy("fold").agg(F.expr("sum(total) / sum(n_i)"), F.count("*")).collect()
     means = {fold: mu for fold, mu, _ in fits}
     mu = F.lit([means.get(fold, 0.0) for fold in range(folds)])[F.col("fold")]
-    experiments = lookup(
+    trials = lookup(
         rows.withColumn("fold", each_fold),
         totals,
         ["movie_id", "fold"],
         "inner",
         rows=sum(n_movies for _, _, n_movies in fits),
+        clustered_by="user_id",
     ).withColumns({"held": F.expr("fold = own_fold"), **centred_on(mu)})
-    curve = (
-        residual_sums(experiments, lambdas, by=["fold"])
-        .groupBy("fold", "lam")
-        .agg(*scores())
-        .groupBy("lam")
-        .agg(
-            F.sum("n_scored").alias("n_scored"),
-            F.avg("rmse").alias("mean_rmse"),
-            F.stddev_samp("rmse").alias("sd_rmse"),
-        )
+    per_fold = residual_sums(trials, lambdas, by=["fold"]).groupBy("fold", "lam").agg(*scores())
+    curve = _per_grid_point(per_fold, lam=lambdas).agg(
+        F.zeroifnull(F.sum("n_scored")).alias("n_scored"),
+        F.avg("rmse").alias("mean_rmse"),
+        F.stddev_samp("rmse").alias("sd_rmse"),
     )
-    return _mark_best(_on_grid(curve, lam=lambdas), "mean_rmse", "lam")
+    return _mark_best(curve, "mean_rmse", "lam")
 
 
 def centred_on(mu: Column) -> dict[str, Column]:
@@ -210,20 +184,18 @@ def _each(lambdas: Sequence[float]) -> Column:
     return F.expr(f"explode(array({', '.join(f'{lam}D' for lam in _checked(lambdas))}))")
 
 
-def _experiment(fit: DataFrame, held: DataFrame, sums: MovieSums) -> DataFrame:
-    rows = fit.selectExpr(*PAIR, "rating", "false AS held").union(
-        held.selectExpr(*PAIR, "rating", "true")
-    )
-    return sums.attach(rows, "n_i", "s").selectExpr("*", "rating - mu AS centred")
+def _with_movie_sums(trial: DataFrame, sums: MovieSums | None = None) -> DataFrame:
+    sums = sums or MovieSums.of(trial.where("NOT held"))
+    rows = sums.attach(trial.select(*PAIR, "rating", "held"), "n_i", "s", clustered_by="user_id")
+    return rows.selectExpr("*", "rating - mu AS centred")
 
 
-def _on_grid(curve: DataFrame, **axes: Sequence[float]) -> DataFrame:
-    """A row for every grid point, also when there was nothing to score."""
-    grid = curve.sparkSession.range(1, numPartitions=1)
+def _per_grid_point(rows: DataFrame, **axes: Sequence[float]) -> GroupedData:
+    """Group by the grid, with a row of nulls at each point so that none goes missing."""
+    grid = rows.sparkSession.range(1, numPartitions=1)
     for name, lambdas in axes.items():
         grid = grid.withColumn(name, _each(lambdas))
-    whole = grid.drop("id").join(F.broadcast(curve), list(axes), "left")
-    return whole.fillna(0, "n_scored") if "n_scored" in curve.columns else whole
+    return rows.unionByName(grid.drop("id"), allowMissingColumns=True).groupBy(*axes)
 
 
 def _mark_best(grid: DataFrame, error: str, *settings: str) -> DataFrame:

@@ -41,7 +41,8 @@ def audit_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         "off_scale": F.when(~finite.isin(*RATING_SCALE), copies),
         "extra_copies": copies - 1,
     }
-    conflict = (F.min(finite) < F.max(finite)).cast("long").alias("conflicting_pairs")
+    is_pair = F.isnotnull("user_id") & F.isnotnull("movie_id")
+    conflict = (is_pair & (F.min(finite) < F.max(finite))).cast("long").alias("conflicting_pairs")
     per_pair = (
         ratings.groupBy(*RATING_COLUMNS)
         .count()

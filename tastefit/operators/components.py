@@ -1,4 +1,4 @@
-"""The ratings as a graph that links users to movies. All inputs are usable ratings."""
+"""Connected components of the graph in which every usable rating links its user to its movie."""
 
 from __future__ import annotations
 
@@ -10,40 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastefit.operators.cleaning import PAIR
-from tastefit.operators.entities import KEY_OF_KIND, among, ids_of_kind, per_entity
 from tastefit.operators.joins import lookup
 from tastefit.session import concurrently, rows_per_task, ship_with_tasks
 from tastefit.sources.scratch import advance, discard, materialize
 
 ship_with_tasks(__name__)
 
-CORE_DEGREE = 5
-
-
-def dense_core(ratings: DataFrame, degree: int = CORE_DEGREE) -> DataFrame:
-    """The largest set of distinct pairs in which every user and movie has ``degree`` partners.
-
-    Users and movies that fall short are peeled off until none is left. The pairs are written once;
-    a pass only takes the links of the newly peeled away from their partners' counts.
-    """
-    pairs = materialize(ratings.groupBy(*PAIR).agg(F.count("*").alias("n")))
-    alive = materialize(per_entity(pairs, F.count("*").alias("partners")))
-    enough = F.col("partners") >= degree
-    while n_peeled := alive.where(~enough).count():
-        changes = alive.where(enough)
-        for kind, other in (("user", "movie"), ("movie", "user")):
-            peeled = ids_of_kind(alive.where(~enough), kind)
-            lost = lookup(pairs, peeled, KEY_OF_KIND[kind], "left_semi", rows=n_peeled)
-            changes = changes.union(lost.select(KEY_OF_KIND[other], F.lit(other), F.lit(-1)))
-        # Whoever was peeled before has only losses, and is not brought back to be peeled again.
-        survivors = (
-            changes.groupBy("entity_id", "kind")
-            .agg(F.sum("partners").alias("partners"), F.max("partners").alias("before"))
-            .where("before > 0")
-        )
-        alive = advance(alive, survivors.drop("before"))
-    return among(pairs, alive)
-
 
 def rating_components(ratings: DataFrame) -> DataFrame:
     """Per connected ``component``, named by its smallest user: its users, movies and ratings.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastefit.operators.joins import lookup
+from tastefit.operators.joins import fits_broadcast, lookup
 from tastefit.sources.scratch import materialize
 
 KEY_OF_KIND = {"movie": "movie_id", "user": "user_id"}
@@ -26,21 +26,27 @@ def ids_of_kind(entities: DataFrame, kind: str) -> DataFrame:
     return chosen.select(F.col("entity_id").alias(KEY_OF_KIND[kind]))
 
 
-def mark_members(rows: DataFrame, entities: DataFrame) -> DataFrame:
-    """Add ``has_movie`` and ``has_user``: whether the stored ``entities`` hold the row's ids."""
-    size = entities.count()
+def mark_members(rows: DataFrame, entities: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Add ``has_movie`` and ``has_user``: true if ``entities`` holds the row's id, else null.
+
+    ``at_most`` is a known limit on the entities of either kind. If that already proves them small
+    enough to broadcast, they need not be stored and counted first.
+    """
+    if at_most is None or not fits_broadcast(rows.sparkSession, at_most, columns=2):
+        entities = materialize(entities)
+        at_most = entities.count()
     marked = rows
     for kind, key in KEY_OF_KIND.items():
         members = ids_of_kind(entities, kind).withColumn(f"has_{kind}", F.lit(True))
-        marked = lookup(marked, members, key, rows=size, probe=rows)
-    return marked.fillna(False, [f"has_{kind}" for kind in KEY_OF_KIND])
+        marked = lookup(marked, members, key, rows=at_most, probe=rows)
+    return marked
 
 
 def among(rows: DataFrame, entities: DataFrame) -> DataFrame:
-    """The rows whose movie and user are both in the stored ``entities``."""
+    """The rows whose movie and user are both in ``entities``."""
     return mark_members(rows, entities).where("has_movie AND has_user").select(*rows.columns)
 
 
 def warm_rows(rows: DataFrame, history: DataFrame) -> DataFrame:
     """The rows that a model fitted on ``history`` can score: it has seen their user and movie."""
-    return among(rows, materialize(per_entity(history)))
+    return among(rows, per_entity(history))

@@ -9,21 +9,26 @@
 A held row is *cold* if its user or its movie occurs in no unheld row, so that no model fitted on
 the unheld rows could score it, and *warm* otherwise. Rows are drawn in the order of a seeded MD5
 of their user and movie, which any other tool can reproduce.
+
+The ratings are shuffled, hashed and written once, clustered by user. Every later step is a scan
+of that table, and every aggregate by user shrinks to about one row per user before its shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastefit.functions.hashing import DEFAULT_SEED, leading_digits, seeded_md5
 from tastefit.operators.cleaning import PAIR
 from tastefit.operators.entities import mark_members, per_entity
-from tastefit.operators.stratified import LOT_DIGITS, draw_by_lot
-from tastefit.sources.scratch import advance, materialize
+from tastefit.operators.partitioning import cluster_by
+from tastefit.operators.stratified import LOT_DIGITS, Strata, draw_by_lot
+from tastefit.session import concurrently
+from tastefit.sources.scratch import materialize
 from tastefit.sources.snapshots import Snapshot
 
 VALIDATION_SHARE = 0.1
@@ -38,27 +43,44 @@ SUBSET_TABLES = {
 }
 
 
+def as_trial(fitting: DataFrame, held: DataFrame) -> DataFrame:
+    """Rows to fit on and rows to score as one table, told apart by the column ``held``."""
+    return fitting.selectExpr("*", "false AS held").unionByName(held.selectExpr("*", "true AS held"))
+
+
 @dataclass(frozen=True)
 class Draw:
-    """One stratified draw. Warmth is only worked out when something asks for it."""
+    """A stratified draw: a ``trial`` in which ``n_held`` rows, warm or cold, are marked ``held``.
 
-    rows: DataFrame
+    Models pass over the cold rows by themselves, so scoring does not need :meth:`checked`.
+    """
+
+    trial: DataFrame
+    n_held: int
 
     @property
     def unheld(self) -> DataFrame:
-        return self.rows.where("NOT held").drop("held")
+        return self.trial.where("NOT held").drop("held")
 
-    @cached_property
+    @property
     def held(self) -> DataFrame:
-        """The held rows with ``unseen``: ``user``, ``movie``, ``both``, or null when warm."""
-        entities = per_entity(self.rows, F.every("held").alias("all_held"))
-        absent = materialize(entities.where("all_held"))
-        marked = mark_members(self.rows.where("held").drop("held"), absent)
-        unseen = F.expr(
-            "CASE WHEN has_user AND has_movie THEN 'both'"
-            " WHEN has_user THEN 'user' WHEN has_movie THEN 'movie' END"
-        )
-        return advance(absent, marked.withColumn("unseen", unseen).drop("has_user", "has_movie"))
+        return self.trial.where("held").drop("held")
+
+    def checked(self) -> CheckedDraw:
+        """Tell warm rows from cold ones. Only the held rows and the few unseen ids are joined."""
+        absent = per_entity(self.trial, F.expr("every(held) AS all_held")).where("all_held")
+        unseen = """CASE WHEN has_user AND has_movie THEN 'both'
+            WHEN has_user THEN 'user' WHEN has_movie THEN 'movie' END AS unseen"""
+        marked = mark_members(self.held, absent, at_most=self.n_held)
+        return CheckedDraw(self.unheld, materialize(marked.selectExpr(*self.held.columns, unseen)))
+
+
+@dataclass(frozen=True)
+class CheckedDraw:
+    """A draw whose held rows say what is ``unseen``: ``user``, ``movie``, ``both`` or null."""
+
+    unheld: DataFrame
+    held: DataFrame
 
     @property
     def warm(self) -> DataFrame:
@@ -73,6 +95,12 @@ class Draw:
         """The unheld rows with the cold rows put back: everything but the warm rows."""
         return self.unheld.unionByName(self.cold.drop("unseen"))
 
+    @property
+    def trial(self) -> DataFrame:
+        """The restored rows to fit on and the warm rows to score."""
+        scored_if_warm = self.held.selectExpr(*self.unheld.columns, "unseen IS NULL AS held")
+        return self.unheld.selectExpr("*", "false AS held").unionByName(scored_if_warm)
+
 
 @dataclass(frozen=True)
 class RatingSets:
@@ -99,21 +127,11 @@ class RatingSets:
         return cls(sets["train"].unionByName(sets["test"]).unionByName(sets["dropped"]), **sets)
 
 
-def _lot(seed: int, purpose: str) -> Column:
-    return leading_digits(seeded_md5(seed, purpose, *PAIR), LOT_DIGITS).cast("int")
-
-
-def _draw(rows: DataFrame, share: float, seed: int, purpose: str) -> Draw:
-    tie_order = [seeded_md5(seed, purpose, *PAIR), "rating", "rated_at"]
-    return Draw(draw_by_lot(rows, share, tie_order).drop("stratum"))
-
-
 def draw_validation(
     ratings: DataFrame, share: float = VALIDATION_SHARE, seed: int = DEFAULT_SEED
-) -> Draw:
+) -> CheckedDraw:
     """The first draw on usable ratings: ``warm`` is the validation set and ``restored`` is dev."""
-    rows = materialize(ratings.withColumn("lot", _lot(seed, "validation")))
-    return _draw(rows, share, seed, "validation")
+    return _first_draw(ratings, share, seed, ["validation"])
 
 
 def draw_both(
@@ -121,15 +139,12 @@ def draw_both(
     validation_share: float = VALIDATION_SHARE,
     test_share: float = TEST_SHARE,
     seed: int = DEFAULT_SEED,
-) -> tuple[Draw, Draw]:
-    """The validation draw and the test draw within it.
-
-    Hashing is the costly part, so both lots are computed in one pass; the rows of the first draw
-    carry the second lot as ``test_lot``.
-    """
-    first = draw_validation(ratings.withColumn("test_lot", _lot(seed, "test")), validation_share, seed)
-    dev = first.restored.withColumnRenamed("test_lot", "lot")
-    return first, _draw(dev, test_share, seed, "test")
+) -> tuple[CheckedDraw, Draw]:
+    """The validation draw on usable ratings, and the test draw on what it leaves."""
+    first = _first_draw(ratings, validation_share, seed, ["validation", "test"])
+    dev = first.restored
+    second = _draw(dev, Strata.of(dev), test_share, seed, "test")
+    return CheckedDraw(first.unheld.drop("test_lot"), first.held.drop("test_lot")), second
 
 
 def split_ratings(
@@ -139,18 +154,17 @@ def split_ratings(
     seed: int = DEFAULT_SEED,
 ) -> RatingSets:
     """Split usable ratings into dev and validation, and dev into train, test and dropped."""
-    first, second = draw_both(ratings, validation_share, test_share, seed)
-    sets = (first.restored, first.warm, second.unheld, second.warm, second.cold)
-    return RatingSets(*(rows.select(*ratings.columns) for rows in sets))
+    first, unchecked = draw_both(ratings, validation_share, test_share, seed)
+    second = unchecked.checked()
+    dropped = second.cold.drop("unseen")
+    return RatingSets(first.restored, first.warm, second.unheld, second.warm, dropped)
 
 
 def cold_rows(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """The held rows that either ``draw`` could not score, with what was ``unseen``."""
-    returned, dropped = (
-        draw.cold.select(F.lit(name).alias("draw"), *ratings.columns, "unseen")
-        for name, draw in zip(("validation", "test"), draw_both(ratings, seed=seed))
-    )
-    return returned.unionByName(dropped)
+    first, second = draw_both(ratings, seed=seed)
+    dropped = second.checked().cold.selectExpr("'test' AS draw", "*")
+    return first.cold.selectExpr("'validation' AS draw", "*").unionByName(dropped)
 
 
 def split_balance(sets: RatingSets) -> DataFrame:
@@ -164,3 +178,22 @@ def split_balance(sets: RatingSets) -> DataFrame:
     return counts.withColumns(
         {"share": F.col("n") / size, "overall_share": overall / sum(sizes.values())}
     )
+
+
+def _first_draw(ratings: DataFrame, share: float, seed: int, draws: list[str]) -> CheckedDraw:
+    """Store the ratings with a lot for each of ``draws``, and make the validation draw."""
+    lots = {
+        f"{draw}_lot": leading_digits(seeded_md5(seed, draw, *PAIR), LOT_DIGITS).cast("int")
+        for draw in draws
+    }
+    rows, strata = concurrently(
+        lambda: materialize(cluster_by(ratings, "user_id").withColumns(lots)),
+        lambda: Strata.of(ratings),
+    )
+    return _draw(rows, strata, share, seed, "validation").checked()
+
+
+def _draw(rows: DataFrame, strata: Strata, share: float, seed: int, draw: str) -> Draw:
+    tie_order = [seeded_md5(seed, draw, *PAIR), "rating", "rated_at"]
+    drawn = draw_by_lot(rows.withColumnRenamed(f"{draw}_lot", "lot"), strata, share, tie_order)
+    return Draw(drawn.drop("stratum"), sum(strata.quotas(share)))

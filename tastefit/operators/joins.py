@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from tastefit.operators.partitioning import cluster_by
 from tastefit.session import broadcast_bytes, rows_per_task
 from tastefit.sources.tables import local_table
 
@@ -24,6 +25,7 @@ def lookup(
     *,
     rows: int | None = None,
     probe: DataFrame | None = None,
+    clustered_by: str | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` with one row per key, however often one key occurs.
 
@@ -36,28 +38,32 @@ def lookup(
         rows: A known upper bound on the table's rows, which saves measuring a fixed-width table.
             A table that has to be measured is read twice and should be a stored one.
         probe: Rows with the same hot keys as ``facts`` that are cheaper to sample.
+        clustered_by: A column by which ``facts`` is clustered, to be restored after a shuffle.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if size_in_bytes(table, rows) <= broadcast_bytes(facts.sparkSession):
+    if _is_small(table, rows):
         joined = facts.join(F.broadcast(table), keys, how)
     else:
         joined = _salted_join(facts, table, keys, how, facts if probe is None else probe)
+        joined = cluster_by(joined, clustered_by) if clustered_by else joined
     return joined.select(*facts.columns, *(c for c in joined.columns if c not in facts.columns))
 
 
-def size_in_bytes(table: DataFrame, rows: int | None = None) -> int:
-    """The in-memory size of a table of scalars, strings and arrays of numbers."""
-    fixed = WORD_BYTES * (len(table.columns) + 1)
-    varying = []
+def fits_broadcast(spark: SparkSession, rows: int, columns: int, extra_bytes: int = 0) -> bool:
+    """Whether a table of this shape, with strings and arrays of this size, may be broadcast."""
+    return rows * (columns + 1) * WORD_BYTES + extra_bytes <= broadcast_bytes(spark)
+
+
+def _is_small(table: DataFrame, rows: int | None) -> bool:
+    varying, sizes = [], []
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             varying.append(F.octet_length(field.name) + WORD_BYTES)
         elif isinstance(field.dataType, ArrayType):
             varying.append((F.array_size(field.name) + 2) * WORD_BYTES)
-    if rows is not None and not varying:
-        return rows * fixed
-    sizes = table.agg(F.count("*") * fixed, *map(F.sum, varying)).first()
-    return sum(size or 0 for size in sizes)
+    if rows is None or varying:
+        rows, *sizes = table.agg(F.count("*"), *map(F.sum, varying)).first()
+    return fits_broadcast(table.sparkSession, rows, len(table.columns), sum(filter(None, sizes)))
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> list[tuple[int, int]]:

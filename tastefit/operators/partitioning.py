@@ -9,12 +9,6 @@ from tastefit.session import rows_per_task
 from tastefit.sources.scratch import materialize
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan that has too few splits for the heavy per-row work that follows."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 def cluster_by(rows: DataFrame, key: str) -> DataFrame:
     """Bring the rows of each key together, except that oversized partitions are split.
 

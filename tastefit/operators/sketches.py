@@ -91,11 +91,15 @@ def frequent_movies(
     # A sketch with m counters errs by at most 3.5 / m of the total.
     counters = math.ceil(3.5 / (tolerance / 2))
     most = math.ceil(1 / (min_share - tolerance))
+    # Spark cannot combine zero sketches; a null, which is not counted, makes sure there is one.
+    nothing = ratings.sparkSession.sql("SELECT bigint(NULL) AS movie_id")
     return (
-        ratings.withColumn("merge_group", _merge_group())
+        ratings.select("movie_id")
+        .union(nothing)
+        .withColumn("merge_group", _merge_group())
         .groupBy("merge_group")
         .agg(
-            F.count("*").alias("n"),
+            F.count("movie_id").alias("n"),
             F.expr(f"approx_top_k_accumulate(movie_id, {counters}) AS sketch"),
         )
         .selectExpr("sum(n) AS n_total", f"approx_top_k_combine(sketch, {counters}) AS sketch")

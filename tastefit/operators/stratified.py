@@ -2,7 +2,7 @@
 
 Every row carries a ``lot``: a pseudo-random number below ``LOTS``. Holding the first rows of a
 stratum in lot order is the same as holding those below a cutoff, and the cutoff can be found by
-counting. The draw itself is then a filter, and no rating is shuffled.
+counting. The draw itself is then a comparison on each row.
 """
 
 from __future__ import annotations
@@ -10,26 +10,61 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from fractions import Fraction
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastefit.functions.hashing import DEFAULT_SEED
 from tastefit.operators.partitioning import number_copies
 from tastefit.operators.ranking import Order, running_totals
+from tastefit.session import concurrently
 from tastefit.sources.scratch import materialize
 
 LOT_DIGITS = 7
 LOTS = 16**LOT_DIGITS
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
-STRATA = range(len(QUARTILES) + 1)
 
 # The most counts fetched per stratum and pass. Two passes narrow all lots down to a single one.
 BUCKETS = 2**14
 
 
+class Strata(NamedTuple):
+    """The ``cuts`` between the strata of some ratings, and the number of rows in each stratum.
+
+    Cuts are the distinct, linearly interpolated quartiles above the lowest rating. A rating that
+    equals a cut belongs to the stratum below it.
+    """
+
+    cuts: list[float]
+    sizes: list[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Strata:
+        steps = _cumulative_counts(rows)
+        if not steps:
+            return cls([], [])
+        values, reached = zip(*steps)
+        rows_up_to = {}
+        for quartile in QUARTILES:
+            position = 1 + (reached[-1] - 1) * quartile
+            below = bisect_left(reached, math.floor(position))
+            low, high = values[below], values[bisect_left(reached, math.ceil(position))]
+            exact = Fraction(low) + (position % 1) * (Fraction(high) - Fraction(low))
+            if exact > values[0]:
+                # Conversion to float must not move a cut up onto the next rating.
+                rows_up_to[min(float(exact), math.nextafter(high, low))] = reached[below]
+        edges = [0, *rows_up_to.values(), reached[-1]]
+        return cls(list(rows_up_to), [end - start for start, end in pairwise(edges)])
+
+    def quotas(self, share: float) -> list[int]:
+        """How many rows of each stratum a draw holds: its share, rounded up."""
+        if not 0 < share <= 1:
+            raise ValueError(f"share must be above 0 and at most 1, not {share}")
+        return [math.ceil(Fraction(str(share)) * size) for size in self.sizes]
+
+
 class Cutoff(NamedTuple):
     """All rows below ``lot`` are held, and so are the first ``extra`` rows with that very lot."""
 
@@ -39,60 +74,35 @@ class Cutoff(NamedTuple):
 
 def stratified_split(ratings: DataFrame, share: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``stratum`` and ``held``, giving every row, even an exact copy, a chance of its own."""
-    numbered = number_copies(ratings)
+    numbered, strata = concurrently(lambda: number_copies(ratings), lambda: Strata.of(ratings))
     digest = F.xxhash64(F.lit(seed), *numbered.columns)
     rows = numbered.withColumn("lot", F.pmod(digest, F.lit(LOTS)))
-    drawn = draw_by_lot(rows, share, [digest, *numbered.columns])
+    drawn = draw_by_lot(rows, strata, share, [digest, *numbered.columns])
     return drawn.select(*ratings.columns, "stratum", "held")
 
 
-def draw_by_lot(rows: DataFrame, share: float, tie_order: Order) -> DataFrame:
-    """Replace ``lot`` by ``stratum`` and ``held``, holding ``ceil(share * size)`` of each stratum.
+def draw_by_lot(rows: DataFrame, strata: Strata, share: float, tie_order: Order) -> DataFrame:
+    """Replace ``lot`` by ``stratum`` and ``held``, holding exactly the quota of each stratum.
 
     ``tie_order`` decides between rows with the same lot. ``rows`` is read several times.
     """
-    if not 0 < share <= 1:
-        raise ValueError(f"share must be above 0 and at most 1, not {share}")
-    cuts, sizes = quartile_strata(rows)
-    stratum = sum(((F.col("rating") > cut).cast("int") for cut in cuts), F.lit(0))
-    rows = rows.withColumn("stratum", stratum)
-    cutoffs = _find_cutoffs(rows, sizes, Fraction(str(share)))
+    stratum = " + ".join(f"int(rating > {cut}D)" for cut in strata.cuts) or "0"
+    rows = rows.withColumn("stratum", F.expr(stratum))
+    cutoffs = _find_cutoffs(rows, strata, share)
     cutoff_lot = _of_stratum({s: cutoff.lot for s, cutoff in cutoffs.items()})
-    drawn = rows.withColumn("held", F.col("lot") < cutoff_lot)
+    drawn = rows.withColumn("held", F.expr(f"lot < {cutoff_lot}"))
     if any(cutoff.extra for cutoff in cutoffs.values()):
-        tied = F.col("lot") == cutoff_lot
+        tied = F.expr(f"lot = {cutoff_lot}")
         extra = _of_stratum({s: cutoff.extra for s, cutoff in cutoffs.items()})
         ranked = running_totals(rows.where(tied), tie_order, ["stratum"], _place=F.lit(1))
-        decided = ranked.withColumn("held", F.col("_place") <= extra).drop("_place")
+        decided = ranked.withColumn("held", F.expr(f"_place <= {extra}")).drop("_place")
         drawn = drawn.where(~tied).unionByName(materialize(decided))
     return drawn.drop("lot")
 
 
-def quartile_strata(rows: DataFrame) -> tuple[list[float], list[int]]:
-    """The cuts between strata, and the number of rows in each stratum.
-
-    Cuts are the distinct, linearly interpolated quartiles above the lowest rating. A rating that
-    equals a cut belongs to the stratum below it.
-    """
-    steps = _cumulative_counts(rows)
-    if not steps:
-        return [], []
-    values, reached = zip(*steps)
-    rows_up_to = {}
-    for quartile in QUARTILES:
-        position = 1 + (reached[-1] - 1) * quartile
-        below = bisect_left(reached, math.floor(position))
-        low, high = values[below], values[bisect_left(reached, math.ceil(position))]
-        exact = Fraction(low) + (position % 1) * (Fraction(high) - Fraction(low))
-        if exact > values[0]:
-            rows_up_to[min(float(exact), math.nextafter(high, low))] = reached[below]
-    edges = [0, *rows_up_to.values(), reached[-1]]
-    return list(rows_up_to), [end - start for start, end in zip(edges, edges[1:])]
-
-
 def _cumulative_counts(rows: DataFrame) -> list[tuple[float, int]]:
     """Ascending ``(rating, rows up to it)`` that include the extremes and the quartiles' ranks."""
-    counts = rows.groupBy("rating").agg(F.count("*").alias("n"))
+    counts = rows.groupBy("rating").agg(F.expr("count(*) AS n"))
     lowest = counts.orderBy("rating").take(BUCKETS + 1)
     if len(lowest) <= BUCKETS:
         return list(zip((row.rating for row in lowest), accumulate(row.n for row in lowest)))
@@ -107,25 +117,26 @@ def _cumulative_counts(rows: DataFrame) -> list[tuple[float, int]]:
     return sorted(wanted.select("rating", "reached").collect())
 
 
-def _of_stratum(values: dict[int, int]) -> Column:
-    return F.expr(f"array({', '.join(f'{values.get(s, 0)}L' for s in STRATA)})[stratum]")
+def _of_stratum(values: dict[int, int]) -> str:
+    """SQL for the value that belongs to a row's stratum."""
+    listed = (f"{values.get(stratum, 0)}L" for stratum in range(len(QUARTILES) + 1))
+    return f"array({', '.join(listed)})[stratum]"
 
 
-def _find_cutoffs(rows: DataFrame, sizes: list[int], share: Fraction) -> dict[int, Cutoff]:
+def _find_cutoffs(rows: DataFrame, strata: Strata, share: float) -> dict[int, Cutoff]:
     """Search every stratum for the lot at which its quota is reached.
 
     Lots are uniform, so the first pass looks closely around ``share`` and nearly always settles
     the matter. When one huge group of equal lots displaces the cutoff, two more passes find it.
     """
-    spans = {}
-    for stratum, size in enumerate(sizes):
+    quotas, spans, cutoffs = strata.quotas(share), {}, {}
+    for stratum, size in enumerate(strata.sizes):
         if size:
             margin = 5 * math.sqrt(share * (1 - share) / size) + 1 / size
             spans[stratum] = math.floor((share - margin) * LOTS), math.ceil((share + margin) * LOTS)
-    cutoffs = {}
     while spans:
         for stratum, buckets in groupby(_count_lots(rows, spans), lambda row: row.stratum):
-            needed = math.ceil(share * sizes[stratum])
+            needed = quotas[stratum]
             for bucket in buckets:
                 if needed <= bucket.n:
                     break
@@ -145,7 +156,7 @@ def _count_lots(rows: DataFrame, spans: dict[int, tuple[int, int]]) -> list[Row]
     start, end = (_of_stratum({s: span[side] for s, span in spans.items()}) for side in (0, 1))
     return sorted(
         rows.where(F.col("stratum").isin(*spans))
-        .groupBy("stratum", F.width_bucket("lot", start, end, BUCKETS).alias("bucket"))
-        .agg(F.count("*").alias("n"), F.min("lot").alias("low"), F.max("lot").alias("high"))
+        .groupBy("stratum", F.expr(f"width_bucket(lot, {start}, {end}, {BUCKETS})"))
+        .agg(*map(F.expr, ("count(*) AS n", "min(lot) AS low", "max(lot) AS high")))
         .collect()
     )

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tastefit.operators.cleaning import RATING_COLUMNS
-from tastefit.operators.holdout import RatingSets, split_ratings
+from tastefit.operators.holdout import RatingSets, as_trial, split_ratings
 from tastefit.plans import comparison, reports
 from tastefit.plans.ingest import ingest_tables
 from tastefit.session import concurrently
@@ -58,5 +58,6 @@ def run_analysis(
 
 
 def _tuning_tables(sets: RatingSets) -> dict[str, DataFrame]:
-    errors = materialize(comparison.held_out_errors(sets))
+    trials = as_trial(sets.train, sets.test), as_trial(sets.dev, sets.validation)
+    errors = materialize(comparison.held_out_errors(*trials))
     return {"errors": errors, "curves": comparison.tuning_curves(errors)}

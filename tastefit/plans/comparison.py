@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tastefit.functions.numbers import double
 from tastefit.models.effects import DEFAULT_LAMBDA, EffectsModel, MovieSums, fit_and_store
 from tastefit.models.tuning import LAMBDA_GRID, best_lambda, best_point, error_curves
-from tastefit.operators.holdout import RatingSets
 from tastefit.session import concurrently
 
 TUNED = "tuned"
@@ -26,17 +25,19 @@ MODELS = (
 )
 
 
-def held_out_errors(sets: RatingSets, lambdas: Sequence[float] = LAMBDA_GRID) -> DataFrame:
-    """The error curves per ``eval_set``: ``test`` fitted on train, ``validation`` fitted on dev.
+def held_out_errors(
+    test_trial: DataFrame, validation_trial: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID
+) -> DataFrame:
+    """The error curves of both trials, told apart by ``eval_set``.
 
     The shrinkages of the untuned models are always part of the grid.
     """
     grid = [*lambdas, 0.0, DEFAULT_LAMBDA]
     test, validation = concurrently(
-        lambda: error_curves(sets.train, sets.test, grid),
-        lambda: error_curves(sets.dev, sets.validation, grid),
+        lambda: error_curves(test_trial, grid).selectExpr("'test' AS eval_set", "*"),
+        lambda: error_curves(validation_trial, grid).selectExpr("'validation' AS eval_set", "*"),
     )
-    return test.selectExpr("'test' AS eval_set", "*").union(validation.selectExpr("'validation'", "*"))
+    return test.unionByName(validation)
 
 
 def tuning_curves(errors: DataFrame) -> DataFrame:
@@ -89,21 +90,24 @@ def compare_models(errors: DataFrame) -> DataFrame:
 
 
 def fit_final_model(
-    dev: DataFrame, validation: DataFrame, folder: str, lambdas: Sequence[float] = LAMBDA_GRID
+    validation_trial: DataFrame, folder: str, lambdas: Sequence[float] = LAMBDA_GRID
 ) -> EffectsModel:
     """Fit on dev at the shrinkage that scores best on validation, and store the model."""
+    dev = validation_trial.where("NOT held")
     sums = MovieSums.of(dev)
-    lam = best_lambda(error_curves(dev, validation, lambdas, sums)).first().lam
+    lam = best_lambda(error_curves(validation_trial, lambdas, sums)).first().lam
     return fit_and_store(dev, folder, DEFAULT_LAMBDA if lam is None else lam, sums)
 
 
-def unbiased_score(sets: RatingSets, lambdas: Sequence[float] = LAMBDA_GRID) -> DataFrame:
+def unbiased_score(
+    test_trial: DataFrame, validation_trial: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID
+) -> DataFrame:
     """Choose ``lam`` on test, refit on dev and score validation, which had no say in the choice."""
     best, sums = concurrently(
-        lambda: best_lambda(error_curves(sets.train, sets.test, lambdas)).first(),
-        lambda: MovieSums.of(sets.dev),
+        lambda: best_lambda(error_curves(test_trial, lambdas)).first(),
+        lambda: MovieSums.of(validation_trial.where("NOT held")),
     )
-    return error_curves(sets.dev, sets.validation, [best.lam or 0.0], sums).select(
+    return error_curves(validation_trial, [best.lam or 0.0], sums).select(
         double(best.lam).alias("lam"),
         double(best.rmse).alias("test_rmse"),
         F.when(F.lit(best.lam is not None), F.col("rmse")).alias("validation_rmse"),

@@ -34,6 +34,19 @@ def movie_residual_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.select("movie_id", denoised("s"), "n_i")
 
 
+def counts_with_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every training movie's number of ratings beside its unregularized effect."""
+    fitted = MovieSums.of(inputs.train(spark, data_dir)).effects()
+    return fitted.select("movie_id", F.col("n_i").alias("n"), denoised("b_i"))
+
+
+def rating_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating split into what the regularized model predicts and what it leaves unexplained."""
+    ratings = inputs.ratings(spark, data_dir)
+    scored = effects.EffectsModel.fit(ratings).predict(ratings)
+    return scored.selectExpr(*ratings.columns, "pred", "rating - pred AS residual")
+
+
 def regularized_movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training movie's effect at shrinkage 3."""
     fitted = MovieSums.of(inputs.train(spark, data_dir)).effects(DEFAULT_LAMBDA)
@@ -75,7 +88,12 @@ def _top_movies(spark: SparkSession, data_dir: str, lam: float) -> DataFrame:
 
 
 def top_movies_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten training movies with the highest raw effect, which mostly rest on a rating or two."""
+    """The ten training movies with the highest unregularized effect."""
+    return _top_movies(spark, data_dir, 0).drop("n")
+
+
+def top_movies_with_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest unregularized effects with the few ratings that each of them rests on."""
     return _top_movies(spark, data_dir, 0)
 
 
@@ -93,7 +111,7 @@ def genre_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the tuned model on the whole development set, store it and return the stored effects."""
     draw = inputs.validation_draw(spark, data_dir)
-    model = fit_final_model(draw.restored, draw.warm, scratch_folder(spark, "model"))
+    model = fit_final_model(draw.trial, scratch_folder(spark, "model"))
     return model.entities().withColumns({"mu": double(model.mu), "lam": double(model.lam)})
 
 

@@ -1,6 +1,15 @@
 """The results of :mod:`tastefit.queries.effects` in DuckDB SQL."""
 
-from tastefit.queries.inputs_sql import GRID, SETS, USABLE, denoised, fit, histogram
+from tastefit.queries.inputs_sql import (
+    GRID,
+    RATING_COLUMNS,
+    SETS,
+    USABLE,
+    denoised,
+    fit,
+    histogram,
+    scored,
+)
 from tastefit.queries.tuning_sql import VALIDATION_CURVE, best
 
 _BOARDS = f"""{SETS}, {GRID}, {fit("train")},
@@ -19,6 +28,13 @@ SELECT movie_id, n_i, {denoised("s")}, {denoised("b_i")}, {denoised("mu")} FROM
 MOVIE_RESIDUAL_SUMS = f"""
 WITH {SETS}, {fit("train", 0)} SELECT movie_id, {denoised("s")}, n_i FROM train_movies"""
 
+COUNTS_WITH_EFFECTS = f"""
+WITH {SETS}, {fit("train", 0)} SELECT movie_id, n_i AS n, {denoised("b_i")} FROM train_movies"""
+
+RATING_RESIDUALS = f"""
+WITH {USABLE}, {scored("usable", "usable", 3)}
+SELECT {RATING_COLUMNS}, pred, rating - pred AS residual FROM usable_scored"""
+
 REGULARIZED_MOVIE_EFFECTS = f"""
 WITH {SETS}, {fit("train", 3)} SELECT movie_id, {denoised("b_i")}, n_i FROM train_movies"""
 
@@ -42,7 +58,9 @@ LEADERBOARD_REPORT = f"""
 WITH {_BOARDS}
 SELECT CASE lam WHEN 0 THEN 'raw' ELSE 'regularized' END AS board, * EXCLUDE (lam) FROM boards"""
 
-TOP_MOVIES_RAW = f"WITH {_BOARDS} SELECT * EXCLUDE (lam) FROM boards WHERE lam = 0"
+TOP_MOVIES_RAW = f"WITH {_BOARDS} SELECT * EXCLUDE (lam, n) FROM boards WHERE lam = 0"
+
+TOP_MOVIES_WITH_COUNTS = f"WITH {_BOARDS} SELECT * EXCLUDE (lam) FROM boards WHERE lam = 0"
 
 TOP_MOVIES_REGULARIZED = f"WITH {_BOARDS} SELECT * EXCLUDE (lam) FROM boards WHERE lam = 3"
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tastefit.functions.numbers import denoised, double
+from tastefit.functions.numbers import denoised, double, rmse
 from tastefit.models import backtest, diagnostics
 from tastefit.models.context import context_effect_errors
 from tastefit.models.effects import EffectsModel
@@ -15,17 +16,46 @@ from tastefit.sources.scratch import scratch_folder
 
 
 def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    sets = inputs.sets(spark, data_dir)
-    return EffectsModel.fit(sets.train).predict(sets.test)
+    draw = inputs.train_test_draw(spark, data_dir)
+    return EffectsModel.fit(draw.unheld).predict_warm(draw.held)
+
+
+def _score(predictions: DataFrame, column: str) -> DataFrame:
+    return predictions.agg(F.count("*").alias("n_scored"), rmse("rating", column).alias("rmse"))
 
 
 def predict_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test rating with the predictions of the four untuned models side by side."""
-    sets = inputs.sets(spark, data_dir)
-    scored = diagnostics.untuned_predictions(sets.train, sets.test)
+    draw = inputs.train_test_draw(spark, data_dir)
+    scored = diagnostics.untuned_predictions(draw.unheld, draw.held)
     return scored.select(*RATING_COLUMNS, *map(denoised, scored.drop(*RATING_COLUMNS).columns))
 
 
+def mean_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test error of predicting the training mean for everything: the score to beat."""
+    return _score(predict_test_ratings(spark, data_dir), "pred_mean")
+
+
+def movie_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test error of the mean plus unregularized movie effects."""
+    return _score(predict_test_ratings(spark, data_dir), "pred_movie")
+
+
+def movie_user_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test error of the mean plus unregularized movie and user effects."""
+    return _score(predict_test_ratings(spark, data_dir), "pred_movie_user")
+
+
+def regularized_movie_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test error of the mean plus movie effects at shrinkage 3."""
+    return _score(predict_test_ratings(spark, data_dir), "pred_regularized_movie")
+
+
+def regularized_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test error of the mean plus movie and user effects at shrinkage 3."""
+    return _score(_test_predictions(spark, data_dir), "pred")
+
+
 def predict_regularized_movie_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test rating with its prediction at shrinkage 3 and the three parts that make it up."""
     return _test_predictions(spark, data_dir).select(*RATING_COLUMNS, "mu", "b_i", "b_u", "pred")
@@ -34,7 +64,7 @@ def predict_regularized_movie_user_model(spark: SparkSession, data_dir: str) ->
 def predict_validation_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every validation rating with the prediction of the final, tuned model."""
     draw = inputs.validation_draw(spark, data_dir)
-    model = fit_final_model(draw.restored, draw.warm, scratch_folder(spark, "model"))
+    model = fit_final_model(draw.trial, scratch_folder(spark, "model"))
     return model.predict(draw.warm).select(*RATING_COLUMNS, double(model.lam).alias("lam"), "pred")
 
 
@@ -51,8 +81,8 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rmse_by_movie_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where shrinkage pays off: test errors for movies with few and with many training ratings."""
-    sets = inputs.sets(spark, data_dir)
-    return diagnostics.errors_by_support(sets.train, sets.test)
+    draw = inputs.train_test_draw(spark, data_dir)
+    return diagnostics.errors_by_support(draw.unheld, draw.held)
 
 
 def largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +98,8 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_time_effect_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error as effects of the genre combination and the month are added to the model."""
-    sets = inputs.sets(spark, data_dir)
-    return context_effect_errors(sets.train, sets.test, inputs.movies(spark, data_dir))
+    draw = inputs.train_test_draw(spark, data_dir)
+    return context_effect_errors(draw.trial, inputs.movies(spark, data_dir))
 
 
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,19 @@ from tastefit.queries.tuning_sql import VALIDATION_CURVE, best
 
 _TEST_SCORED = f"{SETS}, {scored('test', 'train', 3)}"
 
+
+def _test_error(predicted: str, lam: float) -> str:
+    return f"""
+WITH {SETS}, {scored("test", "train", lam)}
+SELECT count(*) AS n_scored, {rmse(predicted)} AS rmse FROM test_scored"""
+
+
+MEAN_MODEL_ERROR = _test_error("mu", 0)
+MOVIE_MODEL_ERROR = _test_error("mu + b_i", 0)
+MOVIE_USER_MODEL_ERROR = _test_error("mu + b_i + b_u", 0)
+REGULARIZED_MOVIE_MODEL_ERROR = _test_error("mu + b_i", 3)
+REGULARIZED_MODEL_ERROR = _test_error("mu + b_i + b_u", 3)
+
 PREDICT_TEST_RATINGS = f"""
 WITH {SETS}, {scored("test", "train", 0)}
 SELECT {RATING_COLUMNS}, {denoised("mu", "pred_mean")}, {denoised("mu + b_i", "pred_movie")},
@@ -61,11 +74,11 @@ year_movies AS (
 year_users AS (
     SELECT rating_year, user_id, sum(rating - mu - b_i) / (count(*) + 3) AS b_u
     FROM fitting JOIN year_movies USING (rating_year, movie_id) GROUP BY ALL),
+held AS MATERIALIZED (SELECT * FROM dated JOIN year_movies USING (rating_year, movie_id)),
 errors AS (
     SELECT rating_year, count(*) AS n_scored, {rmse("mu + b_i + b_u")} AS rmse,
         {rmse("mu")} AS mean_only_rmse
-    FROM dated JOIN year_movies USING (rating_year, movie_id)
-    JOIN year_users USING (rating_year, user_id) GROUP BY ALL)
+    FROM held JOIN year_users USING (rating_year, user_id) GROUP BY ALL)
 SELECT rating_year, coalesce(n_fit, 0) AS n_fit, n_ratings, coalesce(n_scored, 0) AS n_scored,
     rmse, mean_only_rmse
 FROM years LEFT JOIN means USING (rating_year) LEFT JOIN errors USING (rating_year)"""

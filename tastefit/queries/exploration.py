@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastefit.operators import activity, graph, matrix_views, profiling, sketches
+from tastefit.operators import activity, components, core, matrix_views, profiling, sketches
 from tastefit.operators.cleaning import audit_ratings
 from tastefit.operators.joins import lookup
 from tastefit.plans.reports import exploration_tables
@@ -30,6 +30,13 @@ def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.enrich(inputs.ratings(spark, data_dir), inputs.movies(spark, data_dir))
 
 
+def titled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Just the user, title and rating of every usable rating: the long form of the rating matrix."""
+    titles = inputs.movies(spark, data_dir).select("movie_id", "title")
+    titled = profiling.enrich(inputs.ratings(spark, data_dir).drop("rated_at"), titles)
+    return titled.select("user_id", "title", "rating")
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten rows of the six-column table, in an order that does not depend on storage."""
     return profiling.preview(inputs.ratings(spark, data_dir), inputs.movies(spark, data_dir))
@@ -134,12 +141,12 @@ def rating_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest set of pairs in which every user has five movies and every movie five users."""
-    return graph.dense_core(inputs.ratings(spark, data_dir))
+    return core.dense_core(inputs.ratings(spark, data_dir))
 
 
 def rating_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of users and movies that share no rating, so that their effects cannot be compared."""
-    return graph.rating_components(inputs.ratings(spark, data_dir))
+    return components.rating_components(inputs.ratings(spark, data_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

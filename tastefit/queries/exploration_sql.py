@@ -39,6 +39,8 @@ UNION ALL SELECT 'conflicting_pairs', count(*) FROM (
 
 ENRICH_RATINGS = f"WITH {_ENRICHED} SELECT * FROM enriched"
 
+TITLED_RATINGS = f"WITH {_ENRICHED} SELECT user_id, title, rating FROM enriched"
+
 PREVIEW_ROWS = f"""
 WITH {_ENRICHED}
 SELECT row_number() OVER (ORDER BY user_id, movie_id, rated_at NULLS FIRST, rating)::INT AS place, *

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastefit.operators import holdout
 from tastefit.operators.cleaning import usable
-from tastefit.operators.holdout import Draw, RatingSets, draw_both, draw_validation, split_ratings
-from tastefit.operators.partitioning import use_all_cores
 from tastefit.sources.tables import read_table
 
 
@@ -15,11 +14,6 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(read_table(spark, data_dir, "ratings"))
 
 
-def ratings_to_hash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable ratings, spread over all cores because each is about to be hashed."""
-    return use_all_cores(ratings(spark, data_dir))
-
-
 def movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movies")
 
@@ -28,9 +22,15 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rating_feed")
 
 
-def validation_draw(spark: SparkSession, data_dir: str) -> Draw:
+def validation_draw(spark: SparkSession, data_dir: str) -> holdout.CheckedDraw:
     """The first hold-out only, for queries that never look inside dev."""
-    return draw_validation(ratings_to_hash(spark, data_dir))
+    return holdout.draw_validation(ratings(spark, data_dir))
+
+
+def train_test_draw(spark: SparkSession, data_dir: str) -> holdout.Draw:
+    """The second hold-out, without the cost of telling test rows from dropped ones."""
+    _, second = holdout.draw_both(ratings(spark, data_dir))
+    return second
 
 
 def dev(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +38,8 @@ def dev(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training set, without the cost of telling test rows from dropped ones."""
-    _, test_draw = draw_both(ratings_to_hash(spark, data_dir))
-    return test_draw.unheld
+    return train_test_draw(spark, data_dir).unheld
 
 
-def sets(spark: SparkSession, data_dir: str) -> RatingSets:
-    return split_ratings(ratings_to_hash(spark, data_dir))
+def sets(spark: SparkSession, data_dir: str) -> holdout.RatingSets:
+    return holdout.split_ratings(ratings(spark, data_dir))

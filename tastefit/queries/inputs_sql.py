@@ -74,9 +74,10 @@ def fit(source: str, lam: float | None = None) -> str:
 def scored(held: str, source: str, lam: float | None = None) -> str:
     """``<held>_scored``: the rows of ``held`` that a fit on ``source`` can predict."""
     return f"""{fit(source, lam)},
+{held}_with_movie AS MATERIALIZED (SELECT * FROM {held} JOIN {source}_movies USING (movie_id)),
 {held}_scored AS (
     SELECT *, mu + b_i + b_u AS pred
-    FROM {held} JOIN {source}_movies USING (movie_id) JOIN {source}_users USING (user_id, lam))"""
+    FROM {held}_with_movie JOIN {source}_users USING (user_id, lam))"""
 
 
 def rmse(predicted: str) -> str:

@@ -49,7 +49,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held ratings that each draw could not score, and which of their ids was unseen."""
-    return holdout.cold_rows(inputs.ratings_to_hash(spark, data_dir))
+    return holdout.cold_rows(inputs.ratings(spark, data_dir))
 
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,60 +5,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastefit.models import tuning
+from tastefit.operators.holdout import draw_both
 from tastefit.plans import comparison
 from tastefit.queries import inputs
 from tastefit.sources.scratch import scratch_folder
 from tastefit.sources.snapshots import publish
 
-CURVE_COLUMNS = ("lam", "n_scored", "rmse")
+
+def _both_trials(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    validation, test = draw_both(inputs.ratings(spark, data_dir))
+    return test.trial, validation.trial
+
+
+def _test_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tuning.error_curves(inputs.train_test_draw(spark, data_dir).trial)
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of six models, from the plain mean to the tuned movie and user model."""
-    return comparison.compare_models(comparison.held_out_errors(inputs.sets(spark, data_dir)))
+    return comparison.compare_models(comparison.held_out_errors(*_both_trials(spark, data_dir)))
 
 
 def tune_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three shrinkage sweeps, store their curves and return the best point of each."""
-    curves = comparison.tuning_curves(comparison.held_out_errors(inputs.sets(spark, data_dir)))
+    curves = comparison.tuning_curves(comparison.held_out_errors(*_both_trials(spark, data_dir)))
     stored = publish(scratch_folder(spark, "tuning"), {"curves": curves})
     return comparison.best_of_curves(stored["curves"])
 
 
 def lambda_sweep_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of the movie-only model at each shrinkage."""
-    sets = inputs.sets(spark, data_dir)
-    return tuning.movie_error_curve(sets.train, sets.test)
+    return _test_curves(spark, data_dir).selectExpr("lam", "n_scored", "movie_rmse AS rmse")
 
 
 def lambda_sweep_movie_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of the movie and user model at each shrinkage."""
-    sets = inputs.sets(spark, data_dir)
-    return tuning.error_curves(sets.train, sets.test).select(*CURVE_COLUMNS)
+    return _test_curves(spark, data_dir).select("lam", "n_scored", "rmse")
 
 
 def best_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shrinkage that gives the movie and user model its lowest test error, and that error."""
-    return tuning.best_lambda(lambda_sweep_movie_user(spark, data_dir))
+    return tuning.best_lambda(_test_curves(spark, data_dir))
 
 
 def lambda_sweep_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error at each shrinkage after refitting on dev; its minimum is optimistic."""
-    draw = inputs.validation_draw(spark, data_dir)
-    return tuning.error_curves(draw.restored, draw.warm).select(*CURVE_COLUMNS)
+    curves = tuning.error_curves(inputs.validation_draw(spark, data_dir).trial)
+    return curves.select("lam", "n_scored", "rmse")
 
 
 def clean_validation_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """A final score free of tuning bias: tuned on test, refitted on dev, scored on validation."""
-    return comparison.unbiased_score(inputs.sets(spark, data_dir))
+    return comparison.unbiased_score(*_both_trials(spark, data_dir))
 
 
 def kfold_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-fold cross-validated error at each shrinkage."""
-    return tuning.cross_validated_errors(inputs.ratings_to_hash(spark, data_dir))
+    return tuning.cross_validated_errors(inputs.ratings(spark, data_dir))
 
 
 def two_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error for every combination of a movie shrinkage and a user shrinkage."""
-    sets = inputs.sets(spark, data_dir)
-    return tuning.two_way_errors(sets.train, sets.test)
+    return tuning.two_way_errors(inputs.train_test_draw(spark, data_dir).trial)

@@ -1,6 +1,6 @@
 """The results of :mod:`tastefit.queries.tuning` in DuckDB SQL."""
 
-from tastefit.queries.inputs_sql import GRID, SETS, USABLE, fit, rmse, scored
+from tastefit.queries.inputs_sql import GRID, SETS, USABLE, rmse, scored
 
 
 def _curve(held: str, source: str) -> str:
@@ -71,22 +71,21 @@ fold_movies AS MATERIALIZED (
 fold_users AS (
     SELECT fold, lam, user_id, sum(rating - base) / (count(*) + lam) AS b_u
     FROM fitting JOIN fold_movies USING (fold, movie_id) GROUP BY fold, lam, user_id),
+held AS MATERIALIZED (SELECT * FROM folded JOIN fold_movies USING (fold, movie_id)),
 fold_errors AS (
     SELECT fold, lam, count(*) AS n, {rmse("base + b_u")} AS rmse
-    FROM folded JOIN fold_movies USING (fold, movie_id) JOIN fold_users USING (fold, lam, user_id)
-    GROUP BY fold, lam)
+    FROM held JOIN fold_users USING (fold, lam, user_id) GROUP BY fold, lam)
 SELECT lam, coalesce(sum(n), 0)::BIGINT AS n_scored, avg(rmse) AS mean_rmse,
     stddev_samp(rmse) AS sd_rmse,
     mean_rmse IS NOT NULL AND row_number() OVER (ORDER BY round(avg(rmse), 9), lam) = 1 AS best
 FROM grid LEFT JOIN fold_errors USING (lam) GROUP BY lam"""
 
 TWO_LAMBDA_SWEEP = f"""
-WITH {SETS}, {GRID}, {fit("train")},
+WITH {SETS}, {GRID}, {scored("test", "train")},
 user_grid AS (SELECT lam AS lam_user FROM grid),
 surface AS (
     SELECT lam, lam_user, {rmse("mu + b_i + b_u * (n_u + lam) / (n_u + lam_user)")} AS rmse
-    FROM test JOIN train_movies USING (movie_id) JOIN train_users USING (user_id, lam), user_grid
-    GROUP BY ALL)
+    FROM test_scored, user_grid GROUP BY ALL)
 SELECT lam AS lam_movie, lam_user, rmse,
     rmse IS NOT NULL AND row_number() OVER (ORDER BY round(rmse, 9), lam, lam_user) = 1 AS best
 FROM grid CROSS JOIN user_grid LEFT JOIN surface USING (lam, lam_user)"""

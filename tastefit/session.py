@@ -47,8 +47,10 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def concurrently(*actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
+    if len(actions) < 2:
+        return [action() for action in actions]
     inherit = inheritable_thread_target(SparkSession.active())
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inherit(action)) for action in actions]
         return [future.result() for future in futures]
 

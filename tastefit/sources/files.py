@@ -15,6 +15,9 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -42,7 +45,7 @@ class SharedPath:
         finally:
             stream.close()
         if not self._fs.rename(draft, self._path):
-            raise OSError(f"could not create {self._path.toString()}")
+            raise OSError(f"could not create {self}")
 
 
 class OwnFolder(SharedPath):

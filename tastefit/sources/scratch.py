@@ -41,6 +41,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a table that is cheap to read many times."""
+    if rows in _folders:
+        return rows
     folder = _new_folder(rows.sparkSession, "table")
     rows.write.parquet(folder.path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
