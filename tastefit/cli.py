@@ -84,7 +84,8 @@ def follow(spark: SparkSession, args: Namespace) -> None:
         "requests": lambda: stream_table(spark, args.data, "score_requests"),
     }
     job, feed = job_class(spark, args.out), stream_table(spark, args.data, "rating_feed")
-    job.start(feed, every=args.every, **{name: sources[name]() for name in needs}).awaitTermination()
+    given = {name: sources[name]() for name in needs}
+    job.start(feed, every=args.every, **given).awaitTermination()
     job.read().show()
 
 

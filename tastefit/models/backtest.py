@@ -69,7 +69,7 @@ def _yearly_means(dated: DataFrame) -> DataFrame:
 
 
 def _earlier_totals(experiments: DataFrame) -> DataFrame:
-    """A movie's ``n_i`` and ``total`` before a year, for just the years in which they are needed."""
+    """A movie's ``n_i`` and ``total`` before a year, for just the years that need them."""
     own = F.when(F.col("held"), F.col("rating"))
     earlier = _earlier_years("movie_id")
     return (

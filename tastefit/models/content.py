@@ -1,24 +1,35 @@
-"""A movie's effect predicted from its genres and release year, for movies nobody has rated."""
+"""A movie's effect predicted from its genres and release year, for movies nobody has rated.
+
+The model is a ridge regression on hashed traits. It is cross-fitted: each fold of movies is
+predicted by a model trained on the other folds, so comparing predicted with observed effects is
+an honest measure of it. One pass adds up the normal equations of every fold, and the equations of
+"all other folds" are then sums of those.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastefit.functions.catalogue import genre_names, release_year
 from tastefit.functions.hashing import DEFAULT_SEED
 from tastefit.models.effects import DEFAULT_LAMBDA, MovieSums
-from tastefit.session import concurrently
+from tastefit.session import ship_with_tasks
 from tastefit.sources.scratch import materialize
 
-FEATURE_SLOTS = 512
+ship_with_tasks(__name__)
+
+# Traits are hashed into this many slots, which bounds the normal equations. Two more follow them.
+SLOTS = 1024
+INTERCEPT, TARGET = SLOTS, SLOTS + 1
 
-# Years outside this span are treated as lying on its edge, so a misprint cannot run the trend far.
-YEAR_SPAN = (1880, 2080)
+# A movie has the trait "released in or after" for each of these years that it has reached.
+YEAR_STEPS = range(1900, 2051, 10)
 
 
 def predict_movie_effects(
@@ -30,51 +41,74 @@ def predict_movie_effects(
 ) -> DataFrame:
     """Per catalogue movie: its ``n`` ratings, its observed ``b_i`` and a learned ``pred_effect``.
 
-    The model is a ridge regression on genres, decade and a trend over the years, in which thinly
-    rated movies weigh less. It is cross-fitted: each fold of movies is predicted by a model that
-    was trained on the others, so ``pred_effect`` against ``b_i`` is an honest measure of it.
+    In training, movies count for less the fewer ratings their observed effect rests on.
     """
-    observed = sums.effects().selectExpr("movie_id", "n_i AS n", "b_i")
+    if folds < 2 or penalty <= 0:
+        raise ValueError("cross-fitting needs at least two folds and a positive penalty")
+    fold = F.expr(f"int(pmod(xxhash64({seed}, movie_id), {folds})) AS fold")
     examples = materialize(
-        _with_features(movies)
-        .join(observed, "movie_id", "left")
+        movies.select("movie_id", _trait_slots().alias("slots"), fold)
+        .join(sums.effects().selectExpr("movie_id", "n_i AS n", "b_i"), "movie_id", "left")
         .fillna(0, "n")
-        .withColumn("weight", F.col("n") / (F.col("n") + DEFAULT_LAMBDA))
-        .withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "movie_id"), F.lit(folds)))
     )
-    weights = dict(examples.groupBy("fold").sum("weight").collect())
-
-    def predict_fold(fold: int) -> DataFrame:
-        inside = examples.where(F.col("fold") == fold)
-        evidence = sum(weight for other, weight in sorted(weights.items()) if other != fold)
-        if not evidence:
-            return inside.withColumn("pred_effect", F.lit(0.0))
-        regression = LinearRegression(
-            labelCol="b_i",
-            weightCol="weight",
-            predictionCol="pred_effect",
-            regParam=penalty / evidence,
-            standardization=False,
-            solver="normal",
-        )
-        return regression.fit(examples.where(f"fold != {fold} AND n > 0")).transform(inside)
-
-    first, *others = concurrently(*(partial(predict_fold, fold) for fold in range(folds)))
-    for other in others:
-        first = first.unionByName(other)
-    return first.select("movie_id", "n", "b_i", "pred_effect")
-
-
-def _with_features(movies: DataFrame) -> DataFrame:
-    earliest, last = YEAR_SPAN
-    year = release_year("title")
-    year = F.when(year < earliest, earliest).when(year > last, last).otherwise(year)
-    decade = F.concat_ws(" ", F.lit("|decade"), F.floor(year / 10))
-    described = movies.select(
-        "movie_id",
-        F.array_append(genre_names(F.lower(F.coalesce("genres", F.lit("")))), decade).alias("terms"),
-        F.coalesce((year - 2000) / 10, F.lit(0.0)).alias("trend"),
+    moments = (
+        examples.where("n > 0")
+        .selectExpr("fold", "slots", "b_i", f"n / (n + {DEFAULT_LAMBDA}D) AS weight")
+        .mapInArrow(_moments, "fold int, row int, column int, value double")
+        .groupBy("fold", "row", "column")
+        .agg(F.sum("value").alias("value"))
+        .toArrow()
     )
-    hashing = HashingTF(inputCol="terms", outputCol="slots", numFeatures=FEATURE_SLOTS, binary=True)
-    assembler = VectorAssembler(inputCols=["slots", "trend"], outputCol="features")
-    return assembler.transform(hashing.transform(described)).select("movie_id", "features")
+    others = (moments.filter(pc.field("fold") != held_out) for held_out in range(folds))
+    coefficients = np.array([_ridge(training, penalty) for training in others])
+
+    @F.arrow_udf("double")
+    def predicted(fold: pa.Array, slots: pa.Array) -> pa.Array:
+        movie, slot = _entries(slots)
+        terms = coefficients[fold.to_numpy()[movie], slot]
+        return pa.array(np.bincount(movie, terms, len(fold)))
+
+    return examples.select("movie_id", "n", "b_i", predicted("fold", "slots").alias("pred_effect"))
+
+
+def _trait_slots() -> Column:
+    genres = genre_names(F.lower(F.coalesce("genres", F.lit(""))))
+    steps_reached = F.floor((release_year("title") - YEAR_STEPS.start) / YEAR_STEPS.step) + 1
+    # No genre name contains a bar, so these cannot be mistaken for one.
+    eras = F.lit([f"|{year}" for year in YEAR_STEPS])
+    traits = F.concat(genres, F.slice(eras, 1, F.greatest(steps_reached, F.lit(0)).cast("int")))
+    slots = F.transform(traits, lambda trait: F.pmod(F.hash(trait), F.lit(SLOTS)))
+    return F.array_append(F.array_distinct(slots), INTERCEPT)
+
+
+def _entries(slots: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the column of every 1 in the design matrix."""
+    return pc.list_parent_indices(slots).to_numpy(), pc.list_flatten(slots).to_numpy()
+
+
+def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and fold, the non-zero weighted products of traits, intercept and target."""
+    for batch in batches:
+        for fold in np.unique(batch["fold"]):
+            examples = batch.filter(pc.equal(batch["fold"], fold))
+            movie, slot = _entries(examples["slots"])
+            used = np.append(np.unique(slot), TARGET).astype(np.int32)
+            design = np.zeros((len(examples), len(used)))
+            design[movie, np.searchsorted(used, slot)] = 1
+            design[:, -1] = examples["b_i"]
+            products = (design.T * examples["weight"].to_numpy()) @ design
+            row, column = np.nonzero(products)
+            cells = [np.full(len(row), fold), used[row], used[column], products[row, column]]
+            yield pa.record_batch(cells, ["fold", "row", "column", "value"])
+
+
+def _ridge(moments: pa.Table, penalty: float) -> np.ndarray:
+    """The coefficient of every slot; zero for a trait that no training movie has."""
+    products = np.zeros((TARGET + 1, TARGET + 1))
+    row, column, value = (moments[name].to_numpy() for name in ("row", "column", "value"))
+    np.add.at(products, (row, column), value)
+    used = np.flatnonzero(products.diagonal()[:TARGET])
+    gram = products[np.ix_(used, used)] + penalty * np.diag(used != INTERCEPT)
+    coefficients = np.zeros(TARGET)
+    coefficients[used] = np.linalg.solve(gram, products[used, TARGET])
+    return coefficients

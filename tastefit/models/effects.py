@@ -13,6 +13,7 @@ means. Predictions are never clipped to the rating scale. All inputs are usable
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,9 @@ def shrunk(total: Column, count: Column, lam: float) -> Column:
 
 def movie_totals(ratings: DataFrame) -> DataFrame:
     """Per movie, the number ``n_i`` and the ``total`` of its ratings."""
-    return ratings.groupBy("movie_id").agg(F.count("*").alias("n_i"), F.sum("rating").alias("total"))
+    return ratings.groupBy("movie_id").agg(
+        F.count("*").alias("n_i"), F.sum("rating").alias("total")
+    )
 
 
 @dataclass(frozen=True)
@@ -103,6 +106,10 @@ class EffectsModel:
     def mu(self) -> float | None:
         return self.sums.mu
 
+    @cached_property
+    def n_users(self) -> int:
+        return self.users.count()
+
     @property
     def movies(self) -> DataFrame:
         return self.sums.effects(self.lam).select("movie_id", "n_i", "total", "b_i")
@@ -114,7 +121,7 @@ class EffectsModel:
         effect as zero instead.
         """
         with_movie = self.sums.attach(rows, "n_i", "b_i", lam=self.lam)
-        return lookup(with_movie, self.users, "user_id", probe=rows).selectExpr(
+        return lookup(with_movie, self.users, "user_id", rows=self.n_users, probe=rows).selectExpr(
             "*",
             "mu + b_i + b_u AS pred",
             "mu + coalesce(b_i, 0) + coalesce(b_u, 0) AS fallback_pred",

@@ -5,9 +5,10 @@ positive definite system ``S x = c`` over the movies alone, where
 
     (S x)_i = (n_i + lam) * x_i - sum over the movie's ratings of (user's sum of x) / (n_u + lam)
 
-It is solved by conjugate gradients, preconditioned with ``n_i + lam``. Unlike alternating
+It is solved by conjugate gradients, preconditioned with ``weight = n_i + lam``. Unlike alternating
 updates, these do not stall on densely rated corners of the data. A step is two aggregations of
-the ratings; all vectors are tables and only inner products are fetched.
+the ratings; the vectors are columns of a table with a row per movie, and only inner products are
+fetched.
 
 ``S`` is strictly diagonally dominant with row sums ``margin = S 1``, so no effect is further from
 the solution than ``max(|c - S x| / margin)``. The fit stops on this proven bound.
@@ -22,10 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastefit.functions.numbers import double
-from tastefit.models.effects import DEFAULT_LAMBDA, MovieSums, shrunk, user_effects
+from tastefit.models.effects import DEFAULT_LAMBDA, EffectsModel, shrunk
 from tastefit.operators.cleaning import PAIR
 from tastefit.operators.joins import lookup
 from tastefit.operators.partitioning import cluster_by
+from tastefit.session import concurrently
 from tastefit.sources.scratch import advance, materialize
 from tastefit.sources.snapshots import Snapshot, publish
 
@@ -58,41 +60,31 @@ def fit_joint_effects(
     tolerance: float = 0.0015,
     max_iterations: int = 200,
 ) -> JointFit:
-    """Minimize the squared error plus ``lam`` times the squared effects, around a fixed mean."""
+    """Minimize the squared error plus ``lam`` times the squared effects, with the mean fixed."""
     if lam <= 0:
         raise ValueError("the joint fit needs a positive shrinkage to have a unique solution")
-    rows = materialize(cluster_by(ratings.select(*PAIR, "rating"), "user_id"))
-    sums = MovieSums.of(rows)
-    users = materialize(user_effects(rows, sums, lam))
-    system = _System(rows, lam, sums.n_movies, users.count())
-
-    # Start from the one-pass fit: x is its b_i, and r = c - S x.
-    stored = state = materialize(
-        lookup(rows, users, "user_id", "inner", rows=system.n_users)
-        .groupBy("movie_id")
-        .agg(
-            (F.count("*") + lam).alias("weight"),
-            (lam + F.sum(lam / (F.col("n_u") + lam))).alias("margin"),
-            shrunk(F.sum(F.col("rating") - double(sums.mu)), F.count("*"), lam).alias("x"),
-            (-F.sum("b_u")).alias("r"),
-        )
-        .withColumn("p", F.lit(0.0))
-    )
-    iterations, previous_rz = 0, None
+    system = _MovieSystem(ratings, lam)
+    stored = state = materialize(system.start().withColumn("direction", F.lit(0.0)))
+    iterations, previous_norm = 0, None
     while True:
-        bound, rz = state.selectExpr("coalesce(max(abs(r) / margin), 0)", "sum(r * r / weight)").first()
+        bound, norm = state.selectExpr(
+            "coalesce(max(abs(residual) / margin), 0)", "sum(residual * residual / weight)"
+        ).first()
         if bound <= tolerance or iterations == max_iterations:
             break
-        carry = rz / previous_rz if previous_rz else 0.0
-        state = state.withColumn("p", F.expr("r / weight") + carry * F.col("p"))
-        stored = advance(stored, state.join(system.times(state.select("movie_id", "p")), "movie_id"))
-        state = stored.withColumn("q", F.expr("weight * p - coupled"))
-        step = rz / state.selectExpr("sum(p * q)").first()[0]
-        moved = {"x": F.col("x") + step * F.col("p"), "r": F.col("r") - step * F.col("q")}
-        state = state.withColumns(moved).drop("q", "coupled")
-        iterations, previous_rz = iterations + 1, rz
-
-    fit = JointFit(system.effects(state, sums.mu), bound <= tolerance, iterations, bound)
+        carried = (norm / previous_norm if previous_norm else 0.0) * F.col("direction")
+        state = state.withColumn("direction", F.expr("residual / weight") + carried)
+        stored = advance(stored, system.with_product(state))
+        step = norm / stored.selectExpr("sum(direction * product)").first()[0]
+        state = stored.withColumns(
+            {
+                "x": F.col("x") + step * F.col("direction"),
+                "residual": F.col("residual") - step * F.col("product"),
+            }
+        )
+        iterations, previous_norm = iterations + 1, norm
+
+    fit = JointFit(system.effects(state), bound <= tolerance, iterations, bound)
     log.log(
         logging.INFO if fit.converged else logging.WARNING,
         "joint fit %s after %d iterations; every effect is within %.2g of the solution",
@@ -103,38 +95,58 @@ def fit_joint_effects(
     return fit
 
 
-@dataclass(frozen=True)
-class _System:
+class _MovieSystem:
     """The ratings seen as the coupling between movies through the users they share."""
 
-    rows: DataFrame
-    lam: float
-    n_movies: int
-    n_users: int
-
-    def times(self, direction: DataFrame) -> DataFrame:
-        """Per movie, ``coupled``: the part of ``S p`` that passes through its users."""
-        pairs = self.rows.select(*PAIR)
-        per_user = (
-            lookup(pairs, direction, "movie_id", "inner", rows=self.n_movies)
-            .groupBy("user_id")
-            .agg(shrunk(F.sum("p"), F.count("*"), self.lam).alias("mean_p"))
+    def __init__(self, ratings: DataFrame, lam: float) -> None:
+        self.lam = float(lam)
+        self.rows, self.one_pass = concurrently(
+            lambda: materialize(cluster_by(ratings.select(*PAIR, "rating"), "user_id")),
+            lambda: EffectsModel.fit(ratings, lam),
         )
+        self.centred = F.col("rating") - double(self.one_pass.mu)
+
+    def start(self) -> DataFrame:
+        """The one-pass movie effects as ``x``, with their ``residual``, which is ``c - S x``."""
+        n_i = F.count("*")
         return (
-            lookup(pairs, per_user, "user_id", "inner", rows=self.n_users)
+            self._with_users(self.one_pass.users)
             .groupBy("movie_id")
-            .agg(F.sum("mean_p").alias("coupled"))
+            .agg(
+                n_i.alias("n_i"),
+                (n_i + self.lam).alias("weight"),
+                (self.lam + F.sum(self.lam / (F.col("n_u") + self.lam))).alias("margin"),
+                shrunk(F.sum(self.centred), n_i, self.lam).alias("x"),
+                (-F.sum("b_u")).alias("residual"),
+            )
         )
 
-    def effects(self, state: DataFrame, mu: float | None) -> DataFrame:
+    def with_product(self, state: DataFrame) -> DataFrame:
+        """Set ``product`` to ``S`` times the column ``direction``."""
+        per_user = (
+            self._with_movies(state.select("movie_id", "direction"))
+            .groupBy("user_id")
+            .agg(shrunk(F.sum("direction"), F.count("*"), self.lam).alias("share"))
+        )
+        coupled = self._with_users(per_user).groupBy("movie_id").agg(F.sum("share").alias("shares"))
+        product = F.expr("weight * direction - shares")
+        return state.join(coupled, "movie_id").withColumn("product", product).drop("shares")
+
+    def effects(self, state: DataFrame) -> DataFrame:
         """The movie effects ``x`` together with the user effects that follow from them."""
-        n_i = F.round(F.col("weight") - self.lam).cast("long")
-        movies = state.select(F.lit("movie"), "movie_id", n_i, double(mu), "x")
-        residual = F.sum(F.col("rating") - double(mu) - F.col("x"))
+        mu, n_u = double(self.one_pass.mu), F.count("*")
+        b_u = shrunk(F.sum(self.centred - F.col("x")), n_u, self.lam)
         users = (
-            lookup(self.rows, state.select("movie_id", "x"), "movie_id", "inner", rows=self.n_movies)
+            self._with_movies(state.select("movie_id", "x"))
             .groupBy("user_id")
-            .agg(F.count("*").alias("n"), shrunk(residual, F.count("*"), self.lam).alias("effect"))
-            .select(F.lit("user"), "user_id", "n", double(mu), "effect")
+            .agg(n_u.alias("n_u"), b_u.alias("b_u"))
+            .select(F.lit("user"), "user_id", "n_u", mu, "b_u")
         )
+        movies = state.select(F.lit("movie"), "movie_id", "n_i", mu, "x")
         return movies.union(users).toDF("kind", "entity_id", "n", "mu", "effect")
+
+    def _with_movies(self, table: DataFrame) -> DataFrame:
+        return lookup(self.rows, table, "movie_id", "inner", rows=self.one_pass.sums.n_movies)
+
+    def _with_users(self, table: DataFrame) -> DataFrame:
+        return lookup(self.rows, table, "user_id", "inner", rows=self.one_pass.n_users)

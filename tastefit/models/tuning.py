@@ -2,11 +2,12 @@
 
 With ``e = rating - mu - b_i`` at one shrinkage, a user's squared error on their held-out rows is
 
-    sum(e^2) - 2 * b_u * sum(e) + n_held * b_u^2,    b_u = (sum of e on fitting rows) / (n_fit + lam)
+    sum(e^2) - 2 * b_u * sum(e) + n_held * b_u^2
 
-So three sums per user and grid point give every score. They come from a single aggregation of
-the fitting and held-out rows together: no table of user effects is built or joined, and the
-number of passes does not depend on the size of the grid.
+where ``b_u`` is the sum of ``e`` on their fitting rows, divided by ``n_fit + lam``. So three sums
+per user and grid point give every score. They come from a single aggregation of the fitting and
+held-out rows together: no table of user effects is built or joined, and the number of passes
+does not depend on the size of the grid.
 
 A *trial* is a table of usable ratings whose column ``held`` marks the rows to score; the others
 are fitted on. Held rows with an unseen user or movie are not scored.
@@ -37,6 +38,7 @@ def residual_sums(rows: DataFrame, lambdas: Sequence[float], by: Sequence[str] =
     ``rows`` has ``user_id``, ``held``, the ``centred`` rating and the movie's ``s`` and ``n_i``
     on the fitting rows, and is best clustered by user. ``by`` tells independent trials apart.
     """
+    weights = "double(NOT held) AS fit_weight", "double(held) AS held_weight"
     residuals, sums, points = [], [], []
     for j, lam in enumerate(_checked(lambdas)):
         residuals.append(f"centred - s / (n_i + {lam}D) AS e{j}")
@@ -56,7 +58,7 @@ def residual_sums(rows: DataFrame, lambdas: Sequence[float], by: Sequence[str] =
     }
     return (
         rows.where("n_i > 0")
-        .selectExpr("*", "double(NOT held) AS fit_weight", "double(held) AS held_weight", *residuals)
+        .selectExpr("*", *weights, *residuals)
         .groupBy(*by, "user_id")
         .agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()), *map(F.expr, sums))
         .where("n_fit > 0 AND n_held > 0")
@@ -105,7 +107,8 @@ def two_way_errors(trial: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID) ->
             F.expr("sum(n_held * fit_sum * fit_sum) AS quadratic"),
         )
     )
-    squares = F.expr("sum(constant - (linear - quadratic / (n_fit + lam_user)) / (n_fit + lam_user))")
+    divisor = F.expr("n_fit + lam_user")
+    squares = F.sum(F.col("constant") - (F.col("linear") - F.col("quadratic") / divisor) / divisor)
     surface = _per_grid_point(
         by_activity.withColumn("lam_user", _each(lambdas)), lam_movie=lambdas, lam_user=lambdas
     ).agg(root_mean(squares, F.sum("n_held")).alias("rmse"))

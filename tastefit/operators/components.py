@@ -16,6 +16,8 @@ from tastefit.sources.scratch import advance, discard, materialize
 
 ship_with_tasks(__name__)
 
+SIZES = ("n_users", "n_movies", "n_ratings")
+
 
 def rating_components(ratings: DataFrame) -> DataFrame:
     """Per connected ``component``, named by its smallest user: its users, movies and ratings.
@@ -31,9 +33,11 @@ def rating_components(ratings: DataFrame) -> DataFrame:
         .selectExpr("anchor AS a", "movie_id AS b")
         .distinct()
     )
-    members = users.selectExpr(
-        "anchor AS node", "user_id AS component", "1L AS n_users", "0L AS n_movies", "n AS n_ratings"
-    ).union(links.select("b").distinct().selectExpr("b", "NULL", "0L", "1L", "0L"))
+    members = (
+        users.selectExpr("anchor", "user_id", "1L", "0L", "n")
+        .union(links.select("b").distinct().selectExpr("b", "NULL", "0L", "1L", "0L"))
+        .toDF("node", "component", *SIZES)
+    )
     nodes, links = _merge_nodes(members), links.where("a != b")
     for level in count():
         n_links = links.count()
@@ -51,7 +55,7 @@ def rating_components(ratings: DataFrame) -> DataFrame:
 
 
 def _merge_nodes(members: DataFrame) -> DataFrame:
-    sizes = (F.sum(name).alias(name) for name in ("n_users", "n_movies", "n_ratings"))
+    sizes = (F.sum(name).alias(name) for name in SIZES)
     return members.groupBy("node").agg(F.min("component").alias("component"), *sizes)
 
 
@@ -61,10 +65,12 @@ def _lowest_neighbours(links: DataFrame, level: int) -> DataFrame:
     With a fresh hash on every level this removes a constant share of the linked nodes, so even a
     long chain takes logarithmically many levels (randomised contraction, Bogeholz et al. 2020).
     """
-    both_ways = links.selectExpr(
-        f"IF(xxhash64({level}, a) <= xxhash64({level}, b), a, b) AS lower", "explode(array(a, b)) AS node"
+    lower_end = f"IF(xxhash64({level}, a) <= xxhash64({level}, b), a, b)"
+    return (
+        links.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS lower_end")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(lower_end, xxhash64({level}, lower_end)) AS target"))
     )
-    return both_ways.groupBy("node").agg(F.expr(f"min_by(lower, xxhash64({level}, lower)) AS target"))
 
 
 def _move(table: DataFrame, column: str, moves: DataFrame, **options) -> DataFrame:

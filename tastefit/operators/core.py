@@ -20,7 +20,7 @@ ship_with_tasks(__name__)
 CORE_DEGREE = 5
 
 # Rating data settles within a few passes. One that does not is unravelling a long chain.
-PLAIN_PASSES = 5
+PLAIN_PASSES = 8
 
 
 def dense_core(ratings: DataFrame, degree: int = CORE_DEGREE) -> DataFrame:

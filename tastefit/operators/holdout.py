@@ -45,7 +45,8 @@ SUBSET_TABLES = {
 
 def as_trial(fitting: DataFrame, held: DataFrame) -> DataFrame:
     """Rows to fit on and rows to score as one table, told apart by the column ``held``."""
-    return fitting.selectExpr("*", "false AS held").unionByName(held.selectExpr("*", "true AS held"))
+    unheld = fitting.selectExpr("*", "false AS held")
+    return unheld.unionByName(held.selectExpr("*", "true AS held"))
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from tastefit.operators.partitioning import cluster_by
-from tastefit.session import broadcast_bytes, rows_per_task
+from tastefit.session import broadcast_bytes, rows_per_task, shuffle_partitions
 from tastefit.sources.tables import local_table
 
 WORD_BYTES = 8
@@ -72,7 +72,7 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> list[tuple[int, int]]:
     The counts come from a sample and steer only the placement of rows, never the result. There
     is at most one entry per shuffle partition: any further key is smaller than a mean partition.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(facts.sparkSession)
     capacity = rows_per_task(facts.sparkSession)
     sampled_capacity = min(SAMPLED_ROWS_PER_TASK, capacity)
     heaviest = (

@@ -24,7 +24,8 @@ def sample_users(
     ratings: DataFrame, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A repeatable, uniform sample of distinct users, each with their number ``n`` of ratings."""
-    return rating_counts(ratings, "user_id").orderBy(seeded_md5(seed, "users", "user_id")).limit(size)
+    users = rating_counts(ratings, "user_id")
+    return users.orderBy(seeded_md5(seed, "users", "user_id")).limit(size)
 
 
 def sparsity_sample(

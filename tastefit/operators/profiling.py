@@ -40,7 +40,8 @@ def entity_counts(ratings: DataFrame) -> DataFrame:
 
 def genre_count(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row: ``n_genres``, the number of distinct genres strings, of which null is one."""
-    return rated_movies(ratings, movies).select("genres").distinct().selectExpr("count(*) AS n_genres")
+    combinations = rated_movies(ratings, movies).select("genres").distinct()
+    return combinations.agg(F.count("*").alias("n_genres"))
 
 
 def column_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastefit.operators.joins import lookup
+from tastefit.session import shuffle_partitions
 from tastefit.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -77,7 +78,7 @@ def running_totals(
         .select(*keys, *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in amounts))
     )
     # Without groups there is one offset row per shuffle partition.
-    known = None if by else int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = None if by else shuffle_partitions(rows.sparkSession)
     within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return lookup(ranges, offsets, keys, "inner", rows=known).select(
         *rows.columns,
@@ -86,3 +87,9 @@ def running_totals(
             for name, amount in amounts.items()
         ),
     )
+
+
+def with_position(rows: DataFrame, order: Order) -> DataFrame:
+    """Add each row's ``position`` in the whole table, counting from 0."""
+    numbered = running_totals(rows, order, position=F.lit(1))
+    return numbered.withColumn("position", F.col("position") - 1)

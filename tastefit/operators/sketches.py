@@ -29,7 +29,7 @@ def _merge_group() -> Column:
 
 
 def yearly_sketches(ratings: DataFrame) -> DataFrame:
-    """Per ``period`` (a UTC year or ``unknown``): the row count and three distinct-count sketches."""
+    """Per ``period`` (a UTC year or ``unknown``): ``n_ratings`` and the three sketches."""
     period = F.coalesce(F.year(date_of_seconds("rated_at")).cast("string"), F.lit("unknown"))
     items = zip(COUNTED, (*PAIR, F.xxhash64(*PAIR)))
     partial = (

@@ -83,9 +83,10 @@ def compare_models(errors: DataFrame) -> DataFrame:
         .where("applies")
         .groupBy("step", "method", "eval_set", "fixed_lam", "n_scored")
         .agg(best_point("model_rmse", "tuned_lam").alias("best"))
-        .withColumns({"lam": F.coalesce("fixed_lam", "best.tuned_lam"), "rmse": F.col("best.error")})
-        .select("step", "method", "eval_set", "lam", "n_scored", "rmse")
+        .withColumn("lam", F.coalesce("fixed_lam", "best.tuned_lam"))
+        .selectExpr("step", "method", "eval_set", "lam", "n_scored", "best.error AS rmse")
         .orderBy("step")
+        .limit(len(MODELS))
     )
 
 

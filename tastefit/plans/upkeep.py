@@ -38,7 +38,8 @@ class CurrentRatings:
     @staticmethod
     def changes(events: DataFrame) -> dict[str, DataFrame]:
         """Feed events as an increment of the store. Redelivered ones lose to themselves."""
-        return {"ratings": usable(events).selectExpr(*RATING_COLUMNS, "event_id", "false AS in_history")}
+        versions = usable(events).selectExpr(*RATING_COLUMNS, "event_id", "false AS in_history")
+        return {"ratings": versions}
 
     def load_history(self, ratings: DataFrame) -> None:
         rows = usable(ratings).selectExpr("*", "bigint(NULL) AS event_id", "true AS in_history")
@@ -51,7 +52,8 @@ class CurrentRatings:
     def read(self) -> DataFrame:
         """The current ratings; ``outcome`` says what the feed has done to each pair's history."""
         outcome = F.expr(
-            "CASE WHEN event_id IS NULL THEN 'kept' WHEN in_history THEN 'updated' ELSE 'inserted' END"
+            "CASE WHEN event_id IS NULL THEN 'kept'"
+            " WHEN in_history THEN 'updated' ELSE 'inserted' END"
         )
         return self.store.read()["ratings"].withColumn("outcome", outcome).drop("in_history")
 
@@ -64,7 +66,8 @@ def store_catalogue(movies: DataFrame, folder: str) -> None:
 def merge_catalogue(stored: DataFrame, release: DataFrame) -> DataFrame:
     """Both catalogues as one in which the ``release`` wins, with each movie's ``outcome``."""
     entry = F.struct("title", "genres")
-    old, new = stored.select("movie_id", entry.alias("old")), release.select("movie_id", entry.alias("new"))
+    old = stored.select("movie_id", entry.alias("old"))
+    new = release.select("movie_id", entry.alias("new"))
     outcome = (
         "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'"
         " WHEN old <=> new THEN 'unchanged' ELSE 'updated' END"

@@ -41,7 +41,7 @@ def counts_with_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating split into what the regularized model predicts and what it leaves unexplained."""
+    """Every rating split into what the regularized model predicts and what it leaves."""
     ratings = inputs.ratings(spark, data_dir)
     scored = effects.EffectsModel.fit(ratings).predict(ratings)
     return scored.selectExpr(*ratings.columns, "pred", "rating - pred AS residual")
@@ -77,7 +77,7 @@ def movie_effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaderboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best training movies before and after shrinkage; the effect plots' tables are stored."""
+    """The ten best training movies before and after shrinkage, stored with the plots' tables."""
     tables = leaderboard_tables(inputs.train(spark, data_dir), inputs.movies(spark, data_dir))
     return publish(scratch_folder(spark, "leaderboards"), tables)["leaderboards"]
 
@@ -122,6 +122,6 @@ def joint_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_movie_effect_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed movie's effect as learned from genres and year, so unrated ones can be scored."""
+    """Every listed movie's effect as learned from genres and year, even if it has no rating."""
     sums = MovieSums.of(inputs.ratings(spark, data_dir))
     return predict_movie_effects(sums, inputs.movies(spark, data_dir))

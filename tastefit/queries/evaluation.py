@@ -69,7 +69,7 @@ def predict_validation_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's error on newly arrived ratings, without letting unscorable ones vanish from it."""
+    """The model's error on newly arrived ratings, with the unscorable ones accounted for."""
     model = EffectsModel.fit(inputs.ratings(spark, data_dir))
     return diagnostics.errors_by_policy(model, usable_events(inputs.feed(spark, data_dir)))
 

@@ -108,7 +108,8 @@ FROM test_scored GROUP BY band"""
 GENRE_TIME_EFFECT_MODELS = f"""
 WITH {SETS}, {fit("train", 3)},
 described AS MATERIALIZED (
-    SELECT held, rating, mu, b_i, b_u, [genres] AS genres, [date_trunc('month', {RATED_DAY})] AS month
+    SELECT held, rating, mu, b_i, b_u, [genres] AS genres,
+        [date_trunc('month', {RATED_DAY})] AS month
     FROM (SELECT *, false AS held FROM train UNION ALL SELECT *, true FROM test)
     JOIN train_movies USING (movie_id) JOIN train_users USING (user_id)
     LEFT JOIN movies USING (movie_id)),

@@ -31,7 +31,7 @@ def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def titled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Just the user, title and rating of every usable rating: the long form of the rating matrix."""
+    """Just the user, title and stars of every rating: the long form of the rating matrix."""
     titles = inputs.movies(spark, data_dir).select("movie_id", "title")
     titled = profiling.enrich(inputs.ratings(spark, data_dir).drop("rated_at"), titles)
     return titled.select("user_id", "title", "rating")
@@ -162,5 +162,5 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_most_rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies with at least half a percent of all ratings, found without counting every movie."""
+    """The movies with at least 0.5% of all ratings, found without counting every movie."""
     return sketches.frequent_movies(inputs.ratings(spark, data_dir))

@@ -3,7 +3,8 @@
 from tastefit.queries.inputs_sql import RATING_COLUMNS, SETS, USABLE, histogram
 
 _ENRICHED = f"""{USABLE},
-enriched AS (SELECT {RATING_COLUMNS}, title, genres FROM usable LEFT JOIN movies USING (movie_id))"""
+enriched AS (
+    SELECT {RATING_COLUMNS}, title, genres FROM usable LEFT JOIN movies USING (movie_id))"""
 _MOST_RATED = """most_rated AS (
     SELECT movie_id, count(*) AS n, rank() OVER (ORDER BY count(*) DESC)::INT AS place
     FROM usable GROUP BY movie_id QUALIFY place <= 5)"""
@@ -118,7 +119,8 @@ SAMPLE_USERS = f"WITH {USABLE}, {_SAMPLED_USERS} SELECT * FROM sampled_users"
 
 SPARSITY_SAMPLE = f"""
 WITH {USABLE}, {_SAMPLED_USERS},
-pairs AS (SELECT DISTINCT user_id, movie_id, 1 AS one FROM usable JOIN sampled_users USING (user_id)),
+pairs AS (
+    SELECT DISTINCT user_id, movie_id, 1 AS one FROM usable JOIN sampled_users USING (user_id)),
 sampled_movies AS (
     SELECT movie_id FROM pairs GROUP BY movie_id ORDER BY md5('1:movies:' || movie_id) LIMIT 100)
 SELECT movie_id, user_id, coalesce(one, 0) AS rated

@@ -1,4 +1,4 @@
-"""Queries that run a streaming job until it has caught up with the feed, and read what it stored."""
+"""Queries that let a streaming job catch up with the feed and then read what it stored."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and the regularized movie effects of the history, kept current from the live feed."""
+    """The history's mean and regularized movie effects, kept current from the live feed."""
     job = LiveMovieEffects(spark, scratch_folder(spark, "movie-effects"))
     job.start(_feed(spark, data_dir), inputs.ratings(spark, data_dir)).awaitTermination()
     return job.read()

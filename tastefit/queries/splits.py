@@ -32,7 +32,7 @@ def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store both hold-outs and label every rating ``train``, ``test``, ``validation`` or ``dropped``."""
+    """Store both hold-outs and label every rating as train, test, validation or dropped."""
     stored = publish(scratch_folder(spark, "sets"), inputs.sets(spark, data_dir).tables())
     return holdout.RatingSets.stored_in(stored).labelled()
 
@@ -53,7 +53,7 @@ def cold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each subset still has the overall distribution of ratings once cold rows have moved."""
+    """Whether each subset keeps the overall distribution of ratings once cold rows have moved."""
     return holdout.split_balance(inputs.sets(spark, data_dir))
 
 

@@ -13,7 +13,7 @@ from tastefit.sources.tables import read_table
 
 
 def upsert_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each pair's current rating from the history, merge the feed in, and show the outcome."""
+    """Store each pair's current rating from the history, and merge the feed into that table."""
     current = CurrentRatings(spark, scratch_folder(spark, "current-ratings"))
     current.load_history(inputs.ratings(spark, data_dir))
     current.merge(inputs.feed(spark, data_dir))

@@ -28,4 +28,5 @@ WITH {USABLE}, {fit("usable", 3)}
 SELECT request_id, user_id, movie_id, n_u IS NOT NULL AS known_user, n_i IS NOT NULL AS known_movie,
     mu + b_i + b_u AS pred,
     (SELECT avg(rating) FROM usable) + coalesce(b_i, 0) + coalesce(b_u, 0) AS fallback_pred
-FROM score_requests LEFT JOIN usable_movies USING (movie_id) LEFT JOIN usable_users USING (user_id)"""
+FROM score_requests
+LEFT JOIN usable_movies USING (movie_id) LEFT JOIN usable_users USING (user_id)"""

@@ -75,7 +75,9 @@ class ActiveUsers:
         }
         self.store = IncrementalTables(spark, f"{folder}/tables", combiners)
 
-    def start(self, feed: DataFrame, history: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, feed: DataFrame, history: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Follow ``feed``; the usable ratings in ``history`` are counted on the first start."""
         if not self.store.exists():
             totals = history.selectExpr("user_id", "1L AS n", "0L AS n_streamed", "rating AS total")
@@ -106,7 +108,8 @@ class ActiveUsers:
 
     @staticmethod
     def _increment(events: DataFrame) -> dict[str, DataFrame]:
+        totals = events.selectExpr("user_id", "1L AS n", "1L AS n_streamed", "rating AS total")
         return {
-            "totals": events.selectExpr("user_id", "1L AS n", "1L AS n_streamed", "rating AS total"),
+            "totals": totals,
             "earliest_events": events.select("user_id", "event_id", "logged_at"),
         }

@@ -11,7 +11,9 @@ from tastefit.sources.tables import SCHEMAS
 from tastefit.sources.text import LINE_SCHEMA, parse_rating_lines
 from tastefit.streaming.delivery import start
 
-STORED_SCHEMA = f"file_name string, {LINE_SCHEMA}, {SCHEMAS['ratings']}, problem string, status string"
+STORED_SCHEMA = (
+    f"file_name string, {LINE_SCHEMA}, {SCHEMAS['ratings']}, problem string, status string"
+)
 
 
 def landing_lines(

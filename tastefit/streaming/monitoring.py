@@ -1,4 +1,4 @@
-"""Live views of the effects model: its movie effects, its daily error and its requests' outcomes."""
+"""Live views of the effects model: movie effects, daily error and the outcomes of requests."""
 
 from __future__ import annotations
 
@@ -31,7 +31,9 @@ class LiveMovieEffects:
         self.folder = folder
         self.store = IncrementalTables(spark, f"{folder}/tables", {"totals": summed_by("movie_id")})
 
-    def start(self, feed: DataFrame, history: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, feed: DataFrame, history: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Follow ``feed``; the usable ratings in ``history`` are counted on the first start."""
         if not self.store.exists():
             self.store.add(self._increment(history, streamed=False))
@@ -56,7 +58,9 @@ class DailyErrors:
         self.folder = folder
         self.store = IncrementalTables(spark, f"{folder}/tables", {"days": summed_by("rating_day")})
 
-    def start(self, feed: DataFrame, model: EffectsModel, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, feed: DataFrame, model: EffectsModel, every: str | None = None
+    ) -> StreamingQuery:
         day = F.coalesce(date_of_seconds("rated_at"), date_of_timestamp("logged_at"))
         events = first_deliveries(feed).select(*PAIR, "rating", day.alias("rating_day"))
 

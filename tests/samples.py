@@ -52,7 +52,7 @@ def odd_ratings():
 
 
 def odd_movies():
-    genres = ["Caper", "Caper|Period", "Period|Caper", "caper", " Caper |Caper|", "", None, "Vérité"]
+    genres = ["Caper", "Caper|Noir", "Noir|Caper", "caper", " Caper |Caper|", "", None, "Vérité"]
     titles = ["Twin (2001)", "twin (2001)", 'A "b". `c`: d\\e\t', None, "", " Pad ", "映画 (1999)"]
     listed = [(movie, titles[movie % 7], genres[movie % 8]) for movie in range(100) if movie != 2]
     return [*listed, (9999, "Never Rated (2020)", "Period")]

@@ -129,6 +129,7 @@ def stopped_at_commit(folder_name="", committed=False):
         if affected:
             raise RuntimeError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(SharedPath, "write_text", failing)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

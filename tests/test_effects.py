@@ -74,7 +74,8 @@ def test_negative_shrinkage_is_refused(ratings_of):
 
 def exact_joint_effects(rows, lam=3):
     entities = sorted({("user", row[0]) for row in rows} | {("movie", row[1]) for row in rows})
-    design = np.array([[e in (("user", r[0]), ("movie", r[1])) for e in entities] for r in rows], float)
+    ends = [(("user", row[0]), ("movie", row[1])) for row in rows]
+    design = np.array([[entity in pair for entity in entities] for pair in ends], float)
     ratings = np.array([row[2] for row in rows])
     normal = design.T @ design + lam * np.eye(len(entities))
     effects = np.linalg.solve(normal, design.T @ (ratings - ratings.mean()))

@@ -7,6 +7,7 @@ import pytest
 
 from tastefit.operators import matrix_views
 from tastefit.operators.activity import most_rated
+from tastefit.operators.cleaning import PAIR
 from tastefit.queries import exploration, inputs
 from tests.support import assert_same_rows, plan_of
 
@@ -45,7 +46,7 @@ def test_quantile_estimates_are_values_at_nearly_the_right_rank(spark, medium_di
 
 def test_frequent_movies_stand_out_from_more_movies_than_the_sketch_can_hold(spark, tmp_path):
     movie = "IF(id % 2 = 0, id + 1000, bigint(200 * pow(id / 200000, 2)))"
-    ratings = spark.range(200_000).selectExpr("id AS user_id", f"{movie} AS movie_id", "3D AS rating")
+    ratings = spark.range(200_000).selectExpr("id", movie, "3D").toDF(*PAIR, "rating")
     ratings.write.parquet(f"{tmp_path}/ratings.parquet")
     counts = ratings.toArrow().to_pandas().movie_id.value_counts()
     reported = exploration.approx_most_rated(spark, str(tmp_path)).collect()

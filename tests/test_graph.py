@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -39,7 +40,7 @@ def flooded(rows):
 def chain(length, first_id):
     """Users and movies linked in one line, with ids in random order."""
     ids = random.Random(length).sample(range(first_id, first_id + length), length)
-    return [(user, movie, 3.0) for user, following in zip(ids, ids[1:]) for movie in (user, following)]
+    return [(link[0], movie, 3.0) for link in pairwise(ids) for movie in link]
 
 
 def test_dense_core_equals_repeated_peeling(ratings_of, either_scale):

@@ -101,7 +101,7 @@ def test_quota_is_rounded_up_without_float_error():
         Strata([], [11]).quotas(0)
 
 
-def test_plain_split_holds_the_exact_share_and_treats_copies_like_other_rows(ratings_of, scaled_out):
+def test_plain_split_is_exact_and_treats_copies_like_other_rows(ratings_of, scaled_out):
     copy = (1, 1, 3.0, 7)
     rows = random_ratings(4000) + [copy] * 2000
     drawn = rows_of(stratified_split(ratings_of(rows), 0.2))

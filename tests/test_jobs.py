@@ -74,7 +74,7 @@ def feed_of(spark, ratings, first_id=0):
     return frame(spark, "rating_feed", events)
 
 
-def test_a_stopped_merge_changes_nothing_and_a_repeated_one_nothing_more(spark, ratings_of, tmp_path):
+def test_a_merge_can_be_stopped_and_repeated(spark, ratings_of, tmp_path):
     current = CurrentRatings(spark, str(tmp_path))
     current.load_history(ratings_of([(1, 1, 2.0, 10), (1, 2, 2.0, 10), (1, 2, 3.0, 10)]))
     before = rows_of(current.read())
@@ -113,7 +113,8 @@ def test_overlapping_refreshes_equal_one_fresh_fit(spark, ratings_of, tmp_path):
 def test_catalogue_merge_replaces_adds_and_never_deletes(spark, movies_of, tmp_path):
     folder = f"{tmp_path}/catalogue"
     store_catalogue(movies_of([(1, "A", "X"), (2, "B", None), (3, None, None)]), folder)
-    release = write_lines(tmp_path / "movies.dat", ["1::A::X", "2::B", "4::Z::Y", "4::D::Y", "?::E"])
+    lines = ["1::A::X", "2::B", "4::Z::Y", "4::D::Y", "?::E"]
+    release = write_lines(tmp_path / "movies.dat", lines)
     merged = [(1, "A", "X"), (2, "B", ""), (3, None, None), (4, "D", "Y")]
     for outcomes in ("unchanged updated kept inserted", "unchanged unchanged kept unchanged"):
         expected = [(*row, outcome) for row, outcome in zip(merged, outcomes.split())]

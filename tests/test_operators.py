@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -19,7 +20,7 @@ UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def largest_partition(rows):
-    return max(count for _, count in rows.select(F.spark_partition_id().alias("p")).groupBy("p").count().collect())
+    return max(Counter(rows_of(rows.select(F.spark_partition_id()))).values())
 
 
 def half_on_one_key(spark, key="7"):
@@ -28,7 +29,7 @@ def half_on_one_key(spark, key="7"):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, either_scale, how):
-    facts = spark.range(900).selectExpr("id", "element_at(array(7, NULL, id), int(id % 3) + 1) AS key")
+    facts = spark.range(900).selectExpr("id", "array(7, NULL, id)[id % 3] AS key")
     table = spark.range(1, 600, 2).selectExpr("int(id) AS key", "id * 10 AS value")
     joined = lookup(facts, table, "key", how)
     assert joined.columns[:2] == facts.columns

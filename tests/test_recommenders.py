@@ -14,6 +14,7 @@ from tastefit.models.content import predict_movie_effects
 from tastefit.models.effects import EffectsModel, MovieSums
 from tastefit.models.factors import FactorModel
 from tastefit.models.recommend import first_unrated
+from tastefit.operators.cleaning import PAIR
 from tastefit.plans.scoring import train_and_test_factors
 from tastefit.queries import effects, inputs
 from tastefit.sources.snapshots import latest
@@ -69,7 +70,7 @@ def test_tiled_similarity_equals_comparing_all_pairs(ratings_of, either_scale, m
     rate_everything = [(user, m, 1.0 + m * user % 4) for user in (901, 903) for m in range(45)]
     ratings = ratings_of(random_ratings(700, users=120, movies=40) + rate_everything)
     model = EffectsModel.fit(ratings)
-    residuals = model.predict(ratings).groupBy("user_id", "movie_id").agg(F.expr("avg(rating - pred)"))
+    residuals = model.predict(ratings).groupBy(*PAIR).agg(F.expr("avg(rating - pred)"))
     expected = all_pairs_neighbours(residuals.collect(), k=4, min_common=6)
     assert len(expected) > 100
     found = similarity.similar_movies(model, ratings, k=4, min_common=6, block_size=7)
@@ -100,7 +101,7 @@ def test_pruned_factor_search_equals_scoring_every_pair(ratings_of, either_scale
 def test_factors_beat_the_effects_on_held_out_ratings(spark, medium_dir, tmp_path):
     draw = inputs.train_test_draw(spark, medium_dir)
     scored = train_and_test_factors(draw.unheld, draw.held, str(tmp_path)).toArrow().to_pandas()
-    errors = [np.sqrt(((scored.rating - scored[name]) ** 2).mean()) for name in ("baseline", "pred")]
+    errors = [np.sqrt(((scored.rating - scored[c]) ** 2).mean()) for c in ("baseline", "pred")]
     assert len(scored) == draw.checked().warm.count() and np.isfinite(scored.pred).all()
     assert errors[1] < 0.95 * errors[0]
     assert_same_rows(latest(spark, f"{tmp_path}/errors")["errors"], [(len(scored), *errors)])

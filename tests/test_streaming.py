@@ -40,7 +40,7 @@ def few_state_partitions(spark):
         ),
     ],
 )
-def test_stops_and_redeliveries_do_not_change_the_result(spark, tmp_path, job_class, needs, statement):
+def test_stops_and_redeliveries_change_nothing(spark, tmp_path, job_class, needs, statement):
     data, events, requests = str(tmp_path), odd_feed(), odd_requests()
     add_file(data, "ratings", odd_ratings())
     history = inputs.ratings(spark, data)
@@ -102,9 +102,8 @@ def test_each_landed_line_is_loaded_once_although_a_batch_is_replayed(spark, tmp
     write_lines(tmp_path / "landing/b +%20é.dat", ["1::x::1::1"])
     catch_up()
 
-    assert_same_rows(
-        ingest.file_report(spark, folder), [("a.dat", 3, 1, 3.0, 10), ("b +%20é.dat", 0, 1, None, None)]
-    )
+    report = [("a.dat", 3, 1, 3.0, 10), ("b +%20é.dat", 0, 1, None, None)]
+    assert_same_rows(ingest.file_report(spark, folder), report)
     loaded = [("a.dat", 1, 1, 4.0, 10)] * 2 + [("a.dat", 2, 1, 1.0, None)]
     assert_same_rows(ingest.loaded_ratings(spark, folder), loaded)
     quarantined = [("a.dat", "", "fields"), ("b +%20é.dat", "1::x::1::1", "movie_id")]

@@ -36,7 +36,7 @@ BAD_LINES = {
     "1::2::1e0::4": "rating",
     "1::2::3::2020-01-01": "rated_at",
     "1::2::3::4 5": "rated_at",
-    "1::2::3::4 ": "rated_at",
+    "1::2::3::4\u2028": "rated_at",
 }
 CATALOGUE_LINES = {
     "1::Alpha: Part II (1995)::Caper|Period": (1, "Alpha: Part II (1995)", "Caper|Period"),
@@ -73,15 +73,15 @@ def test_compressed_files_and_windows_line_ends_pass_a_strict_load(spark, tmp_pa
 @pytest.fixture
 def exports(tmp_path):
     ratings = ["1::1::4::10", "1::1::4::10", "2::9::3::", "oops"]
-    movies = ["1::😀::A", "1::￮::Z", "1::￮::B", "none::Title::A"]
-    return write_lines(tmp_path / "ratings.dat", ratings), write_lines(tmp_path / "movies.dat", movies)
+    movies = ["1::😀::A", "1::\uffee::Z", "1::\uffee::B", "none::Title::A"]
+    return write_lines(tmp_path / "r.dat", ratings), write_lines(tmp_path / "m.dat", movies)
 
 
 def test_ingest_accounts_for_every_line_and_a_rerun_does_not_double(spark, exports, tmp_path):
     for _ in range(2):
         ingest_files(spark, *exports, f"{tmp_path}/out")
     stored = latest(spark, f"{tmp_path}/out")
-    listed = (1, 1, 4.0, 10, "￮", "B")
+    listed = (1, 1, 4.0, 10, "\uffee", "B")
     assert_same_rows(stored["ratings"], [listed, listed, (2, 9, 3.0, None, None, None)])
     assert_same_rows(stored["bad_rating_lines"], [("oops", "fields")])
     assert_same_rows(stored["bad_catalogue_lines"], [("none::Title::A", "movie_id")])
