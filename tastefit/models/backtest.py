@@ -10,6 +10,7 @@ from tastefit.models.effects import DEFAULT_LAMBDA
 from tastefit.models.tuning import centred_on, residual_sums, scores
 from tastefit.operators.cleaning import PAIR
 from tastefit.operators.joins import lookup
+from tastefit.operators.partitioning import cluster_by
 from tastefit.session import concurrently
 from tastefit.sources.scratch import materialize
 
@@ -22,19 +23,21 @@ def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFram
     bounds the per-user lists, the windows and the broadcast below.
     """
     year = F.year(date_of_seconds("rated_at")).alias("year")
-    dated = ratings.select(*PAIR, "rating", year).where("year IS NOT NULL")
-    active_years = dated.groupBy("user_id").agg(F.collect_set("year").alias("active_years"))
-    active_years, years = concurrently(
-        lambda: materialize(active_years), lambda: materialize(_yearly_means(dated))
+    with_year = ratings.select(*PAIR, "rating", year).where("year IS NOT NULL")
+    dated, years = concurrently(
+        lambda: materialize(cluster_by(with_year, "user_id")),
+        lambda: materialize(_yearly_means(with_year)),
     )
-    experiments = (
-        lookup(dated, active_years, "user_id", "inner")
+    active_years = dated.groupBy("user_id").agg(F.collect_set("year").alias("active_years"))
+    trials = (
+        lookup(dated, materialize(active_years), "user_id", "inner")
         .selectExpr(*PAIR, "rating", "year", "explode(active_years) AS rating_year")
         .where("rating_year >= year")
         .selectExpr(*PAIR, "rating", "rating_year", "rating_year = year AS held")
     )
+    totals = materialize(_earlier_totals(trials))
     rows = (
-        lookup(experiments, materialize(_earlier_totals(experiments)), ["movie_id", "rating_year"])
+        lookup(trials, totals, ["movie_id", "rating_year"], "inner", clustered_by="user_id")
         .join(F.broadcast(years.select("rating_year", "mu")), "rating_year")
         .withColumns(centred_on(F.col("mu")))
     )
@@ -68,12 +71,12 @@ def _yearly_means(dated: DataFrame) -> DataFrame:
     )
 
 
-def _earlier_totals(experiments: DataFrame) -> DataFrame:
+def _earlier_totals(trials: DataFrame) -> DataFrame:
     """A movie's ``n_i`` and ``total`` before a year, for just the years that need them."""
     own = F.when(F.col("held"), F.col("rating"))
     earlier = _earlier_years("movie_id")
     return (
-        experiments.groupBy("movie_id", "rating_year")
+        trials.groupBy("movie_id", "rating_year")
         .agg(F.count(own).alias("n_i"), F.sum(own).alias("total"))
         .withColumns({name: F.sum(name).over(earlier) for name in ("n_i", "total")})
         .where("n_i > 0")

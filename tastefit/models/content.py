@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastefit.functions.arrays import list_entries
 from tastefit.functions.catalogue import genre_names, release_year
 from tastefit.functions.hashing import DEFAULT_SEED
 from tastefit.models.effects import DEFAULT_LAMBDA, MovieSums
@@ -64,7 +65,7 @@ def predict_movie_effects(
 
     @F.arrow_udf("double")
     def predicted(fold: pa.Array, slots: pa.Array) -> pa.Array:
-        movie, slot = _entries(slots)
+        movie, slot = list_entries(slots)
         terms = coefficients[fold.to_numpy()[movie], slot]
         return pa.array(np.bincount(movie, terms, len(fold)))
 
@@ -81,17 +82,12 @@ def _trait_slots() -> Column:
     return F.array_append(F.array_distinct(slots), INTERCEPT)
 
 
-def _entries(slots: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the column of every 1 in the design matrix."""
-    return pc.list_parent_indices(slots).to_numpy(), pc.list_flatten(slots).to_numpy()
-
-
 def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and fold, the non-zero weighted products of traits, intercept and target."""
     for batch in batches:
         for fold in np.unique(batch["fold"]):
             examples = batch.filter(pc.equal(batch["fold"], fold))
-            movie, slot = _entries(examples["slots"])
+            movie, slot = list_entries(examples["slots"])
             used = np.append(np.unique(slot), TARGET).astype(np.int32)
             design = np.zeros((len(examples), len(used)))
             design[movie, np.searchsorted(used, slot)] = 1

@@ -16,7 +16,8 @@ def cluster_by(rows: DataFrame, key: str) -> DataFrame:
     input row. Rebalancing on a hash of the key, not the key, stops the aggregate from relying on
     this shuffle, which is what leaves Spark free to split the partition of a hot key.
     """
-    return rows.withColumn("_cluster", F.hash(key)).hint("rebalance", "_cluster").drop("_cluster")
+    clustered = rows.withColumn("_cluster", F.hash(key)).hint("rebalance", "_cluster")
+    return clustered.drop("_cluster").sortWithinPartitions(key)
 
 
 def number_copies(rows: DataFrame) -> DataFrame:

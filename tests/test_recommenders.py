@@ -67,6 +67,8 @@ def all_pairs_neighbours(residuals, k, min_common):
 def test_tiled_similarity_equals_comparing_all_pairs(ratings_of, either_scale, monkeypatch):
     monkeypatch.setattr(similarity, "ENTRIES_PER_ROW", 1)
     monkeypatch.setattr(similarity, "PRODUCTS_PER_CHUNK", 16)
+    monkeypatch.setattr(similarity, "MOVIES_PER_STRIPE", 3)
+    monkeypatch.setattr(similarity, "WIDEST_BLOCK", 2)
     rate_everything = [(user, m, 1.0 + m * user % 4) for user in (901, 903) for m in range(45)]
     ratings = ratings_of(random_ratings(700, users=120, movies=40) + rate_everything)
     model = EffectsModel.fit(ratings)
@@ -84,6 +86,7 @@ def test_movies_that_the_effects_explain_fully_have_no_neighbours(ratings_of):
 
 def test_pruned_factor_search_equals_scoring_every_pair(ratings_of, either_scale, monkeypatch):
     monkeypatch.setattr(factor_search, "USERS_PER_TILE", 16)
+    monkeypatch.setattr(factor_search, "MOVIES_PER_SLICE", 3)
     rows = random_ratings(900, users=60, movies=70) + [(99, movie, 4.0) for movie in range(67)]
     model = FactorModel.fit(ratings_of(rows), rank=2, penalty=1, iterations=1)
     p, q = by_id(model.user_vectors), by_id(model.movie_vectors)
