@@ -34,12 +34,13 @@ def dense_core(ratings: DataFrame, degree: int = CORE_DEGREE) -> DataFrame:
     alive = materialize(per_entity(pairs, F.count("*").alias("partners")))
     enough = F.col("partners") >= degree
     passes = 0
-    while n_peeled := alive.where(~enough).count():
+    while any((n_peeled := count_by_kind(alive.where(~enough))).values()):
         changes = alive.where(enough)
         for kind, other in (("user", "movie"), ("movie", "user")):
-            peeled = ids_of_kind(alive.where(~enough), kind)
-            lost = lookup(pairs, peeled, KEY_OF_KIND[kind], "left_semi", rows=n_peeled)
-            changes = changes.union(lost.select(KEY_OF_KIND[other], F.lit(other), F.lit(-1)))
+            if n_peeled[kind]:
+                peeled = ids_of_kind(alive.where(~enough), kind)
+                lost = lookup(pairs, peeled, KEY_OF_KIND[kind], "left_semi", rows=n_peeled[kind])
+                changes = changes.union(lost.select(KEY_OF_KIND[other], F.lit(other), F.lit(-1)))
         # Whoever has been peeled has only losses, and is not brought back to be peeled again.
         survivors = (
             changes.groupBy("entity_id", "kind")

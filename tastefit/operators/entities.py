@@ -26,19 +26,26 @@ def ids_of_kind(entities: DataFrame, kind: str) -> DataFrame:
     return chosen.select(F.col("entity_id").alias(KEY_OF_KIND[kind]))
 
 
+def count_by_kind(entities: DataFrame) -> dict[str, int]:
+    counts = (f"count_if(kind = '{kind}')" for kind in KEY_OF_KIND)
+    return dict(zip(KEY_OF_KIND, entities.selectExpr(*counts).first()))
+
+
 def mark_members(rows: DataFrame, entities: DataFrame, at_most: int | None = None) -> DataFrame:
     """Add ``has_movie`` and ``has_user``: true if ``entities`` holds the row's id, else null.
 
     ``at_most`` is a known limit on the entities of either kind. If that already proves them small
     enough to broadcast, they need not be stored and counted first.
     """
-    if at_most is None or not fits_broadcast(rows.sparkSession, at_most, columns=2):
+    if at_most is not None and fits_broadcast(rows.sparkSession, at_most, columns=2):
+        sizes = dict.fromkeys(KEY_OF_KIND, at_most)
+    else:
         entities = materialize(entities)
-        at_most = entities.count()
+        sizes = count_by_kind(entities)
     marked = rows
     for kind, key in KEY_OF_KIND.items():
         members = ids_of_kind(entities, kind).withColumn(f"has_{kind}", F.lit(True))
-        marked = lookup(marked, members, key, rows=at_most, probe=rows)
+        marked = lookup(marked, members, key, rows=sizes[kind], probe=rows)
     return marked
 
 

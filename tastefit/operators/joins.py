@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from tastefit.operators.partitioning import cluster_by
-from tastefit.session import broadcast_bytes, rows_per_task, shuffle_partitions
-from tastefit.sources.tables import local_table
+from tastefit.operators.partitioning import SALT, HotKeys, cluster_by
+from tastefit.session import broadcast_bytes
 
 WORD_BYTES = 8
-SAMPLED_ROWS_PER_TASK = 100
 
 
 def lookup(
@@ -41,14 +38,25 @@ def lookup(
         clustered_by: A column by which ``facts`` is clustered, to be restored after a shuffle.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    probe = facts if probe is None else probe
     if _is_small(table, rows):
         joined = facts.join(F.broadcast(table), keys, how)
     else:
-        joined = _salted_join(facts, table, keys, how, facts if probe is None else probe)
-        joined = cluster_by(joined, clustered_by) if clustered_by else joined
+        joined = _shuffle_join(facts, table, keys, how, HotKeys(probe, keys))
+        joined = cluster_by(joined, clustered_by, probe) if clustered_by else joined
     return joined.select(*facts.columns, *(c for c in joined.columns if c not in facts.columns))
 
 
+def lookup_for_few(few: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """Left join for a top-k list: the table is filtered to the list's keys, never shuffled.
+
+    Both broadcasts are bounded by the length of ``few``, which the caller has limited.
+    """
+    matches = table.join(F.broadcast(few.select(on)), on, "left_semi")
+    joined = few.join(F.broadcast(matches), on, "left")
+    return joined.select(*few.columns, *(column for column in table.columns if column != on))
+
+
 def fits_broadcast(spark: SparkSession, rows: int, columns: int, extra_bytes: int = 0) -> bool:
     """Whether a table of this shape, with strings and arrays of this size, may be broadcast."""
     return rows * (columns + 1) * WORD_BYTES + extra_bytes <= broadcast_bytes(spark)
@@ -66,54 +74,13 @@ def _is_small(table: DataFrame, rows: int | None) -> bool:
     return fits_broadcast(table.sparkSession, rows, len(table.columns), sum(filter(None, sizes)))
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> list[tuple[int, int]]:
-    """The hash of each hot key with the number of pieces to cut it into.
-
-    The counts come from a sample and steer only the placement of rows, never the result. There
-    is at most one entry per shuffle partition: any further key is smaller than a mean partition.
-    """
-    partitions = shuffle_partitions(facts.sparkSession)
-    capacity = rows_per_task(facts.sparkSession)
-    sampled_capacity = min(SAMPLED_ROWS_PER_TASK, capacity)
-    heaviest = (
-        facts.select(*keys)
-        .sample(sampled_capacity / capacity, seed=0)
-        .groupBy(F.xxhash64(*keys))
-        .count()
-        .where(F.col("count") > sampled_capacity)
-        .orderBy(F.desc("count"))
-        .take(partitions)
-    )
-    return [(key, min(partitions, math.ceil(n / sampled_capacity))) for key, n in heaviest]
-
-
-def _salted_join(
-    facts: DataFrame, table: DataFrame, keys: list[str], how: str, probe: DataFrame
+def _shuffle_join(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str, hot: HotKeys
 ) -> DataFrame:
-    hot_keys = _hot_keys(probe, keys)
-    if not hot_keys:
-        return facts.join(table, keys, how)
-    hot = F.broadcast(local_table(facts.sparkSession, hot_keys, "_key bigint, _pieces int"))
-    pieces = F.coalesce("_pieces", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_pieces")
-
-    # The input partition tells exact copies apart and, unlike rand(), is the same on a retry.
-    scatter = F.hash(F.spark_partition_id(), *facts.columns)
-    dealt = salted(facts, F.pmod(scatter, pieces))
-    # Equal keys must hash alike on both sides, which they only do if their types agree.
+    # Without the hint, Spark could still broadcast the table on the strength of its file size.
+    if not hot:
+        return facts.join(table.hint("merge"), keys, how)
+    # Hot keys are recognized by their hash, which depends on the type.
     aligned = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
-    repeated = salted(aligned, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def lookup_for_few(few: DataFrame, table: DataFrame, on: str) -> DataFrame:
-    """Left join for a top-k list: the table is filtered to the list's keys, never shuffled.
-
-    Both broadcasts are bounded by the length of ``few``, which the caller has limited.
-    """
-    matches = table.join(F.broadcast(few.select(on)), on, "left_semi")
-    joined = few.join(F.broadcast(matches), on, "left")
-    return joined.select(*few.columns, *(column for column in table.columns if column != on))
+    repeated = hot.repeated(aligned).hint("merge")
+    return hot.dealt_out(facts).join(repeated, [*keys, SALT], how).drop(SALT)

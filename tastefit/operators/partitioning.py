@@ -1,23 +1,83 @@
-"""Placement of rows over tasks. Nothing here changes which rows there are."""
+"""Placement of rows over tasks when some keys are hot. Nothing here adds or removes a result."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastefit.session import rows_per_task
+from tastefit.session import rows_per_task, shuffle_partitions
 from tastefit.sources.scratch import materialize
+from tastefit.sources.tables import local_table
+
+SALT = "_salt"
+SAMPLED_ROWS_PER_TASK = 48
+
+# Pieces land on tasks by hash, so several small ones balance better than one that fills a task.
+PIECES_PER_TASK = 4
+
+
+class HotKeys:
+    """The keys that have more rows than one task should get, each cut into pieces.
+
+    They are found in a sample, which steers only the placement of rows and never the result. There
+    is at most one per shuffle partition, since any further key is smaller than a mean partition.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self.keys = keys
+        partitions = shuffle_partitions(rows.sparkSession)
+        capacity = rows_per_task(rows.sparkSession)
+        sampled = min(SAMPLED_ROWS_PER_TASK, capacity)
+        heaviest = (
+            rows.select(*keys)
+            .sample(sampled / capacity, seed=0)
+            .groupBy(F.xxhash64(*keys))
+            .count()
+            .where(f"count > {sampled}")
+            .orderBy(F.desc("count"))
+            .take(partitions)
+        )
+        self.pieces = {
+            key: math.ceil(PIECES_PER_TASK * min(partitions, n / sampled)) for key, n in heaviest
+        }
+
+    def __bool__(self) -> bool:
+        return bool(self.pieces)
+
+    def dealt_out(self, rows: DataFrame) -> DataFrame:
+        """Add ``SALT``, dealing the rows of a hot key in turn over its pieces.
+
+        Dealing also separates exact copies, which a hash could not. The hot rows are first put in
+        a fixed order, so that a retried task deals them exactly as the lost one did.
+        """
+        order = F.when(F.col("_pieces") > 1, F.xxhash64(*rows.columns)).asc_nulls_last()
+        salt = F.monotonically_increasing_id() % F.col("_pieces")
+        marked = self._with_pieces(rows).sortWithinPartitions(order)
+        return marked.withColumn(SALT, salt).drop("_pieces")
+
+    def repeated(self, table: DataFrame) -> DataFrame:
+        """Add ``SALT``, repeating the row of a hot key once for each of its pieces."""
+        salt = F.expr("explode(sequence(0L, _pieces - 1))")
+        return self._with_pieces(table).withColumn(SALT, salt).drop("_pieces")
+
+    def _with_pieces(self, rows: DataFrame) -> DataFrame:
+        hot = local_table(rows.sparkSession, self.pieces.items(), "_key bigint, _pieces bigint")
+        keyed = rows.withColumn("_key", F.xxhash64(*self.keys))
+        return keyed.join(F.broadcast(hot), "_key", "left").fillna(1, "_pieces").drop("_key")
 
 
-def cluster_by(rows: DataFrame, key: str) -> DataFrame:
-    """Bring the rows of each key together, except that oversized partitions are split.
+def cluster_by(rows: DataFrame, key: str, probe: DataFrame | None = None) -> DataFrame:
+    """Put the rows of each key next to each other, except that a hot key is spread over tasks.
 
-    This makes a following wide aggregate shuffle about one row per key instead of nearly one per
-    input row. Rebalancing on a hash of the key, not the key, stops the aggregate from relying on
-    this shuffle, which is what leaves Spark free to split the partition of a hot key.
+    An aggregate by that key then shuffles about one row per key instead of nearly one per input
+    row. ``probe`` may name rows with the same hot keys that are cheaper to sample.
     """
-    clustered = rows.withColumn("_cluster", F.hash(key)).hint("rebalance", "_cluster")
-    return clustered.drop("_cluster").sortWithinPartitions(key)
+    hot = HotKeys(rows if probe is None else probe, [key])
+    placed = hot.dealt_out(rows).repartition(key, SALT).drop(SALT) if hot else rows.repartition(key)
+    return placed.sortWithinPartitions(key)
 
 
 def number_copies(rows: DataFrame) -> DataFrame:
@@ -28,10 +88,11 @@ def number_copies(rows: DataFrame) -> DataFrame:
     chunk = rows_per_task(rows.sparkSession)
     groups = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
     small = groups.where(f"_copies <= {chunk}").selectExpr("*", "1L AS _first")
-    large = groups.where(f"_copies > {chunk}").selectExpr(
-        "*", f"explode(sequence(1L, _copies, {chunk})) AS _first"
+    large = (
+        groups.where(f"_copies > {chunk}")
+        .selectExpr("*", f"explode(sequence(1L, _copies, {chunk})) AS _first")
+        .repartition(shuffle_partitions(rows.sparkSession))
     )
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return small.unionByName(large.repartition(cores)).selectExpr(
+    return small.unionByName(large).selectExpr(
         *rows.columns, f"explode(sequence(_first, least(_first + {chunk - 1}, _copies))) AS copy"
     )

@@ -42,7 +42,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one group that a single task is meant to receive."""
-    return int(spark.conf.get(ROWS_PER_TASK, "250000"))
+    return int(spark.conf.get(ROWS_PER_TASK, "100000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

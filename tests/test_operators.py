@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tastefit.operators.histogram import histogram
 from tastefit.operators.joins import lookup
-from tastefit.operators.partitioning import cluster_by, number_copies
+from tastefit.operators.partitioning import HotKeys, cluster_by, number_copies
 from tastefit.operators.ranking import first_per_group, first_rows, leaders, running_totals
 from tastefit.session import BROADCAST_BYTES
 from tastefit.sources.tables import local_table
@@ -24,7 +24,7 @@ def largest_partition(rows):
 
 
 def half_on_one_key(spark, key="7"):
-    return spark.range(8000, numPartitions=40).selectExpr(f"IF(id % 2 = 0, {key}, id) AS key")
+    return spark.range(8000, numPartitions=1).selectExpr(f"IF(id % 2 = 0, {key}, id) AS key")
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -41,7 +41,7 @@ def test_lookup_spreads_a_hot_key_even_if_its_rows_are_identical(spark, scaled_o
     table = spark.range(8000).selectExpr("id AS key", "id AS value")
     with settings(spark, UNCOALESCED):
         assert largest_partition(half_on_one_key(spark, key).join(table, "key", "left")) > 4000
-        assert largest_partition(lookup(half_on_one_key(spark, key), table, "key")) < 3000
+        assert largest_partition(lookup(half_on_one_key(spark, key), table, "key")) < 2000
 
 
 @pytest.mark.parametrize(("length", "broadcast"), [(10, True), (10_000, False)])
@@ -52,9 +52,20 @@ def test_lookup_counts_string_bytes_before_broadcasting(spark, length, broadcast
     assert ("BroadcastHashJoin" in plan) == broadcast
 
 
-def test_clustering_splits_a_hot_key(spark):
-    with settings(spark, {**UNCOALESCED, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"}):
-        assert largest_partition(cluster_by(half_on_one_key(spark), "key")) < 3000
+def test_clustering_splits_a_hot_key(spark, scaled_out):
+    with settings(spark, UNCOALESCED):
+        assert largest_partition(cluster_by(half_on_one_key(spark), "key")) < 2000
+
+
+def test_a_retry_that_sees_rows_in_another_order_deals_them_alike(spark, scaled_out):
+    forward, backward = (
+        spark.range(*ids, numPartitions=1).selectExpr("IF(id % 2 = 0, 7, id) AS key", "id % 9 AS x")
+        for ids in ((0, 500, 1), (499, -1, -1))
+    )
+    hot, table = HotKeys(forward, ["key"]), spark.range(500).toDF("key")
+    assert len(hot.pieces) == 1
+    dealt = [hot.dealt_out(rows).join(table, "key") for rows in (forward, backward)]
+    assert_same_rows(*dealt)
 
 
 def test_copies_are_numbered_across_chunks(spark, scaled_out):
