@@ -63,9 +63,9 @@ def active_user_ratings(ratings: DataFrame, min_ratings: int = ACTIVE_RATINGS) -
     return lookup(ratings, materialize(active), "user_id", "inner")
 
 
-def count_histogram(ratings: DataFrame, key: str, bins: int = 30) -> DataFrame:
-    """The distribution of ratings per movie or per user, on a logarithmic scale."""
-    return histogram(rating_counts(ratings, key), "n", bins, log_scale=True)
+def count_histogram(counts: DataFrame, bins: int = 30) -> DataFrame:
+    """The distribution of :func:`rating_counts`, on a logarithmic scale."""
+    return histogram(counts, "n", bins, log_scale=True)
 
 
 def user_mean_histogram(

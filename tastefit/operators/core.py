@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastefit.operators.cleaning import PAIR
-from tastefit.operators.entities import KEY_OF_KIND, among, ids_of_kind, per_entity
+from tastefit.operators.entities import KEY_OF_KIND, among, count_by_kind, ids_of_kind, per_entity
 from tastefit.operators.joins import lookup
 from tastefit.session import rows_per_task, ship_with_tasks
 from tastefit.sources.scratch import advance, discard, materialize

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastefit.functions.hashing import DEFAULT_SEED, seeded_md5
-from tastefit.operators.activity import rating_counts, with_titles
+from tastefit.operators.activity import with_titles
 from tastefit.operators.cleaning import PAIR
 from tastefit.sources.scratch import materialize
 
@@ -20,26 +20,23 @@ class RepeatedRatingError(ValueError):
     """A strict pivot met a user with several ratings of one movie."""
 
 
-def sample_users(
-    ratings: DataFrame, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """A repeatable, uniform sample of distinct users, each with their number ``n`` of ratings."""
-    users = rating_counts(ratings, "user_id")
+def sample_users(users: DataFrame, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A repeatable, uniform sample of a table that has one row per user."""
     return users.orderBy(seeded_md5(seed, "users", "user_id")).limit(size)
 
 
 def sparsity_sample(
-    ratings: DataFrame, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED
+    ratings: DataFrame, users: DataFrame, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The grid of sampled users by a sample of the movies they rated, with ``rated`` 1 or 0."""
-    users = [row.user_id for row in sample_users(ratings, size, seed).collect()]
+    """A sample of distinct ``users`` by a sample of their movies, with ``rated`` 1 or 0."""
+    sampled = [row.user_id for row in sample_users(users, size, seed).collect()]
     return (
-        ratings.where(F.col("user_id").isin(users))
+        ratings.where(F.col("user_id").isin(sampled))
         .groupBy("movie_id")
         .agg(F.collect_set("user_id").alias("raters"))
         .orderBy(seeded_md5(seed, "movies", "movie_id"))
         .limit(size)
-        .withColumn("user_id", F.explode(F.lit(users).cast("array<bigint>")))
+        .withColumn("user_id", F.explode(F.lit(sampled).cast("array<bigint>")))
         .selectExpr("movie_id", "user_id", "int(array_contains(raters, user_id)) AS rated")
     )
 

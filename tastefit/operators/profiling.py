@@ -70,58 +70,41 @@ def column_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return described.select(F.inline("columns"))
 
 
-def _stack(first: DataFrame, *others: DataFrame) -> DataFrame:
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first
-
-
-def _genre_volumes(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per genres string, ``n_movies`` and the sums of a per-movie table's other columns."""
-    sums = (F.sum(name).alias(name) for name in per_movie.drop("movie_id").columns)
-    return (
-        per_movie.join(movies.select("movie_id", "genres"), "movie_id", "left")
-        .groupBy("genres")
-        .agg(F.count("*").alias("n_movies"), *sums)
-    )
-
-
-def dataset_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def dataset_summary(per_user: DataFrame, per_movie: DataFrame, movies: DataFrame) -> DataFrame:
     """One row: exact ``n_ratings``, ``n_users``, ``n_movies``, ``n_genres`` and ``density``.
 
-    ``n_genres`` counts whole genres strings, null included. ``density`` is the share of the
-    user-by-movie matrix that is filled.
+    ``per_user`` has each user's ``n`` ratings and distinct ``n_movies``, and ``per_movie`` a row
+    for each rated movie. ``density`` is the share of the user-by-movie matrix that is filled.
     """
-    per_movie = ratings.groupBy("movie_id").agg(
-        F.count("*").alias("n_ratings"), F.count_distinct("user_id").alias("n_pairs")
-    )
-    parts = _stack(
-        _genre_volumes(per_movie, movies).withColumn("n_genres", F.lit(1)),
-        ratings.agg(F.count_distinct("user_id").alias("n_users")),
-    )
-    counts = ("n_ratings", "n_users", "n_movies", "n_genres")
-    cells = F.sum("n_users").cast("double") * F.sum("n_movies")
-    return parts.agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
-        F.try_divide(F.sum("n_pairs"), cells).alias("density"),
+    n_users, n_movies = F.count("*"), per_movie.agg(F.count("*")).scalar()
+    return (
+        per_user.agg(
+            F.zeroifnull(F.sum("n")).alias("n_ratings"),
+            n_users.alias("n_users"),
+            F.try_divide(F.sum("n_movies"), n_users).alias("movies_per_user"),
+        )
+        .withColumns({"n_movies": n_movies, "n_genres": genre_count(per_movie, movies).scalar()})
+        .withColumn("density", F.try_divide("movies_per_user", "n_movies"))
+        .drop("movies_per_user")
     )
 
 
 def genre_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings, distinct movies, distinct users and mean rating of every whole genres string."""
-    per_movie = ratings.groupBy("movie_id").agg(
-        F.count("*").alias("n_ratings"), F.sum("rating").alias("total")
-    )
-    audiences = (
-        enrich(ratings.select(*PAIR), movies.select("movie_id", "genres"))
-        .groupBy("genres")
-        .agg(F.count_distinct("user_id").alias("n_users"))
+    genres = movies.select("movie_id", "genres")
+    volumes = (
+        ratings.groupBy("movie_id")
+        .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
+        .join(genres, "movie_id", "left")
     )
+    audiences = enrich(ratings.select(*PAIR), genres).select("genres", "user_id").distinct()
     return (
-        _stack(_genre_volumes(per_movie, movies), audiences)
+        volumes.unionByName(audiences, allowMissingColumns=True)
         .groupBy("genres")
         .agg(
-            *(F.sum(name).alias(name) for name in ("n_ratings", "n_movies", "n_users")),
+            F.sum("n_ratings").alias("n_ratings"),
+            F.count("movie_id").alias("n_movies"),
+            F.count("user_id").alias("n_users"),
             (F.sum("total") / F.sum("n_ratings")).alias("mean_rating"),
         )
     )

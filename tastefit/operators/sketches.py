@@ -90,8 +90,8 @@ def frequent_movies(
     threshold = min_share - tolerance / 2
     # A sketch with m counters errs by at most 3.5 / m of the total.
     counters = math.ceil(3.5 / (tolerance / 2))
-    most = math.ceil(1 / (min_share - tolerance))
-    # Spark cannot combine zero sketches; a null, which is not counted, makes sure there is one.
+    most = math.ceil(1 / (min_share - tolerance)) + 1
+    # Spark cannot combine zero sketches; a null, which is never reported, makes sure of one.
     nothing = ratings.sparkSession.sql("SELECT bigint(NULL) AS movie_id")
     return (
         ratings.select("movie_id")
@@ -105,6 +105,6 @@ def frequent_movies(
         .selectExpr("sum(n) AS n_total", f"approx_top_k_combine(sketch, {counters}) AS sketch")
         .where("n_total > 0")
         .selectExpr("n_total", f"inline(approx_top_k_estimate(sketch, {most}))")
-        .where(F.col("count") >= threshold * F.col("n_total"))
+        .where(F.isnotnull("item") & (F.col("count") >= threshold * F.col("n_total")))
         .selectExpr("item AS movie_id", "count AS estimate", "n_total")
     )

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tastefit.models import leaderboards
 from tastefit.models.effects import DEFAULT_LAMBDA, MovieSums
 from tastefit.operators import activity, matrix_views, profiling
+from tastefit.operators.ranking import leaders
 from tastefit.session import concurrently
+from tastefit.sources.scratch import materialize
 
 
 def _prepare(**builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
@@ -19,28 +21,22 @@ def _prepare(**builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
 
 def exploration_tables(ratings: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     """The size, shape, sparsity and skew of a set of usable ratings."""
-
-    def favourites() -> dict[str, DataFrame]:
-        most_rated = activity.most_rated(ratings)
-        cells = matrix_views.pivot_cells(ratings, most_rated, movies)
-        return {
-            "most_rated_movies": activity.with_titles(most_rated, movies),
-            "rating_pivot": cells,
-            "rating_pivot_wide": matrix_views.widen(cells),
-        }
-
-    def distributions() -> dict[str, DataFrame]:
-        return _prepare(
-            summary=lambda: profiling.dataset_summary(ratings, movies),
-            column_profile=lambda: profiling.column_profile(ratings, movies),
-            preview=lambda: profiling.preview(ratings, movies),
-            sparsity_sample=lambda: matrix_views.sparsity_sample(ratings),
-            movie_popularity_histogram=lambda: activity.count_histogram(ratings, "movie_id"),
-            user_activity_histogram=lambda: activity.count_histogram(ratings, "user_id"),
-        )
-
-    general, popular = concurrently(distributions, favourites)
-    return general | popular
+    per_movie, per_user = concurrently(
+        lambda: materialize(activity.rating_counts(ratings, "movie_id")),
+        lambda: materialize(activity.user_activity(ratings)),
+    )
+    most_rated = leaders(per_movie, activity.MOST_RATED)
+    tables = _prepare(
+        summary=lambda: profiling.dataset_summary(per_user, per_movie, movies),
+        column_profile=lambda: profiling.column_profile(ratings, movies),
+        preview=lambda: profiling.preview(ratings, movies),
+        most_rated_movies=lambda: activity.with_titles(most_rated, movies),
+        rating_pivot=lambda: matrix_views.pivot_cells(ratings, most_rated, movies),
+        sparsity_sample=lambda: matrix_views.sparsity_sample(ratings, per_user),
+        movie_popularity_histogram=lambda: activity.count_histogram(per_movie),
+        user_activity_histogram=lambda: activity.count_histogram(per_user),
+    )
+    return tables | {"rating_pivot_wide": matrix_views.widen(tables["rating_pivot"])}
 
 
 def leaderboard_tables(

@@ -108,12 +108,14 @@ def active_user_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_popularity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per movie in 30 logarithmic bins."""
-    return activity.count_histogram(inputs.ratings(spark, data_dir), "movie_id")
+    counts = activity.rating_counts(inputs.ratings(spark, data_dir), "movie_id")
+    return activity.count_histogram(counts)
 
 
 def user_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per user in 30 logarithmic bins."""
-    return activity.count_histogram(inputs.ratings(spark, data_dir), "user_id")
+    counts = activity.rating_counts(inputs.ratings(spark, data_dir), "user_id")
+    return activity.count_histogram(counts)
 
 
 def user_mean_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,12 +125,14 @@ def user_mean_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """A hundred users drawn repeatably and with equal chances, however much they rate."""
-    return matrix_views.sample_users(inputs.ratings(spark, data_dir))
+    counts = activity.rating_counts(inputs.ratings(spark, data_dir), "user_id")
+    return matrix_views.sample_users(counts)
 
 
 def sparsity_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rated/unrated grid of 100 sampled users by 100 of the movies they rated."""
-    return matrix_views.sparsity_sample(inputs.ratings(spark, data_dir))
+    users = sample_users(spark, data_dir)
+    return matrix_views.sparsity_sample(inputs.ratings(spark, data_dir), users)
 
 
 def rating_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
