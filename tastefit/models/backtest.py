@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastefit.functions.dates import date_of_seconds
@@ -13,6 +13,7 @@ from tastefit.operators.joins import lookup
 from tastefit.operators.partitioning import cluster_by
 from tastefit.session import concurrently
 from tastefit.sources.scratch import materialize
+from tastefit.sources.tables import local_table
 
 
 def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFrame:
@@ -20,13 +21,12 @@ def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFram
 
     All years are fitted at once. A rating is repeated only for the later years in which its user
     is active, because no other fit needs that user's effect. There are at most 8,030 years, which
-    bounds the per-user lists, the windows and the broadcast below.
+    bounds the per-user lists, the window and the broadcasts below.
     """
     year = F.year(date_of_seconds("rated_at")).alias("year")
     with_year = ratings.select(*PAIR, "rating", year).where("year IS NOT NULL")
     dated, years = concurrently(
-        lambda: materialize(cluster_by(with_year, "user_id")),
-        lambda: materialize(_yearly_means(with_year)),
+        lambda: materialize(cluster_by(with_year, "user_id")), lambda: _yearly_means(with_year)
     )
     active_years = dated.groupBy("user_id").agg(F.collect_set("year").alias("active_years"))
     trials = (
@@ -52,29 +52,22 @@ def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFram
     )
 
 
-def _earlier_years(*by: str) -> WindowSpec:
-    return Window.partitionBy(*by).orderBy("rating_year").rowsBetween(Window.unboundedPreceding, -1)
-
-
 def _yearly_means(dated: DataFrame) -> DataFrame:
     """Per year, its ``n_ratings`` and the size ``n_fit`` and mean ``mu`` of all earlier years."""
-    n_fit = F.sum("n_ratings").over(_earlier_years())
-    return (
-        dated.groupBy(F.col("year").alias("rating_year"))
-        .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
-        .select(
-            "rating_year",
-            "n_ratings",
-            F.zeroifnull(n_fit).alias("n_fit"),
-            (F.sum("total").over(_earlier_years()) / n_fit).alias("mu"),
-        )
-    )
+    sums = dated.groupBy("year").agg(F.count("*"), F.sum("rating"))
+    years, n_fit, total_fit = [], 0, 0.0
+    for year, n, total in sorted(sums.collect()):
+        years.append((year, n, n_fit, total_fit / n_fit if n_fit else None))
+        n_fit, total_fit = n_fit + n, total_fit + total
+    schema = "rating_year int, n_ratings bigint, n_fit bigint, mu double"
+    return local_table(dated.sparkSession, years, schema)
 
 
 def _earlier_totals(trials: DataFrame) -> DataFrame:
     """A movie's ``n_i`` and ``total`` before a year, for just the years that need them."""
     own = F.when(F.col("held"), F.col("rating"))
-    earlier = _earlier_years("movie_id")
+    in_order = Window.partitionBy("movie_id").orderBy("rating_year")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
         trials.groupBy("movie_id", "rating_year")
         .agg(F.count(own).alias("n_i"), F.sum(own).alias("total"))

@@ -38,19 +38,18 @@ def residual_sums(rows: DataFrame, lambdas: Sequence[float], by: Sequence[str] =
     ``rows`` has ``user_id``, ``held``, the ``centred`` rating and the movie's ``s`` and ``n_i``
     on the fitting rows, and is best clustered by user. ``by`` tells independent trials apart.
     """
-    weights = "double(NOT held) AS fit_weight", "double(held) AS held_weight"
+    weights = "IF(held, 0D, 1D) AS fit_weight", "IF(held, 1D, 0D) AS held_weight"
     residuals, sums, points = [], [], []
     for j, lam in enumerate(_checked(lambdas)):
-        residuals.append(f"centred - s / (n_i + {lam}D) AS e{j}")
+        # Never null in fact; saying so spares the generated code a null check in every sum.
+        residuals.append(f"coalesce(centred - s / (n_i + {lam}D), 0D) AS e{j}")
         sums += [
             f"sum(e{j} * fit_weight) AS fit_sum{j}",
             f"sum(e{j} * held_weight) AS held_sum{j}",
             f"sum(e{j} * e{j} * held_weight) AS held_squares{j}",
         ]
-        points.append(
-            f"struct({lam}D AS lam, fit_sum{j} AS fit_sum, held_sum{j} AS held_sum,"
-            f" held_squares{j} AS held_squares)"
-        )
+        points.append(f"{lam}D, fit_sum{j}, held_sum{j}, held_squares{j}")
+    by_lam = f"stack({len(points)}, {', '.join(points)}) AS (lam, fit_sum, held_sum, held_squares)"
     totals = {
         "n_fit": "count_if(NOT held)",
         "n_held": "count_if(held)",
@@ -62,7 +61,7 @@ def residual_sums(rows: DataFrame, lambdas: Sequence[float], by: Sequence[str] =
         .groupBy(*by, "user_id")
         .agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()), *map(F.expr, sums))
         .where("n_fit > 0 AND n_held > 0")
-        .selectExpr(*by, *totals, f"inline(array({', '.join(points)}))")
+        .selectExpr(*by, *totals, by_lam)
     )
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastefit.operators.joins import lookup
-from tastefit.session import shuffle_partitions
 from tastefit.sources.scratch import materialize
+from tastefit.sources.tables import local_table
 
 Order = Sequence[Column | str]
 
@@ -56,37 +56,30 @@ def leaders(counts: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     return lookup(counts, materialize(places), [*by, "n"], "inner")
 
 
-def running_totals(
-    rows: DataFrame, order: Order, by: Sequence[str] = (), **amounts: Column
-) -> DataFrame:
-    """Add, for each named amount, its sum over this and all earlier rows of the group.
+def running_totals(rows: DataFrame, order: Order, **amounts: Column) -> DataFrame:
+    """Add, for each named whole-number amount, its sum over this and all earlier rows.
 
-    ``running_totals(rows, order, place=F.lit(1))`` numbers the rows. The rows are cut into sorted
-    ranges, each range is summed on its own, and the totals of the earlier ranges are added. Rows
-    that tie in ``order`` may fall into different ranges, so a long tie is split too.
+    ``running_totals(rows, order, place=F.lit(1))`` numbers the rows. They are cut into one sorted
+    range per shuffle partition, each range is summed on its own, and the totals of the earlier
+    ranges are added. Rows that tie in ``order`` may fall into different ranges.
     """
     ranges = materialize(
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*by, *order, "_source")
+        .repartitionByRange(*order, "_source")
         .select(*rows.columns, F.spark_partition_id().alias("_range"))
     )
-    keys = [*by, "_range"]
-    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranges.groupBy(*keys)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(*keys, *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in amounts))
-    )
-    # Without groups there is one offset row per shuffle partition.
-    known = None if by else shuffle_partitions(rows.sparkSession)
-    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return lookup(ranges, offsets, keys, "inner", rows=known).select(
-        *rows.columns,
-        *(
-            (F.sum(amount).over(within) + F.zeroifnull(f"_before_{name}")).alias(name)
-            for name, amount in amounts.items()
-        ),
+    offsets, so_far = [], [0] * len(amounts)
+    totals = ranges.groupBy("_range").agg(*map(F.sum, amounts.values()))
+    for number, *sums in sorted(totals.collect()):
+        offsets.append((number, so_far))
+        so_far = [earlier + total for earlier, total in zip(so_far, sums)]
+    before = local_table(rows.sparkSession, offsets, "_range int, _before array<bigint>")
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = (
+        (F.get("_before", index) + F.sum(amount).over(within)).alias(name)
+        for index, (name, amount) in enumerate(amounts.items())
     )
+    return ranges.join(F.broadcast(before), "_range").select(*rows.columns, *running)
 
 
 def with_position(rows: DataFrame, order: Order) -> DataFrame:

@@ -66,10 +66,11 @@ class Strata(NamedTuple):
 
 
 class Cutoff(NamedTuple):
-    """All rows below ``lot`` are held, and so are the first ``extra`` rows with that very lot."""
+    """Rows below ``lot`` are held, and the first ``extra`` of ``tied`` rows with that very lot."""
 
     lot: int
-    extra: int
+    extra: int = 0
+    tied: int = 0
 
 
 def stratified_split(ratings: DataFrame, share: float, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -86,17 +87,22 @@ def draw_by_lot(rows: DataFrame, strata: Strata, share: float, tie_order: Order)
 
     ``tie_order`` decides between rows with the same lot. ``rows`` is read several times.
     """
-    stratum = " + ".join(f"int(rating > {cut}D)" for cut in strata.cuts) or "0"
-    rows = rows.withColumn("stratum", F.expr(stratum))
+    cuts_below = " + ".join(f"int(rating > {cut}D)" for cut in strata.cuts) or "0"
+    rows = rows.withColumn("stratum", F.expr(cuts_below))
     cutoffs = _find_cutoffs(rows, strata, share)
     cutoff_lot = _of_stratum({s: cutoff.lot for s, cutoff in cutoffs.items()})
     drawn = rows.withColumn("held", F.expr(f"lot < {cutoff_lot}"))
-    if any(cutoff.extra for cutoff in cutoffs.values()):
-        tied = F.expr(f"lot = {cutoff_lot}")
-        extra = _of_stratum({s: cutoff.extra for s, cutoff in cutoffs.items()})
-        ranked = running_totals(rows.where(tied), tie_order, ["stratum"], _place=F.lit(1))
-        decided = ranked.withColumn("held", F.expr(f"_place <= {extra}")).drop("_place")
-        drawn = drawn.where(~tied).unionByName(materialize(decided))
+
+    # Where a quota ends among equal lots, those rows are numbered, one stratum after the other.
+    last_held, numbered = {}, 0
+    for stratum, cutoff in sorted(cutoffs.items()):
+        if cutoff.tied:
+            last_held[stratum], numbered = numbered + cutoff.extra, numbered + cutoff.tied
+    if last_held:
+        tied = F.col("stratum").isin(*last_held) & F.expr(f"lot = {cutoff_lot}")
+        ranked = running_totals(rows.where(tied), ["stratum", *tie_order], _place=F.lit(1))
+        decided = ranked.withColumn("held", F.expr(f"_place <= {_of_stratum(last_held)}"))
+        drawn = drawn.where(~tied).unionByName(materialize(decided.drop("_place")))
     return drawn.drop("lot")
 
 
@@ -143,9 +149,9 @@ def _find_cutoffs(rows: DataFrame, strata: Strata, share: float) -> dict[int, Cu
                 needed -= bucket.n
             del spans[stratum]
             if needed == bucket.n:
-                cutoffs[stratum] = Cutoff(bucket.high + 1, 0)
+                cutoffs[stratum] = Cutoff(bucket.high + 1)
             elif bucket.low == bucket.high:
-                cutoffs[stratum] = Cutoff(bucket.low, needed)
+                cutoffs[stratum] = Cutoff(bucket.low, needed, bucket.n)
             else:
                 spans[stratum] = bucket.low, bucket.high + 1
     return cutoffs

@@ -24,11 +24,6 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def children(self) -> list[str]:
-        """Names of the entries of a folder; none if it does not exist."""
-        entries = self._fs.listStatus(self._path) if self.exists() else []
-        return [entry.getPath().getName() for entry in entries]
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -37,15 +32,15 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create a small file that becomes visible whole or not at all."""
+        """Create a small, new file that becomes visible whole or not at all."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path):
-            raise OSError(f"could not create {self}")
+        if self.exists() or not self._fs.rename(draft, self._path):
+            raise FileExistsError(f"could not create {self}; is another job writing there?")
 
 
 class OwnFolder(SharedPath):

@@ -13,6 +13,7 @@ from tastefit.sources.snapshots import Snapshot, find_latest, latest, publish
 Combiner = Callable[[DataFrame], DataFrame]
 
 FOLD_AFTER = 8
+NO_BATCH = -1
 
 
 def summed_by(*keys: str) -> Combiner:
@@ -42,10 +43,10 @@ class IncrementalTables:
     def exists(self) -> bool:
         return find_latest(self.spark, self.folder) is not None
 
-    def has_batch(self, batch: int) -> bool:
-        """Whether the stream batch with this number was already added."""
+    def last_batch(self) -> int:
+        """The number of the last stream batch that was added."""
         head = find_latest(self.spark, self.folder)
-        return head is not None and batch <= head.facts["batch"]
+        return head.facts["batch"] if head else NO_BATCH
 
     def read(self) -> dict[str, DataFrame]:
         """All tables as of one moment."""
@@ -54,7 +55,7 @@ class IncrementalTables:
         tables = {table: _scan(head, table, parts) for table in self.combiners}
         return tables if len(parts) == 1 else self._combined(tables)
 
-    def add(self, tables: Mapping[str, DataFrame], batch: int = -1) -> None:
+    def add(self, tables: Mapping[str, DataFrame], batch: int = NO_BATCH) -> None:
         """Merge new rows into every table at once, recording the stream batch they came from."""
         head = find_latest(self.spark, self.folder)
         parts = _parts(head) if head else {}
@@ -69,8 +70,7 @@ class IncrementalTables:
 
     def compact(self) -> Snapshot:
         """Rewrite everything as one snapshot, which any Parquet reader can use on its own."""
-        batch = latest(self.spark, self.folder).facts["batch"]
-        return self._publish(self.read(), {}, None, batch)
+        return self._publish(self.read(), {}, None, self.last_batch())
 
     def _combined(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         return {table: combine(tables[table]) for table, combine in self.combiners.items()}

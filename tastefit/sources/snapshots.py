@@ -2,19 +2,19 @@
 
 ::
 
-    <folder>/v00000003-1f0c9a2e/<table>/part-*.parquet
-    <folder>/v00000003-1f0c9a2e/_COMMITTED.json
+    <folder>/v3-1f0c9a2e/<table>/part-*.parquet
+    <folder>/_commits/3.json
 
-The marker is written last, so readers see all tables of a snapshot or none, and a stopped write
-leaves the previous snapshot current. Nothing is overwritten or removed. A folder has one writer
-at a time.
+The commit file is written last, so readers see all tables of a snapshot or none, and a stopped
+write leaves the previous snapshot current. Nothing is overwritten or removed. A folder has one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -26,9 +26,6 @@ from pyspark.sql.types import StructType
 from tastefit.session import concurrently
 from tastefit.sources.files import SharedPath
 
-MARKER = "_COMMITTED.json"
-_SNAPSHOT_NAME = re.compile(r"v[0-9]{8}-[0-9a-f]{8}")
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -36,8 +33,8 @@ class Snapshot:
 
     spark: SparkSession
     folder: str
-    name: str
     number: int
+    name: str
     schemas: dict[str, dict]
     facts: dict[str, Any]
 
@@ -57,12 +54,10 @@ class Snapshot:
 
 def find_latest(spark: SparkSession, folder: str) -> Snapshot | None:
     """The newest complete snapshot in ``folder``, if there is one."""
-    names = filter(_SNAPSHOT_NAME.fullmatch, SharedPath(spark, folder).children())
-    for name in sorted(names, reverse=True):
-        marker = SharedPath(spark, f"{folder}/{name}/{MARKER}")
-        if marker.exists():
-            return Snapshot(spark, folder, name, **json.loads(marker.read_text()))
-    return None
+    number = _last_number(spark, folder)
+    if not number:
+        return None
+    return Snapshot(spark, folder, number, **json.loads(_commit(spark, folder, number).read_text()))
 
 
 def latest(spark: SparkSession, folder: str) -> Snapshot:
@@ -76,16 +71,31 @@ def latest(spark: SparkSession, folder: str) -> Snapshot:
 def publish(folder: str, tables: Mapping[str, DataFrame], **facts: Any) -> Snapshot:
     """Write ``tables`` and the JSON-serializable ``facts`` as the next snapshot of ``folder``."""
     spark = next(iter(tables.values())).sparkSession
-    previous = find_latest(spark, folder)
-    number = previous.number + 1 if previous else 1
-    manifest = {
-        "number": number,
+    number = _last_number(spark, folder) + 1
+    record = {
+        "name": f"v{number}-{uuid.uuid4().hex[:8]}",
         "schemas": {table: rows.schema.jsonValue() for table, rows in tables.items()},
         "facts": facts,
     }
-    snapshot = Snapshot(spark, folder, f"v{number:08d}-{uuid.uuid4().hex[:8]}", **manifest)
+    snapshot = Snapshot(spark, folder, number, **record)
     concurrently(
         *(partial(rows.write.parquet, f"{snapshot.path}/{table}") for table, rows in tables.items())
     )
-    SharedPath(spark, f"{snapshot.path}/{MARKER}").write_text(json.dumps(manifest))
+    _commit(spark, folder, number).write_text(json.dumps(record))
     return snapshot
+
+
+def _commit(spark: SparkSession, folder: str, number: int) -> SharedPath:
+    return SharedPath(spark, f"{folder}/_commits/{number}.json")
+
+
+def _last_number(spark: SparkSession, folder: str) -> int:
+    """Commits count from 1 without gaps, so the last of millions is found without a listing."""
+
+    def missing(number: int) -> bool:
+        return not _commit(spark, folder, number).exists()
+
+    beyond = 1
+    while not missing(beyond):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, lo=beyond // 2, key=missing)

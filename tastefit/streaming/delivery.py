@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastefit.operators.cleaning import usable
 from tastefit.session import ship_with_tasks
-from tastefit.sources.increments import IncrementalTables
+from tastefit.sources.increments import NO_BATCH, IncrementalTables
 
 ship_with_tasks(__name__)
 
@@ -48,12 +48,15 @@ def into_store(
     """A writer that adds the ``increment`` of each micro-batch to ``store`` exactly once."""
 
     def add(batch: DataFrame, number: int) -> None:
+        stored = store.last_batch()
+        if number < stored:
+            raise RuntimeError(f"{store.folder} is ahead of the checkpoint it was written with")
         batch.persist()
         try:
             # Reading the batch in full is what commits the stream's state, also on a replay.
-            if batch.count() or not store.exists():
-                if not store.has_batch(number):
-                    store.add(increment(batch), number)
+            has_rows = batch.count() > 0
+            if number > stored and (has_rows or stored == NO_BATCH):
+                store.add(increment(batch), number)
         finally:
             batch.unpersist()
 

@@ -74,20 +74,22 @@ def test_copies_are_numbered_across_chunks(spark, scaled_out):
     assert_same_rows(number_copies(rows), [(x, k + 1) for x, n in sizes.items() for k in range(n)])
 
 
-def test_running_totals_equal_a_sequential_sum(spark, either_scale):
+def test_running_totals_equal_a_sequential_sum(spark):
     rows = spark.range(500, numPartitions=5).selectExpr("id", "id * 37 % 11 AS n")
     ordered = sorted(rows_of(rows), key=lambda row: (-row[1], row[0]))
     sums = accumulate(n for _, n in ordered)
-    assert_same_rows(
-        running_totals(rows, [F.desc("n"), "id"], place=F.lit(1), total=F.col("n")),
-        [(*row, place, total) for place, (row, total) in enumerate(zip(ordered, sums), 1)],
-    )
+    with settings(spark, UNCOALESCED):
+        totals = running_totals(rows, [F.desc("n"), "id"], place=F.lit(1), total=F.col("n"))
+    assert "SinglePartition" not in plan_of(totals)
+    expected = [(*row, place, total) for place, (row, total) in enumerate(zip(ordered, sums), 1)]
+    assert_same_rows(totals, expected)
 
 
-def test_running_totals_number_a_long_tie_within_each_group(spark):
-    rows = spark.range(300, numPartitions=6).selectExpr("id % 2 AS side", "0 AS x")
-    numbered = running_totals(rows, ["x"], ["side"], place=F.lit(1))
-    assert_same_rows(numbered, [(side, 0, k + 1) for side in (0, 1) for k in range(150)])
+def test_running_totals_number_long_ties_without_gaps(spark):
+    rows = spark.range(300, numPartitions=6).selectExpr("id % 2 AS side")
+    with settings(spark, UNCOALESCED):
+        numbered = running_totals(rows, ["side"], place=F.lit(1))
+    assert_same_rows(numbered, [(k // 150, k + 1) for k in range(300)])
 
 
 @pytest.mark.parametrize("by", [[], ["day"]])
@@ -103,7 +105,8 @@ def test_first_rows_put_nulls_first_and_give_copies_their_own_places(spark):
 
 
 def test_first_per_group_limits_before_the_shuffle(spark):
-    plan = plan_of(first_per_group(half_on_one_key(spark), ["key"], ["key"], 3))
+    rows = spark.range(100, numPartitions=4).selectExpr("id % 2 AS key", "id")
+    plan = plan_of(first_per_group(rows, ["key"], ["id"], 3))
     assert plan.index("Exchange") < plan.index("Partial")
 
 

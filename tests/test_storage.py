@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from tastefit.sources import increments
+from tastefit.sources.files import SharedPath
 from tastefit.sources.increments import IncrementalTables, summed_by
 from tastefit.sources.scratch import CHECKPOINT_DIR, discard, materialize
 from tastefit.sources.snapshots import latest, publish
@@ -48,6 +49,14 @@ def test_a_stopped_write_leaves_the_previous_snapshot_current(spark, tmp_path):
     assert (latest(spark, folder)["a"].count(), first["a"].count()) == (3, 1)
 
 
+def test_a_commit_never_replaces_that_of_another_writer(spark, tmp_path):
+    commit = SharedPath(spark, f"{tmp_path}/1.json")
+    commit.write_text("first")
+    with pytest.raises(FileExistsError):
+        commit.write_text("second")
+    assert commit.read_text() == "first"
+
+
 def test_increments_add_up_through_folding_and_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(increments, "FOLD_AFTER", 3)
     store = IncrementalTables(spark, str(tmp_path), {"counts": summed_by("key")})
@@ -59,4 +68,4 @@ def test_increments_add_up_through_folding_and_compaction(spark, tmp_path, monke
     assert_same_rows(store.read()["counts"], expected.items())
     assert len(latest(spark, str(tmp_path)).facts["builds_on"]) == 2
     assert_same_rows(spark.read.parquet(f"{store.compact().path}/counts"), expected.items())
-    assert store.has_batch(10) and not store.has_batch(11)
+    assert store.last_batch() == 10

@@ -70,6 +70,17 @@ def test_stops_and_redeliveries_change_nothing(spark, tmp_path, job_class, needs
     assert_same_rows(catch_up(), expected)
 
 
+def test_a_lost_checkpoint_is_refused_rather_than_skipping_events(spark, tmp_path):
+    for part in range(2):
+        add_file(tmp_path, "rating_feed", odd_feed()[part::2])
+    feed = stream_table(spark, str(tmp_path), "rating_feed", files_per_batch=1)
+    job = LatestRatings(spark, f"{tmp_path}/job")
+    job.start(feed).awaitTermination()
+    (tmp_path / "job/checkpoint").rename(tmp_path / "misplaced")
+    with pytest.raises(Exception, match="ahead of the checkpoint"):
+        job.start(feed).awaitTermination()
+
+
 def test_effects_can_be_read_while_the_stream_runs(spark, tmp_path):
     data, events = str(tmp_path), odd_feed()
     add_file(data, "ratings", odd_ratings())
