@@ -9,6 +9,7 @@ from tastefit.functions.dates import date_of_seconds
 from tastefit.functions.numbers import root_mean
 from tastefit.models.effects import DEFAULT_LAMBDA, EffectsModel, shrunk
 from tastefit.operators.joins import lookup
+from tastefit.operators.summaries import summary_rows
 from tastefit.sources.scratch import materialize
 
 CONTEXTS = ("genres", "month")
@@ -52,11 +53,11 @@ def context_effect_errors(
             .drop("effect")
         )
     steps = (
-        F.struct(
-            F.lit(step).alias("step"),
-            F.lit(name).alias("last_effect"),
-            root_mean(F.sum(f"squares_{name}"), F.sum("n_held")).alias("rmse"),
-        )
+        {
+            "step": step,
+            "last_effect": name,
+            "rmse": root_mean(F.sum(f"squares_{name}"), F.sum("n_held")),
+        }
         for step, name in enumerate(("movie", "user", *CONTEXTS), 1)
     )
-    return cells.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    return summary_rows(cells, steps)

@@ -13,16 +13,17 @@ means. Predictions are never clipped to the rating scale. All inputs are usable
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastefit.functions.numbers import double
-from tastefit.operators.joins import lookup
+from tastefit.operators.joins import fits_broadcast, lookup
 from tastefit.sources.scratch import materialize
 from tastefit.sources.snapshots import Snapshot, latest, publish
 
+# The shrinkage used wherever none has been tuned.
 DEFAULT_LAMBDA = 3.0
 
 
@@ -121,16 +122,28 @@ class EffectsModel:
         effect as zero instead.
         """
         with_movie = self.sums.attach(rows, "n_i", "b_i", lam=self.lam)
-        return lookup(with_movie, self.users, "user_id", rows=self.n_users, probe=rows).selectExpr(
-            "*",
-            "mu + b_i + b_u AS pred",
-            "mu + coalesce(b_i, 0) + coalesce(b_u, 0) AS fallback_pred",
-        )
+        with_both = lookup(with_movie, self.users, "user_id", rows=self.n_users, probe=rows)
+        return _with_predictions(with_both)
 
     def predict_warm(self, rows: DataFrame) -> DataFrame:
         """As :meth:`predict`, leaving out the rows whose user or movie is unseen."""
         return self.predict(rows).where("pred IS NOT NULL")
 
+    def predict_batch(self, batch: DataFrame) -> DataFrame:
+        """As :meth:`predict`, for cached rows that may be far fewer than the model's.
+
+        A model too large to broadcast is then filtered to the batch's ids instead of shuffled.
+        """
+        fits = partial(fits_broadcast, batch.sparkSession, columns=len(self.users.columns))
+        if fits(max(self.n_users, self.sums.n_movies)) or not fits(n_rows := batch.count()):
+            return self.predict(batch)
+        totals, users = (
+            table.join(F.broadcast(batch.select(key)), key, "left_semi")
+            for table, key in ((self.sums.totals, "movie_id"), (self.users, "user_id"))
+        )
+        with_movie = MovieSums(self.mu, n_rows, totals).attach(batch, "n_i", "b_i", lam=self.lam)
+        return _with_predictions(lookup(with_movie, users, "user_id", rows=n_rows))
+
     def entities(self) -> DataFrame:
         """Both effect tables as one: ``(kind, entity_id, n, effect)``."""
         movies = self.movies.selectExpr("'movie'", "movie_id", "n_i", "b_i")
@@ -154,6 +167,12 @@ class EffectsModel:
         return cls.stored_in(latest(spark, folder))
 
 
+def _with_predictions(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        "*", "mu + b_i + b_u AS pred", "mu + coalesce(b_i, 0) + coalesce(b_u, 0) AS fallback_pred"
+    )
+
+
 def fit_and_store(
     ratings: DataFrame,
     folder: str,

@@ -161,23 +161,23 @@ def centred_on(mu: Column) -> dict[str, Column]:
     return {"centred": F.col("rating") - mu, "s": F.col("total") - F.col("n_i") * mu}
 
 
-def best_point(error: str, *settings: str) -> Column:
+def best_point(error: Column, *settings: str) -> Column:
     """Aggregate: the settings with the lowest error, and that error, as a struct.
 
     Errors that agree to nine decimals tie and the smallest settings win. Null without any error.
     """
-    point = F.struct(comparable(error).alias("rank"), *settings, F.col(error).alias("error"))
+    point = F.struct(comparable(error).alias("rank"), *settings, error.alias("error"))
     return F.min(F.when(F.isnotnull(error), point))
 
 
 def best_lambda(curve: DataFrame) -> DataFrame:
     """One row: the ``lam`` with the lowest ``rmse`` of a curve, and that ``rmse``."""
-    best = curve.agg(best_point("rmse", "lam").alias("best"))
+    best = curve.agg(best_point(F.col("rmse"), "lam").alias("best"))
     return best.selectExpr("best.lam", "best.error AS rmse")
 
 
 def _checked(lambdas: Sequence[float]) -> list[float]:
-    if not lambdas or min(lambdas) < 0:
+    if len(lambdas) == 0 or min(lambdas) < 0:
         raise ValueError("the grid needs at least one shrinkage, and none may be negative")
     return sorted(set(map(float, lambdas)))
 
@@ -206,7 +206,7 @@ def _mark_best(grid: DataFrame, error: str, *settings: str) -> DataFrame:
     return (
         grid.agg(
             F.collect_list(F.struct(*grid.columns)).alias("points"),
-            best_point(error, *settings).alias("winner"),
+            best_point(F.col(error), *settings).alias("winner"),
         )
         .select("winner", F.inline("points"))
         .selectExpr(*grid.columns, f"{is_best} AS best")

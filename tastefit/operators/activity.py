@@ -10,7 +10,10 @@ from tastefit.operators.joins import lookup
 from tastefit.operators.ranking import leaders, running_totals
 from tastefit.sources.scratch import materialize
 
+# A user is active from this many ratings on.
 ACTIVE_RATINGS = 100
+
+# The number of places in a list of most-rated movies.
 MOST_RATED = 5
 
 

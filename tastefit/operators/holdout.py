@@ -31,6 +31,7 @@ from tastefit.session import concurrently
 from tastefit.sources.scratch import materialize
 from tastefit.sources.snapshots import Snapshot
 
+# The share of all ratings held for validation, and the share of dev held for testing.
 VALIDATION_SHARE = 0.1
 TEST_SHARE = 0.2
 

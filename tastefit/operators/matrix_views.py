@@ -12,6 +12,7 @@ from tastefit.operators.activity import with_titles
 from tastefit.operators.cleaning import PAIR
 from tastefit.sources.scratch import materialize
 
+# The side of the sparsity grid, and the users whom the pivot shows unless others are named.
 SAMPLE_SIZE = 100
 SHOWN_USERS = (34, 35, 36, 37, 38)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tastefit.operators.cleaning import PAIR
 from tastefit.operators.joins import lookup, lookup_for_few
 from tastefit.operators.ranking import first_rows
+from tastefit.operators.summaries import summary_rows
 from tastefit.sources.scratch import materialize
 
 
@@ -57,17 +58,16 @@ def column_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         name = field.name
         filled = F.col(f"filled_{name}") if name in own else F.when(F.isnotnull(name), F.col("n"))
         columns.append(
-            F.struct(
-                F.lit(place).alias("place"),
-                F.lit(name).alias("column_name"),
-                F.lit(field.dataType.simpleString()).alias("data_type"),
-                n_rows.alias("n_rows"),
-                F.lit(len(fields)).alias("n_columns"),
-                (n_rows - F.zeroifnull(F.sum(filled))).alias("n_null"),
-            )
+            {
+                "place": place,
+                "column_name": name,
+                "data_type": field.dataType.simpleString(),
+                "n_rows": n_rows,
+                "n_columns": len(fields),
+                "n_null": n_rows - F.zeroifnull(F.sum(filled)),
+            }
         )
-    described = per_movie.join(movies, "movie_id", "left").agg(F.array(*columns).alias("columns"))
-    return described.select(F.inline("columns"))
+    return summary_rows(per_movie.join(movies, "movie_id", "left"), columns)
 
 
 def dataset_summary(per_user: DataFrame, per_movie: DataFrame, movies: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastefit.functions.numbers import double
 from tastefit.models.effects import DEFAULT_LAMBDA, EffectsModel, MovieSums, fit_and_store
 from tastefit.models.tuning import LAMBDA_GRID, best_lambda, best_point, error_curves
+from tastefit.operators.summaries import summary_rows
 from tastefit.session import concurrently
 
 TUNED = "tuned"
@@ -55,7 +56,7 @@ def tuning_curves(errors: DataFrame) -> DataFrame:
 
 def best_of_curves(curves: DataFrame) -> DataFrame:
     """Per ``sweep``, the best ``lam`` and its ``rmse``."""
-    best = curves.groupBy("sweep").agg(best_point("rmse", "lam").alias("best"))
+    best = curves.groupBy("sweep").agg(best_point(F.col("rmse"), "lam").alias("best"))
     return best.selectExpr("sweep", "best.lam", "best.error AS rmse")
 
 
@@ -65,29 +66,23 @@ def compare_models(errors: DataFrame) -> DataFrame:
     Steps 5 and 6 are tuned on the very rows they report and are therefore a little optimistic;
     :func:`unbiased_score` is not.
     """
-
-    def model(step: int, method: str, eval_set: str, error: str, lam: float | str | None) -> Column:
-        on_grid = F.lit(True) if lam in (None, TUNED) else F.col("lam") == lam
-        return F.struct(
-            (on_grid & (F.col("eval_set") == eval_set)).alias("applies"),
-            F.lit(step).alias("step"),
-            F.lit(method).alias("method"),
-            double(None if lam == TUNED else lam).alias("fixed_lam"),
-            (F.col("lam") if lam == TUNED else double(None)).alias("tuned_lam"),
-            F.col(error).alias("model_rmse"),
+    rows = []
+    for step, (method, eval_set, error, lam) in enumerate(MODELS, 1):
+        applies = F.col("eval_set") == eval_set
+        if lam not in (None, TUNED):
+            applies &= F.col("lam") == lam
+        best = best_point(F.when(applies, F.col(error)), "lam")
+        rows.append(
+            {
+                "step": step,
+                "method": method,
+                "eval_set": eval_set,
+                "lam": best["lam"] if lam == TUNED else double(lam),
+                "n_scored": F.max(F.when(applies, F.col("n_scored"))),
+                "rmse": best["error"],
+            }
         )
-
-    candidates = F.array(*(model(step, *spec) for step, spec in enumerate(MODELS, 1)))
-    return (
-        errors.select("eval_set", "n_scored", F.inline(candidates))
-        .where("applies")
-        .groupBy("step", "method", "eval_set", "fixed_lam", "n_scored")
-        .agg(best_point("model_rmse", "tuned_lam").alias("best"))
-        .withColumn("lam", F.coalesce("fixed_lam", "best.tuned_lam"))
-        .selectExpr("step", "method", "eval_set", "lam", "n_scored", "best.error AS rmse")
-        .orderBy("step")
-        .limit(len(MODELS))
-    )
+    return summary_rows(errors, rows)
 
 
 def fit_final_model(

@@ -65,7 +65,7 @@ class DailyErrors:
         events = first_deliveries(feed).select(*PAIR, "rating", day.alias("rating_day"))
 
         def increment(batch: DataFrame) -> dict[str, DataFrame]:
-            scored = model.predict(batch).selectExpr(
+            scored = model.predict_batch(batch).selectExpr(
                 "rating_day",
                 "1L AS n_events",
                 "bigint(pred IS NOT NULL) AS n_scored",
@@ -95,7 +95,7 @@ class RequestOutcomes:
         self, feed: DataFrame, requests: DataFrame, model: EffectsModel, every: str | None = None
     ) -> StreamingQuery:
         def increment(matches: DataFrame) -> dict[str, DataFrame]:
-            scored = model.predict(matches)
+            scored = model.predict_batch(matches)
             return {"outcomes": scored.select("request_id", "event_id", *PAIR, "pred", "rating")}
 
         matches = self._match(requests, first_deliveries(feed))

@@ -11,10 +11,11 @@ from tastefit.models.effects import EffectsModel
 from tastefit.models.joint import fit_joint_effects
 from tastefit.models.tuning import best_lambda, error_curves
 from tastefit.operators.holdout import as_trial
+from tastefit.session import BROADCAST_BYTES
 from tastefit.sources.scratch import materialize
 from tastefit.sources.tables import local_table
 from tests.samples import random_ratings
-from tests.support import assert_same_rows, plan_of
+from tests.support import SCALED_OUT, assert_same_rows, plan_of, settings
 
 TRAIN = [(1, 10, 5.0), (1, 20, 3.0), (2, 10, 4.0), (2, 20, 2.0), (3, 10, 3.0), (3, 30, 4.0)]
 TEST = [(1, 30, 5.0), (2, 30, 3.5), (3, 20, 2.0)]
@@ -45,6 +46,16 @@ def test_an_unseen_user_makes_the_error_null_instead_of_vanishing(ratings_of):
     assert predicted.where("user_id = 9").select("pred", "fallback_pred").first() == (None, 3.75)
 
 
+def test_a_small_batch_does_not_shuffle_a_large_model(spark, ratings_of):
+    model = EffectsModel.fit(ratings_of(random_ratings(400)))
+    batch = ratings_of([(1, 2), (1, 2), (None, 2), (3, 999)])
+    expected = model.predict(batch)
+    with settings(spark, {**SCALED_OUT, BROADCAST_BYTES: "200"}):
+        assert "SortMergeJoin" in plan_of(model.predict(batch))
+        assert "SortMergeJoin" not in plan_of(model.predict_batch(batch))
+        assert_same_rows(model.predict_batch(batch), expected)
+
+
 def test_predictions_are_not_clipped(ratings_of):
     model = EffectsModel.fit(ratings_of([(1, 1, 5.0), (2, 1, 1.0), (3, 2, 5.0)]), lam=0)
     assert model.predict(ratings_of([(1, 2)])).first().pred == pytest.approx(7)
