@@ -12,6 +12,7 @@ of their user and movie, which any other tool can reproduce.
 
 The ratings are shuffled, hashed and written once, clustered by user. Every later step is a scan
 of that table, and every aggregate by user shrinks to about one row per user before its shuffle.
+Two single columns of the input are scanned besides, so pass a stored table, not a costly plan.
 """
 
 from __future__ import annotations

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +15,7 @@ T = TypeVar("T")
 
 BROADCAST_BYTES = "spark.tastefit.broadcastBytes"
 ROWS_PER_TASK = "spark.tastefit.rowsPerTask"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -32,7 +34,14 @@ SESSION_DEFAULTS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by ``settings``."""
     chosen = {**SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName("tastefit").config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName("tastefit").config(map=chosen).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master")) is not None
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -46,7 +55,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def concurrently(*actions: Callable[[], T]) -> list[T]:

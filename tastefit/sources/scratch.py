@@ -6,13 +6,13 @@ exact file statistics. Everything written here is removed when the application e
 
 from __future__ import annotations
 
-import re
 import tempfile
 from functools import cache
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastefit.session import is_local
 from tastefit.sources.files import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -22,7 +22,7 @@ _folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 @cache
 def _root_under(spark: SparkSession, shared: str | None) -> str:
-    if not shared and not re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master")):
+    if not shared and not is_local(spark):
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     root = OwnFolder(spark, shared or f"file://{tempfile.gettempdir()}", "tastefit")
     root.keep_until_exit()
