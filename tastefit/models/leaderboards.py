@@ -25,13 +25,24 @@ def _rated(sums: MovieSums, lam: float) -> DataFrame:
     return sums.effects(lam).selectExpr("movie_id", "b_i", "n_i AS n")
 
 
-def leaderboard(sums: MovieSums, movies: DataFrame, lam: float, k: int = BOARD_SIZE) -> DataFrame:
-    """The ``k`` movies with the highest effect: ``(place, movie_id, title, b_i, n)``."""
-    best = materialize(first_rows(_rated(sums, lam), best_first(), k))
-    titled = lookup_for_few(best, movies.select("movie_id", "title"), "movie_id")
+def leaderboard(
+    sums: MovieSums, movies: DataFrame, lam: float, k: int = BOARD_SIZE, worst: bool = False
+) -> DataFrame:
+    """The ``k`` best, or ``worst``, movies by effect: ``(place, movie_id, title, b_i, n)``."""
+    order = [comparable("b_i"), "movie_id"] if worst else best_first()
+    board = materialize(first_rows(_rated(sums, lam), order, k))
+    titled = lookup_for_few(board, movies.select("movie_id", "title"), "movie_id")
     return titled.select("place", "movie_id", "title", "b_i", "n")
 
 
+def before_and_after_shrinkage(
+    sums: MovieSums, movies: DataFrame, lam: float = DEFAULT_LAMBDA, worst: bool = False
+) -> DataFrame:
+    """The ``raw`` and the ``regularized`` :func:`leaderboard`, told apart by ``board``."""
+    raw, regularized = (leaderboard(sums, movies, shrinkage, worst=worst) for shrinkage in (0, lam))
+    return raw.selectExpr("'raw' AS board", "*").union(regularized.selectExpr("'regularized'", "*"))
+
+
 def genre_leaderboards(
     sums: MovieSums, movies: DataFrame, lam: float = DEFAULT_LAMBDA, k: int = BOARD_SIZE
 ) -> DataFrame:

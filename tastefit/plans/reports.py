@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tastefit.models import leaderboards
 from tastefit.models.effects import DEFAULT_LAMBDA, MovieSums
@@ -44,13 +43,8 @@ def leaderboard_tables(
 ) -> dict[str, DataFrame]:
     """The best movies before and after shrinkage, and the distributions that explain them."""
     sums = MovieSums.of(train)
-
-    def board(name: str, shrinkage: float) -> DataFrame:
-        best = leaderboards.leaderboard(sums, movies, shrinkage)
-        return best.select(F.lit(name).alias("board"), "*")
-
     return _prepare(
-        leaderboards=lambda: board("raw", 0).union(board("regularized", lam)),
+        leaderboards=lambda: leaderboards.before_and_after_shrinkage(sums, movies, lam),
         shrinkage_comparison=lambda: leaderboards.shrinkage_comparison(sums, lam),
         movie_effect_histogram=lambda: leaderboards.movie_effect_histogram(sums),
         user_mean_histogram=lambda: activity.user_mean_histogram(train),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastefit.models.effects import EffectsModel, MovieSums, fit_and_store, movie_totals
 from tastefit.operators.cleaning import PAIR, RATING_COLUMNS, usable, usable_events
+from tastefit.operators.joins import fits_broadcast
 from tastefit.sources import text
 from tastefit.sources.increments import IncrementalTables, summed_by
 from tastefit.sources.scratch import materialize
@@ -55,7 +56,18 @@ class CurrentRatings:
             "CASE WHEN event_id IS NULL THEN 'kept'"
             " WHEN in_history THEN 'updated' ELSE 'inserted' END"
         )
-        return self.store.read()["ratings"].withColumn("outcome", outcome).drop("in_history")
+        return self._winners().withColumn("outcome", outcome).drop("in_history")
+
+    def _winners(self) -> DataFrame:
+        """While the merged events are few, only the pairs that they touch are shuffled."""
+        base, recent = self.store.layers("ratings")
+        if recent is None:
+            return base
+        if not fits_broadcast(base.sparkSession, recent.count(), len(PAIR)):
+            return _latest_per_pair(base.unionByName(recent))
+        touched = F.broadcast(recent.select(*PAIR))
+        contested = base.join(touched, list(PAIR), "left_semi").unionByName(recent)
+        return base.join(touched, list(PAIR), "left_anti").unionByName(_latest_per_pair(contested))
 
 
 def store_catalogue(movies: DataFrame, folder: str) -> None:

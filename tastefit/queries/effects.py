@@ -102,6 +102,12 @@ def top_movies_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_movies(spark, data_dir, DEFAULT_LAMBDA)
 
 
+def worst_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten worst movies before and after shrinkage: obscure ones give way to disliked ones."""
+    sums = MovieSums.of(inputs.ratings(spark, data_dir))
+    return leaderboards.before_and_after_shrinkage(sums, inputs.movies(spark, data_dir), worst=True)
+
+
 def genre_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best movies of each single genre by regularized effect."""
     sums = MovieSums.of(inputs.ratings(spark, data_dir))

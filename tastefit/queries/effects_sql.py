@@ -64,6 +64,13 @@ TOP_MOVIES_WITH_COUNTS = f"WITH {_BOARDS} SELECT * EXCLUDE (lam) FROM boards WHE
 
 TOP_MOVIES_REGULARIZED = f"WITH {_BOARDS} SELECT * EXCLUDE (lam) FROM boards WHERE lam = 3"
 
+WORST_MOVIES = f"""
+WITH {USABLE}, {GRID}, {fit("usable")}
+SELECT CASE lam WHEN 0 THEN 'raw' ELSE 'regularized' END AS board,
+    row_number() OVER (PARTITION BY lam ORDER BY round(b_i, 9), movie_id)::INT AS place,
+    movie_id, title, b_i, n_i AS n
+FROM usable_movies LEFT JOIN movies USING (movie_id) WHERE lam IN (0, 3) QUALIFY place <= 10"""
+
 GENRE_LEADERBOARDS = f"""
 WITH {USABLE}, {fit("usable", 3)},
 listed AS (

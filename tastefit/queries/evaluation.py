@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastefit.functions.numbers import denoised, double, rmse
-from tastefit.models import backtest, diagnostics
+from tastefit.models import backtest, bootstrap, diagnostics
 from tastefit.models.context import context_effect_errors
-from tastefit.models.effects import EffectsModel
+from tastefit.models.effects import EffectsModel, MovieSums
 from tastefit.operators.cleaning import RATING_COLUMNS, usable_events
 from tastefit.plans.comparison import fit_final_model
 from tastefit.queries import inputs
@@ -105,4 +105,14 @@ def genre_time_effect_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around the validation error, to tell real gains from noise."""
     draw = inputs.validation_draw(spark, data_dir)
-    return diagnostics.bootstrap_interval(EffectsModel.fit(draw.restored).predict(draw.warm))
+    return bootstrap.error_interval(EffectsModel.fit(draw.restored).predict(draw.warm))
+
+
+def shrinkage_gain_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much shrinkage 3 lowers the validation error, with a paired 95% interval."""
+    draw = inputs.validation_draw(spark, data_dir)
+    sums = MovieSums.of(draw.restored)
+    raw = EffectsModel.fit(draw.restored, 0, sums).predict(draw.warm)
+    with_baseline = raw.selectExpr(*RATING_COLUMNS, "pred AS baseline")
+    regularized = EffectsModel.fit(draw.restored, sums=sums)
+    return bootstrap.gain_interval(regularized.predict(with_baseline))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +55,12 @@ class IncrementalTables:
         tables = {table: _scan(head, table, parts) for table in self.combiners}
         return tables if len(parts) == 1 else self._combined(tables)
 
+    def layers(self, table: str) -> tuple[DataFrame, DataFrame | None]:
+        """A table's oldest part, and the uncombined rows of all later ones if there are any."""
+        head = latest(self.spark, self.folder)
+        oldest, *later = _parts(head)
+        return _scan(head, table, [oldest]), _scan(head, table, later) if later else None
+
     def add(self, tables: Mapping[str, DataFrame], batch: int = NO_BATCH) -> None:
         """Merge new rows into every table at once, recording the stream batch they came from."""
         head = find_latest(self.spark, self.folder)
@@ -82,10 +88,10 @@ class IncrementalTables:
 
 
 def _parts(head: Snapshot) -> dict[str, int | None]:
-    """The generation of every snapshot that is part of the current tables, by name."""
+    """The generation of every snapshot that is part of the current tables, oldest first."""
     return {**head.facts["builds_on"], head.name: head.facts["generation"]}
 
 
-def _scan(head: Snapshot, table: str, parts: Mapping | list) -> DataFrame:
+def _scan(head: Snapshot, table: str, parts: Iterable[str]) -> DataFrame:
     paths = [f"{head.folder}/{part}/{table}" for part in parts]
     return head.spark.read.schema(head.schema(table)).parquet(*paths)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import math
 import os
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -106,9 +105,8 @@ def _close(a, b, tolerance):
 
 
 def plan_of(result):
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    """The physical plan as text; capturing what explain() prints would not be thread-safe."""
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def write_lines(path, lines):

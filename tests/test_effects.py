@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tastefit.functions.numbers import rmse
-from tastefit.models.diagnostics import bootstrap_interval
+from tastefit.models.bootstrap import error_interval, gain_interval
 from tastefit.models.effects import EffectsModel
 from tastefit.models.joint import fit_joint_effects
 from tastefit.models.tuning import best_lambda, error_curves
@@ -117,8 +117,27 @@ def test_bootstrap_interval_agrees_with_the_delta_method_and_repeats(small_ratin
     error = np.sqrt(mean_square)
     standard_error = np.sqrt((excess**2).sum()) / (2 * error * len(errors))
 
-    interval = bootstrap_interval(predictions).first()
+    interval = error_interval(predictions).first()
     assert (interval.n_scored, interval.rmse) == (len(errors), pytest.approx(error))
     assert interval.low == pytest.approx(error - 1.96 * standard_error, abs=standard_error / 2)
     assert interval.high == pytest.approx(error + 1.96 * standard_error, abs=standard_error / 2)
-    assert_same_rows(bootstrap_interval(predictions.repartition(3)), [interval])
+    assert_same_rows(error_interval(predictions.repartition(3)), [interval])
+
+
+def test_gain_interval_agrees_with_resampling_users_directly(small_ratings):
+    scored = EffectsModel.fit(small_ratings).predict(small_ratings)
+    scored = scored.selectExpr("user_id", "rating", "mu + b_i AS baseline", "pred")
+    squares = "pow(rating - baseline, 2)", "pow(rating - pred, 2)"
+    rows = scored.selectExpr("user_id", "1", *squares).toPandas()
+    users = rows.groupby("user_id").sum().to_numpy()
+
+    def gain(sample):
+        n, baseline, pred = sample.sum(axis=0)
+        return np.sqrt(baseline / n) - np.sqrt(pred / n)
+
+    rng = np.random.default_rng(0)
+    gains = [gain(rng.choice(users, len(users))) for _ in range(4000)]
+    interval = gain_interval(scored).first()
+    assert interval.gain == pytest.approx(gain(users))
+    expected = np.percentile(gains, [2.5, 97.5])
+    assert [interval.low, interval.high] == pytest.approx(expected, abs=np.std(gains) / 2)
