@@ -64,6 +64,12 @@ class Strata(NamedTuple):
             raise ValueError(f"share must be above 0 and at most 1, not {share}")
         return [math.ceil(Fraction(str(share)) * size) for size in self.sizes]
 
+    def pick(self, values: dict[int, int]) -> str:
+        """SQL for the value given for a row's stratum, or 0 if there is none."""
+        *lower, last = (values.get(stratum, 0) for stratum in range(len(self.cuts) + 1))
+        cases = (f"WHEN rating <= {cut}D THEN {value}" for cut, value in zip(self.cuts, lower))
+        return f"CASE {' '.join(cases)} ELSE {last} END" if self.cuts else str(last)
+
 
 class Cutoff(NamedTuple):
     """Rows below ``lot`` are held, and the first ``extra`` of ``tied`` rows with that very lot."""
@@ -87,10 +93,9 @@ def draw_by_lot(rows: DataFrame, strata: Strata, share: float, tie_order: Order)
 
     ``tie_order`` decides between rows with the same lot. ``rows`` is read several times.
     """
-    cuts_below = " + ".join(f"int(rating > {cut}D)" for cut in strata.cuts) or "0"
-    rows = rows.withColumn("stratum", F.expr(cuts_below))
+    rows = rows.withColumn("stratum", F.expr(strata.pick({s: s for s in range(len(strata.sizes))})))
     cutoffs = _find_cutoffs(rows, strata, share)
-    cutoff_lot = _of_stratum({s: cutoff.lot for s, cutoff in cutoffs.items()})
+    cutoff_lot = strata.pick({s: cutoff.lot for s, cutoff in cutoffs.items()})
     drawn = rows.withColumn("held", F.expr(f"lot < {cutoff_lot}"))
 
     # Where a quota ends among equal lots, those rows are numbered, one stratum after the other.
@@ -101,7 +106,7 @@ def draw_by_lot(rows: DataFrame, strata: Strata, share: float, tie_order: Order)
     if last_held:
         tied = F.col("stratum").isin(*last_held) & F.expr(f"lot = {cutoff_lot}")
         ranked = running_totals(rows.where(tied), ["stratum", *tie_order], _place=F.lit(1))
-        decided = ranked.withColumn("held", F.expr(f"_place <= {_of_stratum(last_held)}"))
+        decided = ranked.withColumn("held", F.expr(f"_place <= {strata.pick(last_held)}"))
         drawn = drawn.where(~tied).unionByName(materialize(decided.drop("_place")))
     return drawn.drop("lot")
 
@@ -123,12 +128,6 @@ def _cumulative_counts(rows: DataFrame) -> list[tuple[float, int]]:
     return sorted(wanted.select("rating", "reached").collect())
 
 
-def _of_stratum(values: dict[int, int]) -> str:
-    """SQL for the value that belongs to a row's stratum."""
-    listed = (f"{values.get(stratum, 0)}L" for stratum in range(len(QUARTILES) + 1))
-    return f"array({', '.join(listed)})[stratum]"
-
-
 def _find_cutoffs(rows: DataFrame, strata: Strata, share: float) -> dict[int, Cutoff]:
     """Search every stratum for the lot at which its quota is reached.
 
@@ -141,7 +140,7 @@ def _find_cutoffs(rows: DataFrame, strata: Strata, share: float) -> dict[int, Cu
             margin = 5 * math.sqrt(share * (1 - share) / size) + 1 / size
             spans[stratum] = math.floor((share - margin) * LOTS), math.ceil((share + margin) * LOTS)
     while spans:
-        for stratum, buckets in groupby(_count_lots(rows, spans), lambda row: row.stratum):
+        for stratum, buckets in groupby(_count_lots(rows, strata, spans), lambda row: row.stratum):
             needed = quotas[stratum]
             for bucket in buckets:
                 if needed <= bucket.n:
@@ -157,11 +156,12 @@ def _find_cutoffs(rows: DataFrame, strata: Strata, share: float) -> dict[int, Cu
     return cutoffs
 
 
-def _count_lots(rows: DataFrame, spans: dict[int, tuple[int, int]]) -> list[Row]:
+def _count_lots(rows: DataFrame, strata: Strata, spans: dict[int, tuple[int, int]]) -> list[Row]:
     """A sorted histogram of each stratum's span, with one more bucket on either side of it."""
-    start, end = (_of_stratum({s: span[side] for s, span in spans.items()}) for side in (0, 1))
+    start, end = (strata.pick({s: span[side] for s, span in spans.items()}) for side in (0, 1))
+    unsettled = strata.pick(dict.fromkeys(spans, 1))
     return sorted(
-        rows.where(F.col("stratum").isin(*spans))
+        rows.where(f"{unsettled} = 1")
         .groupBy("stratum", F.expr(f"width_bucket(lot, {start}, {end}, {BUCKETS})"))
         .agg(*map(F.expr, ("count(*) AS n", "min(lot) AS low", "max(lot) AS high")))
         .collect()
