@@ -51,6 +51,7 @@ CASES = {
     "sparse": random_ratings(600, users=400, movies=200),
     "mostly copies": random_ratings(60) + [(1, 1, 4.0, 7)] * 2000,
     "one pair": [(1, 1, 1.0 + k % 2, k % 50 or None) for k in range(500)],
+    "only copies": [(1, 1, 3.0, 7)] * 11,
     "one row": [(1, 1, 3.0, None)],
 }
 
