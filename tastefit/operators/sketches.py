@@ -91,7 +91,8 @@ def frequent_movies(
     # A sketch with m counters errs by at most 3.5 / m of the total.
     counters = math.ceil(3.5 / (tolerance / 2))
     most = math.ceil(1 / (min_share - tolerance)) + 1
-    # Spark cannot combine zero sketches; a null, which is never reported, makes sure of one.
+    # Spark fails to combine a partition that holds no sketch. So the groups' sketches, at most
+    # MERGE_GROUPS, are brought together, and a null that is never reported makes sure of one.
     nothing = ratings.sparkSession.sql("SELECT bigint(NULL) AS movie_id")
     return (
         ratings.select("movie_id")
@@ -102,6 +103,7 @@ def frequent_movies(
             F.count("movie_id").alias("n"),
             F.expr(f"approx_top_k_accumulate(movie_id, {counters}) AS sketch"),
         )
+        .repartition(1)
         .selectExpr("sum(n) AS n_total", f"approx_top_k_combine(sketch, {counters}) AS sketch")
         .where("n_total > 0")
         .selectExpr("n_total", f"inline(approx_top_k_estimate(sketch, {most}))")

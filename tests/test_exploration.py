@@ -8,8 +8,9 @@ import pytest
 from tastefit.operators import matrix_views
 from tastefit.operators.activity import most_rated
 from tastefit.operators.cleaning import PAIR
+from tastefit.operators.sketches import frequent_movies
 from tastefit.queries import exploration, inputs
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +57,12 @@ def test_frequent_movies_stand_out_from_more_movies_than_the_sketch_can_hold(spa
         assert n_total == 200_000 and abs(estimate - counts[movie_id]) <= 100
 
 
+def test_frequent_movies_cope_with_empty_partitions(spark, ratings_of):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = frequent_movies(ratings_of([(1, 7, 3.0), (2, 7, 3.0), (1, 8, 3.0)]))
+        assert_same_rows(found, [(7, 2, 3), (8, 1, 3)])
+
+
 def test_wide_pivot_keeps_a_column_for_every_movie_whatever_its_title(ratings_of, movies_of):
     ratings = ratings_of([(1, 1, 4.0), (1, 2, 3.0), (2, 3, 2.0), (2, 4, 1.0), (3, 4, 5.0)])
     movies = movies_of([(1, "A `b`. C"), (2, "Twin"), (3, "Twin")])
