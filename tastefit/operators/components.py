@@ -1,9 +1,7 @@
-"""Connected components of the graph in which every usable rating links its user to its movie."""
+"""Connected components: of any graph, and of the one in which ratings link users to movies."""
 
 from __future__ import annotations
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tastefit.operators.cleaning import PAIR
 from tastefit.operators.joins import lookup
-from tastefit.session import concurrently, rows_per_task, ship_with_tasks
+from tastefit.session import rows_per_task, ship_with_tasks
 from tastefit.sources.scratch import advance, discard, materialize
 
 ship_with_tasks(__name__)
@@ -38,20 +36,26 @@ def rating_components(ratings: DataFrame) -> DataFrame:
         .union(links.select("b").distinct().selectExpr("b", "NULL", "0L", "1L", "0L"))
         .toDF("node", "component", *SIZES)
     )
-    nodes, links = _merge_nodes(members), links.where("a != b")
-    for level in count():
-        n_links = links.count()
-        if n_links <= rows_per_task(ratings.sparkSession):
-            break
-        moves = materialize(_lowest_neighbours(links, level))
-        nodes, links = concurrently(
-            lambda: advance(nodes, _merge_nodes(_move(nodes, "node", moves))),
-            lambda: advance(links, _move_links(links, moves)),
-        )
+    labels = component_labels(links.where("a != b"))
+    return _merge_nodes(_move(_merge_nodes(members), "node", labels)).drop("node")
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """Give every ``node`` on a link ``(a, b)`` a ``label``: one same node of its component.
+
+    The graph is contracted level by level until its counted links fit one task. The labels found
+    there are then handed back down through the levels. The result is a stored table.
+    """
+    links, levels = materialize(links.select("a", "b")), []
+    while links.count() > rows_per_task(links.sparkSession):
+        levels.append(materialize(_lowest_neighbours(links, len(levels))))
+        links = advance(links, _move_links(links, levels[-1]))
+    roots = links.groupBy(F.lit(True)).applyInArrow(_roots, "node bigint, target bigint")
+    labels = advance(links, roots)
+    for moves in reversed(levels):
+        labels = advance(labels, _move(moves, "target", labels))
         discard(moves)
-    # What remains has been counted and fits one task.
-    moves = links.groupBy(F.lit(True)).applyInArrow(_roots, "node bigint, target bigint")
-    return _merge_nodes(_move(nodes, "node", moves, rows=2 * n_links)).drop("node")
+    return labels.toDF("node", "label")
 
 
 def _merge_nodes(members: DataFrame) -> DataFrame:

@@ -35,11 +35,18 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by ``settings``."""
     chosen = {**SESSION_DEFAULTS, **(settings or {})}
     spark = SparkSession.builder.appName("tastefit").config(map=chosen).getOrCreate()
-    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    if is_local(spark):
+        prefer(spark, {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)})
     return spark
 
 
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the ``settings`` that the session's owner has not chosen a value for."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master")) is not None
 
