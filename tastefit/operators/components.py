@@ -58,6 +58,18 @@ def component_labels(links: DataFrame) -> DataFrame:
     return labels.toDF("node", "label")
 
 
+def smallest_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Inside a task: the nodes on the links ``(a, b)``, and the smallest node that each reaches."""
+    nodes, index = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = np.split(index, 2)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return nodes, nodes[root]
+
+
 def _merge_nodes(members: DataFrame) -> DataFrame:
     sizes = (F.sum(name).alias(name) for name in SIZES)
     return members.groupBy("node").agg(F.min("component").alias("component"), *sizes)
@@ -88,13 +100,5 @@ def _move_links(links: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def _roots(links: pa.Table) -> pa.Table:
-    """Send every node of a small graph to the smallest node of its component."""
-    ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
-    nodes, index = np.unique(ends, return_inverse=True)
-    a, b = np.split(index, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    return pa.table({"node": nodes, "target": nodes[root]})
+    nodes, roots = smallest_connected(links["a"].to_numpy(), links["b"].to_numpy())
+    return pa.table({"node": nodes, "target": roots})

@@ -18,6 +18,13 @@ class SharedPath:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def qualified(self) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -52,7 +59,7 @@ class OwnFolder(SharedPath):
 
     def keep_until_exit(self) -> None:
         """Create the folder now and remove it when the application ends."""
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
