@@ -65,8 +65,8 @@ def nearest_neighbours(
     go to the smaller id, and scores are those of the original vectors in double precision.
 
     Args:
-        factor: 1 searches exactly. A larger one prunes more; in the trees' distance, a neighbour
-            that is missed is then at most that many times nearer than the last one returned.
+        factor: 1 searches exactly. A larger one prunes more; a neighbour that is missed then has
+            at most that many times the product of the last one returned.
     """
     if k < 1 or factor < 1:
         raise ValueError("k and factor must be at least 1")

@@ -37,7 +37,7 @@ class VantageTree:
         rise = np.sqrt(1 - (lengths / lengths.max()) ** 2)
         points = np.column_stack([vectors / lengths.max(), rise])
         inner_nodes = 2 ** ((len(ids) - 1) // leaf_size).bit_length() - 1
-        order, spans, shells, vantages = np.argsort(ids), [(0, len(ids))], [(0.0, 2.0)], []
+        order, spans, shells, vantages = np.argsort(ids), [(0, len(ids))], [(0.0, np.pi)], []
         for node in range(inner_nodes):
             first, end = spans[node]
             own, half = points[order[first:end]], (end - first) // 2
@@ -54,10 +54,12 @@ class VantageTree:
         self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float
     ) -> TreeSearch:
         """Each query's ``k`` best rows, its own id apart; see :class:`TreeSearch`."""
-        search = TreeSearch(self, query_ids, queries, k, factor)
+        search = TreeSearch(self, query_ids, queries, k)
         everyone = np.arange(len(queries))
         search.descend(0, 0, len(self.ids), everyone)
-        search.backtrack(0, 0, len(self.ids), everyone)
+        # A hasty pass first visits the likeliest leaves, which tightens the bounds for the real one.
+        for relaxation in (2 * factor, factor):
+            search.backtrack(0, 0, len(self.ids), everyone, relaxation)
         return search
 
 
@@ -65,16 +67,16 @@ class TreeSearch:
     """Many queries on their way through a tree together, with the best rows found so far.
 
     ``scores`` and ``ids`` have a row per query, best first; a score of minus infinity is an unused
-    place. A node is skipped for a query if the triangle inequality, with its bound multiplied by
-    ``factor``, puts all its rows beyond the query's k-th best. ``compared`` counts what is not.
+    place. A node is skipped for a query if the triangle inequality shows that none of its rows
+    beats the query's k-th best by more than ``factor``. ``compared`` counts the products taken.
     """
 
     def __init__(
-        self, tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float
+        self, tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int
     ) -> None:
-        self._tree, self._query_ids, self._queries, self._factor = tree, query_ids, queries, factor
+        self._tree, self._query_ids, self._queries = tree, query_ids, queries
         self._largest_products = _lengths(queries) * tree.longest
-        self._first_leaf = np.zeros(len(queries), np.int64)
+        self._scanned = np.zeros((len(tree.vantages), len(queries)), bool)
         self.scores = np.full((len(queries), k), -np.inf)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.compared = 0
@@ -82,22 +84,31 @@ class TreeSearch:
     def descend(self, node: int, first: int, end: int, active: np.ndarray) -> None:
         """Take each query to the one leaf that it falls into, for a first bound."""
         if self._tree.vantages[node] < 0:
-            self._first_leaf[active] = node
-            return self._scan(first, end, active)
+            return self._scan(node, first, end, active)
         nearer = self._gaps(node, active).argmin(axis=0)
         for side, child in enumerate(_children(node, first, end)):
             self.descend(*child, active[nearer == side])
 
-    def backtrack(self, node: int, first: int, end: int, active: np.ndarray) -> None:
+    def backtrack(self, node: int, first: int, end: int, active: np.ndarray, factor: float) -> None:
         """Visit all the other leaves that may still hold a better row."""
         if self._tree.vantages[node] < 0:
-            return self._scan(first, end, active[self._first_leaf[active] != node])
+            return self._scan(node, first, end, active[~self._scanned[node, active]])
         sides = zip(self._gaps(node, active), _children(node, first, end))
         for gaps, child in sorted(sides, key=lambda side: side[0].sum()):
-            radius = _distance(self.scores[active, -1] / self._largest_products[active])
-            hopeful = active[(gaps - DISTANCE_SLACK) * self._factor <= radius]
+            hopeful = active[gaps <= self._radius(active, factor) + DISTANCE_SLACK]
             if len(hopeful):
-                self.backtrack(*child, hopeful)
+                self.backtrack(*child, hopeful, factor)
+
+    def _radius(self, active: np.ndarray, factor: float) -> np.ndarray:
+        """How near a row must be to beat the k-th best by the factor, in distance or in product.
+
+        Distance alone would relax too far when lengths differ much, since nearly all lifted points
+        are then about equally far from a query.
+        """
+        cosines = np.maximum(self.scores[active, -1] / self._largest_products[active], -1)
+        by_product = _distance(np.maximum(cosines * factor, cosines / factor))
+        relaxed = np.maximum(_distance(cosines) / factor, by_product)
+        return np.where(np.isinf(self.scores[active, -1]), np.inf, relaxed)
 
     def _gaps(self, node: int, active: np.ndarray) -> np.ndarray:
         """For both children, the least distance that each query can have from their rows."""
@@ -106,8 +117,9 @@ class TreeSearch:
         shells = self._tree.shells[2 * node + 1 : 2 * node + 3]
         return np.maximum(shells[:, :1] - distances, distances - shells[:, 1:])
 
-    def _scan(self, first: int, end: int, active: np.ndarray) -> None:
-        vectors, ids, k = self._tree.vectors[first:end], self._tree.ids[first:end], self.ids.shape[1]
+    def _scan(self, leaf: int, first: int, end: int, active: np.ndarray) -> None:
+        self._scanned[leaf, active], k = True, self.ids.shape[1]
+        vectors, ids = self._tree.vectors[first:end], self._tree.ids[first:end]
         products = self._queries[active] @ vectors.T
         products[self._query_ids[active, None] == ids] = -np.inf
         self.compared += products.size
@@ -142,5 +154,5 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
 
 
 def _distance(cosines: np.ndarray) -> np.ndarray:
-    """The straight distance between points of the unit sphere."""
-    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
+    """The distance along the sphere, for which the triangle inequality is tightest."""
+    return np.arccos(np.clip(cosines, -1, 1))
