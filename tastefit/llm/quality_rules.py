@@ -101,7 +101,7 @@ def quality_verdict(
     lang: Column | str,
     references: Mapping[str, LanguageReference],
     *,
-    classes: Limit = Limit(max_distance=0.35, min_length=200),
+    classes: Limit = Limit(max_distance=0.28, min_length=500),
     words: Limit = Limit(max_distance=0.35, min_length=50),
 ) -> Column:
     """A struct of the fields in ``VERDICT``; ``kept`` says whether the text passes all rules.
