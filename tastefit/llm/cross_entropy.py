@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastefit.llm.batches import folded, map_batches, offsets_of, owners_of, whole_text, words_of
+from tastefit.llm.batches import map_batches, offsets_of, owners_of, whole_text, words_of
 from tastefit.sources.scratch import materialize
 
 # Ids that come before those of the vocabulary: the edge of a document, and every other word.
@@ -80,7 +80,7 @@ def cross_entropy_difference(
     document is scored with its own counts left out of both models, so being in the target gives
     it no advantage; its copies and repeated rows do count.
 
-    Tokens are the words, in lower case and without sentence punctuation, and an end mark. A null or
+    Tokens are the words between white space, as they are written, and an end mark. A null or
     empty text is that mark alone. Other columns are ignored, and no rows give no rows. If the target
     is empty, both models are uniform and every score is 0.
 
@@ -123,9 +123,8 @@ def cross_entropy_difference(
 def _vocabulary(target: DataFrame, size: int, min_count: int) -> pa.Array:
     def word_counts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = words_of(batch["text"])
-        spellings = folded(words.distinct).dictionary_encode()
-        codes, counts = np.unique(spellings.indices.to_numpy()[words.codes], return_counts=True)
-        yield pa.record_batch({"word": spellings.dictionary.take(codes), "n": counts})
+        codes, counts = np.unique(words.codes, return_counts=True)
+        yield pa.record_batch({"word": words.distinct.take(codes), "n": counts})
 
     frequent = (
         map_batches(target.select("text"), word_counts, "word string, n bigint")
@@ -139,7 +138,7 @@ def _vocabulary(target: DataFrame, size: int, min_count: int) -> pa.Array:
 
 def _block(vocabulary: pa.Array, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     words = words_of(docs["text"])
-    places = pc.index_in(folded(words.distinct), vocabulary)
+    places = pc.index_in(words.distinct, vocabulary)
     ids = pc.add(places, FIRST_WORD).fill_null(UNKNOWN).to_numpy()[words.codes]
     n_words = words.per_text()
     columns = {"doc_ids": docs["doc_id"], "in_target": docs["in_target"], "lengths": n_words + 1}
