@@ -131,7 +131,7 @@ def _find_splitters(
         fresh = [(c.parent, c.digit, c.number, c.part, c.shift) for g in inside.values() for c in g]
         passes.append(local_table(keys.sparkSession, fresh, CELLS))
         if not coarse:
-            return passes, cells
+            return passes, [cell for cell in cells if cell.rows]
 
 
 def _count_cells(keys: DataFrame, passes: list[DataFrame], width: int) -> list:
