@@ -102,7 +102,8 @@ def pack_documents(
     salted = repeated.dealt_out(texts) if repeated else texts.selectExpr("*", f"0L AS {SALT}")
     return (
         map_batches(salted, partial(_chunks, codec, separator_id, tiers[0]), CHUNKS)
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "salt"), F.lit(pools)))
+        .withColumn("pool", F.expr(f"int(pmod(xxhash64(doc_id, start, salt), {pools}))"))
+        .repartitionById(pools, "pool")
         .groupBy("pool")
         .applyInArrow(lambda pool: _pack_pool(pool, tiers, ranks, close_gaps), PIECES)
     )
