@@ -63,6 +63,19 @@ def decode(ids: Column | str, codec: BytePairCodec) -> Column:
     return batch_udf(codec.decode, "string")(F.coalesce(ids, F.array()))
 
 
+def round_trip(text: Column | str, codec: BytePairCodec) -> Column:
+    """A struct of a text's ``ids`` and what they are ``decoded`` to.
+
+    This equals :func:`encode` and then :func:`decode`, but the ids are not sent to Python again.
+    """
+
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
+
+    return batch_udf(both_ways, "struct<ids array<int>, decoded string>")(whole_text(text))
+
+
 class BytePairCodec:
     """A byte-level BPE tokenizer from a ``tokenizers`` JSON file, as tables for batches of texts.
 

@@ -39,11 +39,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text they decode to."""
     codec = load_codec(ROUND_TRIP_TOKENIZER)
     docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", bpe.encode("text", codec).alias("ids")).select(
+    coded = docs.select("doc_id", bpe.round_trip("text", codec).alias("both"))
+    return coded.select("doc_id", "both.*").select(
         "doc_id",
         F.array_size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", codec), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
