@@ -51,11 +51,26 @@ def component_labels(links: DataFrame) -> DataFrame:
         levels.append(materialize(_lowest_neighbours(links, len(levels))))
         links = advance(links, _move_links(links, levels[-1]))
     roots = links.groupBy(F.lit(True)).applyInArrow(_roots, "node bigint, target bigint")
-    labels = advance(links, roots)
-    for moves in reversed(levels):
-        labels = advance(labels, _move(moves, "target", labels))
-        discard(moves)
-    return labels.toDF("node", "label")
+    return _handed_down([*levels, advance(links, roots)])
+
+
+def bounded_clusters(links: DataFrame, most_links: int) -> DataFrame:
+    """As :func:`component_labels`, but a component is cut into neighbourhoods of bounded size.
+
+    Contraction stops wherever it would gather over ``most_links`` links. A node that it never
+    touched, such as one that has more links itself, gets no row.
+    """
+    links, levels = materialize(links.select("a", "b")), []
+    ends = materialize(links.selectExpr("explode(array(a, b)) AS node").groupBy("node").count())
+    while not levels or not links.isEmpty():
+        wishes = materialize(_lowest_neighbours(links, len(levels)))
+        merged = ends.join(wishes, "node").groupBy("target").sum("count").toDF("node", "count")
+        ends = advance(ends, merged.where(F.col("count") <= 2 * most_links))
+        granted = lookup(wishes, ends.selectExpr("node AS target"), "target", "left_semi")
+        levels.append(advance(wishes, granted))
+        links = advance(links, _move_links(links, levels[-1], how="inner"))
+    discard(links, ends)
+    return _handed_down(levels)
 
 
 def smallest_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,15 +105,25 @@ def _lowest_neighbours(links: DataFrame, level: int) -> DataFrame:
 
 
 def _move(table: DataFrame, column: str, moves: DataFrame, **options) -> DataFrame:
-    moved = lookup(table, moves.toDF(column, "target"), column, **options)
-    return moved.withColumn(column, F.coalesce("target", column)).drop("target")
+    moved = lookup(table, moves.toDF(column, "_to"), column, **options)
+    return moved.withColumn(column, F.coalesce("_to", column)).drop("_to")
 
 
-def _move_links(links: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = _move(_move(links, "a", moves), "b", moves, probe=links)
+def _move_links(links: DataFrame, moves: DataFrame, how: str = "left") -> DataFrame:
+    options = {"how": how, "rows": moves.count(), "probe": links}
+    moved = _move(_move(links, "a", moves, **options), "b", moves, **options)
     return moved.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
+def _handed_down(levels: list[DataFrame]) -> DataFrame:
+    """Where the moves of all levels, one after the other, take each node of the first."""
+    labels = levels[-1]
+    for moves in reversed(levels[:-1]):
+        labels = advance(labels, _move(moves, "target", labels))
+        discard(moves)
+    return labels.toDF("node", "label")
+
+
 def _roots(links: pa.Table) -> pa.Table:
     nodes, roots = smallest_connected(links["a"].to_numpy(), links["b"].to_numpy())
     return pa.table({"node": nodes, "target": roots})
