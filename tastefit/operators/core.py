@@ -2,78 +2,118 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastefit.operators.cleaning import PAIR
-from tastefit.operators.entities import KEY_OF_KIND, among, count_by_kind, ids_of_kind, per_entity
+from tastefit.operators.components import bounded_clusters
+from tastefit.operators.entities import KEY_OF_KIND, among, ids_of_kind, per_entity
 from tastefit.operators.joins import lookup
 from tastefit.session import rows_per_task, ship_with_tasks
 from tastefit.sources.scratch import advance, discard, materialize
 
 ship_with_tasks(__name__)
 
+log = logging.getLogger(__name__)
+
 CORE_DEGREE = 5
+REWRITE_BELOW = 0.9
 
 # Rating data settles within a few passes. One that does not is unravelling a long chain.
 PLAIN_PASSES = 8
+RECLUSTER_AFTER = 16
 
 
 def dense_core(ratings: DataFrame, degree: int = CORE_DEGREE) -> DataFrame:
     """The largest set of distinct pairs in which every user and movie has ``degree`` partners.
 
-    Users and movies that fall short are peeled off until none is left. The pairs are written once;
-    a pass only takes the links of the newly peeled away from their partners' counts. Returns
-    ``(user_id, movie_id, n)`` with the number of usable ``ratings`` of each pair.
+    Users and movies that fall short are peeled off until none is left. A pass only takes the links
+    of the newly peeled away from their partners' counts, and the pairs are rewritten whenever a
+    tenth of them have gone. Returns ``(user_id, movie_id, n)`` with the number of usable
+    ``ratings`` of each pair.
     """
     pairs = materialize(ratings.groupBy(*PAIR).agg(F.count("*").alias("n")))
     alive = materialize(per_entity(pairs, F.count("*").alias("partners")))
-    enough = F.col("partners") >= degree
-    passes = 0
-    while any((n_peeled := count_by_kind(alive.where(~enough))).values()):
-        changes = alive.where(enough)
-        for kind, other in (("user", "movie"), ("movie", "user")):
-            if n_peeled[kind]:
-                peeled = ids_of_kind(alive.where(~enough), kind)
-                lost = lookup(pairs, peeled, KEY_OF_KIND[kind], "left_semi", rows=n_peeled[kind])
-                changes = changes.union(lost.select(KEY_OF_KIND[other], F.lit(other), F.lit(-1)))
-        # Whoever has been peeled has only losses, and is not brought back to be peeled again.
-        survivors = (
-            changes.groupBy("entity_id", "kind")
-            .agg(F.sum("partners").alias("partners"), F.max("partners").alias("before"))
-            .where("before > 0")
-        )
-        alive = advance(alive, survivors.drop("before"))
-        passes += 1
+    n_stored, clusters = pairs.count(), None
+    for passes in count(1):
+        short = F.col("partners") < degree
+        lasting = F.sum(F.when(short, 0).otherwise(F.col("partners"))).alias("lasting")
+        kinds = alive.groupBy("kind").agg(F.count_if(short).alias("short"), lasting).collect()
+        if not any(kind.short for kind in kinds):
+            return among(pairs, alive)
+        log.info("dense core: pass %d over %d pairs", passes, n_stored)
+        alive = advance(alive, _without_short(pairs, alive, short, kinds))
+        if min(kind.lasting for kind in kinds) <= REWRITE_BELOW * n_stored:
+            pairs = advance(pairs, among(pairs, alive))
+            n_stored = pairs.count()
         if passes >= PLAIN_PASSES:
-            alive = _look_ahead(pairs, alive, degree)
-    return among(pairs, alive)
+            links = materialize(_thin_links(pairs, alive, degree))
+            shards = math.ceil(links.count() / rows_per_task(pairs.sparkSession))
+            if shards > 1 and (clusters is None or passes % RECLUSTER_AFTER == 0):
+                clusters = _user_clusters(links)
+            alive = advance(alive, _look_ahead(links, alive, degree, shards, clusters))
+            discard(links)
 
 
-def _look_ahead(pairs: DataFrame, alive: DataFrame, degree: int) -> DataFrame:
-    """Zero the ``partners`` of those whom later passes would certainly peel.
+def _without_short(
+    pairs: DataFrame, alive: DataFrame, short: Column, kinds: list[Row]
+) -> DataFrame:
+    """One pass: those who are not ``short``, less the partners that they lose."""
+    changes = alive.where(~short)
+    for kind, n_short, _ in kinds:
+        if n_short:
+            other = "movie" if kind == "user" else "user"
+            peeled = ids_of_kind(alive.where(short), kind)
+            lost = lookup(pairs, peeled, KEY_OF_KIND[kind], "left_semi", rows=n_short)
+            changes = changes.union(lost.select(KEY_OF_KIND[other], F.lit(other), F.lit(-1)))
+    # Whoever has been peeled has only losses, and is not brought back to be peeled again.
+    return (
+        changes.groupBy("entity_id", "kind")
+        .agg(F.sum("partners").alias("partners"), F.max("partners").alias("before"))
+        .where("before > 0")
+        .drop("before")
+    )
 
-    Chains run through thinly linked users and movies. The links among those are dealt into shards
-    of bounded size and each shard is peeled to its end, taking all other links as lasting.
-    """
+
+def _thin_links(pairs: DataFrame, alive: DataFrame, degree: int) -> DataFrame:
+    """The links among thinly linked users and movies, where chains run, with both counts."""
     links = pairs.select(*PAIR)
     for kind, key in KEY_OF_KIND.items():
         thin = alive.where(f"kind = '{kind}' AND partners < {4 * degree}")
         counts = thin.selectExpr(f"entity_id AS {key}", f"partners AS {kind}_partners")
         links = lookup(links, counts, key, "inner", probe=pairs)
-    links = materialize(links)
-    shards = math.ceil(links.count() / rows_per_task(pairs.sparkSession)) or 1
-    doomed = links.groupBy(F.expr(f"pmod(xxhash64(user_id), {shards})")).applyInArrow(
-        lambda shard: _peel(shard, degree), "entity_id bigint, kind string"
+    return links.withColumn("node", F.expr("xxhash64('user', user_id)"))
+
+
+def _user_clusters(links: DataFrame) -> DataFrame:
+    """Label each user's ``node`` so that a stretch of a chain as long as fits a task shares one."""
+    graph = links.selectExpr("node AS a", "xxhash64('movie', movie_id) AS b")
+    return bounded_clusters(graph, rows_per_task(links.sparkSession))
+
+
+def _look_ahead(
+    links: DataFrame, alive: DataFrame, degree: int, shards: int, clusters: DataFrame | None
+) -> DataFrame:
+    """Zero the ``partners`` of those whom later passes would certainly peel.
+
+    Whole clusters of thin links are dealt into shards of bounded size, and each shard is peeled to
+    its end, taking all other links as lasting. So a pass unravels a cluster, not just one link.
+    """
+    shard = F.lit(0)
+    if shards > 1:
+        links = lookup(links, clusters, "node")
+        shard = F.expr(f"pmod(coalesce(label, node), {shards})")
+    doomed = links.groupBy(shard.alias("shard")).applyInArrow(
+        lambda own: _peel(own, degree), "entity_id bigint, kind string"
     )
     marked = alive.union(doomed.withColumn("partners", F.lit(0))).groupBy("entity_id", "kind")
-    alive = advance(alive, marked.agg(F.min("partners").alias("partners")))
-    discard(links)
-    return alive
+    return marked.agg(F.min("partners").alias("partners"))
 
 
 def _peel(shard: pa.Table, degree: int) -> pa.Table:
@@ -83,7 +123,7 @@ def _peel(shard: pa.Table, degree: int) -> pa.Table:
         partners[user], partners[movie] = link["user_partners"], link["movie_partners"]
         neighbours[user].append(movie)
         neighbours[movie].append(user)
-    doomed = [entity for entity, count in partners.items() if count < degree]
+    doomed = [entity for entity, n in partners.items() if n < degree]
     for entity in doomed:
         for neighbour in neighbours[entity]:
             partners[neighbour] -= 1

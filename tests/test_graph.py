@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 import random
 from collections import Counter
 from itertools import pairwise
 
 import pytest
 
+from tastefit.operators import core
 from tastefit.operators.components import rating_components
 from tastefit.operators.core import dense_core
+from tastefit.session import ROWS_PER_TASK
 from tests.samples import random_ratings
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 
 def peeled(rows, degree):
@@ -56,6 +59,18 @@ def test_dense_core_follows_a_long_cascade_to_its_end(ratings_of):
     assert_same_rows(dense_core(ratings_of(rows), degree=2), peeled(rows, 2))
 
 
+def test_a_cascade_over_several_shards_takes_few_passes_over_ever_fewer_pairs(
+    spark, ratings_of, caplog, monkeypatch
+):
+    monkeypatch.setattr(core, "PLAIN_PASSES", 2)
+    square = [(user, movie, 3.0) for user in (1, 2) for movie in (1, 2)]
+    rows = [*square, *chain(800, first_id=3)]
+    with settings(spark, {ROWS_PER_TASK: "160"}), caplog.at_level(logging.INFO, core.__name__):
+        assert_same_rows(dense_core(ratings_of(rows), degree=2), peeled(rows, 2))
+    scanned = [record.args[1] for record in caplog.records if record.name == core.__name__]
+    assert len(scanned) <= 16 and scanned[-1] < scanned[0] / 2
+
+
 @pytest.mark.parametrize("chain_length", [2, 300])
 def test_components_equal_flood_fill(ratings_of, either_scale, chain_length):
     same_ids_apart = [(-1, -2, 1.0), (-2, -1, 1.0), (-2, -1, 1.0)]
