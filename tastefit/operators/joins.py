@@ -1,15 +1,17 @@
-"""The many-to-one join behind every enrichment, fit and prediction."""
+"""Joins that stay spread over the cluster however often one key occurs."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from tastefit.operators.partitioning import SALT, HotKeys, cluster_by
-from tastefit.session import broadcast_bytes
+from tastefit.operators.partitioning import PIECES_PER_TASK, SALT, HotKeys, cluster_by
+from tastefit.session import broadcast_bytes, rows_per_task, shuffle_partitions
+from tastefit.sources.scratch import materialize
 
 WORD_BYTES = 8
 
@@ -47,6 +49,28 @@ def lookup(
     return joined.select(*facts.columns, *(c for c in joined.columns if c not in facts.columns))
 
 
+def lookup_by_popularity(
+    facts: DataFrame, table: DataFrame, on: str, rows: int, clustered_by: str | None = None
+) -> DataFrame:
+    """A left :func:`lookup` in a fixed-width table whose ``popularity`` tells how common a key is.
+
+    If the table is too large to broadcast, its most popular keys still are, as many as fit. Only
+    the facts of the long tail are then shuffled.
+    """
+    values = table.drop("popularity")
+    fits = partial(fits_broadcast, table.sparkSession, columns=len(values.columns))
+    lowest_band, n_head, band = None, 0, F.floor(F.log2("popularity"))
+    for number, n in [] if fits(rows) else sorted(table.groupBy(band).count().collect())[::-1]:
+        if fits(n_head := n_head + n):
+            lowest_band = number
+    if lowest_band is None:
+        return lookup(facts, values, on, rows=rows, clustered_by=clustered_by)
+    head = F.broadcast(table.where(band >= lowest_band).drop("popularity"))
+    tail_facts = facts.join(head, on, "left_anti").select(*facts.columns)
+    tail = lookup(tail_facts, values, on, rows=rows, clustered_by=clustered_by)
+    return tail.unionByName(facts.join(head, on))
+
+
 def lookup_for_few(few: DataFrame, table: DataFrame, on: str) -> DataFrame:
     """Left join for a top-k list: the table is filtered to the list's keys, never shuffled.
 
@@ -57,6 +81,41 @@ def lookup_for_few(few: DataFrame, table: DataFrame, on: str) -> DataFrame:
     return joined.select(*few.columns, *(column for column in table.columns if column != on))
 
 
+def match_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join of two tables of distinct rows, which may both have very many rows with one key.
+
+    The rows of each key are counted. A key that makes more pairs than a task should gets a grid
+    with a cell for each task's worth. A left row fills one row of it and a right row one column,
+    so any two meet exactly once. Both tables are read twice and should be stored ones.
+    """
+    spark, keys = left.sparkSession, list(on)
+    capacity, most_cells = rows_per_task(spark), PIECES_PER_TASK * shuffle_partitions(spark)
+    sizes = left.groupBy(*keys).agg(F.count("*").cast("double").alias("n_left"))
+    grids = materialize(
+        sizes.join(right.groupBy(*keys).agg(F.count("*").alias("n_right")), keys)
+        .withColumn("cells", F.expr(f"least(n_left * n_right / {capacity}, {most_cells})"))
+        .where("cells > 1")
+        .withColumn("_rows", F.expr("ceil(least(sqrt(cells * n_left / n_right), cells))"))
+        .selectExpr(*keys, "_rows", "ceil(cells / _rows) AS _columns")
+    )
+    if not (n_hot := grids.count()):
+        return left.join(right, keys)
+
+    def placed(rows: DataFrame, one: str, every: str) -> DataFrame:
+        sized = lookup(rows, grids, keys, rows=n_hot).fillna(1, ["_rows", "_columns"])
+        own = F.pmod(F.xxhash64(*rows.columns), f"{one}s").alias(one)
+        each = F.expr(f"explode(sequence(0, {every}s - 1)) AS {every}")
+        return sized.select(*rows.columns, own, each)
+
+    cell = ["_row", "_column"]
+    # The partition count is fixed because a cell's bytes understate the pairs that it makes.
+    left, right = (
+        side.repartition(shuffle_partitions(spark), *keys, *cell)
+        for side in (placed(left, *cell), placed(right, *reversed(cell)))
+    )
+    return left.join(right, keys + cell).drop(*cell)
+
+
 def fits_broadcast(spark: SparkSession, rows: int, columns: int, extra_bytes: int = 0) -> bool:
     """Whether a table of this shape, with strings and arrays of this size, may be broadcast."""
     return rows * (columns + 1) * WORD_BYTES + extra_bytes <= broadcast_bytes(spark)

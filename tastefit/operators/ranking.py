@@ -63,11 +63,7 @@ def running_totals(rows: DataFrame, order: Order, **amounts: Column) -> DataFram
     range per shuffle partition, each range is summed on its own, and the totals of the earlier
     ranges are added. Rows that tie in ``order`` may fall into different ranges.
     """
-    ranges = materialize(
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*order, "_source")
-        .select(*rows.columns, F.spark_partition_id().alias("_range"))
-    )
+    ranges = _sorted_ranges(rows, order)
     offsets, so_far = [], [0] * len(amounts)
     totals = ranges.groupBy("_range").agg(*map(F.sum, amounts.values()))
     for number, *sums in sorted(totals.collect()):
@@ -82,7 +78,43 @@ def running_totals(rows: DataFrame, order: Order, **amounts: Column) -> DataFram
     return ranges.join(F.broadcast(before), "_range").select(*rows.columns, *running)
 
 
+def running_totals_by(rows: DataFrame, key: str, order: Order, *amounts: str) -> DataFrame:
+    """Replace each of the ``amounts`` by its sum over this and the earlier rows with the same id.
+
+    Unlike a window over ``key``, this spreads a hot key over several sorted ranges. Each range
+    passes on only the totals of its last key. ``rows`` is read twice and should be a stored table.
+    """
+    ranges = _sorted_ranges(rows, [key, *order])
+    per_key = ranges.groupBy("_range", key).agg(F.array(*map(F.sum, amounts)).alias("sums"))
+    last_keys = per_key.groupBy("_range").agg(F.max(F.struct(key, "sums")))
+    carried, open_key, so_far = [], None, [0] * len(amounts)
+    for number, (last_key, sums) in sorted(last_keys.collect()):
+        carried.append((number, open_key, so_far))
+        so_far = [a + b for a, b in zip(so_far, sums)] if last_key == open_key else sums
+        open_key = last_key
+    schema = "_into int, _key bigint, _before array<double>"
+    before = F.broadcast(local_table(rows.sparkSession, carried, schema))
+    earlier = Window.partitionBy("_range", key).orderBy(*order)
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, 0)
+    totals = {
+        name: F.zeroifnull(F.get("_before", index)).cast(rows.schema[name].dataType)
+        + F.sum(name).over(earlier)
+        for index, name in enumerate(amounts)
+    }
+    continued = (F.col("_range") == F.col("_into")) & F.col(key).eqNullSafe(F.col("_key"))
+    return ranges.join(before, continued, "left").withColumns(totals).select(*rows.columns)
+
+
 def with_position(rows: DataFrame, order: Order) -> DataFrame:
     """Add each row's ``position`` in the whole table, counting from 0."""
     numbered = running_totals(rows, order, position=F.lit(1))
     return numbered.withColumn("position", F.col("position") - 1)
+
+
+def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows with the number of their ``_range``, stored because the cuts are drawn at random."""
+    return materialize(
+        rows.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(*order, "_source")
+        .select(*rows.columns, F.spark_partition_id().alias("_range"))
+    )

@@ -9,9 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastefit.operators.histogram import histogram
-from tastefit.operators.joins import lookup
+from tastefit.operators.joins import lookup, lookup_by_popularity, match_many
 from tastefit.operators.partitioning import HotKeys, cluster_by, number_copies
-from tastefit.operators.ranking import first_per_group, first_rows, leaders, running_totals
+from tastefit.operators.ranking import (
+    first_per_group,
+    first_rows,
+    leaders,
+    running_totals,
+    running_totals_by,
+)
 from tastefit.session import BROADCAST_BYTES
 from tastefit.sources.tables import local_table
 from tests.support import SCALED_OUT, assert_same_rows, plan_of, rows_of, settings
@@ -52,6 +58,32 @@ def test_lookup_counts_string_bytes_before_broadcasting(spark, length, broadcast
     assert ("BroadcastHashJoin" in plan) == broadcast
 
 
+def test_the_popular_keys_of_a_large_table_are_still_broadcast(spark):
+    facts = spark.range(900).selectExpr("id", "array(1, NULL, id)[id % 3] AS key")
+    table = spark.range(1, 600).selectExpr("id AS key", "-id AS value", "600 DIV id AS popularity")
+    with settings(spark, {**SCALED_OUT, BROADCAST_BYTES: "1000"}):
+        joined = lookup_by_popularity(facts, table, "key", rows=599)
+        assert "BroadcastHashJoin" in plan_of(joined) and "SortMergeJoin" in plan_of(joined)
+        assert_same_rows(joined, facts.join(table, "key", "left").select("id", "key", "value"))
+
+
+def test_a_key_with_many_rows_on_both_sides_is_matched_by_many_tasks(spark, scaled_out):
+    left = spark.range(200).selectExpr("IF(id < 100, 7, id) AS key", "id AS a")
+    right = spark.range(300).selectExpr("IF(id < 90, 7, id) AS key", "id AS b")
+    matched = match_many(left, right, ["key"])
+    assert_same_rows(matched, left.join(right, "key"))
+    assert largest_partition(matched) < 9000 / 3
+
+
+def test_running_totals_by_key_carry_a_hot_key_across_tasks(spark):
+    key = "array(7, NULL, id % 50)[id % 3] AS key"
+    rows = spark.range(900).selectExpr("id", key, "id / 4 AS x", "1L AS n")
+    with settings(spark, UNCOALESCED):
+        totals = running_totals_by(rows, "key", ["id"], "x", "n")
+    sums = (f"sum({amount}) OVER (PARTITION BY key ORDER BY id)" for amount in "xn")
+    assert_same_rows(totals, rows.selectExpr("id", "key", *sums))
+
+
 def test_clustering_splits_a_hot_key(spark, scaled_out):
     with settings(spark, UNCOALESCED):
         assert largest_partition(cluster_by(half_on_one_key(spark), "key")) < 2000
