@@ -1,4 +1,4 @@
-"""The Spark session, the library's two settings, and side-by-side submission of Spark jobs."""
+"""The Spark session, the library's settings, and side-by-side submission of Spark jobs."""
 
 from __future__ import annotations
 
@@ -15,17 +15,24 @@ T = TypeVar("T")
 
 BROADCAST_BYTES = "spark.tastefit.broadcastBytes"
 ROWS_PER_TASK = "spark.tastefit.rowsPerTask"
+STORED_SPLIT = "spark.tastefit.storedSplit"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # The streams accept events however late, so their state belongs on disk, not on the heap.
+MOST_AT_ONCE = 16
+
+# The streams accept events however late, so their state belongs on disk, not on the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+SESSION_DEFAULTS = {
+    **STATE_ON_DISK,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -70,7 +77,7 @@ def concurrently(*actions: Callable[[], T]) -> list[T]:
     if len(actions) < 2:
         return [action() for action in actions]
     inherit = inheritable_thread_target(SparkSession.active())
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(min(len(actions), MOST_AT_ONCE)) as pool:
         futures = [pool.submit(inherit(action)) for action in actions]
         return [future.result() for future in futures]
 

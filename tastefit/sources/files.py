@@ -31,6 +31,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def names(self) -> list[str]:
+        """What lies directly in this folder."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +33,13 @@ class IncrementalTables:
     Each table has a combiner: an associative, order-blind aggregation such as "sum by movie" or
     "latest per pair". An increment is stored as one snapshot that names the earlier snapshots it
     builds on. Every eight increments of one generation are folded into one of the next, so a read
-    opens a logarithmic number of parts.
+    opens a logarithmic number of parts. A filter on the column ``partitioned_by`` skips files.
     """
 
     spark: SparkSession
     folder: str
     combiners: Mapping[str, Combiner]
+    partitioned_by: str | None = None
 
     def exists(self) -> bool:
         return find_latest(self.spark, self.folder) is not None
@@ -52,14 +53,19 @@ class IncrementalTables:
         """All tables as of one moment."""
         head = latest(self.spark, self.folder)
         parts = _parts(head)
-        tables = {table: _scan(head, table, parts) for table in self.combiners}
+        tables = {table: head.read(table, parts) for table in self.combiners}
         return tables if len(parts) == 1 else self._combined(tables)
 
+    def increments(self, table: str) -> DataFrame:
+        """The uncombined rows of all parts of a table."""
+        head = latest(self.spark, self.folder)
+        return head.read(table, head.parts)
+
     def layers(self, table: str) -> tuple[DataFrame, DataFrame | None]:
         """A table's oldest part, and the uncombined rows of all later ones if there are any."""
         head = latest(self.spark, self.folder)
         oldest, *later = _parts(head)
-        return _scan(head, table, [oldest]), _scan(head, table, later) if later else None
+        return head.read(table, [oldest]), head.read(table, later) if later else None
 
     def add(self, tables: Mapping[str, DataFrame], batch: int = NO_BATCH) -> None:
         """Merge new rows into every table at once, recording the stream batch they came from."""
@@ -67,7 +73,7 @@ class IncrementalTables:
         parts = _parts(head) if head else {}
         generation = 0
         while len(peers := [p for p in parts if parts[p] == generation]) >= FOLD_AFTER - 1:
-            tables = {t: rows.unionByName(_scan(head, t, peers)) for t, rows in tables.items()}
+            tables = {t: rows.unionByName(head.read(t, peers)) for t, rows in tables.items()}
             parts = {p: parts[p] for p in parts if p not in peers}
             generation += 1
         batch = max(batch, head.facts["batch"]) if head else batch
@@ -84,14 +90,10 @@ class IncrementalTables:
     def _publish(
         self, tables: Mapping[str, DataFrame], parts: dict, generation: int | None, batch: int
     ) -> Snapshot:
-        return publish(self.folder, tables, builds_on=parts, generation=generation, batch=batch)
+        facts = {"builds_on": parts, "generation": generation, "batch": batch}
+        return publish(self.folder, tables, self.partitioned_by, **facts)
 
 
 def _parts(head: Snapshot) -> dict[str, int | None]:
     """The generation of every snapshot that is part of the current tables, oldest first."""
     return {**head.facts["builds_on"], head.name: head.facts["generation"]}
-
-
-def _scan(head: Snapshot, table: str, parts: Iterable[str]) -> DataFrame:
-    paths = [f"{head.folder}/{part}/{table}" for part in parts]
-    return head.spark.read.schema(head.schema(table)).parquet(*paths)

@@ -7,6 +7,9 @@ exact file statistics. Everything written here is removed when the application e
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -18,6 +21,7 @@ from tastefit.sources.files import OwnFolder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_short_lived: ContextVar[list[OwnFolder]] = ContextVar("short_lived")
 
 
 @cache
@@ -44,6 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     if rows in _folders:
         return rows
     folder = _new_folder(rows.sparkSession, "table")
+    _short_lived.get([]).append(folder)
     rows.write.parquet(folder.path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     _folders[table] = folder
@@ -62,3 +67,15 @@ def advance(previous: DataFrame, following: DataFrame) -> DataFrame:
     table = materialize(following)
     discard(previous)
     return table
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Free what this thread materializes inside, so that a long-running job does not pile it up."""
+    token = _short_lived.set([])
+    try:
+        yield
+    finally:
+        for folder in _short_lived.get():
+            folder.remove()
+        _short_lived.reset(token)

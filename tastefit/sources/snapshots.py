@@ -13,11 +13,12 @@ writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +43,22 @@ class Snapshot:
     def path(self) -> str:
         return f"{self.folder}/{self.name}"
 
+    @property
+    def parts(self) -> list[str]:
+        """The names of the earlier snapshots that this one ``builds_on``, and then its own."""
+        return [*self.facts.get("builds_on", ()), self.name]
+
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(self.schemas[table])
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(table)).parquet(f"{self.path}/{table}")
+        return self.read(table, [self.name])
+
+    def read(self, table: str, parts: Iterable[str]) -> DataFrame:
+        """The rows that the named snapshots of this folder hold for one of this one's tables."""
+        reader = self.spark.read.schema(self.schema(table))
+        scans = (reader.parquet(f"{self.folder}/{part}/{table}") for part in parts)
+        return reduce(DataFrame.union, scans)
 
     def __contains__(self, table: str) -> bool:
         return table in self.schemas
@@ -68,8 +80,13 @@ def latest(spark: SparkSession, folder: str) -> Snapshot:
     return snapshot
 
 
-def publish(folder: str, tables: Mapping[str, DataFrame], **facts: Any) -> Snapshot:
-    """Write ``tables`` and the JSON-serializable ``facts`` as the next snapshot of ``folder``."""
+def publish(
+    folder: str, tables: Mapping[str, DataFrame], partitioned_by: str | None = None, **facts: Any
+) -> Snapshot:
+    """Write ``tables`` and the JSON-serializable ``facts`` as the next snapshot of ``folder``.
+
+    Tables that have the column ``partitioned_by`` get a subfolder for each of its values.
+    """
     spark = next(iter(tables.values())).sparkSession
     number = _last_number(spark, folder) + 1
     record = {
@@ -78,13 +95,27 @@ def publish(folder: str, tables: Mapping[str, DataFrame], **facts: Any) -> Snaps
         "facts": facts,
     }
     snapshot = Snapshot(spark, folder, number, **record)
-    concurrently(
-        *(partial(rows.write.parquet, f"{snapshot.path}/{table}") for table, rows in tables.items())
-    )
+
+    def write(table: str, rows: DataFrame) -> None:
+        partitions = [name for name in rows.columns if name == partitioned_by]
+        rows.write.parquet(f"{snapshot.path}/{table}", partitionBy=partitions)
+
+    concurrently(*(partial(write, table, rows) for table, rows in tables.items()))
     _commit(spark, folder, number).write_text(json.dumps(record))
     return snapshot
 
 
+def superseded(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the snapshots that the newest one no longer needs, unfinished ones included.
+
+    They may be deleted once no reader has them open. A snapshot being written is never among them.
+    """
+    head = latest(spark, folder)
+    named = (re.fullmatch(r"v(\d+)-\w+", name) for name in SharedPath(spark, folder).names())
+    older = sorted((int(n[1]), n[0]) for n in named if n and int(n[1]) <= head.number)
+    return [f"{folder}/{name}" for _, name in older if name not in head.parts]
+
+
 def _commit(spark: SparkSession, folder: str, number: int) -> SharedPath:
     return SharedPath(spark, f"{folder}/_commits/{number}.json")
 

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tastefit.sources.files import SharedPath
@@ -20,6 +21,9 @@ SCHEMAS = {
     "score_requests": "request_id bigint, user_id bigint, movie_id bigint, requested_at timestamp",
 }
 
+# Ten thousand years.
+ANY_AGE = "3652500d"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
@@ -39,8 +43,12 @@ def stream_table(
     if SharedPath(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = table_path(data_dir, f"{{{table}}}")
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[table]).parquet(path)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file; by default Spark skips those dated a week too early."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -67,6 +67,13 @@ def read_rating_files(spark: SparkSession, path: str, strict: bool = False) -> D
     return parsed
 
 
+def with_status(parsed: DataFrame) -> DataFrame:
+    """Mark parsed lines as ``loaded`` or ``quarantined``; only the latter keep their text."""
+    bad = F.isnotnull("problem")
+    status = F.when(bad, "quarantined").otherwise("loaded")
+    return parsed.withColumns({"raw_line": F.when(bad, F.col("raw_line")), "status": status})
+
+
 def good_ratings(parsed: DataFrame) -> DataFrame:
     """The typed ratings among parsed lines."""
     return parsed.where("problem IS NULL").drop("raw_line", "problem")

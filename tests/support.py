@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import time
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -53,7 +54,12 @@ def frame(spark, table, rows):
     return local_table(spark, padded, SCHEMAS[table])
 
 
-def add_file(data_dir, table, rows):
+def backdate(path, days):
+    then = time.time() - days * 86_400
+    os.utime(path, (then, then))
+
+
+def add_file(data_dir, table, rows, days_old=0):
     """Append one Parquet file to a table of a data folder."""
     fields = [field.split() for field in SCHEMAS[table].split(",")]
     schema = pa.schema([(name, ARROW_TYPES[data_type]) for name, data_type in fields])
@@ -62,6 +68,7 @@ def add_file(data_dir, table, rows):
     records = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     # Written under a hidden name first, so that a running stream never sees half a file.
     pq.write_table(records, folder / ".draft")
+    backdate(folder / ".draft", days_old)
     (folder / ".draft").rename(folder / f"part-{len(os.listdir(folder))}.parquet")
 
 
@@ -104,6 +111,21 @@ def _close(a, b, tolerance):
     return a == b
 
 
+def wide_cells(stored, name):
+    """``(user_id, movie_id, rating)`` for each cell in all blocks of a stored wide table."""
+    return [
+        (row.user_id, int(label[label.rindex("[") + 1 : -1]), rating)
+        for table in stored.schemas
+        if table.startswith(name)
+        for row in stored[table].collect()
+        for label, rating in list(row.asDict().items())[1:]
+    ]
+
+
+def schema_of(result):
+    return ", ".join(f"{name} {data_type}" for name, data_type in result.dtypes)
+
+
 def plan_of(result):
     """The physical plan as text; capturing what explain() prints would not be thread-safe."""
     return result._jdf.queryExecution().executedPlan().toString()

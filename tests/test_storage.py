@@ -9,8 +9,8 @@ import pytest
 from tastefit.sources import increments
 from tastefit.sources.files import SharedPath
 from tastefit.sources.increments import IncrementalTables, summed_by
-from tastefit.sources.scratch import CHECKPOINT_DIR, discard, materialize
-from tastefit.sources.snapshots import latest, publish
+from tastefit.sources.scratch import CHECKPOINT_DIR, discard, materialize, short_lived_tables
+from tastefit.sources.snapshots import latest, publish, superseded
 from tastefit.sources.tables import local_table
 from tests.support import assert_same_rows, settings, stopped_at_commit
 
@@ -67,5 +67,15 @@ def test_increments_add_up_through_folding_and_compaction(spark, tmp_path, monke
         store.add({"counts": local_table(spark, rows, "key bigint, n bigint")}, batch)
     assert_same_rows(store.read()["counts"], expected.items())
     assert len(latest(spark, str(tmp_path)).facts["builds_on"]) == 2
+    assert len(superseded(spark, str(tmp_path))) == 11 - 3
     assert_same_rows(spark.read.parquet(f"{store.compact().path}/counts"), expected.items())
     assert store.last_batch() == 10
+    assert len(superseded(spark, str(tmp_path))) == 11
+
+
+def test_short_lived_tables_are_freed_and_earlier_ones_stay(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_tables():
+        [path, *_] = materialize(materialize(lasting).limit(2)).inputFiles()
+        assert SharedPath(spark, path).exists()
+    assert not SharedPath(spark, path).exists() and lasting.count() == 3
