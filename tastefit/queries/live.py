@@ -9,55 +9,60 @@ from tastefit.queries import inputs
 from tastefit.sources.scratch import scratch_folder
 from tastefit.sources.tables import stream_table
 from tastefit.streaming.activity import ActiveUsers, LatestRatings, TrendingMovies
-from tastefit.streaming.monitoring import DailyErrors, LiveMovieEffects, RequestOutcomes
+from tastefit.streaming.delivery import StreamingJob
+from tastefit.streaming.monitoring import DailyErrors, LiveMovieEffects
+from tastefit.streaming.outcomes import RequestOutcomes
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "rating_feed")
 
 
-def _stored_model(spark: SparkSession, data_dir: str) -> EffectsModel:
-    return fit_and_store(inputs.ratings(spark, data_dir), scratch_folder(spark, "model"))
+def _stored_model(spark: SparkSession, data_dir: str, job: StreamingJob) -> EffectsModel:
+    return fit_and_store(inputs.ratings(spark, data_dir), f"{job.folder}/model")
 
 
-def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_ratings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each user's current rating of each movie according to the live feed."""
-    job = LatestRatings(spark, scratch_folder(spark, "latest-ratings"))
+    job = LatestRatings(spark, out or scratch_folder(spark, "latest-ratings"))
     job.start(_feed(spark, data_dir)).awaitTermination()
     return job.read()
 
 
-def stream_movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_movie_effects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The history's mean and regularized movie effects, kept current from the live feed."""
-    job = LiveMovieEffects(spark, scratch_folder(spark, "movie-effects"))
+    job = LiveMovieEffects(spark, out or scratch_folder(spark, "movie-effects"))
     job.start(_feed(spark, data_dir), inputs.ratings(spark, data_dir)).awaitTermination()
     return job.read()
 
 
-def stream_daily_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_rmse(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The error of the history's model on the live feed, per day of rating."""
-    job = DailyErrors(spark, scratch_folder(spark, "daily-errors"))
-    job.start(_feed(spark, data_dir), _stored_model(spark, data_dir)).awaitTermination()
+    job = DailyErrors(spark, out or scratch_folder(spark, "daily-errors"))
+    job.start(_feed(spark, data_dir), _stored_model(spark, data_dir, job)).awaitTermination()
     return job.read()
 
 
-def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_movies(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The five most-rated movies of every seven days on the live feed, keeping ties."""
-    job = TrendingMovies(spark, scratch_folder(spark, "trending"))
+    job = TrendingMovies(spark, out or scratch_folder(spark, "trending"))
     job.start(_feed(spark, data_dir)).awaitTermination()
     return job.read()
 
 
-def stream_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_active_users(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Users on the live feed with 100 ratings or more, and the event that got them there."""
-    job = ActiveUsers(spark, scratch_folder(spark, "active-users"))
+    job = ActiveUsers(spark, out or scratch_folder(spark, "active-users"))
     job.start(_feed(spark, data_dir), inputs.ratings(spark, data_dir)).awaitTermination()
     return job.read()
 
 
-def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_outcomes(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Live prediction requests beside the ratings that their users give within a week."""
-    job = RequestOutcomes(spark, scratch_folder(spark, "request-outcomes"))
+    job = RequestOutcomes(spark, out or scratch_folder(spark, "request-outcomes"))
     requests = stream_table(spark, data_dir, "score_requests")
-    job.start(_feed(spark, data_dir), requests, _stored_model(spark, data_dir)).awaitTermination()
+    model = _stored_model(spark, data_dir, job)
+    job.start(_feed(spark, data_dir), requests, model).awaitTermination()
     return job.read()

@@ -10,12 +10,12 @@ from tastefit.functions.dates import date_of_timestamp
 from tastefit.operators.activity import ACTIVE_RATINGS, MOST_RATED
 from tastefit.operators.ranking import first_per_group, leaders
 from tastefit.plans.upkeep import CurrentRatings
-from tastefit.sources.increments import IncrementalTables, summed_by
+from tastefit.sources.increments import summed_by
 from tastefit.sources.tables import local_table
-from tastefit.streaming.delivery import first_deliveries, into_store, start
+from tastefit.streaming.delivery import StreamingJob, first_deliveries
 
 
-class LatestRatings:
+class LatestRatings(StreamingJob):
     """Each user's current rating of each movie.
 
     The latest rating wins whatever the order of arrival, and a redelivery changes nothing, so
@@ -23,32 +23,29 @@ class LatestRatings:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = folder
         self.ratings = CurrentRatings(spark, f"{folder}/tables")
+        super().__init__(spark, folder, self.ratings.store.combiners)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start(into_store(feed, self.ratings.store, self.ratings.changes), self.folder, every)
+        return self.follow(feed, self.ratings.changes, every)
 
     def read(self) -> DataFrame:
         return self.ratings.read().drop("outcome")
 
 
-class TrendingMovies:
+class TrendingMovies(StreamingJob):
     """The most-rated movies of every span of consecutive days.
 
     Only counts per day and movie are stored, so a late event corrects one row, not one per span.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = folder
-        combiners = {"daily_counts": summed_by("day", "movie_id")}
-        self.store = IncrementalTables(spark, f"{folder}/tables", combiners)
+        super().__init__(spark, folder, {"daily_counts": summed_by("day", "movie_id")})
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         day = date_of_timestamp("logged_at").alias("day")
         counts = first_deliveries(feed).select(day, "movie_id", F.expr("1L AS n"))
-        writer = into_store(counts, self.store, lambda batch: {"daily_counts": batch})
-        return start(writer, self.folder, every)
+        return self.follow(counts, lambda batch: {"daily_counts": batch}, every)
 
     def read(self, days: int = 7, k: int = MOST_RATED) -> DataFrame:
         """``(first_day, movie_id, n, place)`` for the top ``k`` of each span, keeping ties."""
@@ -59,7 +56,7 @@ class TrendingMovies:
         return leaders(counts.agg(F.sum("n").alias("n")), k, by=["first_day"])
 
 
-class ActiveUsers:
+class ActiveUsers(StreamingJob):
     """Users on the feed who have reached ``min_ratings``, and the event that got them there.
 
     Besides a count and a sum, only a user's earliest ``min_ratings`` events are kept: a later one
@@ -67,13 +64,12 @@ class ActiveUsers:
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_ratings: int = ACTIVE_RATINGS) -> None:
-        self.folder = folder
         self.min_ratings = min_ratings
         combiners = {
             "totals": summed_by("user_id"),
             "earliest_events": lambda events: self._numbered(events).drop("place"),
         }
-        self.store = IncrementalTables(spark, f"{folder}/tables", combiners)
+        super().__init__(spark, folder, combiners)
 
     def start(
         self, feed: DataFrame, history: DataFrame, every: str | None = None
@@ -84,8 +80,7 @@ class ActiveUsers:
             schema = "user_id bigint, event_id bigint, logged_at timestamp"
             no_events = local_table(history.sparkSession, [], schema)
             self.store.add({"totals": totals, "earliest_events": no_events})
-        writer = into_store(first_deliveries(feed), self.store, self._increment)
-        return start(writer, self.folder, every)
+        return self.follow(first_deliveries(feed), self._increment, every)
 
     def read(self) -> DataFrame:
         """``(user_id, n, mean_rating, activating_event, activated_at)``."""

@@ -6,19 +6,24 @@ same folder resumes it. No watermark is set anywhere, because no event may be dr
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastefit.operators.cleaning import usable
-from tastefit.session import ship_with_tasks
-from tastefit.sources.increments import NO_BATCH, IncrementalTables
+from tastefit.session import STATE_ON_DISK, prefer, ship_with_tasks
+from tastefit.sources.files import SharedPath
+from tastefit.sources.increments import NO_BATCH, Combiner, IncrementalTables
+from tastefit.sources.scratch import short_lived_tables
 
 ship_with_tasks(__name__)
 
+STREAM_ID = "_stream_id"
+
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """The usable events of a stream, each once however often and however late it is delivered.
@@ -34,30 +39,65 @@ def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
 
 
-def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
+) -> StreamingQuery:
     """Start a job: with a batch ``every`` so often, or else until it has caught up."""
+    _tie_tables_to_checkpoint(spark, folder)
+    prefer(spark, STATE_ON_DISK)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
-def into_store(
-    stream: DataFrame,
-    store: IncrementalTables,
-    increment: Callable[[DataFrame], Mapping[str, DataFrame]],
-) -> DataStreamWriter:
-    """A writer that adds the ``increment`` of each micro-batch to ``store`` exactly once."""
-
-    def add(batch: DataFrame, number: int) -> None:
-        stored = store.last_batch()
-        if number < stored:
-            raise RuntimeError(f"{store.folder} is ahead of the checkpoint it was written with")
-        batch.persist()
-        try:
-            # Reading the batch in full is what commits the stream's state, also on a replay.
-            has_rows = batch.count() > 0
-            if number > stored and (has_rows or stored == NO_BATCH):
-                store.add(increment(batch), number)
-        finally:
-            batch.unpersist()
-
-    return stream.writeStream.foreachBatch(add)
+def _tie_tables_to_checkpoint(spark: SparkSession, folder: str) -> None:
+    """Give both the same id on the first start, and refuse to go on with only one of them.
+
+    Another checkpoint numbers its batches anew, and the tables would take them for replays.
+    """
+    marks = [SharedPath(spark, f"{folder}/{part}/{STREAM_ID}") for part in ("checkpoint", "tables")]
+    of_checkpoint, of_tables = (mark.read_text() if mark.exists() else None for mark in marks)
+    has_begun = of_tables or SharedPath(spark, f"{folder}/checkpoint/offsets").exists()
+    if has_begun and of_checkpoint != of_tables:
+        raise RuntimeError(f"the tables in {folder} were not written with the checkpoint there")
+    stream_id = of_checkpoint or uuid.uuid4().hex
+    for mark in marks:
+        if not mark.exists():
+            mark.write_text(stream_id)
+
+
+class StreamingJob:
+    """A job that keeps incremental tables, with the given ``combiners``, in its folder."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        combiners: Mapping[str, Combiner],
+        partitioned_by: str | None = None,
+    ) -> None:
+        self.folder = folder
+        self.store = IncrementalTables(spark, f"{folder}/tables", combiners, partitioned_by)
+
+    def follow(
+        self,
+        stream: DataFrame,
+        increment: Callable[[DataFrame], Mapping[str, DataFrame]],
+        every: str | None,
+    ) -> StreamingQuery:
+        """Add the ``increment`` of each micro-batch to the tables exactly once."""
+
+        def add(batch: DataFrame, number: int) -> None:
+            stored = self.store.last_batch()
+            if number < stored:
+                raise RuntimeError(f"the tables in {self.folder} are ahead of the checkpoint")
+            batch.persist()
+            try:
+                # Reading the batch in full is what commits the stream's state, also on a replay.
+                has_rows = batch.count() > 0
+                if number > stored and (has_rows or stored == NO_BATCH):
+                    with short_lived_tables():
+                        self.store.add(increment(batch), number)
+            finally:
+                batch.unpersist()
+
+        return start(stream.sparkSession, stream.writeStream.foreachBatch(add), self.folder, every)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastefit.operators.cleaning import RATING_COLUMNS
-from tastefit.sources.tables import SCHEMAS
-from tastefit.sources.text import LINE_SCHEMA, parse_rating_lines
+from tastefit.sources.tables import SCHEMAS, file_stream
+from tastefit.sources.text import LINE_SCHEMA, parse_rating_lines, with_status
 from tastefit.streaming.delivery import start
 
 STORED_SCHEMA = (
@@ -23,7 +23,7 @@ def landing_lines(
 
     With ``in_parts``, each export lands as a folder ``file_name=<name>`` of several part files.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch)
     if in_parts:
         return reader.schema(f"{LINE_SCHEMA}, file_name string").text(landing)
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
@@ -35,15 +35,9 @@ def load_rating_lines(lines: DataFrame, folder: str, every: str | None = None) -
 
     Both are partitions of one file sink, so a line is parsed once and the two commit together.
     """
-    bad = F.isnotnull("problem")
-    checked = parse_rating_lines(lines).withColumns(
-        {
-            "raw_line": F.when(bad, F.col("raw_line")),
-            "status": F.when(bad, "quarantined").otherwise("loaded"),
-        }
-    )
+    checked = with_status(parse_rating_lines(lines))
     sink = checked.writeStream.format("parquet").partitionBy("status")
-    return start(sink.option("path", f"{folder}/tables"), folder, every)
+    return start(lines.sparkSession, sink.option("path", f"{folder}/tables"), folder, every)
 
 
 def _stored_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Live views of the effects model: movie effects, daily error and the outcomes of requests."""
+"""Live views of the effects model: its movie effects and its daily error."""
 
 from __future__ import annotations
 
@@ -6,21 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastefit.functions.dates import (
-    MICROS_PER_HOUR,
-    date_of_seconds,
-    date_of_timestamp,
-    period_number,
-)
+from tastefit.functions.dates import date_of_seconds, date_of_timestamp
 from tastefit.functions.numbers import root_mean
 from tastefit.models.effects import DEFAULT_LAMBDA, EffectsModel, MovieSums
 from tastefit.operators.cleaning import PAIR
-from tastefit.sources.increments import IncrementalTables, summed_by
+from tastefit.sources.increments import summed_by
 from tastefit.sources.scratch import materialize
-from tastefit.streaming.delivery import first_deliveries, into_store, start
+from tastefit.streaming.delivery import StreamingJob, first_deliveries
 
 
-class LiveMovieEffects:
+class LiveMovieEffects(StreamingJob):
     """The global mean and regularized movie effects over the history and the feed.
 
     Every event moves the mean and with it every effect. So only counts and sums are stored, for
@@ -28,8 +23,7 @@ class LiveMovieEffects:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = folder
-        self.store = IncrementalTables(spark, f"{folder}/tables", {"totals": summed_by("movie_id")})
+        super().__init__(spark, folder, {"totals": summed_by("movie_id")})
 
     def start(
         self, feed: DataFrame, history: DataFrame, every: str | None = None
@@ -37,8 +31,7 @@ class LiveMovieEffects:
         """Follow ``feed``; the usable ratings in ``history`` are counted on the first start."""
         if not self.store.exists():
             self.store.add(self._increment(history, streamed=False))
-        writer = into_store(first_deliveries(feed), self.store, self._increment)
-        return start(writer, self.folder, every)
+        return self.follow(first_deliveries(feed), self._increment, every)
 
     def read(self, lam: float = DEFAULT_LAMBDA) -> DataFrame:
         """``(movie_id, n_i, n_streamed, b_i, mu)`` as of the last finished batch."""
@@ -51,12 +44,11 @@ class LiveMovieEffects:
         return {"totals": ratings.selectExpr("movie_id", *counted)}
 
 
-class DailyErrors:
+class DailyErrors(StreamingJob):
     """A fixed model's error and its number of unpredictable ratings, per day of rating."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = folder
-        self.store = IncrementalTables(spark, f"{folder}/tables", {"days": summed_by("rating_day")})
+        super().__init__(spark, folder, {"days": summed_by("rating_day")})
 
     def start(
         self, feed: DataFrame, model: EffectsModel, every: str | None = None
@@ -73,58 +65,9 @@ class DailyErrors:
             )
             return {"days": scored}
 
-        return start(into_store(events, self.store, increment), self.folder, every)
+        return self.follow(events, increment, every)
 
     def read(self) -> DataFrame:
         """``(rating_day, n_events, n_scored, rmse)``; late events have corrected their days."""
         error = root_mean(F.col("squares"), F.col("n_scored"))
         return self.store.read()["days"].withColumn("rmse", error).drop("squares")
-
-
-class RequestOutcomes:
-    """Each prediction request with the ratings that its user gives the movie soon after."""
-
-    def __init__(self, spark: SparkSession, folder: str, hours: int = 168, spread: int = 2) -> None:
-        """``hours`` and ``spread`` shape the stream's state and must not change between starts."""
-        self.folder = folder
-        self.horizon = hours * MICROS_PER_HOUR
-        self.spread = spread
-        self.store = IncrementalTables(spark, f"{folder}/tables", {"outcomes": lambda rows: rows})
-
-    def start(
-        self, feed: DataFrame, requests: DataFrame, model: EffectsModel, every: str | None = None
-    ) -> StreamingQuery:
-        def increment(matches: DataFrame) -> dict[str, DataFrame]:
-            scored = model.predict_batch(matches)
-            return {"outcomes": scored.select("request_id", "event_id", *PAIR, "pred", "rating")}
-
-        matches = self._match(requests, first_deliveries(feed))
-        return start(into_store(matches, self.store, increment), self.folder, every)
-
-    def read(self) -> DataFrame:
-        return self.store.read()["outcomes"]
-
-    def _match(self, requests: DataFrame, events: DataFrame) -> DataFrame:
-        """Join the two streams on the pair, with two additions to the key for a very busy pair.
-
-        The ``period`` keeps an event from being compared with requests that are too old to match.
-        A grid of ``spread`` by ``spread`` cells, in which a request fills a row and an event a
-        column, shares the pair among tasks while any two still meet in exactly one cell.
-        """
-        every_lane = F.expr(f"explode(sequence(0L, {self.spread - 1}))")
-        first_period = period_number(F.col("asked"), self.horizon)
-        asked = (
-            requests.dropna(subset=PAIR)
-            .selectExpr(*PAIR, "request_id", "unix_micros(requested_at) AS asked")
-            .withColumn("period", F.explode(F.array(first_period, first_period + 1)))
-            .withColumn("grid_row", F.expr(f"pmod(xxhash64(request_id), {self.spread})"))
-            .withColumn("grid_column", every_lane)
-        )
-        rated = (
-            events.selectExpr(*PAIR, "event_id", "rating", "unix_micros(logged_at) AS logged")
-            .withColumn("period", period_number(F.col("logged"), self.horizon))
-            .withColumn("grid_row", every_lane)
-            .withColumn("grid_column", F.expr(f"pmod(xxhash64(event_id), {self.spread})"))
-        )
-        candidates = asked.join(rated, [*PAIR, "period", "grid_row", "grid_column"])
-        return candidates.where(f"logged - asked BETWEEN 0 AND {self.horizon}")

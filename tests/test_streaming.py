@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import shutil
+from datetime import timedelta
+
 import pytest
 
 from tastefit.models.effects import EffectsModel
 from tastefit.queries import inputs, live_sql
+from tastefit.session import STATE_ON_DISK
 from tastefit.sources.tables import stream_table
 from tastefit.streaming import ingest
 from tastefit.streaming.activity import ActiveUsers, LatestRatings, TrendingMovies
-from tastefit.streaming.monitoring import DailyErrors, LiveMovieEffects, RequestOutcomes
-from tests.samples import odd_feed, odd_ratings, odd_requests
+from tastefit.streaming.monitoring import DailyErrors, LiveMovieEffects
+from tastefit.streaming.outcomes import RequestOutcomes
+from tests.samples import FEED_START, odd_feed, odd_ratings, odd_requests
 from tests.support import (
     add_file,
     assert_same_rows,
+    backdate,
     run_sql,
     settings,
     stopped_at_commit,
@@ -40,15 +46,17 @@ def few_state_partitions(spark):
         ),
     ],
 )
-def test_stops_and_redeliveries_change_nothing(spark, tmp_path, job_class, needs, statement):
+def test_stops_redeliveries_and_old_files_change_nothing(
+    spark, tmp_path, job_class, needs, statement
+):
     data, events, requests = str(tmp_path), odd_feed(), odd_requests()
     add_file(data, "ratings", odd_ratings())
     history = inputs.ratings(spark, data)
     model = EffectsModel.fit(history) if "model" in needs else None
 
     def deliver(part):
-        add_file(data, "rating_feed", events[part::3] + events[:10])
-        add_file(data, "score_requests", requests[2 - part :: 3])
+        add_file(data, "rating_feed", events[part::3] + events[:10], days_old=365 * part)
+        add_file(data, "score_requests", requests[2 - part :: 3], days_old=365 * part)
 
     def catch_up():
         job = job_class(spark, f"{data}/job")
@@ -70,17 +78,66 @@ def test_stops_and_redeliveries_change_nothing(spark, tmp_path, job_class, needs
     assert_same_rows(catch_up(), expected)
 
 
-def test_a_lost_checkpoint_is_refused_rather_than_skipping_events(spark, tmp_path):
+@pytest.mark.parametrize("lost", ["checkpoint", "tables"])
+@pytest.mark.parametrize("source", ["feed", "files"])
+def test_half_a_job_is_refused_rather_than_skipping_events(spark, tmp_path, source, lost):
+    add_file(tmp_path, "rating_feed", odd_feed())
+    write_lines(tmp_path / "landing/a.dat", ["1::1::4::10"])
+
+    def start():
+        if source == "files":
+            lines = ingest.landing_lines(spark, f"{tmp_path}/landing")
+            return ingest.load_rating_lines(lines, f"{tmp_path}/job")
+        feed = stream_table(spark, str(tmp_path), "rating_feed")
+        return LatestRatings(spark, f"{tmp_path}/job").start(feed)
+
+    start().awaitTermination()
+    (tmp_path / "job" / lost).rename(tmp_path / "misplaced")
+    with pytest.raises(RuntimeError, match="not written with the checkpoint"):
+        start()
+
+
+def test_a_checkpoint_from_an_old_backup_is_refused(spark, tmp_path):
     for part in range(2):
         add_file(tmp_path, "rating_feed", odd_feed()[part::2])
     feed = stream_table(spark, str(tmp_path), "rating_feed", files_per_batch=1)
     job = LatestRatings(spark, f"{tmp_path}/job")
     job.start(feed).awaitTermination()
-    (tmp_path / "job/checkpoint").rename(tmp_path / "misplaced")
+    (tmp_path / "job/checkpoint").rename(tmp_path / "newer")
+    before_any_batch = shutil.ignore_patterns("offsets", "commits", "sources")
+    shutil.copytree(tmp_path / "newer", tmp_path / "job/checkpoint", ignore=before_any_batch)
     with pytest.raises(Exception, match="ahead of the checkpoint"):
         job.start(feed).awaitTermination()
 
 
+def test_state_goes_to_disk_in_a_session_that_has_not_chosen(spark, tmp_path):
+    add_file(tmp_path, "rating_feed", odd_feed())
+    with settings(spark, STATE_ON_DISK):
+        for key in STATE_ON_DISK:
+            spark.conf.unset(key)
+        feed = stream_table(spark, str(tmp_path), "rating_feed")
+        running = TrendingMovies(spark, f"{tmp_path}/job").start(feed)
+        running.awaitTermination()
+    assert "rocksdbPutCount" in running.lastProgress.stateOperators[0].customMetrics
+
+
+def test_a_busy_pair_is_matched_in_full_and_everything_is_stored_once(spark, tmp_path, scaled_out):
+    data, job = str(tmp_path), RequestOutcomes(spark, f"{tmp_path}/job")
+    times = [FEED_START + timedelta(hours=5 * k) for k in range(80)]
+    events = [(k, 35, 0 if k % 8 else k, 4.0, 1, at) for k, at in enumerate(times)]
+    requests = [(k, 35, 0 if k % 8 else k, at) for k, at in enumerate(times)]
+    add_file(data, "ratings", odd_ratings())
+    for half in range(2):
+        add_file(data, "rating_feed", events[half::2] + events[:9])
+        add_file(data, "score_requests", requests[1 - half :: 2])
+    feed, asked = (stream_table(spark, data, name, 1) for name in ("rating_feed", "score_requests"))
+    running = job.start(feed, asked, EffectsModel.fit(inputs.ratings(spark, data)))
+    running.awaitTermination()
+    assert_same_rows(job.read(), run_sql(data, live_sql.STREAM_REQUEST_OUTCOMES))
+    assert job.store.increments("requests").count() == job.store.increments("events").count() == 80
+    assert not running.lastProgress.stateOperators
+
+
 def test_effects_can_be_read_while_the_stream_runs(spark, tmp_path):
     data, events = str(tmp_path), odd_feed()
     add_file(data, "ratings", odd_ratings())
@@ -110,7 +167,7 @@ def test_each_landed_line_is_loaded_once_although_a_batch_is_replayed(spark, tmp
     # A stop between the sink's commit and the checkpoint's leaves the latter missing.
     for commit in (tmp_path / "job/checkpoint/commits").iterdir():
         commit.unlink()
-    write_lines(tmp_path / "landing/b +%20é.dat", ["1::x::1::1"])
+    backdate(write_lines(tmp_path / "landing/b +%20é.dat", ["1::x::1::1"]), days=365)
     catch_up()
 
     report = [("a.dat", 3, 1, 3.0, 10), ("b +%20é.dat", 0, 1, None, None)]
