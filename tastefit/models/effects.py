@@ -12,6 +12,7 @@ means. Predictions are never clipped to the rating scale. All inputs are usable
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastefit.functions.numbers import double
-from tastefit.operators.joins import fits_broadcast, lookup
+from tastefit.operators.joins import fits_broadcast, lookup, lookup_by_popularity
 from tastefit.sources.scratch import materialize
 from tastefit.sources.snapshots import Snapshot, latest, publish
 
@@ -70,8 +71,8 @@ class MovieSums:
         self, rows: DataFrame, *columns: str, lam: float = 0.0, clustered_by: str | None = None
     ) -> DataFrame:
         """Add ``mu`` and the chosen columns of :meth:`effects`, null for an unseen movie."""
-        table = self.effects(lam).select("movie_id", *columns)
-        joined = lookup(rows, table, "movie_id", rows=self.n_movies, clustered_by=clustered_by)
+        table = self.effects(lam).selectExpr("movie_id", *columns, "n_i AS popularity")
+        joined = lookup_by_popularity(rows, table, "movie_id", self.n_movies, clustered_by)
         return joined.withColumn("mu", double(self.mu))
 
 
@@ -150,10 +151,13 @@ class EffectsModel:
         users = self.users.selectExpr("'user'", "user_id", "n_u", "b_u")
         return movies.union(users).toDF("kind", "entity_id", "n", "effect")
 
-    def save(self, folder: str, **extra_tables: DataFrame) -> Snapshot:
+    def save(
+        self, folder: str, facts: Mapping | None = None, **extra_tables: DataFrame
+    ) -> Snapshot:
         """Store the model as one snapshot, so that no reader sees parts of two models."""
         tables = {"movies": self.movies, "users": self.users, **extra_tables}
-        return publish(folder, tables, mu=self.mu, lam=self.lam, n_movies=self.sums.n_movies)
+        own = {"mu": self.mu, "lam": self.lam, "n_movies": self.sums.n_movies}
+        return publish(folder, tables, **own, **(facts or {}))
 
     @classmethod
     def stored_in(cls, snapshot: Snapshot) -> EffectsModel:
@@ -178,9 +182,10 @@ def fit_and_store(
     folder: str,
     lam: float = DEFAULT_LAMBDA,
     sums: MovieSums | None = None,
+    facts: Mapping | None = None,
     **extra_tables: DataFrame,
 ) -> EffectsModel:
     """Fit a model straight into ``folder`` and return the stored copy."""
     sums = sums or MovieSums.of(ratings)
     model = EffectsModel(float(lam), sums, user_effects(ratings, sums, lam))
-    return EffectsModel.stored_in(model.save(folder, **extra_tables))
+    return EffectsModel.stored_in(model.save(folder, facts, **extra_tables))

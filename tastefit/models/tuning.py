@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastefit.functions.hashing import DEFAULT_SEED, leading_digits, seeded_md5
-from tastefit.functions.numbers import comparable, root_mean
+from tastefit.functions.numbers import comparable, double, root_mean
 from tastefit.models.effects import MovieSums
 from tastefit.operators.cleaning import PAIR
-from tastefit.operators.joins import lookup
+from tastefit.operators.joins import lookup, lookup_by_popularity
 from tastefit.operators.partitioning import cluster_by
 from tastefit.sources.scratch import materialize
 
@@ -32,12 +32,16 @@ from tastefit.sources.scratch import materialize
 LAMBDA_GRID = tuple(halves / 2 for halves in range(21))
 
 
-def residual_sums(rows: DataFrame, lambdas: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+def residual_sums(
+    rows: DataFrame, lambdas: Sequence[float], by: Sequence[str] = (), fallback: bool = False
+) -> DataFrame:
     """The sums of the module's formula, per scorable user and ``lam``.
 
     ``rows`` has ``user_id``, ``held``, the ``centred`` rating and the movie's ``s`` and ``n_i``
     on the fitting rows, and is best clustered by user. ``by`` tells independent trials apart.
+    With ``fallback``, an unseen user or movie is scored as if one rating had given it effect 0.
     """
+    rows = rows.fillna({"n_i": 1, "s": 0.0}) if fallback else rows
     weights = "IF(held, 0D, 1D) AS fit_weight", "IF(held, 1D, 0D) AS held_weight"
     residuals, sums, points = [], [], []
     for j, lam in enumerate(_checked(lambdas)):
@@ -51,7 +55,7 @@ def residual_sums(rows: DataFrame, lambdas: Sequence[float], by: Sequence[str] =
         points.append(f"{lam}D, fit_sum{j}, held_sum{j}, held_squares{j}")
     by_lam = f"stack({len(points)}, {', '.join(points)}) AS (lam, fit_sum, held_sum, held_squares)"
     totals = {
-        "n_fit": "count_if(NOT held)",
+        "n_fit": f"greatest(count_if(NOT held), {int(fallback)})",
         "n_held": "count_if(held)",
         "centred_squares": "sum(centred * centred * held_weight)",
     }
@@ -79,15 +83,56 @@ def scores() -> list[Column]:
 
 
 def error_curves(
-    trial: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID, sums: MovieSums | None = None
+    trial: DataFrame,
+    lambdas: Sequence[float] = LAMBDA_GRID,
+    sums: MovieSums | None = None,
+    fallback: bool = False,
 ) -> DataFrame:
     """Per ``lam``: ``n_scored`` and the errors of three models.
 
     ``mean_rmse`` is for ``mu`` alone, ``movie_rmse`` for ``mu + b_i`` and ``rmse`` for
-    ``mu + b_i + b_u``. Pass the ``sums`` of the fitting rows if they are at hand.
+    ``mu + b_i + b_u``. Pass the ``sums`` of the fitting rows if they are at hand. With
+    ``fallback``, cold rows are scored as well, with 0 for each unseen effect.
+    """
+    rows = _with_movie_sums(trial, sums).where("mu IS NOT NULL")
+    return _per_grid_point(residual_sums(rows, lambdas, (), fallback), lam=lambdas).agg(*scores())
+
+
+def nested_error_curves(
+    dev_trial: DataFrame, validation: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID
+) -> DataFrame:
+    """The :func:`error_curves` of a trial, and of a fit on all its rows scored on ``validation``.
+
+    ``eval_set`` tells them apart as ``test`` and ``validation``. They share one table of movie
+    sums, one join and one aggregation by user.
     """
-    per_user = residual_sums(_with_movie_sums(trial, sums), lambdas)
-    return _per_grid_point(per_user, lam=lambdas).agg(*scores())
+    totals = materialize(
+        dev_trial.groupBy("movie_id").agg(
+            F.expr("count_if(NOT held) AS n_train"),
+            F.expr("sum(IF(held, 0, rating)) AS train_total"),
+            F.expr("count(*) AS n_dev"),
+            F.expr("sum(rating) AS dev_total"),
+        )
+    )
+    train_mu, dev_mu, n_movies = totals.selectExpr(
+        "try_divide(sum(train_total), sum(n_train))", "sum(dev_total) / sum(n_dev)", "count(*)"
+    ).first()
+    rows = dev_trial.select(*PAIR, "rating", "held")
+    rows = rows.union(validation.select(*PAIR, "rating", F.lit(None)))
+    popular = totals.selectExpr("*", "n_dev AS popularity")
+    in_both_trials = """stack(2, true, held, n_train, train_total,
+        false, held IS NULL, n_dev, dev_total) AS (on_test, held, n_i, total)"""
+    trials = (
+        lookup_by_popularity(rows, popular, "movie_id", n_movies, clustered_by="user_id")
+        .selectExpr("user_id", "rating", in_both_trials)
+        .where("held IS NOT NULL")
+        .withColumns(centred_on(F.when(F.col("on_test"), double(train_mu)).otherwise(dev_mu)))
+    )
+    per_user = residual_sums(trials, lambdas, by=["on_test"]).selectExpr(
+        "IF(on_test, 'test', 'validation') AS eval_set", "* EXCEPT (on_test)"
+    )
+    eval_sets = F.explode(F.lit(["test", "validation"]))
+    return _per_grid_point(per_user, eval_set=eval_sets, lam=lambdas).agg(*scores())
 
 
 def two_way_errors(trial: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID) -> DataFrame:
@@ -192,11 +237,11 @@ def _with_movie_sums(trial: DataFrame, sums: MovieSums | None = None) -> DataFra
     return rows.selectExpr("*", "rating - mu AS centred")
 
 
-def _per_grid_point(rows: DataFrame, **axes: Sequence[float]) -> GroupedData:
+def _per_grid_point(rows: DataFrame, **axes: Sequence[float] | Column) -> GroupedData:
     """Group by the grid, with a row of nulls at each point so that none goes missing."""
     grid = rows.sparkSession.range(1, numPartitions=1)
-    for name, lambdas in axes.items():
-        grid = grid.withColumn(name, _each(lambdas))
+    for name, values in axes.items():
+        grid = grid.withColumn(name, values if isinstance(values, Column) else _each(values))
     return rows.unionByName(grid.drop("id"), allowMissingColumns=True).groupBy(*axes)
 
 

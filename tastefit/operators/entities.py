@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,9 @@ KEY_OF_KIND = {"movie": "movie_id", "user": "user_id"}
 
 def per_entity(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per movie and per user: ``kind``, ``entity_id`` and the aggregates of its rows."""
-    movies, users = (
-        rows.groupBy(F.col(key).alias("entity_id")).agg(F.lit(kind).alias("kind"), *aggregates)
-        for kind, key in KEY_OF_KIND.items()
-    )
-    return movies.unionByName(users)
+    both = rows.selectExpr("*", "stack(2, movie_id, false, user_id, true) AS (entity_id, is_user)")
+    kind = F.expr("IF(is_user, 'user', 'movie') AS kind")
+    return both.groupBy("entity_id", "is_user").agg(kind, *aggregates).drop("is_user")
 
 
 def ids_of_kind(entities: DataFrame, kind: str) -> DataFrame:
@@ -35,13 +35,14 @@ def mark_members(rows: DataFrame, entities: DataFrame, at_most: int | None = Non
     """Add ``has_movie`` and ``has_user``: true if ``entities`` holds the row's id, else null.
 
     ``at_most`` is a known limit on the entities of either kind. If that already proves them small
-    enough to broadcast, they need not be stored and counted first.
+    enough to broadcast, they need not be counted first.
     """
-    if at_most is not None and fits_broadcast(rows.sparkSession, at_most, columns=2):
-        sizes = dict.fromkeys(KEY_OF_KIND, at_most)
-    else:
-        entities = materialize(entities)
-        sizes = count_by_kind(entities)
+    entities, fits = materialize(entities), partial(fits_broadcast, rows.sparkSession, columns=2)
+    proven = at_most is not None and fits(at_most)
+    sizes = dict.fromkeys(KEY_OF_KIND, at_most) if proven else count_by_kind(entities)
+    if not fits(max(sizes.values())):
+        # Each shuffle join first samples the rows.
+        rows = materialize(rows)
     marked = rows
     for kind, key in KEY_OF_KIND.items():
         members = ids_of_kind(entities, kind).withColumn(f"has_{kind}", F.lit(True))

@@ -27,7 +27,7 @@ from tastefit.functions.hashing import DEFAULT_SEED, leading_digits, seeded_md5
 from tastefit.operators.cleaning import PAIR
 from tastefit.operators.entities import mark_members, per_entity
 from tastefit.operators.partitioning import cluster_by
-from tastefit.operators.stratified import LOT_DIGITS, Strata, draw_by_lot
+from tastefit.operators.stratified import LOT_DIGITS, Strata, counts_by_rating, draw_by_lot
 from tastefit.session import concurrently
 from tastefit.sources.scratch import materialize
 from tastefit.sources.snapshots import Snapshot
@@ -59,7 +59,7 @@ class Draw:
     """
 
     trial: DataFrame
-    n_held: int
+    n_held: int | None = None
 
     @property
     def unheld(self) -> DataFrame:
@@ -120,6 +120,12 @@ class RatingSets:
         parts = (getattr(self, name).withColumn("subset", F.lit(name)) for name in SUBSET_TABLES)
         return reduce(DataFrame.unionByName, parts)
 
+    def draws(self) -> tuple[CheckedDraw, Draw]:
+        """As :func:`draw_both`, except that the rows returned to dev count as never held."""
+        validation = self.validation.withColumn("unseen", F.lit(None).cast("string"))
+        held = self.test.unionByName(self.dropped)
+        return CheckedDraw(self.dev, validation), Draw(as_trial(self.train, held))
+
     def tables(self) -> dict[str, DataFrame]:
         """The sets laid out for storage, so that each can be read alone and none is duplicated."""
         return {table: getattr(self, subset) for subset, table in SUBSET_TABLES.items()}
@@ -134,7 +140,8 @@ def draw_validation(
     ratings: DataFrame, share: float = VALIDATION_SHARE, seed: int = DEFAULT_SEED
 ) -> CheckedDraw:
     """The first draw on usable ratings: ``warm`` is the validation set and ``restored`` is dev."""
-    return _first_draw(ratings, share, seed, ["validation"])
+    rows, _, strata = _with_lots(ratings, seed, ["validation"])
+    return _draw(rows, strata, share, seed, "validation").checked()
 
 
 def draw_both(
@@ -144,9 +151,11 @@ def draw_both(
     seed: int = DEFAULT_SEED,
 ) -> tuple[CheckedDraw, Draw]:
     """The validation draw on usable ratings, and the test draw on what it leaves."""
-    first = _first_draw(ratings, validation_share, seed, ["validation", "test"])
-    dev = first.restored
-    second = _draw(dev, Strata.of(dev), test_share, seed, "test")
+    rows, counts, strata = _with_lots(ratings, seed, ["validation", "test"])
+    first = _draw(rows, strata, validation_share, seed, "validation").checked()
+    changes = counts.union(first.warm.select("rating", F.lit(-1)))
+    dev_counts = changes.groupBy("rating").agg(F.sum("n").alias("n")).where("n > 0")
+    second = _draw(first.restored, Strata.from_counts(dev_counts), test_share, seed, "test")
     return CheckedDraw(first.unheld.drop("test_lot"), first.held.drop("test_lot")), second
 
 
@@ -183,17 +192,23 @@ def split_balance(sets: RatingSets) -> DataFrame:
     )
 
 
-def _first_draw(ratings: DataFrame, share: float, seed: int, draws: list[str]) -> CheckedDraw:
-    """Store the ratings with a lot for each of ``draws``, and make the validation draw."""
+def _with_lots(
+    ratings: DataFrame, seed: int, draws: list[str]
+) -> tuple[DataFrame, DataFrame, Strata]:
+    """The ratings stored with a lot for each of ``draws``, their counts by rating, and strata."""
     lots = {
         f"{draw}_lot": leading_digits(seeded_md5(seed, draw, *PAIR), LOT_DIGITS).cast("int")
         for draw in draws
     }
-    rows, strata = concurrently(
-        lambda: materialize(cluster_by(ratings, "user_id").withColumns(lots)),
-        lambda: Strata.of(ratings),
+
+    def histogram() -> tuple[DataFrame, Strata]:
+        counts = materialize(counts_by_rating(ratings))
+        return counts, Strata.from_counts(counts)
+
+    rows, described = concurrently(
+        lambda: materialize(cluster_by(ratings, "user_id").withColumns(lots)), histogram
     )
-    return _draw(rows, strata, share, seed, "validation").checked()
+    return rows, *described
 
 
 def _draw(rows: DataFrame, strata: Strata, share: float, seed: int, draw: str) -> Draw:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tastefit.functions.hashing import DEFAULT_SEED
 from tastefit.operators.partitioning import number_copies
-from tastefit.operators.ranking import Order, running_totals
-from tastefit.session import concurrently
+from tastefit.operators.ranking import Order, first_rows, running_totals
+from tastefit.session import concurrently, rows_per_task
 from tastefit.sources.scratch import materialize
 
 LOT_DIGITS = 7
@@ -42,7 +42,12 @@ class Strata(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame) -> Strata:
-        steps = _cumulative_counts(rows)
+        return cls.from_counts(counts_by_rating(rows))
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> Strata:
+        """The strata of rows whose :func:`counts_by_rating` are known."""
+        steps = _cumulative_counts(counts)
         if not steps:
             return cls([], [])
         values, reached = zip(*steps)
@@ -79,6 +84,11 @@ class Cutoff(NamedTuple):
     tied: int = 0
 
 
+def counts_by_rating(rows: DataFrame) -> DataFrame:
+    """The number ``n`` of rows with each ``rating``."""
+    return rows.groupBy("rating").agg(F.expr("count(*) AS n"))
+
+
 def stratified_split(ratings: DataFrame, share: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``stratum`` and ``held``, giving every row, even an exact copy, a chance of its own."""
     numbered, strata = concurrently(lambda: number_copies(ratings), lambda: Strata.of(ratings))
@@ -105,20 +115,26 @@ def draw_by_lot(rows: DataFrame, strata: Strata, share: float, tie_order: Order)
             last_held[stratum], numbered = numbered + cutoff.extra, numbered + cutoff.tied
     if last_held:
         tied = F.col("stratum").isin(*last_held) & F.expr(f"lot = {cutoff_lot}")
-        ranked = running_totals(rows.where(tied), ["stratum", *tie_order], _place=F.lit(1))
+        ranked = _numbered(rows.where(tied), numbered, ["stratum", *tie_order])
         decided = ranked.withColumn("held", F.expr(f"_place <= {strata.pick(last_held)}"))
         drawn = drawn.where(~tied).unionByName(materialize(decided.drop("_place")))
     return drawn.drop("lot")
 
 
-def _cumulative_counts(rows: DataFrame) -> list[tuple[float, int]]:
+def _numbered(rows: DataFrame, count: int, order: Order) -> DataFrame:
+    """Add ``_place`` to ``count`` rows: nearly always a handful, but possibly most of the table."""
+    if count > rows_per_task(rows.sparkSession):
+        return running_totals(materialize(rows), order, _place=F.lit(1))
+    return first_rows(rows, order, count).withColumnRenamed("place", "_place")
+
+
+def _cumulative_counts(counts: DataFrame) -> list[tuple[float, int]]:
     """Ascending ``(rating, rows up to it)`` that include the extremes and the quartiles' ranks."""
-    counts = rows.groupBy("rating").agg(F.expr("count(*) AS n"))
     lowest = counts.orderBy("rating").take(BUCKETS + 1)
     if len(lowest) <= BUCKETS:
         return list(zip((row.rating for row in lowest), accumulate(row.n for row in lowest)))
     # Continuous ratings: accumulate on the cluster and fetch only the ranks that matter.
-    total = rows.count()
+    total = counts.agg(F.sum("n")).first()[0]
     positions = [1 + (total - 1) * share for share in (0, *QUARTILES, 1)]
     ranks = [nearest(p) for p in positions for nearest in (math.floor, math.ceil)]
     first_rank = F.col("reached") - F.col("n") + 1

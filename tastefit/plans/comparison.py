@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tastefit.functions.numbers import double
 from tastefit.models.effects import DEFAULT_LAMBDA, EffectsModel, MovieSums, fit_and_store
-from tastefit.models.tuning import LAMBDA_GRID, best_lambda, best_point, error_curves
+from tastefit.models.tuning import (
+    LAMBDA_GRID,
+    best_lambda,
+    best_point,
+    error_curves,
+    nested_error_curves,
+)
 from tastefit.operators.summaries import summary_rows
 from tastefit.session import concurrently
 
@@ -27,18 +33,15 @@ MODELS = (
 
 
 def held_out_errors(
-    test_trial: DataFrame, validation_trial: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID
+    dev_trial: DataFrame, validation: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID
 ) -> DataFrame:
-    """The error curves of both trials, told apart by ``eval_set``.
+    """The error curves on test and on validation, told apart by ``eval_set``.
 
-    The shrinkages of the untuned models are always part of the grid.
+    The shrinkages of the untuned models are always scored, but only the ``requested`` points take
+    part in tuning.
     """
-    grid = [*lambdas, 0.0, DEFAULT_LAMBDA]
-    test, validation = concurrently(
-        lambda: error_curves(test_trial, grid).selectExpr("'test' AS eval_set", "*"),
-        lambda: error_curves(validation_trial, grid).selectExpr("'validation' AS eval_set", "*"),
-    )
-    return test.unionByName(validation)
+    curves = nested_error_curves(dev_trial, validation, [*lambdas, 0.0, DEFAULT_LAMBDA])
+    return curves.withColumn("requested", F.col("lam").isin(list(lambdas)))
 
 
 def tuning_curves(errors: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def tuning_curves(errors: DataFrame) -> DataFrame:
     )
     return (
         errors.selectExpr("*", sweeps)
-        .where("scored_on = eval_set")
+        .where("requested AND scored_on = eval_set")
         .selectExpr("sweep", "lam", "n_scored", "error AS rmse")
     )
 
@@ -69,8 +72,8 @@ def compare_models(errors: DataFrame) -> DataFrame:
     rows = []
     for step, (method, eval_set, error, lam) in enumerate(MODELS, 1):
         applies = F.col("eval_set") == eval_set
-        if lam not in (None, TUNED):
-            applies &= F.col("lam") == lam
+        if lam is not None:
+            applies &= F.col("requested") if lam == TUNED else F.col("lam") == lam
         best = best_point(F.when(applies, F.col(error)), "lam")
         rows.append(
             {

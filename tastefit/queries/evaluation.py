@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tastefit.functions.numbers import denoised, double, rmse
 from tastefit.models import backtest, bootstrap, diagnostics
 from tastefit.models.context import context_effect_errors
-from tastefit.models.effects import EffectsModel, MovieSums
+from tastefit.models.effects import DEFAULT_LAMBDA, EffectsModel, MovieSums
 from tastefit.operators.cleaning import RATING_COLUMNS, usable_events
 from tastefit.plans.comparison import fit_final_model
 from tastefit.queries import inputs
+from tastefit.session import concurrently
 from tastefit.sources.scratch import scratch_folder
 
 
@@ -24,6 +25,14 @@ def _score(predictions: DataFrame, column: str) -> DataFrame:
     return predictions.agg(F.count("*").alias("n_scored"), rmse("rating", column).alias("rmse"))
 
 
+def _error_without_users(
+    spark: SparkSession, data_dir: str, pred: str, lam: float = 0
+) -> DataFrame:
+    draw = inputs.train_test_draw(spark, data_dir)
+    sums, checked = concurrently(lambda: MovieSums.of(draw.unheld), draw.checked)
+    return _score(sums.attach(checked.warm, "b_i", lam=lam), f"({pred})")
+
+
 def predict_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test rating with the predictions of the four untuned models side by side."""
     draw = inputs.train_test_draw(spark, data_dir)
@@ -33,12 +42,12 @@ def predict_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of predicting the training mean for everything: the score to beat."""
-    return _score(predict_test_ratings(spark, data_dir), "pred_mean")
+    return _error_without_users(spark, data_dir, "mu")
 
 
 def movie_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of the mean plus unregularized movie effects."""
-    return _score(predict_test_ratings(spark, data_dir), "pred_movie")
+    return _error_without_users(spark, data_dir, "mu + b_i")
 
 
 def movie_user_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +57,7 @@ def movie_user_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regularized_movie_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of the mean plus movie effects at shrinkage 3."""
-    return _score(predict_test_ratings(spark, data_dir), "pred_regularized_movie")
+    return _error_without_users(spark, data_dir, "mu + b_i", DEFAULT_LAMBDA)
 
 
 def regularized_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +70,12 @@ def predict_regularized_movie_user_model(spark: SparkSession, data_dir: str) ->
     return _test_predictions(spark, data_dir).select(*RATING_COLUMNS, "mu", "b_i", "b_u", "pred")
 
 
-def predict_validation_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_validation_ratings(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Every validation rating with the prediction of the final, tuned model."""
     draw = inputs.validation_draw(spark, data_dir)
-    model = fit_final_model(draw.trial, scratch_folder(spark, "model"))
+    model = fit_final_model(draw.trial, out or scratch_folder(spark, "model"))
     return model.predict(draw.warm).select(*RATING_COLUMNS, double(model.lam).alias("lam"), "pred")
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastefit.operators import holdout
 from tastefit.operators.cleaning import usable
+from tastefit.session import STORED_SPLIT
+from tastefit.sources.snapshots import latest
 from tastefit.sources.tables import read_table
 
 
@@ -22,15 +24,26 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rating_feed")
 
 
+def stored_sets(spark: SparkSession) -> holdout.RatingSets | None:
+    """The split in the folder that the session names, if any, which saves drawing it again."""
+    folder = spark.conf.get(STORED_SPLIT, None)
+    return holdout.RatingSets.stored_in(latest(spark, folder)) if folder else None
+
+
 def validation_draw(spark: SparkSession, data_dir: str) -> holdout.CheckedDraw:
     """The first hold-out only, for queries that never look inside dev."""
-    return holdout.draw_validation(ratings(spark, data_dir))
+    stored = stored_sets(spark)
+    return stored.draws()[0] if stored else holdout.draw_validation(ratings(spark, data_dir))
+
+
+def both_draws(spark: SparkSession, data_dir: str) -> tuple[holdout.CheckedDraw, holdout.Draw]:
+    stored = stored_sets(spark)
+    return stored.draws() if stored else holdout.draw_both(ratings(spark, data_dir))
 
 
 def train_test_draw(spark: SparkSession, data_dir: str) -> holdout.Draw:
     """The second hold-out, without the cost of telling test rows from dropped ones."""
-    _, second = holdout.draw_both(ratings(spark, data_dir))
-    return second
+    return both_draws(spark, data_dir)[1]
 
 
 def dev(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,4 +55,4 @@ def train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sets(spark: SparkSession, data_dir: str) -> holdout.RatingSets:
-    return holdout.split_ratings(ratings(spark, data_dir))
+    return stored_sets(spark) or holdout.split_ratings(ratings(spark, data_dir))

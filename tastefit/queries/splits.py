@@ -17,13 +17,14 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified.stratified_split(inputs.ratings(spark, data_dir), holdout.TEST_SHARE)
 
 
-def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_split(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store dev and validation with titles; ``returned`` marks the cold rows put back into dev."""
-    draw, movies = inputs.validation_draw(spark, data_dir), inputs.movies(spark, data_dir)
+    draw = holdout.draw_validation(inputs.ratings(spark, data_dir))
+    movies = inputs.movies(spark, data_dir)
     unheld = draw.unheld.selectExpr(*RATING_COLUMNS, "false AS returned")
     dev = unheld.union(draw.cold.selectExpr(*RATING_COLUMNS, "true"))
     stored = publish(
-        scratch_folder(spark, "validation-split"),
+        out or scratch_folder(spark, "validation-split"),
         {"dev": enrich(dev, movies), "validation": enrich(draw.warm, movies)},
     )
     columns = (*RATING_COLUMNS, "title", "genres")
@@ -31,9 +32,9 @@ def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored["dev"].selectExpr(*columns, "'dev' AS subset", "returned").union(validation)
 
 
-def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_split(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store both hold-outs and label every rating as train, test, validation or dropped."""
-    stored = publish(scratch_folder(spark, "sets"), inputs.sets(spark, data_dir).tables())
+    stored = publish(out or scratch_folder(spark, "sets"), inputs.sets(spark, data_dir).tables())
     return holdout.RatingSets.stored_in(stored).labelled()
 
 
