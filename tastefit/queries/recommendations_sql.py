@@ -53,3 +53,29 @@ SELECT movie_id, row_number() OVER (
         PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, neighbour_id)::INT AS place,
     neighbour_id, n_common, similarity
 FROM pairs QUALIFY place <= 10"""
+
+NEIGHBOUR_MODEL_PREDICTIONS = f"""
+WITH {SETS}, {scored("test", "train", 3)},
+residuals AS MATERIALIZED (
+    SELECT user_id, movie_id, avg(rating - mu - b_i - b_u) AS e
+    FROM train JOIN train_movies USING (movie_id) JOIN train_users USING (user_id) GROUP BY ALL),
+pairs AS MATERIALIZED (
+    SELECT x.movie_id, y.movie_id AS neighbour_id,
+        sum(x.e * y.e) / sqrt(sum(x.e * x.e) * sum(y.e * y.e)) AS similarity
+    FROM residuals AS x JOIN residuals AS y ON x.user_id = y.user_id AND x.movie_id != y.movie_id
+    GROUP BY x.movie_id, y.movie_id
+    HAVING count(*) >= 20 AND sum(x.e * x.e) > 0 AND sum(y.e * y.e) > 0),
+neighbours AS (
+    SELECT user_id, movie_id, similarity, e
+    FROM (SELECT DISTINCT user_id, movie_id FROM test)
+    JOIN (SELECT user_id, movie_id AS neighbour_id, e FROM residuals) USING (user_id)
+    JOIN pairs USING (movie_id, neighbour_id)
+    WHERE round(similarity, 9) > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, movie_id ORDER BY round(similarity, 9) DESC, neighbour_id) <= 20),
+shifts AS (
+    SELECT user_id, movie_id, count(*) AS n, sum(similarity * e) / (1 + sum(similarity)) AS shift
+    FROM neighbours GROUP BY ALL)
+SELECT user_id, movie_id, rating, rated_at, coalesce(n, 0)::INT AS n_neighbours,
+    test_scored.pred AS baseline, test_scored.pred + coalesce(shift, 0) AS pred
+FROM test_scored LEFT JOIN shifts USING (user_id, movie_id)"""

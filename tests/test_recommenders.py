@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tastefit.models import factor_search, similarity
+from tastefit.models import factor_search, similarity, tiles
 from tastefit.models.content import predict_movie_effects
 from tastefit.models.effects import EffectsModel, MovieSums
-from tastefit.models.factors import FactorModel
+from tastefit.models.factors import FactorModel, compare_factor_settings
 from tastefit.models.recommend import first_unrated
 from tastefit.operators.cleaning import PAIR
 from tastefit.plans.scoring import train_and_test_factors
@@ -64,21 +64,53 @@ def all_pairs_neighbours(residuals, k, min_common):
     ]
 
 
-def test_tiled_similarity_equals_comparing_all_pairs(ratings_of, either_scale, monkeypatch):
-    monkeypatch.setattr(similarity, "ENTRIES_PER_ROW", 1)
-    monkeypatch.setattr(similarity, "PRODUCTS_PER_CHUNK", 16)
-    monkeypatch.setattr(similarity, "MOVIES_PER_STRIPE", 3)
-    monkeypatch.setattr(similarity, "WIDEST_BLOCK", 2)
+@pytest.fixture
+def tiled(ratings_of, either_scale, monkeypatch):
+    """Ratings that make many small tiles, their model, and each movie's neighbours in order."""
+    monkeypatch.setattr(tiles, "ENTRIES_PER_ROW", 4)
+    monkeypatch.setattr(tiles, "PRODUCTS_PER_CHUNK", 24)
+    monkeypatch.setattr(tiles, "WIDEST_BLOCK", 2)
+    monkeypatch.setattr(similarity, "CANDIDATES_AT_ONCE", 10)
     rate_everything = [(user, m, 1.0 + m * user % 4) for user in (901, 903) for m in range(45)]
     ratings = ratings_of(random_ratings(700, users=120, movies=40) + rate_everything)
     model = EffectsModel.fit(ratings)
-    residuals = model.predict(ratings).groupBy(*PAIR).agg(F.expr("avg(rating - pred)"))
-    expected = all_pairs_neighbours(residuals.collect(), k=4, min_common=6)
+    residuals = model.predict(ratings).groupBy(*PAIR).agg(F.expr("avg(rating - pred)")).collect()
+    return model, ratings, residuals, all_pairs_neighbours(residuals, k=None, min_common=6)
+
+
+def test_tiled_similarity_equals_comparing_all_pairs(tiled):
+    model, ratings, _, neighbours = tiled
+    expected = [link for link in neighbours if link[1] <= 4]
     assert len(expected) > 100
     found = similarity.similar_movies(model, ratings, k=4, min_common=6, block_size=7)
     assert_same_rows(found, expected)
 
 
+def test_tiled_neighbour_predictions_equal_comparing_all_pairs(tiled, ratings_of):
+    model, ratings, residuals, neighbours = tiled
+    residual = {(user, movie): value for user, movie, value in residuals}
+    asked = ratings_of(random_ratings(150, users=130, movies=50, seed=3) + [(901, 0, 1.0, 1)] * 2)
+    expected = []
+    for row in model.predict_warm(asked).collect():
+        votes = [
+            (cosine, residual[row.user_id, other])
+            for movie, _, other, _, cosine in neighbours
+            if movie == row.movie_id and cosine > 0 and (row.user_id, other) in residual
+        ][:3]
+        shift = sum(cosine * vote for cosine, vote in votes) / (1 + sum(v[0] for v in votes))
+        expected.append((*row[:4], len(votes), row.pred, row.pred + shift))
+    assert {row[4] for row in expected} == {0, 1, 2, 3}
+    found = similarity.predict_from_neighbours(model, ratings, asked, 3, min_common=6, block_size=7)
+    assert_same_rows(found, expected)
+
+
+def test_very_active_users_do_not_make_a_tile_send_on_all_its_pairs(spark):
+    grid = spark.range(25 * 1000).selectExpr("id % 25", "id DIV 25", "sin(id * id)")
+    three_blocks = tiles.Tiles.of(grid.toDF(*PAIR, "residual"), min_common=20, block_size=250)
+    sent = similarity.candidate_links(three_blocks, k=10).groupBy("movie_id").count()
+    assert_same_rows(sent, [(movie, 3 * 10) for movie in range(1000)])
+
+
 def test_movies_that_the_effects_explain_fully_have_no_neighbours(ratings_of):
     ratings = ratings_of([(user, movie, 3.1) for user in range(25) for movie in range(3)])
     assert similarity.similar_movies(EffectsModel.fit(ratings), ratings).isEmpty()
@@ -110,6 +142,15 @@ def test_factors_beat_the_effects_on_held_out_ratings(spark, medium_dir, tmp_pat
     assert_same_rows(latest(spark, f"{tmp_path}/errors")["errors"], [(len(scored), *errors)])
 
 
+def test_factor_settings_are_compared_within_the_rows_given(ratings_of):
+    two_camps = [(user, m, 2.0 + (user + m) % 2 * 2) for user in range(40) for m in range(20)]
+    compared = compare_factor_settings(ratings_of(two_camps), [(1, 1, 2), (1, 1e9, 1)])
+    free, frozen = compared.collect()
+    assert 100 < free.n_scored == frozen.n_scored < 220
+    assert free.factor_rmse < 0.5 * free.baseline_rmse
+    assert frozen.factor_rmse == pytest.approx(frozen.baseline_rmse)
+
+
 def test_factors_do_not_depend_on_row_order(ratings_of):
     rows = random_ratings(300) + [(2**62, -5, 10.0)] * 3
     forward, backward = (FactorModel.fit(ratings_of(r), iterations=2) for r in (rows, rows[::-1]))
