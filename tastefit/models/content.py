@@ -106,5 +106,6 @@ def _ridge(moments: pa.Table, penalty: float) -> np.ndarray:
     used = np.flatnonzero(products.diagonal()[:TARGET])
     gram = products[np.ix_(used, used)] + penalty * np.diag(used != INTERCEPT)
     coefficients = np.zeros(TARGET)
-    coefficients[used] = np.linalg.solve(gram, products[used, TARGET])
+    # By eigenvalues: OpenBLAS's threaded LU can hang in a process that has forked to start a JVM.
+    coefficients[used] = np.linalg.pinv(gram, hermitian=True) @ products[used, TARGET]
     return coefficients

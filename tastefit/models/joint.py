@@ -58,9 +58,13 @@ def fit_joint_effects(
     ratings: DataFrame,
     lam: float = DEFAULT_LAMBDA,
     tolerance: float = 0.0015,
-    max_iterations: int = 200,
+    max_iterations: int | None = None,
 ) -> JointFit:
-    """Minimize the squared error plus ``lam`` times the squared effects, with the mean fixed."""
+    """Minimize the squared error plus ``lam`` times the squared effects, with the mean fixed.
+
+    The fit goes on until every effect is proven within ``tolerance``. Only a caller who sets
+    ``max_iterations`` can get an unfinished fit, which then says so.
+    """
     if lam <= 0:
         raise ValueError("the joint fit needs a positive shrinkage to have a unique solution")
     system = _MovieSystem(ratings, lam)

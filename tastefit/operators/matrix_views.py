@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,19 @@ from tastefit.sources.scratch import materialize
 SAMPLE_SIZE = 100
 SHOWN_USERS = (34, 35, 36, 37, 38)
 
+# Planning a table takes time with the square of its columns.
+MOVIES_PER_TABLE = 500
+
 
 class RepeatedRatingError(ValueError):
     """A strict pivot met a user with several ratings of one movie."""
 
 
+def ratings_of_users(ratings: DataFrame, users: Collection[int] = SHOWN_USERS) -> DataFrame:
+    """Every rating of the chosen users, copies included, by a filter that reaches the scan."""
+    return ratings.where(F.col("user_id").isin(list(users)))
+
+
 def sample_users(users: DataFrame, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """A repeatable, uniform sample of a table that has one row per user."""
     return users.orderBy(seeded_md5(seed, "users", "user_id")).limit(size)
@@ -46,7 +55,7 @@ def pivot_cells(
     ratings: DataFrame,
     shown_movies: DataFrame,
     movies: DataFrame,
-    users: Sequence[int] = SHOWN_USERS,
+    users: Collection[int] = SHOWN_USERS,
     strict: bool = False,
 ) -> DataFrame:
     """The cells of chosen users by chosen movies: ``(user_id, movie_id, title, rating, n)``.
@@ -55,7 +64,7 @@ def pivot_cells(
     ratings; with ``strict``, a cell with several is an error.
     """
     filled = materialize(
-        ratings.where(F.col("user_id").isin(*users))
+        ratings_of_users(ratings, users)
         .groupBy(*PAIR)
         .agg(F.expr("max(struct(rated_at, rating)).rating AS rating"), F.count("*").alias("n"))
         .join(shown_movies, "movie_id", "left_semi")
@@ -74,17 +83,20 @@ def pivot_cells(
     )
 
 
-def widen(cells: DataFrame) -> DataFrame:
+def widen(cells: DataFrame, name: str = "wide") -> dict[str, DataFrame]:
     """The cells of :func:`pivot_cells` as one row per user and one column per movie.
 
-    Columns are labelled ``<title> [<movie_id>]``, since titles can be equal or missing.
+    Columns are labelled ``<title> [<movie_id>]``, since titles can be equal or missing. Movies that
+    do not fit the table ``name`` go on in ``<name>_2``, ``<name>_3`` and so on, for the same users.
     """
-    limit = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    shown = cells.select("title", "movie_id").distinct().sort("title", "movie_id").take(limit + 1)
-    if len(shown) > limit:
-        raise ValueError(f"more than spark.sql.pivotMaxValues ({limit}) movies to show as columns")
-    if not shown:
-        return cells.select("user_id")
-    labels = (f"{movie.title or 'untitled'} [{movie.movie_id}]" for movie in shown)
-    by_movie = cells.groupBy("user_id").pivot("movie_id", [movie.movie_id for movie in shown])
-    return by_movie.max("rating").toDF("user_id", *labels)
+    width = min(MOVIES_PER_TABLE, int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues")))
+    shown = cells.select("title", "movie_id").distinct().sort("title", "movie_id")
+    tables = {name: cells.select("user_id")}
+    for number, block in enumerate(batched(shown.toLocalIterator(), width), 1):
+        ids = [movie.movie_id for movie in block]
+        labels = (f"{movie.title or 'untitled'} [{movie.movie_id}]" for movie in block)
+        own = cells.where(F.col("movie_id").isin(ids))
+        by_movie = own.groupBy("user_id").pivot("movie_id", ids)
+        table = name if number == 1 else f"{name}_{number}"
+        tables[table] = by_movie.max("rating").toDF("user_id", *labels)
+    return tables

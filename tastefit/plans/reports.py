@@ -35,7 +35,7 @@ def exploration_tables(ratings: DataFrame, movies: DataFrame) -> dict[str, DataF
         movie_popularity_histogram=lambda: activity.count_histogram(per_movie),
         user_activity_histogram=lambda: activity.count_histogram(per_user),
     )
-    return tables | {"rating_pivot_wide": matrix_views.widen(tables["rating_pivot"])}
+    return tables | matrix_views.widen(tables["rating_pivot"], "rating_pivot_wide")
 
 
 def leaderboard_tables(

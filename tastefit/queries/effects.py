@@ -76,10 +76,10 @@ def movie_effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.movie_effect_histogram(MovieSums.of(inputs.ratings(spark, data_dir)))
 
 
-def leaderboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaderboard_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The ten best training movies before and after shrinkage, stored with the plots' tables."""
     tables = leaderboard_tables(inputs.train(spark, data_dir), inputs.movies(spark, data_dir))
-    return publish(scratch_folder(spark, "leaderboards"), tables)["leaderboards"]
+    return publish(out or scratch_folder(spark, "leaderboards"), tables)["leaderboards"]
 
 
 def _top_movies(spark: SparkSession, data_dir: str, lam: float) -> DataFrame:
@@ -114,17 +114,17 @@ def genre_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.genre_leaderboards(sums, inputs.movies(spark, data_dir))
 
 
-def final_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_model_fit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fit the tuned model on the whole development set, store it and return the stored effects."""
     draw = inputs.validation_draw(spark, data_dir)
-    model = fit_final_model(draw.trial, scratch_folder(spark, "model"))
+    model = fit_final_model(draw.trial, out or scratch_folder(spark, "model"))
     return model.entities().withColumns({"mu": double(model.mu), "lam": double(model.lam)})
 
 
-def joint_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def joint_effects_fit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Movie and user effects fitted jointly, stored with a record of whether the fit converged."""
     fit = fit_joint_effects(inputs.ratings(spark, data_dir))
-    return fit.save(scratch_folder(spark, "joint-fit"))["effects"]
+    return fit.save(out or scratch_folder(spark, "joint-fit"))["effects"]
 
 
 def new_movie_effect_model(spark: SparkSession, data_dir: str) -> DataFrame:

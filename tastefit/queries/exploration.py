@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastefit.operators import activity, components, core, matrix_views, profiling, sketches
@@ -14,10 +16,10 @@ from tastefit.sources.snapshots import publish
 from tastefit.sources.tables import read_table
 
 
-def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def exploration_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the exploration tables of the development set and return its size and density."""
     tables = exploration_tables(inputs.dev(spark, data_dir), inputs.movies(spark, data_dir))
-    return publish(scratch_folder(spark, "exploration"), tables)["summary"]
+    return publish(out or scratch_folder(spark, "exploration"), tables)["summary"]
 
 
 def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +39,13 @@ def titled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return titled.select("user_id", "title", "rating")
 
 
+def filter_users(
+    spark: SparkSession, data_dir: str, users: Collection[int] = matrix_views.SHOWN_USERS
+) -> DataFrame:
+    """Every usable rating of chosen users, by default those from 34 to 38."""
+    return matrix_views.ratings_of_users(inputs.ratings(spark, data_dir), users)
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten rows of the six-column table, in an order that does not depend on storage."""
     return profiling.preview(inputs.ratings(spark, data_dir), inputs.movies(spark, data_dir))
@@ -135,11 +144,11 @@ def sparsity_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix_views.sparsity_sample(inputs.ratings(spark, data_dir), users)
 
 
-def rating_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_pivot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Five users' ratings of the most-rated movies, as cells; the wide table is stored too."""
     ratings, movies = inputs.ratings(spark, data_dir), inputs.movies(spark, data_dir)
     cells = matrix_views.pivot_cells(ratings, activity.most_rated(ratings), movies)
-    publish(scratch_folder(spark, "pivot"), {"wide": matrix_views.widen(cells)})
+    publish(out or scratch_folder(spark, "pivot"), matrix_views.widen(cells))
     return cells
 
 
@@ -153,10 +162,10 @@ def rating_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.rating_components(inputs.ratings(spark, data_dir))
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store one sketch per year, and estimate distinct users, movies and pairs from those alone."""
     yearly = sketches.yearly_sketches(inputs.ratings(spark, data_dir))
-    stored = publish(scratch_folder(spark, "sketches"), {"yearly": yearly})
+    stored = publish(out or scratch_folder(spark, "sketches"), {"yearly": yearly})
     return sketches.distinct_estimates(stored["yearly"])
 
 

@@ -42,6 +42,8 @@ ENRICH_RATINGS = f"WITH {_ENRICHED} SELECT * FROM enriched"
 
 TITLED_RATINGS = f"WITH {_ENRICHED} SELECT user_id, title, rating FROM enriched"
 
+FILTER_USERS = f"WITH {USABLE} SELECT * FROM usable WHERE user_id BETWEEN 34 AND 38"
+
 PREVIEW_ROWS = f"""
 WITH {_ENRICHED}
 SELECT row_number() OVER (ORDER BY user_id, movie_id, rated_at NULLS FIRST, rating)::INT AS place, *

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+
 import numpy as np
 import pytest
 
@@ -15,7 +17,7 @@ from tastefit.session import BROADCAST_BYTES
 from tastefit.sources.scratch import materialize
 from tastefit.sources.tables import local_table
 from tests.samples import random_ratings
-from tests.support import SCALED_OUT, assert_same_rows, plan_of, settings
+from tests.support import SCALED_OUT, assert_same_rows, plan_of, rows_of, settings
 
 TRAIN = [(1, 10, 5.0), (1, 20, 3.0), (2, 10, 4.0), (2, 20, 2.0), (3, 10, 3.0), (3, 30, 4.0)]
 TEST = [(1, 30, 5.0), (2, 30, 3.5), (3, 20, 2.0)]
@@ -101,6 +103,15 @@ def test_joint_fit_is_within_its_own_bound_of_the_exact_solution(ratings_of, cop
     assert_same_rows(fit.effects, exact_joint_effects(rows), tolerance=fit.error_bound)
 
 
+def test_joint_fit_goes_on_until_a_stiff_chain_is_within_the_tolerance(ratings_of):
+    rows = [(k, k + step, 2.0 + 2 * step, 0) for k in range(24) for step in (0, 1)] * 300
+    assert inspect.signature(fit_joint_effects).parameters["max_iterations"].default is None
+    fit = fit_joint_effects(ratings_of(rows))
+    assert fit.converged and fit.iterations > 10
+    found, exact = (rows_of(effects) for effects in (fit.effects, exact_joint_effects(rows)))
+    assert [row[-1] for row in found] == pytest.approx([row[-1] for row in exact], abs=0.002)
+
+
 def test_joint_fit_reports_when_it_stops_early(ratings_of, scaled_out, tmp_path):
     rows = random_ratings(400)
     fit = fit_joint_effects(ratings_of(rows), tolerance=1e-12, max_iterations=2)

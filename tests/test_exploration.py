@@ -10,7 +10,8 @@ from tastefit.operators.activity import most_rated
 from tastefit.operators.cleaning import PAIR
 from tastefit.operators.sketches import frequent_movies
 from tastefit.queries import exploration, inputs
-from tests.support import assert_same_rows, plan_of, settings
+from tastefit.sources.snapshots import latest
+from tests.support import add_file, assert_same_rows, plan_of, settings, wide_cells
 
 
 @pytest.fixture(scope="module")
@@ -67,11 +68,34 @@ def test_wide_pivot_keeps_a_column_for_every_movie_whatever_its_title(ratings_of
     ratings = ratings_of([(1, 1, 4.0), (1, 2, 3.0), (2, 3, 2.0), (2, 4, 1.0), (3, 4, 5.0)])
     movies = movies_of([(1, "A `b`. C"), (2, "Twin"), (3, "Twin")])
     cells = matrix_views.pivot_cells(ratings, most_rated(ratings), movies, [1, 2, 9], strict=True)
-    wide = matrix_views.widen(cells)
+    wide = matrix_views.widen(cells)["wide"]
     assert wide.columns == ["user_id", "untitled [4]", "A `b`. C [1]", "Twin [2]", "Twin [3]"]
     assert_same_rows(wide, [(1, None, 4.0, 3.0, None), (2, 1.0, None, None, 2.0)])
 
 
+def test_more_tied_movies_than_a_pivot_may_have_are_stored_in_blocks(spark, tmp_path):
+    rows = [(34 + movie % 2, movie, 1.0 + movie % 5, 0) for movie in range(25)]
+    add_file(tmp_path, "ratings", rows)
+    add_file(tmp_path, "movies", [])
+    with settings(spark, {"spark.sql.pivotMaxValues": "10"}):
+        cells = exploration.rating_pivot(spark, str(tmp_path), out=f"{tmp_path}/out")
+    stored = latest(spark, f"{tmp_path}/out")
+    assert list(stored.schemas) == ["wide", "wide_2", "wide_3"] and cells.count() == 50
+    assert_same_rows(wide_cells(stored, "wide"), cells.select(*PAIR, "rating"))
+
+
+def test_chosen_users_are_filtered_in_the_scan(spark, tmp_path):
+    chosen = [(34, 1, 3.0, None), (34, 1, 3.0, None), (38, 2, 10.0, 5)]
+    others = [(33, 1, 3.0, 5), (39, 1, 3.0, 5), (None, 1, 3.0, 5), (35, None, 3.0, 5)]
+    add_file(tmp_path, "ratings", chosen + others)
+    found = exploration.filter_users(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "In(user_id, [34,35,36,37,38])" in plan_of(found)
+    assert_same_rows(found, chosen)
+    assert_same_rows(exploration.filter_users(spark, str(tmp_path), [39, 39, 7]), others[1:2])
+    assert exploration.filter_users(spark, str(tmp_path), []).isEmpty()
+
+
 def test_strict_pivot_refuses_a_cell_with_two_ratings(ratings_of, movies_of):
     ratings = ratings_of([(34, 1, 4.0), (34, 1, 3.0)])
     with pytest.raises(matrix_views.RepeatedRatingError, match="user 34 rated movie 1 2 times"):
