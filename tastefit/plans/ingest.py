@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastefit.operators.cleaning import RATING_COLUMNS
 from tastefit.operators.profiling import enrich
 from tastefit.sources import text
 from tastefit.sources.scratch import materialize
@@ -22,15 +23,17 @@ def check_rating_files(
 def ingest_tables(
     spark: SparkSession, rating_path: str, catalogue_path: str, strict: bool = False
 ) -> dict[str, DataFrame]:
-    """The six-column ``ratings``, the ``movies`` behind them, and both quarantines."""
+    """All ``rating_lines`` with their ``status``, the ``movies`` and the ``bad_catalogue_lines``.
+
+    Stored partitioned by status, the lines are parsed once for both the ratings and the quarantine.
+    """
     rating_lines = text.read_rating_files(spark, rating_path, strict)
     catalogue_lines = text.read_catalogue_files(spark, catalogue_path)
     movies = materialize(text.catalogue_entries(catalogue_lines))
     nameless = catalogue_lines.where("movie_id IS NULL")
     return {
-        "ratings": enrich(text.good_ratings(rating_lines), movies),
+        "rating_lines": enrich(text.with_status(rating_lines), movies),
         "movies": movies,
-        "bad_rating_lines": text.bad_rating_lines(rating_lines),
         "bad_catalogue_lines": nameless.selectExpr("raw_line", "'movie_id' AS problem"),
     }
 
@@ -39,4 +42,16 @@ def ingest_files(
     spark: SparkSession, rating_path: str, catalogue_path: str, folder: str, strict: bool = False
 ) -> Snapshot:
     """Store the :func:`ingest_tables`. A rerun supersedes the earlier load and never adds to it."""
-    return publish(folder, ingest_tables(spark, rating_path, catalogue_path, strict))
+    tables = ingest_tables(spark, rating_path, catalogue_path, strict)
+    return publish(folder, tables, partitioned_by="status")
+
+
+def loaded_ratings(ingested: Snapshot) -> DataFrame:
+    """The six-column table: every good rating line with its movie's title and genres."""
+    loaded = ingested["rating_lines"].where("status = 'loaded'")
+    return loaded.select(*RATING_COLUMNS, "title", "genres")
+
+
+def quarantined_lines(ingested: Snapshot) -> DataFrame:
+    """The bad rating lines, each with its problem."""
+    return ingested["rating_lines"].where("status = 'quarantined'").select("raw_line", "problem")

@@ -6,7 +6,12 @@ import gzip
 
 import pytest
 
-from tastefit.plans.ingest import check_rating_files, ingest_files
+from tastefit.plans.ingest import (
+    check_rating_files,
+    ingest_files,
+    loaded_ratings,
+    quarantined_lines,
+)
 from tastefit.sources import text
 from tastefit.sources.snapshots import find_latest, latest
 from tests.support import assert_same_rows, write_lines
@@ -82,8 +87,8 @@ def test_ingest_accounts_for_every_line_and_a_rerun_does_not_double(spark, expor
         ingest_files(spark, *exports, f"{tmp_path}/out")
     stored = latest(spark, f"{tmp_path}/out")
     listed = (1, 1, 4.0, 10, "\uffee", "B")
-    assert_same_rows(stored["ratings"], [listed, listed, (2, 9, 3.0, None, None, None)])
-    assert_same_rows(stored["bad_rating_lines"], [("oops", "fields")])
+    assert_same_rows(loaded_ratings(stored), [listed, listed, (2, 9, 3.0, None, None, None)])
+    assert_same_rows(quarantined_lines(stored), [("oops", "fields")])
     assert_same_rows(stored["bad_catalogue_lines"], [("none::Title::A", "movie_id")])
 
 
