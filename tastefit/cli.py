@@ -6,21 +6,26 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tastefit import queries
 from tastefit.models.effects import DEFAULT_LAMBDA, EffectsModel, fit_and_store
-from tastefit.plans.analysis import run_analysis
+from tastefit.plans.analysis import Settings, run_analysis, run_comparison
 from tastefit.plans.ingest import ingest_files
+from tastefit.plans.promotion import challenge_serving_model
 from tastefit.plans.scoring import score_requests
 from tastefit.plans.upkeep import refresh_stored_model
 from tastefit.queries import inputs
-from tastefit.session import build_session
+from tastefit.session import STORED_SPLIT, build_session
+from tastefit.sources import snapshots
+from tastefit.sources.files import SharedPath
 from tastefit.sources.tables import read_table, stream_table
 from tastefit.streaming.activity import ActiveUsers, LatestRatings, TrendingMovies
 from tastefit.streaming.ingest import file_report, landing_lines, load_rating_lines
-from tastefit.streaming.monitoring import DailyErrors, LiveMovieEffects, RequestOutcomes
+from tastefit.streaming.monitoring import DailyErrors, LiveMovieEffects
+from tastefit.streaming.outcomes import RequestOutcomes
 
 # Each streaming job, and what its start() takes besides the feed.
 STREAMS = {
@@ -43,7 +48,13 @@ PATHS = {
 
 def analyse(spark: SparkSession, args: Namespace) -> None:
     """Run or resume the whole analysis, from the text exports to the model comparison."""
-    run_analysis(spark, args.ratings, args.catalogue, args.out, args.strict).show(truncate=False)
+    paths = args.ratings, args.catalogue, args.out
+    run_analysis(spark, *paths, args.strict, _settings(args)).show(truncate=False)
+
+
+def compare(spark: SparkSession, args: Namespace) -> None:
+    """Run or resume the model comparison on stored ratings, and store the tuned model."""
+    run_comparison(spark, args.data, args.out, _settings(args)).show(truncate=False)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -62,6 +73,12 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     refresh_stored_model(args.model, history, feed)
 
 
+def retrain(spark: SparkSession, args: Namespace) -> None:
+    """Retune the model with the feed, and replace the stored one only by a better one."""
+    history, feed = inputs.ratings(spark, args.data), inputs.feed(spark, args.data)
+    challenge_serving_model(history, feed, args.model, args.tuning_from, args.gate_from).show()
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Predict every requested user-movie pair from a stored model."""
     score_requests(read_table(spark, args.data, "score_requests"), args.model, args.out).show()
@@ -91,13 +108,38 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its first rows or write them all."""
-    result = queries.by_name()[args.name](spark, args.data)
+    chosen, options = queries.by_name()[args.name], {}
+    if args.out and SharedPath(spark, args.out).exists():
+        raise SystemExit(f"{args.out} already exists")
+    if args.out and "out" in inspect.signature(chosen).parameters:
+        options["out"] = f"{args.out}/_stored"
+    if args.split:
+        spark.conf.set(STORED_SPLIT, args.split)
+    result = chosen(spark, args.data, **options)
     if args.out:
-        result.write.parquet(args.out)
+        result.write.parquet(args.out, mode="append")
     else:
         result.show(truncate=60)
 
 
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the snapshots in a job's folder that are no longer needed and may be deleted."""
+    for path in snapshots.superseded(spark, args.out):
+        print(path)
+
+
+def _settings(args: Namespace) -> Settings:
+    return Settings(args.seed, args.validation_share, args.test_share, args.lambdas)
+
+
+def _add_settings(parser: ArgumentParser) -> None:
+    parser.add_argument("--seed", type=int, help="of both hold-outs (default 1)")
+    parser.add_argument("--validation-share", type=float, help="of all ratings (default 0.1)")
+    parser.add_argument("--test-share", type=float, help="of the development set (default 0.2)")
+    parser.add_argument("--lambdas", type=float, nargs="+", help="to try (default 0, 0.5, ..., 10)")
+    parser.set_defaults(**vars(Settings()))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tastefit", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -109,12 +151,18 @@ def _parser() -> ArgumentParser:
             sub.add_argument(f"--{path}", required=True, help=PATHS[path])
         return sub
 
-    for action in (analyse, ingest):
-        loading = command(action, "ratings", "catalogue", "out")
+    analysing = command(analyse, "ratings", "catalogue", "out")
+    for comparing in (analysing, command(compare, "data", "out")):
+        _add_settings(comparing)
+    for loading in (analysing, command(ingest, "ratings", "catalogue", "out")):
         loading.add_argument("--strict", action="store_true", help="fail on any bad rating line")
     fitting = command(fit, "data", "model")
     fitting.add_argument("--lam", type=float, default=DEFAULT_LAMBDA, help="shrinkage (default 3)")
     command(refresh, "data", "model")
+    retraining = command(retrain, "data", "model")
+    for option, use in (("--tuning-from", "tune on"), ("--gate-from", "judge both models on")):
+        meaning = f"first UTC day of the events to {use}, as YYYY-MM-DD"
+        retraining.add_argument(option, required=True, type=date.fromisoformat, help=meaning)
     command(score, "data", "model", "out")
     following = command(follow, "data", "out")
     following.add_argument("job", choices=STREAMS)
@@ -123,7 +171,9 @@ def _parser() -> ArgumentParser:
         streaming.add_argument("--every", help="keep running, with a batch this often: '1 minute'")
     querying = command(query, "data")
     querying.add_argument("name", choices=queries.by_name(), metavar="name", help="see `list`")
-    querying.add_argument("--out", help="new folder to write the result to, as Parquet")
+    querying.add_argument("--out", help="new folder for the result; other output goes to _stored")
+    querying.add_argument("--split", help="folder of stored hold-outs to use instead of new ones")
+    command(superseded, "out")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 

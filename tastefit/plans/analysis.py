@@ -1,63 +1,146 @@
-"""The whole analysis as one restartable job: from two text exports to the model comparison.
+"""The whole analysis as one restartable job: from two text exports to the tuned model.
 
 Each stage stores one snapshot in its own subfolder of the output::
 
     ingest -> sets -> exploration
                    -> leaderboards
-                   -> tuning -> comparison
+                   -> tuning -> comparison -> model
 
-A stage that already has a complete snapshot for the same input files is not run again.
+A stage is not run again while the input files, and the settings that affect it, are unchanged.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import astuple, dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastefit.operators.cleaning import RATING_COLUMNS
-from tastefit.operators.holdout import RatingSets, as_trial, split_ratings
+from tastefit.functions.hashing import DEFAULT_SEED
+from tastefit.models.effects import DEFAULT_LAMBDA, fit_and_store
+from tastefit.models.tuning import LAMBDA_GRID
+from tastefit.operators.cleaning import RATING_COLUMNS, usable
+from tastefit.operators.holdout import TEST_SHARE, VALIDATION_SHARE, RatingSets, split_ratings
 from tastefit.plans import comparison, reports
-from tastefit.plans.ingest import ingest_tables
+from tastefit.plans.ingest import ingest_tables, loaded_ratings
 from tastefit.session import concurrently
 from tastefit.sources.files import fingerprint
 from tastefit.sources.scratch import materialize
 from tastefit.sources.snapshots import Snapshot, find_latest, publish
+from tastefit.sources.tables import local_table, read_table, table_path
 
 log = logging.getLogger(__name__)
 
+SETTINGS = "seed bigint, validation_share double, test_share double, lambdas array<double>"
+
+
+@dataclass(frozen=True)
+class Settings:
+    """The choices behind one run: the hold-outs' seed and shares, and the shrinkages to try."""
+
+    seed: int = DEFAULT_SEED
+    validation_share: float = VALIDATION_SHARE
+    test_share: float = TEST_SHARE
+    lambdas: Sequence[float] = LAMBDA_GRID
+
+
+@dataclass(frozen=True)
+class _Stages:
+    """The subfolders of a run, and the ``inputs`` on which the stages from here on depend."""
+
+    spark: SparkSession
+    folder: str
+    inputs: list
+
+    def depending_on(self, *more: object) -> _Stages:
+        return _Stages(self.spark, self.folder, [*self.inputs, *more])
+
+    def finished(self, name: str) -> Snapshot | None:
+        done = find_latest(self.spark, f"{self.folder}/{name}")
+        if done and done.facts.get("inputs") == self.inputs:
+            log.info("stage %s is already stored in %s", name, done.path)
+            return done
+        log.info("running stage %s", name)
+        return None
+
+    def run(self, name: str, build: Callable[[], dict[str, DataFrame]], **layout: str) -> Snapshot:
+        folder = f"{self.folder}/{name}"
+        return self.finished(name) or publish(folder, build(), inputs=self.inputs, **layout)
+
 
 def run_analysis(
-    spark: SparkSession, rating_path: str, catalogue_path: str, folder: str, strict: bool = False
+    spark: SparkSession,
+    rating_path: str,
+    catalogue_path: str,
+    folder: str,
+    strict: bool = False,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Run or resume the analysis in ``folder`` and return its comparison table."""
     files = concurrently(
         lambda: fingerprint(spark, rating_path), lambda: fingerprint(spark, catalogue_path)
     )
-    inputs = [*files, strict]
-
-    def stage(name: str, build: Callable[[], dict[str, DataFrame]]) -> Snapshot:
-        done = find_latest(spark, f"{folder}/{name}")
-        if done and done.facts["inputs"] == inputs:
-            log.info("stage %s is already stored in %s", name, done.path)
-            return done
-        log.info("running stage %s", name)
-        return publish(f"{folder}/{name}", build(), inputs=inputs)
-
-    loaded = stage("ingest", lambda: ingest_tables(spark, rating_path, catalogue_path, strict))
-    ratings, movies = loaded["ratings"].select(*RATING_COLUMNS), loaded["movies"]
-    sets = RatingSets.stored_in(stage("sets", lambda: split_ratings(ratings).tables()))
-    tuning, *_ = concurrently(
-        lambda: stage("tuning", lambda: _tuning_tables(sets)),
-        lambda: stage("exploration", lambda: reports.exploration_tables(sets.dev, movies)),
-        lambda: stage("leaderboards", lambda: reports.leaderboard_tables(sets.train, movies)),
+    stages = _Stages(spark, folder, [*files, strict])
+    load = partial(ingest_tables, spark, rating_path, catalogue_path, strict)
+    loaded = stages.run("ingest", load, partitioned_by="status")
+    stages, sets = _split(stages, loaded_ratings(loaded).select(*RATING_COLUMNS), settings)
+    movies = loaded["movies"]
+    models, *_ = concurrently(
+        lambda: _compare_and_keep_best(stages, sets, settings),
+        lambda: stages.run("exploration", lambda: reports.exploration_tables(sets.dev, movies)),
+        lambda: stages.run("leaderboards", lambda: reports.leaderboard_tables(sets.train, movies)),
     )
-    result = stage("comparison", lambda: {"models": comparison.compare_models(tuning["errors"])})
-    return result["models"].orderBy("step")
+    return models
+
+
+def run_comparison(
+    spark: SparkSession, data_dir: str, folder: str, settings: Settings = Settings()
+) -> DataFrame:
+    """The stages from ``sets`` to ``model``, without the reports, on a data folder's ratings."""
+    stages = _Stages(spark, folder, [fingerprint(spark, table_path(data_dir, "ratings"))])
+    stages, sets = _split(stages, usable(read_table(spark, data_dir, "ratings")), settings)
+    return _compare_and_keep_best(stages, sets, settings)
+
+
+def compare_runs(
+    spark: SparkSession, data_dir: str, folder: str, runs: Sequence[Settings]
+) -> DataFrame:
+    """The results of a :func:`run_comparison` for each of ``runs``, kept in ``run-1`` and so on."""
+
+    def run(number: int, settings: Settings) -> DataFrame:
+        models = run_comparison(spark, data_dir, f"{folder}/run-{number}", settings)
+        return models.selectExpr(f"{number} AS run", "*")
+
+    results = concurrently(*(partial(run, *numbered) for numbered in enumerate(runs, 1)))
+    return reduce(DataFrame.union, results)
+
+
+def _split(stages: _Stages, ratings: DataFrame, settings: Settings) -> tuple[_Stages, RatingSets]:
+    choices = settings.validation_share, settings.test_share, settings.seed
+    stages = stages.depending_on(*choices)
+    stored = stages.run("sets", lambda: split_ratings(ratings, *choices).tables())
+    return stages, RatingSets.stored_in(stored)
+
+
+def _compare_and_keep_best(stages: _Stages, sets: RatingSets, settings: Settings) -> DataFrame:
+    stages = stages.depending_on(sorted(set(map(float, settings.lambdas))))
+
+    def tune() -> dict[str, DataFrame]:
+        _, draw = sets.draws()
+        errors = comparison.held_out_errors(draw.trial, sets.validation, settings.lambdas)
+        errors = materialize(errors)
+        return {"errors": errors, "curves": comparison.tuning_curves(errors)}
 
+    def compare() -> dict[str, DataFrame]:
+        chosen = local_table(stages.spark, [astuple(settings)], SETTINGS)
+        return {"models": comparison.compare_models(tuning["errors"]), "settings": chosen}
 
-def _tuning_tables(sets: RatingSets) -> dict[str, DataFrame]:
-    trials = as_trial(sets.train, sets.test), as_trial(sets.dev, sets.validation)
-    errors = materialize(comparison.held_out_errors(*trials))
-    return {"errors": errors, "curves": comparison.tuning_curves(errors)}
+    tuning = stages.run("tuning", tune)
+    models = stages.run("comparison", compare)["models"]
+    if not stages.finished("model"):
+        tuned = models.where("eval_set = 'validation'").first().lam
+        lam = DEFAULT_LAMBDA if tuned is None else tuned
+        fit_and_store(sets.dev, f"{stages.folder}/model", lam, facts={"inputs": stages.inputs})
+    return models.orderBy("step")

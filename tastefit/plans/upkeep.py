@@ -13,6 +13,9 @@ from tastefit.sources.increments import IncrementalTables, summed_by
 from tastefit.sources.scratch import materialize
 from tastefit.sources.snapshots import latest, publish
 
+# After this many refreshes of a model, their events are gathered in one snapshot.
+MOST_EVENT_PARTS = 64
+
 
 def _latest_per_pair(versions: DataFrame) -> DataFrame:
     """Keep the winner of each pair.
@@ -101,21 +104,24 @@ def merge_catalogue_file(spark: SparkSession, catalogue_path: str, folder: str)
 def refresh_stored_model(folder: str, history: DataFrame, feed: DataFrame) -> DataFrame:
     """Add feed events to the model in ``folder``, which was first fitted on the usable ``history``.
 
-    The events are stored with the model, so none is ever applied twice. Movie totals are updated
-    from the new events alone; user effects take one pass over all ratings, since each depends on
-    movie effects that have moved. Returns ``(kind, entity_id, n, old_effect, new_effect)``.
+    Each snapshot stores the events that it added, so none is ever applied twice. Movie totals are
+    updated from the new events alone; user effects take one pass over all ratings, since each
+    depends on movie effects that have moved. Returns ``(kind, entity_id, n, old_effect,
+    new_effect)``.
     """
     stored = latest(history.sparkSession, folder)
     old = new = EffectsModel.stored_in(stored)
     events = usable_events(feed).select("event_id", *PAIR, "rating")
-    applied = stored["events"] if "events" in stored else events.limit(0)
+    parts = stored.parts if "events" in stored else []
+    applied = stored.read("events", parts) if parts else events.limit(0)
     fresh = materialize(events.join(applied, "event_id", "left_anti"))
     if not fresh.isEmpty():
         applied = applied.unionByName(fresh)
         totals = summed_by("movie_id")(old.sums.totals.unionByName(movie_totals(fresh)))
         ratings = history.select(*PAIR, "rating").unionByName(applied.drop("event_id"))
         sums = MovieSums.from_totals(materialize(totals))
-        new = fit_and_store(ratings, folder, old.lam, sums, events=applied)
+        parts, own = (parts, fresh) if len(parts) < MOST_EVENT_PARTS else ([], applied)
+        new = fit_and_store(ratings, folder, old.lam, sums, {"builds_on": parts}, events=own)
     before = old.entities().selectExpr("kind", "entity_id", "effect AS old_effect")
     return (
         new.entities()

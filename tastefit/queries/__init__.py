@@ -1,8 +1,8 @@
 """Ready-made queries over a data folder, each a function of ``(spark, data_dir)``.
 
-They use the default parameters and put whatever they store in the scratch folder. To choose
-parameters, keep the output, or reuse one split for many models, call the functions they are
-built from. A ``*_sql`` module states the same results in plain DuckDB SQL, for testing.
+Those that store tables or models also take the folder ``out``; without it they use a scratch folder
+that goes when the application ends. To choose other parameters, call the functions they are built
+from. A ``*_sql`` module states the same results in plain DuckDB SQL, for testing.
 """
 
 from __future__ import annotations

@@ -48,15 +48,22 @@ def _draw(name: str, source: str, salt: str, one_in: int) -> str:
 
 
 WARM = "held AND user_seen AND movie_seen"
-SETS = f"""{USABLE},
-{_draw("first_draw", "usable", "1:validation", 10)},
+
+
+def sets(seed: int = 1, validation_one_in: int = 10, test_one_in: int = 5) -> str:
+    """``validation``, ``dev``, ``test`` and ``train``, and the two draws that make them."""
+    return f"""{USABLE},
+{_draw("first_draw", "usable", f"{seed}:validation", validation_one_in)},
 validation AS (SELECT {RATING_COLUMNS} FROM first_draw WHERE {WARM}),
 dev AS (SELECT {RATING_COLUMNS} FROM first_draw WHERE NOT ({WARM})),
-{_draw("second_draw", "dev", "1:test", 5)},
+{_draw("second_draw", "dev", f"{seed}:test", test_one_in)},
 test AS (SELECT {RATING_COLUMNS} FROM second_draw WHERE {WARM}),
 train AS (SELECT {RATING_COLUMNS} FROM second_draw WHERE NOT held)"""
 
 
+SETS = sets()
+
+
 def fit(source: str, lam: float | None = None) -> str:
     """``<source>_movies`` and ``<source>_users`` at one shrinkage, or at each of ``grid``."""
     shrinkages = "grid" if lam is None else f"(SELECT {lam}::DOUBLE AS lam)"

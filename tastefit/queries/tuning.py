@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastefit.models import tuning
-from tastefit.operators.holdout import draw_both
 from tastefit.plans import comparison
+from tastefit.plans.analysis import Settings, compare_runs
 from tastefit.queries import inputs
 from tastefit.sources.scratch import scratch_folder
 from tastefit.sources.snapshots import publish
 
+# The usual analysis, the same with another seed, and one with larger hold-outs and shrinkages.
+RUNS = (Settings(), Settings(seed=755), Settings(2, 0.2, 0.25, (5, 10, 20, 40)))
 
-def _both_trials(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    validation, test = draw_both(inputs.ratings(spark, data_dir))
-    return test.trial, validation.trial
+
+def _held_out_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    validation, test = inputs.both_draws(spark, data_dir)
+    return comparison.held_out_errors(test.trial, validation.warm)
 
 
 def _test_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,13 +26,18 @@ def _test_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of six models, from the plain mean to the tuned movie and user model."""
-    return comparison.compare_models(comparison.held_out_errors(*_both_trials(spark, data_dir)))
+    return comparison.compare_models(_held_out_errors(spark, data_dir))
+
+
+def compare_analysis_runs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The model comparison under other seeds, shares and grids, to see if its conclusions hold."""
+    return compare_runs(spark, data_dir, out or scratch_folder(spark, "runs"), RUNS)
 
 
-def tune_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_lambda(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Run the three shrinkage sweeps, store their curves and return the best point of each."""
-    curves = comparison.tuning_curves(comparison.held_out_errors(*_both_trials(spark, data_dir)))
-    stored = publish(scratch_folder(spark, "tuning"), {"curves": curves})
+    curves = comparison.tuning_curves(_held_out_errors(spark, data_dir))
+    stored = publish(out or scratch_folder(spark, "tuning"), {"curves": curves})
     return comparison.best_of_curves(stored["curves"])
 
 
@@ -56,7 +64,8 @@ def lambda_sweep_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_validation_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """A final score free of tuning bias: tuned on test, refitted on dev, scored on validation."""
-    return comparison.unbiased_score(*_both_trials(spark, data_dir))
+    validation, test = inputs.both_draws(spark, data_dir)
+    return comparison.unbiased_score(test.trial, validation.trial)
 
 
 def kfold_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of :mod:`tastefit.queries.tuning` in DuckDB SQL."""
 
-from tastefit.queries.inputs_sql import GRID, SETS, USABLE, rmse, scored
+from tastefit.queries.inputs_sql import GRID, SETS, USABLE, rmse, scored, sets
 
 
 def _curve(held: str, source: str) -> str:
@@ -22,8 +22,10 @@ TEST_CURVE = f"{SETS}, {GRID}, {_curve('test', 'train')}"
 VALIDATION_CURVE = f"{SETS}, {GRID}, {_curve('validation', 'dev')}"
 _BOTH_CURVES = f"{TEST_CURVE}, {_curve('validation', 'dev')}"
 
-MODEL_COMPARISON = f"""
-WITH {_BOTH_CURVES}
+
+def _six_models(tunable: str = "true") -> str:
+    test, validation = (f"(FROM {held}_curve WHERE {tunable})" for held in ("test", "validation"))
+    return f"""
 SELECT 1 AS step, 'Just the average' AS method, 'test' AS eval_set, NULL::DOUBLE AS lam,
     n_scored, mean_rmse AS rmse FROM test_curve WHERE test_curve.lam = 0
 UNION ALL SELECT 2, 'MovieEffectModel', 'test', lam, n_scored, movie_rmse
@@ -32,9 +34,24 @@ UNION ALL SELECT 3, 'Movie + User Effects Model', 'test', lam, n_scored, rmse
     FROM test_curve WHERE lam = 0
 UNION ALL SELECT 4, 'Regularized Movie Effect Model', 'test', lam, n_scored, movie_rmse
     FROM test_curve WHERE lam = 3
-UNION ALL SELECT 5, 'Regularized Movie + User Effect Model', 'test', * FROM {best("test_curve")}
+UNION ALL SELECT 5, 'Regularized Movie + User Effect Model', 'test', * FROM {best(test)}
 UNION ALL SELECT 6, 'Regularized Movie + User Effect Model', 'validation', *
-    FROM {best("validation_curve")}"""
+    FROM {best(validation)}"""
+
+
+def _run(number: int, split: str, grid: str = GRID, tunable: str = "true") -> str:
+    curves = f"{split}, {grid}, {_curve('test', 'train')}, {_curve('validation', 'dev')}"
+    return f"SELECT {number} AS run, * FROM (WITH {curves} {_six_models(tunable)})"
+
+
+MODEL_COMPARISON = f"WITH {_BOTH_CURVES} {_six_models()}"
+
+_COARSE_GRID = "grid AS (SELECT unnest([0, 3, 5, 10, 20, 40])::DOUBLE AS lam)"
+
+COMPARE_ANALYSIS_RUNS = f"""
+{_run(1, SETS)}
+UNION ALL {_run(2, sets(seed=755))}
+UNION ALL {_run(3, sets(2, 5, 4), _COARSE_GRID, tunable="lam >= 5")}"""
 
 TUNE_LAMBDA = f"""
 WITH {_BOTH_CURVES}

@@ -2,34 +2,55 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastefit.models.effects import fit_and_store
+from tastefit.models.replay import replay_requests
+from tastefit.plans.promotion import challenge_serving_model
 from tastefit.plans.scoring import score_requests
 from tastefit.plans.upkeep import CurrentRatings, refresh_stored_model
 from tastefit.queries import inputs
 from tastefit.sources.scratch import scratch_folder
 from tastefit.sources.tables import read_table
 
+# The first UTC days of the events that a challenger is tuned on, and that it is judged on.
+TUNING_FROM = date(2025, 2, 12)
+GATE_FROM = date(2025, 2, 19)
+
 
-def upsert_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_rating_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store each pair's current rating from the history, and merge the feed into that table."""
-    current = CurrentRatings(spark, scratch_folder(spark, "current-ratings"))
+    current = CurrentRatings(spark, out or scratch_folder(spark, "current-ratings"))
     current.load_history(inputs.ratings(spark, data_dir))
     current.merge(inputs.feed(spark, data_dir))
     return current.read().drop("event_id")
 
 
-def refresh_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store a model of the history, update it with the feed, and show how each effect moved."""
-    history, folder = inputs.ratings(spark, data_dir), scratch_folder(spark, "model")
+    history, folder = inputs.ratings(spark, data_dir), out or scratch_folder(spark, "model")
     fit_and_store(history, folder)
     return refresh_stored_model(folder, history, inputs.feed(spark, data_dir))
 
 
-def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_score_requests(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store a model of the history and predict every request from it, flagging unseen ids."""
-    folder = scratch_folder(spark, "scoring")
+    folder = out or scratch_folder(spark, "scoring")
     fit_and_store(inputs.ratings(spark, data_dir), f"{folder}/model")
     requests = read_table(spark, data_dir, "score_requests")
     return score_requests(requests, f"{folder}/model", f"{folder}/predictions")
+
+
+def point_in_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request predicted from what its user had rated by then, and from nothing later."""
+    requests = read_table(spark, data_dir, "score_requests")
+    return replay_requests(requests, inputs.ratings(spark, data_dir), inputs.feed(spark, data_dir))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Retune the model with the feed, and serve it only if it does better on the latest events."""
+    history, feed = inputs.ratings(spark, data_dir), inputs.feed(spark, data_dir)
+    folder = out or scratch_folder(spark, "serving")
+    return challenge_serving_model(history, feed, folder, TUNING_FROM, GATE_FROM)

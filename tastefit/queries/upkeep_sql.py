@@ -1,6 +1,6 @@
 """The results of :mod:`tastefit.queries.upkeep` in DuckDB SQL."""
 
-from tastefit.queries.inputs_sql import FEED, RATING_COLUMNS, USABLE, fit
+from tastefit.queries.inputs_sql import FEED, GRID, LOGGED_DAY, RATING_COLUMNS, USABLE, fit, rmse
 
 UPSERT_RATING_FEED = f"""
 WITH {USABLE}, {FEED}
@@ -30,3 +30,59 @@ SELECT request_id, user_id, movie_id, n_u IS NOT NULL AS known_user, n_i IS NOT
     (SELECT avg(rating) FROM usable) + coalesce(b_i, 0) + coalesce(b_u, 0) AS fallback_pred
 FROM score_requests
 LEFT JOIN usable_movies USING (movie_id) LEFT JOIN usable_users USING (user_id)"""
+
+POINT_IN_TIME_SCORES = f"""
+WITH {USABLE}, {FEED}, {fit("usable", 3)},
+evidence AS MATERIALIZED (
+    SELECT user_id, logged_at, rating - (SELECT avg(rating) FROM usable) - coalesce(b_i, 0) AS e
+    FROM (SELECT * FROM usable UNION ALL BY NAME SELECT * FROM feed)
+    LEFT JOIN usable_movies USING (movie_id))
+SELECT request_id, r.user_id, movie_id, count(known.user_id) - count(logged_at) AS n_stored,
+    count(logged_at) AS n_events,
+    (SELECT avg(rating) FROM usable) + coalesce(b_i, 0)
+        + coalesce(sum(e), 0) / (count(known.user_id) + 3) AS pred
+FROM score_requests AS r LEFT JOIN usable_movies USING (movie_id)
+LEFT JOIN evidence AS known
+    ON known.user_id = r.user_id AND coalesce(logged_at < requested_at, true)
+GROUP BY request_id, r.user_id, movie_id, b_i"""
+
+
+def _fallback_errors(held: str, source: str, lam: float | None = None) -> str:
+    """``<source>_errors``: per ``lam``, the error on ``held`` with 0 for each unseen effect."""
+    pred = f"(SELECT avg(rating) FROM {source}) + coalesce(b_i, 0) + coalesce(b_u, 0)"
+    return f"""{fit(source, lam)},
+{source}_errors AS MATERIALIZED (
+    SELECT lam, {rmse(pred)} AS rmse
+    FROM (SELECT * FROM {held}, grid)
+    LEFT JOIN {source}_movies USING (movie_id, lam) LEFT JOIN {source}_users USING (user_id, lam)
+    GROUP BY lam)"""
+
+
+def promotion(tuning_from: str, gate_from: str) -> str:
+    """A whole statement: the serving model and its challenger, given the two dates."""
+    return f"""
+WITH {USABLE}, {FEED}, {GRID},
+dated AS (SELECT *, DATE '0001-01-01' AS day FROM usable
+    UNION ALL SELECT {RATING_COLUMNS}, {LOGGED_DAY} FROM feed),
+early AS (SELECT * FROM dated WHERE day < '{tuning_from}'),
+merged AS (SELECT * FROM dated WHERE day < '{gate_from}'),
+tuning AS (SELECT * FROM merged WHERE day >= '{tuning_from}'),
+gate AS (SELECT * FROM dated WHERE day >= '{gate_from}'),
+{_fallback_errors("tuning", "early")},
+{_fallback_errors("gate", "merged")},
+{_fallback_errors("gate", "usable", 3)},
+chosen AS (
+    SELECT coalesce(first(lam ORDER BY round(rmse, 9), lam), 3) AS lam
+    FROM early_errors WHERE rmse IS NOT NULL),
+models AS (
+    SELECT 'incumbent' AS model, 3::DOUBLE AS lam, (SELECT count(*) FROM usable) AS n_fit,
+        (SELECT rmse FROM usable_errors WHERE usable_errors.lam = 3) AS rmse
+    UNION ALL SELECT 'challenger', lam, (SELECT count(*) FROM merged), rmse
+    FROM chosen LEFT JOIN merged_errors USING (lam))
+SELECT model, lam, n_fit, (SELECT count(*) FROM gate) AS n_gate, rmse,
+    CASE WHEN count(rmse) OVER () < 2 THEN model = 'incumbent'
+        ELSE row_number() OVER (ORDER BY round(rmse, 9), model DESC) = 1 END AS serving
+FROM models"""
+
+
+RETRAIN_AND_PROMOTE = promotion("2025-02-12", "2025-02-19")

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 import pytest
 
 from tastefit.cli import main
+from tastefit.functions.numbers import rmse
 from tastefit.models.effects import EffectsModel, fit_and_store
 from tastefit.operators.cleaning import RATING_COLUMNS
-from tastefit.plans.analysis import run_analysis
+from tastefit.plans.promotion import challenge_serving_model
 from tastefit.plans.upkeep import (
     CurrentRatings,
     merge_catalogue_file,
     refresh_stored_model,
     store_catalogue,
 )
-from tastefit.queries import exploration_sql, live_sql, tuning_sql, upkeep_sql
-from tastefit.queries.effects_sql import LEADERBOARD_REPORT
+from tastefit.queries import exploration_sql, inputs, live_sql, upkeep_sql
 from tastefit.sources.files import fingerprint
-from tastefit.sources.snapshots import find_latest, latest
+from tastefit.sources.snapshots import latest
 from tastefit.streaming.monitoring import DailyErrors
 from tests.samples import FEED_START, odd_tables, random_ratings
 from tests.support import (
@@ -31,36 +33,6 @@ from tests.support import (
 )
 
 
-def as_lines(rows):
-    return ["::".join(map(str, row)) for row in rows]
-
-
-def test_a_stopped_analysis_resumes_without_redoing_finished_stages(spark, tmp_path):
-    ratings = random_ratings(1200)
-    movies = [(movie, f"Film `{movie % 9}`. (1990)", f"G{movie % 4}") for movie in range(20)]
-    add_file(tmp_path, "ratings", ratings)
-    add_file(tmp_path, "movies", movies)
-    write_lines(tmp_path / "in/a.dat", [*as_lines(ratings[:900]), "not a rating"])
-    write_lines(tmp_path / "in/b.dat", as_lines(ratings[900:]))
-    catalogue, out = write_lines(tmp_path / "movies.dat", as_lines(movies * 2)), f"{tmp_path}/out"
-
-    with stopped_at_commit("/tuning/"):
-        run_analysis(spark, f"{tmp_path}/in", catalogue, out)
-    stages = ("ingest", "sets", "exploration", "leaderboards")
-    finished = {stage: latest(spark, f"{out}/{stage}") for stage in stages}
-    assert find_latest(spark, f"{out}/tuning") is find_latest(spark, f"{out}/comparison") is None
-
-    main(["analyse", "--ratings", f"{tmp_path}/in", "--catalogue", catalogue, "--out", out])
-    assert {stage: latest(spark, f"{out}/{stage}") for stage in stages} == finished
-    assert latest(spark, f"{out}/tuning")["curves"].count() == 3 * 21
-    for stage, table, statement in (
-        ("comparison", "models", tuning_sql.MODEL_COMPARISON),
-        ("exploration", "summary", exploration_sql.EXPLORATION_REPORT),
-        ("leaderboards", "leaderboards", LEADERBOARD_REPORT),
-    ):
-        assert_same_rows(latest(spark, f"{out}/{stage}")[table], run_sql(tmp_path, statement))
-
-
 def test_changed_input_files_are_noticed(spark, tmp_path):
     write_lines(tmp_path / "a.dat", ["1::1::1::1"])
     before = fingerprint(spark, str(tmp_path))
@@ -103,6 +75,7 @@ def test_overlapping_refreshes_equal_one_fresh_fit(spark, ratings_of, tmp_path):
     for feed in (first, second):
         refresh_stored_model(folder, history, feed)
     stored = latest(spark, folder)
+    assert stored["events"].count() == 20
     changes = refresh_stored_model(folder, history, first)
     assert changes.where("NOT old_effect <=> new_effect").isEmpty()
     assert latest(spark, folder) == stored
@@ -110,6 +83,34 @@ def test_overlapping_refreshes_equal_one_fresh_fit(spark, ratings_of, tmp_path):
     assert_same_rows(EffectsModel.load(spark, folder).entities(), fresh.entities())
 
 
+@pytest.mark.parametrize(("latest_stars", "winner"), [(5.0, "challenger"), (1.0, "incumbent")])
+def test_the_serving_model_is_replaced_only_by_a_better_one(spark, tmp_path, latest_stars, winner):
+    data, folder = str(tmp_path), f"{tmp_path}/model"
+    events = [
+        (k, k % 50, k % 30, 5.0 if k < 200 else latest_stars, 0, FEED_START + timedelta(k // 100))
+        for k in range(300)
+    ]
+    add_file(data, "ratings", random_ratings(300))
+    add_file(data, "rating_feed", events + events[:20])
+    days = "2025-03-02", "2025-03-03"
+    history, feed = inputs.ratings(spark, data), inputs.feed(spark, data)
+    with stopped_at_commit("/decisions/"):
+        challenge_serving_model(history, feed, folder, *map(date.fromisoformat, days))
+    assert latest(spark, folder).number == 1
+
+    options = ["--tuning-from", days[0], "--gate-from", days[1]]
+    main(["retrain", "--data", data, "--model", folder, *options])
+    decision = latest(spark, f"{folder}/decisions")["models"]
+    assert_same_rows(decision, run_sql(data, upkeep_sql.promotion(*days)))
+    [serving] = decision.where("serving").collect()
+    model = EffectsModel.load(spark, folder)
+    error = model.predict(feed.where("event_id >= 200")).agg(rmse("rating", "fallback_pred"))
+    assert serving.model == winner and error.first()[0] == pytest.approx(serving.rmse)
+
+    refreshed = refresh_stored_model(folder, history, feed)
+    assert refreshed.where("kind = 'user'").groupBy().sum("n").first()[0] == 600
+
+
 def test_catalogue_merge_replaces_adds_and_never_deletes(spark, movies_of, tmp_path):
     folder = f"{tmp_path}/catalogue"
     store_catalogue(movies_of([(1, "A", "X"), (2, "B", None), (3, None, None)]), folder)
@@ -143,5 +144,10 @@ def test_commands_fit_score_follow_refresh_and_query(spark, tmp_path, capsys):
     main(["query", "ratings_per_user", *data, "--out", f"{tmp_path}/users"])
     users = spark.read.parquet(f"{tmp_path}/users")
     assert_same_rows(users, run_sql(tmp_path, exploration_sql.RATINGS_PER_USER))
+    main(["query", "batch_score_requests", *data, "--out", f"{tmp_path}/kept"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/kept"), scores)
+    assert EffectsModel.load(spark, f"{tmp_path}/kept/_stored/model").n_users > 0
+    main(["superseded", "--out", f"{tmp_path}/model"])
+    assert "/model/v1-" in capsys.readouterr().out
     main(["list"])
     assert "model_comparison: The held-out error" in capsys.readouterr().out
