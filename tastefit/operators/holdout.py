@@ -12,7 +12,7 @@ of their user and movie, which any other tool can reproduce.
 
 The ratings are shuffled, hashed and written once, clustered by user. Every later step is a scan
 of that table, and every aggregate by user shrinks to about one row per user before its shuffle.
-Two single columns of the input are scanned besides, so pass a stored table, not a costly plan.
+Two columns of the input are scanned once more, so pass a stored table, not a costly plan.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from tastefit.functions.hashing import DEFAULT_SEED, leading_digits, seeded_md5
 from tastefit.operators.cleaning import PAIR
 from tastefit.operators.entities import mark_members, per_entity
-from tastefit.operators.partitioning import cluster_by
-from tastefit.operators.stratified import LOT_DIGITS, Strata, counts_by_rating, draw_by_lot
+from tastefit.operators.partitioning import census, cluster_by
+from tastefit.operators.stratified import LOT_DIGITS, Strata, draw_by_lot
 from tastefit.session import concurrently
 from tastefit.sources.scratch import materialize
 from tastefit.sources.snapshots import Snapshot
@@ -153,8 +153,7 @@ def draw_both(
     """The validation draw on usable ratings, and the test draw on what it leaves."""
     rows, counts, strata = _with_lots(ratings, seed, ["validation", "test"])
     first = _draw(rows, strata, validation_share, seed, "validation").checked()
-    changes = counts.union(first.warm.select("rating", F.lit(-1)))
-    dev_counts = changes.groupBy("rating").agg(F.sum("n").alias("n")).where("n > 0")
+    dev_counts = counts.union(first.warm.select("rating", F.lit(-1)))
     second = _draw(first.restored, Strata.from_counts(dev_counts), test_share, seed, "test")
     return CheckedDraw(first.unheld.drop("test_lot"), first.held.drop("test_lot")), second
 
@@ -200,15 +199,13 @@ def _with_lots(
         f"{draw}_lot": leading_digits(seeded_md5(seed, draw, *PAIR), LOT_DIGITS).cast("int")
         for draw in draws
     }
-
-    def histogram() -> tuple[DataFrame, Strata]:
-        counts = materialize(counts_by_rating(ratings))
-        return counts, Strata.from_counts(counts)
-
-    rows, described = concurrently(
-        lambda: materialize(cluster_by(ratings, "user_id").withColumns(lots)), histogram
+    seen = census(ratings, "rating", "user_id")
+    counts = seen.select("rating", "n")
+    rows, strata = concurrently(
+        lambda: materialize(cluster_by(ratings, "user_id", probe=seen).withColumns(lots)),
+        lambda: Strata.from_counts(counts),
     )
-    return rows, *described
+    return rows, counts, strata
 
 
 def _draw(rows: DataFrame, strata: Strata, share: float, seed: int, draw: str) -> Draw:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastefit.session import rows_per_task, shuffle_partitions
@@ -13,6 +13,7 @@ from tastefit.sources.scratch import materialize
 from tastefit.sources.tables import local_table
 
 SALT = "_salt"
+SAMPLED = "_sampled"
 SAMPLED_ROWS_PER_TASK = 48
 
 # Pieces land on tasks by hash, so several small ones balance better than one that fills a task.
@@ -27,15 +28,15 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Sample ``rows``, unless they come from :func:`census` and hold a sample already."""
         self.keys = keys
         partitions = shuffle_partitions(rows.sparkSession)
-        capacity = rows_per_task(rows.sparkSession)
-        sampled = min(SAMPLED_ROWS_PER_TASK, capacity)
+        sampled, share = _sampling(rows.sparkSession)
+        if SAMPLED not in rows.columns:
+            rows = rows.select(*keys).sample(share, seed=0).withColumn(SAMPLED, F.lit(1))
         heaviest = (
-            rows.select(*keys)
-            .sample(sampled / capacity, seed=0)
-            .groupBy(F.xxhash64(*keys))
-            .count()
+            rows.groupBy(F.xxhash64(*keys))
+            .agg(F.sum(SAMPLED).alias("count"))
             .where(f"count > {sampled}")
             .orderBy(F.desc("count"))
             .take(partitions)
@@ -69,6 +70,18 @@ class HotKeys:
         return keyed.join(F.broadcast(hot), "_key", "left").fillna(1, "_pieces").drop("_key")
 
 
+def census(rows: DataFrame, counted: str, key: str) -> DataFrame:
+    """One scan for two ends: ``n`` adds up to exact counts by ``counted``; ``key`` is sampled.
+
+    The result is a small stored table, which can stand in as the ``probe`` for hot keys.
+    """
+    drawn = F.rand(seed=0) < _sampling(rows.sparkSession)[1]
+    marked = rows.select(counted, F.when(drawn, F.struct(key)).alias("drawn"))
+    counts = F.count("*").alias("n"), F.count("drawn").alias(SAMPLED)
+    groups = marked.groupBy(counted, "drawn").agg(*counts)
+    return materialize(groups.select(counted, "n", "drawn.*", SAMPLED))
+
+
 def cluster_by(rows: DataFrame, key: str, probe: DataFrame | None = None) -> DataFrame:
     """Put the rows of each key next to each other, except that a hot key is spread over tasks.
 
@@ -96,3 +109,9 @@ def number_copies(rows: DataFrame) -> DataFrame:
     return small.unionByName(large).selectExpr(
         *rows.columns, f"explode(sequence(_first, least(_first + {chunk - 1}, _copies))) AS copy"
     )
+
+
+def _sampling(spark: SparkSession) -> tuple[int, float]:
+    """How many of one task's worth of rows a sample takes, and which share that is."""
+    sampled = min(SAMPLED_ROWS_PER_TASK, rows_per_task(spark))
+    return sampled, sampled / rows_per_task(spark)

@@ -42,12 +42,12 @@ class Strata(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame) -> Strata:
-        return cls.from_counts(counts_by_rating(rows))
+        return cls.from_counts(rows.selectExpr("rating", "1L AS n"))
 
     @classmethod
     def from_counts(cls, counts: DataFrame) -> Strata:
-        """The strata of rows whose :func:`counts_by_rating` are known."""
-        steps = _cumulative_counts(counts)
+        """The strata of rows whose number with each ``rating`` is the sum of ``n`` there."""
+        steps = _cumulative_counts(counts.groupBy("rating").agg(F.expr("sum(n) n")).where("n > 0"))
         if not steps:
             return cls([], [])
         values, reached = zip(*steps)
@@ -84,11 +84,6 @@ class Cutoff(NamedTuple):
     tied: int = 0
 
 
-def counts_by_rating(rows: DataFrame) -> DataFrame:
-    """The number ``n`` of rows with each ``rating``."""
-    return rows.groupBy("rating").agg(F.expr("count(*) AS n"))
-
-
 def stratified_split(ratings: DataFrame, share: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``stratum`` and ``held``, giving every row, even an exact copy, a chance of its own."""
     numbered, strata = concurrently(lambda: number_copies(ratings), lambda: Strata.of(ratings))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tastefit.operators.histogram import histogram
 from tastefit.operators.joins import lookup, lookup_by_popularity, match_many
-from tastefit.operators.partitioning import HotKeys, cluster_by, number_copies
+from tastefit.operators.partitioning import HotKeys, census, cluster_by, number_copies
 from tastefit.operators.ranking import (
     first_per_group,
     first_rows,
@@ -18,7 +18,7 @@ from tastefit.operators.ranking import (
     running_totals,
     running_totals_by,
 )
-from tastefit.session import BROADCAST_BYTES
+from tastefit.session import BROADCAST_BYTES, ROWS_PER_TASK
 from tastefit.sources.tables import local_table
 from tests.support import SCALED_OUT, assert_same_rows, plan_of, rows_of, settings
 
@@ -89,6 +89,14 @@ def test_clustering_splits_a_hot_key(spark, scaled_out):
         assert largest_partition(cluster_by(half_on_one_key(spark), "key")) < 2000
 
 
+def test_a_census_counts_exactly_and_finds_the_hot_key(spark):
+    rows = half_on_one_key(spark).selectExpr("key", "key > 3999 AS high")
+    with settings(spark, {**UNCOALESCED, ROWS_PER_TASK: "200"}):
+        seen = census(rows, "high", "key")
+        assert largest_partition(cluster_by(rows, "key", probe=seen)) < 2000
+    assert_same_rows(seen.groupBy("high").sum("n"), [(False, 6000), (True, 2000)])
+
+
 def test_a_retry_that_sees_rows_in_another_order_deals_them_alike(spark, scaled_out):
     forward, backward = (
         spark.range(*ids, numPartitions=1).selectExpr("IF(id % 2 = 0, 7, id) AS key", "id % 9 AS x")
