@@ -38,7 +38,7 @@ OTHER, LETTER, NUMBER, SPACE, EDGE = range(5)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 # The word pattern of the supported tokenizers that mark word ends and drop white space.
-WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # Follows the last byte of a word inside a fragment; UTF-8 never contains it.
 WORD_END = 0xFF
@@ -266,10 +266,10 @@ def _check_supported(spec: dict) -> None:
     if model.get("end_of_word_suffix"):
         steps = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
         patterns = [split.get("pattern") for split in splits]
-        known = steps == ["NFC", "Replace", "Lowercase"] and patterns == [{"Regex": WORD_END_PATTERN}]
+        known = (steps, patterns) == (["NFC", "Replace", "Lowercase"], [{"Regex": WORD_PATTERN}])
     else:
         known = not spec["normalizer"] and not splits and byte_level.get("use_regex")
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = list(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
     options.append(byte_level.get("add_prefix_space"))
     for token in spec["added_tokens"]:
         options += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]

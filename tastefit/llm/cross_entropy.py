@@ -51,7 +51,7 @@ class MatchedModels:
     def ngrams(self, tokens: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
         """For each order from 1 up, the n-gram that ends at each token, as one number.
 
-        Documents end with ``EDGE``, and a history that reaches before one's start is filled with it.
+        Documents end with ``EDGE``, which also fills a history that reaches before one's start.
         """
         starts, digits = offsets_of(lengths)[:-1], tokens + 1
         grams, before_start = np.zeros_like(tokens), 0
@@ -81,8 +81,8 @@ def cross_entropy_difference(
     it no advantage; its copies and repeated rows do count.
 
     Tokens are the words between white space, as they are written, and an end mark. A null or
-    empty text is that mark alone. Other columns are ignored, and no rows give no rows. If the target
-    is empty, both models are uniform and every score is 0.
+    empty text is that mark alone. Other columns are ignored, and no rows give no rows. If the
+    target is empty, both models are uniform and every score is 0.
 
     Args:
         in_target: Whether a row belongs to the target; null means no. All rows are the background.
@@ -146,7 +146,9 @@ def _block(vocabulary: pa.Array, docs: pa.RecordBatch) -> Iterator[pa.RecordBatc
     yield pa.record_batch({**lists, "tokens": [_pack(np.insert(ids, np.cumsum(n_words), EDGE))]})
 
 
-def _questions(models: MatchedModels, buckets: int, blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _questions(
+    models: MatchedModels, buckets: int, blocks: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
     """Per block and bucket: the n-grams, as differences, and their counts in the two models."""
     for row in range(len(blocks)):
         tokens, lengths, in_target = _contents(blocks, row)
@@ -234,7 +236,7 @@ def _contents(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray,
 
 
 def _by_bucket(grams: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The buckets that occur, the stable order that groups the n-grams by them, and their starts."""
+    """The buckets that occur, the stable order that groups n-grams by them, and their starts."""
     bucket = (pd.util.hash_array(grams) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     numbers, counts = np.unique(bucket, return_counts=True)

@@ -12,7 +12,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastefit.llm.batches import (
     batch_udf,
@@ -99,7 +98,7 @@ def fit_language_model(
 
 
 def predict_language(text: Column | str, model: LanguageModel) -> Column:
-    """A struct of the likeliest language of a whole text, ``lang_pred``, and its posterior ``score``.
+    """A struct of a whole text's likeliest language, ``lang_pred``, and its posterior ``score``.
 
     Ties go to the language that sorts first. A null text, a text without a letter, and any text
     under a model that was fitted on nothing are ``und`` with score 0.
@@ -119,7 +118,8 @@ def _tallies(
     counts[:, -1] = np.bincount(languages, minlength=len(names))
     for rows, buckets, n in hashing.counts(docs["text"], languages):
         counts[rows, buckets] += n
-    yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0].astype(np.int64)})
+    cells = np.flatnonzero(counts)
+    yield pa.record_batch({"cell": cells, "n": counts.flat[cells].astype(np.int64)})
 
 
 def _predict(

@@ -15,7 +15,7 @@ LONGEST_SIDE_BY_SIDE = 128
 
 
 class Merges:
-    """Rules ``(left, right, merged)`` over token ids; the earliest applies first, leftmost first."""
+    """Rules ``(left, right, merged)`` over token ids; the earliest goes first, from the left."""
 
     def __init__(self, rules: np.ndarray) -> None:
         left, right, merged = rules.astype(np.int32).T
@@ -30,8 +30,8 @@ class Merges:
         """
         lengths = np.diff(offsets)
         finished = [
-            (np.array([number]), self._apply_by_heap(symbols[offsets[number] : offsets[number + 1]]))
-            for number in np.flatnonzero(lengths > LONGEST_SIDE_BY_SIDE)
+            (np.array([n]), self._apply_by_heap(symbols[offsets[n] : offsets[n + 1]]))
+            for n in np.flatnonzero(lengths > LONGEST_SIDE_BY_SIDE)
         ]
         longest = int(lengths[lengths <= LONGEST_SIDE_BY_SIDE].max(initial=1))
         numbers = np.empty(0, np.int64)

@@ -37,7 +37,9 @@ class VectorIndex:
     shards: int
 
 
-def build_index(vectors: DataFrame, *, shard_rows: int = 16_384, leaf_size: int = 128) -> VectorIndex:
+def build_index(
+    vectors: DataFrame, *, shard_rows: int = 16_384, leaf_size: int = 128
+) -> VectorIndex:
     """Index every ``vec_id`` and ``embedding``; other columns are ignored.
 
     A row takes no part if its id is null, or its vector is null, empty or zero or has a null or
@@ -56,7 +58,12 @@ def build_index(vectors: DataFrame, *, shard_rows: int = 16_384, leaf_size: int
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int, *, factor: float = 1.25, block_rows: int = 16_384
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int,
+    *,
+    factor: float = 1.25,
+    block_rows: int = 16_384,
 ) -> DataFrame:
     """Each query's ``k`` largest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 

@@ -110,7 +110,7 @@ def pack_documents(
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
-    """Join the pieces of each sequence: its ``ids``, unpadded, and the ``offsets`` of its pieces."""
+    """Join the pieces of each sequence: its unpadded ``ids``, and its pieces' ``offsets``."""
     return (
         pieces.groupBy("step", "rank", "tier", "sequence_id")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"))
@@ -145,7 +145,8 @@ def _chunks(
 
 
 def _pack_pool(chunks: pa.Table, tiers: list[int], ranks: int, close_gaps: bool) -> pa.Table:
-    chunks = chunks.sort_by([(key, "ascending") for key in ("doc_id", "start", "ids", "doc_tokens")])
+    keys = "doc_id", "start", "ids", "doc_tokens"
+    chunks = chunks.sort_by([(key, "ascending") for key in keys])
     ids = [np.frombuffer(content, ID_TYPE) for content in chunks["ids"].to_pylist()]
     waiting = sorted(Piece(len(content), row, 0) for row, content in enumerate(ids))
     sequence = step = chunks["pool"][0].as_py() << 32

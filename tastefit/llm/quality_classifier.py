@@ -1,7 +1,7 @@
 """A quality classifier: kernel ridge regression on document statistics, calibrated isotonically.
 
-Random Fourier features (Rahimi and Recht 2007) stand in for the Gaussian kernel, which makes the fit
-a linear system of fixed size. Each partition adds its share to the normal equations, so every
+Random Fourier features (Rahimi and Recht 2007) stand in for the Gaussian kernel, which makes the
+fit a linear system of fixed size. Each partition adds its share to the normal equations, so every
 labelled document is used and only these sums are collected.
 """
 
@@ -13,7 +13,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,7 +76,7 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge weights, and the knots of the rising line that turns a ridge score into a probability."""
+    """Ridge weights, and the knots of the rising line that turns scores into probabilities."""
 
     features: FourierFeatures
     base_rate: float

@@ -49,7 +49,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tiered_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of up to 2,048 tokens, with a checksum."""
+    """Where each piece of each document lies in sequences of up to 2,048 tokens."""
     pieces = recipe.packed_pieces(read_table(spark, data_dir, "documents"))
     return pieces.select(
         *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"),
@@ -98,7 +98,7 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packaged_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page as it is read back from ZIP-packaged WARC archives that store each payload once."""
+    """Every page as read back from ZIP-packaged WARC archives that store each payload once."""
     folder = scratch_folder(spark, "archives")
     write_packages(read_table(spark, data_dir, "pages"), folder)
     records = read_packages(spark, folder)

@@ -25,7 +25,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
 
 def quality_model(described: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit to the ``quality`` labels outside the hold-out; of a document's labels, the lowest counts."""
+    """Fit to the ``quality`` labels outside the hold-out; of several for one id, the lowest."""
     known = labels.where(~in_fold(*QUALITY_HOLD_OUT)).where("quality IN (0, 1)")
     known = materialize(known.groupBy("doc_id").min("quality").toDF("doc_id", "label"))
     model = fit_quality_model(lookup(described, known, "doc_id", "inner"))

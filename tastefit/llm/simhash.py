@@ -80,9 +80,9 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, **search: i
 def hamming_links(
     nodes: DataFrame, *, max_distance: int = 3, blocks: int = 6, bucket_size: int = 2048
 ) -> DataFrame:
-    """Links ``(a, b)`` that connect exactly the distinct ``fingerprint`` values that close pairs do.
+    """Links ``(a, b)`` that connect distinct ``fingerprint`` values just as their close pairs do.
 
-    Each task returns a spanning forest of the close pairs that it finds, never the pairs themselves.
+    Each task returns a spanning forest of the close pairs that it finds, never all those pairs.
 
     Args:
         blocks: More blocks make more and longer join keys. Six give 20 keys of about 32 bits at
@@ -132,11 +132,12 @@ def _into_buckets(members: DataFrame) -> DataFrame:
 
 def _crowded_buckets(members: DataFrame, bucket_size: int, blocks: int) -> DataFrame:
     """The buckets that are too large, with ``masks`` that cut their differing bits into blocks."""
+    varied = "bit_or(fingerprint) ^ bit_and(fingerprint)"
     return (
         members.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varied"))
+        .agg(F.count("*").alias("n"), F.expr(f"{varied} AS varied"))
         .where(F.col("n") > bucket_size)
-        .selectExpr("bucket", f"filter(sequence(0, {BITS - 1}), b -> getbit(varied, b) = 1) AS bits")
+        .selectExpr("bucket", f"filter(sequence(0, {BITS - 1}), b -> getbit(varied, b) > 0) bits")
         .selectExpr(
             "bucket",
             f"""transform(sequence(0, {blocks - 1}), block -> reduce(
@@ -146,7 +147,9 @@ def _crowded_buckets(members: DataFrame, bucket_size: int, blocks: int) -> DataF
     )
 
 
-def _verified_links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verified_links(
+    max_distance: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Merge-join a stream that is sorted by bucket with itself; a bucket may span two batches."""
     buckets = prints = np.empty(0, np.int64)
     for batch in batches:

@@ -17,7 +17,7 @@ RESCORED_AT_ONCE = 8192
 
 
 class VantageTree:
-    """A complete binary tree over ``vectors``, in which each node holds a half of its parent's rows.
+    """A complete binary tree over ``vectors``, in which each node has half of its parent's rows.
 
     Node ``i`` has the children ``2i + 1``, nearer to its vantage point, and ``2i + 2``. That point
     is row ``vantages[i]``, or -1 in a leaf. ``shells[i]`` is the range of the distances of the
@@ -57,7 +57,7 @@ class VantageTree:
         search = TreeSearch(self, query_ids, queries, k)
         everyone = np.arange(len(queries))
         search.descend(0, 0, len(self.ids), everyone)
-        # A hasty pass first visits the likeliest leaves, which tightens the bounds for the real one.
+        # A hasty pass over the likeliest leaves tightens the bounds for the real one.
         for relaxation in (2 * factor, factor):
             search.backtrack(0, 0, len(self.ids), everyone, relaxation)
         return search

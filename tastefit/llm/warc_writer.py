@@ -27,7 +27,9 @@ from tastefit.sources.scratch import discard, materialize
 
 ARCHIVE = "pages.warc.gz"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 GZIP = zlib.MAX_WBITS + 16
 
 
@@ -100,7 +102,9 @@ def _write_partition(
     yield pa.record_batch({"records": [records]})
 
 
-def _write_package(stream: pa.NativeFile, pages: Iterable[dict], moment: datetime, level: int) -> int:
+def _write_package(
+    stream: pa.NativeFile, pages: Iterable[dict], moment: datetime, level: int
+) -> int:
     """One archive, stored as it is with each record gzipped on its own, and its sorted index."""
     index, offset = [], 0
     date, timestamp = f"{moment:%Y-%m-%dT%H:%M:%SZ}", f"{moment:%Y%m%d%H%M%S}"

@@ -45,7 +45,7 @@ LOCAL_HEADER = Structure(b"PK\x03\x04", "<26xHH")
 
 
 class Member(NamedTuple):
-    """A file in a ZIP, whose bytes, compressed by ``method``, are the ``size`` from ``start`` on."""
+    """A file in a ZIP: the ``size`` bytes from ``start`` on, compressed by ``method``."""
 
     name: str
     method: int
