@@ -2,13 +2,9 @@
 
 A target model, of the documents that more are wanted of, and a background model, of the whole
 corpus, have the same vocabulary, order and smoothing. The count tables grow with the corpus and
-are never in one place. Instead, the corpus is stored as blocks of word ids, and:
-
-1. every block sends each of its distinct n-grams, with its counts, to that n-gram's bucket;
-2. every bucket adds them up and answers each block with the totals that it asked about;
-3. every block works out the loss of each of its tokens under both models.
-
-An n-gram is sent once per block however often it occurs, so frequent ones cause no skew.
+are never in one place. Instead, the corpus is stored as blocks of word ids. Each block learns the
+corpus-wide counts of just its own n-grams from :mod:`tastefit.llm.totals`, and then works out the
+loss of each of its tokens under both models.
 """
 
 from __future__ import annotations
@@ -22,11 +18,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastefit.llm.batches import map_batches, offsets_of, owners_of, whole_text, words_of
+from tastefit.llm.totals import MESSAGES, Hop, answer, pack, unpack
 from tastefit.sources.scratch import materialize
 
 # Ids that come before those of the vocabulary: the edge of a document, and every other word.
@@ -105,18 +101,13 @@ def cross_entropy_difference(
     sizes = blocks.selectExpr("inline(arrays_zip(in_target, lengths))")
     totals = sizes.selectExpr("sum(IF(in_target, lengths, 0))", "sum(lengths)").fillna(0).first()
     models = MatchedModels(order, len(vocabulary) + FIRST_WORD, smoothing, np.array(totals))
-    buckets = math.ceil(max(order - 1, 1) * max(totals[1], 1) / bucket_ngrams)
+    hop = Hop(math.ceil(max(order - 1, 1) * max(totals[1], 1) / bucket_ngrams))
 
-    asked = "block bigint, bucket bigint, counts binary"
-    answers = (
-        map_batches(blocks, partial(_questions, models, buckets), asked)
-        .groupBy("bucket")
-        .applyInArrow(_answers, "asker bigint, bucket bigint, totals binary")
-    )
+    answers = answer(map_batches(blocks, partial(_questions, models, hop), MESSAGES), hop)
     return (
         blocks.groupBy("block")
         .cogroup(answers.groupBy("asker"))
-        .applyInArrow(lambda block, totals: _scores(models, buckets, block, totals), SCORES)
+        .applyInArrow(lambda block, answered: _scores(models, hop, block, answered), SCORES)
     )
 
 
@@ -143,44 +134,28 @@ def _block(vocabulary: pa.Array, docs: pa.RecordBatch) -> Iterator[pa.RecordBatc
     n_words = words.per_text()
     columns = {"doc_ids": docs["doc_id"], "in_target": docs["in_target"], "lengths": n_words + 1}
     lists = {name: pa.ListArray.from_arrays([0, len(docs)], v) for name, v in columns.items()}
-    yield pa.record_batch({**lists, "tokens": [_pack(np.insert(ids, np.cumsum(n_words), EDGE))]})
+    tokens = np.insert(ids, np.cumsum(n_words), EDGE)
+    yield pa.record_batch({**lists, "tokens": [pack(tokens[None])]})
 
 
-def _questions(
-    models: MatchedModels, buckets: int, blocks: pa.RecordBatch
-) -> Iterator[pa.RecordBatch]:
-    """Per block and bucket: the n-grams, as differences, and their counts in the two models."""
-    for row in range(len(blocks)):
+def _questions(models: MatchedModels, hop: Hop, blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams, with their counts in its target and in all its documents."""
+    for row, block in enumerate(blocks["block"].to_pylist()):
         tokens, lengths, in_target = _contents(blocks, row)
         grams = np.stack(list(models.ngrams(tokens, lengths)))
         distinct, background = np.unique(grams, return_counts=True)
         of_target, counts = np.unique(grams[:, np.repeat(in_target, lengths)], return_counts=True)
         target = np.zeros_like(background)
         target[np.searchsorted(distinct, of_target)] = counts
-        numbers, order, starts = _by_bucket(distinct, buckets)
-        parts = np.hsplit(np.stack([distinct, target, background])[:, order], starts[1:])
-        packed = [_pack(np.vstack([np.diff(part[0], prepend=0), part[1:]])) for part in parts]
-        block = pa.repeat(blocks["block"][row], len(numbers))
-        yield pa.record_batch({"block": block, "bucket": numbers, "counts": packed})
+        yield from hop.ask(block, distinct, np.stack([target, background])).to_batches()
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    """Replace each block's counts in one bucket by the totals over all blocks."""
-    asked = [_unpack(counts.as_py(), 3) for counts in questions["counts"]]
-    codes, _ = pd.factorize(np.concatenate([np.cumsum(part[0]) for part in asked]))
-    sums = np.stack([np.bincount(codes, np.concatenate([p[m] for p in asked])) for m in (1, 2)])
-    per_block = np.split(codes, offsets_of([part.shape[1] for part in asked])[1:-1])
-    totals = [_pack(sums[:, own]) for own in per_block]
-    return pa.table({"asker": questions["block"], "bucket": questions["bucket"], "totals": totals})
-
-
-def _scores(models: MatchedModels, buckets: int, block: pa.Table, answers: pa.Table) -> pa.Table:
+def _scores(models: MatchedModels, hop: Hop, block: pa.Table, answers: pa.Table) -> pa.Table:
     tokens, lengths, in_target = _contents(block, 0)
     owners = owners_of(lengths)
     coded = [pd.factorize(grams) for grams in models.ngrams(tokens, lengths)]
-    asked = np.sort(np.concatenate([distinct for _, distinct in coded]))
-    asked = pd.Index(asked[_by_bucket(asked, buckets)[1]])
-    totals = np.hstack([_unpack(part.as_py(), 2) for part in answers.sort_by("bucket")["totals"]])
+    asked = pd.Index(np.sort(np.concatenate([distinct for _, distinct in coded])))
+    totals = hop.read(asked.to_numpy(), answers)
 
     # For each order: where each token's n-gram has its totals, and how often its document has it.
     places = [asked.get_indexer(distinct)[codes] for codes, distinct in coded]
@@ -232,27 +207,4 @@ def _token_losses(
 def _contents(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray, ...]:
     """A block's token ids, and each of its documents' length and whether it is in the target."""
     lists = (np.asarray(blocks[name][row].values) for name in ("lengths", "in_target"))
-    return _unpack(blocks["tokens"][row].as_py(), 1)[0], *lists
-
-
-def _by_bucket(grams: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The buckets that occur, the stable order that groups n-grams by them, and their starts."""
-    bucket = (pd.util.hash_array(grams) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    numbers, counts = np.unique(bucket, return_counts=True)
-    return numbers.astype(np.int64), order, offsets_of(counts)[:-1]
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers from 0 up, compressed with their bytes of equal significance side by side."""
-    width = max(1, math.ceil(int(numbers.max()).bit_length() / 8))
-    planes = numbers.astype("<i8", order="C").reshape(-1, 1).view(np.uint8)[:, :width].T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(packed: bytes, rows: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
-    for significance, plane in enumerate(planes):
-        numbers[:, significance] = plane
-    return numbers.view("<i8").reshape(rows, -1)
+    return unpack(blocks["tokens"][row].as_py())[0], *lists
