@@ -78,24 +78,24 @@ def histogram_sort(
     if shards < 1 or not key:
         raise ValueError("a key and at least one shard are needed")
     spark = rows.sparkSession
-    ranges_per_shard = math.ceil(shuffle_partitions(spark) / shards)
+    ranges = max(shuffle_partitions(spark), shards)
     keyed = rows.select(
         F.array(*(F.coalesce(part, F.lit(LOWEST_KEY)) for part in key)).alias("key"),
         F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
         F.struct("*").alias("row"),
     )
     keys = materialize(keyed.drop("row"))
-    passes, cells = _find_splitters(keys, len(key), shards, ranges_per_shard, tolerance)
+    passes, cells = _find_splitters(keys, len(key), shards, ranges, tolerance)
     discard(keys)
 
-    places = _places(cells, shards, ranges_per_shard)
+    places = list(_places(cells, shards, ranges))
     by_cell = local_table(spark, places, "cell bigint, shard int, range int, first_slot bigint")
     slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
     kept = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
     return (
         _locate(keyed, passes)
         .join(F.broadcast(by_cell), "cell")
-        .repartitionById(shards * ranges_per_shard, "range")
+        .repartitionById(len({place[2] for place in places}) or 1, "range")
         .select(*(F.col("row")[name].alias(name) for name in kept), "shard", slot.alias("slot"))
     )
 
@@ -114,7 +114,7 @@ def document_size() -> Column:
 
 
 def _find_splitters(
-    keys: DataFrame, width: int, shards: int, ranges_per_shard: int, tolerance: float
+    keys: DataFrame, width: int, shards: int, ranges: int, tolerance: float
 ) -> tuple[list[DataFrame], list[Cell]]:
     """Count and refine until all splitters are good: each pass's cells, and the final ones."""
     numbers = count(1)
@@ -124,7 +124,7 @@ def _find_splitters(
         for counted in _count_cells(keys, passes, width):
             inside[counted.cell].append(Cell(next(numbers), *counted))
         cells = [finer for cell in cells for finer in inside.get(cell.number, [cell])]
-        coarse = list(_too_coarse(cells, shards, ranges_per_shard, tolerance))
+        coarse = list(_too_coarse(cells, shards, ranges, tolerance))
         all_splitters = sum(splitters for _, splitters in coarse)
         for cell, splitters in coarse:
             cell.refine(splitters * max(PROBES_PER_SPLITTER, PROBES_PER_PASS // all_splitters))
@@ -158,27 +158,31 @@ def _locate(keyed: DataFrame, passes: list[DataFrame]) -> DataFrame:
 
 
 def _too_coarse(
-    cells: list[Cell], shards: int, ranges_per_shard: int, tolerance: float
+    cells: list[Cell], shards: int, ranges: int, tolerance: float
 ) -> Iterator[tuple[Cell, int]]:
     """The cells that need more probes, each with the number of splitters that may lie in it."""
     shard_size = max(sum(cell.size for cell in cells), 1) / shards
-    range_rows = max(sum(cell.rows for cell in cells), 1) / shards / ranges_per_shard
     slack, before = tolerance * shard_size, 0
-    for cell in cells:
+    for cell, load in zip(cells, _loads(cells, ranges)):
         boundary = (math.floor((before + slack) / shard_size) + 1) * shard_size
         before += cell.size
-        ranges = max(cell.size * ranges_per_shard / shard_size, cell.rows / range_rows)
-        if cell.lowest != cell.highest and (boundary < before - slack or ranges > 0.5):
-            yield cell, math.ceil(ranges)
-
-
-def _places(cells: list[Cell], shards: int, ranges_per_shard: int) -> Iterator[tuple[int, ...]]:
-    """Each cell with the shard and range in which its middle lies, and that range's first slot."""
-    ranges, total = shards * ranges_per_shard, max(sum(cell.size for cell in cells), 1)
-    before, shard_rows, first_slots = 0, [0] * shards, {}
-    for cell in cells:
-        number = min((2 * before + cell.size) * ranges // (2 * total), ranges - 1)
-        shard = number // ranges_per_shard
-        yield cell.number, shard, number, first_slots.setdefault(number, shard_rows[shard])
-        before += cell.size
+        if cell.lowest != cell.highest and (boundary < before - slack or load > 0.5):
+            yield cell, math.ceil(load)
+
+
+def _places(cells: list[Cell], shards: int, ranges: int) -> Iterator[tuple[int, int, int, int]]:
+    """Each cell with the shard in which its middle lies, its range, and that range's first slot."""
+    total, before = max(sum(cell.size for cell in cells), 1), 0
+    load, shard_rows, started = 0.0, [0] * shards, {}
+    for cell, own_load in zip(cells, _loads(cells, ranges)):
+        shard = min((2 * before + cell.size) * shards // (2 * total), shards - 1)
+        own_range = started.setdefault((shard, int(load)), (len(started), shard_rows[shard]))
+        yield cell.number, shard, *own_range
+        before, load = before + cell.size, load + own_load
         shard_rows[shard] += cell.rows
+
+
+def _loads(cells: list[Cell], ranges: int) -> list[float]:
+    """The work of sorting each cell, in ranges. Rows count too, since they can be tiny."""
+    size, rows = sum(cell.size for cell in cells) or 1, sum(cell.rows for cell in cells) or 1
+    return [ranges * (cell.size / size + cell.rows / rows) / 2 for cell in cells]
