@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tastefit.llm.batches import batch_udf, whole_text
 from tastefit.operators.components import component_labels, smallest_connected
 from tastefit.operators.joins import lookup
+from tastefit.session import shuffle_partitions
 from tastefit.sources.scratch import advance, discard, materialize
 
 BITS = 64
@@ -94,7 +95,9 @@ def hamming_links(
     block_masks = [sum(1 << bit for bit in range(block, BITS, blocks)) for block in range(blocks)]
     key_masks = [sum(chosen) for chosen in combinations(block_masks, blocks - max_distance)]
     masks = F.lit(np.array(key_masks, np.uint64).view(np.int64).tolist()).cast("array<bigint>")
-    members = _into_buckets(nodes.withColumns({"bucket": F.lit(0), "masks": masks}))
+    # Each fingerprint is about to be repeated many times, which its few bytes do not tell Spark.
+    spread = nodes.repartition(shuffle_partitions(nodes.sparkSession), "fingerprint")
+    members = _into_buckets(spread.withColumns({"bucket": F.lit(0), "masks": masks}))
     bounded = None
     while True:
         crowded = materialize(_crowded_buckets(members, bucket_size, max_distance + 1))
