@@ -3,7 +3,7 @@
 Each document is routed to the shortest context size, or tier, that holds it. Tiers are packed from
 the longest down by best fit, and the gaps in their windows are filled with documents of the shorter
 tiers. Sequences of one tier and similar attention cost then form the training steps, so that no
-data-parallel rank waits for another (Wang et al. 2025, "Hierarchical Balance Packing").
+data-parallel rank waits for another (Yao et al. 2025, "Hierarchical Balance Packing").
 
 Spark deals the documents out by hash over pools of bounded size, and each pool is packed by itself.
 """
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from tastefit.llm.batches import cut_bytes, map_batches, offsets_of, owners_of, whole_text
 from tastefit.llm.bpe import BytePairCodec
-from tastefit.operators.partitioning import SALT, HotKeys
+from tastefit.operators.partitioning import PIECES_PER_TASK, SALT, HotKeys
+from tastefit.session import shuffle_partitions
 
 ID_TYPE = np.dtype("<u4")
 
@@ -98,12 +99,13 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
     total_bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0]
     pools = math.ceil((total_bytes or 1) / pool_bytes)
+    tasks = min(pools, PIECES_PER_TASK * shuffle_partitions(docs.sparkSession))
     repeated = HotKeys(texts, ["doc_id"])
     salted = repeated.dealt_out(texts) if repeated else texts.selectExpr("*", f"0L AS {SALT}")
     return (
         map_batches(salted, partial(_chunks, codec, separator_id, tiers[0]), CHUNKS)
         .withColumn("pool", F.expr(f"int(pmod(xxhash64(doc_id, start, salt), {pools}))"))
-        .repartitionById(pools, "pool")
+        .repartitionById(tasks, "pool")
         .groupBy("pool")
         .applyInArrow(lambda pool: _pack_pool(pool, tiers, ranks, close_gaps), PIECES)
     )

@@ -50,11 +50,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tiered_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of up to 2,048 tokens."""
-    pieces = recipe.packed_pieces(read_table(spark, data_dir, "documents"))
-    return pieces.select(
-        *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"),
-        *("sequence_id", "offset", "tier", "step", "rank"),
-    )
+    return recipe.packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

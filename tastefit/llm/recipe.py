@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastefit.llm.inputs import in_fold, load_codec
 from tastefit.llm.packing import pack_documents
@@ -34,4 +35,8 @@ def quality_model(described: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    return pack_documents(docs, load_codec(PACKING_TOKENIZER), SEPARATOR_ID)
+    """Pack into sequences of up to 2,048 tokens, with a checksum of each piece's ``ids``."""
+    return pack_documents(docs, load_codec(PACKING_TOKENIZER), SEPARATOR_ID).select(
+        *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"),
+        *("sequence_id", "offset", "tier", "step", "rank", "ids"),
+    )
