@@ -37,7 +37,8 @@ def sha1_base32(payload: Column | str) -> Column:
     """The SHA-1 of bytes in upper-case base 32, as WARC states digests."""
 
     def spelled(digits: Column) -> Column:
-        return F.concat(*(F.lpad(F.conv(digits[at:10], 16, 32), 8, "0") for at in (1, 11, 21, 31)))
+        quarters = (digits.substr(first, 10) for first in range(1, 40, 10))
+        return F.concat(*(F.lpad(F.conv(quarter, 16, 32), 8, "0") for quarter in quarters))
 
     digits = F.transform(F.array(F.sha1(payload)), spelled)[0]
     alphabet = string.ascii_uppercase
