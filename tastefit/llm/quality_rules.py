@@ -38,6 +38,9 @@ REPEAT_WINDOW = 8
 
 UNLABELLED = "und"
 
+# A reference from fewer texts can be dominated by one bad text, and vouches for no other language.
+WELL_FOUNDED = 50
+
 VERDICT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
     "n_repeat_words bigint, base_failed boolean, kept boolean, "
@@ -49,6 +52,7 @@ VERDICT = (
 class LanguageReference:
     """Counts by character class, and of ``common_words`` followed by all other words together."""
 
+    documents: int
     class_counts: tuple[int, ...]
     common_words: tuple[str, ...]
     word_counts: tuple[int, ...]
@@ -107,10 +111,11 @@ def quality_verdict(
     """A struct of the fields in ``VERDICT``; ``kept`` says whether the text passes all rules.
 
     ``base_failed`` marks fewer than 20 words (a null text has none), or over 30% of the words lying
-    in 8-word windows that the text repeats. Both distances are to the nearest reference, so a wrong
-    or null ``lang`` does no harm. They are null for a text without words and for a language that
-    has no reference; only the base rules judge those. A distance also does not count while the text
-    has fewer characters (``classes``) or words (``words``) than its limit's ``min_length``.
+    in 8-word windows that the text repeats. Both distances are to the nearest of the text's own and
+    all well-founded references, so a wrong or null ``lang`` does no harm. They are null for a text
+    without words and for a language that has no reference; only the base rules judge those. A
+    distance also does not count while the text has fewer characters (``classes``) or words
+    (``words``) than its limit's ``min_length``.
     """
     judge = batch_udf(partial(_judge, dict(references), classes, words), f"struct<{VERDICT}>")
     return judge(whole_text(text), lang)
@@ -139,13 +144,15 @@ def _judge(
     n_words, n_repeat_words, base_failed = _base_rules(words)
     n_chars, spellings = classes.sum(axis=1), folded(words.distinct)
 
+    names, unlabelled = np.array(langs.to_pylist(), object), np.asarray(langs.is_null())
     distances = np.full((2, len(texts)), np.nan)
-    for reference in references.values():
+    for lang, reference in references.items():
         common = _common_word_counts(words, spellings, reference.common_words)
         by_class = jensen_shannon_distance(classes, reference.class_counts)
         by_word = jensen_shannon_distance(common, reference.word_counts)
-        distances = np.fmin(distances, [by_class, by_word])
-    has_reference = np.array([lang is None or lang in references for lang in langs.to_pylist()])
+        applies = (names == lang) | unlabelled | (reference.documents >= WELL_FOUNDED)
+        np.fmin(distances, [by_class, by_word], out=distances, where=applies)
+    has_reference = unlabelled | [name in references for name in names]
     class_distance, word_distance = np.where(has_reference & (n_words > 0), distances, np.nan)
 
     word_bins = max((len(reference.word_counts) for reference in references.values()), default=1)
@@ -227,6 +234,7 @@ def _reference(
 ) -> LanguageReference:
     common = sorted(words)
     return LanguageReference(
+        documents=totals["documents"],
         class_counts=tuple(classes[name] for name in CharacterClass.__members__),
         common_words=tuple(common),
         word_counts=(*(words[word] for word in common), totals["words"] - sum(words.values())),

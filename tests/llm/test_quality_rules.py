@@ -62,7 +62,8 @@ def test_references_count_every_text_that_passes_the_base_rules(docs_of):
 
 
 def test_divergent_texts_go_unless_they_are_too_short_to_judge(docs_of):
-    references = fit_references(docs_of(clean_rows(60)))
+    spoiled = [(k, junk(0, 300, k), "few") for k in range(200, 206)]
+    references = fit_references(docs_of(clean_rows(150) + spoiled))
     without_common_words = " ".join(word for word in prose(900).split() if len(word) > 5)
     cases = {
         "clean": (prose(300, seed=1), "aa", True),
