@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,9 +22,9 @@ from tastefit.llm.batches import (
     utf8_of,
     whole_text,
 )
-from tastefit.session import broadcast_bytes
 
 UNDETERMINED = "und"
+FEWEST_BUCKETS = 256
 
 # The odd number nearest to 2 ** 64 over the golden ratio, for multiplicative hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -69,23 +69,28 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, *, hashing: NgramHashing = NgramHashing(), smoothing: float = 0.1
+    docs: DataFrame,
+    *,
+    hashing: NgramHashing = NgramHashing(),
+    smoothing: float = 0.1,
+    max_cells: int = 2**24,
 ) -> LanguageModel:
     """Count the n-grams of every whole ``text`` that has a letter and a ``lang``; repeats count.
 
-    The matrix must fit the session's broadcast limit. If there are too many languages for that,
-    the fit is refused before anything is counted; use fewer bits then.
+    The matrix that is broadcast has at most ``max_cells`` four-byte numbers. If the languages need
+    more, they each get fewer buckets than ``hashing`` asks for, down to 256.
     """
     docs = docs.select("lang", whole_text("text").alias("text")).where("lang IS NOT NULL")
-    buckets = 1 << hashing.bits
-    most = broadcast_bytes(docs.sparkSession) // (buckets * np.dtype(np.float32).itemsize)
+    most = max_cells // FEWEST_BUCKETS
     names = sorted(row.lang for row in docs.select("lang").distinct().take(most + 1))
     if len(names) > most:
-        raise ValueError(f"over {most} languages with {hashing.bits} bits cannot be broadcast")
+        raise ValueError(f"more than {most} languages; check lang or raise max_cells")
+    room = (max_cells // max(len(names), 1)).bit_length() - 1
+    hashing = replace(hashing, bits=min(hashing.bits, room))
 
     tallies = map_batches(docs, partial(_tallies, names, hashing), "cell bigint, n bigint")
     cells, totals = tallies.groupBy("cell").sum("n").toArrow().columns
-    counts = np.zeros((len(names), buckets + 1))
+    counts = np.zeros((len(names), (1 << hashing.bits) + 1))
     counts.flat[cells.to_numpy()] = totals.to_numpy()
     seen = np.flatnonzero(counts[:, -1])
     ngrams, documents = counts[seen, :-1] + smoothing, counts[seen, -1]

@@ -64,8 +64,15 @@ def test_the_end_of_a_long_text_counts_and_ties_go_to_the_first_name(docs_of):
     assert predictions(docs_of([(1, mostly_later)]), model).first().lang_pred == "bb"
 
 
-def test_a_model_of_nothing_knows_no_language_and_a_huge_one_is_refused(docs_of):
+def test_a_model_of_nothing_knows_no_language(docs_of):
     model = fit_language_model(docs_of([]))
     assert_same_rows(predictions(docs_of([(1, "a")]), model), [(1, "und", 0)])
-    with pytest.raises(ValueError, match="cannot be broadcast"):
-        fit_language_model(docs_of(clean_rows(3)), hashing=NgramHashing(bits=23))
+
+
+def test_the_matrix_stays_within_its_bound(docs_of):
+    docs = docs_of(clean_rows(9))
+    model = fit_language_model(docs, max_cells=2000)
+    assert model.log_probabilities.shape == (3, 512)
+    assert_same_rows(predictions(docs, model).drop("score"), docs.select("doc_id", "lang"))
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        fit_language_model(docs, max_cells=600)
