@@ -16,8 +16,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastefit.operators.partitioning import SALT, HotKeys
 from tastefit.session import shuffle_partitions
-from tastefit.sources.scratch import discard, materialize
+from tastefit.sources.scratch import advance, discard, materialize
 from tastefit.sources.tables import local_table
 
 LOWEST_KEY = -(2**63)
@@ -64,9 +65,10 @@ def histogram_sort(
 
     Each boundary lies within ``tolerance`` of a mean shard from its ideal place, or else at the
     nearest change of key. Rows that share the first key parts are split only where this needs it.
-    Rows that tie in the whole key, repeats included, stay together in any order. A null key part
-    sorts first, a null or negative size counts as 0, and no rows give no rows. All columns are
-    kept, but for ones already named ``shard`` or ``slot``, which are replaced.
+    Rows that tie in the whole key, repeats included, come in any order, and stay together unless
+    they are more than one task should get. A null key part sorts first, a null or negative size
+    counts as 0, and no rows give no rows. All columns are kept, but for ones already named
+    ``shard`` or ``slot``, which are replaced.
 
     A shard is sorted as several ranges, about one per shuffle partition, so no task gets a whole
     shard. The result's partitions are these ranges in order.
@@ -84,8 +86,13 @@ def histogram_sort(
         F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
         F.struct("*").alias("row"),
     )
-    keys = materialize(keyed.drop("row"))
-    passes, cells = _find_splitters(keys, len(key), shards, ranges, tolerance)
+    keys, width = materialize(keyed.drop("row")), len(key)
+    if ties := HotKeys(keys, ["key"]):
+        # Stored, because another reading of the input might deal the tied rows out differently.
+        dealt = ties.dealt_out(keyed).withColumn("key", F.array_append("key", F.col(SALT)))
+        keyed = advance(keys, dealt.drop(SALT))
+        keys, width = keyed.drop("row"), width + 1
+    passes, cells = _find_splitters(keys, width, shards, ranges, tolerance)
     discard(keys)
 
     places = list(_places(cells, shards, ranges))

@@ -73,6 +73,13 @@ def test_copies_stay_together_unless_their_group_outweighs_the_tolerance(docs_of
     assert [text for text, shards in places.items() if len(shards) > 1] == [prose(20, seed=-1)]
 
 
+def test_a_flood_of_one_repeated_row_is_spread_over_the_shards(docs_of, scaled_out):
+    docs = docs_of([(7, "same")] * 800 + [(k, f"{k:04}") for k in range(400)])
+    found = in_slot_order(shard_documents(docs, shards=4))
+    assert_same_rows([row[:-2] for row in found], docs)
+    assert list(Counter(row.shard for row in found).values()) == pytest.approx([300] * 4, abs=30)
+
+
 def test_no_task_sorts_a_whole_shard_or_all_the_tiny_rows(spark, docs_of):
     rows = [(k, prose(30, seed=k) if k % 2 else None) for k in range(1000)]
     tasks = shard_documents(docs_of(rows), shards=1).select(F.spark_partition_id()).collect()
