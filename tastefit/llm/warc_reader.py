@@ -83,7 +83,8 @@ def index_entries(members: DataFrame) -> DataFrame:
     return (
         entries.withColumn("filename", F.substring_index("filename", "/", -1))
         .join(seekable, ["package", "filename"])
-        .select(*members.columns, "url", *(F.col(c).try_cast("bigint") for c in ("offset", "length")))
+        .withColumns({name: F.col(name).try_cast("bigint") for name in ("offset", "length")})
+        .select(*members.columns, "url", "offset", "length")
         .where("offset IS NOT NULL")
     )
 
@@ -104,14 +105,13 @@ def resolve_revisits(records: DataFrame, **of_original: Column) -> DataFrame:
     own = [name for name in records.columns if name != "payload" and name not in of_original]
     stored = materialize(records.select(F.struct(*own).alias("_record"), values.alias("_values")))
     is_revisit = F.col("_record.record_type").eqNullSafe("revisit")
-    originals = materialize(
-        stored.where(~is_revisit)
-        .select(F.col("_record.record_id").alias("_original"), "_values.*")
-        .dropDuplicates(["_original"])
-    )
     revisits = stored.where(is_revisit).selectExpr("_record", "_record.refers_to AS _original")
-    resolved = lookup(revisits, originals, "_original").select("_record.*", *of_original)
-    return stored.where(~is_revisit).select("_record.*", "_values.*").union(resolved)
+    others = stored.where(~is_revisit).selectExpr("_record.record_id AS _original", "_values.*")
+    wanted = materialize(revisits.select("_original").distinct())
+    originals = lookup(others, wanted, "_original", "left_semi").dropDuplicates(["_original"])
+    resolved = lookup(revisits, materialize(originals), "_original")
+    complete = stored.where(~is_revisit).select("_record.*", "_values.*")
+    return complete.union(resolved.select("_record.*", *of_original))
 
 
 def _index_entry(line: Column) -> Column:
