@@ -105,8 +105,9 @@ def fit_quality_model(
     Args:
         bandwidth: The width of the kernel, in standard deviations of each statistic.
     """
-    usable = examples.where("label IN (0, 1) AND statistics IS NOT NULL")
-    examples = materialize(usable.select("statistics", F.col("label").cast("double")))
+    # Stored before statistics are filtered on, which would have Spark compute them twice.
+    stored = materialize(examples.where("label IN (0, 1)").select("statistics", "label"))
+    examples = stored.dropna().withColumn("label", F.col("label").cast("double"))
     columns = [F.col("statistics")[place] for place in range(len(STATISTICS))]
     moments = [F.array(*(F.zeroifnull(of(c)) for c in columns)) for of in (F.avg, F.stddev_pop)]
     base_rate, centre, spread = examples.agg(F.nvl(F.avg("label"), F.lit(1.0)), *moments).first()
@@ -126,7 +127,7 @@ def fit_quality_model(
         .agg(F.sum("label"), F.count("*"))
         .collect()
     )
-    discard(examples)
+    discard(stored)
     return QualityModel(features, base_rate, weights, *isotonic_fit(steps or [(0.0, 1.0, 1)]))
 
 
