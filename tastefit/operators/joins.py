@@ -113,7 +113,7 @@ def match_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
         side.repartition(shuffle_partitions(spark), *keys, *cell)
         for side in (placed(left, *cell), placed(right, *reversed(cell)))
     )
-    return left.join(right, keys + cell).drop(*cell)
+    return left.join(right.hint("merge"), keys + cell).drop(*cell)
 
 
 def fits_broadcast(spark: SparkSession, rows: int, columns: int, extra_bytes: int = 0) -> bool:
