@@ -80,9 +80,9 @@ def index_entries(members: DataFrame) -> DataFrame:
     # An index names an archive without its folder, so namesakes cannot be told apart.
     namesakes = F.count("*").over(Window.partitionBy("package", "filename"))
     seekable = archives.withColumn("n", namesakes).where(f"n = 1 AND method = {STORED}")
+    entries = entries.withColumn("filename", F.substring_index("filename", "/", -1))
     return (
-        entries.withColumn("filename", F.substring_index("filename", "/", -1))
-        .join(seekable, ["package", "filename"])
+        lookup(entries, seekable, ["package", "filename"], "inner")
         .withColumns({name: F.col(name).try_cast("bigint") for name in ("offset", "length")})
         .select(*members.columns, "url", "offset", "length")
         .where("offset IS NOT NULL")
