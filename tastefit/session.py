@@ -28,6 +28,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# With a file open for each of a table's few subfolders, its rows need not be sorted by subfolder.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 SESSION_DEFAULTS = {
     **STATE_ON_DISK,
     "spark.ui.enabled": "false",

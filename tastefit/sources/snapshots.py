@@ -24,7 +24,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tastefit.session import concurrently
+from tastefit.session import UNSORTED_WRITES, concurrently, prefer
 from tastefit.sources.files import SharedPath
 
 
@@ -95,6 +95,8 @@ def publish(
         "facts": facts,
     }
     snapshot = Snapshot(spark, folder, number, **record)
+    if partitioned_by:
+        prefer(spark, UNSORTED_WRITES)
 
     def write(table: str, rows: DataFrame) -> None:
         partitions = [name for name in rows.columns if name == partitioned_by]

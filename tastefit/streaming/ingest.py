@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastefit.operators.cleaning import RATING_COLUMNS
+from tastefit.session import UNSORTED_WRITES, prefer
 from tastefit.sources.tables import SCHEMAS, file_stream
 from tastefit.sources.text import LINE_SCHEMA, parse_rating_lines, with_status
 from tastefit.streaming.delivery import start
@@ -35,6 +36,7 @@ def load_rating_lines(lines: DataFrame, folder: str, every: str | None = None) -
 
     Both are partitions of one file sink, so a line is parsed once and the two commit together.
     """
+    prefer(lines.sparkSession, UNSORTED_WRITES)
     checked = with_status(parse_rating_lines(lines))
     sink = checked.writeStream.format("parquet").partitionBy("status")
     return start(lines.sparkSession, sink.option("path", f"{folder}/tables"), folder, every)

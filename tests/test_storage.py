@@ -36,6 +36,16 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
             materialize(spark.range(1))
 
 
+@pytest.mark.parametrize("subfolders", [2, 9])
+def test_a_table_is_stored_whole_with_fewer_or_more_subfolders_than_open_files(
+    spark, tmp_path, subfolders
+):
+    rows = spark.range(0, 100, 1, 2).selectExpr("id", f"id % {subfolders} AS part")
+    stored = publish(str(tmp_path), {"rows": rows}, partitioned_by="part")
+    assert_same_rows(stored["rows"], rows)
+    assert len(list(tmp_path.glob("v1-*/rows/part=*/*.parquet"))) == 2 * subfolders
+
+
 def test_a_stopped_write_leaves_the_previous_snapshot_current(spark, tmp_path):
     folder = str(tmp_path)
     with pytest.raises(FileNotFoundError):
