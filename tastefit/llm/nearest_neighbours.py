@@ -2,6 +2,7 @@
 
 Shards and blocks of queries are formed by hashing ids, so a large group of equal vectors is spread
 like any others. Each block searches each shard, and only the best few of a shard are shuffled.
+Blocks go in waves, so the shuffle of one job grows with the index, not with index times blocks.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 
 from tastefit.llm.batches import offsets_of
 from tastefit.llm.vantage_tree import VantageTree
+from tastefit.operators.partitioning import PIECES_PER_TASK
 from tastefit.operators.ranking import first_per_group
-from tastefit.sources.scratch import advance, materialize
+from tastefit.session import shuffle_partitions
+from tastefit.sources.scratch import advance, discard, materialize, scratch_folder
 
 # A shard's vectors in tree order. The row at a position also carries the node of that number.
 INDEX = (
@@ -77,14 +80,31 @@ def nearest_neighbours(
     """
     if k < 1 or factor < 1:
         raise ValueError("k and factor must be at least 1")
-    queries = materialize(_usable(queries))
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
+    spark, queries = queries.sparkSession, materialize(_usable(queries))
+    blocks = range(max(math.ceil(queries.count() / block_rows), 1))
+    asked = queries.withColumn("block", _hashed_over(len(blocks)))
+    # A wave has just enough blocks to occupy the cluster: a single one if the index is large.
+    at_once = math.ceil(PIECES_PER_TASK * shuffle_partitions(spark) / index.shards)
+    if len(blocks) <= at_once:
+        return _search_wave(index, asked, blocks, k, factor)
+    folder = scratch_folder(spark, "neighbours")
+    for first in blocks[::at_once]:
+        found = _search_wave(index, asked, blocks[first : first + at_once], k, factor)
+        found.write.parquet(f"{folder}/from-block-{first}")
+    discard(queries)
+    return spark.read.schema(found.schema).parquet(folder, recursiveFileLookup=True)
+
+
+def _search_wave(
+    index: VectorIndex, queries: DataFrame, blocks: range, k: int, factor: float
+) -> DataFrame:
+    """The final neighbours of the queries in these ``blocks``."""
     trees = index.rows.withColumn("block", _each_of(blocks))
-    asked = queries.withColumn("block", _hashed_over(blocks))
+    asked = queries.where(F.col("block").between(blocks[0], blocks[-1]))
     keys = "dimensions", "shard", "block"
     found = (
         trees.groupBy(*keys)
-        .cogroup(asked.withColumn("shard", _each_of(index.shards)).groupBy(*keys))
+        .cogroup(asked.withColumn("shard", _each_of(range(index.shards))).groupBy(*keys))
         .applyInArrow(
             lambda shard, block: _search_shard(shard, block, k, factor),
             "query_id bigint, vec_id bigint, score double",
@@ -109,8 +129,8 @@ def _hashed_over(parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
 
 
-def _each_of(parts: int) -> Column:
-    return F.expr(f"explode(sequence(0L, {parts - 1}L))")
+def _each_of(parts: range) -> Column:
+    return F.expr(f"explode(sequence({parts[0]}L, {parts[-1]}L))")
 
 
 def _vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -58,7 +58,8 @@ def test_a_larger_factor_trades_recall_for_fewer_comparisons():
     assert 0.5 > compared[0] > compared[1] > compared[2] and recalls[2] < recalls[0]
 
 
-def test_sharded_search_equals_scoring_everything(spark):
+@pytest.mark.parametrize("block_rows", [20, 3], ids=["one wave", "three waves"])
+def test_sharded_search_equals_scoring_everything(spark, block_rows):
     vectors = dict(enumerate(RNG.integers(1, 9, (300, 5)).tolist(), -100))
     vectors |= dict.fromkeys(range(1000, 1150), [-3, 2, 9, -1, 4])
     vectors |= {2**62: [-1] * 5, 5000: [1, 2], 5001: [-2, -1], 5010: [1]}
@@ -67,7 +68,8 @@ def test_sharded_search_equals_scoring_everything(spark):
     table = vectors_of(spark, [*rows, rows[0], rows[0], (0, [50] * 5)])
 
     index = build_index(table, shard_rows=100, leaf_size=8)
-    found = nearest_neighbours(index, table.where("vec_id % 10 = 0"), 7, factor=1, block_rows=20)
+    queries = table.where("vec_id % 10 = 0")
+    found = nearest_neighbours(index, queries, 7, factor=1, block_rows=block_rows)
     expected = [row for i in vectors if i % 10 == 0 for row in best_of_all(vectors, i, 7)]
     assert index.shards == 5 and index.rows.count() == len(vectors)
     assert_same_rows(found, expected)
