@@ -18,6 +18,9 @@ from tastefit.session import prefer
 # A task's working memory is a multiple of its batch. A longer text makes a batch of its own.
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024)}
 
+# A longer word enters no list that is sent to every task, which bounds such a list in bytes.
+LONGEST_LISTED_WORD = 256
+
 WHITE_SPACE = " \t\n\v\f\r"
 MARKUP_SYMBOLS = "#*$%&|<>"
 PAUSE_MARKS = ".,;:"

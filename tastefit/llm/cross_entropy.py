@@ -21,7 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastefit.llm.batches import map_batches, offsets_of, owners_of, whole_text, words_of
+from tastefit.llm.batches import (
+    LONGEST_LISTED_WORD,
+    map_batches,
+    offsets_of,
+    owners_of,
+    whole_text,
+    words_of,
+)
 from tastefit.llm.totals import MESSAGES, Hop, answer, pack, unpack
 from tastefit.sources.scratch import materialize
 
@@ -83,7 +90,8 @@ def cross_entropy_difference(
     Args:
         in_target: Whether a row belongs to the target; null means no. All rows are the background.
         vocabulary_size: The vocabulary is the target's most frequent words, at most this many, that
-            it has ``min_count`` times (ties: alphabetical). All other words share one id.
+            it has ``min_count`` times (ties: alphabetical). All other words share one id, as do
+            those of over 256 bytes.
         smoothing: How many target tokens' worth of weight the next lower order has in a history.
         bucket_ngrams: The most n-grams, on average, that one task adds up at a time.
     """
@@ -119,6 +127,7 @@ def _vocabulary(target: DataFrame, size: int, min_count: int) -> pa.Array:
 
     frequent = (
         map_batches(target.select("text"), word_counts, "word string, n bigint")
+        .where(F.octet_length("word") <= LONGEST_LISTED_WORD)
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= min_count)

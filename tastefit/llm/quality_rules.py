@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastefit.llm.batches import (
+    LONGEST_LISTED_WORD,
     CharacterClass,
     Parts,
     batch_udf,
@@ -47,6 +48,9 @@ VERDICT = (
     "class_distance double, word_distance double"
 )
 
+# For each word: the texts of a batch that have it, and how often each does.
+Uses = dict[str, tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class LanguageReference:
@@ -72,17 +76,19 @@ class Limit:
 
 
 def fit_references(
-    docs: DataFrame, *, common_words: int = 24, min_documents: int = 5, max_languages: int = 500
+    docs: DataFrame, *, common_words: int = 24, min_documents: int = 5, max_languages: int = 10_000
 ) -> dict[str, LanguageReference]:
     """A reference for each ``lang``, counted over every ``text`` that passes the base rules.
 
     Repeated rows all count, and a null language is a language of its own. A language with fewer
     than ``min_documents`` such texts gets no reference, so an empty table gives none. More than
-    ``max_languages`` references are an error, which bounds what is sent to every task.
+    ``max_languages`` references are an error, which bounds what is sent to every task; the default
+    leaves room for every language that has an ISO 639 code. No word of over 256 bytes is common.
     """
     labelled = docs.select(F.coalesce("lang", F.lit(UNLABELLED)), whole_text("text"))
     counts = (
         map_batches(labelled, _tallies, "lang string, kind string, item string, n bigint")
+        .where(F.octet_length("item") <= LONGEST_LISTED_WORD)
         .groupBy("lang", "kind", "item")
         .agg(F.sum("n").alias("n"))
     )
@@ -142,12 +148,13 @@ def _judge(
 ) -> pa.StructArray:
     words, lines, classes = words_of(texts), lines_of(texts), class_counts(texts)
     n_words, n_repeat_words, base_failed = _base_rules(words)
-    n_chars, spellings = classes.sum(axis=1), folded(words.distinct)
+    n_chars = classes.sum(axis=1)
+    uses = _uses(words, {word for known in references.values() for word in known.common_words})
 
     names, unlabelled = np.array(langs.to_pylist(), object), np.asarray(langs.is_null())
     distances = np.full((2, len(texts)), np.nan)
     for lang, reference in references.items():
-        common = _common_word_counts(words, spellings, reference.common_words)
+        common = _word_histograms(uses, reference.common_words, n_words)
         by_class = jensen_shannon_distance(classes, reference.class_counts)
         by_word = jensen_shannon_distance(common, reference.word_counts)
         applies = (names == lang) | unlabelled | (reference.documents >= WELL_FOUNDED)
@@ -197,11 +204,27 @@ def _in_repeated_window(words: Parts) -> np.ndarray:
     return marked
 
 
-def _common_word_counts(words: Parts, spellings: pa.Array, common: tuple[str, ...]) -> np.ndarray:
-    width = len(common) + 1
-    bins = pc.index_in(spellings, pa.array(common, spellings.type)).fill_null(width - 1).to_numpy()
-    cells = words.owners * width + bins[words.codes]
-    return np.bincount(cells, minlength=words.n_texts * width).reshape(-1, width)
+def _uses(words: Parts, wanted: set[str]) -> Uses:
+    """Count the ``wanted`` words of all languages in one pass over the batch."""
+    spellings = folded(words.distinct)
+    listed = pa.array(wanted, spellings.type)
+    places = pc.index_in(spellings, listed).fill_null(-1).to_numpy().astype(np.int64)[words.codes]
+    cells = (places * words.n_texts + words.owners)[places >= 0]
+    cells, counts = np.unique(cells, return_counts=True)
+    present, firsts = np.unique(cells // words.n_texts, return_index=True)
+    by_word = (np.split(column, firsts[1:]) for column in (cells % words.n_texts, counts))
+    return dict(zip(listed.take(present).to_pylist(), zip(*by_word)))
+
+
+def _word_histograms(uses: Uses, common: tuple[str, ...], n_words: np.ndarray) -> np.ndarray:
+    """A row per text with its count of each ``common`` word, and then of all others together."""
+    counts = np.zeros((len(n_words), len(common) + 1), np.int64)
+    for column, word in enumerate(common):
+        if word in uses:
+            texts, times = uses[word]
+            counts[texts, column] = times
+    counts[:, -1] = n_words - counts.sum(axis=1)
+    return counts
 
 
 def _tallies(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -79,3 +79,9 @@ def test_odd_texts_are_scored_and_an_empty_target_prefers_nothing(docs_of):
     found = cross_entropy_difference(docs_of(odd_rows()), F.lit(False)).collect()
     assert len(found) == len(odd_rows()) and {row.score for row in found} == {0}
     assert max(row.n_tokens for row in found) == 60_001
+
+
+def test_a_very_long_word_is_scored_as_unknown_however_frequent_it_is(docs_of):
+    rows = [(1, "a" * 256), (2, "a" * 257)] * 3
+    found = cross_entropy_difference(docs_of(rows), F.lit(True))
+    assert_same_rows(found.select("doc_id", "n_tokens", "n_unknown"), [(1, 2, 0), (2, 2, 1)] * 3)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -83,6 +84,29 @@ def test_divergent_texts_go_unless_they_are_too_short_to_judge(docs_of):
     assert found[-1].class_distance is found[-1].word_distance is None
 
 
+def test_word_distances_equal_counting_by_hand_among_a_thousand_languages(docs_of):
+    rows = clean_rows(30)
+    references = fit_references(docs_of(rows), common_words=6)
+    for number in range(1000):
+        common = (*(f"{number}-{place}" for place in range(5)), "the")
+        references[str(number)] = replace(references["aa"], common_words=common)
+    expected = []
+    for doc_id, text, lang in rows:
+        uses = Counter(text.lower().replace(".", "").split())
+        counts = [uses[word] for word in references[lang].common_words]
+        histogram = np.array([[*counts, uses.total() - sum(counts)]])
+        [distance] = jensen_shannon_distance(histogram, references[lang].word_counts).tolist()
+        expected.append((doc_id, distance))
+    found = verdicts(docs_of(rows), references)
+    assert_same_rows(found.select("doc_id", "word_distance"), expected)
+
+
+def test_a_very_long_word_counts_among_the_others_however_frequent_it_is(docs_of):
+    rows = [(k, f"{prose(40, seed=k)} {'x' * 257}", "aa") for k in range(5)]
+    reference = fit_references(docs_of(rows), common_words=1000)["aa"]
+    assert "x" * 257 not in reference.common_words and reference.word_counts[-1] == 5
+
+
 def test_distance_is_the_root_of_the_divergence_in_bits():
     halfway = math.sqrt(1.5 - 0.75 * math.log2(3))
     distances = jensen_shannon_distance(np.array([[7, 0], [3, 3], [0, 2]]), (5, 0))
