@@ -6,6 +6,7 @@ tiers. Sequences of one tier and similar attention cost then form the training s
 data-parallel rank waits for another (Yao et al. 2025, "Hierarchical Balance Packing").
 
 Spark deals the documents out by hash over pools of bounded size, and each pool is packed by itself.
+:mod:`tastefit.llm.packing_steps` regroups the sequences of all pools for a large number of ranks.
 """
 
 from __future__ import annotations

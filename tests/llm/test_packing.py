@@ -7,7 +7,9 @@ import pytest
 
 from tastefit.llm.inputs import load_codec
 from tastefit.llm.packing import ID_TYPE, pack_documents, sequences
+from tastefit.llm.packing_steps import balanced_steps
 from tastefit.llm.recipe import PACKING_TOKENIZER
+from tastefit.sources.scratch import materialize
 from tests.llm.samples import library_tokenizer, odd_rows, prose
 from tests.support import rows_of
 
@@ -78,6 +80,28 @@ def test_the_ranks_of_a_step_get_equal_tokens_and_similar_work(docs_of, codec):
     assert loads.cost[full].max(axis=1).sum() < 1.02 * loads.cost[full].mean(axis=1).sum()
 
 
+def test_regrouping_all_pools_leaves_one_short_step_per_tier(docs_of, codec):
+    pieces = materialize(packed(docs_of(MIXED_LENGTHS * 3), codec, pool_bytes=20_000))
+    steps = balanced_steps(pieces, ranks=8, rank_tokens=512)
+    regrouped = pieces.drop("tier", "step", "rank").join(steps, "sequence_id")
+    windows = filled_windows(regrouped.toArrow())
+    assert len(windows) == len(filled_windows(pieces.toArrow()))
+    assert (windows.groupby("step").tier.nunique() == 1).all()
+    loads = windows.groupby(["step", "rank"])[["tier", "cost"]].sum().unstack(fill_value=0)
+    assert list(loads.index) == list(range(len(loads))) and list(loads.tier) == list(range(8))
+    full = (loads.tier == 512).all(axis=1)
+    assert (~full).sum() <= len(TIERS)
+    assert loads.cost[full].max(axis=1).sum() < 1.01 * loads.cost[full].mean(axis=1).sum()
+    assert abs(np.corrcoef(loads.index, loads.cost.sum(axis=1))[0, 1]) < 0.2
+
+
+def test_regrouping_nothing_gives_nothing_and_ranks_must_hold_whole_sequences(spark):
+    pieces = spark.range(3).selectExpr("id AS sequence_id", "256L AS tier", "256L AS length")
+    assert balanced_steps(pieces.where("false"), ranks=4).isEmpty()
+    with pytest.raises(ValueError, match="does not divide"):
+        balanced_steps(pieces, ranks=4, rank_tokens=300)
+
+
 def test_the_order_of_the_input_does_not_matter_and_sequences_join_up(docs_of, codec):
     rows = MIXED_LENGTHS[:60] * 2
     pieces = packed(docs_of(rows), codec)
