@@ -7,6 +7,8 @@ product (Bachrach et al. 2014), and the triangle inequality holds.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 # Covers the rounding of lifted distances, and of products relative to the largest possible one.
@@ -60,8 +62,15 @@ class VantageTree:
         # A hasty pass over the likeliest leaves tightens the bounds for the real one.
         for relaxation in (2 * factor, factor):
             search.backtrack(0, 0, len(self.ids), everyone, relaxation)
+        search.add_copies()
         return search
 
+    @cached_property
+    def groups(self) -> np.ndarray:
+        """A number for each row, which rows with the same vector share."""
+        contents = np.ascontiguousarray(self.vectors).view(f"V{self.vectors[0].nbytes}")
+        return np.unique(contents.ravel(), return_inverse=True)[1]
+
 
 class TreeSearch:
     """Many queries on their way through a tree together, with the best rows found so far.
@@ -99,6 +108,23 @@ class TreeSearch:
             if len(hopeful):
                 self.backtrack(*child, hopeful, factor)
 
+    def add_copies(self) -> None:
+        """Offer the first copies of each found vector, so that pruning never decides their tie."""
+        ids, groups, k = self._tree.ids, self._tree.groups, self.ids.shape[1]
+        by_id, sizes, used = np.argsort(ids), np.bincount(groups), self.scores > -np.inf
+        members, firsts = ids[np.lexsort((ids, groups))], np.cumsum(sizes) - sizes
+        found = groups[by_id[np.searchsorted(ids, self.ids[used], sorter=by_id)]]
+        pairs, places = np.unique(np.nonzero(used)[0] * len(sizes) + found, return_index=True)
+        (who, found), scores = np.divmod(pairs, len(sizes)), self.scores[used][places]
+        # One more than k, since the query itself may be among them.
+        for nth in range(k + 1):
+            more = sizes[found] > max(nth, 1)
+            who, found, scores = who[more], found[more], scores[more]
+            copies = members[firsts[found] + nth]
+            listed = (self.ids[who] == copies[:, None]) & (self.scores[who] > -np.inf)
+            new = (copies != self._query_ids[who]) & ~listed.any(axis=1)
+            self._offer(who[new], scores[new], copies[new])
+
     def _radius(self, active: np.ndarray, factor: float) -> np.ndarray:
         """How near a row must be to beat the k-th best by the factor, in distance or in product.
 

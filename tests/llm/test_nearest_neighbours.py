@@ -58,6 +58,17 @@ def test_a_larger_factor_trades_recall_for_fewer_comparisons():
     assert 0.5 > compared[0] > compared[1] > compared[2] and recalls[2] < recalls[0]
 
 
+@pytest.mark.parametrize("factor", [1.25, 50])
+def test_of_equal_vectors_the_smallest_ids_are_found_however_much_is_pruned(factor):
+    points, ids = CLOUDS["copies"], np.random.default_rng(1).permutation(4000)
+    asking = np.flatnonzero(ids < 200)
+    tree = VantageTree.build(ids, points, leaf_size=32)
+    search = tree.search(ids[asking], points[asking], 10, factor)
+    for query_id, found in zip(ids[asking], search.ids):
+        equal = (points == points[ids == found[0]]).all(axis=1)
+        assert list(found) == sorted(ids[equal & (ids != query_id)])[:10]
+
+
 @pytest.mark.parametrize("block_rows", [20, 3], ids=["one wave", "three waves"])
 def test_sharded_search_equals_scoring_everything(spark, block_rows):
     vectors = dict(enumerate(RNG.integers(1, 9, (300, 5)).tolist(), -100))
