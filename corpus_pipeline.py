@@ -7,11 +7,13 @@ the last return rows of ``docs`` unchanged, with whatever columns it has. No row
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastefit.llm import recipe
 from tastefit.llm.inputs import read_table
+from tastefit.llm.packing_steps import balanced_steps
 from tastefit.llm.quality_classifier import document_statistics, quality_score
 from tastefit.llm.quality_rules import fit_references, quality_verdict
 from tastefit.llm.simhash import drop_near_duplicates
@@ -60,12 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data", help="folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("out", help="new folder for the packed pieces, as Parquet")
-    args = parser.parse_args()
-    run(build_session(), args.data).write.parquet(args.out)
+    parser.add_argument("out", help="new folder for the Parquet tables pieces and steps")
+    parser.add_argument("--ranks", type=int, default=8, help="that train together (default 8)")
+    args = parser.parse_args(argv)
+    if args.ranks < 1:
+        parser.error("--ranks must be positive")
+    spark, pieces = build_session(), f"{args.out}/pieces"
+    run(spark, args.data).drop("step", "rank").write.parquet(pieces)
+    balanced_steps(spark.read.parquet(pieces), args.ranks).write.parquet(f"{args.out}/steps")
 
 
 if __name__ == "__main__":
