@@ -1,10 +1,10 @@
 """Scoring documents by the difference of two n-gram cross-entropies (Moore and Lewis 2010).
 
 A target model, of the documents that more are wanted of, and a background model, of the whole
-corpus, have the same vocabulary, order and smoothing. The count tables grow with the corpus and
-are never in one place. Instead, the corpus is stored as blocks of word ids. Each block learns the
-corpus-wide counts of just its own n-grams from :mod:`tastefit.llm.totals`, and then works out the
-loss of each of its tokens under both models.
+corpus, have the same vocabulary, order and smoothing. The vocabulary and the count tables grow with
+the corpus and are never in one place. Instead, the corpus is stored in blocks. From
+:mod:`tastefit.llm.totals`, each block learns the ids of just its own words, then the corpus-wide
+counts of just its own n-grams, and works out the loss of each of its tokens under both models.
 """
 
 from __future__ import annotations
@@ -17,25 +17,20 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastefit.llm.batches import (
-    LONGEST_LISTED_WORD,
-    map_batches,
-    offsets_of,
-    owners_of,
-    whole_text,
-    words_of,
-)
+from tastefit.llm.batches import map_batches, offsets_of, owners_of, whole_text, words_of
 from tastefit.llm.totals import MESSAGES, Hop, answer, pack, unpack
-from tastefit.sources.scratch import materialize
+from tastefit.sources.scratch import discard, materialize
 
 # Ids that come before those of the vocabulary: the edge of a document, and every other word.
 EDGE, UNKNOWN, FIRST_WORD = range(3)
 
 BLOCKS = "doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, tokens binary"
+HASHED_BLOCKS = f"{BLOCKS}, hashes binary"
+NUMBERED_BLOCKS = f"{BLOCKS}, block bigint, largest_id bigint, vocabulary_share double"
 SCORES = (
     "doc_id bigint, in_target boolean, n_tokens bigint, n_unknown bigint, "
     "target_bits double, background_bits double, score double"
@@ -48,6 +43,7 @@ class MatchedModels:
 
     order: int
     n_ids: int
+    largest_id: int
     smoothing: float
     totals: np.ndarray
 
@@ -57,21 +53,28 @@ class MatchedModels:
         Documents end with ``EDGE``, which also fills a history that reaches before one's start.
         """
         starts, digits = offsets_of(lengths)[:-1], tokens + 1
-        grams, before_start = np.zeros_like(tokens), 0
-        for _ in range(self.order):
+        grams, before_start = np.zeros_like(tokens), np.zeros(1, np.int64)
+        for length in range(1, self.order + 1):
             history = np.roll(grams, 1)
             history[starts] = before_start
-            grams = history * (self.n_ids + 1) + digits
-            before_start = before_start * (self.n_ids + 1) + EDGE + 1
+            grams = self._extended(history, digits, length)
+            before_start = self._extended(before_start, EDGE + 1, length)
             yield grams
 
+    def _extended(self, history: np.ndarray, digits: np.ndarray | int, length: int) -> np.ndarray:
+        """N-grams of this ``length``: digit by digit while that fits 63 bits, and else hashed."""
+        base = self.largest_id + 2
+        if base**length < 2**63:
+            return history * base + digits
+        mixed = pd.util.hash_array(history).view(np.int64) ^ digits
+        return (pd.util.hash_array(mixed) >> 1).view(np.int64)
+
 
 def cross_entropy_difference(
     docs: DataFrame,
     in_target: Column,
     *,
     order: int = 2,
-    vocabulary_size: int = 65_000,
     min_count: int = 2,
     smoothing: float = 1000.0,
     bucket_ngrams: int = 2_000_000,
@@ -89,28 +92,30 @@ def cross_entropy_difference(
 
     Args:
         in_target: Whether a row belongs to the target; null means no. All rows are the background.
-        vocabulary_size: The vocabulary is the target's most frequent words, at most this many, that
-            it has ``min_count`` times (ties: alphabetical). All other words share one id, as do
-            those of over 256 bytes.
+        min_count: The vocabulary is every word that the target has at least this often, and all
+            other words share one id. Words are told apart by 63-bit hashes.
         smoothing: How many target tokens' worth of weight the next lower order has in a history.
         bucket_ngrams: The most n-grams, on average, that one task adds up at a time.
     """
-    if order < 1 or (vocabulary_size + FIRST_WORD + 1) ** order >= 2**63 or smoothing <= 0:
-        raise ValueError("need positive smoothing, and an order whose n-grams fit 63 bits")
+    if order < 1 or smoothing <= 0:
+        raise ValueError("need positive smoothing and a positive order")
     flag = F.coalesce(in_target, F.lit(False)).alias("in_target")
     docs = docs.select(F.col("doc_id").cast("bigint"), flag, whole_text("text").alias("text"))
-    vocabulary = _vocabulary(docs.where("in_target"), vocabulary_size, min_count)
     # Once stored, a block has the same number and content in every later task and retry.
-    blocks = materialize(
-        map_batches(docs, partial(_block, vocabulary), BLOCKS).withColumn(
+    hashed = materialize(
+        map_batches(docs, _block, HASHED_BLOCKS).withColumn(
             "block", F.monotonically_increasing_id()
         )
     )
-    sizes = blocks.selectExpr("inline(arrays_zip(in_target, lengths))")
+    sizes = hashed.selectExpr("inline(arrays_zip(in_target, lengths))")
     totals = sizes.selectExpr("sum(IF(in_target, lengths, 0))", "sum(lengths)").fillna(0).first()
-    models = MatchedModels(order, len(vocabulary) + FIRST_WORD, smoothing, np.array(totals))
     hop = Hop(math.ceil(max(order - 1, 1) * max(totals[1], 1) / bucket_ngrams))
 
+    blocks = materialize(_with_word_ids(hashed, hop, min_count))
+    discard(hashed)
+    n_words, largest = blocks.agg(F.sum("vocabulary_share"), F.max("largest_id")).fillna(0).first()
+    models = MatchedModels(order, round(n_words) + FIRST_WORD, largest, smoothing, np.array(totals))
+
     answers = answer(map_batches(blocks, partial(_questions, models, hop), MESSAGES), hop)
     return (
         blocks.groupBy("block")
@@ -119,32 +124,72 @@ def cross_entropy_difference(
     )
 
 
-def _vocabulary(target: DataFrame, size: int, min_count: int) -> pa.Array:
-    def word_counts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = words_of(batch["text"])
-        codes, counts = np.unique(words.codes, return_counts=True)
-        yield pa.record_batch({"word": words.distinct.take(codes), "n": counts})
-
-    frequent = (
-        map_batches(target.select("text"), word_counts, "word string, n bigint")
-        .where(F.octet_length("word") <= LONGEST_LISTED_WORD)
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= min_count)
-        .orderBy(F.desc("n"), "word")
-    )
-    return frequent.limit(size).toArrow()["word"].combine_chunks()
-
-
-def _block(vocabulary: pa.Array, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _block(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A block whose tokens are ``EDGE``, or ``FIRST_WORD`` plus a place among its word hashes."""
     words = words_of(docs["text"])
-    places = pc.index_in(words.distinct, vocabulary)
-    ids = pc.add(places, FIRST_WORD).fill_null(UNKNOWN).to_numpy()[words.codes]
+    spellings = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64) >> 1
     n_words = words.per_text()
     columns = {"doc_ids": docs["doc_id"], "in_target": docs["in_target"], "lengths": n_words + 1}
     lists = {name: pa.ListArray.from_arrays([0, len(docs)], v) for name, v in columns.items()}
-    tokens = np.insert(ids, np.cumsum(n_words), EDGE)
-    yield pa.record_batch({**lists, "tokens": [pack(tokens[None])]})
+    tokens = np.insert(words.codes + FIRST_WORD, np.cumsum(n_words), EDGE)
+    # A spare hash, which no token uses, gives even a block without words something to ask.
+    hashes = np.append(hashes.view(np.int64), 0)
+    yield pa.record_batch({**lists, "tokens": [pack(tokens[None])], "hashes": [pack(hashes[None])]})
+
+
+def _with_word_ids(hashed: DataFrame, hop: Hop, min_count: int) -> DataFrame:
+    """The blocks with tokens that mean the same word in all of them."""
+    questions = map_batches(hashed, partial(_word_questions, hop), MESSAGES)
+    answers = answer(questions, hop, partial(_word_ids, min_count))
+    return (
+        hashed.groupBy("block")
+        .cogroup(answers.groupBy("asker"))
+        .applyInArrow(lambda block, answered: _numbered(hop, block, answered), NUMBERED_BLOCKS)
+    )
+
+
+def _word_questions(hop: Hop, blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for row, block in enumerate(blocks["block"].to_pylist()):
+        keys, _, counts = _words(blocks, row)
+        yield from hop.ask(block, keys, counts[None]).to_batches()
+
+
+def _word_ids(min_count: int, totals: np.ndarray, bucket: int, n_buckets: int) -> np.ndarray:
+    """The id and the target count of each word of a bucket; unknown words count 0.
+
+    The buckets take ids in turns. Frequent words get small ones, which pack best.
+    """
+    counts = np.where(totals[0] >= min_count, totals[0], 0)
+    known = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    ids = np.full_like(counts, UNKNOWN)
+    ids[known] = FIRST_WORD + bucket + n_buckets * np.arange(len(known))
+    return np.stack([ids, counts])
+
+
+def _numbered(hop: Hop, block: pa.Table, answers: pa.Table) -> pa.Table:
+    keys, places, own = _words(block, 0)
+    ids, counts = hop.read(keys, answers)
+    tokens = np.concatenate([[EDGE, UNKNOWN], ids[places]])[_contents(block, 0)[0]]
+    known = ids != UNKNOWN
+    return pa.table(
+        {
+            **{name: block[name] for name in ("doc_ids", "in_target", "lengths")},
+            "tokens": [pack(tokens[None])],
+            "block": block["block"],
+            "largest_id": [ids.max()],
+            # Over all blocks, the shares of one word add up to 1.
+            "vocabulary_share": [(own[known] / counts[known]).sum()],
+        }
+    )
+
+
+def _words(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray, ...]:
+    """A block's distinct hashes in order, each stored one's place there, and the target counts."""
+    tokens, lengths, in_target = _contents(blocks, row)
+    keys, places = np.unique(unpack(blocks["hashes"][row].as_py())[0], return_inverse=True)
+    of_target = tokens[np.repeat(in_target, lengths) & (tokens != EDGE)]
+    return keys, places, np.bincount(places[of_target - FIRST_WORD], minlength=len(keys))
 
 
 def _questions(models: MatchedModels, hop: Hop, blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ each of which merges those of a group of askers and asks finer buckets in their
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,9 @@ MESSAGES = "asker bigint, bucket bigint, numbers binary"
 # The most buckets that one asker writes to.
 FAN_OUT = 1024
 
+# From a bucket's totals, its number and the number of buckets, to rows with a column per key.
+Reply = Callable[[np.ndarray, int, int], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Hop:
@@ -62,12 +66,17 @@ class Hop:
         return buckets, np.argsort((buckets // self.done).astype(np.uint16), kind="stable")
 
 
-def answer(questions: DataFrame, hop: Hop) -> DataFrame:
-    """For each of the ``MESSAGES`` that ``hop`` has made, one with the totals of its keys."""
+def answer(questions: DataFrame, hop: Hop, reply: Reply | None = None) -> DataFrame:
+    """For each of the ``MESSAGES`` that ``hop`` has made, one with the totals of its keys.
+
+    A ``reply`` sees each key's totals exactly once, and its result is sent in their place.
+    """
     onward = Hop(math.ceil(hop.remaining / hop.fan), hop.done * hop.fan)
 
     def add_up(asked: pa.Table) -> pa.Table:
         _, counts, places = _merged(asked)
+        if reply:
+            counts = reply(counts, asked["bucket"][0].as_py(), hop.done * hop.fan)
         return _replies(asked, counts, places)
 
     def ask_onward(asked: pa.Table) -> pa.Table:
@@ -82,7 +91,7 @@ def answer(questions: DataFrame, hop: Hop) -> DataFrame:
         return questions.groupBy("bucket").applyInArrow(add_up, MESSAGES)
     relay = F.expr(f"bucket * {onward.remaining} + pmod(xxhash64(asker), {onward.remaining})")
     relays = materialize(questions.withColumn("relay", relay)).groupBy("relay")
-    answers = answer(relays.applyInArrow(ask_onward, MESSAGES), onward)
+    answers = answer(relays.applyInArrow(ask_onward, MESSAGES), onward, reply)
     return relays.cogroup(answers.groupBy("asker")).applyInArrow(pass_back, MESSAGES)
 
 

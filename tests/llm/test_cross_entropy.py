@@ -36,11 +36,11 @@ def mean_loss(tokens, corpus, order, n_ids, weight):
     return total / len(tokens)
 
 
-def refitted_scores(rows, order, vocabulary_size, smoothing):
+def refitted_scores(rows, order, min_count, smoothing):
     in_target = [doc_id is not None and doc_id % 3 == 0 for doc_id, _ in rows]
     words = [(text or "").split() for _, text in rows]
     uses = Counter(word for doc, chosen in zip(words, in_target) if chosen for word in doc)
-    known = sorted((w for w in uses if uses[w] > 1), key=lambda w: (-uses[w], w))[:vocabulary_size]
+    known = {word for word in uses if uses[word] >= min_count}
     docs = [[*(word if word in known else UNKNOWN for word in doc), EDGE] for doc in words]
     for k, doc in enumerate(docs):
         background = docs[:k] + docs[k + 1 :]
@@ -53,15 +53,20 @@ def refitted_scores(rows, order, vocabulary_size, smoothing):
         yield rows[k][0], in_target[k], len(doc), doc.count(UNKNOWN), *bits, bits[1] - bits[0]
 
 
-@pytest.mark.parametrize(("order", "fan_out"), [(1, 1024), (2, 1024), (2, 4), (3, 3)])
-def test_scores_equal_refitting_without_each_document(spark, docs_of, monkeypatch, order, fan_out):
+@pytest.mark.parametrize(
+    ("order", "fan_out", "min_count"),
+    [(1, 1024, 10), (2, 1024, 10), (2, 4, 10), (3, 3, 10), (2, 1024, 2), (16, 1024, 2)],
+)
+def test_scores_equal_refitting_without_each_document(
+    spark, docs_of, monkeypatch, order, fan_out, min_count
+):
     monkeypatch.setattr(totals, "FAN_OUT", fan_out)
     rng = random.Random(0)
     words = ["the", "The", "of.", *"abcdefghijklmnop"]
     weights = [1 / rank for rank in range(1, len(words) + 1)]
     rows = [(k, " ".join(rng.choices(words, weights, k=rng.randrange(40)))) for k in range(45)]
     rows += [(48, None), (49, ""), (None, "the the the"), rows[3], rows[3]]
-    options = {"order": order, "vocabulary_size": 9, "smoothing": 5.0}
+    options = {"order": order, "min_count": min_count, "smoothing": 5.0}
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         docs, in_target = docs_of(rows), F.col("doc_id") % 3 == 0
         found = cross_entropy_difference(docs, in_target, bucket_ngrams=150, **options)
@@ -81,7 +86,17 @@ def test_odd_texts_are_scored_and_an_empty_target_prefers_nothing(docs_of):
     assert max(row.n_tokens for row in found) == 60_001
 
 
-def test_a_very_long_word_is_scored_as_unknown_however_frequent_it_is(docs_of):
-    rows = [(1, "a" * 256), (2, "a" * 257)] * 3
+def test_a_very_long_word_is_known_like_any_other(docs_of):
+    rows = [(1, "a" * 256), (2, "a" * 257)] * 3 + [(3, "a" * 258)]
     found = cross_entropy_difference(docs_of(rows), F.lit(True))
-    assert_same_rows(found.select("doc_id", "n_tokens", "n_unknown"), [(1, 2, 0), (2, 2, 1)] * 3)
+    expected = [(1, 2, 0), (2, 2, 0)] * 3 + [(3, 2, 1)]
+    assert_same_rows(found.select("doc_id", "n_tokens", "n_unknown"), expected)
+
+
+def test_every_repeated_word_of_a_large_target_is_known(docs_of):
+    texts = [" ".join(f"w{k:05}" for k in range(first, 70_000, 7)) for first in range(7)]
+    rows = [*enumerate(texts * 2), (100, "w69992 w69999"), (101, "never seen")]
+    found = cross_entropy_difference(docs_of(rows), F.col("doc_id") < 100)
+    *target, typical, foreign = found.orderBy("doc_id").collect()
+    assert [row.n_unknown for row in (*target, typical, foreign)] == [0] * 15 + [2]
+    assert typical.target_bits < foreign.target_bits
