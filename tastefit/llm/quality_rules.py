@@ -64,15 +64,30 @@ class LanguageReference:
 
 @dataclass(frozen=True)
 class Limit:
-    """The largest accepted distance, and the fewest observations on which it is judged."""
+    """The largest accepted distance, and the fewest observations on which it is judged.
+
+    At ``min_length`` the limit is wider by ``short_margin``, which is gone at ``full_length``.
+    """
 
     max_distance: float
     min_length: int
+    short_margin: float = 0.0
+    full_length: int = 0
+    chance_share: float = 1.0
 
     def exceeded(self, distance: np.ndarray, length: np.ndarray, bins: int) -> np.ndarray:
-        """Short texts get some room: the divergence that a sample of their size has by chance."""
-        by_chance = (bins - 1) / (8 * math.log(2) * np.maximum(length, 1))
-        return (length >= self.min_length) & (distance**2 > self.max_distance**2 + by_chance)
+        """Texts get room for ``chance_share`` of the divergence that their size has by chance."""
+        by_chance = self.chance_share * (bins - 1) / (8 * math.log(2) * np.maximum(length, 1))
+        shortness = (self.full_length - length) / max(self.full_length - self.min_length, 1)
+        limit = self.max_distance + self.short_margin * np.clip(shortness, 0, 1)
+        return (length >= self.min_length) & (distance**2 > limit**2 + by_chance)
+
+
+# One address or phone number shifts the classes of a short text far more than chance does.
+CLASS_LIMIT = Limit(max_distance=0.28, min_length=200, short_margin=0.07, full_length=500)
+
+# A text without any common word lies near 0.40, so the limit stays below that from 50 words on.
+WORD_LIMIT = Limit(max_distance=0.35, min_length=50, chance_share=1 / 3)
 
 
 def fit_references(
@@ -111,8 +126,8 @@ def quality_verdict(
     lang: Column | str,
     references: Mapping[str, LanguageReference],
     *,
-    classes: Limit = Limit(max_distance=0.28, min_length=500),
-    words: Limit = Limit(max_distance=0.35, min_length=50),
+    classes: Limit = CLASS_LIMIT,
+    words: Limit = WORD_LIMIT,
 ) -> Column:
     """A struct of the fields in ``VERDICT``; ``kept`` says whether the text passes all rules.
 

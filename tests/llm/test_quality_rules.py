@@ -84,6 +84,26 @@ def test_divergent_texts_go_unless_they_are_too_short_to_judge(docs_of):
     assert found[-1].class_distance is found[-1].word_distance is None
 
 
+def test_short_junk_goes_and_short_prose_stays(docs_of):
+    rare = [word for word in prose(900).split() if len(word) > 5]
+    # Diluted to 28% common words, as in ordinary prose, so that a text without any lies near 0.40.
+    rows = [(k, " ".join([prose(200, seed=k), *rare[k : k + 50]]), "aa") for k in range(60)]
+    references = fit_references(docs_of(rows), common_words=6)
+    # The corrupted texts and the phone number are made up for the test.
+    cases = {
+        "symbols": (junk(0, 35), False),
+        "stutter": (" ".join(word for word in rare[:8] for _ in range(7)), False),
+        "clean": (prose(56, seed=1), True),
+        "with a number": (f"{prose(35, seed=2)} +1 (555) 555-0100", True),
+    }
+    assert all(200 <= len(text) < 500 for text, _ in cases.values())
+    references |= fit_references(docs_of([row for row in clean_rows(30) if row[2] == "bb"]))
+    rows = [(number, text, "aa") for number, (text, _) in enumerate(cases.values())]
+    found = verdicts(docs_of(rows), references).orderBy("doc_id").collect()
+    assert not any(row.base_failed for row in found)
+    assert [row.kept for row in found] == [kept for _, kept in cases.values()]
+
+
 def test_word_distances_equal_counting_by_hand_among_a_thousand_languages(docs_of):
     rows = clean_rows(30)
     references = fit_references(docs_of(rows), common_words=6)
