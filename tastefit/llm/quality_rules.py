@@ -8,6 +8,8 @@ words, are compared with that language's reference by Jensen-Shannon distance, w
 from __future__ import annotations
 
 import math
+import unicodedata
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -38,6 +40,7 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 
 UNLABELLED = "und"
+ANY_SCRIPT = ""
 
 # A reference from fewer texts can be dominated by one bad text, and vouches for no other language.
 WELL_FOUNDED = 50
@@ -134,9 +137,12 @@ def quality_verdict(
     ``base_failed`` marks fewer than 20 words (a null text has none), or over 30% of the words lying
     in 8-word windows that the text repeats. Both distances are to the nearest of the text's own and
     all well-founded references, so a wrong or null ``lang`` does no harm. They are null for a text
-    without words and for a language that has no reference; only the base rules judge those. A
-    distance also does not count while the text has fewer characters (``classes``) or words
-    (``words``) than its limit's ``min_length``.
+    without words. A distance does not count while the text has fewer characters (``classes``) or
+    words (``words``) than its limit's ``min_length``.
+
+    A language that has no reference has no known common words, and so no word distance. Its class
+    distance is to the well-founded references in the text's main script, or to all of them if the
+    text has no letter. It is null if there is none.
     """
     judge = batch_udf(partial(_judge, dict(references), classes, words), f"struct<{VERDICT}>")
     return judge(whole_text(text), lang)
@@ -167,15 +173,19 @@ def _judge(
     uses = _uses(words, {word for known in references.values() for word in known.common_words})
 
     names, unlabelled = np.array(langs.to_pylist(), object), np.asarray(langs.is_null())
+    has_reference = unlabelled | [name in references for name in names]
+    scripts = np.full(len(texts), ANY_SCRIPT, object)
+    scripts[~has_reference] = list(map(_main_script, texts.filter(~has_reference).to_pylist()))
     distances = np.full((2, len(texts)), np.nan)
     for lang, reference in references.items():
         common = _word_histograms(uses, reference.common_words, n_words)
         by_class = jensen_shannon_distance(classes, reference.class_counts)
         by_word = jensen_shannon_distance(common, reference.word_counts)
         applies = (names == lang) | unlabelled | (reference.documents >= WELL_FOUNDED)
-        np.fmin(distances, [by_class, by_word], out=distances, where=applies)
-    has_reference = unlabelled | [name in references for name in names]
-    class_distance, word_distance = np.where(has_reference & (n_words > 0), distances, np.nan)
+        script = _main_script("".join(reference.common_words))
+        comparable = applies & [(scripts == ANY_SCRIPT) | (scripts == script), has_reference]
+        np.fmin(distances, [by_class, by_word], out=distances, where=comparable)
+    class_distance, word_distance = np.where(n_words > 0, distances, np.nan)
 
     word_bins = max((len(reference.word_counts) for reference in references.values()), default=1)
     odd_classes = class_limit.exceeded(class_distance, n_chars, len(CharacterClass))
@@ -194,6 +204,15 @@ def _judge(
     return pa.record_batch(fields).to_struct_array()
 
 
+def _main_script(text: str) -> str:
+    """The script of most letters, as their Unicode names begin; ``ANY_SCRIPT`` if there is none."""
+    letters = Counter()
+    for character, uses in Counter(unicodedata.normalize("NFKC", text)).items():
+        if character.isalpha():
+            letters[unicodedata.name(character, "UNNAMED").partition(" ")[0]] += uses
+    return max(sorted(letters), key=letters.get, default=ANY_SCRIPT)
+
+
 def _base_rules(words: Parts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per text: its words, those in repeated windows, and whether either number fails."""
     n_words, n_repeated = words.per_text(), words.per_text(_in_repeated_window(words))

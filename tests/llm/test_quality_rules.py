@@ -66,6 +66,8 @@ def test_divergent_texts_go_unless_they_are_too_short_to_judge(docs_of):
     spoiled = [(k, junk(0, 300, k), "few") for k in range(200, 206)]
     references = fit_references(docs_of(clean_rows(150) + spoiled))
     without_common_words = " ".join(word for word in prose(900).split() if len(word) > 5)
+    to_hebrew = {ord("a") + k: ord("א") + k for k in range(26)}
+    # The corrupted texts are made up for the test.
     cases = {
         "clean": (prose(300, seed=1), "aa", True),
         "mislabelled": (prose(300, "bb"), "aa", True),
@@ -75,7 +77,10 @@ def test_divergent_texts_go_unless_they_are_too_short_to_judge(docs_of):
         "keywords": (without_common_words, "aa", False),
         "few capitals": (prose(25).upper(), "aa", True),
         "few keywords": (" ".join(without_common_words.split()[:49]), "aa", True),
-        "no reference": (junk(0, 300), "zz", True),
+        "no reference": (junk(0, 300), "zz", False),
+        "no reference, no letters": (" ".join(map(str, range(300))), "zz", False),
+        "no reference, other words": (prose(300).replace("e", "u").replace("o", "y"), "zz", True),
+        "no reference, other script": (prose(300).lower().translate(to_hebrew), "zz", True),
     }
     rows = [(number, text, lang) for number, (text, lang, _) in enumerate(cases.values())]
     found = verdicts(docs_of(rows), references).orderBy("doc_id").collect()
