@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastefit.llm.batches import (
     batch_udf,
@@ -22,9 +23,10 @@ from tastefit.llm.batches import (
     utf8_of,
     whole_text,
 )
+from tastefit.llm.totals import pack, unpack
+from tastefit.sources.scratch import discard, materialize
 
 UNDETERMINED = "und"
-FEWEST_BUCKETS = 256
 
 # The odd number nearest to 2 ** 64 over the golden ratio, for multiplicative hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -60,12 +62,13 @@ class NgramHashing:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, its log prior and a row with the log probability of each bucket."""
+    """Per language, its log prior and its packed bucket counts, the latter in ``blocks``."""
 
     languages: list[str]
     log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    blocks: list[list[bytes]]
     hashing: NgramHashing
+    smoothing: float
 
 
 def fit_language_model(
@@ -74,31 +77,42 @@ def fit_language_model(
     hashing: NgramHashing = NgramHashing(),
     smoothing: float = 0.1,
     max_cells: int = 2**24,
+    max_languages: int = 2**16,
 ) -> LanguageModel:
     """Count the n-grams of every whole ``text`` that has a letter and a ``lang``; repeats count.
 
-    The matrix that is broadcast has at most ``max_cells`` four-byte numbers. If the languages need
-    more, they each get fewer buckets than ``hashing`` asks for, down to 256.
+    Every language gets all the buckets of ``hashing``. Languages are counted, broadcast and scored
+    in blocks of at most ``max_cells`` buckets, which changes no result. More than ``max_languages``
+    values of ``lang`` are an error.
     """
+    per_block, width = max_cells >> hashing.bits, (1 << hashing.bits) + 1
+    if per_block < 1:
+        raise ValueError(f"max_cells must hold the {width - 1} buckets of one language")
     docs = docs.select("lang", whole_text("text").alias("text")).where("lang IS NOT NULL")
-    most = max_cells // FEWEST_BUCKETS
-    names = sorted(row.lang for row in docs.select("lang").distinct().take(most + 1))
-    if len(names) > most:
-        raise ValueError(f"more than {most} languages; check lang or raise max_cells")
-    room = (max_cells // max(len(names), 1)).bit_length() - 1
-    hashing = replace(hashing, bits=min(hashing.bits, room))
-
-    tallies = map_batches(docs, partial(_tallies, names, hashing), "cell bigint, n bigint")
-    cells, totals = tallies.groupBy("cell").sum("n").toArrow().columns
-    counts = np.zeros((len(names), (1 << hashing.bits) + 1))
-    counts.flat[cells.to_numpy()] = totals.to_numpy()
-    seen = np.flatnonzero(counts[:, -1])
-    ngrams, documents = counts[seen, :-1] + smoothing, counts[seen, -1]
+    names = sorted(row.lang for row in docs.select("lang").distinct().take(max_languages + 1))
+    if len(names) > max_languages:
+        raise ValueError(f"more than {max_languages} languages; check lang or raise max_languages")
+
+    tally = partial(_tallies, names, hashing, per_block)
+    totals = map_batches(docs, tally, "cell bigint, n bigint").groupBy("cell").sum("n")
+    if len(names) > per_block:
+        totals = materialize(totals.toDF("cell", "n").sortWithinPartitions("cell"))
+    documents, blocks = np.zeros(len(names)), []
+    for first in range(0, len(names), per_block):
+        counts = np.zeros((min(per_block, len(names) - first), width), np.int64)
+        in_block = F.col("cell").between(first * width, first * width + counts.size - 1)
+        cells, sums = totals.where(in_block).toArrow().columns
+        counts.flat[cells.to_numpy() - first * width] = sums.to_numpy()
+        documents[first : first + per_block] = counts[:, -1]
+        blocks.append([pack(row[None, :-1]) for row in counts if row[-1]])
+    discard(totals)
+    seen = np.flatnonzero(documents)
     return LanguageModel(
         languages=[names[number] for number in seen],
-        log_priors=np.log(documents / documents.sum()),
-        log_probabilities=np.log(ngrams / ngrams.sum(axis=1, keepdims=True)).astype(np.float32),
+        log_priors=np.log(documents[seen] / documents.sum()),
+        blocks=[block for block in blocks if block],
         hashing=hashing,
+        smoothing=smoothing,
     )
 
 
@@ -108,41 +122,61 @@ def predict_language(text: Column | str, model: LanguageModel) -> Column:
     Ties go to the language that sorts first. A null text, a text without a letter, and any text
     under a model that was fitted on nothing are ``und`` with score 0.
     """
-    matrix = SparkSession.active().sparkContext.broadcast(model.log_probabilities)
-    predict = partial(_predict, model.languages, model.log_priors, matrix, model.hashing)
+    blocks = list(map(SparkSession.active().sparkContext.broadcast, model.blocks))
+    predict = partial(
+        _predict, model.languages, model.log_priors, blocks, model.hashing, model.smoothing
+    )
     return batch_udf(predict, "struct<lang_pred string, score double>")(whole_text(text))
 
 
 def _tallies(
-    names: list[str], hashing: NgramHashing, docs: pa.RecordBatch
+    names: list[str], hashing: NgramHashing, per_block: int, docs: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
     """A batch's counts in a matrix with a row per language: the buckets, then the documents."""
-    docs = docs.filter(_has_letter(docs["text"]))
+    docs, width = docs.filter(_has_letter(docs["text"])), (1 << hashing.bits) + 1
     languages = pc.index_in(docs["lang"], pa.array(names, docs["lang"].type)).to_numpy()
-    counts = np.zeros((len(names), (1 << hashing.bits) + 1), np.int32)
-    counts[:, -1] = np.bincount(languages, minlength=len(names))
-    for rows, buckets, n in hashing.counts(docs["text"], languages):
-        counts[rows, buckets] += n
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "n": counts.flat[cells].astype(np.int64)})
+    present, places = np.unique(languages.astype(np.int64), return_inverse=True)
+    for first in range(0, len(present), per_block):
+        chosen = (first <= places) & (places < first + per_block)
+        own = places[chosen] - first
+        counts = np.zeros((own.max() + 1, width), np.int32)
+        counts[:, -1] = np.bincount(own)
+        for rows, buckets, n in hashing.counts(docs["text"].filter(chosen), own):
+            counts[rows, buckets] += n
+        rows, columns = np.nonzero(counts)
+        cells = present[first + rows] * width + columns
+        yield pa.record_batch({"cell": cells, "n": counts[rows, columns].astype(np.int64)})
+
+
+def _log_probabilities(packed: bytes, smoothing: float) -> np.ndarray:
+    ngrams = unpack(packed)[0] + smoothing
+    return np.log(ngrams / ngrams.sum()).astype(np.float32)
 
 
 def _predict(
     languages: list[str],
     log_priors: np.ndarray,
-    matrix: Broadcast,
+    blocks: list[Broadcast],
     hashing: NgramHashing,
+    smoothing: float,
     texts: pa.Array,
 ) -> pa.StructArray:
-    best, posterior = np.full(len(texts), len(languages)), np.zeros(len(texts))
-    if languages:
-        scores = np.repeat(log_priors[:, None], len(texts), axis=1)
+    # Over the blocks so far: the best language, its score, and all odds relative to that one's.
+    best, top, odds = np.zeros(len(texts), int), np.full(len(texts), -np.inf), np.zeros(len(texts))
+    first = 0
+    for block in blocks:
+        matrix = [_log_probabilities(packed, smoothing) for packed in block.value]
+        scores = np.repeat(log_priors[first : first + len(matrix), None], len(texts), axis=1)
         for rows, buckets, n in hashing.counts(texts, np.arange(len(texts))):
-            for score, log_probabilities in zip(scores, matrix.value):
+            for score, log_probabilities in zip(scores, matrix):
                 score += np.bincount(rows, n * log_probabilities[buckets], len(texts))
-        known = _has_letter(texts)
-        best[known] = scores.argmax(axis=0)[known]
-        posterior[known] = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)[known]
+        highest = np.maximum(top, scores.max(axis=0))
+        best = np.where(highest > top, first + scores.argmax(axis=0), best)
+        odds = odds * np.exp(top - highest) + np.exp(scores - highest).sum(axis=0)
+        top, first = highest, first + len(matrix)
+    known = _has_letter(texts) & bool(languages)
+    best = np.where(known, best, len(languages))
+    posterior = np.divide(1, odds, out=np.zeros(len(texts)), where=known)
     names = pa.array([*languages, UNDETERMINED]).take(best)
     return pa.record_batch({"lang_pred": names, "score": posterior}).to_struct_array()
 

@@ -69,10 +69,26 @@ def test_a_model_of_nothing_knows_no_language(docs_of):
     assert_same_rows(predictions(docs_of([(1, "a")]), model), [(1, "und", 0)])
 
 
-def test_the_matrix_stays_within_its_bound(docs_of):
-    docs = docs_of(clean_rows(9))
-    model = fit_language_model(docs, max_cells=2000)
-    assert model.log_probabilities.shape == (3, 512)
-    assert_same_rows(predictions(docs, model).drop("score"), docs.select("doc_id", "lang"))
+def test_blocks_stay_within_their_bound_and_change_no_result(docs_of):
+    twins = [(20, prose(300), "a"), (21, prose(300), "z"), (22, "12", "b")]
+    docs, hashing = docs_of(clean_rows(9) + twins), NgramHashing(bits=9)
+    model = fit_language_model(docs, hashing=hashing, max_cells=1200)
+    assert list(map(len, model.blocks)) == [2, 1, 2]
+    asked = docs_of(clean_rows(9) + twins + [(30, "in"), (31, "e")])
+    in_one_block = predictions(asked, fit_language_model(docs, hashing=hashing))
+    assert_same_rows(predictions(asked, model), in_one_block)
+    clean = docs_of(clean_rows(9))
+    assert_same_rows(predictions(clean, model).drop("score"), clean.select("doc_id", "lang"))
     with pytest.raises(ValueError, match="more than 2 languages"):
+        fit_language_model(docs, max_languages=2)
+    with pytest.raises(ValueError, match="buckets of one language"):
         fit_language_model(docs, max_cells=600)
+
+
+def test_stray_labels_leave_the_other_languages_as_they_are(docs_of):
+    rows, stray = clean_rows(9), [(100 + k, "x", f"stray {k}") for k in range(70)]
+    clean, dirty = (fit_language_model(docs_of(own)) for own in (rows, rows + stray))
+    assert dirty.hashing == NgramHashing() and len(dirty.languages) == 73
+    assert dirty.blocks[0][:3] == clean.blocks[0]
+    found = predictions(docs_of(rows), dirty).drop("score")
+    assert_same_rows(found, [(doc_id, lang) for doc_id, _, lang in rows])
