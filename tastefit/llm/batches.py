@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastefit.session import prefer
 
@@ -54,11 +56,39 @@ def batch_udf(kernel: Callable[..., pa.Array], result_type: str) -> Callable[...
 
 
 def map_batches(
-    rows: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+    rows: DataFrame,
+    kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+    up_to: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """The rows that ``kernel`` makes of each Arrow batch of bounded size."""
+    """The rows that ``kernel`` makes of each Arrow batch of bounded size.
+
+    With ``up_to``, batches are first :func:`gathered` up to so many bytes and rows.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches, *up_to) if up_to else batches:
+            yield from kernel(batch)
+
     prefer(rows.sparkSession, BATCH_SETTINGS)
-    return rows.mapInArrow(lambda batches: (out for b in batches for out in kernel(b)), schema)
+    return rows.mapInArrow(task, schema)
+
+
+def gathered(
+    batches: Iterable[pa.RecordBatch], most_bytes: int, most_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, with consecutive batches joined for as long as both bounds allow."""
+    held, size, rows = [], 0, 0
+    for batch in batches:
+        for first in range(0, len(batch), most_rows):
+            part = batch.slice(first, most_rows)
+            if held and (size + part.nbytes > most_bytes or rows + len(part) > most_rows):
+                yield pa.concat_batches(held)
+                held, size, rows = [], 0, 0
+            held.append(part)
+            size, rows = size + part.nbytes, rows + len(part)
+    if held:
+        yield pa.concat_batches(held)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -71,6 +101,29 @@ def owners_of(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
 
 
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of the ranges with these starts and lengths, one range after the other."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def lists_of(arrays: list[np.ndarray]) -> pa.ListArray:
+    """A column with one of the arrays in each row."""
+    return pa.ListArray.from_arrays(offsets_of(list(map(len, arrays))), np.concatenate(arrays))
+
+
+def one_row(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """A single row that holds each of the arrays as a list."""
+    lists = {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in columns.items()}
+    return pa.record_batch(lists)
+
+
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each word, however long it is."""
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))
+
+
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets that separate the texts."""
     texts = texts.cast(pa.large_binary())
@@ -154,6 +207,14 @@ def words_of(texts: pa.Array) -> Parts:
     return _parts_with_a_word(pc.ascii_split_whitespace(texts))
 
 
+def lower_words_of(texts: pa.Array, separators: str = "") -> Parts:
+    """As :func:`words_of` with A to Z in lower case, also cut at the ASCII ``separators``."""
+    table = np.frombuffer(bytes(range(256)).lower(), np.uint8).copy()
+    table[list(separators.encode("ascii"))] = ord(" ")
+    data, offsets = utf8_of(texts)
+    return words_of(cut_bytes(table[data], offsets).view(pa.string()))
+
+
 def lines_of(texts: pa.Array) -> Parts:
     """The pieces between line feeds that hold a word."""
     return _parts_with_a_word(pc.split_pattern(texts, "\n"))

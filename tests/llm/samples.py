@@ -23,6 +23,7 @@ LANGUAGES = {
 CLASHING_NAMES = """
     row key size cell digit range first_slot label statistics fingerprint bucket component_id id
     digest copies pool salt _salt start ids in_target block payload content verdict score dimensions
+    key_high key_low set_id shingles term n item shard line postings divisor
 """.split()
 
 
