@@ -12,7 +12,7 @@ from tastefit.sources.tables import table_path
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """``documents``, ``labels``, ``pages`` or ``embeddings``, with all the columns that it has."""
+    """A corpus table such as ``documents`` or ``labels``, with all the columns that it has."""
     return spark.read.parquet(table_path(data_dir, table))
 
 

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tastefit.llm import bpe, recipe
 from tastefit.llm.cross_entropy import cross_entropy_difference
 from tastefit.llm.inputs import in_fold, load_codec, read_table
+from tastefit.llm.jaccard_join import jaccard_classes
 from tastefit.llm.language_id import fit_language_model, predict_language
+from tastefit.llm.lexical_search import index_documents, search
 from tastefit.llm.nearest_neighbours import build_index, nearest_neighbours
 from tastefit.llm.quality_classifier import quality_score
 from tastefit.llm.quality_rules import fit_references, quality_verdict
 from tastefit.llm.sharding import document_size, shard_documents
 from tastefit.llm.simhash import near_duplicate_classes
+from tastefit.llm.source_audit import audit_sources
 from tastefit.llm.warc_reader import read_packages, resolve_revisits
 from tastefit.llm.warc_writer import sha1_base32, write_packages
 from tastefit.operators.joins import lookup
@@ -26,6 +29,7 @@ ROUND_TRIP_TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 8
 QUERY_ID_STEP = 20
 NEIGHBOURS = 20
+SHINGLE_LINKS = {"shingle_words": 4, "min_percent": 85}
 
 
 def divergence_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +126,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)
     return nearest_neighbours(build_index(vectors), queries, NEIGHBOURS)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every source of a language, how far each other one is and the terms it overuses most."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its terms best by BM25."""
+    index = index_documents(read_table(spark, data_dir, "documents"))
+    return search(index, read_table(spark, data_dir, "benchmark"))
+
+
+def shingle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and links at a Jaccard similarity of 0.85 over 4-word shingles."""
+    return jaccard_classes(read_table(spark, data_dir, "documents"), **SHINGLE_LINKS)

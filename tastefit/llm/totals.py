@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastefit.llm.batches import offsets_of
@@ -30,6 +30,9 @@ MESSAGES = "asker bigint, bucket bigint, numbers binary"
 # The most buckets that one asker writes to.
 FAN_OUT = 1024
 
+# Beyond this, a task works through several groups, one at a time.
+MOST_TASKS = 200_000
+
 # From a bucket's totals, its number and the number of buckets, to rows with a column per key.
 Reply = Callable[[np.ndarray, int, int], np.ndarray]
 
@@ -95,6 +98,14 @@ def answer(questions: DataFrame, hop: Hop, reply: Reply | None = None) -> DataFr
     return relays.cogroup(answers.groupBy("asker")).applyInArrow(pass_back, MESSAGES)
 
 
+def spread(rows: DataFrame, key: str, loads: int) -> GroupedData:
+    """Group ``rows`` by ``key`` over one task for each of so many ``loads``.
+
+    Packed rows understate their work, so the tasks follow the corpus and not the bytes.
+    """
+    return rows.repartition(min(loads, MOST_TASKS), key).groupBy(key)
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """A few rows of whole numbers from 0 up, compressed with like bytes side by side."""
     width = max(1, math.ceil(int(numbers.max()).bit_length() / 8))
