@@ -25,6 +25,7 @@ def lookup(
     rows: int | None = None,
     probe: DataFrame | None = None,
     clustered_by: str | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` with one row per key, however often one key occurs.
 
@@ -38,10 +39,11 @@ def lookup(
             A table that has to be measured is read twice and should be a stored one.
         probe: Rows with the same hot keys as ``facts`` that are cheaper to sample.
         clustered_by: A column by which ``facts`` is clustered, to be restored after a shuffle.
+        may_broadcast: False for a table that should never pass through the driver, however small.
     """
     keys = [on] if isinstance(on, str) else list(on)
     probe = facts if probe is None else probe
-    if _is_small(table, rows):
+    if may_broadcast and _is_small(table, rows):
         joined = facts.join(F.broadcast(table), keys, how)
     else:
         joined = _shuffle_join(facts, table, keys, how, HotKeys(probe, keys))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from copy import copy
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+PART = "part"
+
 
 class SharedPath:
     """A local, HDFS or object-store path, resolved with the session's Hadoop settings."""
@@ -61,6 +64,12 @@ class OwnFolder(SharedPath):
         self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
 
+    def numbered_part(self, number: int) -> OwnFolder:
+        """The subfolder that a write partitioned by ``PART`` makes for this number."""
+        part, name = copy(self), f"/{PART}={number:d}"
+        part.path, part._path = self.path + name, self._path.suffix(name)
+        return part
+
     def keep_until_exit(self) -> None:
         """Create the folder now and remove it when the application ends."""
         self.make_folder()

@@ -7,7 +7,7 @@ exact file statistics. Everything written here is removed when the application e
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -15,8 +15,8 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastefit.session import is_local
-from tastefit.sources.files import OwnFolder
+from tastefit.session import UNSORTED_WRITES, is_local, prefer
+from tastefit.sources.files import PART, OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -47,9 +47,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a table that is cheap to read many times."""
     if rows in _folders:
         return rows
+    return _read_back(_written(rows), rows)
+
+
+def materialize_parts(rows: DataFrame, *columns: Sequence[str]) -> list[DataFrame]:
+    """Compute ``rows`` once, as one table for each list of ``columns``, to be freed on its own.
+
+    The whole number in the column ``part`` says which of the tables a row belongs to.
+    """
+    prefer(rows.sparkSession, UNSORTED_WRITES)
+    folder, tables = _written(rows, PART), []
+    for number, own in enumerate(columns):
+        part = folder.numbered_part(number)
+        part.make_folder()
+        tables.append(_read_back(part, rows.select(*own)))
+    return tables
+
+
+def _written(rows: DataFrame, *partitioned_by: str) -> OwnFolder:
     folder = _new_folder(rows.sparkSession, "table")
     _short_lived.get([]).append(folder)
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, partitionBy=list(partitioned_by))
+    return folder
+
+
+def _read_back(folder: OwnFolder, rows: DataFrame) -> DataFrame:
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     _folders[table] = folder
     return table
