@@ -2,7 +2,7 @@
 
 A target model, of the documents that more are wanted of, and a background model, of the whole
 corpus, have the same vocabulary, order and smoothing. The vocabulary and the count tables grow with
-the corpus and are never in one place. Instead, the corpus is stored in blocks. From
+the corpus and are never in one place. Instead, its distinct texts are stored in blocks. From
 :mod:`tastefit.llm.totals`, each block learns the ids of just its own words, then the corpus-wide
 counts of just its own n-grams, and works out the loss of each of its tokens under both models.
 """
@@ -17,22 +17,31 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tastefit.llm.batches import map_batches, offsets_of, owners_of, whole_text, words_of
-from tastefit.llm.totals import MESSAGES, Hop, answer, pack, unpack
-from tastefit.sources.scratch import discard, materialize
+from tastefit.llm.batches import hashes_of, map_batches, offsets_of, one_row, owners_of, words_of
+from tastefit.llm.copies import TEXT_KEY, distinct_texts, keyed_texts
+from tastefit.llm.totals import MESSAGES, Hop, answer, joined, pack, spread, unpack
+from tastefit.operators.joins import lookup
+from tastefit.sources.scratch import advance, discard, materialize, materialize_parts
 
 # Ids that come before those of the vocabulary: the edge of a document, and every other word.
 EDGE, UNKNOWN, FIRST_WORD = range(3)
 
-BLOCKS = "doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, tokens binary"
-HASHED_BLOCKS = f"{BLOCKS}, hashes binary"
-NUMBERED_BLOCKS = f"{BLOCKS}, block bigint, largest_id bigint, vocabulary_share double"
+# Blocks ask about fewer distinct words than one for every so many bytes of ordinary text.
+BYTES_PER_WORD = 16
+
+BLOCK = {
+    **dict.fromkeys((*TEXT_KEY, "lengths"), pa.list_(pa.int64())),
+    "in_target": pa.list_(pa.bool_()),
+    "tokens": pa.binary(),
+}
+# A block in line 0, and then its questions about its words.
+LINES = pa.schema({**BLOCK, "bucket": pa.int64(), "numbers": pa.binary(), "line": pa.int64()})
 SCORES = (
-    "doc_id bigint, in_target boolean, n_tokens bigint, n_unknown bigint, "
+    "in_target boolean, n_tokens bigint, n_unknown bigint, "
     "target_bits double, background_bits double, score double"
 )
 
@@ -81,135 +90,125 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """Score every whole ``text``; the higher its ``score``, the more it is like the target.
 
-    Returns a row for each input row, with the columns in ``SCORES``. ``target_bits`` and
+    Returns a row for each input row: ``doc_id`` and the columns in ``SCORES``. ``target_bits`` and
     ``background_bits`` are mean losses per token, and ``score`` is the second less the first. Each
-    document is scored with its own counts left out of both models, so being in the target gives
-    it no advantage; its copies and repeated rows do count.
+    distinct text counts once and is scored with its own counts left out of both models. So being
+    in the target is no advantage, copies and repeated rows score alike, and adding one changes no
+    score. A near copy is another text.
 
     Tokens are the words between white space, as they are written, and an end mark. A null or
     empty text is that mark alone. Other columns are ignored, and no rows give no rows. If the
     target is empty, both models are uniform and every score is 0.
 
     Args:
-        in_target: Whether a row belongs to the target; null means no. All rows are the background.
+        in_target: Whether a row puts its text in the target; null means no. All texts are the
+            background.
         min_count: The vocabulary is every word that the target has at least this often, and all
             other words share one id. Words are told apart by 63-bit hashes.
         smoothing: How many target tokens' worth of weight the next lower order has in a history.
         bucket_ngrams: The most n-grams, on average, that one task adds up at a time.
     """
-    if order < 1 or smoothing <= 0:
-        raise ValueError("need positive smoothing and a positive order")
-    flag = F.coalesce(in_target, F.lit(False)).alias("in_target")
-    docs = docs.select(F.col("doc_id").cast("bigint"), flag, whole_text("text").alias("text"))
-    # Once stored, a block has the same number and content in every later task and retry.
-    hashed = materialize(
-        map_batches(docs, _block, HASHED_BLOCKS).withColumn(
-            "block", F.monotonically_increasing_id()
-        )
-    )
-    sizes = hashed.selectExpr("inline(arrays_zip(in_target, lengths))")
-    totals = sizes.selectExpr("sum(IF(in_target, lengths, 0))", "sum(lengths)").fillna(0).first()
+    if order < 1 or min_count < 1 or smoothing <= 0:
+        raise ValueError("order, min_count and smoothing must be positive")
+    keyed = keyed_texts(docs, F.coalesce(in_target, F.lit(False)).alias("in_target"))
+    rows = materialize(keyed.withColumn("size", F.octet_length("text")).drop("text"))
+    n_bytes = rows.agg(F.sum("size")).first()[0] or 1
+    word_hop = Hop(math.ceil(n_bytes / BYTES_PER_WORD / bucket_ngrams))
+    blocks, asked = _stored_blocks(distinct_texts(keyed, rows, "in_target"), word_hop)
+    word_ids = advance(asked, answer(asked, word_hop, partial(_word_ids, min_count)))
+
+    sizes = blocks.selectExpr("posexplode(arrays_zip(in_target, lengths))").select("pos", "col.*")
+    sums = "count_if(pos = 0)", "sum(IF(in_target, lengths, 0))", "sum(lengths)"
+    n_blocks, *totals = sizes.selectExpr(*sums).fillna(0).first()
+    models = MatchedModels(order, *_vocabulary(word_ids, word_hop), smoothing, np.array(totals))
     hop = Hop(math.ceil(max(order - 1, 1) * max(totals[1], 1) / bucket_ngrams))
 
-    blocks = materialize(_with_word_ids(hashed, hop, min_count))
-    discard(hashed)
-    n_words, largest = blocks.agg(F.sum("vocabulary_share"), F.max("largest_id")).fillna(0).first()
-    models = MatchedModels(order, round(n_words) + FIRST_WORD, largest, smoothing, np.array(totals))
-
-    answers = answer(map_batches(blocks, partial(_questions, models, hop), MESSAGES), hop)
-    return (
-        blocks.groupBy("block")
-        .cogroup(answers.groupBy("asker"))
-        .applyInArrow(lambda block, answered: _scores(models, hop, block, answered), SCORES)
+    # Asking and scoring read the files of one shuffle, so the tokens are moved once.
+    by_block = spread(blocks, "block", n_blocks or 1)
+    questions = by_block.cogroup(spread(word_ids, "asker", n_blocks or 1)).applyInArrow(
+        lambda block, ids: _questions(models, hop, block, ids), MESSAGES
+    )
+    counts = answer(questions, hop).withColumn("of_words", F.lit(False))
+    answers = counts.union(word_ids.withColumn("of_words", F.lit(True)))
+    scores = by_block.cogroup(spread(answers, "asker", n_blocks or 1)).applyInArrow(
+        lambda block, answered: _scores(models, hop, block, answered),
+        f"key_high bigint, key_low bigint, {SCORES}",
     )
+    scores = materialize(scores)
+    discard(blocks, word_ids)
+    return lookup(rows.select("doc_id", *TEXT_KEY), scores, TEXT_KEY).drop(*TEXT_KEY)
 
 
-def _block(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """A block whose tokens are ``EDGE``, or ``FIRST_WORD`` plus a place among its word hashes."""
-    words = words_of(docs["text"])
-    spellings = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64) >> 1
-    n_words = words.per_text()
-    columns = {"doc_ids": docs["doc_id"], "in_target": docs["in_target"], "lengths": n_words + 1}
-    lists = {name: pa.ListArray.from_arrays([0, len(docs)], v) for name, v in columns.items()}
-    tokens = np.insert(words.codes + FIRST_WORD, np.cumsum(n_words), EDGE)
-    # A spare hash, which no token uses, gives even a block without words something to ask.
-    hashes = np.append(hashes.view(np.int64), 0)
-    yield pa.record_batch({**lists, "tokens": [pack(tokens[None])], "hashes": [pack(hashes[None])]})
-
-
-def _with_word_ids(hashed: DataFrame, hop: Hop, min_count: int) -> DataFrame:
-    """The blocks with tokens that mean the same word in all of them."""
-    questions = map_batches(hashed, partial(_word_questions, hop), MESSAGES)
-    answers = answer(questions, hop, partial(_word_ids, min_count))
-    return (
-        hashed.groupBy("block")
-        .cogroup(answers.groupBy("asker"))
-        .applyInArrow(lambda block, answered: _numbered(hop, block, answered), NUMBERED_BLOCKS)
-    )
+def _stored_blocks(texts: DataFrame, hop: Hop) -> list[DataFrame]:
+    """The blocks, and their questions about their words, which can be freed once answered."""
+    lines = map_batches(texts, partial(_block, hop), from_arrow_schema(LINES))
+    # A block is named by its first line. Once stored, it keeps name and content in every retry.
+    named = lines.withColumn("block", F.monotonically_increasing_id() - F.col("line"))
+    parts = named.selectExpr("*", "block AS asker", "int(line > 0) AS part")
+    return materialize_parts(parts, ["block", *BLOCK], ["asker", "bucket", "numbers"])
+
 
+def _block(hop: Hop, texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``LINES`` with tokens that are ``EDGE``, or ``FIRST_WORD`` plus a place in the answers."""
+    words = words_of(texts["text"])
+    # A spare hash, which no token uses, gives even a block without words something to ask.
+    hashes = np.append((hashes_of(words.distinct) >> 1).view(np.int64), 0)
+    keys, codes = np.unique(hashes, return_inverse=True)
+    codes, n_words = codes[words.codes], words.per_text()
+    counts = np.bincount(codes[np.asarray(texts["in_target"])[words.owners]], minlength=len(keys))
+    tokens = np.insert(hop.places(keys)[codes] + FIRST_WORD, np.cumsum(n_words), EDGE)
 
-def _word_questions(hop: Hop, blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for row, block in enumerate(blocks["block"].to_pylist()):
-        keys, _, counts = _words(blocks, row)
-        yield from hop.ask(block, keys, counts[None]).to_batches()
+    block = one_row(lengths=n_words + 1, **{name: texts[name] for name in (*TEXT_KEY, "in_target")})
+    block = pa.table(block.append_column("tokens", pa.array([pack(tokens[None])])))
+    lines = pa.concat_tables([block, hop.ask(0, keys, counts[None])], promote_options="default")
+    numbered = lines.append_column("line", pa.array(np.arange(len(lines))))
+    yield from numbered.select(LINES.names).to_batches()
 
 
 def _word_ids(min_count: int, totals: np.ndarray, bucket: int, n_buckets: int) -> np.ndarray:
-    """The id and the target count of each word of a bucket; unknown words count 0.
+    """The id of each word of a bucket.
 
     The buckets take ids in turns. Frequent words get small ones, which pack best.
     """
-    counts = np.where(totals[0] >= min_count, totals[0], 0)
-    known = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
-    ids = np.full_like(counts, UNKNOWN)
-    ids[known] = FIRST_WORD + bucket + n_buckets * np.arange(len(known))
-    return np.stack([ids, counts])
-
-
-def _numbered(hop: Hop, block: pa.Table, answers: pa.Table) -> pa.Table:
-    keys, places, own = _words(block, 0)
-    ids, counts = hop.read(keys, answers)
-    tokens = np.concatenate([[EDGE, UNKNOWN], ids[places]])[_contents(block, 0)[0]]
-    known = ids != UNKNOWN
-    return pa.table(
-        {
-            **{name: block[name] for name in ("doc_ids", "in_target", "lengths")},
-            "tokens": [pack(tokens[None])],
-            "block": block["block"],
-            "largest_id": [ids.max()],
-            # Over all blocks, the shares of one word add up to 1.
-            "vocabulary_share": [(own[known] / counts[known]).sum()],
-        }
-    )
+    known = np.argsort(-totals[0], kind="stable")[: np.count_nonzero(totals[0] >= min_count)]
+    ids = np.full_like(totals, UNKNOWN)
+    ids[0, known] = FIRST_WORD + bucket + n_buckets * np.arange(len(known))
+    return ids
+
+
+def _vocabulary(word_ids: DataFrame, hop: Hop) -> tuple[int, int]:
+    """The number of ids in use and a bound on them, from the last turn that each bucket took."""
 
+    def last_turns(answers: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ids = joined(answers)[0]
+        turns, buckets = np.divmod(ids[ids != UNKNOWN] - FIRST_WORD, hop.buckets)
+        seen = pa.table({"bucket": buckets, "n": turns + 1})
+        yield from seen.group_by("bucket", use_threads=False).aggregate([("n", "max")]).to_batches()
 
-def _words(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray, ...]:
-    """A block's distinct hashes in order, each stored one's place there, and the target counts."""
-    tokens, lengths, in_target = _contents(blocks, row)
-    keys, places = np.unique(unpack(blocks["hashes"][row].as_py())[0], return_inverse=True)
-    of_target = tokens[np.repeat(in_target, lengths) & (tokens != EDGE)]
-    return keys, places, np.bincount(places[of_target - FIRST_WORD], minlength=len(keys))
+    seen = map_batches(word_ids, last_turns, "bucket bigint, n_max bigint")
+    sizes = seen.groupBy("bucket").agg(F.max("n_max").alias("n"))
+    n_words, most = sizes.agg(F.sum("n"), F.max("n")).fillna(0).first()
+    return FIRST_WORD + n_words, FIRST_WORD + most * hop.buckets
 
 
-def _questions(models: MatchedModels, hop: Hop, blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct n-grams, with their counts in its target and in all its documents."""
-    for row, block in enumerate(blocks["block"].to_pylist()):
-        tokens, lengths, in_target = _contents(blocks, row)
-        grams = np.stack(list(models.ngrams(tokens, lengths)))
-        distinct, background = np.unique(grams, return_counts=True)
-        of_target, counts = np.unique(grams[:, np.repeat(in_target, lengths)], return_counts=True)
-        target = np.zeros_like(background)
-        target[np.searchsorted(distinct, of_target)] = counts
-        yield from hop.ask(block, distinct, np.stack([target, background])).to_batches()
+def _questions(models: MatchedModels, hop: Hop, block: pa.Table, word_ids: pa.Table) -> pa.Table:
+    """A block's distinct n-grams, with their counts in its target and in all its texts."""
+    tokens, lengths, in_target = _contents(block, word_ids)
+    grams = np.stack(list(models.ngrams(tokens, lengths)))
+    distinct, background = np.unique(grams, return_counts=True)
+    of_target, counts = np.unique(grams[:, np.repeat(in_target, lengths)], return_counts=True)
+    target = np.zeros_like(background)
+    target[np.searchsorted(distinct, of_target)] = counts
+    return hop.ask(block["block"][0].as_py(), distinct, np.stack([target, background]))
 
 
 def _scores(models: MatchedModels, hop: Hop, block: pa.Table, answers: pa.Table) -> pa.Table:
-    tokens, lengths, in_target = _contents(block, 0)
+    of_words = np.asarray(answers["of_words"])
+    tokens, lengths, in_target = _contents(block, answers.filter(of_words))
     owners = owners_of(lengths)
     coded = [pd.factorize(grams) for grams in models.ngrams(tokens, lengths)]
     asked = pd.Index(np.sort(np.concatenate([distinct for _, distinct in coded])))
-    totals = hop.read(asked.to_numpy(), answers)
+    totals = hop.read(asked.to_numpy(), answers.filter(~of_words))
 
     # For each order: where each token's n-gram has its totals, and how often its document has it.
     places = [asked.get_indexer(distinct)[codes] for codes, distinct in coded]
@@ -225,7 +224,7 @@ def _scores(models: MatchedModels, hop: Hop, block: pa.Table, answers: pa.Table)
         bits.append(np.bincount(owners, losses) / lengths)
     return pa.table(
         {
-            "doc_id": block["doc_ids"][0].values,
+            **{half: block[half][0].values for half in TEXT_KEY},
             "in_target": in_target,
             "n_tokens": lengths,
             "n_unknown": np.bincount(owners[tokens == UNKNOWN], minlength=len(lengths)),
@@ -258,7 +257,8 @@ def _token_losses(
     return -np.log2(probability)
 
 
-def _contents(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray, ...]:
-    """A block's token ids, and each of its documents' length and whether it is in the target."""
-    lists = (np.asarray(blocks[name][row].values) for name in ("lengths", "in_target"))
-    return unpack(blocks["tokens"][row].as_py())[0], *lists
+def _contents(block: pa.Table, word_ids: pa.Table) -> tuple[np.ndarray, ...]:
+    """A block's token ids, and each of its texts' length and whether it is in the target."""
+    ids = np.append([EDGE, UNKNOWN], joined(word_ids))
+    lists = (np.asarray(block[name][0].values) for name in ("lengths", "in_target"))
+    return ids[unpack(block["tokens"][0].as_py())[0]], *lists

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastefit.llm.batches import offsets_of
-from tastefit.sources.scratch import materialize
 
 MESSAGES = "asker bigint, bucket bigint, numbers binary"
 
@@ -48,6 +47,15 @@ class Hop:
     def fan(self) -> int:
         return min(self.remaining, FAN_OUT)
 
+    @property
+    def onward(self) -> Hop:
+        return Hop(math.ceil(self.remaining / self.fan), self.done * self.fan)
+
+    @property
+    def buckets(self) -> int:
+        """The number of buckets after the last step."""
+        return self.done if self.remaining == 1 else self.onward.buckets
+
     def ask(self, asker: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         """``MESSAGES`` for distinct, ascending ``keys`` from 0 up, with rows of ``counts``."""
         buckets, order = self._routes(keys)
@@ -58,10 +66,13 @@ class Hop:
 
     def read(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The totals of the ``keys`` that were passed to :meth:`ask`, shaped like its counts."""
-        routed = np.hstack([unpack(part.as_py()) for part in answers.sort_by("bucket")["numbers"]])
-        totals = np.empty_like(routed)
-        totals[:, self._routes(keys)[1]] = routed
-        return totals
+        return joined(answers)[:, self.places(keys)]
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key will have its totals in the :func:`joined` answers."""
+        places = np.empty(len(keys), np.int64)
+        places[self._routes(keys)[1]] = np.arange(len(keys))
+        return places
 
     def _routes(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's bucket, and the stable order that groups the keys by it."""
@@ -74,12 +85,12 @@ def answer(questions: DataFrame, hop: Hop, reply: Reply | None = None) -> DataFr
 
     A ``reply`` sees each key's totals exactly once, and its result is sent in their place.
     """
-    onward = Hop(math.ceil(hop.remaining / hop.fan), hop.done * hop.fan)
+    onward = hop.onward
 
     def add_up(asked: pa.Table) -> pa.Table:
         _, counts, places = _merged(asked)
         if reply:
-            counts = reply(counts, asked["bucket"][0].as_py(), hop.done * hop.fan)
+            counts = reply(counts, asked["bucket"][0].as_py(), hop.buckets)
         return _replies(asked, counts, places)
 
     def ask_onward(asked: pa.Table) -> pa.Table:
@@ -91,11 +102,17 @@ def answer(questions: DataFrame, hop: Hop, reply: Reply | None = None) -> DataFr
         return _replies(asked, onward.read(keys, answers), places)
 
     if onward.remaining == 1:
-        return questions.groupBy("bucket").applyInArrow(add_up, MESSAGES)
+        return spread(questions, "bucket", hop.buckets).applyInArrow(add_up, MESSAGES)
     relay = F.expr(f"bucket * {onward.remaining} + pmod(xxhash64(asker), {onward.remaining})")
-    relays = materialize(questions.withColumn("relay", relay)).groupBy("relay")
+    # Both uses of the relays read the files of one shuffle, so the questions are written once.
+    relays = spread(questions.withColumn("relay", relay), "relay", hop.buckets)
     answers = answer(relays.applyInArrow(ask_onward, MESSAGES), onward, reply)
-    return relays.cogroup(answers.groupBy("asker")).applyInArrow(pass_back, MESSAGES)
+    return relays.cogroup(spread(answers, "asker", hop.buckets)).applyInArrow(pass_back, MESSAGES)
+
+
+def joined(answers: pa.Table) -> np.ndarray:
+    """All that the buckets have answered one asker, in the order of the buckets."""
+    return np.hstack([unpack(part.as_py()) for part in answers.sort_by("bucket")["numbers"]])
 
 
 def spread(rows: DataFrame, key: str, loads: int) -> GroupedData:

@@ -1,10 +1,10 @@
-"""Cross-entropy scores against refitting both models without each document."""
+"""Cross-entropy scores against refitting both models without each distinct text."""
 
 from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,12 +37,15 @@ def mean_loss(tokens, corpus, order, n_ids, weight):
 
 
 def refitted_scores(rows, order, min_count, smoothing):
-    in_target = [doc_id is not None and doc_id % 3 == 0 for doc_id, _ in rows]
-    words = [(text or "").split() for _, text in rows]
+    ids = defaultdict(list)
+    for doc_id, text in rows:
+        ids[text or ""].append(doc_id)
+    in_target = [any(k is not None and k % 3 == 0 for k in own) for own in ids.values()]
+    words = [text.split() for text in ids]
     uses = Counter(word for doc, chosen in zip(words, in_target) if chosen for word in doc)
     known = {word for word in uses if uses[word] >= min_count}
     docs = [[*(word if word in known else UNKNOWN for word in doc), EDGE] for doc in words]
-    for k, doc in enumerate(docs):
+    for k, (doc, own_ids) in enumerate(zip(docs, ids.values())):
         background = docs[:k] + docs[k + 1 :]
         target = [other for j, other in enumerate(docs) if in_target[j] and j != k]
         scale = sum(map(len, target)) / sum(map(len, background))
@@ -50,14 +53,15 @@ def refitted_scores(rows, order, min_count, smoothing):
             mean_loss(doc, corpus, order, len(known) + 2, share / smoothing)
             for corpus, share in ((target, 1), (background, scale))
         ]
-        yield rows[k][0], in_target[k], len(doc), doc.count(UNKNOWN), *bits, bits[1] - bits[0]
+        for doc_id in own_ids:
+            yield doc_id, in_target[k], len(doc), doc.count(UNKNOWN), *bits, bits[1] - bits[0]
 
 
 @pytest.mark.parametrize(
     ("order", "fan_out", "min_count"),
     [(1, 1024, 10), (2, 1024, 10), (2, 4, 10), (3, 3, 10), (2, 1024, 2), (16, 1024, 2)],
 )
-def test_scores_equal_refitting_without_each_document(
+def test_scores_equal_refitting_without_each_text(
     spark, docs_of, monkeypatch, order, fan_out, min_count
 ):
     monkeypatch.setattr(totals, "FAN_OUT", fan_out)
@@ -66,6 +70,7 @@ def test_scores_equal_refitting_without_each_document(
     weights = [1 / rank for rank in range(1, len(words) + 1)]
     rows = [(k, " ".join(rng.choices(words, weights, k=rng.randrange(40)))) for k in range(45)]
     rows += [(48, None), (49, ""), (None, "the the the"), rows[3], rows[3]]
+    rows += [(50, rows[6][1]), (51, rows[7][1]), (52, rows[8][1])]
     options = {"order": order, "min_count": min_count, "smoothing": 5.0}
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         docs, in_target = docs_of(rows), F.col("doc_id") % 3 == 0
@@ -80,6 +85,17 @@ def test_unseen_texts_of_the_targets_language_score_highest(docs_of):
     assert_same_rows(best.select("doc_id"), [row[:1] for row in rows if row[2] == "bb"])
 
 
+def test_adding_copies_changes_no_score(docs_of, either_scale):
+    rows, in_target = clean_rows(60), F.expr("doc_id < 30")
+    copies = [(1000 + k, *rows[k % 3 * 20][1:]) for k in range(150)]
+    before, after = (
+        cross_entropy_difference(docs_of(own), in_target).orderBy("doc_id").collect()
+        for own in (rows, rows + copies)
+    )
+    assert_same_rows(after[:60], before)
+    assert [row[1:] for row in after[60:]] == [after[k % 3 * 20][1:] for k in range(150)]
+
+
 def test_odd_texts_are_scored_and_an_empty_target_prefers_nothing(docs_of):
     found = cross_entropy_difference(docs_of(odd_rows()), F.lit(False)).collect()
     assert len(found) == len(odd_rows()) and {row.score for row in found} == {0}
@@ -87,7 +103,8 @@ def test_odd_texts_are_scored_and_an_empty_target_prefers_nothing(docs_of):
 
 
 def test_a_very_long_word_is_known_like_any_other(docs_of):
-    rows = [(1, "a" * 256), (2, "a" * 257)] * 3 + [(3, "a" * 258)]
+    rows = [(k, "a" * (255 + k) + end) for k in (1, 2) for end in ("", " ", "\n")]
+    rows += [(3, "a" * 258)]
     found = cross_entropy_difference(docs_of(rows), F.lit(True))
     expected = [(1, 2, 0), (2, 2, 0)] * 3 + [(3, 2, 1)]
     assert_same_rows(found.select("doc_id", "n_tokens", "n_unknown"), expected)
@@ -95,7 +112,8 @@ def test_a_very_long_word_is_known_like_any_other(docs_of):
 
 def test_every_repeated_word_of_a_large_target_is_known(docs_of):
     texts = [" ".join(f"w{k:05}" for k in range(first, 70_000, 7)) for first in range(7)]
-    rows = [*enumerate(texts * 2), (100, "w69992 w69999"), (101, "never seen")]
+    rows = [*enumerate(text + end for text in texts for end in ("", " "))]
+    rows += [(100, "w69992 w69999"), (101, "never seen")]
     found = cross_entropy_difference(docs_of(rows), F.col("doc_id") < 100)
     *target, typical, foreign = found.orderBy("doc_id").collect()
     assert [row.n_unknown for row in (*target, typical, foreign)] == [0] * 15 + [2]
