@@ -10,6 +10,11 @@ MICROS_PER_HOUR = 3_600_000_000
 LAST_SECOND_OF_9999 = 253_402_300_799
 
 
+def known_time(name: str) -> Column:
+    """A column of epoch seconds; null outside the years 1970 to 9999."""
+    return F.when(F.col(name).between(0, LAST_SECOND_OF_9999), F.col(name))
+
+
 def date_of_seconds(name: str) -> Column:
     """UTC date of a column of epoch seconds; null outside the years 1970 to 9999."""
     seconds = F.col(name)
@@ -26,3 +31,9 @@ def date_of_timestamp(name: str) -> Column:
     """UTC date of a timestamp column."""
     days = period_number(F.unix_micros(name), 24 * MICROS_PER_HOUR)
     return F.date_from_unix_date(days.cast("int"))
+
+
+def rating_day() -> Column:
+    """The UTC date on which an event's rating was given, or was logged if that is not known."""
+    day = F.coalesce(date_of_seconds("rated_at"), date_of_timestamp("logged_at"))
+    return day.alias("rating_day")

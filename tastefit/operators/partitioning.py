@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastefit.session import rows_per_task, shuffle_partitions
@@ -48,6 +48,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
+    @property
+    def is_hot(self) -> Column:
+        hashes = ", ".join(f"{key}L" for key in self.pieces)
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})") if self else F.lit(False)
+
     def dealt_out(self, rows: DataFrame) -> DataFrame:
         """Add ``SALT``, dealing the rows of a hot key in turn over its pieces.
 
@@ -94,12 +99,18 @@ def cluster_by(rows: DataFrame, key: str, probe: DataFrame | None = None) -> Dat
 
 
 def number_copies(rows: DataFrame) -> DataFrame:
-    """Add ``copy``, which counts from 1 within each group of identical rows.
+    """Add ``copy``, which counts from 1 within each group of identical rows."""
+    groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    return repeat_rows(materialize(groups), "_copies")
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Repeat each row as often as its positive column ``times`` says, which ``copy`` replaces.
 
-    Groups are counted and expanded again, a large one in chunks on separate tasks.
+    Very many copies are made in chunks on separate tasks. ``rows`` should be a stored table.
     """
-    chunk = rows_per_task(rows.sparkSession)
-    groups = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+    chunk, kept = rows_per_task(rows.sparkSession), rows.drop(times).columns
+    groups = rows.withColumnRenamed(times, "_copies")
     small = groups.where(f"_copies <= {chunk}").selectExpr("*", "1L AS _first")
     large = (
         groups.where(f"_copies > {chunk}")
@@ -107,7 +118,7 @@ def number_copies(rows: DataFrame) -> DataFrame:
         .repartition(shuffle_partitions(rows.sparkSession))
     )
     return small.unionByName(large).selectExpr(
-        *rows.columns, f"explode(sequence(_first, least(_first + {chunk - 1}, _copies))) AS copy"
+        *kept, f"explode(sequence(_first, least(_first + {chunk - 1}, _copies))) AS copy"
     )
 
 

@@ -63,7 +63,7 @@ def running_totals(rows: DataFrame, order: Order, **amounts: Column) -> DataFram
     range per shuffle partition, each range is summed on its own, and the totals of the earlier
     ranges are added. Rows that tie in ``order`` may fall into different ranges.
     """
-    ranges = _sorted_ranges(rows, order)
+    ranges = sorted_ranges(rows, order)
     offsets, so_far = [], [0] * len(amounts)
     totals = ranges.groupBy("_range").agg(*map(F.sum, amounts.values()))
     for number, *sums in sorted(totals.collect()):
@@ -84,7 +84,7 @@ def running_totals_by(rows: DataFrame, key: str, order: Order, *amounts: str) ->
     Unlike a window over ``key``, this spreads a hot key over several sorted ranges. Each range
     passes on only the totals of its last key. ``rows`` is read twice and should be a stored table.
     """
-    ranges = _sorted_ranges(rows, [key, *order])
+    ranges = sorted_ranges(rows, [key, *order])
     per_key = ranges.groupBy("_range", key).agg(F.array(*map(F.sum, amounts)).alias("sums"))
     last_keys = per_key.groupBy("_range").agg(F.max(F.struct(key, "sums")))
     carried, open_key, so_far = [], None, [0] * len(amounts)
@@ -111,7 +111,7 @@ def with_position(rows: DataFrame, order: Order) -> DataFrame:
     return numbered.withColumn("position", F.col("position") - 1)
 
 
-def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
+def sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """The rows with the number of their ``_range``, stored because the cuts are drawn at random."""
     return materialize(
         rows.withColumn("_source", F.spark_partition_id())

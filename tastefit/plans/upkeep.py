@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastefit.functions.dates import known_time
 from tastefit.models.effects import EffectsModel, MovieSums, fit_and_store, movie_totals
 from tastefit.operators.cleaning import PAIR, RATING_COLUMNS, usable, usable_events
 from tastefit.operators.joins import fits_broadcast
+from tastefit.operators.timelines import with_neighbours
 from tastefit.sources import text
 from tastefit.sources.increments import IncrementalTables, summed_by
 from tastefit.sources.scratch import materialize
@@ -16,8 +18,22 @@ from tastefit.sources.snapshots import latest, publish
 # After this many refreshes of a model, their events are gathered in one snapshot.
 MOST_EVENT_PARTS = 64
 
+# From a pair's oldest version to its current one, with nulls first.
+VERSION_ORDER = ("rated_at", "event_id", "rating")
 
-def _latest_per_pair(versions: DataFrame) -> DataFrame:
+
+def stored_versions(ratings: DataFrame) -> DataFrame:
+    """The usable ratings of the history as versions of their pairs."""
+    origin = "bigint(NULL) AS event_id", "true AS in_history"
+    return usable(ratings).selectExpr(*RATING_COLUMNS, *origin)
+
+
+def event_versions(events: DataFrame) -> DataFrame:
+    """The usable events of the feed as versions of their pairs."""
+    return usable(events).selectExpr(*RATING_COLUMNS, "event_id", "false AS in_history")
+
+
+def latest_per_pair(versions: DataFrame) -> DataFrame:
     """Keep the winner of each pair.
 
     Structs order nulls first. That makes a missing time the oldest, and lets any event beat a
@@ -26,28 +42,44 @@ def _latest_per_pair(versions: DataFrame) -> DataFrame:
     return (
         versions.groupBy(*PAIR)
         .agg(
-            F.max(F.struct("rated_at", "event_id", "rating")).alias("winner"),
+            F.max(F.struct(*VERSION_ORDER)).alias("winner"),
             F.max("in_history").alias("in_history"),
         )
         .select(*PAIR, "winner.event_id", "winner.rating", "winner.rated_at", "in_history")
     )
 
 
+def version_history(ratings: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every distinct version of each pair, numbered, with the one before it and its own end.
+
+    ``gap_seconds`` is null unless both times lie in the years 1970 to 9999. The version that
+    ``is_current`` is the one that :func:`latest_per_pair` keeps.
+    """
+    versions = stored_versions(ratings).union(event_versions(feed)).drop("in_history")
+    return with_neighbours(versions, PAIR, VERSION_ORDER, distinct=True).select(
+        *PAIR,
+        F.col("position").alias("version_no"),
+        *("event_id", "rating", "rated_at"),
+        F.col("previous.rating").alias("previous_rating"),
+        (known_time("rated_at") - known_time("previous.rated_at")).alias("gap_seconds"),
+        F.col("following.rated_at").alias("replaced_at"),
+        F.isnull("following").alias("is_current"),
+    )
+
+
 class CurrentRatings:
     """A stored table of each user's latest rating of each movie."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.store = IncrementalTables(spark, folder, {"ratings": _latest_per_pair})
+        self.store = IncrementalTables(spark, folder, {"ratings": latest_per_pair})
 
     @staticmethod
     def changes(events: DataFrame) -> dict[str, DataFrame]:
         """Feed events as an increment of the store. Redelivered ones lose to themselves."""
-        versions = usable(events).selectExpr(*RATING_COLUMNS, "event_id", "false AS in_history")
-        return {"ratings": versions}
+        return {"ratings": event_versions(events)}
 
     def load_history(self, ratings: DataFrame) -> None:
-        rows = usable(ratings).selectExpr("*", "bigint(NULL) AS event_id", "true AS in_history")
-        self.store.add({"ratings": rows})
+        self.store.add({"ratings": stored_versions(ratings)})
 
     def merge(self, events: DataFrame) -> None:
         """Merge feed events, writing only as much as they hold."""
@@ -67,10 +99,10 @@ class CurrentRatings:
         if recent is None:
             return base
         if not fits_broadcast(base.sparkSession, recent.count(), len(PAIR)):
-            return _latest_per_pair(base.unionByName(recent))
+            return latest_per_pair(base.unionByName(recent))
         touched = F.broadcast(recent.select(*PAIR))
         contested = base.join(touched, list(PAIR), "left_semi").unionByName(recent)
-        return base.join(touched, list(PAIR), "left_anti").unionByName(_latest_per_pair(contested))
+        return base.join(touched, list(PAIR), "left_anti").unionByName(latest_per_pair(contested))
 
 
 def store_catalogue(movies: DataFrame, folder: str) -> None:

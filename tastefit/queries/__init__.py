@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tastefit.queries import (
+    chronology,
     effects,
     evaluation,
     exploration,
@@ -25,7 +26,17 @@ from tastefit.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (exploration, splits, effects, tuning, evaluation, recommendations, upkeep, live)
+TOPICS = (
+    exploration,
+    chronology,
+    splits,
+    effects,
+    tuning,
+    evaluation,
+    recommendations,
+    upkeep,
+    live,
+)
 
 
 def by_name() -> dict[str, Query]:

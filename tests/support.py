@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import time
+from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -24,6 +25,8 @@ SCALED_OUT = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -131,6 +134,13 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_partition(rows):
+    """The most rows that one task produces while small partitions are not merged."""
+    with settings(rows.sparkSession, UNCOALESCED):
+        tasks = rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    return max(Counter(tasks.to_pylist()).values())
+
+
 def write_lines(path, lines):
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")

@@ -20,9 +20,7 @@ from tastefit.operators.ranking import (
 )
 from tastefit.session import BROADCAST_BYTES, ROWS_PER_TASK
 from tastefit.sources.tables import local_table
-from tests.support import SCALED_OUT, assert_same_rows, plan_of, rows_of, settings
-
-UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from tests.support import SCALED_OUT, UNCOALESCED, assert_same_rows, plan_of, rows_of, settings
 
 
 def largest_partition(rows):
