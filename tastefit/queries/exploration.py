@@ -6,7 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastefit.operators import activity, components, core, matrix_views, profiling, sketches
+from tastefit.operators import activity, components, core, cube, matrix_views, profiling, sketches
 from tastefit.operators.cleaning import audit_ratings
 from tastefit.operators.joins import lookup
 from tastefit.plans.reports import exploration_tables
@@ -177,3 +177,8 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_most_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies with at least 0.5% of all ratings, found without counting every movie."""
     return sketches.frequent_movies(inputs.ratings(spark, data_dir))
+
+
+def rating_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, audience and mean by genres, year and user activity, with every subtotal."""
+    return cube.rating_cube(inputs.ratings(spark, data_dir), inputs.movies(spark, data_dir))

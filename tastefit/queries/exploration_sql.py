@@ -1,6 +1,6 @@
 """The results of :mod:`tastefit.queries.exploration` in DuckDB SQL."""
 
-from tastefit.queries.inputs_sql import RATING_COLUMNS, SETS, USABLE, histogram
+from tastefit.queries.inputs_sql import RATED_DAY, RATING_COLUMNS, SETS, USABLE, histogram
 
 _ENRICHED = f"""{USABLE},
 enriched AS (
@@ -138,3 +138,14 @@ cells AS (
 SELECT user_id, movie_id, title, rating, coalesce(n, 0) AS n
 FROM (SELECT DISTINCT user_id FROM cells) CROSS JOIN (SELECT DISTINCT movie_id FROM cells)
 LEFT JOIN cells USING (user_id, movie_id) LEFT JOIN movies USING (movie_id)"""
+
+RATING_CUBE = f"""
+WITH {USABLE},
+facts AS (
+    SELECT *, year({RATED_DAY})::INT AS rating_year,
+        pow(10, floor(log10(count(*) OVER (PARTITION BY user_id) + 0.5)))::BIGINT AS activity_band
+    FROM usable LEFT JOIN movies USING (movie_id))
+SELECT grouping(genres, rating_year, activity_band)::INT AS subtotal_code,
+    genres, rating_year, activity_band, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+    count(DISTINCT movie_id) AS n_movies, avg(rating) AS mean_rating
+FROM facts GROUP BY CUBE (genres, rating_year, activity_band) HAVING count(*) > 0"""
