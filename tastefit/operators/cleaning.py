@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastefit.functions.numbers import is_finite
@@ -14,9 +14,13 @@ RATING_COLUMNS = (*PAIR, "rating", "rated_at")
 RATING_SCALE = tuple(halves / 2 for halves in range(1, 11))
 
 
+def is_usable() -> Column:
+    return F.expr("user_id IS NOT NULL AND movie_id IS NOT NULL") & is_finite("rating")
+
+
 def usable(rows: DataFrame) -> DataFrame:
     """Rows with both ids and a finite rating. Repeats and off-scale values stay."""
-    return rows.where(F.expr("user_id IS NOT NULL AND movie_id IS NOT NULL") & is_finite("rating"))
+    return rows.where(is_usable())
 
 
 def usable_events(feed: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ SCHEMAS = {
         "event_id bigint, user_id bigint, movie_id bigint, rating double, rated_at bigint, "
         "logged_at timestamp"
     ),
+    "rating_lines": "line_id bigint, file_name string, raw_line string",
     "score_requests": "request_id bigint, user_id bigint, movie_id bigint, requested_at timestamp",
 }
 

@@ -87,10 +87,19 @@ def odd_requests():
     return [(k, *request) for k, request in enumerate(asked)]
 
 
+def odd_export():
+    """Most of the odd ratings as text, some of them twice, and others that were never stored."""
+    rows = odd_ratings()[200:1700] + odd_ratings()[1850:] + random_ratings(300, seed=5)
+    lines = ["::".join("" if value is None else str(value) for value in row) for row in rows]
+    lines += [" 35 ::00::4::1451649600", "7::7::2.5::", "", "1,2,3,4"]
+    return [(k, f"part-{k % 3}.dat", line) for k, line in enumerate(lines)]
+
+
 def odd_tables():
     return {
         "ratings": odd_ratings(),
         "movies": odd_movies(),
+        "rating_lines": odd_export(),
         "rating_feed": odd_feed(),
         "score_requests": odd_requests(),
     }
