@@ -1,12 +1,13 @@
-"""Load the text exports into typed tables, keeping every rejected line with its reason."""
+"""Load text exports and JSON events into typed tables, keeping each bad line with its reason."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastefit.operators.cleaning import RATING_COLUMNS
 from tastefit.operators.profiling import enrich
-from tastefit.sources import text
+from tastefit.sources import json_feed, text
 from tastefit.sources.scratch import materialize
 from tastefit.sources.snapshots import Snapshot, publish
 
@@ -55,3 +56,28 @@ def loaded_ratings(ingested: Snapshot) -> DataFrame:
 def quarantined_lines(ingested: Snapshot) -> DataFrame:
     """The bad rating lines, each with its problem."""
     return ingested["rating_lines"].where("status = 'quarantined'").select("raw_line", "problem")
+
+
+def ingest_event_files(spark: SparkSession, path: str, folder: str) -> Snapshot:
+    """Store every line of the feed's JSON files in ``event_lines``, loaded or quarantined.
+
+    A rerun supersedes the earlier load and never adds to it.
+    """
+    lines = json_feed.parse_event_lines(text.read_lines(spark, path))
+    return publish(folder, {"event_lines": text.with_status(lines)}, partitioned_by="status")
+
+
+def loaded_events(ingested: Snapshot) -> DataFrame:
+    """The complete records, in the columns of the rating feed."""
+    return ingested["event_lines"].where("status = 'loaded'").select(*json_feed.FIELDS)
+
+
+def quarantined_events(ingested: Snapshot) -> DataFrame:
+    """The corrupt and incomplete records, each with its text and problem."""
+    return ingested["event_lines"].where("status = 'quarantined'").select("raw_line", "problem")
+
+
+def undeclared_fields(ingested: Snapshot) -> DataFrame:
+    """Each ``field`` that producers send beyond the declared ones, and in how many lines."""
+    fields = ingested["event_lines"].select(F.explode("undeclared").alias("field"))
+    return fields.groupBy("field").agg(F.count("*").alias("n_lines"))
