@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tastefit.functions.numbers import double
 from tastefit.operators.joins import fits_broadcast, lookup, lookup_by_popularity
 from tastefit.sources.scratch import materialize
-from tastefit.sources.snapshots import Snapshot, latest, publish
+from tastefit.sources.snapshots import Draft, Snapshot, latest
 
 # The shrinkage used wherever none has been tuned.
 DEFAULT_LAMBDA = 3.0
@@ -145,6 +145,15 @@ class EffectsModel:
         with_movie = MovieSums(self.mu, n_rows, totals).attach(batch, "n_i", "b_i", lam=self.lam)
         return _with_predictions(lookup(with_movie, users, "user_id", rows=n_rows))
 
+    def predict_stream(self, stream: DataFrame) -> DataFrame:
+        """As :meth:`predict`, for a streaming DataFrame, which cannot be sampled for hot keys."""
+        sides = (self.users, "user_id", self.n_users), (self.movies, "movie_id", self.sums.n_movies)
+        for table, key, n_rows in sides:
+            small = fits_broadcast(stream.sparkSession, n_rows, len(self.users.columns))
+            effects = table.drop("total").hint("broadcast" if small else "merge")
+            stream = stream.join(effects, key, "left")
+        return _with_predictions(stream.withColumn("mu", double(self.mu)))
+
     def entities(self) -> DataFrame:
         """Both effect tables as one: ``(kind, entity_id, n, effect)``."""
         movies = self.movies.selectExpr("'movie'", "movie_id", "n_i", "b_i")
@@ -155,9 +164,17 @@ class EffectsModel:
         self, folder: str, facts: Mapping | None = None, **extra_tables: DataFrame
     ) -> Snapshot:
         """Store the model as one snapshot, so that no reader sees parts of two models."""
+        draft = Draft(self.users.sparkSession, folder)
+        self.add_to(draft, facts, **extra_tables)
+        return draft.commit()
+
+    def add_to(
+        self, draft: Draft, facts: Mapping | None = None, **extra_tables: DataFrame
+    ) -> Snapshot:
+        """Write the model into a snapshot that is to hold more."""
         tables = {"movies": self.movies, "users": self.users, **extra_tables}
         own = {"mu": self.mu, "lam": self.lam, "n_movies": self.sums.n_movies}
-        return publish(folder, tables, **own, **(facts or {}))
+        return draft.add(tables, **own, **(facts or {}))
 
     @classmethod
     def stored_in(cls, snapshot: Snapshot) -> EffectsModel:

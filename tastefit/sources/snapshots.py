@@ -64,11 +64,46 @@ class Snapshot:
         return table in self.schemas
 
 
+class Draft:
+    """The next snapshot of a folder, whose later tables may be computed from its earlier ones."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        number = _last_number(spark, folder) + 1
+        self._written = Snapshot(spark, folder, number, f"v{number}-{uuid.uuid4().hex[:8]}", {}, {})
+
+    def add(
+        self, tables: Mapping[str, DataFrame], partitioned_by: str | None = None, **facts: Any
+    ) -> Snapshot:
+        """Write more ``tables`` and ``facts``; return all so far, which no reader can see yet."""
+        snapshot = self._written
+        if partitioned_by:
+            prefer(snapshot.spark, UNSORTED_WRITES)
+
+        def write(table: str, rows: DataFrame) -> None:
+            partitions = [name for name in rows.columns if name == partitioned_by]
+            rows.write.parquet(f"{snapshot.path}/{table}", partitionBy=partitions)
+
+        concurrently(*(partial(write, table, rows) for table, rows in tables.items()))
+        snapshot.schemas.update({table: rows.schema.jsonValue() for table, rows in tables.items()})
+        snapshot.facts.update(facts)
+        return snapshot
+
+    def commit(self) -> Snapshot:
+        """Make all that was added the folder's current snapshot, in one step."""
+        snapshot = self._written
+        record = {"name": snapshot.name, "schemas": snapshot.schemas, "facts": snapshot.facts}
+        _commit(snapshot.spark, snapshot.folder, snapshot.number).write_text(json.dumps(record))
+        return snapshot
+
+
 def find_latest(spark: SparkSession, folder: str) -> Snapshot | None:
     """The newest complete snapshot in ``folder``, if there is one."""
     number = _last_number(spark, folder)
-    if not number:
-        return None
+    return numbered(spark, folder, number) if number else None
+
+
+def numbered(spark: SparkSession, folder: str, number: int) -> Snapshot:
+    """The complete snapshot that has this number in ``folder``."""
     return Snapshot(spark, folder, number, **json.loads(_commit(spark, folder, number).read_text()))
 
 
@@ -87,24 +122,9 @@ def publish(
 
     Tables that have the column ``partitioned_by`` get a subfolder for each of its values.
     """
-    spark = next(iter(tables.values())).sparkSession
-    number = _last_number(spark, folder) + 1
-    record = {
-        "name": f"v{number}-{uuid.uuid4().hex[:8]}",
-        "schemas": {table: rows.schema.jsonValue() for table, rows in tables.items()},
-        "facts": facts,
-    }
-    snapshot = Snapshot(spark, folder, number, **record)
-    if partitioned_by:
-        prefer(spark, UNSORTED_WRITES)
-
-    def write(table: str, rows: DataFrame) -> None:
-        partitions = [name for name in rows.columns if name == partitioned_by]
-        rows.write.parquet(f"{snapshot.path}/{table}", partitionBy=partitions)
-
-    concurrently(*(partial(write, table, rows) for table, rows in tables.items()))
-    _commit(spark, folder, number).write_text(json.dumps(record))
-    return snapshot
+    draft = Draft(next(iter(tables.values())).sparkSession, folder)
+    draft.add(tables, partitioned_by, **facts)
+    return draft.commit()
 
 
 def superseded(spark: SparkSession, folder: str) -> list[str]:
