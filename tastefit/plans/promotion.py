@@ -1,7 +1,8 @@
 """Retune the model with newly arrived ratings, and serve it only if it does better on the latest.
 
 The model folder always holds the model in service. Its subfolders ``challenger`` and ``decisions``
-keep every challenger and every comparison.
+keep every challenger and every comparison. A decision is recorded under its inputs before it is
+carried out, so a run that is repeated, or resumed after a stop, only completes it.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from tastefit.models.tuning import LAMBDA_GRID, best_lambda, error_curves
 from tastefit.operators.cleaning import PAIR, usable_events
 from tastefit.operators.holdout import as_trial
 from tastefit.operators.joins import lookup
+from tastefit.operators.multisets import checksum
 from tastefit.operators.partitioning import cluster_by
 from tastefit.session import concurrently
 from tastefit.sources.scratch import materialize
-from tastefit.sources.snapshots import find_latest, publish
+from tastefit.sources.snapshots import Snapshot, find_latest, latest, numbered, publish
 from tastefit.sources.tables import local_table
 
 DECISION = "model string, lam double, n_fit bigint, n_gate bigint, rmse double, serving boolean"
@@ -43,12 +45,46 @@ def challenge_serving_model(
     logged before the UTC day ``gate_from``, at the shrinkage that best predicts those from
     ``tuning_from`` on out of all earlier rows. It takes over only if its error on the remaining
     events is lower. Unseen users and movies count with an effect of 0 throughout.
+
+    The same rows, dates and grid as last time give the same decision without any new fit.
     """
     if tuning_from > gate_from:
         raise ValueError("tuning cannot start after the gate")
     spark, history = history.sparkSession, history.select(*FITTED)
-    day = date_of_timestamp("logged_at")
     events = materialize(usable_events(feed))
+    trial = {
+        "rows": concurrently(lambda: checksum(history), lambda: checksum(events)),
+        "days": [tuning_from.isoformat(), gate_from.isoformat()],
+        "lambdas": sorted(map(float, lambdas)),
+    }
+    if decided := find_latest(spark, f"{folder}/decisions"):
+        _carry_out(decided, folder)
+    if not decided or decided.facts.get("trial") != trial:
+        rows, switch = _compare(history, events, folder, tuning_from, gate_from, lambdas)
+        models = local_table(spark, rows, DECISION)
+        decided = publish(f"{folder}/decisions", {"models": models}, trial=trial, switch=switch)
+        _carry_out(decided, folder)
+    return decided["models"]
+
+
+def _carry_out(decided: Snapshot, folder: str) -> None:
+    """Put a winning challenger into service, if the model that it beat is still serving."""
+    switch = decided.facts.get("switch")
+    if switch and latest(decided.spark, folder).number == switch["from"]:
+        winner = numbered(decided.spark, f"{folder}/challenger", switch["to"])
+        EffectsModel.stored_in(winner).save(folder, events=winner["events"])
+
+
+def _compare(
+    history: DataFrame,
+    events: DataFrame,
+    folder: str,
+    tuning_from: date,
+    gate_from: date,
+    lambdas: Sequence[float],
+) -> tuple[list[tuple], dict[str, int] | None]:
+    """The rows of the decision and, if the challenger wins, the numbers of both stored models."""
+    spark, day = history.sparkSession, date_of_timestamp("logged_at")
     learned, gate = events.where(day < gate_from), events.where(day >= gate_from)
     applied = learned.select("event_id", *FITTED)
 
@@ -67,10 +103,8 @@ def challenge_serving_model(
     errors = [round(record[-1], TIE_DECIMALS) for record in (old, new) if record[-1] is not None]
     wins = len(errors) == 2 and errors[1] < errors[0]
     rows = [("incumbent", *old, not wins), ("challenger", *new, wins)]
-    decided = publish(f"{folder}/decisions", {"models": local_table(spark, rows, DECISION)})
-    if wins:
-        challenger.save(folder, events=applied)
-    return decided["models"]
+    beaten, winner = (latest(spark, path).number for path in (folder, f"{folder}/challenger"))
+    return rows, {"from": beaten, "to": winner} if wins else None
 
 
 def _best_shrinkage(fitting: DataFrame, held: DataFrame, lambdas: Sequence[float]) -> float:

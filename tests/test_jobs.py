@@ -97,10 +97,15 @@ def test_the_serving_model_is_replaced_only_by_a_better_one(spark, tmp_path, lat
     with stopped_at_commit("/decisions/"):
         challenge_serving_model(history, feed, folder, *map(date.fromisoformat, days))
     assert latest(spark, folder).number == 1
+    with stopped_at_commit("/decisions/", committed=True):
+        challenge_serving_model(history, feed, folder, *map(date.fromisoformat, days))
+    assert latest(spark, folder).number == 1
 
     options = ["--tuning-from", days[0], "--gate-from", days[1]]
     main(["retrain", "--data", data, "--model", folder, *options])
-    decision = latest(spark, f"{folder}/decisions")["models"]
+    decision = challenge_serving_model(history, feed, folder, *map(date.fromisoformat, days))
+    assert latest(spark, f"{folder}/decisions").number == 1
+    assert latest(spark, folder).number == 1 + (winner == "challenger")
     assert_same_rows(decision, run_sql(data, upkeep_sql.promotion(*days)))
     [serving] = decision.where("serving").collect()
     model = EffectsModel.load(spark, folder)
