@@ -19,7 +19,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_model(spark: SparkSession, data_dir: str, job: StreamingJob) -> EffectsModel:
-    return fit_and_store(inputs.ratings(spark, data_dir), f"{job.folder}/model")
+    return job.fixed_model(lambda folder: fit_and_store(inputs.ratings(spark, data_dir), folder))
 
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -26,6 +26,21 @@ def summed_by(*keys: str) -> Combiner:
     return combine
 
 
+def appended(rows: DataFrame) -> DataFrame:
+    """The combiner of a table whose rows are only ever added to."""
+    return rows
+
+
+@dataclass(frozen=True)
+class Replacement:
+    """Rows that take the place of all that a table held, which is how a table forgets."""
+
+    rows: DataFrame
+
+
+Increment = Mapping[str, DataFrame | Replacement]
+
+
 @dataclass(frozen=True)
 class IncrementalTables:
     """Tables that are the combination of the increments added to them.
@@ -52,48 +67,61 @@ class IncrementalTables:
     def read(self) -> dict[str, DataFrame]:
         """All tables as of one moment."""
         head = latest(self.spark, self.folder)
-        parts = _parts(head)
-        tables = {table: head.read(table, parts) for table in self.combiners}
-        return tables if len(parts) == 1 else self._combined(tables)
+        tables = {table: head.read(table, _live_parts(head, table)) for table in self.combiners}
+        return tables if len(head.parts) == 1 else self._combined(tables)
 
     def increments(self, table: str) -> DataFrame:
         """The uncombined rows of all parts of a table."""
         head = latest(self.spark, self.folder)
-        return head.read(table, head.parts)
+        return head.read(table, _live_parts(head, table))
 
     def layers(self, table: str) -> tuple[DataFrame, DataFrame | None]:
         """A table's oldest part, and the uncombined rows of all later ones if there are any."""
         head = latest(self.spark, self.folder)
-        oldest, *later = _parts(head)
+        oldest, *later = _live_parts(head, table)
         return head.read(table, [oldest]), head.read(table, later) if later else None
 
-    def add(self, tables: Mapping[str, DataFrame], batch: int = NO_BATCH) -> None:
+    def add(self, increment: Increment, batch: int = NO_BATCH) -> None:
         """Merge new rows into every table at once, recording the stream batch they came from."""
         head = find_latest(self.spark, self.folder)
-        parts = _parts(head) if head else {}
+        parts, tables, live = _parts(head) if head else {}, {}, {}
+        for table, rows in increment.items():
+            replaces = isinstance(rows, Replacement)
+            tables[table] = rows.rows if replaces else rows
+            live[table] = _live_parts(head, table) if head and not replaces else []
         generation = 0
         while len(peers := [p for p in parts if parts[p] == generation]) >= FOLD_AFTER - 1:
-            tables = {t: rows.unionByName(head.read(t, peers)) for t, rows in tables.items()}
+            for table, rows in tables.items():
+                if folded := [part for part in peers if part in live[table]]:
+                    tables[table] = rows.unionByName(head.read(table, folded))
             parts = {p: parts[p] for p in parts if p not in peers}
             generation += 1
-        batch = max(batch, head.facts["batch"]) if head else batch
-        # The first increment is usually the whole history; only compact() rewrites it.
-        self._publish(self._combined(tables), parts, generation if head else None, batch)
+        self._publish(
+            self._combined(tables),
+            builds_on=parts,
+            replaced={table: [p for p in parts if p not in live[table]] for table in tables},
+            # The first increment is usually the whole history; only compact() rewrites it.
+            generation=generation if head else None,
+            batch=max(batch, head.facts["batch"]) if head else batch,
+        )
 
     def compact(self) -> Snapshot:
         """Rewrite everything as one snapshot, which any Parquet reader can use on its own."""
-        return self._publish(self.read(), {}, None, self.last_batch())
+        return self._publish(self.read(), builds_on={}, generation=None, batch=self.last_batch())
 
     def _combined(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         return {table: combine(tables[table]) for table, combine in self.combiners.items()}
 
-    def _publish(
-        self, tables: Mapping[str, DataFrame], parts: dict, generation: int | None, batch: int
-    ) -> Snapshot:
-        facts = {"builds_on": parts, "generation": generation, "batch": batch}
+    def _publish(self, tables: Mapping[str, DataFrame], **facts: object) -> Snapshot:
         return publish(self.folder, tables, self.partitioned_by, **facts)
 
 
 def _parts(head: Snapshot) -> dict[str, int | None]:
     """The generation of every snapshot that is part of the current tables, oldest first."""
     return {**head.facts["builds_on"], head.name: head.facts["generation"]}
+
+
+def _live_parts(head: Snapshot, table: str) -> list[str]:
+    """The parts that still hold rows of a table, oldest first."""
+    replaced = head.facts.get("replaced", {}).get(table, ())
+    return [part for part in head.parts if part not in replaced]

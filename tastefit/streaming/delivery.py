@@ -1,7 +1,7 @@
 """Exactly-once handling of an at-least-once feed, shared by the streaming jobs.
 
 Every job owns a folder with its stream ``checkpoint`` and its ``tables``; starting it again on the
-same folder resumes it. No watermark is set anywhere, because no event may be dropped for lateness.
+same folder resumes it.
 """
 
 from __future__ import annotations
@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tastefit.models.effects import EffectsModel
 from tastefit.operators.cleaning import usable
 from tastefit.session import STATE_ON_DISK, prefer, ship_with_tasks
 from tastefit.sources.files import SharedPath
-from tastefit.sources.increments import NO_BATCH, Combiner, IncrementalTables
+from tastefit.sources.increments import NO_BATCH, Combiner, Increment, IncrementalTables
 from tastefit.sources.scratch import short_lived_tables
+from tastefit.sources.snapshots import find_latest
 
 ship_with_tasks(__name__)
 
@@ -26,12 +28,17 @@ STREAM_ID = "_stream_id"
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """The usable events of a stream, each once however often and however late it is delivered.
+    """The usable events of a stream, each once however often and however late it is delivered."""
+    return thinned(feed).dropDuplicates(["event_id"])
 
-    Streaming deduplication has no map-side step, so copies are first thinned where they are read.
-    Otherwise a storm of redeliveries of one event would all be shuffled to one task.
+
+def thinned(feed: DataFrame) -> DataFrame:
+    """The usable events of a stream, without the copies that are read together.
+
+    Stateful operators have no map-side step, so a storm of redeliveries of one event would
+    otherwise all be shuffled to one task.
     """
-    return usable(feed).mapInArrow(_thin_copies, feed.schema).dropDuplicates(["event_id"])
+    return usable(feed).mapInArrow(_thin_copies, feed.schema)
 
 
 def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,11 +85,15 @@ class StreamingJob:
         self.folder = folder
         self.store = IncrementalTables(spark, f"{folder}/tables", combiners, partitioned_by)
 
+    def fixed_model(self, store_in: Callable[[str], object]) -> EffectsModel:
+        """The job's own copy of its model, which ``store_in`` saves on the first start only."""
+        spark, folder = self.store.spark, f"{self.folder}/model"
+        if find_latest(spark, folder) is None:
+            store_in(folder)
+        return EffectsModel.load(spark, folder)
+
     def follow(
-        self,
-        stream: DataFrame,
-        increment: Callable[[DataFrame], Mapping[str, DataFrame]],
-        every: str | None,
+        self, stream: DataFrame, increment: Callable[[DataFrame], Increment], every: str | None
     ) -> StreamingQuery:
         """Add the ``increment`` of each micro-batch to the tables exactly once."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastefit.functions.dates import date_of_seconds, date_of_timestamp
+from tastefit.functions.dates import rating_day
 from tastefit.functions.numbers import root_mean
 from tastefit.models.effects import DEFAULT_LAMBDA, EffectsModel, MovieSums
 from tastefit.operators.cleaning import PAIR
@@ -53,8 +53,8 @@ class DailyErrors(StreamingJob):
     def start(
         self, feed: DataFrame, model: EffectsModel, every: str | None = None
     ) -> StreamingQuery:
-        day = F.coalesce(date_of_seconds("rated_at"), date_of_timestamp("logged_at"))
-        events = first_deliveries(feed).select(*PAIR, "rating", day.alias("rating_day"))
+        model = self.fixed_model(model.save)
+        events = first_deliveries(feed).select(*PAIR, "rating", rating_day())
 
         def increment(batch: DataFrame) -> dict[str, DataFrame]:
             scored = model.predict_batch(batch).selectExpr(

@@ -12,6 +12,7 @@ from tastefit.functions.dates import MICROS_PER_HOUR, period_number
 from tastefit.models.effects import EffectsModel
 from tastefit.operators.cleaning import PAIR, usable
 from tastefit.operators.joins import lookup, match_many
+from tastefit.sources.increments import appended
 from tastefit.sources.scratch import materialize
 from tastefit.streaming.delivery import StreamingJob
 
@@ -29,12 +30,13 @@ class RequestOutcomes(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, hours: int = 168) -> None:
         """``hours`` shapes the stored tables and must not change between starts."""
         self.horizon = hours * MICROS_PER_HOUR
-        combiners = {"requests": _by_period, "events": _by_period, "outcomes": lambda rows: rows}
+        combiners = {"requests": _by_period, "events": _by_period, "outcomes": appended}
         super().__init__(spark, folder, combiners, partitioned_by="period")
 
     def start(
         self, feed: DataFrame, requests: DataFrame, model: EffectsModel, every: str | None = None
     ) -> StreamingQuery:
+        model = self.fixed_model(model.save)
         asked = requests.selectExpr(*PAIR, "request_id", "unix_micros(requested_at) AS asked")
         logged = F.unix_micros("logged_at").alias("logged")
         rated = usable(feed).select(*PAIR, "event_id", "rating", logged)

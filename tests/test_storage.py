@@ -8,8 +8,14 @@ import pytest
 
 from tastefit.sources import increments
 from tastefit.sources.files import SharedPath
-from tastefit.sources.increments import IncrementalTables, summed_by
-from tastefit.sources.scratch import CHECKPOINT_DIR, discard, materialize, short_lived_tables
+from tastefit.sources.increments import IncrementalTables, Replacement, appended, summed_by
+from tastefit.sources.scratch import (
+    CHECKPOINT_DIR,
+    discard,
+    materialize,
+    materialize_parts,
+    short_lived_tables,
+)
 from tastefit.sources.snapshots import latest, publish, superseded
 from tastefit.sources.tables import local_table
 from tests.support import assert_same_rows, settings, stopped_at_commit
@@ -83,6 +89,26 @@ def test_increments_add_up_through_folding_and_compaction(spark, tmp_path, monke
     assert len(superseded(spark, str(tmp_path))) == 11
 
 
+def test_a_replaced_table_stays_forgotten_through_folding(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(increments, "FOLD_AFTER", 3)
+    store = IncrementalTables(spark, str(tmp_path), {"log": appended, "state": appended})
+    for batch, oldest in enumerate([0, 0, 2, 2, 2, 5, 6, 6]):
+        row = spark.range(batch, batch + 1, 1, 1)
+        store.add({"log": row, "state": Replacement(row) if oldest == batch else row}, batch)
+        assert_same_rows(store.read()["state"], [(k,) for k in range(oldest, batch + 1)])
+    assert_same_rows(store.compact()["state"], [(6,), (7,)])
+    assert_same_rows(store.read()["log"], spark.range(8))
+
+
+def test_the_parts_of_one_computation_are_freed_one_by_one(spark):
+    rows = spark.range(6).selectExpr("id", "-id AS negated", "int(id % 2) AS part")
+    even, odd, none = materialize_parts(rows, ["id"], ["negated"], ["id"])
+    [path, *_] = even.inputFiles()
+    discard(even)
+    assert not SharedPath(spark, path).exists() and none.isEmpty()
+    assert_same_rows(odd, [(-1,), (-3,), (-5,)])
+
+
 def test_short_lived_tables_are_freed_and_earlier_ones_stay(spark):
     lasting = materialize(spark.range(3))
     with short_lived_tables():
