@@ -13,8 +13,10 @@ from pyspark.sql import SparkSession
 from tastefit import queries
 from tastefit.models.effects import DEFAULT_LAMBDA, EffectsModel, fit_and_store
 from tastefit.plans.analysis import Settings, run_analysis, run_comparison
-from tastefit.plans.ingest import ingest_files
+from tastefit.plans.ingest import ingest_event_files, ingest_files, undeclared_fields
 from tastefit.plans.promotion import challenge_serving_model
+from tastefit.plans.reconcile import reconcile_export
+from tastefit.plans.release import publish_release
 from tastefit.plans.scoring import score_requests
 from tastefit.plans.upkeep import refresh_stored_model
 from tastefit.queries import inputs
@@ -22,7 +24,10 @@ from tastefit.session import STORED_SPLIT, build_session
 from tastefit.sources import snapshots
 from tastefit.sources.files import SharedPath
 from tastefit.sources.tables import read_table, stream_table
+from tastefit.sources.text import read_lines
 from tastefit.streaming.activity import ActiveUsers, LatestRatings, TrendingMovies
+from tastefit.streaming.closing import ClosedDays
+from tastefit.streaming.drift import MovieDrift
 from tastefit.streaming.ingest import file_report, landing_lines, load_rating_lines
 from tastefit.streaming.monitoring import DailyErrors, LiveMovieEffects
 from tastefit.streaming.outcomes import RequestOutcomes
@@ -35,11 +40,14 @@ STREAMS = {
     "movie-effects": (LiveMovieEffects, ["history"]),
     "daily-errors": (DailyErrors, ["model"]),
     "request-outcomes": (RequestOutcomes, ["requests", "model"]),
+    "closed-days": (ClosedDays, []),
+    "movie-drift": (MovieDrift, ["model"]),
 }
 
 PATHS = {
     "ratings": "file, folder or pattern of user::movie::rating::time lines",
     "catalogue": "file, folder or pattern of movie::title::genres lines",
+    "events": "file, folder or pattern of the feed's JSON lines",
     "data": "folder that holds ratings.parquet, movies.parquet and the other input tables",
     "model": "folder of a stored model",
     "out": "folder for the job's output",
@@ -62,6 +70,19 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     print(ingest_files(spark, args.ratings, args.catalogue, args.out, args.strict).path)
 
 
+def ingest_events(spark: SparkSession, args: Namespace) -> None:
+    """Load the feed's JSON lines into a typed table and quarantine the bad ones."""
+    ingested = ingest_event_files(spark, args.events, args.out)
+    print(ingested.path)
+    undeclared_fields(ingested).show(truncate=60)
+
+
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Match a text export with the stored ratings, and store the rows that each side lacks."""
+    ratings, lines = read_table(spark, args.data, "ratings"), read_lines(spark, args.ratings)
+    reconcile_export(ratings, lines, args.out)["sides"].show()
+
+
 def fit(spark: SparkSession, args: Namespace) -> None:
     """Fit the movie and user model on all stored ratings and store it."""
     fit_and_store(inputs.ratings(spark, args.data), args.model, args.lam)
@@ -79,6 +100,12 @@ def retrain(spark: SparkSession, args: Namespace) -> None:
     challenge_serving_model(history, feed, args.model, args.tuning_from, args.gate_from).show()
 
 
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Merge the feed, refit, and publish all top-ten lists with their changes as one release."""
+    history, feed = inputs.ratings(spark, args.data), inputs.feed(spark, args.data)
+    print(publish_release(history, feed, args.out, args.lam).path)
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Predict every requested user-movie pair from a stored model."""
     score_requests(read_table(spark, args.data, "score_requests"), args.model, args.out).show()
@@ -145,7 +172,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(action: Callable, *paths: str) -> ArgumentParser:
-        sub = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
+        name = action.__name__.replace("_", "-")
+        sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(action=action)
         for path in paths:
             sub.add_argument(f"--{path}", required=True, help=PATHS[path])
@@ -156,8 +184,11 @@ def _parser() -> ArgumentParser:
         _add_settings(comparing)
     for loading in (analysing, command(ingest, "ratings", "catalogue", "out")):
         loading.add_argument("--strict", action="store_true", help="fail on any bad rating line")
-    fitting = command(fit, "data", "model")
-    fitting.add_argument("--lam", type=float, default=DEFAULT_LAMBDA, help="shrinkage (default 3)")
+    command(ingest_events, "events", "out")
+    command(reconcile, "data", "ratings", "out")
+    for fitting in (command(fit, "data", "model"), command(release, "data", "out")):
+        fitting.add_argument("--lam", type=float, help="shrinkage (default 3)")
+        fitting.set_defaults(lam=DEFAULT_LAMBDA)
     command(refresh, "data", "model")
     retraining = command(retrain, "data", "model")
     for option, use in (("--tuning-from", "tune on"), ("--gate-from", "judge both models on")):

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tastefit.models.effects import fit_and_store
 from tastefit.models.replay import replay_requests
 from tastefit.plans.promotion import challenge_serving_model
+from tastefit.plans.reconcile import reconcile_export
+from tastefit.plans.release import publish_release
 from tastefit.plans.scoring import score_requests
-from tastefit.plans.upkeep import CurrentRatings, refresh_stored_model
+from tastefit.plans.upkeep import CurrentRatings, refresh_stored_model, version_history
 from tastefit.queries import inputs
 from tastefit.sources.scratch import scratch_folder
+from tastefit.sources.snapshots import publish
 from tastefit.sources.tables import read_table
 
 # The first UTC days of the events that a challenger is tuned on, and that it is judged on.
@@ -54,3 +57,25 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, out: str | None = No
     history, feed = inputs.ratings(spark, data_dir), inputs.feed(spark, data_dir)
     folder = out or scratch_folder(spark, "serving")
     return challenge_serving_model(history, feed, folder, TUNING_FROM, GATE_FROM)
+
+
+def rating_version_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store every version of each rating, with the value it replaced and when it was replaced."""
+    versions = version_history(inputs.ratings(spark, data_dir), inputs.feed(spark, data_dir))
+    return publish(out or scratch_folder(spark, "versions"), {"versions": versions})["versions"]
+
+
+def reconcile_rating_export(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
+    """Match the export's lines with the stored ratings, and store the rows that each side lacks."""
+    ratings, lines = (read_table(spark, data_dir, table) for table in ("ratings", "rating_lines"))
+    return reconcile_export(ratings, lines, out or scratch_folder(spark, "reconciled"))["pairs"]
+
+
+def publish_recommendation_release(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
+    """Release new ratings, model and top-ten lists together, and show how the lists changed."""
+    history, feed = inputs.ratings(spark, data_dir), inputs.feed(spark, data_dir)
+    return publish_release(history, feed, out or scratch_folder(spark, "releases"))["changes"]

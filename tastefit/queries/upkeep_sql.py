@@ -1,6 +1,16 @@
 """The results of :mod:`tastefit.queries.upkeep` in DuckDB SQL."""
 
-from tastefit.queries.inputs_sql import FEED, GRID, LOGGED_DAY, RATING_COLUMNS, USABLE, fit, rmse
+from tastefit.queries.inputs_sql import (
+    FEED,
+    GRID,
+    LOGGED_DAY,
+    PARSED_RATINGS,
+    RATING_COLUMNS,
+    USABLE,
+    fit,
+    rmse,
+)
+from tastefit.queries.recommendations_sql import RECOMMEND_UNRATED_MOVIES
 
 UPSERT_RATING_FEED = f"""
 WITH {USABLE}, {FEED}
@@ -86,3 +96,45 @@ FROM models"""
 
 
 RETRAIN_AND_PROMOTE = promotion("2025-02-12", "2025-02-19")
+
+RATING_VERSION_HISTORY = f"""
+WITH {USABLE}, {FEED},
+versions AS (
+    SELECT *, CASE WHEN rated_at BETWEEN 0 AND 253402300799 THEN rated_at END AS known_at
+    FROM (SELECT DISTINCT * FROM usable UNION ALL BY NAME SELECT * FROM feed))
+SELECT user_id, movie_id, row_number() OVER pair AS version_no, event_id, rating, rated_at,
+    lag(rating) OVER pair AS previous_rating, known_at - lag(known_at) OVER pair AS gap_seconds,
+    lead(rated_at) OVER pair AS replaced_at, lead(rating) OVER pair IS NULL AS is_current
+FROM versions
+WINDOW pair AS (
+    PARTITION BY user_id, movie_id ORDER BY rated_at NULLS FIRST, event_id NULLS FIRST, rating)"""
+
+RECONCILE_RATING_EXPORT = f"""
+WITH {USABLE}, {PARSED_RATINGS},
+exported AS (SELECT {RATING_COLUMNS} FROM parsed_ratings WHERE problem IS NULL),
+sides AS (
+    SELECT *, 'stored' AS side FROM usable UNION ALL SELECT *, 'exported' FROM exported
+    UNION ALL SELECT *, 'both' FROM (FROM usable INTERSECT ALL FROM exported))
+SELECT user_id, movie_id, count(*) FILTER (side = 'stored') AS n_stored,
+    count(*) FILTER (side = 'exported') AS n_exported, count(*) FILTER (side = 'both') AS n_matched,
+    CASE WHEN n_exported = 0 THEN 'only_stored' WHEN n_stored = 0 THEN 'only_exported'
+        WHEN n_stored = n_matched AND n_exported = n_matched THEN 'equal'
+        ELSE 'different' END AS status
+FROM sides GROUP BY user_id, movie_id"""
+
+
+def _released_lists(with_feed: bool) -> str:
+    """A whole statement: the top-ten lists on the current ratings, with or without the feed."""
+    return f"""
+WITH rating_feed AS (FROM main.rating_feed WHERE {with_feed}),
+current_ratings AS MATERIALIZED ({UPSERT_RATING_FEED})
+FROM (WITH ratings AS (FROM current_ratings) FROM ({RECOMMEND_UNRATED_MOVIES}))"""
+
+
+PUBLISH_RECOMMENDATION_RELEASE = f"""
+WITH earlier AS ({_released_lists(False)}), later AS ({_released_lists(True)})
+SELECT user_id, movie_id, earlier.place AS old_place, later.place AS new_place,
+    CASE WHEN old_place IS NULL THEN 'added' WHEN new_place IS NULL THEN 'removed'
+        ELSE 'moved' END AS outcome
+FROM earlier FULL JOIN later USING (user_id, movie_id)
+WHERE old_place IS DISTINCT FROM new_place"""
