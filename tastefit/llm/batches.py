@@ -20,9 +20,6 @@ from tastefit.session import prefer
 # A task's working memory is a multiple of its batch. A longer text makes a batch of its own.
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024)}
 
-# A longer word enters no list that is sent to every task, which bounds such a list in bytes.
-LONGEST_LISTED_WORD = 256
-
 WHITE_SPACE = " \t\n\v\f\r"
 MARKUP_SYMBOLS = "#*$%&|<>"
 PAUSE_MARKS = ".,;:"
@@ -151,6 +148,10 @@ def map_characters(points: np.ndarray, function: Callable[[str], int], dtype: ty
     return table[points]
 
 
+def has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+
+
 def class_counts(texts: pa.Array) -> np.ndarray:
     """A row per text with its number of characters in each :class:`CharacterClass`."""
     classes = map_characters(code_points(utf8_of(texts)[0]), _character_class, np.uint8)

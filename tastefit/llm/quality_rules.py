@@ -2,48 +2,43 @@
 
 Two histograms of every text, one over character classes and one over a language's most common
 words, are compared with that language's reference by Jensen-Shannon distance, which runs from 0
-(equal) to 1 (disjoint). Two base rules, on length and on repetition, come first.
+(equal) to 1 (disjoint). Two base rules, on length and on repetition, come first. The references
+come from :mod:`tastefit.llm.language_references`.
 """
 
 from __future__ import annotations
 
 import math
-import unicodedata
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tastefit.llm.base_rules import base_rules
 from tastefit.llm.batches import (
-    LONGEST_LISTED_WORD,
     CharacterClass,
     Parts,
     batch_udf,
     class_counts,
-    folded,
     lines_of,
-    map_batches,
     whole_text,
     words_of,
 )
-from tastefit.operators.ranking import first_per_group
-
-MIN_WORDS = 20
-MAX_REPEATED_PERCENT = 30
-REPEAT_WINDOW = 8
-
-UNLABELLED = "und"
-ANY_SCRIPT = ""
-
-# A reference from fewer texts can be dominated by one bad text, and vouches for no other language.
-WELL_FOUNDED = 50
+from tastefit.llm.language_references import (
+    ANY_SCRIPT,
+    NO_LETTER,
+    PROSE_SHAPES,
+    LanguageReference,
+    distance_to_nearest,
+    jensen_shannon_distance,
+    main_script,
+    word_keys,
+)
 
 VERDICT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
@@ -51,18 +46,8 @@ VERDICT = (
     "class_distance double, word_distance double"
 )
 
-# For each word: the texts of a batch that have it, and how often each does.
-Uses = dict[str, tuple[np.ndarray, np.ndarray]]
-
-
-@dataclass(frozen=True)
-class LanguageReference:
-    """Counts by character class, and of ``common_words`` followed by all other words together."""
-
-    documents: int
-    class_counts: tuple[int, ...]
-    common_words: tuple[str, ...]
-    word_counts: tuple[int, ...]
+# For each word's key: the texts of a batch that have it, and how often each does.
+Uses = dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -93,37 +78,6 @@ CLASS_LIMIT = Limit(max_distance=0.28, min_length=200, short_margin=0.07, full_l
 WORD_LIMIT = Limit(max_distance=0.35, min_length=50, chance_share=1 / 3)
 
 
-def fit_references(
-    docs: DataFrame, *, common_words: int = 24, min_documents: int = 5, max_languages: int = 10_000
-) -> dict[str, LanguageReference]:
-    """A reference for each ``lang``, counted over every ``text`` that passes the base rules.
-
-    Repeated rows all count, and a null language is a language of its own. A language with fewer
-    than ``min_documents`` such texts gets no reference, so an empty table gives none. More than
-    ``max_languages`` references are an error, which bounds what is sent to every task; the default
-    leaves room for every language that has an ISO 639 code. No word of over 256 bytes is common.
-    """
-    labelled = docs.select(F.coalesce("lang", F.lit(UNLABELLED)), whole_text("text"))
-    counts = (
-        map_batches(labelled, _tallies, "lang string, kind string, item string, n bigint")
-        .where(F.octet_length("item") <= LONGEST_LISTED_WORD)
-        .groupBy("lang", "kind", "item")
-        .agg(F.sum("n").alias("n"))
-    )
-    longest_list = max(common_words, len(CharacterClass))
-    languages = (
-        first_per_group(counts, ["lang", "kind"], [F.desc("n"), "item"], longest_list)
-        .where(f"kind != 'word' OR place <= {common_words}")
-        .groupBy("lang")
-        .agg(*map(_counts_of_kind, ("total", "class", "word")))
-        .where(F.col("total")["documents"] >= min_documents)
-        .take(max_languages + 1)
-    )
-    if len(languages) > max_languages:
-        raise ValueError(f"more than {max_languages} languages; check lang or raise max_languages")
-    return {lang: _reference(*tallies) for lang, *tallies in languages}
-
-
 def quality_verdict(
     text: Column | str,
     lang: Column | str,
@@ -135,29 +89,21 @@ def quality_verdict(
     """A struct of the fields in ``VERDICT``; ``kept`` says whether the text passes all rules.
 
     ``base_failed`` marks fewer than 20 words (a null text has none), or over 30% of the words lying
-    in 8-word windows that the text repeats. Both distances are to the nearest of the text's own and
-    all well-founded references, so a wrong or null ``lang`` does no harm. They are null for a text
-    without words. A distance does not count while the text has fewer characters (``classes``) or
-    words (``words``) than its limit's ``min_length``.
-
-    A language that has no reference has no known common words, and so no word distance. Its class
-    distance is to the well-founded references in the text's main script, or to all of them if the
-    text has no letter. It is null if there is none.
+    in 8-word windows that the text repeats. A text of any length is judged whole, and equal texts
+    under one ``lang`` fare alike.
+
+    A text's home language is its ``lang``. If that is null or has no reference, it is the language
+    with the most words in the text's main script (ties: the first name). ``word_distance`` is to the
+    nearest of its home and those languages whose common words it uses at least half as much as they
+    do, so a wrong ``lang`` does no harm. ``class_distance`` is to the nearest of all references. If
+    no reference has its script, a text has no word distance, and its classes are compared with
+    ``PROSE_SHAPES``.
+
+    Both distances are null for a text without words. A distance does not count while the text has
+    fewer characters (``classes``) or words (``words``) than its limit's ``min_length``.
     """
     judge = batch_udf(partial(_judge, dict(references), classes, words), f"struct<{VERDICT}>")
-    return judge(whole_text(text), lang)
-
-
-def jensen_shannon_distance(counts: np.ndarray, reference: tuple[int, ...]) -> np.ndarray:
-    """The distance of each row of ``counts`` from the ``reference`` counts, with base 2."""
-    p = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    q = np.array(reference) / sum(reference)
-    divergence = _entropy((p + q) / 2) - (_entropy(p) + _entropy(q)) / 2
-    return np.sqrt(np.clip(divergence, 0, 1))
-
-
-def _entropy(shares: np.ndarray) -> np.ndarray:
-    return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
+    return judge(whole_text(text), F.make_valid_utf8(lang))
 
 
 def _judge(
@@ -168,24 +114,16 @@ def _judge(
     langs: pa.Array,
 ) -> pa.StructArray:
     words, lines, classes = words_of(texts), lines_of(texts), class_counts(texts)
-    n_words, n_repeat_words, base_failed = _base_rules(words)
-    n_chars = classes.sum(axis=1)
-    uses = _uses(words, {word for known in references.values() for word in known.common_words})
-
-    names, unlabelled = np.array(langs.to_pylist(), object), np.asarray(langs.is_null())
-    has_reference = unlabelled | [name in references for name in names]
-    scripts = np.full(len(texts), ANY_SCRIPT, object)
-    scripts[~has_reference] = list(map(_main_script, texts.filter(~has_reference).to_pylist()))
-    distances = np.full((2, len(texts)), np.nan)
-    for lang, reference in references.items():
-        common = _word_histograms(uses, reference.common_words, n_words)
-        by_class = jensen_shannon_distance(classes, reference.class_counts)
-        by_word = jensen_shannon_distance(common, reference.word_counts)
-        applies = (names == lang) | unlabelled | (reference.documents >= WELL_FOUNDED)
-        script = _main_script("".join(reference.common_words))
-        comparable = applies & [(scripts == ANY_SCRIPT) | (scripts == script), has_reference]
-        np.fmin(distances, [by_class, by_word], out=distances, where=comparable)
-    class_distance, word_distance = np.where(n_words > 0, distances, np.nan)
+    n_words, n_repeat_words, base_failed = base_rules(words)
+    n_chars, homes = classes.sum(axis=1), _home_languages(references, texts, langs)
+
+    by_word = _word_distances(references, words, homes)
+    by_class = np.where(
+        [home is None for home in homes],
+        distance_to_nearest(classes, PROSE_SHAPES),
+        distance_to_nearest(classes, (known.class_counts for known in references.values())),
+    )
+    class_distance, word_distance = np.where(n_words > 0, [by_class, by_word], np.nan)
 
     word_bins = max((len(reference.word_counts) for reference in references.values()), default=1)
     odd_classes = class_limit.exceeded(class_distance, n_chars, len(CharacterClass))
@@ -204,95 +142,53 @@ def _judge(
     return pa.record_batch(fields).to_struct_array()
 
 
-def _main_script(text: str) -> str:
-    """The script of most letters, as their Unicode names begin; ``ANY_SCRIPT`` if there is none."""
-    letters = Counter()
-    for character, uses in Counter(unicodedata.normalize("NFKC", text)).items():
-        if character.isalpha():
-            letters[unicodedata.name(character, "UNNAMED").partition(" ")[0]] += uses
-    return max(sorted(letters), key=letters.get, default=ANY_SCRIPT)
-
+def _home_languages(
+    references: dict[str, LanguageReference], texts: pa.Array, langs: pa.Array
+) -> np.ndarray:
+    """The name of each text's home language, or None."""
+    largest = {}
+    for lang in sorted(references, key=lambda lang: (-references[lang].n_words, lang)):
+        for script in (references[lang].script, ANY_SCRIPT):
+            largest.setdefault(script, lang)
+    homes = (
+        lang if lang in references else largest.get(main_script(text.as_py()))
+        for lang, text in zip(langs.to_pylist(), texts)
+    )
+    return np.fromiter(homes, object, len(texts))
 
-def _base_rules(words: Parts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per text: its words, those in repeated windows, and whether either number fails."""
-    n_words, n_repeated = words.per_text(), words.per_text(_in_repeated_window(words))
-    failed = (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEATED_PERCENT * n_words)
-    return n_words, n_repeated, failed
 
+def _word_distances(
+    references: dict[str, LanguageReference], words: Parts, homes: np.ndarray
+) -> np.ndarray:
+    uses = _uses(words, {NO_LETTER}.union(*(known.common_words for known in references.values())))
+    n_words, (at_home, abroad) = words.per_text(), np.full((2, len(homes)), np.nan)
+    for lang, reference in references.items():
+        counts = _word_histograms(uses, (*reference.common_words, NO_LETTER), n_words)
+        distances = jensen_shannon_distance(counts, reference.word_counts)
+        np.copyto(at_home, distances, where=homes == lang)
+        # Without this, a language with few common words would be near to every keyword list.
+        speaks_it = 2 * counts[:, :-2].sum(axis=1) >= reference.common_share * n_words
+        np.fmin(abroad, distances, out=abroad, where=speaks_it)
+    return np.where(abroad < at_home, abroad, at_home)
 
-def _in_repeated_window(words: Parts) -> np.ndarray:
-    """Mark the words of every window that its text holds more than once.
 
-    Windows grow by one word at a time, and only those that are still repeated grow further.
-    """
-    ends = np.cumsum(words.per_text())[words.owners]
-    starts = np.flatnonzero(np.arange(len(ends)) + REPEAT_WINDOW <= ends)
-    windows = words.owners[starts].astype(np.int64)
-    for length in range(REPEAT_WINDOW):
-        windows, _ = pd.factorize(windows * len(words.distinct) + words.codes[starts + length])
-        repeated = np.bincount(windows)[windows] > 1
-        starts, windows = starts[repeated], windows[repeated]
-    marked = np.zeros(len(ends), bool)
-    for length in range(REPEAT_WINDOW):
-        marked[starts + length] = True
-    return marked
-
-
-def _uses(words: Parts, wanted: set[str]) -> Uses:
+def _uses(words: Parts, wanted: set[int]) -> Uses:
     """Count the ``wanted`` words of all languages in one pass over the batch."""
-    spellings = folded(words.distinct)
-    listed = pa.array(wanted, spellings.type)
-    places = pc.index_in(spellings, listed).fill_null(-1).to_numpy().astype(np.int64)[words.codes]
-    cells = (places * words.n_texts + words.owners)[places >= 0]
+    listed = pa.array(wanted, pa.int64())
+    places = pc.index_in(word_keys(words.distinct), listed).fill_null(-1).to_numpy()[words.codes]
+    cells = (places.astype(np.int64) * words.n_texts + words.owners)[places >= 0]
     cells, counts = np.unique(cells, return_counts=True)
     present, firsts = np.unique(cells // words.n_texts, return_index=True)
     by_word = (np.split(column, firsts[1:]) for column in (cells % words.n_texts, counts))
     return dict(zip(listed.take(present).to_pylist(), zip(*by_word)))
 
 
-def _word_histograms(uses: Uses, common: tuple[str, ...], n_words: np.ndarray) -> np.ndarray:
-    """A row per text with its count of each ``common`` word, and then of all others together."""
-    counts = np.zeros((len(n_words), len(common) + 1), np.int64)
-    for column, word in enumerate(common):
-        if word in uses:
-            texts, times = uses[word]
+def _word_histograms(uses: Uses, keys: tuple[int, ...], n_words: np.ndarray) -> np.ndarray:
+    """A row per text with its count of each of the ``keys``, and then of all others together."""
+    counts = np.zeros((len(n_words), len(keys) + 1), np.int64)
+    for column, key in enumerate(keys):
+        if key in uses:
+            texts, times = uses[key]
             counts[texts, column] = times
     counts[:, -1] = n_words - counts.sum(axis=1)
     return counts
-
-
-def _tallies(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """A batch's share of the references: per language, its totals, classes and words."""
-    langs, texts = batch.columns
-    words, classes = words_of(texts), class_counts(texts)
-    n_words, _, base_failed = _base_rules(words)
-    spellings = folded(words.distinct).dictionary_encode()
-    spelling_codes = spellings.indices.to_numpy()[words.codes]
-    langs = langs.dictionary_encode()
-    for number, lang in enumerate(langs.dictionary):
-        chosen = (langs.indices.to_numpy() == number) & ~base_failed
-        codes, uses = np.unique(spelling_codes[chosen[words.owners]], return_counts=True)
-        for kind, items, counts in (
-            ("total", ["documents", "words"], [chosen.sum(), n_words[chosen].sum()]),
-            ("class", list(CharacterClass.__members__), classes[chosen].sum(axis=0)),
-            ("word", spellings.dictionary.take(codes), uses),
-        ):
-            labels = {"lang": pa.repeat(lang, len(items)), "kind": pa.repeat(kind, len(items))}
-            yield pa.record_batch({**labels, "item": items, "n": counts})
-
-
-def _counts_of_kind(kind: str) -> Column:
-    entries = F.collect_list(F.when(F.col("kind") == kind, F.struct("item", "n")))
-    return F.map_from_entries(entries).alias(kind)
-
-
-def _reference(
-    totals: dict[str, int], classes: dict[str, int], words: dict[str, int]
-) -> LanguageReference:
-    common = sorted(words)
-    return LanguageReference(
-        documents=totals["documents"],
-        class_counts=tuple(classes[name] for name in CharacterClass.__members__),
-        common_words=tuple(common),
-        word_counts=(*(words[word] for word in common), totals["words"] - sum(words.values())),
-    )

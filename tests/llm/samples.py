@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import unicodedata
 
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -81,6 +82,19 @@ def clean_rows(count, first_id=0):
     return [(k, prose(40 + k * 37 % 300, lang, 100 + k), lang) for k, lang in numbered]
 
 
+def classes_by_hand(text):
+    """Lower, upper and caseless letters, digits, spaces, pauses, punctuation, markup and others."""
+    counts = [0] * 9
+    for character in text:
+        listed = {4: " \t\n\v\f\r", 5: ".,;:", 7: "#*$%&|<>"}
+        by_category = {0: "Ll", 1: ("Lu", "Lt"), 2: ("L", "M"), 3: "N", 6: "P", 8: ""}
+        category = unicodedata.category(character)
+        places = [place for place, own in listed.items() if character in own]
+        places += [place for place, own in by_category.items() if category.startswith(own)]
+        counts[places[0]] += 1
+    return counts
+
+
 def with_clashing_columns(table):
     return table.withColumns({name: F.lit(name) for name in [*CLASHING_NAMES, "odd.`name"]})
 

@@ -9,12 +9,15 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+import xxhash
 
-from tastefit.llm.quality_rules import fit_references, jensen_shannon_distance, quality_verdict
-from tests.llm.samples import LANGUAGES, clean_rows, junk, odd_rows, prose
+from tastefit.llm.language_references import PROSE_SHAPES, fit_references, jensen_shannon_distance
+from tastefit.llm.quality_rules import quality_verdict
+from tests.llm.samples import LANGUAGES, classes_by_hand, clean_rows, junk, odd_rows, prose
 from tests.support import assert_same_rows
 
 WORD = re.compile(r"[^ \t-\r]+")
+TO_HEBREW = {ord("a") + k: ord("א") + k for k in range(26)}
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
 
@@ -31,6 +34,45 @@ def base_counts(text):
     return len(words), len("".join(words)), symbols, dup_lines, len(repeated), failed
 
 
+def key_of(word):
+    folded = word.lower().strip(".,;:!?\"'()¡¿«»‘’“”„")
+    return int.from_bytes(xxhash.xxh3_64_digest(folded.encode()), signed=True)
+
+
+def distance_by_hand(ours, theirs):
+    shares = [(p / sum(ours), q / sum(theirs)) for p, q in zip(ours, theirs, strict=True)]
+    bits = sum(own * math.log2(2 * own / sum(both)) for both in shares for own in both if own)
+    return math.sqrt(max(bits / 2, 0))
+
+
+def verdict_by_hand(text, home, references):
+    """Both distances and the verdict, with every limit written out."""
+    words, classes = WORD.findall(text), classes_by_hand(text)
+    if not words:
+        return None, None, False
+    uses = Counter(key_of(word) for word in words if any(map(str.isalpha, word)))
+    shapes = [known.class_counts for known in references.values()] if home else PROSE_SHAPES
+    by_class, by_word = min(distance_by_hand(classes, shape) for shape in shapes), []
+    for lang, known in references.items() if home else ():
+        common = [uses[word] for word in known.common_words]
+        if lang == home or sum(common) / len(words) >= known.common_share / 2:
+            counts = [*common, len(words) - uses.total(), uses.total() - sum(common)]
+            by_word.append(distance_by_hand(counts, known.word_counts))
+    class_limit = 0.28 + 0.07 * min(max((500 - len(text)) / 300, 0), 1)
+    odd_classes = len(text) >= 200 and by_class**2 > class_limit**2 + 1 / math.log(2) / len(text)
+    word_limit = math.sqrt(0.35**2 + 25 / (24 * math.log(2) * len(words)))
+    odd_words = len(words) >= 50 and min(by_word, default=0) > word_limit
+    kept = not (base_counts(text)[-1] or odd_classes or odd_words)
+    return by_class, min(by_word, default=None), kept
+
+
+def spoiled(kind, seed):
+    """Junk that passes the base rules, made up for the test in one of five kinds."""
+    rare = [word for word in prose(200, seed=seed).split() if len(word) > 5]
+    stutter = [word for word in rare[:12] for _ in range(6)]
+    return (*(junk(k, 120, seed) for k in range(3)), " ".join(rare), " ".join(stutter))[kind % 5]
+
+
 def verdicts(docs, references):
     verdict = quality_verdict("text", "lang", references)
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
@@ -49,24 +91,26 @@ def test_base_counts_equal_counting_each_text_by_hand(docs_of):
     assert not any(row["kept"] for row in found.to_pylist() if row["base_failed"])
 
 
-def test_references_count_every_text_that_passes_the_base_rules(docs_of):
-    rows = clean_rows(30) + [(90, junk(3, 400), "aa"), (91, prose(100), "rare")]
+def test_references_count_every_tagged_text_that_looks_like_prose(docs_of):
+    rows = clean_rows(30) + [(90, junk(3, 400), "aa"), (91, prose(100), None)]
+    rows += [(92 + kind, spoiled(kind, kind), "aa") for kind in (0, 1, 2, 4)]
     references = fit_references(docs_of(rows), common_words=6)
     assert set(references) == set(LANGUAGES)
     for lang, reference in references.items():
         texts = " ".join(text for _, text, own in clean_rows(30) if own == lang)
-        uses = Counter(texts.lower().replace(".", "").split())
-        assert set(reference.common_words) == set(LANGUAGES[lang][0].split())
-        assert reference.word_counts[:-1] == tuple(uses[word] for word in reference.common_words)
+        uses = Counter(map(key_of, texts.split()))
+        assert set(reference.common_words) == set(map(key_of, LANGUAGES[lang][0].split()))
+        assert reference.script == ("CYRILLIC" if lang == "cc" else "LATIN")
+        assert reference.word_counts[:-2] == tuple(uses[word] for word in reference.common_words)
         assert sum(reference.word_counts) == uses.total()
         assert sum(reference.class_counts) == len(texts) - 9
 
 
 def test_divergent_texts_go_unless_they_are_too_short_to_judge(docs_of):
-    spoiled = [(k, junk(0, 300, k), "few") for k in range(200, 206)]
-    references = fit_references(docs_of(clean_rows(150) + spoiled))
+    symbols = [(k, junk(0, 300, k), "few") for k in range(200, 206)]
+    other_words = prose(300).replace("e", "u").replace("o", "y")
+    references = fit_references(docs_of([*clean_rows(150), *symbols, (210, other_words, "rare")]))
     without_common_words = " ".join(word for word in prose(900).split() if len(word) > 5)
-    to_hebrew = {ord("a") + k: ord("א") + k for k in range(26)}
     # The corrupted texts are made up for the test.
     cases = {
         "clean": (prose(300, seed=1), "aa", True),
@@ -79,14 +123,62 @@ def test_divergent_texts_go_unless_they_are_too_short_to_judge(docs_of):
         "few keywords": (" ".join(without_common_words.split()[:49]), "aa", True),
         "no reference": (junk(0, 300), "zz", False),
         "no reference, no letters": (" ".join(map(str, range(300))), "zz", False),
-        "no reference, other words": (prose(300).replace("e", "u").replace("o", "y"), "zz", True),
-        "no reference, other script": (prose(300).lower().translate(to_hebrew), "zz", True),
+        "the one text of its language": (other_words, "rare", True),
+        "no reference, that language's words": (other_words, "zz", True),
+        "no reference, other script": (prose(300).lower().translate(TO_HEBREW), "zz", True),
     }
     rows = [(number, text, lang) for number, (text, lang, _) in enumerate(cases.values())]
     found = verdicts(docs_of(rows), references).orderBy("doc_id").collect()
     expected = {name: kept for name, (*_, kept) in cases.items()}
     assert {name: row.kept for name, row in zip(cases, found)} == expected
-    assert found[-1].class_distance is found[-1].word_distance is None
+    assert found[-1].class_distance < 0.2 and found[-1].word_distance is None
+
+
+def test_distances_and_verdicts_equal_working_them_out_by_hand(docs_of):
+    rows = clean_rows(30) + odd_rows() + [(0, prose(200).lower().translate(TO_HEBREW), None)]
+    rows += [(0, spoiled(k, k), lang) for k in range(10) for lang in ("aa", "bb", "zz", None)]
+    rows += [(0, prose(n, "bb"), lang) for n in (30, 60, 400) for lang in ("aa", "cc", None)]
+    rows += [(0, junk(k, n), "aa") for k in range(3) for n in (21, 25, 40, 60)]
+    rows = [(number, text, lang) for number, (_, text, lang) in enumerate(rows)]
+    references = fit_references(docs_of(rows))
+    assert set(references) == set(LANGUAGES)
+
+    expected = []
+    for doc_id, text, lang in rows:
+        stand_in = None if "ה" in (text or "") else "aa"
+        home = lang if lang in LANGUAGES else stand_in
+        expected.append((doc_id, *verdict_by_hand(text or "", home, references)))
+    found = verdicts(docs_of(rows), references)
+    assert_same_rows(found["doc_id", "class_distance", "word_distance", "kept"], expected, 1e-6)
+
+
+@pytest.mark.parametrize("count", [4, 5, 49, 50, 500])
+def test_no_amount_of_junk_becomes_a_reference_and_rare_languages_stay(docs_of, count):
+    shifted = {ord("a") + k: ord("a") + (k + 7) % 26 for k in range(26)}
+    clean = clean_rows(60) + [(60, prose(300).translate(shifted), "rare")]
+    clean += [(61, prose(300).lower().translate(TO_HEBREW), "other script")]
+    tags = [(None, k) for k in range(count)] + [("mixed", k) for k in range(count)]
+    tags += [(f"all {kind}", 5 * k + kind) for kind in range(5) for k in range(count)]
+    tags += [(lang, kind) for lang in ("aa", "bb") for kind in range(5)]
+    docs = docs_of(clean + [(-1, spoiled(k, seed=k), tag) for tag, k in tags])
+    references = fit_references(docs)
+    assert set(references) == {*LANGUAGES, "rare", "other script"}
+    kept = verdicts(docs, references).where("kept").select("doc_id")
+    assert_same_rows(kept, [row[:1] for row in clean])
+
+
+def test_a_language_with_few_common_words_vouches_for_no_keyword_list(docs_of):
+    diluted = [(k, f"{prose(60, 'bb', k)} {spoiled(3, k)}", "sparse") for k in range(30)]
+    references = fit_references(docs_of(clean_rows(60) + diluted))
+    assert references["sparse"].common_share < 0.2
+    assert not verdicts(docs_of([(1, spoiled(3, 99), "aa")]), references).first().kept
+
+
+def test_of_equally_frequent_words_those_with_the_smaller_keys_are_common(docs_of):
+    words = [f"{first}{second}ing" for first in "bcdfgh" for second in "aeiou"]
+    rows = [(1, " ".join(words), "aa"), (2, " ".join(words[::-1]), "aa")]
+    reference = fit_references(docs_of(rows), common_words=10)["aa"]
+    assert list(reference.common_words) == sorted(map(key_of, words))[:10]
 
 
 def test_short_junk_goes_and_short_prose_stays(docs_of):
@@ -113,23 +205,23 @@ def test_word_distances_equal_counting_by_hand_among_a_thousand_languages(docs_o
     rows = clean_rows(30)
     references = fit_references(docs_of(rows), common_words=6)
     for number in range(1000):
-        common = (*(f"{number}-{place}" for place in range(5)), "the")
+        common = (*(key_of(f"w{number}-{place}") for place in range(5)), key_of("the"))
         references[str(number)] = replace(references["aa"], common_words=common)
     expected = []
     for doc_id, text, lang in rows:
-        uses = Counter(text.lower().replace(".", "").split())
+        uses = Counter(map(key_of, text.split()))
         counts = [uses[word] for word in references[lang].common_words]
-        histogram = np.array([[*counts, uses.total() - sum(counts)]])
+        histogram = np.array([[*counts, 0, uses.total() - sum(counts)]])
         [distance] = jensen_shannon_distance(histogram, references[lang].word_counts).tolist()
         expected.append((doc_id, distance))
     found = verdicts(docs_of(rows), references)
     assert_same_rows(found.select("doc_id", "word_distance"), expected)
 
 
-def test_a_very_long_word_counts_among_the_others_however_frequent_it_is(docs_of):
-    rows = [(k, f"{prose(40, seed=k)} {'x' * 257}", "aa") for k in range(5)]
+def test_a_word_of_any_length_can_be_common(docs_of):
+    rows = [(k, f"{prose(3000, seed=k)} {'x' * 5000}", "aa") for k in range(5)]
     reference = fit_references(docs_of(rows), common_words=1000)["aa"]
-    assert "x" * 257 not in reference.common_words and reference.word_counts[-1] == 5
+    assert reference.word_counts[reference.common_words.index(key_of("x" * 5000))] == 5
 
 
 def test_distance_is_the_root_of_the_divergence_in_bits():
