@@ -6,24 +6,27 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastefit.llm.batches import (
     batch_udf,
     code_points,
+    has_letter,
     map_batches,
     map_characters,
+    offsets_of,
     owners_of,
+    spans,
     utf8_of,
     whole_text,
 )
-from tastefit.llm.totals import pack, unpack
 from tastefit.sources.scratch import discard, materialize
 
 UNDETERMINED = "und"
@@ -34,6 +37,12 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # N-grams are counted for this many positions at a time, however long a text is.
 STRETCH = 1 << 18
 
+# So many cells of the matrix are counted or fetched at a time, and so many multiplied.
+CELLS_AT_ONCE = 1 << 22
+SCORED_AT_ONCE = 1 << 16
+
+DENSE_ENTRY_BYTES, SPARSE_ENTRY_BYTES = 4, 12
+
 
 @dataclass(frozen=True)
 class NgramHashing:
@@ -60,15 +69,42 @@ class NgramHashing:
             yield *np.divmod(distinct.astype(np.int64), 1 << self.bits), counts
 
 
+@dataclass(frozen=True)
+class LogProbabilities:
+    """A matrix of buckets by languages, whose ``dense_languages`` are the columns of ``dense``.
+
+    The other columns, if any, are sparse: a language has its ``floors`` value in every bucket but
+    those that it was seen in. For bucket ``b``, the entries ``bounds[b]:bounds[b + 1]`` of
+    ``seen_in`` and ``gains`` name those languages and what they have above their floor.
+    """
+
+    dense: np.ndarray
+    dense_languages: np.ndarray
+    floors: np.ndarray
+    bounds: np.ndarray
+    seen_in: np.ndarray
+    gains: np.ndarray
+
+    def weighted_sums(self, buckets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """One sparse row of ``counts`` times the matrix: a log likelihood for each language."""
+        sums = self.floors * counts.sum()
+        sums[self.dense_languages] = counts @ self.dense.take(buckets, axis=0).astype(float)
+        if len(self.gains):
+            lengths = self.bounds[buckets + 1] - self.bounds[buckets]
+            entries = spans(self.bounds[buckets], lengths)
+            gained = np.repeat(counts, lengths) * self.gains[entries]
+            sums += np.bincount(self.seen_in[entries], gained, len(sums))
+        return sums
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, its log prior and its packed bucket counts, the latter in ``blocks``."""
+    """The languages in sorted order, with their log priors and their columns of ``matrix``."""
 
     languages: list[str]
     log_priors: np.ndarray
-    blocks: list[list[bytes]]
+    matrix: LogProbabilities
     hashing: NgramHashing
-    smoothing: float
 
 
 def fit_language_model(
@@ -76,44 +112,41 @@ def fit_language_model(
     *,
     hashing: NgramHashing = NgramHashing(),
     smoothing: float = 0.1,
-    max_cells: int = 2**24,
+    max_bytes: int = 256 * 1024 * 1024,
     max_languages: int = 2**16,
 ) -> LanguageModel:
     """Count the n-grams of every whole ``text`` that has a letter and a ``lang``; repeats count.
 
-    Every language gets all the buckets of ``hashing``. Languages are counted, broadcast and scored
-    in blocks of at most ``max_cells`` buckets, which changes no result. More than ``max_languages``
-    values of ``lang`` are an error.
+    Every language gets all the buckets of ``hashing``. Other columns are ignored, and an empty
+    table gives a model without languages.
+
+    Args:
+        max_bytes: The bound on the matrix, whose size is measured before it is gathered. If dense
+            columns would exceed it, the languages seen in the fewest buckets get sparse ones, which
+            changes no result. If that is not enough, it is an error.
+        max_languages: More values of ``lang`` are an error.
     """
-    per_block, width = max_cells >> hashing.bits, (1 << hashing.bits) + 1
-    if per_block < 1:
-        raise ValueError(f"max_cells must hold the {width - 1} buckets of one language")
-    docs = docs.select("lang", whole_text("text").alias("text")).where("lang IS NOT NULL")
+    docs = docs.select(F.make_valid_utf8("lang").alias("lang"), whole_text("text").alias("text"))
+    docs = docs.where("lang IS NOT NULL")
     names = sorted(row.lang for row in docs.select("lang").distinct().take(max_languages + 1))
     if len(names) > max_languages:
         raise ValueError(f"more than {max_languages} languages; check lang or raise max_languages")
 
-    tally = partial(_tallies, names, hashing, per_block)
-    totals = map_batches(docs, tally, "cell bigint, n bigint").groupBy("cell").sum("n")
-    if len(names) > per_block:
-        totals = materialize(totals.toDF("cell", "n").sortWithinPartitions("cell"))
-    documents, blocks = np.zeros(len(names)), []
-    for first in range(0, len(names), per_block):
-        counts = np.zeros((min(per_block, len(names) - first), width), np.int64)
-        in_block = F.col("cell").between(first * width, first * width + counts.size - 1)
-        cells, sums = totals.where(in_block).toArrow().columns
-        counts.flat[cells.to_numpy() - first * width] = sums.to_numpy()
-        documents[first : first + per_block] = counts[:, -1]
-        blocks.append([pack(row[None, :-1]) for row in counts if row[-1]])
-    discard(totals)
-    seen = np.flatnonzero(documents)
-    return LanguageModel(
-        languages=[names[number] for number in seen],
-        log_priors=np.log(documents[seen] / documents.sum()),
-        blocks=[block for block in blocks if block],
-        hashing=hashing,
-        smoothing=smoothing,
+    width = 1 << hashing.bits
+    tallies = map_batches(docs, partial(_tallies, names, hashing), "cell bigint, n bigint")
+    totals = materialize(
+        tallies.groupBy("cell")
+        .agg(F.sum("n").alias("n"))
+        .sortWithinPartitions("cell")
+        .selectExpr(f"cell div {width + 1} AS language", f"cell % {width + 1} AS bucket", "n")
     )
+    sizes = totals.groupBy("language").agg(F.count("*") - 1, F.max_by("n", "bucket")).collect()
+    numbers, used_buckets, documents = np.array(sorted(sizes), np.int64).reshape(-1, 3).T
+    is_dense = _dense_columns(used_buckets, width, max_bytes)
+    matrix = _matrix(_columns(totals, numbers, width, smoothing), is_dense, width)
+    discard(totals)
+    log_priors = np.log(documents / documents.sum())
+    return LanguageModel([names[number] for number in numbers], log_priors, matrix, hashing)
 
 
 def predict_language(text: Column | str, model: LanguageModel) -> Column:
@@ -122,22 +155,26 @@ def predict_language(text: Column | str, model: LanguageModel) -> Column:
     Ties go to the language that sorts first. A null text, a text without a letter, and any text
     under a model that was fitted on nothing are ``und`` with score 0.
     """
-    blocks = list(map(SparkSession.active().sparkContext.broadcast, model.blocks))
-    predict = partial(
-        _predict, model.languages, model.log_priors, blocks, model.hashing, model.smoothing
-    )
+    shared = SparkSession.active().sparkContext.broadcast(vars(model.matrix))
+    languages, log_priors, hashing = model.languages, model.log_priors, model.hashing
+
+    def predict(texts: pa.Array) -> pa.StructArray:
+        matrix = LogProbabilities(**shared.value)
+        return _predict(LanguageModel(languages, log_priors, matrix, hashing), texts)
+
     return batch_udf(predict, "struct<lang_pred string, score double>")(whole_text(text))
 
 
 def _tallies(
-    names: list[str], hashing: NgramHashing, per_block: int, docs: pa.RecordBatch
+    names: list[str], hashing: NgramHashing, docs: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
     """A batch's counts in a matrix with a row per language: the buckets, then the documents."""
-    docs, width = docs.filter(_has_letter(docs["text"])), (1 << hashing.bits) + 1
+    docs, width = docs.filter(has_letter(docs["text"])), (1 << hashing.bits) + 1
     languages = pc.index_in(docs["lang"], pa.array(names, docs["lang"].type)).to_numpy()
     present, places = np.unique(languages.astype(np.int64), return_inverse=True)
-    for first in range(0, len(present), per_block):
-        chosen = (first <= places) & (places < first + per_block)
+    at_once = max(CELLS_AT_ONCE // width, 1)
+    for first in range(0, len(present), at_once):
+        chosen = (first <= places) & (places < first + at_once)
         own = places[chosen] - first
         counts = np.zeros((own.max() + 1, width), np.int32)
         counts[:, -1] = np.bincount(own)
@@ -148,41 +185,67 @@ def _tallies(
         yield pa.record_batch({"cell": cells, "n": counts[rows, columns].astype(np.int64)})
 
 
-def _log_probabilities(packed: bytes, smoothing: float) -> np.ndarray:
-    ngrams = unpack(packed)[0] + smoothing
-    return np.log(ngrams / ngrams.sum()).astype(np.float32)
-
-
-def _predict(
-    languages: list[str],
-    log_priors: np.ndarray,
-    blocks: list[Broadcast],
-    hashing: NgramHashing,
-    smoothing: float,
-    texts: pa.Array,
-) -> pa.StructArray:
-    # Over the blocks so far: the best language, its score, and all odds relative to that one's.
-    best, top, odds = np.zeros(len(texts), int), np.full(len(texts), -np.inf), np.zeros(len(texts))
-    first = 0
-    for block in blocks:
-        matrix = [_log_probabilities(packed, smoothing) for packed in block.value]
-        scores = np.repeat(log_priors[first : first + len(matrix), None], len(texts), axis=1)
-        for rows, buckets, n in hashing.counts(texts, np.arange(len(texts))):
-            for score, log_probabilities in zip(scores, matrix):
-                score += np.bincount(rows, n * log_probabilities[buckets], len(texts))
-        highest = np.maximum(top, scores.max(axis=0))
-        best = np.where(highest > top, first + scores.argmax(axis=0), best)
-        odds = odds * np.exp(top - highest) + np.exp(scores - highest).sum(axis=0)
-        top, first = highest, first + len(matrix)
-    known = _has_letter(texts) & bool(languages)
-    best = np.where(known, best, len(languages))
-    posterior = np.divide(1, odds, out=np.zeros(len(texts)), where=known)
-    names = pa.array([*languages, UNDETERMINED]).take(best)
+def _dense_columns(used_buckets: np.ndarray, width: int, max_bytes: int) -> np.ndarray:
+    """Mark as many languages as fit, beginning with those that were seen in the most buckets."""
+    fullest = np.argsort(-used_buckets, kind="stable")
+    sparse_bytes = SPARSE_ENTRY_BYTES * used_buckets[fullest]
+    needed = sparse_bytes.sum() + offsets_of(DENSE_ENTRY_BYTES * width - sparse_bytes)
+    if needed.min() > max_bytes:
+        raise ValueError(f"the model needs {needed.min()} bytes; check lang or raise max_bytes")
+    return np.argsort(fullest) < np.flatnonzero(needed <= max_bytes)[-1]
+
+
+def _columns(
+    totals: DataFrame, numbers: np.ndarray, width: int, smoothing: float
+) -> Iterator[np.ndarray]:
+    """Each language's log probabilities, from counts that are fetched a few languages at a time."""
+    for some in batched(numbers.tolist(), max(CELLS_AT_ONCE // width, 1)):
+        cells = totals.where(f"language BETWEEN {some[0]} AND {some[-1]} AND bucket < {width}")
+        languages, buckets, n = (column.to_numpy() for column in cells.toArrow().columns)
+        counts = np.full((len(some), width), float(smoothing))
+        counts[np.searchsorted(some, languages), buckets] += n
+        yield from np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+
+
+def _matrix(columns: Iterator[np.ndarray], is_dense: np.ndarray, width: int) -> LogProbabilities:
+    dense, places = np.empty((width, is_dense.sum()), np.float32), np.cumsum(is_dense) - 1
+    floors, entries = np.zeros(len(is_dense)), [np.empty((3, 0))]
+    for language, column in enumerate(columns):
+        if is_dense[language]:
+            dense[:, places[language]] = column
+            continue
+        floors[language] = column.min()
+        seen = np.flatnonzero(column > floors[language])
+        entries.append([seen, np.full(len(seen), language), column[seen] - floors[language]])
+    buckets, languages, gains = np.hstack(entries)
+    order = np.argsort(buckets, kind="stable")
+    bounds = np.searchsorted(buckets[order], np.arange(width + 1 if len(gains) else 0))
+    seen_in = languages[order].astype(np.int32)
+    return LogProbabilities(dense, np.flatnonzero(is_dense), floors, bounds, seen_in, gains[order])
+
+
+def _predict(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
+    known = has_letter(texts) & bool(model.languages)
+    best, posterior = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
+    for row, scores in zip(np.flatnonzero(known), _log_scores(model, texts.filter(known))):
+        best[row], posterior[row] = scores.argmax(), 1 / np.exp(scores - scores.max()).sum()
+    names = pa.array([*model.languages, UNDETERMINED]).take(best)
     return pa.record_batch({"lang_pred": names, "score": posterior}).to_struct_array()
 
 
-def _has_letter(texts: pa.Array) -> np.ndarray:
-    return pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+def _log_scores(model: LanguageModel, texts: pa.Array) -> Iterator[np.ndarray]:
+    """The batch's sparse counts, hashed once, times the matrix: a row for each text in turn."""
+    at_once = max(SCORED_AT_ONCE // max(len(model.matrix.dense_languages), 1), 1)
+
+    def partial_sums() -> Iterator[tuple[int, np.ndarray]]:
+        for rows, buckets, counts in model.hashing.counts(texts, np.arange(len(texts))):
+            firsts = np.union1d(np.flatnonzero(np.diff(rows)) + 1, range(0, len(rows), at_once))
+            for some in map(slice, firsts, [*firsts[1:], None]):
+                weights = counts[some].astype(float)
+                yield rows[some.start], model.matrix.weighted_sums(buckets[some], weights)
+
+    for _, parts in groupby(partial_sums(), itemgetter(0)):
+        yield model.log_priors + sum(sums for _, sums in parts)
 
 
 def _spaced_letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -69,26 +69,38 @@ def test_a_model_of_nothing_knows_no_language(docs_of):
     assert_same_rows(predictions(docs_of([(1, "a")]), model), [(1, "und", 0)])
 
 
-def test_blocks_stay_within_their_bound_and_change_no_result(docs_of):
+@pytest.mark.parametrize("max_bytes", [1_000_000, 400_000, 150_000])
+def test_the_matrix_stays_within_its_bound_which_changes_no_result(docs_of, max_bytes, monkeypatch):
     twins = [(20, prose(300), "a"), (21, prose(300), "z"), (22, "12", "b")]
-    docs, hashing = docs_of(clean_rows(9) + twins), NgramHashing(bits=9)
-    model = fit_language_model(docs, hashing=hashing, max_cells=1200)
-    assert list(map(len, model.blocks)) == [2, 1, 2]
+    docs, hashing = docs_of(clean_rows(9) + twins), NgramHashing(bits=16)
+    all_dense = fit_language_model(docs, hashing=hashing)
+    assert all_dense.matrix.dense.shape == (2**16, 5)
+    assert np.exp(all_dense.matrix.dense.astype(float)).sum(axis=0) == pytest.approx(1)
     asked = docs_of(clean_rows(9) + twins + [(30, "in"), (31, "e")])
-    in_one_block = predictions(asked, fit_language_model(docs, hashing=hashing))
-    assert_same_rows(predictions(asked, model), in_one_block)
+    expected = predictions(asked, all_dense).toArrow()
+
+    monkeypatch.setattr(language_id, "CELLS_AT_ONCE", 150_000)
+    monkeypatch.setattr(language_id, "SCORED_AT_ONCE", 100)
+    model = fit_language_model(docs, hashing=hashing, max_bytes=max_bytes)
+    parts = model.matrix.dense, model.matrix.seen_in, model.matrix.gains
+    assert len(model.matrix.gains) and sum(part.nbytes for part in parts) <= max_bytes
+    assert_same_rows(predictions(asked, model), expected)
     clean = docs_of(clean_rows(9))
     assert_same_rows(predictions(clean, model).drop("score"), clean.select("doc_id", "lang"))
+
+
+def test_a_model_beyond_its_bounds_is_refused(docs_of):
     with pytest.raises(ValueError, match="more than 2 languages"):
-        fit_language_model(docs, max_languages=2)
-    with pytest.raises(ValueError, match="buckets of one language"):
-        fit_language_model(docs, max_cells=600)
+        fit_language_model(docs_of(clean_rows(9)), max_languages=2)
+    with pytest.raises(ValueError, match="raise max_bytes"):
+        fit_language_model(docs_of(clean_rows(9)), max_bytes=600)
 
 
 def test_stray_labels_leave_the_other_languages_as_they_are(docs_of):
-    rows, stray = clean_rows(9), [(100 + k, "x", f"stray {k}") for k in range(70)]
-    clean, dirty = (fit_language_model(docs_of(own)) for own in (rows, rows + stray))
-    assert dirty.hashing == NgramHashing() and len(dirty.languages) == 73
-    assert dirty.blocks[0][:3] == clean.blocks[0]
+    rows, stray = clean_rows(9), [(100 + k, "x", f"stray {k}") for k in range(300)]
+    clean = fit_language_model(docs_of(rows))
+    dirty = fit_language_model(docs_of(rows + stray), max_bytes=2**23)
+    assert dirty.hashing == NgramHashing() and len(dirty.languages) == 303
+    assert (dirty.matrix.dense[:, :3] == clean.matrix.dense).all()
     found = predictions(docs_of(rows), dirty).drop("score")
     assert_same_rows(found, [(doc_id, lang) for doc_id, _, lang in rows])
