@@ -11,7 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,13 +35,14 @@ CELLS = "cell bigint, digit bigint, child bigint, part int, shift int"
 
 @dataclass
 class Cell:
-    """The rows between two neighbouring probes: their count, size, and range in each key part."""
+    """The rows between two neighbouring probes: their count, sizes, and range in each key part."""
 
     number: int
     parent: int
     digit: int
     rows: int
     size: int
+    largest_row: int
     lowest: list[int]
     highest: list[int]
     part: int | None = None
@@ -54,12 +55,45 @@ class Cell:
         self.shift = (spans[self.part] // probes).bit_length()
 
 
+@dataclass(frozen=True)
+class Balance:
+    """How near its ideal place a boundary must be, in mean shards; see :func:`histogram_sort`."""
+
+    shards: int
+    tolerance: float
+    group_tolerance: float | None
+
+    def places(self, cells: list[Cell]) -> Iterator[tuple[int, bool]]:
+        """For each cell its shard, and whether a boundary lies too deep inside for it to be right.
+
+        The shard is that of the cell's middle, or of its group's middle if the group stays whole.
+        """
+        total, before = max(sum(cell.size for cell in cells), 1), 0
+        shard_size = total / self.shards
+        largest_row = max((cell.largest_row for cell in cells), default=0)
+        leeway = max((self.group_tolerance or 0) * shard_size, largest_row / 2)
+
+        def place(size: int, slack: float) -> tuple[int, bool]:
+            boundary = (math.floor((before + slack) / shard_size) + 1) * shard_size
+            shard = min((2 * before + size) * self.shards // (2 * total), self.shards - 1)
+            return shard, boundary < before + size - slack
+
+        for _, (*group,) in groupby(cells, lambda cell: cell.lowest[:1]):
+            shard, must_cut = place(sum(cell.size for cell in group), leeway)
+            is_one_group = group[0].lowest[:1] == group[-1].highest[:1]
+            whole = self.group_tolerance is not None and is_one_group and not must_cut
+            for cell in group:
+                yield (shard, False) if whole else place(cell.size, self.tolerance * shard_size)
+                before += cell.size
+
+
 def histogram_sort(
     rows: DataFrame,
     key: Sequence[Column | str],
     size: Column,
     shards: int,
     tolerance: float = 0.001,
+    group_tolerance: float | None = None,
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, a row's gapless place in its shard in ``key`` order.
 
@@ -76,6 +110,9 @@ def histogram_sort(
     Args:
         key: Whole-number expressions that give the same value whenever they are evaluated.
         size: A row's size, as a whole number.
+        group_tolerance: If given, rows with the same first key part are a group. A boundary inside
+            one moves to its nearer edge, unless that is farther than both this share of a mean
+            shard and half of the largest single row.
     """
     if shards < 1 or not key:
         raise ValueError("a key and at least one shard are needed")
@@ -92,10 +129,11 @@ def histogram_sort(
         dealt = ties.dealt_out(keyed).withColumn("key", F.array_append("key", F.col(SALT)))
         keyed = advance(keys, dealt.drop(SALT))
         keys, width = keyed.drop("row"), width + 1
-    passes, cells = _find_splitters(keys, width, shards, ranges, tolerance)
+    balance = Balance(shards, tolerance, group_tolerance)
+    passes, cells = _find_splitters(keys, width, balance, ranges)
     discard(keys)
 
-    places = list(_places(cells, shards, ranges))
+    places = list(_places(cells, balance, ranges))
     by_cell = local_table(spark, places, "cell bigint, shard int, range int, first_slot bigint")
     slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
     kept = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
@@ -107,12 +145,18 @@ def histogram_sort(
     )
 
 
-def shard_documents(docs: DataFrame, shards: int, tolerance: float = 0.001) -> DataFrame:
+def shard_documents(
+    docs: DataFrame, shards: int, tolerance: float = 0.001, group_tolerance: float = 0.02
+) -> DataFrame:
     """Shard by :func:`document_size`, in an order that mixes sources and puts equal texts together.
 
-    A group of copies is cut, by ``doc_id``, only if the shards could not be balanced otherwise.
+    A group of copies stays in one shard, unless a boundary would have to move by more than
+    ``group_tolerance`` for that; it is then cut by ``doc_id``. A text is never cut, so one that is
+    longer than a mean shard leaves the shards beside it short or empty. Null texts are one group.
+    Ties, repeated rows and other columns fare as in :func:`histogram_sort`.
     """
-    return histogram_sort(docs, [F.xxhash64("text"), "doc_id"], document_size(), shards, tolerance)
+    key = [F.xxhash64("text"), "doc_id"]
+    return histogram_sort(docs, key, document_size(), shards, tolerance, group_tolerance)
 
 
 def document_size() -> Column:
@@ -121,17 +165,17 @@ def document_size() -> Column:
 
 
 def _find_splitters(
-    keys: DataFrame, width: int, shards: int, ranges: int, tolerance: float
+    keys: DataFrame, width: int, balance: Balance, ranges: int
 ) -> tuple[list[DataFrame], list[Cell]]:
     """Count and refine until all splitters are good: each pass's cells, and the final ones."""
     numbers = count(1)
-    passes, cells = [], [Cell(0, 0, 0, 0, 0, [], [])]
+    passes, cells = [], [Cell(0, 0, 0, 0, 0, 0, [], [])]
     while True:
         inside = defaultdict(list)
         for counted in _count_cells(keys, passes, width):
             inside[counted.cell].append(Cell(next(numbers), *counted))
         cells = [finer for cell in cells for finer in inside.get(cell.number, [cell])]
-        coarse = list(_too_coarse(cells, shards, ranges, tolerance))
+        coarse = list(_too_coarse(cells, balance, ranges))
         all_splitters = sum(splitters for _, splitters in coarse)
         for cell, splitters in coarse:
             cell.refine(splitters * max(PROBES_PER_SPLITTER, PROBES_PER_PASS // all_splitters))
@@ -144,10 +188,9 @@ def _find_splitters(
 def _count_cells(keys: DataFrame, passes: list[DataFrame], width: int) -> list:
     parts = [F.col("key")[part] for part in range(width)]
     extremes = F.array(*map(F.min, parts)), F.array(*map(F.max, parts))
+    sizes = F.count("*"), F.sum("size"), F.max("size")
     undecided = _locate(keys, passes).where("digit IS NOT NULL")
-    return sorted(
-        undecided.groupBy("cell", "digit").agg(F.count("*"), F.sum("size"), *extremes).collect()
-    )
+    return sorted(undecided.groupBy("cell", "digit").agg(*sizes, *extremes).collect())
 
 
 def _locate(keyed: DataFrame, passes: list[DataFrame]) -> DataFrame:
@@ -164,28 +207,22 @@ def _locate(keyed: DataFrame, passes: list[DataFrame]) -> DataFrame:
     return located
 
 
-def _too_coarse(
-    cells: list[Cell], shards: int, ranges: int, tolerance: float
-) -> Iterator[tuple[Cell, int]]:
+def _too_coarse(cells: list[Cell], balance: Balance, ranges: int) -> Iterator[tuple[Cell, int]]:
     """The cells that need more probes, each with the number of splitters that may lie in it."""
-    shard_size = max(sum(cell.size for cell in cells), 1) / shards
-    slack, before = tolerance * shard_size, 0
-    for cell, load in zip(cells, _loads(cells, ranges)):
-        boundary = (math.floor((before + slack) / shard_size) + 1) * shard_size
-        before += cell.size
-        if cell.lowest != cell.highest and (boundary < before - slack or load > 0.5):
+    for cell, (_, holds_boundary), load in zip(cells, balance.places(cells), _loads(cells, ranges)):
+        if cell.lowest != cell.highest and (holds_boundary or load > 0.5):
             yield cell, math.ceil(load)
 
 
-def _places(cells: list[Cell], shards: int, ranges: int) -> Iterator[tuple[int, int, int, int]]:
-    """Each cell with the shard in which its middle lies, its range, and that range's first slot."""
-    total, before = max(sum(cell.size for cell in cells), 1), 0
-    load, shard_rows, started = 0.0, [0] * shards, {}
-    for cell, own_load in zip(cells, _loads(cells, ranges)):
-        shard = min((2 * before + cell.size) * shards // (2 * total), shards - 1)
+def _places(
+    cells: list[Cell], balance: Balance, ranges: int
+) -> Iterator[tuple[int, int, int, int]]:
+    """Each cell with its shard, its range, and that range's first slot."""
+    load, shard_rows, started = 0.0, [0] * balance.shards, {}
+    for cell, (shard, _), own_load in zip(cells, balance.places(cells), _loads(cells, ranges)):
         own_range = started.setdefault((shard, int(load)), (len(started), shard_rows[shard]))
         yield cell.number, shard, *own_range
-        before, load = before + cell.size, load + own_load
+        load += own_load
         shard_rows[shard] += cell.rows
 
 

@@ -56,7 +56,7 @@ def test_shards_are_the_sorted_rows_cut_near_equal_sizes(spark, rows, monkeypatc
 
 
 def test_documents_keep_all_their_rows_and_columns(docs_of):
-    docs = docs_of(odd_rows())
+    docs = docs_of(odd_rows()).drop("shard")
     sharded = shard_documents(docs.withColumn("shard", F.lit("old")), shards=3)
     assert sharded.columns == [*docs.columns, "shard", "slot"]
     assert_same_rows([row[:-2] for row in in_slot_order(sharded)], docs)
@@ -73,10 +73,29 @@ def test_copies_stay_together_unless_their_group_outweighs_the_tolerance(docs_of
     assert [text for text, shards in places.items() if len(shards) > 1] == [prose(20, seed=-1)]
 
 
+@pytest.mark.parametrize("copies", [2, 8])
+def test_small_groups_of_copies_are_never_cut(docs_of, copies):
+    rows = [(k, prose(20, seed=k % (2400 // copies))) for k in range(2400)]
+    found = in_slot_order(shard_documents(docs_of(rows), shards=8))
+    assert len({(row.text, row.shard) for row in found}) == 2400 // copies
+    sizes = [sum(len(row.text) + 1 for row in found if row.shard == shard) for shard in range(8)]
+    assert sizes == pytest.approx([np.mean(sizes)] * 8, rel=0.04)
+
+
+def test_a_group_stays_in_one_shard_though_several_tasks_sort_it(spark):
+    rows = [(1000 if 980 <= k < 1030 else k, k, 1) for k in range(2000)]
+    table = local_table(spark, rows, "a bigint, b bigint, size bigint")
+    with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        sharded = histogram_sort(table, ["a", "b"], F.col("size"), 2, group_tolerance=0.03)
+        group = sharded.withColumn("task", F.spark_partition_id()).where("a = 1000").collect()
+    assert {row.shard for row in group} == {1} and len({row.task for row in group}) > 1
+    assert sorted(row.slot for row in group) == list(range(50))
+
+
 def test_a_flood_of_one_repeated_row_is_spread_over_the_shards(docs_of, scaled_out):
     docs = docs_of([(7, "same")] * 800 + [(k, f"{k:04}") for k in range(400)])
     found = in_slot_order(shard_documents(docs, shards=4))
-    assert_same_rows([row[:-2] for row in found], docs)
+    assert_same_rows([row[:-2] for row in found], docs.drop("shard"))
     assert list(Counter(row.shard for row in found).values()) == pytest.approx([300] * 4, abs=30)
 
 
