@@ -2,7 +2,8 @@
 
 The ZIP directories say where each archive and index lies in its package. The indexes say where
 records start, which lets many tasks read one large archive, each by a byte range of its own.
-A damaged package is an error that names it, never a silent loss of records.
+A package that is damaged, empty, or missing from a folder whose manifest lists it is an error that
+names it, never a silent loss of records.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import re
 from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,11 +20,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastefit.llm.warc_records import PAGE_ID, file_system, parse_records, payload_of
+from tastefit.llm.warc_records import (
+    MANIFEST,
+    MANIFEST_PATH,
+    PAGE_ID,
+    file_system,
+    parse_records,
+    payload_of,
+)
 from tastefit.llm.zip_directory import STORED, Member, open_range, read_members
 from tastefit.operators.joins import lookup
 from tastefit.session import shuffle_partitions
+from tastefit.sources.files import SharedPath
 from tastefit.sources.scratch import materialize
+from tastefit.sources.tables import local_table
 
 MEMBERS = "package string, name string, method int, start bigint, size bigint"
 RECORDS = (
@@ -42,8 +53,8 @@ def read_packages(spark: SparkSession, path: str, range_bytes: int = 16 * 1024**
     """Every record, with the columns in ``RECORDS``, of the packages in a file, folder or pattern.
 
     Records that no index lists are read too. An archive without any index, or one that the ZIP
-    itself compresses, is streamed by a single task. An empty folder or package gives no rows, and
-    a header that a record lacks is null.
+    itself compresses, is streamed by a single task. A record of any length is read whole. A folder
+    without packages, or a package without members, gives no rows; a missing header is null.
     """
     members = list_members(spark, path)
     beginnings = members.where(F.col("name").rlike(ARCHIVE_NAME)).withColumn("offset", F.lit(0))
@@ -60,7 +71,10 @@ def read_packages(spark: SparkSession, path: str, range_bytes: int = 16 * 1024**
 
 def list_members(spark: SparkSession, path: str) -> DataFrame:
     """A stored table of the members of all packages, with the columns in ``MEMBERS``."""
-    listing = spark.read.format("binaryFile").load(path).select(F.col("path").alias("package"))
+    # Spark's file index is asked instead of its scan, which passes over files of zero bytes.
+    files = spark.read.format("binaryFile").load(path).inputFiles()
+    listing = local_table(spark, [(unquote(file),) for file in files], "package string")
+    _check_manifest(listing, f"{path}/{MANIFEST_PATH}")
     return materialize(_read_each(listing, lambda file, _: read_members(file), MEMBERS))
 
 
@@ -114,6 +128,17 @@ def resolve_revisits(records: DataFrame, **of_original: Column) -> DataFrame:
     return complete.union(resolved.select("_record.*", *of_original))
 
 
+def _check_manifest(listing: DataFrame, manifest: str) -> None:
+    """If the writer has left a manifest, each package in it must be in the listing."""
+    spark = listing.sparkSession
+    if not SharedPath(spark, manifest).exists():
+        return
+    written = spark.read.schema(MANIFEST).parquet(manifest).select("file_name")
+    present = listing.select(F.substring_index("package", "/", -1))
+    if missing := written.subtract(present).first():
+        raise FileNotFoundError(f"{missing.file_name} is missing, though {manifest} lists it")
+
+
 def _index_entry(line: Column) -> Column:
     """A CDXJ line ends in JSON; a classic CDX line ends in length, offset and file name."""
     places = {"url": 3, "length": -3, "offset": -2, "filename": -1}

@@ -11,6 +11,10 @@ from pyarrow.fs import FileSystem
 LINE_END = b"\r\n"
 PAGE_ID = "WARC-Page-ID"
 
+# A Parquet table of a folder's packages. The underscore keeps it out of Spark's file listings.
+MANIFEST_PATH = "_manifest/packages"
+MANIFEST = "file_name string, records bigint"
+
 
 def file_system(uri: str) -> tuple[FileSystem, str]:
     """The file system behind a qualified path as Spark writes it, and the path within it."""

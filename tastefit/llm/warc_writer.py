@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastefit.llm.batches import BATCH_SETTINGS
-from tastefit.llm.warc_records import PAGE_ID, file_system, format_record
+from tastefit.llm.warc_records import MANIFEST, MANIFEST_PATH, PAGE_ID, file_system, format_record
 from tastefit.operators.joins import lookup
 from tastefit.session import prefer
 from tastefit.sources.files import SharedPath
@@ -58,10 +58,10 @@ def write_packages(
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the smallest id is a
     response and the others revisit it. Repeats of that row are responses too, and a null id comes
     after all others. Null html is empty, a null URL becomes ``about:blank``, and other columns are
-    ignored. No rows give an empty folder.
+    ignored. A page of any length is one record. No rows give a folder without packages.
 
     Each partition becomes one package, under its final name only once it is whole, so a retried
-    task replaces its own package and nothing else.
+    task replaces its own package and nothing else. A manifest lists them all for the reader.
     """
     spark, target = pages.sparkSession, SharedPath(pages.sparkSession, folder)
     if target.exists():
@@ -84,9 +84,10 @@ def write_packages(
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
     write = partial(_write_partition, target.qualified(), moment, compression_level)
     marked = lookup(pages, originals, "content").withColumn("digest", sha1_base32("payload"))
-    written = marked.mapInArrow(write, "records bigint").agg(F.sum("records")).first()[0]
+    manifest = f"{folder}/{MANIFEST_PATH}"
+    marked.mapInArrow(write, MANIFEST).write.parquet(manifest)
     discard(originals)
-    return written or 0
+    return spark.read.schema(MANIFEST).parquet(manifest).agg(F.sum("records")).first()[0] or 0
 
 
 def _write_partition(
@@ -99,8 +100,9 @@ def _write_partition(
     draft = f"{path}/.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         records = _write_package(stream, chain([first], pages), moment, level)
-    system.move(draft, f"{path}/pages-{TaskContext.get().partitionId():06d}.zip")
-    yield pa.record_batch({"records": [records]})
+    name = f"pages-{TaskContext.get().partitionId():06d}.zip"
+    system.move(draft, f"{path}/{name}")
+    yield pa.record_batch({"file_name": [name], "records": [records]})
 
 
 def _write_package(

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tastefit.llm import warc_reader
+from tastefit.llm import queries, warc_reader
 from tastefit.llm.warc_reader import read_packages, resolve_revisits
 from tastefit.llm.warc_records import parse_records
 from tastefit.llm.warc_writer import sha1_base32, write_packages
@@ -65,7 +65,7 @@ def test_small_payloads_are_not_revisited_and_other_tools_open_the_packages(spar
     rows = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
     write_packages(pages_of(spark, rows), f"{tmp_path}/out", min_revisit_bytes=3)
     kinds = {}
-    for path in (tmp_path / "out").iterdir():
+    for path in (tmp_path / "out").glob("*.zip"):
         with zipfile.ZipFile(path) as package:
             archive = package.read("archive/pages.warc.gz")
             for line in package.read("indexes/index.cdxj").splitlines():
@@ -78,6 +78,25 @@ def test_small_payloads_are_not_revisited_and_other_tools_open_the_packages(spar
         write_packages(pages_of(spark, rows), f"{tmp_path}/out")
 
 
+def test_a_package_that_is_emptied_or_lost_is_an_error_that_names_it(spark, tmp_path):
+    rows = [(k, "u", f"page {k}") for k in range(30)]
+    write_packages(pages_of(spark, rows), f"{tmp_path}/out")
+    package = max((tmp_path / "out").glob("*.zip"))
+    # The damage is made up for the test.
+    package.write_bytes(b"")
+    with pytest.raises(Exception, match=f"cannot read .*{package.name}: .*no central directory"):
+        read_packages(spark, f"{tmp_path}/out")
+    package.unlink()
+    with pytest.raises(FileNotFoundError, match=f"{package.name} is missing"):
+        read_packages(spark, f"{tmp_path}/out")
+
+
+def test_the_round_trip_fails_unless_every_record_comes_back(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(queries, "read_packages", lambda *args: read_packages(*args).limit(3))
+    with pytest.raises(ValueError, match="but 3 were read"):
+        queries.packaged_archive_round_trip(spark, small_dir)
+
+
 @pytest.fixture(params=["zip", "zip64"])
 def foreign_package(request, tmp_path, monkeypatch):
     """Archives of ten records each: gzipped, plain, without an index, and deflated by the ZIP."""
