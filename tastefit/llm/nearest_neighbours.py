@@ -1,63 +1,50 @@
 """Nearest neighbours by inner product, with a vantage-point tree for each shard of the vectors.
 
-Shards and blocks of queries are formed by hashing ids, so a large group of equal vectors is spread
-like any others. Each block searches each shard, and only the best few of a shard are shuffled.
-Blocks go in waves, so the shuffle of one job grows with the index, not with index times blocks.
+A query first searches one shard of its own region, whose k-th best product is its floor. It then
+visits only the shards of regions that can beat that floor, and these send on only what does. One
+copy of a shard serves a long stream of queries, and a shard without visitors is not moved at all.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastefit.llm.batches import offsets_of
-from tastefit.llm.vantage_tree import VantageTree
+from tastefit.llm.batches import gathered, lists_of, map_batches
+from tastefit.llm.vantage_regions import Regions
+from tastefit.llm.vector_index import (
+    SHARD,
+    VectorIndex,
+    by_dimensions,
+    locate,
+    matrix_of,
+    own_part,
+    tree_of,
+    usable_vectors,
+)
+from tastefit.operators.joins import lookup
 from tastefit.operators.partitioning import PIECES_PER_TASK
 from tastefit.operators.ranking import first_per_group
 from tastefit.session import shuffle_partitions
-from tastefit.sources.scratch import advance, discard, materialize, scratch_folder
+from tastefit.sources.scratch import advance, materialize, scratch_folder
 
-# A shard's vectors in tree order. The row at a position also carries the node of that number.
-INDEX = (
-    "dimensions int, shard bigint, position bigint, vec_id bigint, embedding array<double>, "
-    "node struct<vantage bigint, nearest double, farthest double>"
+FOUND = "query_id bigint, vec_id bigint, score double"
+ROUTES = (
+    "vec_id bigint, embedding array<double>, home_region bigint, home_part bigint, floor double, "
+    "regions array<bigint>"
 )
-NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-
-QUERIES_AT_ONCE = 4096
-
-
-@dataclass(frozen=True)
-class VectorIndex:
-    """A table with the columns in ``INDEX``, and the number of shards that it is hashed over."""
-
-    rows: DataFrame
-    shards: int
 
+# One copy of a shard, whose rows sort before those of its visitors.
+MEETING = (*SHARD, "copy")
 
-def build_index(
-    vectors: DataFrame, *, shard_rows: int = 16_384, leaf_size: int = 128
-) -> VectorIndex:
-    """Index every ``vec_id`` and ``embedding``; other columns are ignored.
-
-    A row takes no part if its id is null, or its vector is null, empty or zero or has a null or
-    non-finite component. Of rows with one id, that with the lowest-sorting vector is taken.
-    """
-    if leaf_size < 4:
-        raise ValueError("leaf_size must be at least 4")
-    usable = materialize(_usable(vectors))
-    shards = max(math.ceil(usable.count() / shard_rows), 1)
-    trees = (
-        usable.withColumn("shard", _hashed_over(shards))
-        .groupBy("dimensions", "shard")
-        .applyInArrow(lambda shard: _build_shard(shard, leaf_size), INDEX)
-    )
-    return VectorIndex(advance(usable, trees), shards)
+QUERIES_AT_ONCE, BYTES_AT_ONCE = 4096, 32 * 1024 * 1024
 
 
 def nearest_neighbours(
@@ -66,106 +53,129 @@ def nearest_neighbours(
     k: int,
     *,
     factor: float = 1.25,
-    block_rows: int = 16_384,
+    copy_visitors: int = 131_072,
+    wave_ratio: float = 8,
 ) -> DataFrame:
     """Each query's ``k`` largest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Queries are rows like those of :func:`build_index`, under the same rules. Their candidates are
-    all indexed vectors of the same length with another id; a query without any gives no rows. Ties
-    go to the smaller id, and scores are those of the original vectors in double precision.
+    Queries are rows like those of ``build_index``, under the same rules. Their candidates are all
+    indexed vectors of the same length with another id; a query without any gives no rows. Ties go
+    to the smaller id, and scores are those of the original vectors in double precision.
 
     Args:
         factor: 1 searches exactly. A larger one prunes more; a neighbour that is missed then has
             at most that many times the product of the last one returned.
+        copy_visitors: A shard is sent to one more task for every so many queries that visit it.
+        wave_ratio: Queries go in waves that each make about this many visits per indexed vector,
+            which bounds the shuffle of one job even where no shard can be skipped.
     """
     if k < 1 or factor < 1:
         raise ValueError("k and factor must be at least 1")
-    spark, queries = queries.sparkSession, materialize(_usable(queries))
-    blocks = range(max(math.ceil(queries.count() / block_rows), 1))
-    asked = queries.withColumn("block", _hashed_over(len(blocks)))
-    # A wave has just enough blocks to occupy the cluster: a single one if the index is large.
-    at_once = math.ceil(PIECES_PER_TASK * shuffle_partitions(spark) / index.shards)
-    if len(blocks) <= at_once:
-        return _search_wave(index, asked, blocks, k, factor)
-    folder = scratch_folder(spark, "neighbours")
-    for first in blocks[::at_once]:
-        found = _search_wave(index, asked, blocks[first : first + at_once], k, factor)
-        found.write.parquet(f"{folder}/from-block-{first}")
-    discard(queries)
-    return spark.read.schema(found.schema).parquet(folder, recursiveFileLookup=True)
-
-
-def _search_wave(
-    index: VectorIndex, queries: DataFrame, blocks: range, k: int, factor: float
-) -> DataFrame:
-    """The final neighbours of the queries in these ``blocks``."""
-    trees = index.rows.withColumn("block", _each_of(blocks))
-    asked = queries.where(F.col("block").between(blocks[0], blocks[-1]))
-    keys = "dimensions", "shard", "block"
-    found = (
-        trees.groupBy(*keys)
-        .cogroup(asked.withColumn("shard", _each_of(range(index.shards))).groupBy(*keys))
-        .applyInArrow(
-            lambda shard, block: _search_shard(shard, block, k, factor),
-            "query_id bigint, vec_id bigint, score double",
-        )
-    )
-    best = first_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+    search = partial(_search, index, k, factor, copy_visitors)
+    at_home, visits = plan_visits(index, queries, k, factor, copy_visitors)
+    waves = math.ceil(visits.count() / max(wave_ratio * index.n_vectors, 1))
+    if waves <= 1:
+        abroad = search(visits)
+    else:
+        folder = scratch_folder(queries.sparkSession, "neighbours")
+        wave = F.pmod(F.xxhash64(F.lit("wave"), "vec_id"), F.lit(waves))
+        for number in range(waves):
+            _best(search(visits.where(wave == number)), k).write.parquet(f"{folder}/{number}")
+        abroad = queries.sparkSession.read.schema(FOUND).parquet(folder, recursiveFileLookup=True)
+    best = _best(at_home.drop("place").union(abroad), k)
     return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    return (
-        vectors.selectExpr("CAST(vec_id AS bigint)", "CAST(embedding AS array<double>)")
-        .where("vec_id IS NOT NULL AND exists(embedding, x -> x != 0)")
-        .where("forall(embedding, x -> abs(x) < double('infinity'))")
-        .groupBy("vec_id")
-        .agg(F.min("embedding").alias("embedding"))
-        .withColumn("dimensions", F.array_size("embedding"))
+def plan_visits(
+    index: VectorIndex, queries: DataFrame, k: int, factor: float, copy_visitors: int
+) -> tuple[DataFrame, DataFrame]:
+    """Search each query's home shard: its best there, and a row for each shard still to visit."""
+    located = materialize(locate(usable_vectors(queries), index.regions.vantages))
+    homes = lookup(located, index.layout, "region").withColumn("part", own_part())
+    unbounded = homes.where("part IS NOT NULL").withColumn("floor", F.lit(-math.inf))
+    at_home = materialize(_best(_search(index, k, factor, copy_visitors, unbounded), k))
+
+    floors = at_home.where(f"place = {k}").selectExpr("query_id AS vec_id", "score AS floor")
+    bounded = homes.join(floors.hint("merge"), "vec_id", "left").fillna(-math.inf, "floor")
+    shared = queries.sparkSession.sparkContext.broadcast(vars(index.regions))
+    routes = map_batches(
+        bounded.selectExpr("vec_id", "embedding", "region home_region", "part home_part", "floor"),
+        lambda rows: _routes(Regions(**shared.value), factor, rows),
+        ROUTES,
+    )
+    by_region = advance(located, routes).withColumn("region", F.explode("regions"))
+    visits = (
+        lookup(by_region.drop("regions"), index.layout, "region", "inner")
+        .withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
+        .where("region != home_region OR part != home_part")
     )
+    return at_home, visits.select(*SHARD, "vec_id", "embedding", "floor")
+
 
+def _routes(regions: Regions, factor: float, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rest of its own region is always among a query's, since its equals lie there."""
+    for own in by_dimensions(queries):
+        wanted = list(own["home_region"].to_numpy()[:, None])
+        if wanted[0][0] >= 0:
+            hopeful = regions.hopeful(matrix_of(own), own["floor"].to_numpy(), factor)
+            wanted = list(map(np.union1d, wanted, hopeful))
+        yield own.append_column("regions", lists_of(wanted))
 
-def _hashed_over(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+
+def _search(
+    index: VectorIndex, k: int, factor: float, copy_visitors: int, visits: DataFrame
+) -> DataFrame:
+    """What each visit finds in its shard: at most ``k`` rows, and none below the query's floor."""
+    copies = F.ceil(F.count("*") / copy_visitors).alias("copies")
+    demand = materialize(visits.groupBy(*SHARD).agg(copies))
+    in_demand = partial(lookup, table=demand, on=SHARD, how="inner", rows=demand.count())
+    shards = in_demand(index.rows).selectExpr(
+        "* EXCEPT (copies)", "explode(sequence(0L, copies - 1)) AS copy", "0L AS is_query"
+    )
+    visitors = in_demand(visits).selectExpr(
+        *(*SHARD, "vec_id", "embedding", "floor"),
+        *("pmod(xxhash64('copy', vec_id), copies) AS copy", "1L AS is_query"),
+    )
+    # The partition count is fixed because a meeting's bytes understate its work.
+    meetings = demand.agg(F.sum("copies")).first()[0] or 1
+    tasks = min(PIECES_PER_TASK * meetings, shuffle_partitions(visits.sparkSession))
+    return (
+        shards.unionByName(visitors, allowMissingColumns=True)
+        .repartition(tasks, *MEETING)
+        .sortWithinPartitions(*MEETING, "is_query", "position", "vec_id")
+        .mapInArrow(partial(_search_meetings, k, factor), FOUND)
+    )
 
 
-def _each_of(parts: range) -> Column:
-    return F.expr(f"explode(sequence({parts[0]}L, {parts[-1]}L))")
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return first_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
 
 
-def _vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    flat = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), flat.reshape(len(rows), -1)
+def _search_meetings(
+    k: int, factor: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Load each shard in turn, and pass its visitors through its tree a block at a time."""
+    for (*_, is_query), runs in _runs(batches, [*MEETING, "is_query"]):
+        if not is_query:
+            tree = tree_of(pa.concat_batches(list(runs)))
+            continue
+        for block in gathered(runs, BYTES_AT_ONCE, QUERIES_AT_ONCE):
+            ids, floors = block["vec_id"].to_numpy(), block["floor"].to_numpy()
+            best = tree.search(ids, matrix_of(block), k, factor, floors)
+            used = (best.scores > -np.inf) & (best.scores >= floors[:, None])
+            columns = [np.repeat(ids, used.sum(axis=1)), best.ids[used], best.scores[used]]
+            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
-def _build_shard(shard: pa.Table, leaf_size: int) -> pa.Table:
-    tree = VantageTree.build(*_vectors(shard), leaf_size)
-    count, dimensions = tree.vectors.shape
-    nodes = pa.record_batch([tree.vantages, *tree.shells.T], ["vantage", "nearest", "farthest"])
-    positions, bounds = np.arange(count), offsets_of(np.full(count, dimensions))
-    return pa.table(
-        {
-            "dimensions": shard["dimensions"],
-            "shard": shard["shard"],
-            "position": positions,
-            "vec_id": tree.ids,
-            "embedding": pa.ListArray.from_arrays(bounds, tree.vectors.ravel()),
-            "node": nodes.to_struct_array().take(pa.array(positions, mask=positions >= len(nodes))),
-        }
-    )
+def _runs(
+    batches: Iterator[pa.RecordBatch], key: list[str]
+) -> Iterator[tuple[list[int], Iterator[pa.RecordBatch]]]:
+    """Each value of the sorted whole-number ``key``, with the slices of the batches that have it."""
 
+    def slices() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.column_stack([batch[name] for name in key])
+            firsts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            yield from (batch[first:end] for first, end in pairwise([0, *firsts, len(batch)]))
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, factor: float) -> pa.Table:
-    if not len(shard) or not len(block):
-        return NEIGHBOURS.empty_table()
-    shard, block = shard.sort_by("position"), block.sort_by("vec_id")
-    vantages, *shells = shard["node"].drop_null().flatten()
-    tree = VantageTree(*_vectors(shard), vantages.to_numpy(), np.column_stack(shells))
-    found = []
-    for first in range(0, len(block), QUERIES_AT_ONCE):
-        query_ids, queries = _vectors(block.slice(first, QUERIES_AT_ONCE))
-        best = tree.search(query_ids, queries, k, factor)
-        used = best.scores > -np.inf
-        columns = [np.repeat(query_ids, used.sum(axis=1)), best.ids[used], best.scores[used]]
-        found.append(pa.table(columns, schema=NEIGHBOURS))
-    return pa.concat_tables(found)
+    return groupby(slices(), lambda rows: [rows[name][0].as_py() for name in key])

@@ -30,12 +30,12 @@ class VantageTree:
         self, ids: np.ndarray, vectors: np.ndarray, vantages: np.ndarray, shells: np.ndarray
     ) -> None:
         self.ids, self.vectors, self.vantages, self.shells = ids, vectors, vantages, shells
-        self.longest = _lengths(vectors).max()
+        self.longest = lengths_of(vectors).max()
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> VantageTree:
         """Split at the median distance from the row that lies farthest from the node's mean."""
-        lengths = _lengths(vectors)
+        lengths = lengths_of(vectors)
         rise = np.sqrt(1 - (lengths / lengths.max()) ** 2)
         points = np.column_stack([vectors / lengths.max(), rise])
         inner_nodes = 2 ** ((len(ids) - 1) // leaf_size).bit_length() - 1
@@ -45,7 +45,7 @@ class VantageTree:
             own, half = points[order[first:end]], (end - first) // 2
             vantage = (own @ own.mean(axis=0)).argmin()
             vantages.append(order[first + vantage])
-            distances = _distance(own @ own[vantage])
+            distances = angles(own @ own[vantage])
             order[first:end] = order[first:end][np.argsort(distances, kind="stable")]
             spans += [(first, first + half), (first + half, end)]
             shells += [(part[0], part[-1]) for part in np.split(np.sort(distances), [half])]
@@ -53,10 +53,18 @@ class VantageTree:
         return cls(ids[order], vectors[order], rows, np.array(shells))
 
     def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        factor: float,
+        floors: np.ndarray | float = -np.inf,
     ) -> TreeSearch:
-        """Each query's ``k`` best rows, its own id apart; see :class:`TreeSearch`."""
-        search = TreeSearch(self, query_ids, queries, k)
+        """Each query's ``k`` best rows, its own id apart; see :class:`TreeSearch`.
+
+        Rows with a product below the query's floor are of no interest, and may be left out.
+        """
+        search = TreeSearch(self, query_ids, queries, k, floors)
         everyone = np.arange(len(queries))
         search.descend(0, 0, len(self.ids), everyone)
         # A hasty pass over the likeliest leaves tightens the bounds for the real one.
@@ -81,10 +89,16 @@ class TreeSearch:
     """
 
     def __init__(
-        self, tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int
+        self,
+        tree: VantageTree,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        floors: np.ndarray | float,
     ) -> None:
         self._tree, self._query_ids, self._queries = tree, query_ids, queries
-        self._largest_products = _lengths(queries) * tree.longest
+        self._largest_products = lengths_of(queries) * tree.longest
+        self._floor_radii = angles(floors / self._largest_products)
         self._scanned = np.zeros((len(tree.vantages), len(queries)), bool)
         self.scores = np.full((len(queries), k), -np.inf)
         self.ids = np.zeros((len(queries), k), np.int64)
@@ -126,20 +140,14 @@ class TreeSearch:
             self._offer(who[new], scores[new], copies[new])
 
     def _radius(self, active: np.ndarray, factor: float) -> np.ndarray:
-        """How near a row must be to beat the k-th best by the factor, in distance or in product.
-
-        Distance alone would relax too far when lengths differ much, since nearly all lifted points
-        are then about equally far from a query.
-        """
-        cosines = np.maximum(self.scores[active, -1] / self._largest_products[active], -1)
-        by_product = _distance(np.maximum(cosines * factor, cosines / factor))
-        relaxed = np.maximum(_distance(cosines) / factor, by_product)
-        return np.where(np.isinf(self.scores[active, -1]), np.inf, relaxed)
+        """How near a row must be to reach the floor, and to beat the k-th best by the factor."""
+        cosines = self.scores[active, -1] / self._largest_products[active]
+        return np.fmin(relaxed_radius(cosines, factor), self._floor_radii[active])
 
     def _gaps(self, node: int, active: np.ndarray) -> np.ndarray:
         """For both children, the least distance that each query can have from their rows."""
         products = self._queries[active] @ self._tree.vectors[self._tree.vantages[node]]
-        distances = _distance(products / self._largest_products[active])
+        distances = angles(products / self._largest_products[active])
         shells = self._tree.shells[2 * node + 1 : 2 * node + 3]
         return np.maximum(shells[:, :1] - distances, distances - shells[:, 1:])
 
@@ -170,15 +178,25 @@ class TreeSearch:
         self.scores[affected], self.ids[affected] = scores[best], ids[best]
 
 
+def relaxed_radius(cosines: np.ndarray, factor: float) -> np.ndarray:
+    """How near a row must be to beat these products by the factor, in distance or in product.
+
+    Distance alone would relax too far when lengths differ much, since nearly all lifted points are
+    then about equally far from a query. To beat minus infinity, any distance will do.
+    """
+    by_product = angles(np.maximum(cosines * factor, cosines / factor))
+    return np.where(cosines == -np.inf, np.inf, np.maximum(angles(cosines) / factor, by_product))
+
+
 def _children(node: int, first: int, end: int) -> tuple[tuple[int, int, int], ...]:
     middle = first + (end - first) // 2
     return (2 * node + 1, first, middle), (2 * node + 2, middle, end)
 
 
-def _lengths(vectors: np.ndarray) -> np.ndarray:
+def lengths_of(vectors: np.ndarray) -> np.ndarray:
     return np.hypot.reduce(vectors, axis=1, initial=0.0)
 
 
-def _distance(cosines: np.ndarray) -> np.ndarray:
+def angles(cosines: np.ndarray) -> np.ndarray:
     """The distance along the sphere, for which the triangle inequality is tightest."""
     return np.arccos(np.clip(cosines, -1, 1))

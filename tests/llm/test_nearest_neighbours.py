@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tastefit.llm.nearest_neighbours import build_index, nearest_neighbours
+from tastefit.llm.nearest_neighbours import nearest_neighbours, plan_visits
 from tastefit.llm.vantage_tree import VantageTree
+from tastefit.llm.vector_index import build_index
 from tastefit.sources.tables import local_table
 from tests.llm.samples import with_clashing_columns
 from tests.samples import INF, NAN
@@ -69,8 +70,8 @@ def test_of_equal_vectors_the_smallest_ids_are_found_however_much_is_pruned(fact
         assert list(found) == sorted(ids[equal & (ids != query_id)])[:10]
 
 
-@pytest.mark.parametrize("block_rows", [20, 3], ids=["one wave", "three waves"])
-def test_sharded_search_equals_scoring_everything(spark, block_rows):
+@pytest.mark.parametrize("wave_ratio", [8, 0.15], ids=["one wave", "several waves"])
+def test_sharded_search_equals_scoring_everything(spark, wave_ratio, either_scale):
     vectors = dict(enumerate(RNG.integers(1, 9, (300, 5)).tolist(), -100))
     vectors |= dict.fromkeys(range(1000, 1150), [-3, 2, 9, -1, 4])
     vectors |= {2**62: [-1] * 5, 5000: [1, 2], 5001: [-2, -1], 5010: [1]}
@@ -80,12 +81,39 @@ def test_sharded_search_equals_scoring_everything(spark, block_rows):
 
     index = build_index(table, shard_rows=100, leaf_size=8)
     queries = table.where("vec_id % 10 = 0")
-    found = nearest_neighbours(index, queries, 7, factor=1, block_rows=block_rows)
+    found = nearest_neighbours(index, queries, 7, factor=1, copy_visitors=9, wave_ratio=wave_ratio)
     expected = [row for i in vectors if i % 10 == 0 for row in best_of_all(vectors, i, 7)]
-    assert index.shards == 5 and index.rows.count() == len(vectors)
+    sizes = [row["count"] for row in index.rows.groupBy("region", "part").count().collect()]
+    assert len(sizes) >= 5 and sum(sizes) == len(vectors) and max(sizes) < 130
     assert_same_rows(found, expected)
 
 
+def test_on_clustered_vectors_an_exact_search_skips_most_shards(spark):
+    points = CLOUDS["clusters"]
+    table = vectors_of(spark, enumerate(points.tolist()))
+    index, queries = build_index(table, shard_rows=200), table.where("vec_id % 50 = 0")
+    n_shards = index.rows.select("region", "part").distinct().count()
+    _, visits = plan_visits(index, queries, 10, 1, 1000)
+    assert n_shards >= 20 and visits.count() < 0.15 * n_shards * queries.count()
+    vectors = dict(enumerate(points.tolist()))
+    expected = [row for i in range(0, 4000, 50) for row in best_of_all(vectors, i, 10)]
+    assert_same_rows(nearest_neighbours(index, queries, 10, factor=1), expected)
+
+
+@pytest.mark.parametrize("points", CLOUDS.values(), ids=CLOUDS)
+def test_skipping_shards_by_the_default_factor_keeps_the_recall(spark, points):
+    table = vectors_of(spark, enumerate(points.tolist()))
+    index = build_index(table, shard_rows=250, leaf_size=32, sample_bytes=500 * points[0].nbytes)
+    found = nearest_neighbours(index, table.where("vec_id % 20 = 0"), 10).collect()
+    truth = set()
+    for query in range(0, len(points), 20):
+        products = (points[query] * points).sum(axis=1)
+        products[query] = -INF
+        truth |= {(query, other) for other in np.argsort(-products, kind="stable")[:10]}
+    assert len(found) == len(truth)
+    assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.95 * len(truth)
+
+
 def test_a_factor_below_one_is_refused(spark):
     empty = vectors_of(spark, [])
     with pytest.raises(ValueError, match="at least 1"):
