@@ -12,12 +12,8 @@ Spark deals the documents out by hash over pools of bounded size, and each pool
 from __future__ import annotations
 
 import math
-from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
 from functools import partial
-from operator import attrgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tastefit.llm.batches import cut_bytes, map_batches, offsets_of, owners_of, whole_text
 from tastefit.llm.bpe import BytePairCodec
+from tastefit.llm.packing_windows import Piece, Tiers, Window
 from tastefit.operators.partitioning import PIECES_PER_TASK, SALT, HotKeys
 from tastefit.session import shuffle_partitions
 
@@ -38,34 +35,6 @@ PIECES = (
 )
 
 
-class Piece(NamedTuple):
-    """``length`` ids of row ``chunk`` of a pool, after the first ``skip``."""
-
-    length: int
-    chunk: int
-    skip: int
-
-    def cut(self, length: int) -> tuple[Piece, Piece]:
-        rest = Piece(self.length - length, self.chunk, self.skip + length)
-        return Piece(length, self.chunk, self.skip), rest
-
-
-@dataclass
-class Window:
-    """A sequence in the making, with room for ``gap`` more ids."""
-
-    gap: int
-    pieces: list[Piece] = field(default_factory=list)
-
-    def add(self, piece: Piece) -> None:
-        self.pieces.append(piece)
-        self.gap -= piece.length
-
-    def pop(self) -> Piece:
-        self.gap += self.pieces[-1].length
-        return self.pieces.pop()
-
-
 def pack_documents(
     docs: DataFrame,
     codec: BytePairCodec,
@@ -74,6 +43,8 @@ def pack_documents(
     tiers: Sequence[int] = (256, 512, 1024, 2048),
     ranks: int = 8,
     close_gaps: bool = True,
+    max_gap: int = 0,
+    min_piece: int | None = None,
     pool_bytes: int = 8 * 1024 * 1024,
 ) -> DataFrame:
     """Pack every ``text``, followed by ``separator_id``, and return a row for each piece of it.
@@ -90,13 +61,20 @@ def pack_documents(
     Args:
         tiers: Context sizes, each dividing the longest. In a step, each rank gets as many
             sequences as fit the longest tier; only a pool's last step of a tier may have fewer.
-        close_gaps: Cut up the documents of the emptiest windows to fill all others exactly, which
-            leaves padding in at most one sequence of a pool. Otherwise short texts are never cut.
+        close_gaps: Refill the windows that have a gap exactly, at the cost of about one cut each.
+            Otherwise a text that fits a window is never cut.
+        max_gap: In the longest tier, a gap of up to this many ids is not worth a cut, and stays.
+        min_piece: No cut makes a shorter piece; by default an eighth of the shortest tier. Texts
+            too short to be cut that do not fill their tier exactly go to the longest one.
         pool_bytes: The mean amount of text that one task packs together.
     """
     tiers = sorted(set(tiers), reverse=True)
     if ranks < 1 or not tiers or tiers[-1] < 1 or any(tiers[0] % tier for tier in tiers):
         raise ValueError("ranks and tiers must be positive, and each tier must divide the longest")
+    min_piece = tiers[-1] // 8 if min_piece is None else min_piece
+    if not 0 <= 2 * min_piece <= tiers[-1]:
+        raise ValueError("min_piece must be from 0 to half of the shortest tier")
+    rules = Tiers(tuple(tiers), close_gaps, max_gap, max(min_piece, 1))
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
     total_bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0]
     pools = math.ceil((total_bytes or 1) / pool_bytes)
@@ -104,11 +82,11 @@ def pack_documents(
     repeated = HotKeys(texts, ["doc_id"])
     salted = repeated.dealt_out(texts) if repeated else texts.selectExpr("*", f"0L AS {SALT}")
     return (
-        map_batches(salted, partial(_chunks, codec, separator_id, tiers[0]), CHUNKS)
+        map_batches(salted, partial(_chunks, codec, separator_id, rules), CHUNKS)
         .withColumn("pool", F.expr(f"int(pmod(xxhash64(doc_id, start, salt), {pools}))"))
         .repartitionById(tasks, "pool")
         .groupBy("pool")
-        .applyInArrow(lambda pool: _pack_pool(pool, tiers, ranks, close_gaps), PIECES)
+        .applyInArrow(lambda pool: _pack_pool(pool, rules, ranks), PIECES)
     )
 
 
@@ -126,15 +104,16 @@ def sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _chunks(
-    codec: BytePairCodec, separator_id: int, longest: int, docs: pa.RecordBatch
+    codec: BytePairCodec, separator_id: int, tiers: Tiers, docs: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
-    """Tokenize a batch, and cut each document after every ``longest`` ids."""
-    tokens = codec.encode(docs["text"])
+    """Tokenize a batch, and cut each document into whole windows and a rest that is not tiny."""
+    tokens, longest = codec.encode(docs["text"]), tiers.sizes[0]
     sizes = tokens.value_lengths().to_numpy().astype(np.int64) + 1
     ids = np.insert(tokens.flatten().to_numpy(), np.cumsum(sizes - 1), separator_id).astype(ID_TYPE)
     n_chunks = -(-sizes // longest)
     doc = owners_of(n_chunks)
     starts = (np.arange(len(doc)) - offsets_of(n_chunks)[doc]) * longest
+    starts = np.minimum(starts, np.maximum(sizes[doc] - tiers.min_piece, 0))
     cuts = np.append(offsets_of(sizes)[doc] + starts, len(ids))
     yield pa.record_batch(
         {
@@ -147,15 +126,15 @@ def _chunks(
     )
 
 
-def _pack_pool(chunks: pa.Table, tiers: list[int], ranks: int, close_gaps: bool) -> pa.Table:
+def _pack_pool(chunks: pa.Table, tiers: Tiers, ranks: int) -> pa.Table:
     keys = "doc_id", "start", "ids", "doc_tokens"
     chunks = chunks.sort_by([(key, "ascending") for key in keys])
     ids = [np.frombuffer(content, ID_TYPE) for content in chunks["ids"].to_pylist()]
     waiting = sorted(Piece(len(content), row, 0) for row, content in enumerate(ids))
     sequence = step = chunks["pool"][0].as_py() << 32
     placed = []
-    for tier, windows in _pack_tiers(waiting, tiers, close_gaps):
-        for group in _step_groups(windows, ranks, tiers[0] // tier):
+    for tier, windows in tiers.pack(waiting).items():
+        for group in _step_groups(windows, ranks, tiers.sizes[0] // tier):
             for rank, window in group:
                 offset = 0
                 for piece in window.pieces:
@@ -176,59 +155,6 @@ def _pack_pool(chunks: pa.Table, tiers: list[int], ranks: int, close_gaps: bool)
     )
 
 
-def _pack_tiers(
-    waiting: list[Piece], tiers: list[int], close_gaps: bool
-) -> Iterator[tuple[int, list[Window]]]:
-    """The windows of each tier, longest first. ``waiting`` is sorted by length and is used up."""
-    for tier, shorter in zip(tiers, [*tiers[1:], 0]):
-        windows: list[Window] = []
-        while waiting and waiting[-1].length > shorter:
-            _place_best_fit(waiting.pop(), windows, tier)
-        for window in windows:
-            while fitting := bisect_right(waiting, window.gap, key=attrgetter("length")):
-                window.add(waiting.pop(fitting - 1))
-        if close_gaps:
-            _close_gaps(windows)
-            if shorter and windows and windows[-1].gap:
-                _hand_down(windows.pop(), waiting, shorter)
-        yield tier, windows
-
-
-def _place_best_fit(piece: Piece, windows: list[Window], tier: int) -> None:
-    """Put a piece in the tightest window that has room; ``windows`` stays sorted by gap."""
-    tightest = bisect_left(windows, piece.length, key=attrgetter("gap"))
-    window = windows.pop(tightest) if tightest < len(windows) else Window(tier)
-    window.add(piece)
-    insort(windows, window, key=attrgetter("gap"))
-
-
-def _close_gaps(windows: list[Window]) -> None:
-    """Fill the fullest windows from the emptiest, until only the last one may have a gap."""
-    windows.sort(key=attrgetter("gap"))
-    filled = 0
-    while filled < len(windows) - 1:
-        window, donor = windows[filled], windows[-1]
-        if not window.gap:
-            filled += 1
-            continue
-        piece = donor.pop()
-        if piece.length > window.gap:
-            piece, rest = piece.cut(window.gap)
-            donor.add(rest)
-        window.add(piece)
-        if not donor.pieces:
-            windows.pop()
-
-
-def _hand_down(window: Window, waiting: list[Piece], tier: int) -> None:
-    """Give the pieces of an unfilled window to the next tier, cut to fit it."""
-    for piece in window.pieces:
-        while piece.length > tier:
-            head, piece = piece.cut(tier)
-            insort(waiting, head)
-        insort(waiting, piece)
-
-
 def _step_groups(
     windows: list[Window], ranks: int, per_rank: int
 ) -> Iterator[list[tuple[int, Window]]]:

@@ -13,6 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastefit.operators.joins import lookup
 from tastefit.operators.ranking import with_position
 from tastefit.sources.scratch import discard, materialize
 from tastefit.sources.tables import local_table
@@ -58,6 +59,13 @@ def balanced_steps(pieces: DataFrame, ranks: int, rank_tokens: int = 2048) -> Da
     )
 
 
+def with_balanced_steps(pieces: DataFrame, ranks: int, rank_tokens: int = 2048) -> DataFrame:
+    """The same pieces, with ``step`` and ``rank`` replaced by those of :func:`balanced_steps`."""
+    stored = materialize(pieces.drop("step", "rank"))
+    steps = materialize(balanced_steps(stored, ranks, rank_tokens).drop("tier"))
+    return lookup(stored, steps, "sequence_id").select(*pieces.columns)
+
+
 def _stride(n_steps: int) -> int:
     """A multiplier that permutes the steps and sends neighbours far apart."""
     return next(n for n in count(round(n_steps * GOLDEN_SECTION)) if math.gcd(n, n_steps) == 1)

@@ -19,6 +19,10 @@ NEAR_DUPLICATES = {"shingle_words": 3, "max_distance": 3}
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SEPARATOR_ID = 1
+RANKS = 8
+
+# A window of 2,048 tokens keeps a gap this small, which is under 1% of it, to spare a cut.
+MAX_GAP = 16
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
@@ -36,7 +40,8 @@ def quality_model(described: DataFrame, labels: DataFrame) -> QualityModel:
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Pack into sequences of up to 2,048 tokens, with a checksum of each piece's ``ids``."""
-    return pack_documents(docs, load_codec(PACKING_TOKENIZER), SEPARATOR_ID).select(
+    codec = load_codec(PACKING_TOKENIZER)
+    return pack_documents(docs, codec, SEPARATOR_ID, max_gap=MAX_GAP).select(
         *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"),
         *("sequence_id", "offset", "tier", "step", "rank", "ids"),
     )

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from tastefit.llm.inputs import load_codec
 from tastefit.llm.packing import ID_TYPE, pack_documents, sequences
 from tastefit.llm.packing_steps import balanced_steps
+from tastefit.llm.packing_windows import Piece, Tiers
 from tastefit.llm.recipe import PACKING_TOKENIZER
 from tastefit.sources.scratch import materialize
 from tests.llm.samples import library_tokenizer, odd_rows, prose
@@ -71,6 +75,64 @@ def test_short_documents_stay_whole_and_fill_the_gaps_of_long_windows(docs_of, c
     assert (openers.length > openers.tier // 2).all()
 
 
+def placed_by_hand(lengths):
+    """Each tier's windows as lists of lengths, by trying every window for every document."""
+    waiting, packed = sorted(lengths, reverse=True), {}
+    for tier in TIERS[::-1]:
+        windows = packed[tier] = []
+        while waiting and (waiting[0] > tier // 2 or tier == TIERS[0]):
+            roomy = [at for at, window in enumerate(windows) if sum(window) + waiting[0] <= tier]
+            # Of equally full windows, the one that has been so the longest is taken.
+            fullest = windows.pop(max(roomy, key=lambda at: sum(windows[at]))) if roomy else []
+            windows.append([*fullest, waiting.pop(0)])
+        for window in sorted(windows, key=sum, reverse=True):
+            while fitting := [n for n in waiting if sum(window) + n <= tier]:
+                window.append(fitting[0])
+                waiting.remove(fitting[0])
+    return {tier: sorted(windows) for tier, windows in packed.items()}
+
+
+def windows_of(lengths, close_gaps=True, max_gap=0, min_piece=8):
+    waiting = sorted(Piece(length, row, 0) for row, length in enumerate(lengths))
+    return Tiers(TIERS[::-1], close_gaps, max_gap, min_piece).pack(waiting)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_placement_equals_trying_every_window(seed):
+    rng = random.Random(seed)
+    lengths = [1 + int(255 * rng.random() ** (1 + seed)) for _ in range(400)]
+    found = {
+        tier: sorted([piece.length for piece in window.pieces] for window in windows)
+        for tier, windows in windows_of(lengths, close_gaps=False).items()
+    }
+    assert found == placed_by_hand(lengths)
+
+
+@pytest.mark.parametrize("max_gap", [0, 2])
+@pytest.mark.parametrize("bounds", [(1, 256), (250, 255), (129, 131), (11, 11), (1, 20), (33, 33)])
+def test_closing_gaps_makes_no_tiny_piece_and_shreds_no_document(bounds, max_gap):
+    rng = random.Random(0)
+    lengths, pieces, padded = [rng.randint(*bounds) for _ in range(2000)], [], []
+    for tier, windows in windows_of(lengths, max_gap=max_gap).items():
+        pieces += [piece for window in windows for piece in window.pieces]
+        padded += [(tier, window.gap) for window in windows if window.gap]
+        assert all(sum(p.length for p in own.pieces) == tier - own.gap > 0 for own in windows)
+    ids = sorted((p.chunk, p.skip + place) for p in pieces for place in range(p.length))
+    assert ids == [(row, place) for row, length in enumerate(lengths) for place in range(length)]
+    assert all(piece.length >= min(8, lengths[piece.chunk]) for piece in pieces)
+    assert max(Counter(piece.chunk for piece in pieces).values()) <= 2 * len(TIERS)
+    assert sum(tier < 256 for tier, _ in padded) <= 1 and all(gap > 0 for _, gap in padded)
+    # Documents of 11 ids cannot be cut, and leave 3 of every 256.
+    assert sum(gap for _, gap in padded) < (0.03 if bounds == (11, 11) else 0.01) * sum(lengths)
+
+
+def test_the_rest_of_a_long_document_is_no_tiny_piece(docs_of, codec):
+    rows = [(n, "a " * n) for n in range(250, 270)]
+    pieces = packed(docs_of(rows), codec, min_piece=8).toArrow()
+    assert_holds_every_id_once(pieces, rows)
+    assert min(pieces["length"].to_pylist()) >= 8
+
+
 def test_the_ranks_of_a_step_get_equal_tokens_and_similar_work(docs_of, codec):
     windows = filled_windows(packed(docs_of(MIXED_LENGTHS), codec).toArrow())
     assert (windows.groupby("step").tier.nunique() == 1).all()
