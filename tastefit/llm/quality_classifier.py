@@ -100,7 +100,8 @@ def fit_quality_model(
     """Fit to rows of ``statistics`` and ``label``; repeats all count.
 
     Rows whose label is not 0 or 1 are ignored. With labels of one kind every text scores that
-    label, and with none it scores 1, so that a filter drops nothing without evidence.
+    label, and with none it scores 1, so that a filter drops nothing without evidence. Other
+    columns are ignored.
 
     Args:
         bandwidth: The width of the kernel, in standard deviations of each statistic.

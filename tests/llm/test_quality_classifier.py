@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import re
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -18,7 +22,7 @@ from tastefit.llm.quality_classifier import (
     quality_score,
 )
 from tastefit.sources.tables import local_table
-from tests.llm.samples import clean_rows, junk, odd_rows
+from tests.llm.samples import ODD_TEXTS, classes_by_hand, clean_rows, junk, odd_rows
 
 LABELLED = clean_rows(240) + [(k, junk(k, 60 + k % 200, k), "aa") for k in range(500, 620)]
 
@@ -27,6 +31,29 @@ def scores(docs, model):
     return docs.select("doc_id", quality_score(document_statistics("text"), model)).collect()
 
 
+def statistics_by_hand(text):
+    words, classes = re.findall(r"[^ \t-\r]+", text), classes_by_hand(text)
+    lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
+    letters = [sum(classes_by_hand(word)[:3]) for word in words]
+    of_characters = [classes[1], classes[3], classes[5], classes[6], classes[7] + classes[8]]
+    doubled = sum(a == b for a, b in pairwise(words))
+    of_words = [sum(1 <= n <= 3 for n in letters), letters.count(0), doubled]
+    return [
+        *(math.sqrt(n / (len(text) + 24)) for n in of_characters),
+        math.log(1 + len("".join(words)) / max(len(words), 1)),
+        *(math.sqrt(n / (len(words) + 4)) for n in of_words),
+        math.log(1 + len(set(words)), 1 + max(len(words), 1)),
+        1 - len(set(lines)) / len(lines) if lines else 0,
+    ]
+
+
+def test_statistics_equal_counting_each_text_by_hand(docs_of):
+    texts = ODD_TEXTS + [text for _, text, _ in LABELLED[234:248]]
+    found = docs_of(enumerate(texts)).select("doc_id", document_statistics("text")).collect()
+    for text, (_, statistics) in zip(texts, sorted(found), strict=True):
+        assert statistics == pytest.approx(statistics_by_hand(text or ""))
+
+
 def test_unseen_junk_is_told_from_prose_and_odd_texts_get_a_score(docs_of):
     examples = recipe.with_statistics(docs_of([row for row in LABELLED if row[0] % 7]))
     model = fit_quality_model(examples.withColumn("label", F.expr("int(doc_id < 500)")))
