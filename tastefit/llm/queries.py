@@ -10,13 +10,16 @@ from tastefit.llm.cross_entropy import cross_entropy_difference
 from tastefit.llm.inputs import in_fold, load_codec, read_table
 from tastefit.llm.jaccard_join import jaccard_classes
 from tastefit.llm.language_id import fit_language_model, predict_language
+from tastefit.llm.language_references import fit_references
 from tastefit.llm.lexical_search import index_documents, search
-from tastefit.llm.nearest_neighbours import build_index, nearest_neighbours
+from tastefit.llm.nearest_neighbours import nearest_neighbours
+from tastefit.llm.packing_steps import with_balanced_steps
 from tastefit.llm.quality_classifier import quality_score
-from tastefit.llm.quality_rules import fit_references, quality_verdict
+from tastefit.llm.quality_rules import quality_verdict
 from tastefit.llm.sharding import document_size, shard_documents
 from tastefit.llm.simhash import near_duplicate_classes
 from tastefit.llm.source_audit import audit_sources
+from tastefit.llm.vector_index import build_index
 from tastefit.llm.warc_reader import read_packages, resolve_revisits
 from tastefit.llm.warc_writer import sha1_base32, write_packages
 from tastefit.operators.joins import lookup
@@ -53,8 +56,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tiered_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of up to 2,048 tokens."""
-    return recipe.packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
+    """Where each piece of each document lies in sequences of up to 2,048 tokens, and its step."""
+    pieces = recipe.packed_pieces(read_table(spark, data_dir, "documents"))
+    return with_balanced_steps(pieces.drop("ids"), recipe.RANKS)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,14 +104,17 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packaged_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as read back from ZIP-packaged WARC archives that store each payload once."""
     folder = scratch_folder(spark, "archives")
-    write_packages(read_table(spark, data_dir, "pages"), folder)
+    written = write_packages(read_table(spark, data_dir, "pages"), folder)
     records = read_packages(spark, folder)
-    return resolve_revisits(
+    pages = resolve_revisits(
         records.select("page_id", "record_id", "record_type", "refers_to", "payload"),
         payload_bytes=F.length("payload").cast("bigint"),
         payload_digest=sha1_base32("payload"),
         original_id=F.col("page_id"),
-    ).selectExpr(
+    )
+    if (read := pages.count()) != written:
+        raise ValueError(f"{written} records were written to {folder}, but {read} were read")
+    return pages.selectExpr(
         *("page_id", "payload_bytes", "payload_digest", "record_type"),
         "IF(record_type = 'revisit', original_id, NULL) AS refers_to",
     )
