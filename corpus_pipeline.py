@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastefit.llm import recipe
 from tastefit.llm.inputs import read_table
-from tastefit.llm.packing_steps import balanced_steps
+from tastefit.llm.language_references import fit_references
+from tastefit.llm.packing_steps import balanced_steps, with_balanced_steps
 from tastefit.llm.quality_classifier import document_statistics, quality_score
-from tastefit.llm.quality_rules import fit_references, quality_verdict
+from tastefit.llm.quality_rules import quality_verdict
 from tastefit.llm.simhash import drop_near_duplicates
 from tastefit.session import build_session
 from tastefit.sources.scratch import advance
@@ -24,26 +25,37 @@ from tastefit.sources.scratch import advance
 def keep_likely_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, fitted to these documents' labels, scores too low.
 
-    A null text is scored as an empty one, and repeated rows fare alike. If none of the documents
-    has a label, all stay.
+    A null text is scored as an empty one, a long one whole, and repeated rows fare alike. If none
+    of the documents has a label, all stay.
     """
     model = recipe.quality_model(recipe.with_statistics(docs), read_table(spark, sf_dir, "labels"))
     return docs.where(quality_score(document_statistics("text"), model) >= recipe.MIN_QUALITY_SCORE)
 
 
 def keep_language_like(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, very short, repetitive, or far from every language in ``docs``."""
+    """Drop texts that are null, very short, repetitive, or far from every language in ``docs``.
+
+    A long text is judged whole, and one with a null ``lang`` by the languages of its script.
+    Repeated rows all count towards the references, and stay or go together.
+    """
     return docs.where(quality_verdict("text", "lang", fit_references(docs))["kept"])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of repeated rows, copies and near copies."""
+    """Keep the first document of each group of repeated rows, copies and near copies.
+
+    Long texts are fingerprinted whole. Null and wordless texts are one group; a null id comes last.
+    """
     return drop_near_duplicates(docs, **recipe.NEAR_DUPLICATES)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack: a row per piece, with its ids and its place in a sequence and a step."""
-    return recipe.packed_pieces(docs)
+    """Tokenize and pack: a row per piece, with its ids and its place in a sequence and a step.
+
+    A null or empty text is the separator alone, and a long one spans several sequences. Repeated
+    rows and rows without an id are each packed. Steps are balanced over the whole corpus.
+    """
+    return with_balanced_steps(recipe.packed_pieces(docs), recipe.RANKS)
 
 
 STAGES = [
