@@ -1,4 +1,4 @@
-"""The two quality rules that need no reference: a text must be long enough and not repeat itself."""
+"""The two rules that need no reference: a text must be long enough, and not repeat itself."""
 
 from __future__ import annotations
 

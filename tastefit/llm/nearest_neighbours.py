@@ -170,7 +170,7 @@ def _search_meetings(
 def _runs(
     batches: Iterator[pa.RecordBatch], key: list[str]
 ) -> Iterator[tuple[list[int], Iterator[pa.RecordBatch]]]:
-    """Each value of the sorted whole-number ``key``, with the slices of the batches that have it."""
+    """Each value of the sorted whole-number ``key``, with the slices of batches that have it."""
 
     def slices() -> Iterator[pa.RecordBatch]:
         for batch in batches:

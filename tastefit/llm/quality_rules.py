@@ -93,11 +93,11 @@ def quality_verdict(
     under one ``lang`` fare alike.
 
     A text's home language is its ``lang``. If that is null or has no reference, it is the language
-    with the most words in the text's main script (ties: the first name). ``word_distance`` is to the
-    nearest of its home and those languages whose common words it uses at least half as much as they
-    do, so a wrong ``lang`` does no harm. ``class_distance`` is to the nearest of all references. If
-    no reference has its script, a text has no word distance, and its classes are compared with
-    ``PROSE_SHAPES``.
+    with the most words in the text's main script (ties: the first name). ``word_distance`` is to
+    the nearest of its home and those languages whose common words it uses at least half as much as
+    they do, so a wrong ``lang`` does no harm. ``class_distance`` is to the nearest of all
+    references. If none has its script, a text has no word distance, and its classes are compared
+    with ``PROSE_SHAPES``.
 
     Both distances are null for a text without words. A distance does not count while the text has
     fewer characters (``classes``) or words (``words``) than its limit's ``min_length``.
