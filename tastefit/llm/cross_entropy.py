@@ -10,14 +10,14 @@ counts of just its own n-grams, and works out the loss of each of its tokens und
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -45,6 +45,9 @@ SCORES = (
     "target_bits double, background_bits double, score double"
 )
 
+# Spark's increasing ids leave this much room for the rows of each task.
+LINES_PER_TASK = 2**33
+
 
 @dataclass(frozen=True)
 class MatchedModels:
@@ -124,19 +127,21 @@ def cross_entropy_difference(
     hop = Hop(math.ceil(max(order - 1, 1) * max(totals[1], 1) / bucket_ngrams))
 
     # Asking and scoring read the files of one shuffle, so the tokens are moved once.
-    by_block = spread(blocks, "block", n_blocks or 1)
-    questions = by_block.cogroup(spread(word_ids, "asker", n_blocks or 1)).applyInArrow(
+    by_own_block = _block_spreader(blocks, n_blocks or 1, word_hop)
+    by_block = by_own_block(blocks, "block")
+    questions = by_block.cogroup(by_own_block(word_ids, "asker")).applyInArrow(
         lambda block, ids: _questions(models, hop, block, ids), MESSAGES
     )
     counts = answer(questions, hop).withColumn("of_words", F.lit(False))
     answers = counts.union(word_ids.withColumn("of_words", F.lit(True)))
-    scores = by_block.cogroup(spread(answers, "asker", n_blocks or 1)).applyInArrow(
+    scores = by_block.cogroup(by_own_block(answers, "asker")).applyInArrow(
         lambda block, answered: _scores(models, hop, block, answered),
         f"key_high bigint, key_low bigint, {SCORES}",
     )
     scores = materialize(scores)
     discard(blocks, word_ids)
-    return lookup(rows.select("doc_id", *TEXT_KEY), scores, TEXT_KEY).drop(*TEXT_KEY)
+    rows = rows.select("doc_id", *TEXT_KEY)
+    return lookup(rows, scores, TEXT_KEY, may_broadcast=False).drop(*TEXT_KEY)
 
 
 def _stored_blocks(texts: DataFrame, hop: Hop) -> list[DataFrame]:
@@ -148,6 +153,23 @@ def _stored_blocks(texts: DataFrame, hop: Hop) -> list[DataFrame]:
     return materialize_parts(parts, ["block", *BLOCK], ["asker", "bucket", "numbers"])
 
 
+def _block_spreader(
+    blocks: DataFrame, n_blocks: int, hop: Hop
+) -> Callable[[DataFrame, str], GroupedData]:
+    """Spread rows by a block's name, which holds the task that made it and its first line there.
+
+    A full block has a line for itself and one for each bucket, so this numbers all tasks' first
+    blocks, then their second ones, and so on.
+    """
+    makers = (blocks.agg(F.max("block")).first()[0] or 0) // LINES_PER_TASK + 1
+
+    def by_block(rows: DataFrame, name: str) -> GroupedData:
+        nth, maker = f"{name} % {LINES_PER_TASK} div {1 + hop.fan}", f"{name} div {LINES_PER_TASK}"
+        return spread(rows, name, n_blocks, F.expr(f"{nth} * {makers} + {maker}"))
+
+    return by_block
+
+
 def _block(hop: Hop, texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """``LINES`` with tokens that are ``EDGE``, or ``FIRST_WORD`` plus a place in the answers."""
     words = words_of(texts["text"])

@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastefit.llm.batches import offsets_of
@@ -115,12 +115,16 @@ def joined(answers: pa.Table) -> np.ndarray:
     return np.hstack([unpack(part.as_py()) for part in answers.sort_by("bucket")["numbers"]])
 
 
-def spread(rows: DataFrame, key: str, loads: int) -> GroupedData:
+def spread(rows: DataFrame, key: str, loads: int, number: Column | None = None) -> GroupedData:
     """Group ``rows`` by ``key`` over one task for each of so many ``loads``.
 
-    Packed rows understate their work, so the tasks follow the corpus and not the bytes.
+    Packed rows understate their work, so the tasks follow the corpus and not the bytes. Keys are
+    dealt out in the order of their ``number``, by default the key itself; a hash would give the
+    unluckiest task ever more of them as the corpus grows.
     """
-    return rows.repartition(min(loads, MOST_TASKS), key).groupBy(key)
+    tasks = min(loads, MOST_TASKS)
+    task = F.pmod(key if number is None else number, F.lit(tasks)).cast("int")
+    return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", key)
 
 
 def pack(numbers: np.ndarray) -> bytes:
