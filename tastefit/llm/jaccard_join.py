@@ -155,7 +155,7 @@ def _with_prefixes(sets: DataFrame, threshold: Threshold, blocks: int) -> DataFr
             prefix = rarest[: threshold.prefix_length(end - first)]
             prefixes.append(prefix[frequencies[prefix] > 1])
         return (
-            block.drop_columns("block")
+            block.drop_columns(["block", "task"])
             .append_column("prefix", lists_of([shingles[own] for own in prefixes]))
             .append_column("frequencies", lists_of([frequencies[own] for own in prefixes]))
             .filter([len(own) > 0 for own in prefixes])
@@ -169,7 +169,7 @@ def _classes(rows: DataFrame, catalogue: DataFrame, links: DataFrame) -> DataFra
     """Hand the components and link counts of the distinct sets on to all their rows."""
     labels = component_labels(links.selectExpr("set_id AS a", "root AS b").where("a != b"))
     partners = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
-    linked = partners.join(labels.toDF("set_id", "label"), "set_id")
+    linked = partners.join(labels.toDF("set_id", "label").hint("merge"), "set_id")
     texts = materialize(
         catalogue.join(linked.hint("merge"), "set_id", "left").selectExpr(
             *TEXT_KEY,
@@ -178,9 +178,9 @@ def _classes(rows: DataFrame, catalogue: DataFrame, links: DataFrame) -> DataFra
             "IF(size > 0, copies - 1 + coalesce(partners, 0), 0) AS n_links",
         )
     )
-    members = materialize(lookup(rows, texts, TEXT_KEY).drop(*TEXT_KEY))
+    members = materialize(lookup(rows, texts, TEXT_KEY, may_broadcast=False).drop(*TEXT_KEY))
     discard(rows, catalogue, links, texts)
     firsts = members.where("n_links > 0").groupBy("label").agg(F.min("doc_id").alias("first"))
-    return lookup(members, materialize(firsts), "label").selectExpr(
+    return lookup(members, materialize(firsts), "label", may_broadcast=False).selectExpr(
         "doc_id", "n_shingles", "coalesce(first, doc_id) AS component_id", "n_links"
     )

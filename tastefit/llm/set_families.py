@@ -97,7 +97,7 @@ def family_links(families: DataFrame, pairs: DataFrame, threshold: Threshold) ->
     for side in "ab":
         fields = (F.col(name).alias(f"{side}_{name}") for name in Family._fields)
         contents = families.select(F.col("family").alias(side), *fields)
-        meetings = lookup(meetings, contents, side, "inner", probe=pairs)
+        meetings = lookup(meetings, contents, side, "inner", probe=pairs, may_broadcast=False)
     schema = "set_id bigint, root bigint, partners bigint"
     return map_batches(meetings, partial(_verify, threshold), schema)
 
