@@ -44,6 +44,9 @@ TALLY_BYTES, TALLY_ROWS = 16 * 1024 * 1024, 100_000
 # The most pairs of sources that one task works on at a time.
 PAIRS_AT_ONCE = 1_000_000
 
+# To occupy idle tasks, a language's terms are cut into slices with as few as this many counts.
+FEWEST_SLICE_COUNTS = 2000
+
 
 def audit_sources(
     docs: DataFrame,
@@ -66,7 +69,7 @@ def audit_sources(
 
     Args:
         min_documents: A language keeps the terms that at least this many of its documents have.
-        slice_counts: The mean number of counts, one per term and source, that are compared at once.
+        slice_counts: About the most counts, one per term and source, that are compared at once.
     """
     if top_terms < 1 or smoothing < 1:
         raise ValueError("top_terms and smoothing must be at least 1")
@@ -170,10 +173,13 @@ def _source_pairs(
     terms: DataFrame, groups: DataFrame, smoothing: int, slice_counts: int
 ) -> DataFrame:
     """Add up tiles: each is a hashed slice of the terms, for one band of the sources."""
+    partitions = shuffle_partitions(terms.sparkSession)
+    worthwhile = f"lang_counts div greatest(lang_sources * lang_sources, {FEWEST_SLICE_COUNTS})"
+    needed = f"ceil(lang_counts / {slice_counts})"
     tiled = groups.where("lang_sources > 1").selectExpr(
         *GROUP,
         "divisor",
-        f"greatest(ceil(lang_counts / {slice_counts}), 1) AS slices",
+        f"greatest({needed}, least({worthwhile}, {partitions}), 1) AS slices",
         f"least(ceil(lang_sources * lang_sources / {PAIRS_AT_ONCE}), lang_sources) AS bands",
     )
     layouts = materialize(tiled.select("lang", "slices", "bands").distinct())
@@ -185,7 +191,7 @@ def _source_pairs(
     # The partition count is fixed because a tile's bytes understate its pairs of sources.
     counts, sources = (
         side.withColumn("band", F.expr("explode(sequence(0L, bands - 1))"))
-        .repartition(shuffle_partitions(terms.sparkSession), *tile)
+        .repartition(partitions, *tile)
         .groupBy(*tile)
         for side in (counts, sources)
     )
