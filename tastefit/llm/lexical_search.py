@@ -28,9 +28,10 @@ from tastefit.llm.batches import (
     whole_text,
 )
 from tastefit.llm.presence_masks import PresenceBitmaps
+from tastefit.llm.totals import MOST_TASKS
 from tastefit.operators.joins import lookup, match_many
+from tastefit.operators.partitioning import PIECES_PER_TASK
 from tastefit.operators.ranking import first_per_group
-from tastefit.session import shuffle_partitions
 from tastefit.sources.scratch import materialize
 
 SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
@@ -153,9 +154,10 @@ def search(
     )
     lists = postings.selectExpr("shard", "term", "postings", "explode(blocks) AS block")
     meetings = materialize(listings.select(*MEETING))
-    # The partition count is fixed because a meeting's bytes understate its work.
+    # A meeting's bytes understate its work. With spare tasks, few meetings hash to the same one.
+    tasks = min(PIECES_PER_TASK * max(index.n_shards, 1) * blocks, MOST_TASKS)
     shards, visitors = (
-        side.repartition(shuffle_partitions(items.sparkSession), *MEETING).groupBy(*MEETING)
+        side.repartition(tasks, *MEETING).groupBy(*MEETING)
         for side in (
             lists.unionByName(listings, allowMissingColumns=True),
             match_many(meetings, weighted, ["block"]),
