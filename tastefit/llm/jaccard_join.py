@@ -112,7 +112,7 @@ def _sketches(
 
 
 def _with_hope(sketches: DataFrame, threshold: Threshold) -> DataFrame:
-    """A set is not ``hopeful`` if its sketch alone could fill its prefix with shingles of its own."""
+    """A set is not ``hopeful`` if its sketch could fill its prefix with unshared shingles."""
     unshared = (
         sketches.selectExpr("set_id", "explode(sketch) AS shingle")
         .groupBy("shingle")

@@ -76,7 +76,7 @@ class PresenceBitmaps:
         return groups, ceilings
 
     def _impacts_of(self, terms: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """A matrix of terms by documents. A posting is found by counting the bits before its own."""
+        """A matrix of terms by documents. A posting is found by counting the bits before it."""
         cells, bits = (terms[:, None], places // 64), _bit(places)
         words = self._bitmaps[cells]
         postings = self._before[cells] + np.bitwise_count(words & (bits - 1))

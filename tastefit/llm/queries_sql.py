@@ -87,7 +87,8 @@ links AS MATERIALIZED (
     GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))),
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM sets
-    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id)
+    UNION SELECT reached.doc_id, links.other
+    FROM reached JOIN links ON reached.other = links.doc_id)
 SELECT doc_id, len(shingles) AS n_shingles,
     (SELECT min(other) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
     (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links

@@ -56,7 +56,8 @@ def near_copies():
 
 def test_classes_and_links_equal_comparing_all_pairs(docs_of):
     rows = odd_rows() + clean_rows(30) + near_copies()
-    rows += [(4000, "TWO\twords"), (4001, "É"), (4002, "é"), (4003, ""), (None, "no id at all")] * 2
+    short = [(4000, "TWO\twords"), (4001, "É"), (4002, "é"), (4003, "")]
+    rows += [*short, (None, "no id at all")] * 2
     rows += [(4004, edited(prose(60_000, seed=99), 500, random.Random(1)))]
     assert_same_rows(jaccard_classes(docs_of(rows)), joined_by_hand(rows))
 

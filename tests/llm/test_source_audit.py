@@ -97,7 +97,8 @@ def test_merged_skybands_are_the_skyband_of_the_whole_group(spark):
     expected = [
         row
         for row in rows
-        if sum(g == row[0] and t < row[1] and n >= row[2] and m <= row[3] for g, t, n, m in rows) < 5
+        if sum(g == row[0] and t < row[1] and n >= row[2] and m <= row[3] for g, t, n, m in rows)
+        < 5
     ]
     terms = local_table(spark, rows, "source string, term string, n bigint, lang_n bigint")
     assert_same_rows(skyband.skyband(terms.repartition(5), ["source"], 5), expected)
