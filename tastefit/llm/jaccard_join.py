@@ -8,6 +8,7 @@ al. 2017, "Leveraging Set Relations in Exact Set Similarity Join"):
   and the first entry that lies too late ends its block.
 - In :mod:`tastefit.llm.set_families`, very similar sets form a family that probes the index once.
   Only its pivot is compared in full, and the answers of the others are derived from the pivot's.
+  Families that :mod:`tastefit.llm.set_cliques` proves to link throughout do not even meet.
 
 Exact copies are joined once, and a set with too many shingles that no other has is not joined.
 """

@@ -49,12 +49,15 @@ class Threshold:
 
 
 def candidate_pairs(families: DataFrame, list_entries: int) -> DataFrame:
-    """Each pair ``(a, b)`` of different families in which two sets may link, once.
+    """Each pair ``(a, b)`` of different families or cliques in which two sets may link, once.
 
-    A list with more than ``list_entries`` entries is cut into pieces, and every two of those meet
-    in a task of their own.
+    A clique has one entry in a list, so its families never find each other. A list with more than
+    ``list_entries`` entries is cut into pieces, and every two of those meet in a task of their own.
     """
-    entries = families.selectExpr("family", "inline(arrays_zip(shingle, size, reach))")
+    listed = families.selectExpr("clique", "family", "inline(arrays_zip(shingle, size, reach))")
+    merged = "IF(count(*) = 1, min(family), clique) family", "min(size) size", "max(reach) reach"
+    of_cliques = listed.where("clique < 0").groupBy("clique", "shingle").agg(*map(F.expr, merged))
+    entries = listed.where("clique IS NULL").unionByName(of_cliques).drop("clique")
     pieces = F.ceil(F.count("*") / list_entries).alias("pieces")
     long_lists = materialize(entries.groupBy("shingle").agg(pieces).where("pieces > 1"))
     return (

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tastefit.llm.batches import map_batches, one_row, owners_of, spans
 from tastefit.llm.prefix_lists import Threshold
+from tastefit.llm.set_cliques import between_families, clique_links, with_cliques
 from tastefit.operators.components import smallest_connected
 from tastefit.operators.joins import lookup
 from tastefit.session import shuffle_partitions
@@ -60,7 +61,8 @@ def form_families(
     A set's ``anchor`` is the first shingle of its prefix that is over half as frequent as the last.
     That passes over the set's own edits, so nearly all versions of one text have the same anchor.
     Those that have it too late to link with each other by it are kept apart, which lets the index
-    skip them wholesale. An anchor with many sets or shingles makes several families.
+    skip them wholesale. An anchor with many sets or shingles is a crowd of several families, and
+    those of its tight sets have the same ``clique``.
     """
     steady = "transform(frequencies, n -> 2 * n > element_at(frequencies, -1))"
     unshared = f"size * {100 - threshold.percent} div 100 + 1 - size(prefix)"
@@ -71,15 +73,27 @@ def form_families(
         .withColumn("late", ~threshold.links(F.col("size"), F.col("edits")))
     )
     load = F.greatest(F.count("*") / family_sets, F.sum("size") / family_shingles)
-    large = anchored.groupBy("anchor", "late").agg(F.ceil(load).alias("parts")).where("parts > 1")
-    kin = "anchor", "late", "part"
+    parts, kin = F.ceil(load).alias("parts"), ("anchor", "late", "clique", "part")
+    crowds = anchored.groupBy("anchor", "late").agg(
+        F.expr("-1 - min(set_id) AS crowd"), F.expr("count(*) AS crowd_sets"), parts
+    )
+    crowds = materialize(crowds.where("parts > 1").drop("parts"))
+    placed = anchored.selectExpr("*", "bigint(NULL) AS clique", "1L AS parts")
+    if n_crowds := crowds.count():
+        crowded = lookup(anchored, crowds, ["anchor", "late"], "inner", rows=n_crowds)
+        crowded = materialize(with_cliques(crowded, threshold))
+        # Counted apart, a large crowd's few loose sets make few families, and so few meetings.
+        crowded = crowded.withColumn("loose", F.isnull("clique"))
+        sides = materialize(crowded.groupBy("crowd", "loose").agg(parts))
+        crowded = lookup(crowded, sides, ["crowd", "loose"], rows=2 * n_crowds)
+        placed = lookup(placed, crowds, ["anchor", "late"], "left_anti", rows=n_crowds)
+        placed = placed.union(crowded.select(*placed.columns))
     return (
-        lookup(anchored, materialize(large), ["anchor", "late"])
-        .withColumn("part", F.expr("pmod(xxhash64(set_id), coalesce(parts, 1))"))
+        placed.withColumn("part", F.expr("pmod(xxhash64(set_id), parts)"))
         .select(*kin, "edits", "set_id", "copies", "shingles", "prefix")
         .repartition(shuffle_partitions(sets.sparkSession), *kin)
         .groupBy(*kin)
-        .applyInArrow(lambda members: _family(threshold, members), FAMILIES)
+        .applyInArrow(lambda members: _family(threshold, members), f"{FAMILIES}, clique bigint")
         .withColumn("family", F.col("set_ids")[0])
     )
 
@@ -88,10 +102,17 @@ def family_links(families: DataFrame, pairs: DataFrame, threshold: Threshold) ->
     """Verify each family with itself and the candidate ``pairs``: ``(set_id, root, partners)``.
 
     A set gets a row from each meeting in which it links: a set that it is connected with there,
-    and the copies of the sets that it links with.
+    and the copies of the sets that it links with. One more row stands for all of its clique.
     """
-    alone = families.where("size(set_ids) > 1").selectExpr("family AS a", "family AS b")
-    pairs = materialize(pairs.union(alone))
+    alone = families.where("size(set_ids) > 1 AND clique IS NULL")
+    pairs = materialize(pairs.union(alone.selectExpr("family AS a", "family AS b")))
+    if (cliques := families.where("clique < 0")).isEmpty():
+        return _meetings(families, pairs, threshold)
+    met = _meetings(families, between_families(pairs, cliques), threshold)
+    return met.union(clique_links(cliques))
+
+
+def _meetings(families: DataFrame, pairs: DataFrame, threshold: Threshold) -> DataFrame:
     # Each pair is about to get two whole families, which its few bytes do not tell Spark.
     meetings = pairs.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
     for side in "ab":
@@ -133,6 +154,24 @@ def derived_distances(a: Family, b: Family) -> np.ndarray:
     return distances.astype(np.int64)
 
 
+def connected_members(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and then the columns of a matrix that have a link, and the first that each reaches.
+
+    In a dense matrix each one's first link connects nearly all, so only the links that still join
+    two components are listed after those.
+    """
+    n_rows = len(linked)
+    if np.count_nonzero(linked) > 4 * sum(linked.shape):
+        firsts, root_of = np.zeros_like(linked), np.zeros(sum(linked.shape), np.int64)
+        for axis in (0, 1):
+            np.put_along_axis(firsts, linked.argmax(axis, keepdims=True), True, axis)
+        members, roots = connected_members(linked & firsts)
+        root_of[members] = roots
+        linked = linked & (firsts | (root_of[:n_rows, None] != root_of[n_rows:]))
+    rows, columns = np.nonzero(linked)
+    return smallest_connected(rows, n_rows + columns)
+
+
 def _family(threshold: Threshold, members: pa.Table) -> pa.Table:
     """The pivot is the member with the fewest edits, which is likely to be near all others."""
     members = members.sort_by([("edits", "ascending"), ("set_id", "ascending")])
@@ -156,7 +195,8 @@ def _family(threshold: Threshold, members: pa.Table) -> pa.Table:
         n_changes=np.array([len(own) for own in changes]),
         changes=np.concatenate(changes),
     )
-    return pa.table(one_row(**family._asdict(), shingle=shingles, size=least, reach=farthest))
+    row = one_row(**family._asdict(), shingle=shingles, size=least, reach=farthest)
+    return pa.table(row).append_column("clique", members["clique"][:1])
 
 
 def _verify(threshold: Threshold, meetings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -174,7 +214,6 @@ def _links(threshold: Threshold, a: Family, b: Family) -> np.ndarray:
     linked = threshold.links(a.sizes[:, None] + b.sizes, derived_distances(a, a if alone else b))
     if alone:
         linked = np.triu(linked, 1)
-    rows, columns = np.nonzero(linked)
-    members, roots = smallest_connected(rows, len(a.sizes) + columns)
+    members, roots = connected_members(linked)
     ids, partners = np.append(a.set_ids, b.set_ids), np.append(linked @ b.copies, a.copies @ linked)
     return np.stack([ids[members], ids[roots], partners[members]])

@@ -11,7 +11,10 @@ import pytest
 from tastefit.llm import jaccard_join, prefix_lists, set_families
 from tastefit.llm.jaccard_join import jaccard_classes
 from tastefit.llm.prefix_lists import reachable_pairs
-from tastefit.llm.set_families import Family, derived_distances
+from tastefit.llm.set_cliques import between_families
+from tastefit.llm.set_families import Family, connected_members, derived_distances
+from tastefit.operators.components import smallest_connected
+from tastefit.sources.tables import local_table
 from tests.llm.samples import clean_rows, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -95,6 +98,50 @@ def test_a_template_that_links_nothing_brings_no_two_families_together(docs_of,
     assert counted == [30, 0]
 
 
+def version(words, own, name):
+    """So many numbered words, with other ones in the places ``own``."""
+    return " ".join(f"{name}-{k}" if k in own else f"word{k}" for k in range(words))
+
+
+def test_tight_versions_of_a_text_all_link_without_any_meeting(docs_of, monkeypatch):
+    rows = [(k, version(120, [60], k // 2)) for k in range(400)]
+    met, meetings = [], set_families._meetings
+
+    def counting(families, pairs, threshold):
+        met.append(pairs.count())
+        return meetings(families, pairs, threshold)
+
+    monkeypatch.setattr(set_families, "_meetings", counting)
+    assert_same_rows(jaccard_classes(docs_of(rows), family_sets=10), joined_by_hand(rows))
+    assert met == [0]
+
+
+def test_sets_on_either_side_of_a_cliques_edge_keep_all_their_links(docs_of, scaled_out):
+    # Of 90 words, five other ones leave a set just tight, and two such sets just linked.
+    rng, options = random.Random(0), {"shingle_words": 1, "min_percent": 80}
+    changed = [rng.sample(range(90), n) for n in [1, 2, 5, 5, 5, 6, 9, 11] * 25]
+    rows = [(k, version(90, own, k % 60)) for k, own in enumerate(changed)]
+    rows += rows[:9]
+    found = jaccard_classes(docs_of(rows), **options, family_sets=5)
+    assert_same_rows(found, joined_by_hand(rows, **options))
+
+
+def test_two_cliques_meet_family_by_family_and_once(spark):
+    parts = local_table(spark, [(-1, 1), (-1, 4), (-2, 2), (-2, 3)], "clique bigint, family bigint")
+    pairs = local_table(spark, [(-2, -1), (-1, 0), (-1, 2), (3, 4), (7, 8)], "a bigint, b bigint")
+    expected = [(0, 1), (0, 4), (1, 2), (1, 3), (2, 4), (3, 4), (7, 8)]
+    assert_same_rows(between_families(pairs, parts), expected)
+
+
+def test_a_dense_matrix_has_the_components_of_all_its_links():
+    rng = np.random.default_rng(0)
+    rows, columns = rng.integers(0, 6, (90, 1)), rng.integers(1, 7, 120)
+    linked = (rows == columns) & (rng.random((90, 120)) < 0.9)
+    linked[np.flatnonzero(rows == 1)[-1], np.flatnonzero(columns == 2)[-1]] = True
+    a, b = np.nonzero(linked)
+    np.testing.assert_array_equal(connected_members(linked), smallest_connected(a, 90 + b))
+
+
 def test_skipping_blocks_finds_exactly_the_entries_that_reach_each_other(monkeypatch):
     monkeypatch.setattr(prefix_lists, "PAIRS_AT_ONCE", 500)
     rng = np.random.default_rng(0)
