@@ -61,45 +61,54 @@ def with_neighbours(
 
 
 def sessions(
-    rows: DataFrame, keys: Sequence[str], time: str, gap: int, *aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap: int,
+    *aggregates: Column,
+    until: str | None = None,
 ) -> DataFrame:
     """A row per key and session: ``session_no`` from 1, ``started``, ``ended`` and ``aggregates``.
 
     A session ends where the whole number ``time`` jumps by more than ``gap``, and may have any
     length. Rows without a time belong to none, and a null key is a key like any other.
+
+    With ``until``, each row lasts from ``time`` up to that column, if it is later. So sessions that
+    were found before can be merged with each other and with new rows, without their own rows.
     """
     if gap < 0:
         raise ValueError(f"the gap cannot be negative: {gap}")
     rows = rows.where(F.isnotnull(time))
-    hot = HotKeys(rows, keys)
-
-    def opens(start: Column, earlier_end: Column) -> Column:
-        return F.coalesce(F.try_subtract(start, earlier_end) > gap, F.lit(True)).cast("bigint")
+    hot, start = HotKeys(rows, keys), F.col(time)
+    end = F.greatest(start, until) if until else start
 
-    def numbered(part: DataFrame, *stretch: str) -> DataFrame:
+    def numbered(part: DataFrame, reached: Column, *stretch: str) -> DataFrame:
         along = Window.partitionBy(*stretch).orderBy(time)
-        marked = part.withColumn("session_no", opens(F.col(time), F.lag(time).over(along)))
-        return marked.withColumn("session_no", F.sum("session_no").over(along))
+        earlier = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
+        paused = F.try_subtract(start, "_reached") > gap, start > F.col("_reached"), F.lit(True)
+        opened = F.sum(F.coalesce(*paused).cast("bigint")).over(along)
+        marked = part.withColumn("_reached", F.greatest(earlier, reached))
+        return marked.withColumn("session_no", opened)
 
     def summarized(part: DataFrame) -> DataFrame:
-        bounds = F.min(time).alias("started"), F.max(time).alias("ended")
+        bounds = F.min(start).alias("started"), F.max(end).alias("ended")
         return part.groupBy(*keys, "session_no").agg(*bounds, *aggregates)
 
-    whole = summarized(numbered(rows.where(~hot.is_hot), *keys))
+    def handed_on(part: DataFrame, summary: Column, name: str) -> DataFrame:
+        across = Window.partitionBy(*keys).orderBy("_range")
+        of_earlier = summary.over(across.rowsBetween(Window.unboundedPreceding, -1)).alias(name)
+        return _with_edges(part, part.groupBy(*keys, "_range").agg(of_earlier), keys)
+
+    whole = summarized(numbered(rows.where(~hot.is_hot), F.lit(None), *keys))
     if not hot:
         return whole
-    ranges = numbered(sorted_ranges(rows.where(hot.is_hot), [*keys, time]), *keys, "_range")
-    across = Window.partitionBy(*keys).orderBy("_range")
-    # A range's first session is no new one if it continues the last of the range before.
-    continued = 1 - opens(F.min(time), F.lag(F.max(time)).over(across))
-    earlier = F.sum(F.col("own") - F.col("continued")).over(across) - F.col("own")
-    edges = (
-        ranges.groupBy(*keys, "_range")
-        .agg(F.max("session_no").alias("own"), continued.alias("continued"))
-        .select(*keys, "_range", earlier.alias("_earlier"))
-    )
-    merged = _with_edges(ranges, edges, keys)
-    return whole.union(summarized(merged.withColumn("session_no", F.expr("_earlier + session_no"))))
+    ranges = sorted_ranges(rows.where(hot.is_hot), [*keys, time])
+    # The rows of a range that continue an earlier range's session are numbered 0 there.
+    ranges = handed_on(ranges, F.max(F.max(end)), "_reached")
+    ranges = numbered(ranges, F.col("_reached"), *keys, "_range")
+    ranges = handed_on(ranges, F.sum(F.max("session_no")), "_earlier")
+    merged = ranges.withColumn("session_no", F.expr("coalesce(_earlier, 0) + session_no"))
+    return whole.union(summarized(merged))
 
 
 def _with_edges(ranges: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -93,6 +93,23 @@ def test_sessions_take_null_keys_and_the_most_distant_times(spark, either_scale)
     assert_same_rows(found, [(None, number, *own) for number, own in enumerate(bounds, 1)])
 
 
+def test_a_row_that_lasts_holds_its_session_open_across_ranges(spark, scaled_out, range_sizes):
+    rng = random.Random(4)
+    rows = [(rng.choice([None, 1, 1, k]), 9 * k, 9 * k + rng.randrange(-3, 9)) for k in range(900)]
+    rows += [(1, 500, 6000), (1, 7000, None), (None, -(2**63), 2**63 - 1), (None, -9, -9)]
+    expected = []
+    for key, own in by_key(rows):
+        runs = []
+        for first, last in sorted((first, max(first, last or first)) for first, last in own):
+            if not runs or first - runs[-1][1] > 10:
+                runs.append((first, last, 0))
+            runs[-1] = runs[-1][0], max(runs[-1][1], last), runs[-1][2] + 1
+        expected += [(key, number, *run) for number, run in enumerate(runs, 1)]
+    table = local_table(spark, rows, "key bigint, at bigint, last bigint")
+    assert_same_rows(sessions(table, ["key"], "at", 10, F.count("*"), until="last"), expected)
+    assert len(range_sizes) > 5
+
+
 @pytest.mark.parametrize("distinct", [False, True])
 def test_neighbours_are_handed_across_range_edges(spark, scaled_out, range_sizes, distinct):
     rng = random.Random(1)
