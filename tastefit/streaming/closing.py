@@ -1,39 +1,23 @@
-"""Tumbling days that close for good, with a state that does not grow with the age of the feed.
-
-The watermark is the latest ``logged_at`` so far, while the days go by ``rated_at``. Spark's own
-watermark must follow the column of its windows and silently drops what is behind it, so this job
-keeps the watermark and the open days beside its results, and commits them all together.
-"""
+"""Tumbling days on the live feed, each published once when no more of its ratings are due."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tastefit.functions.dates import MICROS_PER_HOUR, rating_day
-from tastefit.operators.cleaning import usable
 from tastefit.sources.increments import Increment, Replacement, appended, summed_by
-from tastefit.sources.scratch import materialize
-from tastefit.sources.tables import local_table
-from tastefit.streaming.delivery import StreamingJob
+from tastefit.streaming.ordered import MICROS_PER_DAY, OrderedFeedJob
 
 CELL = ("rating_day", "movie_id")
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
-
-# The watermark before the first event.
-LONG_AGO = -(2**62)
 
 
-class ClosedDays(StreamingJob):
+class ClosedDays(OrderedFeedJob):
     """Each day's final count and mean per movie, for a feed that arrives in order of ``logged_at``.
 
     A day closes when the watermark reaches its deadline, ``deadline_hours`` after its start. Its
     figures are then appended to ``closed_days`` and leave ``open_days``. An event that is logged
     from the deadline on, or that finds its day closed, is stored in ``late_events`` instead.
-
-    Redeliveries and disorder are absorbed for ``memory_hours`` behind the watermark. Whether an
-    older delivery is new cannot be told, so it is kept in ``stragglers`` and counts nowhere.
     """
 
     def __init__(
@@ -41,20 +25,8 @@ class ClosedDays(StreamingJob):
     ) -> None:
         """Both spans shape the stored tables and must not change between starts."""
         self.deadline = deadline_hours * MICROS_PER_HOUR
-        self.memory = memory_hours * MICROS_PER_HOUR
-        combiners = {
-            "closed_days": appended,
-            "late_events": appended,
-            "stragglers": lambda events: events.distinct(),
-            "open_days": summed_by(*CELL),
-            "recent_events": appended,
-            "watermark": lambda marks: marks.agg(F.max("logged").alias("logged")),
-        }
-        super().__init__(spark, folder, combiners)
-
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        logged = F.unix_micros("logged_at").alias("logged")
-        return self.follow(usable(feed).select("*", rating_day(), logged), self._increment, every)
+        tables = {"closed_days": appended, "late_events": appended, "open_days": summed_by(*CELL)}
+        super().__init__(spark, folder, tables, memory_hours)
 
     def read(self) -> DataFrame:
         """``(rating_day, movie_id, n_on_time, mean_rating, n_late)`` for the closed days."""
@@ -67,43 +39,23 @@ class ClosedDays(StreamingJob):
             .transform(summed_by(*CELL))
         )
 
+    def _event_time(self) -> Column:
+        return rating_day()
+
     def _closed_by(self, moment: Column | int) -> Column:
         start = F.unix_date("rating_day").cast("bigint") * MICROS_PER_DAY
         return start + self.deadline <= moment
 
-    def _increment(self, batch: DataFrame) -> Increment:
-        begun = self.store.exists()
-
-        def stored(table: str, like: DataFrame) -> DataFrame:
-            return self.store.increments(table) if begun else like.limit(0)
-
-        marks = stored("watermark", batch).select("logged").collect()
-        before = max((mark.logged for mark in marks), default=LONG_AGO)
-        earliest, latest = batch.agg(F.min("logged"), F.max("logged")).fillna(before).first()
-        now, remembered = max(before, latest), F.col("logged") >= before - self.memory
-
-        # A redelivery has its original's time, so a batch in order meets next to no stored ids.
-        recent = stored("recent_events", batch.select("event_id", "logged"))
-        unseen = batch.where(remembered).distinct()
-        if earliest <= before:
-            unseen = unseen.join(recent.where(F.col("logged") >= earliest), "event_id", "left_anti")
-        events = materialize(unseen)
+    def _advance(self, events: DataFrame, before: int, now: int) -> Increment:
         is_late = self._closed_by(F.greatest("logged", F.lit(before)))
         totals = events.where(~is_late).selectExpr(*CELL, "1L AS n_on_time", "rating AS total")
-        state = {"open_days": totals, "recent_events": events.select(*recent.columns)}
-
+        open_days = totals
         if (now - self.deadline) // MICROS_PER_DAY > (before - self.deadline) // MICROS_PER_DAY:
-            totals = summed_by(*CELL)(totals.unionByName(stored("open_days", totals)))
-            recent = recent.union(state["recent_events"])
-            state = {
-                "open_days": Replacement(totals.where(~self._closed_by(now))),
-                "recent_events": Replacement(recent.where(F.col("logged") >= now - self.memory)),
-            }
+            totals = summed_by(*CELL)(totals.unionByName(self._stored("open_days", totals)))
+            open_days = Replacement(totals.where(~self._closed_by(now)))
         closed, mean = totals.where(self._closed_by(now)), "total / n_on_time AS mean_rating"
         return {
-            **state,
+            "open_days": open_days,
             "closed_days": closed.selectExpr(*CELL, "n_on_time", mean),
             "late_events": events.where(is_late).drop("logged"),
-            "stragglers": batch.where(~remembered).drop("logged"),
-            "watermark": local_table(batch.sparkSession, [(now,)], "logged bigint"),
         }
