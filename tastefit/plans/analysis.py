@@ -27,7 +27,7 @@ from tastefit.plans import comparison, reports
 from tastefit.plans.ingest import ingest_tables, loaded_ratings
 from tastefit.session import concurrently
 from tastefit.sources.files import fingerprint
-from tastefit.sources.scratch import materialize
+from tastefit.sources.scratch import materialize, short_lived_tables
 from tastefit.sources.snapshots import Snapshot, find_latest, publish
 from tastefit.sources.tables import local_table, read_table, table_path
 
@@ -120,7 +120,8 @@ def compare_runs(
 def _split(stages: _Stages, ratings: DataFrame, settings: Settings) -> tuple[_Stages, RatingSets]:
     choices = settings.validation_share, settings.test_share, settings.seed
     stages = stages.depending_on(*choices)
-    stored = stages.run("sets", lambda: split_ratings(ratings, *choices).tables())
+    with short_lived_tables():
+        stored = stages.run("sets", lambda: split_ratings(ratings, *choices).tables())
     return stages, RatingSets.stored_in(stored)
 
 

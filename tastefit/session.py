@@ -6,6 +6,7 @@ import re
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -76,12 +77,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def concurrently(*actions: Callable[[], T]) -> list[T]:
-    """Run independent Spark actions at the same time and return their results in order."""
+    """Run independent Spark actions at the same time and return their results in order.
+
+    Each runs in the caller's context, so its scratch tables live as long as the caller's own.
+    """
     if len(actions) < 2:
         return [action() for action in actions]
     inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(min(len(actions), MOST_AT_ONCE)) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [future.result() for future in futures]
 
 

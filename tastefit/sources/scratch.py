@@ -93,7 +93,7 @@ def advance(previous: DataFrame, following: DataFrame) -> DataFrame:
 
 @contextmanager
 def short_lived_tables() -> Iterator[None]:
-    """Free what this thread materializes inside, so that a long-running job does not pile it up."""
+    """Free what is materialized inside, also ``concurrently``, so that it does not pile up."""
     token = _short_lived.set([])
     try:
         yield

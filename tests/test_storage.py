@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from tastefit.session import concurrently
 from tastefit.sources import increments
 from tastefit.sources.files import SharedPath
 from tastefit.sources.increments import IncrementalTables, Replacement, appended, summed_by
@@ -115,3 +116,11 @@ def test_short_lived_tables_are_freed_and_earlier_ones_stay(spark):
         [path, *_] = materialize(materialize(lasting).limit(2)).inputFiles()
         assert SharedPath(spark, path).exists()
     assert not SharedPath(spark, path).exists() and lasting.count() == 3
+
+
+def test_tables_that_are_made_side_by_side_are_short_lived_too(spark):
+    with short_lived_tables():
+        tables = concurrently(*[lambda: materialize(spark.range(3))] * 2)
+        files = [SharedPath(spark, table.inputFiles()[0]) for table in tables]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
