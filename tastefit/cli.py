@@ -31,6 +31,7 @@ from tastefit.streaming.drift import MovieDrift
 from tastefit.streaming.ingest import file_report, landing_lines, load_rating_lines
 from tastefit.streaming.monitoring import DailyErrors, LiveMovieEffects
 from tastefit.streaming.outcomes import RequestOutcomes
+from tastefit.streaming.sessions import LiveSessions
 
 # Each streaming job, and what its start() takes besides the feed.
 STREAMS = {
@@ -41,6 +42,7 @@ STREAMS = {
     "daily-errors": (DailyErrors, ["model"]),
     "request-outcomes": (RequestOutcomes, ["requests", "model"]),
     "closed-days": (ClosedDays, []),
+    "sessions": (LiveSessions, []),
     "movie-drift": (MovieDrift, ["model"]),
 }
 
@@ -127,7 +129,8 @@ def follow(spark: SparkSession, args: Namespace) -> None:
         "model": lambda: EffectsModel.load(spark, args.model),
         "requests": lambda: stream_table(spark, args.data, "score_requests"),
     }
-    job, feed = job_class(spark, args.out), stream_table(spark, args.data, "rating_feed")
+    job, files = job_class(spark, args.out), args.files_per_batch or job_class.files_per_batch
+    feed = stream_table(spark, args.data, "rating_feed", files)
     given = {name: sources[name]() for name in needs}
     job.start(feed, every=args.every, **given).awaitTermination()
     job.read().show()
@@ -198,6 +201,7 @@ def _parser() -> ArgumentParser:
     following = command(follow, "data", "out")
     following.add_argument("job", choices=STREAMS)
     following.add_argument("--model", help=PATHS["model"])
+    following.add_argument("--files-per-batch", type=int, help="most feed files to read at once")
     for streaming in (following, command(watch, "ratings", "out")):
         streaming.add_argument("--every", help="keep running, with a batch this often: '1 minute'")
     querying = command(query, "data")

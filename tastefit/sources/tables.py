@@ -25,6 +25,8 @@ SCHEMAS = {
 # Ten thousand years.
 ANY_AGE = "3652500d"
 
+FILES_PER_BATCH = 10_000
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
@@ -37,7 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 10_000
+    spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read a table as a stream that picks up files as they are added to it."""
     path = table_path(data_dir, table)

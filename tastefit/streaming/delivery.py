@@ -21,6 +21,7 @@ from tastefit.sources.files import SharedPath
 from tastefit.sources.increments import NO_BATCH, Combiner, Increment, IncrementalTables
 from tastefit.sources.scratch import short_lived_tables
 from tastefit.sources.snapshots import find_latest
+from tastefit.sources.tables import FILES_PER_BATCH
 
 ship_with_tasks(__name__)
 
@@ -75,6 +76,9 @@ def _tie_tables_to_checkpoint(spark: SparkSession, folder: str) -> None:
 class StreamingJob:
     """A job that keeps incremental tables, with the given ``combiners``, in its folder."""
 
+    # The most files of the feed that the job should be given at once.
+    files_per_batch = FILES_PER_BATCH
+
     def __init__(
         self,
         spark: SparkSession,

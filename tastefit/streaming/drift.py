@@ -101,6 +101,8 @@ class MovieDrift(StreamingJob):
     sums are sequential, so its events of one batch meet in one task: bound the batches.
     """
 
+    files_per_batch = 8
+
     def __init__(
         self,
         spark: SparkSession,

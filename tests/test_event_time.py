@@ -1,4 +1,4 @@
-"""The streams that forget: closed days and drift alerts against a scan, across stops."""
+"""The streams that forget: closed days, sessions and drift alerts against a scan, across stops."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from tastefit.sources.snapshots import latest
 from tastefit.sources.tables import stream_table
 from tastefit.streaming.closing import ClosedDays
 from tastefit.streaming.drift import MovieDrift
+from tastefit.streaming.sessions import LiveSessions
 from tests.by_hand import fit, grouped, usable_events
 from tests.samples import FEED_START, NAN, odd_feed, random_ratings
 from tests.support import add_file, assert_same_rows, rows_of, settings, stopped_at_commit
@@ -115,6 +116,59 @@ def test_the_deadline_itself_is_late_and_disorder_loses_nothing(spark, tmp_path,
     assert_same_rows(job.store.read()["stragglers"].drop("rating_day"), behind_the_memory)
 
 
+def sessions_by_hand(feed, gap, lateness):
+    """The sessions of the events on time, and the late events."""
+
+    def moment(event):
+        return min(event[4] or event[5].timestamp(), event[5].timestamp())
+
+    events, found = usable_events(feed), []
+    by_lateness = grouped(events, lambda event: event[5].timestamp() - moment(event) > lateness)
+    for user, own in grouped(sorted(by_lateness[False], key=moment), lambda e: e[1]).items():
+        cuts = [k for k in range(1, len(own)) if moment(own[k]) - moment(own[k - 1]) > gap]
+        for run in (own[first:end] for first, end in zip([0, *cuts], [*cuts, None])):
+            closed = moment(run[-1]) + gap + lateness < events[-1][5].timestamp()
+            mean = fmean(event[3] for event in run)
+            found.append((user, moment(run[0]), moment(run[-1]), len(run), mean, closed))
+    return found, by_lateness[True]
+
+
+def test_sessions_close_once_and_equal_a_scan_whatever_the_stops(
+    spark, tmp_path, deliver, scaled_out
+):
+    spans = 2 * 3600, 20 * 3600
+    job, delivered = LiveSessions(spark, f"{tmp_path}/job", *spans), []
+    feed = [(k, user * (k % 2), *rest) for k, user, *rest in ordered_feed(days=12)]
+    for number, batch in enumerate(in_batches(feed, 3)):
+        if number == 1:
+            for committed in (False, True):
+                with stopped_at_commit(committed=committed):
+                    deliver(job, [] if committed else batch)
+        deliver(job, [] if number == 1 else batch)
+        delivered += batch
+        expected, late = sessions_by_hand(delivered, *spans)
+        assert_same_rows(job.read(), expected)
+
+    tables = job.store.read()
+    assert_same_rows(tables["late_events"].drop("moment"), late)
+    assert 0 < tables["open_sessions"].count() < len(expected) / 5
+    assert sum(session[3] for session in expected) + len(late) == len(usable_events(feed))
+
+
+def test_an_event_just_on_time_joins_two_open_sessions(spark, tmp_path, deliver):
+    start = int(FEED_START.timestamp())
+
+    def event(number, user, rated, logged):
+        return number, user, 1, float(number), start + rated, FEED_START + timedelta(0, logged)
+
+    job = LiveSessions(spark, f"{tmp_path}/job", gap_seconds=10, lateness_seconds=100)
+    deliver(job, [event(1, 1, 0, 0), event(2, 1, 20, 20), event(9, 2, 5000, 110)])
+    deliver(job, [event(3, 1, 10, 110), event(4, 1, 9, 110), event(5, 2, 131, 131)])
+    expected = [(1, 0, 20, 3, 2.0, True), (2, 110, 110, 1, 9.0, False), (2, 131, 131, 1, 5, False)]
+    assert_same_rows(job.read(), [(u, start + a, start + b, *rest) for u, a, b, *rest in expected])
+    assert_same_rows(job.store.read()["late_events"].select("event_id"), [(4,)])
+
+
 def alerts_by_hand(feed, model):
     for movie, own in grouped(usable_events(feed), lambda event: event[2]).items():
         up, down, last = 0, 0, own[0][5]
