@@ -1,4 +1,4 @@
-"""Every subtotal of a table, with exact distinct counts.
+"""Cubes, rollups and chosen grouping sets of a table, with exact distinct counts.
 
 A plain cube with distinct counts shuffles each row once per subtotal and counted column. But where
 an id decides a dimension, as a movie does its genres, its distinct counts add up along that one.
@@ -8,7 +8,7 @@ Only the other dimensions need an id's rows, and those are expanded after the sh
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations
+from itertools import chain, combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ def cube_by_id(
     counted: str,
     decided: Sequence[str] = (),
     summed: Sequence[str] = (),
+    sets: Sequence[Sequence[str]] | None = None,
 ) -> DataFrame:
     """For every subset of ``dimensions``: the distinct ``counted`` ids, ``n_ids``, and the sums.
 
@@ -39,33 +40,49 @@ def cube_by_id(
 
     Args:
         decided: The dimensions in which all rows of one id agree.
+        sets: The only subsets that are wanted, such as a :func:`rollup`. Each counts once, and an
+            id's rows are expanded for these alone.
     """
+    sets = list(_subsets(dimensions)) if sets is None else sets
+    if not sets or not set(dimensions).issuperset(chain(*sets)):
+        raise ValueError(f"the grouping sets must be one or more subsets of {dimensions}: {sets}")
     bits = {name: 1 << place for place, name in enumerate(reversed(dimensions))}
     free = [name for name in dimensions if name not in decided]
-    codes = [sum(map(bits.get, left_out)) for left_out in _subsets(free)]
     sums = [F.sum(name).alias(name) for name in summed]
 
+    def codes(names: Sequence[str]) -> list[int]:
+        return sorted({sum(bits[name] for name in names if name not in own) for own in sets})
+
     def per_id(part: DataFrame) -> DataFrame:
         kept = {name: F.expr(f"IF({CODE} & {bits[name]} = 0, {name}, NULL)") for name in free}
-        expanded = part.withColumn(CODE, F.explode(F.lit(codes))).withColumns(kept)
+        expanded = part.withColumn(CODE, F.explode(F.lit(codes(free)))).withColumns(kept)
         return expanded.groupBy(counted, CODE, *dimensions).agg(F.count("*"), *sums)
 
     # A hot id's rows are reduced where they lie, so that no task gets all of them.
     hot = HotKeys(rows, [counted])
     ids = per_id(rows.where(~hot.is_hot).repartition(counted)).union(per_id(rows.where(hot.is_hot)))
-    levels = [[CODE, *free, *kept] for kept in _subsets(decided)]
+    added_up = {tuple(name for name in decided if name in own) for own in sets}
+    levels = [[CODE, *free, *kept] for kept in sorted(added_up)]
     return (
         ids.groupingSets(levels, CODE, *dimensions)
         .agg(F.grouping_id().alias("_rolled_up"), F.count(counted).alias("n_ids"), *sums)
         .selectExpr(f"int({CODE} + _rolled_up) AS {CODE}", *dimensions, "n_ids", *summed)
+        .where(F.col(CODE).isin(codes(dimensions)))
     )
 
 
-def rating_cube(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def rollup(dimensions: Sequence[str]) -> list[Sequence[str]]:
+    """The grouping sets of a hierarchy, from the grand total down to all its ``dimensions``."""
+    return [dimensions[:depth] for depth in range(len(dimensions) + 1)]
+
+
+def rating_cube(
+    ratings: DataFrame, movies: DataFrame, sets: Sequence[Sequence[str]] | None = None
+) -> DataFrame:
     """Ratings, users, movies and the mean by genres, UTC year and activity, with all subtotals.
 
     ``genres`` is a movie's whole string, and null if it is unlisted. ``activity_band`` is the
-    largest power of ten that a user's number of ratings reaches.
+    largest power of ten that a user's number of ratings reaches. ``sets`` chooses some subtotals.
     """
     band = F.expr("bigint(rpad('1', length(string(count(*))), '0')) AS activity_band")
     # Most users are in the lowest band, and leaving them out keeps this table small.
@@ -79,12 +96,12 @@ def rating_cube(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         totals = facts.groupBy("movie_id", *RATING_DIMENSIONS).agg(
             F.count("*").alias("n_ratings"), F.sum("rating").alias("total")
         )
-        summed = ["n_ratings", "total"]
-        cube = cube_by_id(materialize(totals), RATING_DIMENSIONS, "movie_id", ["genres"], summed)
+        stored, summed = materialize(totals), ["n_ratings", "total"]
+        cube = cube_by_id(stored, RATING_DIMENSIONS, "movie_id", ["genres"], summed, sets)
         return cube.withColumnRenamed("n_ids", "n_movies")
 
     def by_user() -> DataFrame:
-        cube = cube_by_id(facts, RATING_DIMENSIONS, "user_id", ["activity_band"])
+        cube = cube_by_id(facts, RATING_DIMENSIONS, "user_id", ["activity_band"], sets=sets)
         return cube.withColumnRenamed("n_ids", "n_users")
 
     counts = (F.sum(name).alias(name) for name in ("n_ratings", "n_users", "n_movies"))

@@ -6,8 +6,9 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from tastefit.operators.cube import cube_by_id, rating_cube
+from tastefit.operators.cube import cube_by_id, rating_cube, rollup
 from tastefit.sources.tables import local_table
 from tests.samples import YEAR
 from tests.support import assert_same_rows, plan_of
@@ -28,6 +29,24 @@ def test_every_subtotal_equals_its_own_grouping(spark, either_scale, decided):
     assert_same_rows(cube_by_id(table, ["a", "b", "c"], "id", decided, ["amount"]), expected)
 
 
+@pytest.mark.parametrize("sets", [rollup(["a", "b", "c"]), [["b"], ["c", "a"]], [[]]])
+def test_chosen_grouping_sets_equal_the_plain_aggregate(spark, scaled_out, sets):
+    rows = spark.range(900).selectExpr(
+        *("nullif(IF(id % 3 = 0, 7, id % 50), 1) AS k", "nullif(id % 4, 0) AS a"),
+        *("k % 3 AS b", "id % 7 AS c", "id AS amount"),
+    )
+    measures = F.grouping_id().alias("code"), F.count_distinct("k"), F.sum("amount")
+    plain = rows.groupingSets(sets, "a", "b", "c").agg(*measures).collect()
+    found = cube_by_id(rows, ["a", "b", "c"], "k", ["b"], ["amount"], sets * 2)
+    assert_same_rows(found, [(row.code, *row[:3], *row[4:]) for row in plain])
+
+
+@pytest.mark.parametrize("sets", [[], [["z"]]])
+def test_grouping_sets_must_come_from_the_dimensions(spark, sets):
+    with pytest.raises(ValueError, match="grouping sets"):
+        cube_by_id(spark.range(1).selectExpr("id", "id AS a"), ["a"], "id", sets=sets)
+
+
 def test_rows_are_expanded_only_after_their_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 9 AS id", "id % 2 AS a", "id % 3 AS b")
     plan = plan_of(cube_by_id(rows, ["a", "b"], "id"))
