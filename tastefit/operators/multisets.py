@@ -45,6 +45,21 @@ def difference(left: DataFrame, right: DataFrame, buckets: int = BUCKETS) -> Dat
     return advance(differing, netted.where("surplus != 0"))
 
 
+def intersection(left: DataFrame, right: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Each row as often as both tables have it, like ``intersectAll``.
+
+    The rows of equal buckets are passed on from the left as they lie, and only the others are
+    shuffled, after their copies have been counted. Both tables should be stored ones.
+    """
+    differing = materialize(differing_buckets(left, right, buckets))
+    signed, on_left = _signed(left, right, buckets), F.col("surplus") > 0
+    equal = lookup(signed.where(on_left), differing, "_bucket", "left_anti", rows=buckets)
+    suspects = lookup(signed, differing, "_bucket", "left_semi", rows=buckets)
+    both = F.least(F.count_if(on_left), F.count_if(~on_left)).alias("_both")
+    shared = materialize(suspects.groupBy(*left.columns).agg(both).where("_both > 0"))
+    return equal.select(*left.columns).union(repeat_rows(shared, "_both").drop("copy"))
+
+
 def unmatched(differences: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From a :func:`difference`: every copy that only the left has, and that only the right has."""
     sides = (differences.withColumn("surplus", F.col("surplus") * sign) for sign in (1, -1))

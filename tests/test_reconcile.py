@@ -5,7 +5,13 @@ from __future__ import annotations
 from collections import Counter
 
 from tastefit.cli import main
-from tastefit.operators.multisets import checksum, difference, differing_buckets, unmatched
+from tastefit.operators.multisets import (
+    checksum,
+    difference,
+    differing_buckets,
+    intersection,
+    unmatched,
+)
 from tastefit.sources.snapshots import latest
 from tastefit.sources.tables import local_table
 from tests.samples import NAN, random_ratings
@@ -21,6 +27,15 @@ def test_each_side_keeps_exactly_the_copies_that_the_other_lacks(ratings_of, eit
     assert_same_rows(only_right, list((Counter(right) - Counter(left)).elements()))
 
 
+def test_the_intersection_has_each_row_as_often_as_both_sides_do(ratings_of, either_scale):
+    shared, flood = random_ratings(2000), (1, 1, 1.0, None)
+    left = shared + [flood] * 300 + [(5, None, 2.0, 0), shared[0]]
+    right = shared[3:] + [flood] * 100 + [(None, 5, 2.0, 0), shared[9]]
+    both = intersection(ratings_of(left), ratings_of(right), buckets=64)
+    assert_same_rows(both, list((Counter(left) & Counter(right)).elements()))
+    assert intersection(ratings_of(left), ratings_of([])).isEmpty()
+
+
 def test_only_buckets_with_a_difference_are_compared(ratings_of):
     rows = random_ratings(2000)
     assert differing_buckets(ratings_of(rows), ratings_of(rows[::-1])).isEmpty()
