@@ -11,9 +11,11 @@ import pytest
 
 from tastefit.llm.batches import offsets_of
 from tastefit.llm.lexical_search import Bm25, index_documents, search
+from tastefit.llm.lexical_store import extend_index, load_index
 from tastefit.llm.presence_masks import PresenceBitmaps
+from tastefit.sources.snapshots import superseded
 from tests.llm.samples import ODD_TEXTS, clean_rows, odd_rows, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stopped_at_commit
 
 TERM = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -79,6 +81,21 @@ def test_nothing_is_found_without_documents_terms_or_items(docs_of, items_of):
         assert search(index_documents(docs_of(rows)), items_of(items)).isEmpty()
 
 
+def test_an_index_grown_across_stops_scores_like_one_built_at_once(
+    spark, docs_of, items_of, tmp_path
+):
+    first, second, folder = odd_rows(), clean_rows(60) + odd_rows()[:3], str(tmp_path)
+    extend_index(folder, docs_of(first), "monday")
+    for committed in (False, True):
+        with stopped_at_commit(committed=committed):
+            extend_index(folder, docs_of(second), "tuesday")
+    extend_index(folder, docs_of(second), "tuesday")
+    extend_index(folder, docs_of([]), "wednesday")
+    found = search(load_index(spark, folder), items_of(ITEMS))
+    assert_same_rows(found, searched_by_hand(first + second, ITEMS))
+    assert len(superseded(spark, folder)) == 1
+
+
 @pytest.mark.parametrize(("n_terms", "most_evaluated"), [(1, 1.0), (12, 0.2), (150, 1.0)])
 def test_masks_are_evaluated_only_until_the_best_are_certain(n_terms, most_evaluated):
     rng, n_documents = np.random.default_rng(n_terms), 4096
