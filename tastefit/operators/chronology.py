@@ -1,6 +1,7 @@
 """How rating unfolds in time: users' sessions, movies' moving means, and surges of activity.
 
-All inputs are usable ratings. Those without a time in the UTC years 1970 to 9999 take no part.
+All ratings and events given are usable ones. Ratings without a time in the UTC years 1970 to 9999
+take no part.
 """
 
 from __future__ import annotations
@@ -11,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastefit.functions.dates import LAST_SECOND_OF_9999, SECONDS_PER_DAY
-from tastefit.operators.frames import trailing_sums
+from tastefit.functions.numbers import comparable
+from tastefit.operators.cleaning import PAIR
+from tastefit.operators.frames import highest, lowest, moving_frames, total, trailing_sums
 from tastefit.operators.intervals import overlap_join
 from tastefit.operators.ranking import first_per_group
-from tastefit.operators.timelines import sessions
+from tastefit.operators.timelines import as_of_join, sessions
 from tastefit.session import concurrently
 from tastefit.sources.scratch import discard, materialize
 
@@ -48,6 +51,64 @@ def trailing_means(ratings: DataFrame, days: int = MONTH_DAYS) -> DataFrame:
     return sums.selectExpr("movie_id", "rated_at", "n", "total / n AS mean_rating")
 
 
+def turning_points(ratings: DataFrame, days: int = MONTH_DAYS) -> DataFrame:
+    """For each movie, the second of a rating at which its reception changed most clearly.
+
+    The ``days`` before that second are compared with as many from it on. ``strength`` is the change
+    of the mean times ``sqrt(n_before * n_after / (n_before + n_after))``, as in a two-sample test,
+    so a few odd ratings count for little. The largest in either direction wins, and then the
+    earliest. A movie that never has ratings in both frames gets no row.
+    """
+    span, stars = days * SECONDS_PER_DAY, F.col("rating")
+    measures = {
+        "n": total(F.lit(1)),
+        "total": total(stars),
+        "lowest": lowest(stars),
+        "highest": highest(stars),
+    }
+    leads = {"before": -1, "after": span - 1}
+    frames = moving_frames(
+        _timed(ratings), ["movie_id"], "rated_at", span, [*leads.values()], **measures
+    )
+    sides = (
+        F.max(F.when(F.col("lead") == lead, F.col(name))).alias(f"{name}_{side}")
+        for side, lead in leads.items()
+        for name in ("n", "mean", "lowest", "highest")
+    )
+    weight = "sqrt(double(n_before) * n_after / (n_before + n_after))"
+    changes = (
+        frames.where("n > 0")
+        .withColumn("mean", F.expr("total / n"))
+        .groupBy("movie_id", "rated_at")
+        .agg(*sides)
+        .withColumn("strength", F.expr(f"(mean_after - mean_before) * {weight}"))
+        .where("n_before IS NOT NULL")
+    )
+    clearest = [comparable(F.abs("strength")).desc(), "rated_at"]
+    return first_per_group(changes, ["movie_id"], clearest, 1).drop("place")
+
+
+def request_context(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """Each request with the last rating event of its user, and of its movie, logged before it.
+
+    These are features that a model may use without leaking the future: the event, its rating and
+    its age in seconds, or nulls if there is none. Only ``logged_at`` places an event, and of those
+    at one instant the highest ``event_id`` is the last. Redeliveries change nothing.
+    """
+    found = requests.selectExpr("request_id", *PAIR, "unix_micros(requested_at) AS moment")
+    for owner in ("user", "movie"):
+        key = f"{owner}_id"
+        own = events.selectExpr(key, "unix_micros(logged_at) AS moment", "event_id", "rating")
+        joined = as_of_join(materialize(found), own, [key], "moment", "seen", strict=True)
+        found = joined.selectExpr(
+            *found.columns,
+            f"seen.event_id AS {owner}_event_id",
+            f"seen.rating AS {owner}_rating",
+            f"(moment - seen.moment) / 1e6 AS {owner}_idle_seconds",
+        )
+    return found.drop("moment")
+
+
 def debuts_in_surges(
     ratings: DataFrame,
     debut_days: int = MONTH_DAYS,

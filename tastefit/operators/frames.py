@@ -1,13 +1,15 @@
-"""Sums over a moving time frame, in time linear in the rows and without any subtraction.
+"""Aggregates over moving time frames, in time linear in the rows and without any subtraction.
 
 Time is cut into periods as long as the frame, so each frame is the end of one period and the start
-of the next: two running sums (van Herk 1992). Spark's own range frame adds up every frame anew, and
-a difference of running totals would let one huge value spoil all the frames after it.
+of the next: two running aggregates (van Herk 1992). Spark's own range frame adds up every frame
+anew, and a difference of running totals has no minimum or maximum, and would let one huge value
+spoil all the frames after it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,58 +18,112 @@ from tastefit.functions.dates import period_number
 from tastefit.operators.partitioning import HotKeys
 from tastefit.session import rows_per_task
 
+# What a row is to a period, in the order of their turns at one phase: a moment of the period
+# before, which has just expired there; a moment of its own; the bare end of a frame.
+ROLES = EXPIRING, OWN, END = range(3)
+
+
+class Measure(NamedTuple):
+    """A ``value`` whose ``aggregate`` over a frame is the ``merge`` of those of any two parts."""
+
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+def total(value: Column | str) -> Measure:
+    """The sum, which is 0 for a frame without values."""
+    return Measure(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+
+def lowest(value: Column | str) -> Measure:
+    """The minimum, which is null for a frame without values."""
+    return Measure(value, F.min, F.least)
+
+
+def highest(value: Column | str) -> Measure:
+    """The maximum, which is null for a frame without values."""
+    return Measure(value, F.max, F.greatest)
+
 
 def trailing_sums(
     rows: DataFrame, keys: Sequence[str], time: str, span: int, **amounts: Column
 ) -> DataFrame:
-    """Per key and distinct ``time``, each amount's sum over the times from ``span - 1`` before it.
+    """Per key and distinct ``time``, each amount's sum over the ``span`` times up to it."""
+    totals = {name: total(amount) for name, amount in amounts.items()}
+    return moving_frames(rows, keys, time, span, [0], **totals).drop("lead")
 
-    Times are whole numbers, and rows without one are left out. A null amount counts as 0, and a
-    null key is a key like any other. A task gets one period of a key with the period before it, or
-    just a slice of both if the key is hot.
+
+def moving_frames(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    span: int,
+    leads: Sequence[int],
+    **measures: Measure,
+) -> DataFrame:
+    """Per key, distinct ``time`` and ``lead``: the measures of ``span`` times up to time + lead.
+
+    A lead of 0 gives the trailing frame, -1 the frame just before the time, ``span // 2`` the
+    centred one and ``span - 1`` the one that starts there. All ``leads`` share one shuffle.
+
+    Times are whole numbers, and rows without one are left out. Null values are skipped, and a null
+    key is a key like any other. A task gets one period of a key with the period before it, or just
+    a slice of both if the key is hot.
     """
     if span < 1:
         raise ValueError(f"the span must be positive: {span}")
     rows = rows.where(F.isnotnull(time))
-    hot, is_own, phase = HotKeys(rows, keys), F.col("_own"), F.pmod(time, F.lit(span))
+    hot, role, asks = HotKeys(rows, keys), F.col("_role"), F.isnotnull("lead")
+    roles = [(EXPIRING, None), (OWN, 0 if 0 in leads else None)]
+    roles += [(END, lead) for lead in sorted({*leads} - {0})]
+    copies = (
+        F.struct(F.lit(own).alias("_role"), F.lit(lead).cast("bigint").alias("lead"))
+        for own, lead in roles
+    )
+    at = F.col(time) + F.zeroifnull("lead")
+    period, phase = period_number(at, span), F.pmod(at, F.lit(span))
     slice_number = F.when(hot.is_hot, period_number(phase, rows_per_task(rows.sparkSession)))
     moments = (
         rows.groupBy(*keys, time)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .withColumn("_own", F.explode(F.lit([True, False])))
+        .agg(*(own.aggregate(own.value).alias(name) for name, own in measures.items()))
+        .select("*", F.inline(F.array(*copies)))
         .withColumns(
             {
-                "_period": F.struct(*keys, period_number(F.col(time), span) - is_own.cast("int")),
+                "_period": F.struct(*keys, period + (role == EXPIRING).cast("int")),
                 "_slice": F.zeroifnull(slice_number),
-                # A moment of the period before comes first at its phase, where it has just expired.
-                "_turn": 2 * phase + is_own.cast("int"),
+                "_turn": len(ROLES) * phase + role,
             }
         )
     )
 
     def framed(name: str, turn: str, *stretch: str) -> Column:
-        """The period's own amounts before this turn, and the previous period's after it."""
-        sides = (is_own, F.asc(turn)), (~is_own, F.desc(turn))
+        """The period's own values before this turn, and the expiring ones after it."""
+        measure, sides = measures[name], ((OWN, F.asc(turn)), (EXPIRING, F.desc(turn)))
         frames = Window.partitionBy(*stretch).rangeBetween(Window.unboundedPreceding, -1)
         before, after = (
-            F.zeroifnull(F.sum(F.when(side, F.col(name))).over(frames.orderBy(order)))
+            measure.aggregate(F.when(role == side, F.col(name))).over(frames.orderBy(order))
             for side, order in sides
         )
-        return before + after
+        return measure.merge(before, after)
 
     stretch = ["_period", "_slice"]
-    sums = moments.withColumns({a: F.zeroifnull(a) + framed(a, "_turn", *stretch) for a in amounts})
+    found = moments.withColumns(
+        {
+            name: own.merge(F.when(role == OWN, F.col(name)), framed(name, "_turn", *stretch))
+            for name, own in measures.items()
+        }
+    ).where(asks)
     if hot:
-        beyond = F.struct(*(framed(name, "_slice", "_period").alias(name) for name in amounts))
+        beyond = F.struct(*(framed(name, "_slice", "_period").alias(name) for name in measures))
         other_slices = (
             moments.where(hot.is_hot)
-            .groupBy(*stretch, "_own")
-            .agg(*(F.sum(name).alias(name) for name in amounts))
-            .withColumn("_beyond", beyond)
-            .where(is_own)
-            .select(*stretch, "_beyond")
+            .groupBy(*stretch, "_role")
+            .agg(*(own.aggregate(F.col(name)).alias(name) for name, own in measures.items()))
+            .select(*stretch, beyond.alias("_beyond"))
+            .dropDuplicates(stretch)
         )
-        sums = sums.join(other_slices.hint("merge"), stretch, "left").withColumns(
-            {name: F.col(name) + F.zeroifnull(f"_beyond.{name}") for name in amounts}
+        found = found.join(other_slices.hint("merge"), stretch, "left").withColumns(
+            {name: own.merge(F.col(name), F.col("_beyond")[name]) for name, own in measures.items()}
         )
-    return sums.where(is_own).select(*keys, time, *amounts)
+    return found.select(*keys, time, "lead", *measures)

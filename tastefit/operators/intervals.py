@@ -1,10 +1,14 @@
-"""A join of overlapping intervals that needs no equal key and no nested loop."""
+"""Range and overlap joins that need no equal key and no nested loop.
 
-from __future__ import annotations
+The line is cut into bins on several scales, each eight times as wide as the one before. An interval
+takes the scale on which it touches at most five bins, and a point goes to its bin on every scale in
+use. So an interval meets only points within twice its own length of it, and a few long or
+open-ended intervals widen no other's bins. A crowded bin is spread over a grid of tasks.
+"""
 
-import math
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastefit.functions.dates import period_number
@@ -13,43 +17,88 @@ from tastefit.operators.joins import match_many
 # The columns with an interval's first and last whole number.
 Bounds = tuple[str, str]
 
-WIDEST_BIN = 2**62
+BIN = ("_side", "_scale", "_bin")
+SCALE_BITS = 3
+LONGEST = 2**63 - 1
 
 
-def overlap_join(
-    left: DataFrame, right: DataFrame, of_left: Bounds, of_right: Bounds, width: int | None = None
+def range_join(
+    points: DataFrame, intervals: DataFrame, at: str, bounds: Bounds, width: int = 1
 ) -> DataFrame:
-    """Each pair of rows whose intervals meet, once, with ``overlap_first`` and ``overlap_last``.
+    """Each pair of a point and an interval that holds its whole number ``at``, once.
 
-    The line is cut into bins, and a row goes to each bin that it touches. Two rows may share many
-    bins, but count only in the one where their overlap begins. A crowded bin is spread over a grid
-    of tasks. An interval with a null bound, or that ends before it begins, meets nothing. Both
-    tables should be stored ones, and must have no column name in common.
+    A null point meets nothing, nor does an interval that has a null bound or ends before it begins.
+    Both tables should be stored ones, and must have no column name in common.
 
     Args:
-        width: Of the bins; it changes no result. By default it is the larger of the two sides'
-            mean lengths, so that on average no row is in more than two bins.
+        width: Of the narrowest bins. It changes no result; a larger one saves the finer scales.
+    """
+    bins = _Bins(intervals, bounds, width)
+    placed = _placed(points.where(F.isnotnull(at)), bins.holding(at))
+    met = match_many(placed, _placed(bins.intervals, bins.touched()), BIN)
+    return met.where(F.col(at).between(*map(F.col, bounds))).drop(*BIN)
+
+
+def overlap_join(
+    left: DataFrame, right: DataFrame, of_left: Bounds, of_right: Bounds, width: int = 1
+) -> DataFrame:
+    """Each pair of rows whose intervals meet, once, with ``overlap_first`` and ``overlap_last``.
+
+    Two intervals meet if one begins inside the other, so this is a :func:`range_join` in both
+    directions at once, with the same rules.
     """
-    sides = [
-        (rows.where(F.col(first) <= F.col(last)), F.col(first), F.col(last))
-        for rows, (first, last) in ((left, of_left), (right, of_right))
-    ]
-    if width is None:
-        means = [rows.agg(F.avg(last.cast("double") - first + 1)) for rows, first, last in sides]
-        longest = max(row[0] or 1 for row in DataFrame.union(*means).collect())
-        width = min(math.ceil(longest), WIDEST_BIN)
-    binned = (
-        rows.withColumn(
-            "_bin", F.explode(F.sequence(period_number(first, width), period_number(last, width)))
-        )
-        for rows, first, last in sides
+    a, b = _Bins(left, of_left, width, side=0), _Bins(right, of_right, width, side=1)
+    placed = (
+        _placed(own.intervals, F.concat(own.touched(), other.holding(own.first)))
+        for own, other in ((a, b), (b, a))
     )
-    firsts, lasts = zip(of_left, of_right)
-    overlap = {"overlap_first": F.greatest(*firsts), "overlap_last": F.least(*lasts)}
+    overlap = {
+        "overlap_first": F.greatest(a.first, b.first),
+        "overlap_last": F.least(a.last, b.last),
+    }
+    begins_earlier = F.when(F.col(a.first) <= F.col(b.first), a.side).otherwise(b.side)
     return (
-        match_many(*binned, ["_bin"])
+        match_many(*placed, BIN)
+        .where(F.col("_side") == begins_earlier)
         .withColumns(overlap)
         .where("overlap_first <= overlap_last")
-        .where(period_number(F.col("overlap_first"), width) == F.col("_bin"))
         .select(*left.columns, *right.columns, *overlap)
     )
+
+
+class _Bins:
+    """The bins of one table's valid intervals, on those of the 22 scales that they use."""
+
+    def __init__(self, rows: DataFrame, bounds: Bounds, width: int, side: int = 0) -> None:
+        if width < 1:
+            raise ValueError(f"the width must be positive: {width}")
+        (self.first, self.last), self.width, self.side = bounds, width, side
+        self.intervals = rows.where(F.col(self.first) <= F.col(self.last))
+        length = F.try_subtract(self._narrowest(self.last), self._narrowest(self.first))
+        bits = F.length(F.bin(F.coalesce(length, F.lit(LONGEST))))
+        self.scale = bits - bits % SCALE_BITS
+        self.scales = [scale for (scale,) in self.intervals.select(self.scale).distinct().collect()]
+
+    def touched(self) -> Column:
+        """An interval's bins on its own scale."""
+        ends = (self._number(bound, self.scale) for bound in (self.first, self.last))
+        return F.transform(F.sequence(*ends), lambda number: self._bin(self.scale, number))
+
+    def holding(self, at: str) -> Column:
+        """A point's bin on each scale."""
+        scales = F.lit(self.scales).cast("array<int>")
+        return F.transform(scales, lambda scale: self._bin(scale, self._number(at, scale)))
+
+    def _narrowest(self, at: str) -> Column:
+        return period_number(F.col(at).cast("bigint"), self.width)
+
+    def _number(self, at: str, scale: Column) -> Column:
+        return F.call_function("shiftright", self._narrowest(at), scale)
+
+    def _bin(self, scale: Column, number: Column) -> Column:
+        values = F.lit(self.side), scale, number
+        return F.struct(*(value.alias(name) for name, value in zip(BIN, values)))
+
+
+def _placed(rows: DataFrame, bins: Column) -> DataFrame:
+    return rows.select("*", F.inline(bins))

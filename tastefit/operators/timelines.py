@@ -1,4 +1,4 @@
-"""The rows of each key in order: their neighbours, and the sessions that they form.
+"""The rows of each key in order: their neighbours, their sessions, and as-of joins.
 
 An ordinary key takes one shuffle and a window. A hot key is cut into sorted ranges instead, each of
 which is a window of its own. What crosses from range to range comes from a table of their edges,
@@ -8,6 +8,8 @@ which has fewer than two rows per shuffle partition and is therefore broadcast.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,23 +96,77 @@ def sessions(
         bounds = F.min(start).alias("started"), F.max(end).alias("ended")
         return part.groupBy(*keys, "session_no").agg(*bounds, *aggregates)
 
-    def handed_on(part: DataFrame, summary: Column, name: str) -> DataFrame:
-        across = Window.partitionBy(*keys).orderBy("_range")
-        of_earlier = summary.over(across.rowsBetween(Window.unboundedPreceding, -1)).alias(name)
-        return _with_edges(part, part.groupBy(*keys, "_range").agg(of_earlier), keys)
-
     whole = summarized(numbered(rows.where(~hot.is_hot), F.lit(None), *keys))
     if not hot:
         return whole
     ranges = sorted_ranges(rows.where(hot.is_hot), [*keys, time])
     # The rows of a range that continue an earlier range's session are numbered 0 there.
-    ranges = handed_on(ranges, F.max(F.max(end)), "_reached")
+    ranges = _handed_on(ranges, keys, F.max(F.max(end)), "_reached")
     ranges = numbered(ranges, F.col("_reached"), *keys, "_range")
-    ranges = handed_on(ranges, F.sum(F.max("session_no")), "_earlier")
+    ranges = _handed_on(ranges, keys, F.sum(F.max("session_no")), "_earlier")
     merged = ranges.withColumn("session_no", F.expr("coalesce(_earlier, 0) + session_no"))
     return whole.union(summarized(merged))
 
 
+def as_of_join(
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    name: str,
+    *,
+    forward: bool = False,
+    strict: bool = False,
+    tolerance: int | None = None,
+) -> DataFrame:
+    """Give each of the ``rows`` its key's last event up to its ``time``, as the struct ``name``.
+
+    The struct holds the event's columns but the keys, ``time`` first, and is null if there is no
+    such event. Events of one time ascend in their other columns, with nulls first. As in any join,
+    a null key or time matches nothing; such rows are kept and never shuffled. No pair of a row and
+    an event is formed but the one that is returned. Both tables should be stored ones.
+
+    Args:
+        forward: Take the first event from that time on instead.
+        strict: Pass over the events of exactly that time.
+        tolerance: The farthest that an event may lie from the row; times must be whole numbers.
+    """
+    if tolerance is not None and tolerance < 0:
+        raise ValueError(f"the tolerance cannot be negative: {tolerance}")
+    placed = reduce(and_, map(F.isnotnull, (*keys, time)))
+    event = F.struct(time, *events.drop(*keys, time).columns).alias("_event")
+    askers = rows.where(placed).withColumn("_turn", F.lit(-1 if strict else 1))
+    offers = events.where(placed).select(*keys, time, event, F.lit(0).alias("_turn"))
+    timeline = askers.unionByName(offers, allowMissingColumns=True)
+    order = [F.desc(time) if forward else F.asc(time), "_turn"]
+    nearest, nearer = (F.min, F.least) if forward else (F.max, F.greatest)
+
+    def within(part: DataFrame, *stretch: str) -> DataFrame:
+        along = Window.partitionBy(*stretch).orderBy(*order)
+        so_far = nearest("_event").over(along.rowsBetween(Window.unboundedPreceding, 0))
+        return part.withColumn(name, so_far).where("_turn != 0")
+
+    hot, columns = HotKeys(timeline, keys), [*rows.columns, name]
+    matched = within(timeline.where(~hot.is_hot), *keys).select(*columns)
+    if hot:
+        ranges = sorted_ranges(timeline.where(hot.is_hot), [*keys, *order])
+        ranges = _handed_on(ranges, keys, nearest(nearest("_event")), "_earlier")
+        # The events of one time may lie in several ranges, so a range's own need not be nearest.
+        stitched = within(ranges, *keys, "_range").withColumn(name, nearer(name, "_earlier"))
+        matched = matched.union(stitched.select(*columns))
+    if tolerance is not None:
+        near = F.try_subtract(time, F.col(name)[time]).between(-tolerance, tolerance)
+        matched = matched.withColumn(name, F.when(near, F.col(name)))
+    return matched.unionByName(rows.where(~placed), allowMissingColumns=True)
+
+
+def _handed_on(ranges: DataFrame, keys: Sequence[str], summary: Column, name: str) -> DataFrame:
+    """Add the ``summary`` of a key's earlier ranges, which is an aggregate of their aggregates."""
+    across = Window.partitionBy(*keys).orderBy("_range")
+    of_earlier = summary.over(across.rowsBetween(Window.unboundedPreceding, -1)).alias(name)
+    return _with_edges(ranges, ranges.groupBy(*keys, "_range").agg(of_earlier), keys)
+
+
 def _with_edges(ranges: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join on a struct, in which null keys are equal."""
     stretch = F.struct(*keys, "_range")

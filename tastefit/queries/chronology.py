@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastefit.operators import chronology
+from tastefit.operators.cleaning import usable
 from tastefit.queries import inputs
+from tastefit.sources.tables import read_table
 
 
 def rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +20,17 @@ def movie_trailing_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return chronology.trailing_means(inputs.ratings(spark, data_dir))
 
 
+def movie_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each movie's reception changed most clearly, with the 30 days on either side."""
+    return chronology.turning_points(inputs.ratings(spark, data_dir))
+
+
+def request_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request with the last live rating by its user, and of its movie, known by then."""
+    requests = read_table(spark, data_dir, "score_requests")
+    return chronology.request_context(requests, usable(inputs.feed(spark, data_dir)))
+
+
 def debut_surge_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's first month beside the surges of overall activity that fell into it."""
     return chronology.debuts_in_surges(inputs.ratings(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of :mod:`tastefit.queries.chronology` in DuckDB SQL."""
 
-from tastefit.queries.inputs_sql import RATED_DAY, USABLE
+from tastefit.queries.inputs_sql import FEED, RATED_DAY, USABLE
 
 _TIMED = f"{USABLE}, timed AS (SELECT *, {RATED_DAY} AS day FROM usable WHERE day IS NOT NULL)"
 
@@ -24,6 +24,39 @@ SELECT DISTINCT ON (movie_id, rated_at)
 FROM timed
 WINDOW span AS (PARTITION BY movie_id ORDER BY rated_at RANGE 2591999 PRECEDING)"""
 
+MOVIE_TURNING_POINTS = f"""
+WITH {_TIMED},
+sides AS (
+    SELECT movie_id, rated_at,
+        count(*) OVER earlier AS n_before, avg(rating) OVER earlier AS mean_before,
+        min(rating) OVER earlier AS lowest_before, max(rating) OVER earlier AS highest_before,
+        count(*) OVER later AS n_after, avg(rating) OVER later AS mean_after,
+        min(rating) OVER later AS lowest_after, max(rating) OVER later AS highest_after
+    FROM timed
+    WINDOW along AS (PARTITION BY movie_id ORDER BY rated_at),
+        earlier AS (along RANGE BETWEEN 2592000 PRECEDING AND 1 PRECEDING),
+        later AS (along RANGE BETWEEN CURRENT ROW AND 2591999 FOLLOWING))
+SELECT *, (mean_after - mean_before) * sqrt(n_before * n_after / (n_before + n_after)) AS strength
+FROM sides WHERE n_before > 0
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY movie_id ORDER BY round(abs(strength), 9) DESC, rated_at)"""
+
+
+def _last_event(owner: str) -> str:
+    return f"""
+of_{owner} AS (
+    SELECT request_id, event_id AS {owner}_event_id, rating AS {owner}_rating,
+        (epoch_us(requested_at) - epoch_us(logged_at)) / 1e6 AS {owner}_idle_seconds
+    FROM score_requests AS asked ASOF LEFT JOIN (
+        FROM feed QUALIFY event_id = max(event_id) OVER (PARTITION BY {owner}_id, logged_at)
+    ) AS seen ON asked.{owner}_id = seen.{owner}_id AND requested_at > logged_at)"""
+
+
+REQUEST_CONTEXT = f"""
+WITH {FEED}, {_last_event("user")}, {_last_event("movie")}
+FROM (SELECT request_id, user_id, movie_id FROM score_requests)
+JOIN of_user USING (request_id) JOIN of_movie USING (request_id)"""
+
 DEBUT_SURGE_OVERLAPS = f"""
 WITH {_TIMED},
 days AS (SELECT day, count(*) AS n FROM timed GROUP BY day),

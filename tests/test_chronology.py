@@ -174,7 +174,7 @@ def test_a_huge_value_leaves_no_trace_once_it_has_left_the_frame(spark):
     assert_same_rows(sums, [(0, 0, 1e300), (0, 2, 1e300), (0, 3, 0.3)])
 
 
-@pytest.mark.parametrize("width", [None, 7, 10_000])
+@pytest.mark.parametrize("width", [1, 7, 10_000])
 def test_each_overlapping_pair_is_joined_once_whatever_the_bins(spark, scaled_out, width):
     rng = random.Random(3)
 
