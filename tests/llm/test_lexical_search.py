@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -108,3 +109,15 @@ def test_masks_are_evaluated_only_until_the_best_are_certain(n_terms, most_evalu
     assert list(best) == list(np.argsort(-weights @ impacts, kind="stable")[:10])
     assert list(scores) == list((weights @ impacts)[best])
     assert bitmaps.evaluated <= most_evaluated * n_documents
+
+
+def test_ties_between_masks_go_to_the_first_place_at_every_bitmap_edge():
+    rng = np.random.default_rng(0)
+    for n_documents, n_terms, k in product([1, 63, 64, 65, 300], [1, 3, 40, 41, 81], [1, 10, 400]):
+        present = rng.random((n_terms, n_documents)) < 0.1
+        present[:, -1] = True
+        bounds, places = offsets_of(present.sum(axis=1)), np.nonzero(present)[1]
+        bitmaps = PresenceBitmaps(n_documents, bounds, places, np.ones(len(places), np.int64))
+        best, _ = bitmaps.best(np.arange(n_terms), np.ones(n_terms, np.int64), k)
+        scores = present.sum(axis=0)
+        assert list(best) == [at for at in np.argsort(-scores, kind="stable")[:k] if scores[at]]
