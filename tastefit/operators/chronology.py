@@ -15,7 +15,7 @@ from tastefit.functions.dates import LAST_SECOND_OF_9999, SECONDS_PER_DAY
 from tastefit.functions.numbers import comparable
 from tastefit.operators.cleaning import PAIR
 from tastefit.operators.frames import highest, lowest, moving_frames, total, trailing_sums
-from tastefit.operators.intervals import overlap_join
+from tastefit.operators.intervals import overlap_join, range_join
 from tastefit.operators.ranking import first_per_group
 from tastefit.operators.timelines import as_of_join, sessions
 from tastefit.session import concurrently
@@ -119,8 +119,7 @@ def debuts_in_surges(
 
     ``shared_days`` counts the days that both have, and ``n`` the movie's ratings on them.
     """
-    day = F.expr(f"rated_at div {SECONDS_PER_DAY} AS day")
-    counts = materialize(_timed(ratings).groupBy("movie_id", day).agg(F.count("*").alias("n")))
+    counts = _daily_counts(ratings)
     debuts = (
         first_per_group(counts, ["movie_id"], ["day"], debut_days)
         .groupBy("movie_id")
@@ -141,6 +140,33 @@ def debuts_in_surges(
     )
 
 
+def surge_movers(
+    ratings: DataFrame, k: int = 5, ratio: Fraction = BUSY_RATIO, baseline_days: int = BASELINE_DAYS
+) -> DataFrame:
+    """For each of the :func:`surges`, the ``k`` movies that added most to it, by ``place``.
+
+    ``n`` counts a movie's ratings in the surge and ``n_before`` those of the ``baseline_days``
+    before it. ``excess`` is how far ``n`` lies above what that earlier pace would have given. Only
+    movies with an excess are listed, and ties go to the smaller id.
+    """
+    counts = _daily_counts(ratings)
+    watched = surges(counts, ratio, baseline_days)
+    watched = materialize(watched.withColumn("since", F.col("surge_start") - baseline_days))
+    surge, days = ("surge_start", "surge_end"), "(surge_end - surge_start + 1)"
+    gains = (
+        range_join(counts, watched, "day", ("since", "surge_end"))
+        .groupBy(*surge, "movie_id")
+        .agg(
+            F.expr("sum(IF(day >= surge_start, n, 0)) AS n"),
+            F.expr("sum(IF(day < surge_start, n, 0)) AS n_before"),
+        )
+        .selectExpr("*", f"(n * {baseline_days} - n_before * {days}) / {baseline_days} AS excess")
+        .where("excess > 0")
+    )
+    dates = {name: F.date_from_unix_date(F.col(name).cast("int")) for name in surge}
+    return first_per_group(gains, surge, [F.desc("excess"), "movie_id"], k).withColumns(dates)
+
+
 def surges(
     counts: DataFrame, ratio: Fraction = BUSY_RATIO, baseline_days: int = BASELINE_DAYS
 ) -> DataFrame:
@@ -160,5 +186,10 @@ def surges(
     return runs.selectExpr("started AS surge_start", "ended AS surge_end")
 
 
+def _daily_counts(ratings: DataFrame) -> DataFrame:
+    day = F.expr(f"rated_at div {SECONDS_PER_DAY} AS day")
+    return materialize(_timed(ratings).groupBy("movie_id", day).agg(F.count("*").alias("n")))
+
+
 def _timed(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rated_at").between(0, LAST_SECOND_OF_9999))

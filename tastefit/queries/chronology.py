@@ -34,3 +34,8 @@ def request_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def debut_surge_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's first month beside the surges of overall activity that fell into it."""
     return chronology.debuts_in_surges(inputs.ratings(spark, data_dir))
+
+
+def surge_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each surge of overall activity, the five movies that rose most above their own pace."""
+    return chronology.surge_movers(inputs.ratings(spark, data_dir))

@@ -57,8 +57,7 @@ WITH {FEED}, {_last_event("user")}, {_last_event("movie")}
 FROM (SELECT request_id, user_id, movie_id FROM score_requests)
 JOIN of_user USING (request_id) JOIN of_movie USING (request_id)"""
 
-DEBUT_SURGE_OVERLAPS = f"""
-WITH {_TIMED},
+_SURGES = f"""{_TIMED},
 days AS (SELECT day, count(*) AS n FROM timed GROUP BY day),
 busy AS (
     SELECT day, day - row_number() OVER (ORDER BY day)::INT AS run FROM days AS today
@@ -67,10 +66,25 @@ busy AS (
 surges AS (
     SELECT day, min(day) OVER (PARTITION BY run) AS surge_start,
         max(day) OVER (PARTITION BY run) AS surge_end
-    FROM busy),
+    FROM busy)"""
+
+DEBUT_SURGE_OVERLAPS = f"""
+WITH {_SURGES},
 debuts AS (
     SELECT movie_id, first_day, first_day + range::INT AS day
     FROM (SELECT movie_id, min(day) AS first_day FROM timed GROUP BY movie_id), range(30))
 SELECT movie_id, surge_start, surge_end, first_day, count(DISTINCT day)::INT AS shared_days,
     count(rating) AS n
 FROM debuts JOIN surges USING (day) LEFT JOIN timed USING (movie_id, day) GROUP BY ALL"""
+
+SURGE_MOVERS = f"""
+WITH {_SURGES},
+gains AS (
+    SELECT surge_start, surge_end, movie_id, count(*) FILTER (day >= surge_start) AS n,
+        count(*) FILTER (day < surge_start) AS n_before,
+        (28 * n - n_before * (surge_end - surge_start + 1)) / 28 AS excess
+    FROM (SELECT DISTINCT surge_start, surge_end FROM surges)
+    JOIN timed ON day BETWEEN surge_start - 28 AND surge_end
+    GROUP BY surge_start, surge_end, movie_id)
+SELECT *, row_number() OVER (PARTITION BY surge_start ORDER BY excess DESC, movie_id)::INT AS place
+FROM gains WHERE excess > 0 QUALIFY place <= 5"""

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
+from tastefit.functions.dates import SECONDS_PER_DAY
 from tastefit.operators import intervals, timelines
-from tastefit.operators.chronology import request_context
+from tastefit.operators.chronology import request_context, surge_movers
 from tastefit.operators.intervals import overlap_join, range_join
 from tastefit.operators.joins import match_many
 from tastefit.operators.ranking import sorted_ranges
@@ -136,3 +137,11 @@ def test_a_request_sees_only_the_events_logged_before_it(spark):
     ]
     tables = frame(spark, "score_requests", requests), frame(spark, "rating_feed", events)
     assert_same_rows(request_context(*tables), expected)
+
+
+def test_movers_are_ranked_by_what_they_add_to_their_own_pace(ratings_of):
+    rated = [(1, 0), (1, 1), (1, 2)] * 4 + [(2, 1)] + [(2, 2), (3, 2), (4, 2)] * 2 + [(5, 2)]
+    rows = [(0, movie, 3.0, day * SECONDS_PER_DAY) for movie, day in rated]
+    movers = [(3, 2, 0, 2.0, 1), (4, 2, 0, 2.0, 2), (2, 2, 1, 1.5, 3)]
+    found = surge_movers(ratings_of(rows), k=3, baseline_days=2)
+    assert_same_rows(found, [(date(1970, 1, 3), date(1970, 1, 3), *row) for row in movers])
