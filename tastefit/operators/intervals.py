@@ -28,7 +28,8 @@ def range_join(
     """Each pair of a point and an interval that holds its whole number ``at``, once.
 
     A null point meets nothing, nor does an interval that has a null bound or ends before it begins.
-    Both tables should be stored ones, and must have no column name in common.
+    Both tables should be stored ones, and must have no column name in common. Identical rows each
+    get their pairs but share their tasks, so count very many copies first.
 
     Args:
         width: Of the narrowest bins. It changes no result; a larger one saves the finer scales.
