@@ -163,3 +163,16 @@ def stopped_at_commit(folder_name="", committed=False):
         patch.setattr(SharedPath, "write_text", failing)
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+def shuffled_bytes(spark, action):
+    """How many bytes the shuffles of an ``action`` write."""
+
+    def so_far():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
