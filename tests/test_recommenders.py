@@ -111,6 +111,26 @@ def test_very_active_users_do_not_make_a_tile_send_on_all_its_pairs(spark):
     assert_same_rows(sent, [(movie, 3 * 10) for movie in range(1000)])
 
 
+def test_waves_and_shards_lose_no_link_and_no_vote(spark, scaled_out, monkeypatch):
+    monkeypatch.setattr(tiles, "ENTRIES_PER_ROW", 4)
+    residual = "IF(id % 7 = 0, double('nan'), sin(id * id))"
+    grid = spark.range(200 * 9).selectExpr("id % 200 - 5", "id DIV 200", residual)
+    entries = grid.toDF(*PAIR, "residual").where("movie_id < 3 OR user_id < 30")
+    laid_out = tiles.Tiles.of(entries, min_common=6, block_size=7)
+    assert laid_out.any_sharded and laid_out.layout.waves > 1
+    rated = {row[:2]: row[2] for row in entries.where("NOT isnan(residual)").collect()}
+    links = all_pairs_neighbours([(*pair, x) for pair, x in rated.items()], None, min_common=6)
+    expected = [(movie, other, cosine, n) for movie, _, other, n, cosine in links]
+    assert_same_rows(similarity.candidate_links(laid_out, k=9), expected)
+    votes = [
+        (movie, other, cosine, user, rated[user, other])
+        for user, asked, _ in entries.where("isnan(residual)").collect()
+        for movie, other, cosine, _ in expected
+        if movie == asked and cosine > 0 and (user, other) in rated
+    ]
+    assert_same_rows(similarity.candidate_votes(laid_out, k=9), votes)
+
+
 def test_movies_that_the_effects_explain_fully_have_no_neighbours(ratings_of):
     ratings = ratings_of([(user, movie, 3.1) for user in range(25) for movie in range(3)])
     assert similarity.similar_movies(EffectsModel.fit(ratings), ratings).isEmpty()

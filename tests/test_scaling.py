@@ -41,3 +41,8 @@ def test_neighbour_predictions_do_not_copy_a_rating_for_each_stretch_of_the_tail
     asked = long_tail[1].where("rated_at % 10 = 0")
     job = partial(similarity.predict_from_neighbours, *long_tail, asked, block_size=2)
     assert bytes_per_rating(spark, job) < 250
+
+
+def test_similar_movies_do_not_copy_a_rating_for_each_stretch_of_the_tail(spark, long_tail):
+    job = partial(similarity.similar_movies, *long_tail, block_size=2)
+    assert bytes_per_rating(spark, job) < 250
