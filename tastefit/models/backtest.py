@@ -9,9 +9,8 @@ from tastefit.functions.dates import date_of_seconds
 from tastefit.models.effects import DEFAULT_LAMBDA
 from tastefit.models.tuning import centred_on, residual_sums, scores
 from tastefit.operators.cleaning import PAIR
-from tastefit.operators.joins import lookup
-from tastefit.operators.partitioning import cluster_by
-from tastefit.session import concurrently
+from tastefit.operators.joins import PopularTable
+from tastefit.operators.partitioning import ByKey, spread
 from tastefit.sources.scratch import materialize
 from tastefit.sources.tables import local_table
 
@@ -20,28 +19,31 @@ def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFram
     """Per ``rating_year``: rows fitted on, rows given, rows scored, and two models' errors.
 
     All years are fitted at once. A rating is repeated only for the later years in which its user
-    is active, because no other fit needs that user's effect. There are at most 8,030 years, which
-    bounds the per-user lists, the window and the broadcasts below.
+    is active, because no other fit needs that user's effect, and only after its last shuffle. There
+    are at most 8,030 years, which bounds the lists per user and per movie, and the table of years.
     """
     year = F.year(date_of_seconds("rated_at")).alias("year")
-    with_year = ratings.select(*PAIR, "rating", year).where("year IS NOT NULL")
-    dated, years = concurrently(
-        lambda: materialize(cluster_by(with_year, "user_id")), lambda: _yearly_means(with_year)
-    )
-    active_years = dated.groupBy("user_id").agg(F.collect_set("year").alias("active_years"))
-    trials = (
-        lookup(dated, materialize(active_years), "user_id", "inner")
-        .selectExpr(*PAIR, "rating", "year", "explode(active_years) AS rating_year")
-        .where("rating_year >= year")
-        .selectExpr(*PAIR, "rating", "rating_year", "rating_year = year AS held")
-    )
-    totals = materialize(_earlier_totals(trials))
-    rows = (
-        lookup(trials, totals, ["movie_id", "rating_year"], "inner", clustered_by="user_id")
-        .join(F.broadcast(years.select("rating_year", "mu")), "rating_year")
-        .withColumns(centred_on(F.col("mu")))
-    )
-    errors = residual_sums(rows, [lam], by=["rating_year"]).groupBy("rating_year").agg(*scores())
+    dated = ratings.select(*PAIR, "rating", year).where("year IS NOT NULL")
+    sums = F.count("*").alias("n"), F.sum("rating").alias("total")
+    totals = materialize(dated.groupBy("movie_id", "year").agg(*sums))
+    years, movies = _yearly_means(totals), PopularTable.of(_histories(totals), "movie_id")
+    last_before = "array_position(sort_array(array_append(years, rating_year)), rating_year) - 2"
+
+    def per_user(own: DataFrame) -> DataFrame:
+        trials = (
+            movies.finish(own)
+            .withColumn("rating_year", F.explode("active_years"))
+            .where("rating_year >= year")
+            .selectExpr("*", "rating_year = year AS held", f"int({last_before}) AS last_before")
+            .selectExpr("*", "get(counts, last_before) AS n_i", "get(totals, last_before) AS total")
+            .join(F.broadcast(years.select("rating_year", "mu")), "rating_year")
+            .withColumns(centred_on(F.col("mu")))
+        )
+        return residual_sums(trials, [lam], by=["rating_year"])
+
+    users = ByKey.of(movies.start(dated), ["user_id"], probe=dated)
+    user_sums = users.with_totals(active_years=F.collect_set("year")).apply(per_user)
+    errors = materialize(user_sums.groupBy("rating_year").agg(*scores()))
     return years.join(F.broadcast(errors), "rating_year", "left").selectExpr(
         "rating_year",
         "n_fit",
@@ -52,25 +54,26 @@ def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFram
     )
 
 
-def _yearly_means(dated: DataFrame) -> DataFrame:
+def _yearly_means(totals: DataFrame) -> DataFrame:
     """Per year, its ``n_ratings`` and the size ``n_fit`` and mean ``mu`` of all earlier years."""
-    sums = dated.groupBy("year").agg(F.count("*"), F.sum("rating"))
+    sums = totals.groupBy("year").agg(F.sum("n"), F.sum("total"))
     years, n_fit, total_fit = [], 0, 0.0
     for year, n, total in sorted(sums.collect()):
         years.append((year, n, n_fit, total_fit / n_fit if n_fit else None))
         n_fit, total_fit = n_fit + n, total_fit + total
     schema = "rating_year int, n_ratings bigint, n_fit bigint, mu double"
-    return local_table(dated.sparkSession, years, schema)
+    return local_table(totals.sparkSession, years, schema)
 
 
-def _earlier_totals(trials: DataFrame) -> DataFrame:
-    """A movie's ``n_i`` and ``total`` before a year, for just the years that need them."""
-    own = F.when(F.col("held"), F.col("rating"))
-    in_order = Window.partitionBy("movie_id").orderBy("rating_year")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        trials.groupBy("movie_id", "rating_year")
-        .agg(F.count(own).alias("n_i"), F.sum(own).alias("total"))
-        .withColumns({name: F.sum(name).over(earlier) for name in ("n_i", "total")})
-        .where("n_i > 0")
+def _histories(totals: DataFrame) -> DataFrame:
+    """Per movie, the ``years`` with a rating and its ``counts`` and ``totals`` up to their ends."""
+    so_far = Window.partitionBy("movie_id").orderBy("year")
+    steps = F.expr("sort_array(collect_list(struct(year, n, total))) AS steps")
+    lists = "steps.year AS years", "steps.n AS counts", "steps.total AS totals"
+    return materialize(
+        spread(totals, ["movie_id"], totals.count())
+        .withColumns({name: F.sum(name).over(so_far) for name in ("n", "total")})
+        .groupBy("movie_id")
+        .agg(steps, F.max("n").alias("popularity"))
+        .selectExpr("movie_id", "popularity", *lists)
     )

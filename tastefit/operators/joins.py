@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -51,6 +51,58 @@ def lookup(
     return joined.select(*facts.columns, *(c for c in joined.columns if c not in facts.columns))
 
 
+class PopularTable(NamedTuple):
+    """A table for left lookups: the ``head`` of popular keys is broadcast, the ``tail`` shuffled.
+
+    Facts that are to be shuffled by another key :meth:`start` before that and :meth:`finish` after
+    it, so that only those of the tail carry the table's columns along.
+    """
+
+    on: str
+    head: DataFrame | None
+    tail: DataFrame | None
+
+    @classmethod
+    def of(cls, table: DataFrame, on: str, rows: int | None = None) -> PopularTable:
+        """Split a stored table by its positive ``popularity``; ``rows`` is as in :func:`lookup`."""
+        values = table.drop("popularity")
+        if _is_small(values, rows):
+            return cls(on, values, None)
+        lowest_band, n_head, extra_bytes, band = None, 0, 0, F.floor(F.log2("popularity"))
+        bands = table.groupBy(band).agg(F.count("*"), *map(F.sum, _varying_bytes(values)))
+        for number, n, *sizes in sorted(bands.collect())[::-1]:
+            n_head, extra_bytes = n_head + n, extra_bytes + sum(filter(None, sizes))
+            if fits_broadcast(table.sparkSession, n_head, len(values.columns), extra_bytes):
+                lowest_band = number
+        if lowest_band is None:
+            return cls(on, None, values)
+        parts = table.where(band >= lowest_band), table.where(band < lowest_band)
+        return cls(on, *(part.drop("popularity") for part in parts))
+
+    def start(self, facts: DataFrame) -> DataFrame:
+        """Look up the facts that the head does not know."""
+        if self.tail is None:
+            return facts
+        if self.head is None:
+            return lookup(facts, self.tail, self.on, may_broadcast=False)
+        keys = F.broadcast(self.head.select(self.on))
+        rare, popular = (facts.join(keys, self.on, how) for how in ("left_anti", "left_semi"))
+        found = lookup(rare.select(*facts.columns), self.tail, self.on, may_broadcast=False)
+        return found.unionByName(popular, allowMissingColumns=True)
+
+    def finish(self, started: DataFrame) -> DataFrame:
+        """Look up the other facts, without moving any."""
+        if self.head is None:
+            return started
+        spare = {name: f"_head_{name}" for name in self.head.drop(self.on).columns}
+        joined = started.join(F.broadcast(self.head.withColumnsRenamed(spare)), self.on, "left")
+        found = {
+            name: F.col(own) if self.tail is None else F.coalesce(own, name)
+            for name, own in spare.items()
+        }
+        return joined.withColumns(found).select(*dict.fromkeys([*started.columns, *spare]))
+
+
 def lookup_by_popularity(
     facts: DataFrame, table: DataFrame, on: str, rows: int, clustered_by: str | None = None
 ) -> DataFrame:
@@ -59,15 +111,11 @@ def lookup_by_popularity(
     If the table is too large to broadcast, its most popular keys still are, as many as fit. Only
     the facts of the long tail are then shuffled.
     """
+    popular = PopularTable.of(table, on, rows)
     values = table.drop("popularity")
-    fits = partial(fits_broadcast, table.sparkSession, columns=len(values.columns))
-    lowest_band, n_head, band = None, 0, F.floor(F.log2("popularity"))
-    for number, n in [] if fits(rows) else sorted(table.groupBy(band).count().collect())[::-1]:
-        if fits(n_head := n_head + n):
-            lowest_band = number
-    if lowest_band is None:
+    if popular.head is None or popular.tail is None:
         return lookup(facts, values, on, rows=rows, clustered_by=clustered_by)
-    head = F.broadcast(table.where(band >= lowest_band).drop("popularity"))
+    head = F.broadcast(popular.head)
     tail_facts = facts.join(head, on, "left_anti").select(*facts.columns)
     tail = lookup(tail_facts, values, on, rows=rows, clustered_by=clustered_by)
     return tail.unionByName(facts.join(head, on))
@@ -123,13 +171,18 @@ def fits_broadcast(spark: SparkSession, rows: int, columns: int, extra_bytes: in
     return rows * (columns + 1) * WORD_BYTES + extra_bytes <= broadcast_bytes(spark)
 
 
-def _is_small(table: DataFrame, rows: int | None) -> bool:
-    varying, sizes = [], []
+def _varying_bytes(table: DataFrame) -> list[Column]:
+    varying = []
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             varying.append(F.octet_length(field.name) + WORD_BYTES)
         elif isinstance(field.dataType, ArrayType):
             varying.append((F.array_size(field.name) + 2) * WORD_BYTES)
+    return varying
+
+
+def _is_small(table: DataFrame, rows: int | None) -> bool:
+    varying, sizes = _varying_bytes(table), []
     if rows is None or varying:
         rows, *sizes = table.agg(F.count("*"), *map(F.sum, varying)).first()
     return fits_broadcast(table.sparkSession, rows, len(table.columns), sum(filter(None, sizes)))

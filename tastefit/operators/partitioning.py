@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastefit.session import rows_per_task, shuffle_partitions
@@ -109,6 +109,16 @@ class ByKey(NamedTuple):
         hot = HotKeys(rows if probe is None else probe, keys)
         return cls(keys, hot.gathered(rows, growth), rows.where(hot.is_hot) if hot else None)
 
+    def with_totals(self, **aggregates: Column) -> ByKey:
+        """Give every row the named ``aggregates`` of its key. Those of hot keys are broadcast."""
+        own, key = Window.partitionBy(*self.keys), F.struct(*self.keys).alias("_key")
+        whole = self.whole.withColumns({name: agg.over(own) for name, agg in aggregates.items()})
+        if self.hot is None:
+            return self._replace(whole=whole)
+        totals = self.hot.groupBy(key).agg(*(agg.alias(name) for name, agg in aggregates.items()))
+        hot = self.hot.select("*", key).join(F.broadcast(totals), "_key").drop("_key")
+        return self._replace(whole=whole, hot=hot)
+
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The result of a ``step`` that never combines the rows of different keys."""
         return step(self.whole) if self.hot is None else step(self.whole).union(step(self.hot))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastefit.operators.histogram import histogram
-from tastefit.operators.joins import lookup, lookup_by_popularity, match_many
+from tastefit.operators.joins import PopularTable, lookup, lookup_by_popularity, match_many
 from tastefit.operators.partitioning import HotKeys, census, cluster_by, number_copies
 from tastefit.operators.ranking import (
     first_per_group,
@@ -65,6 +65,17 @@ def test_the_popular_keys_of_a_large_table_are_still_broadcast(spark):
         assert_same_rows(joined, facts.join(table, "key", "left").select("id", "key", "value"))
 
 
+def test_a_popular_table_counts_its_arrays_and_survives_a_shuffle_between_its_steps(spark):
+    facts = spark.range(900).selectExpr("id", "array(1, NULL, id)[id % 3] AS key")
+    values = "IF(id = 2, NULL, array_repeat(id, 20)) AS value"
+    table = spark.range(1, 600).selectExpr("id AS key", values, "600 DIV id AS popularity")
+    with settings(spark, {**SCALED_OUT, BROADCAST_BYTES: "1000"}):
+        popular = PopularTable.of(table, "key")
+        joined = popular.finish(popular.start(facts).repartition("id"))
+        assert popular.head.count() == 4
+        assert_same_rows(joined, facts.join(table, "key", "left").select("id", "key", "value"))
+
+
 def test_a_key_with_many_rows_on_both_sides_is_matched_by_many_tasks(spark, scaled_out):
     left = spark.range(200).selectExpr("IF(id < 100, 7, id) AS key", "id AS a")
     right = spark.range(300).selectExpr("IF(id < 90, 7, id) AS key", "id AS b")

@@ -5,12 +5,15 @@ from __future__ import annotations
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastefit.models import similarity
+from tastefit.models.backtest import yearly_backtest
 from tastefit.models.effects import EffectsModel
+from tastefit.session import BROADCAST_BYTES
 from tastefit.sources.scratch import materialize
 from tests.samples import YEAR
-from tests.support import shuffled_bytes
+from tests.support import settings, shuffled_bytes
 
 N_RATINGS = 40_000
 
@@ -30,6 +33,20 @@ def bytes_per_rating(spark, job):
     return shuffled_bytes(spark, lambda: job().toArrow()) / N_RATINGS
 
 
+@pytest.fixture(scope="module")
+def ratings(spark):
+    """Eight ratings a user. One in twenty is of a rare movie, and the others of 40 popular ones."""
+    movie = F.expr("IF(movie_id % 20 = 0, movie_id, movie_id % 40)")
+    return materialize(hashed_ratings(spark, 5000, 20_000).withColumn("movie_id", movie))
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Only the popular movies fit a broadcast."""
+    with settings(spark, {BROADCAST_BYTES: "16000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(scope="module")
 def long_tail(spark):
     """Active users of a catalogue in which every movie has few ratings, and their model."""
@@ -46,3 +63,7 @@ def test_neighbour_predictions_do_not_copy_a_rating_for_each_stretch_of_the_tail
 def test_similar_movies_do_not_copy_a_rating_for_each_stretch_of_the_tail(spark, long_tail):
     job = partial(similarity.similar_movies, *long_tail, block_size=2)
     assert bytes_per_rating(spark, job) < 250
+
+
+def test_the_backtest_does_not_shuffle_a_rating_once_per_year(spark, ratings, small_broadcasts):
+    assert bytes_per_rating(spark, partial(yearly_backtest, ratings)) < 40
