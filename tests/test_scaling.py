@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tastefit.models import similarity
 from tastefit.models.backtest import yearly_backtest
 from tastefit.models.effects import EffectsModel
+from tastefit.models.factors import FactorModel
 from tastefit.session import BROADCAST_BYTES
 from tastefit.sources.scratch import materialize
 from tests.samples import YEAR
@@ -67,3 +68,7 @@ def test_similar_movies_do_not_copy_a_rating_for_each_stretch_of_the_tail(spark,
 
 def test_the_backtest_does_not_shuffle_a_rating_once_per_year(spark, ratings, small_broadcasts):
     assert bytes_per_rating(spark, partial(yearly_backtest, ratings)) < 40
+
+
+def test_fitting_factors_does_not_shuffle_a_vector_per_rating(spark, ratings, small_broadcasts):
+    assert bytes_per_rating(spark, lambda: FactorModel.fit(ratings).movie_vectors) < 200
