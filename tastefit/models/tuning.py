@@ -24,8 +24,8 @@ from tastefit.functions.hashing import DEFAULT_SEED, leading_digits, seeded_md5
 from tastefit.functions.numbers import comparable, double, root_mean
 from tastefit.models.effects import MovieSums
 from tastefit.operators.cleaning import PAIR
-from tastefit.operators.joins import lookup, lookup_by_popularity
-from tastefit.operators.partitioning import cluster_by
+from tastefit.operators.joins import PopularTable, lookup
+from tastefit.operators.partitioning import ByKey, cluster_by
 from tastefit.sources.scratch import materialize
 
 # The default grid of shrinkages: 0 to 10 in steps of a half.
@@ -38,7 +38,7 @@ def residual_sums(
     """The sums of the module's formula, per scorable user and ``lam``.
 
     ``rows`` has ``user_id``, ``held``, the ``centred`` rating and the movie's ``s`` and ``n_i``
-    on the fitting rows, and is best clustered by user. ``by`` tells independent trials apart.
+    on the fitting rows, and is best partitioned by user. ``by`` tells independent trials apart.
     With ``fallback``, an unseen user or movie is scored as if one rating had given it effect 0.
     """
     rows = rows.fillna({"n_i": 1, "s": 0.0}) if fallback else rows
@@ -119,16 +119,22 @@ def nested_error_curves(
     ).first()
     rows = dev_trial.select(*PAIR, "rating", "held")
     rows = rows.union(validation.select(*PAIR, "rating", F.lit(None)))
-    popular = totals.selectExpr("*", "n_dev AS popularity")
+    movies = PopularTable.of(totals.selectExpr("*", "n_dev AS popularity"), "movie_id", n_movies)
     in_both_trials = """stack(2, true, held, n_train, train_total,
         false, held IS NULL, n_dev, dev_total) AS (on_test, held, n_i, total)"""
-    trials = (
-        lookup_by_popularity(rows, popular, "movie_id", n_movies, clustered_by="user_id")
-        .selectExpr("user_id", "rating", in_both_trials)
-        .where("held IS NOT NULL")
-        .withColumns(centred_on(F.when(F.col("on_test"), double(train_mu)).otherwise(dev_mu)))
-    )
-    per_user = residual_sums(trials, lambdas, by=["on_test"]).selectExpr(
+
+    def user_sums(own: DataFrame) -> DataFrame:
+        trials = (
+            movies.finish(own)
+            .selectExpr("user_id", "rating", in_both_trials)
+            .where("held IS NOT NULL")
+            .withColumns(centred_on(F.when(F.col("on_test"), double(train_mu)).otherwise(dev_mu)))
+        )
+        return residual_sums(trials, lambdas, by=["on_test"])
+
+    # A user's sums over the grid are far larger than their ratings, so only those are shuffled.
+    users = ByKey.of(movies.start(rows), ["user_id"], probe=rows, growth=2)
+    per_user = users.apply(user_sums).selectExpr(
         "IF(on_test, 'test', 'validation') AS eval_set", "* EXCEPT (on_test)"
     )
     eval_sets = F.explode(F.lit(["test", "validation"]))

@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tastefit.models import similarity
+from tastefit.models import similarity, tuning
 from tastefit.models.backtest import yearly_backtest
 from tastefit.models.effects import EffectsModel
 from tastefit.models.factors import FactorModel
@@ -72,3 +72,12 @@ def test_the_backtest_does_not_shuffle_a_rating_once_per_year(spark, ratings, sm
 
 def test_fitting_factors_does_not_shuffle_a_vector_per_rating(spark, ratings, small_broadcasts):
     assert bytes_per_rating(spark, lambda: FactorModel.fit(ratings).movie_vectors) < 200
+
+
+def nested_sets(ratings):
+    dev, validation = ratings.where("rated_at % 10 > 0"), ratings.where("rated_at % 10 = 0")
+    return dev.selectExpr("*", "rated_at % 10 < 3 AS held"), validation
+
+
+def test_nested_curves_shuffle_the_ratings_and_not_their_sums(spark, ratings, small_broadcasts):
+    assert bytes_per_rating(spark, partial(tuning.nested_error_curves, *nested_sets(ratings))) < 40
