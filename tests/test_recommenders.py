@@ -17,9 +17,10 @@ from tastefit.models.recommend import first_unrated
 from tastefit.operators.cleaning import PAIR
 from tastefit.plans.scoring import train_and_test_factors
 from tastefit.queries import effects, inputs
+from tastefit.session import BROADCAST_BYTES
 from tastefit.sources.snapshots import latest
 from tests.samples import random_ratings
-from tests.support import assert_same_rows, rows_of
+from tests.support import SCALED_OUT, assert_same_rows, plan_of, rows_of, settings
 
 
 def by_id(table):
@@ -153,6 +154,15 @@ def test_pruned_factor_search_equals_scoring_every_pair(ratings_of, either_scale
     assert_same_rows(found, expected)
 
 
+def test_vectors_and_predictions_do_not_depend_on_how_the_ratings_are_placed(spark, ratings_of):
+    ratings = ratings_of(random_ratings(600) + [(7, movie % 30, 4.0) for movie in range(300)])
+    in_one_block = FactorModel.fit(ratings, rank=2, iterations=2).predict(ratings).toArrow()
+    with settings(spark, {**SCALED_OUT, BROADCAST_BYTES: "600"}):
+        spread_out = FactorModel.fit(ratings, rank=2, iterations=2).predict(ratings)
+        assert "BroadcastHashJoin" in plan_of(spread_out).split("Exchange")[0]
+        assert_same_rows(spread_out, in_one_block)
+
+
 def test_factors_beat_the_effects_on_held_out_ratings(spark, medium_dir, tmp_path):
     draw = inputs.train_test_draw(spark, medium_dir)
     scored = train_and_test_factors(draw.unheld, draw.held, str(tmp_path)).toArrow().to_pandas()
