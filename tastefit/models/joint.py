@@ -6,9 +6,9 @@ positive definite system ``S x = c`` over the movies alone, where
     (S x)_i = (n_i + lam) * x_i - sum over the movie's ratings of (user's sum of x) / (n_u + lam)
 
 It is solved by conjugate gradients, preconditioned with ``weight = n_i + lam``. Unlike alternating
-updates, these do not stall on densely rated corners of the data. A step is two aggregations of
-the ratings; the vectors are columns of a table with a row per movie, and only inner products are
-fetched.
+updates, these do not stall on densely rated corners of the data. A step is one pass over
+:mod:`tastefit.models.user_blocks`; the vectors are columns of a table with a row per movie, and
+only inner products are fetched.
 
 ``S`` is strictly diagonally dominant with row sums ``margin = S 1``, so no effect is further from
 the solution than ``max(|c - S x| / margin)``. The fit stops on this proven bound.
@@ -19,18 +19,19 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastefit.functions.numbers import double
-from tastefit.models.effects import DEFAULT_LAMBDA, EffectsModel, shrunk
-from tastefit.operators.cleaning import PAIR
-from tastefit.operators.joins import lookup
-from tastefit.operators.partitioning import cluster_by
-from tastefit.session import concurrently
+from tastefit.models.effects import DEFAULT_LAMBDA, MovieSums
+from tastefit.models.user_blocks import HalfStep, UserBlocks
+from tastefit.session import concurrently, ship_with_tasks
 from tastefit.sources.scratch import advance, materialize
 from tastefit.sources.snapshots import Snapshot, publish
 
+ship_with_tasks(__name__)
+
 log = logging.getLogger(__name__)
 
 
@@ -104,53 +105,45 @@ class _MovieSystem:
 
     def __init__(self, ratings: DataFrame, lam: float) -> None:
         self.lam = float(lam)
-        self.rows, self.one_pass = concurrently(
-            lambda: materialize(cluster_by(ratings.select(*PAIR, "rating"), "user_id")),
-            lambda: EffectsModel.fit(ratings, lam),
+        self.blocks, self.sums = concurrently(
+            lambda: UserBlocks.of(ratings, "rating", n_sums=2), lambda: MovieSums.of(ratings)
+        )
+        mu = self.sums.mu
+        self.user_effects = HalfStep(
+            lambda movie, stars: (np.ones(len(stars)), stars - mu - movie[0]),
+            lambda sums: (sums[0], sums[1] / (sums[0] + lam)),
+            ["n_u", "b_u"],
         )
-        self.centred = F.col("rating") - double(self.one_pass.mu)
 
     def start(self) -> DataFrame:
         """The one-pass movie effects as ``x``, with their ``residual``, which is ``c - S x``."""
-        n_i = F.count("*")
-        return (
-            self._with_users(self.one_pass.users)
-            .groupBy("movie_id")
-            .agg(
-                n_i.alias("n_i"),
-                (n_i + self.lam).alias("weight"),
-                (self.lam + F.sum(self.lam / (F.col("n_u") + self.lam))).alias("margin"),
-                shrunk(F.sum(self.centred), n_i, self.lam).alias("x"),
-                (-F.sum("b_u")).alias("residual"),
-            )
+        lam = self.lam
+        movies = self.sums.effects(lam).selectExpr("movie_id", "n_i", "b_i AS x")
+        balance = HalfStep(
+            lambda user, _: (lam / (user[0] + lam), user[1]),
+            lambda sums: (lam + sums[0], -sums[1]),
+            ["margin", "residual"],
         )
+        found = self.blocks.to_movies(movies.drop("n_i"), self.user_effects, balance)
+        return movies.withColumn("weight", F.col("n_i") + lam).join(found, "movie_id")
 
     def with_product(self, state: DataFrame) -> DataFrame:
         """Set ``product`` to ``S`` times the column ``direction``."""
-        per_user = (
-            self._with_movies(state.select("movie_id", "direction"))
-            .groupBy("user_id")
-            .agg(shrunk(F.sum("direction"), F.count("*"), self.lam).alias("share"))
+        lam, direction = self.lam, state.select("movie_id", "direction")
+        share = HalfStep(
+            lambda movie, _: (np.ones(len(movie[0])), movie[0]),
+            lambda sums: [sums[1] / (sums[0] + lam)],
+            ["share"],
         )
-        coupled = self._with_users(per_user).groupBy("movie_id").agg(F.sum("share").alias("shares"))
+        shares = HalfStep(lambda user, _: user, list, ["shares"])
+        coupled = self.blocks.without_values().to_movies(direction, share, shares)
         product = F.expr("weight * direction - shares")
         return state.join(coupled, "movie_id").withColumn("product", product).drop("shares")
 
     def effects(self, state: DataFrame) -> DataFrame:
         """The movie effects ``x`` together with the user effects that follow from them."""
-        mu, n_u = double(self.one_pass.mu), F.count("*")
-        b_u = shrunk(F.sum(self.centred - F.col("x")), n_u, self.lam)
-        users = (
-            self._with_movies(state.select("movie_id", "x"))
-            .groupBy("user_id")
-            .agg(n_u.alias("n_u"), b_u.alias("b_u"))
-            .select(F.lit("user"), "user_id", "n_u", mu, "b_u")
-        )
+        mu = double(self.sums.mu)
+        users = self.blocks.to_users(state.select("movie_id", "x"), self.user_effects)
+        users = users.select(F.lit("user"), "user_id", F.col("n_u").cast("bigint"), mu, "b_u")
         movies = state.select(F.lit("movie"), "movie_id", "n_i", mu, "x")
         return movies.union(users).toDF("kind", "entity_id", "n", "mu", "effect")
-
-    def _with_movies(self, table: DataFrame) -> DataFrame:
-        return lookup(self.rows, table, "movie_id", "inner", rows=self.one_pass.sums.n_movies)
-
-    def _with_users(self, table: DataFrame) -> DataFrame:
-        return lookup(self.rows, table, "user_id", "inner", rows=self.one_pass.n_users)

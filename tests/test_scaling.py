@@ -11,6 +11,7 @@ from tastefit.models import similarity, tuning
 from tastefit.models.backtest import yearly_backtest
 from tastefit.models.effects import EffectsModel
 from tastefit.models.factors import FactorModel
+from tastefit.models.joint import fit_joint_effects
 from tastefit.session import BROADCAST_BYTES
 from tastefit.sources.scratch import materialize
 from tests.samples import YEAR
@@ -81,3 +82,11 @@ def nested_sets(ratings):
 
 def test_nested_curves_shuffle_the_ratings_and_not_their_sums(spark, ratings, small_broadcasts):
     assert bytes_per_rating(spark, partial(tuning.nested_error_curves, *nested_sets(ratings))) < 40
+
+
+def test_a_step_of_the_joint_fit_shuffles_no_row_per_rating(spark, ratings, small_broadcasts):
+    def effects(steps):
+        return fit_joint_effects(ratings, tolerance=0, max_iterations=steps).effects
+
+    without, with_one = (bytes_per_rating(spark, partial(effects, steps)) for steps in (0, 1))
+    assert with_one - without < 10
