@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tastefit.functions.dates import LAST_SECOND_OF_9999, SECONDS_PER_DAY
 from tastefit.functions.numbers import comparable
 from tastefit.operators.cleaning import PAIR
-from tastefit.operators.frames import highest, lowest, moving_frames, total, trailing_sums
+from tastefit.operators.frames import PLACE, highest, lowest, moving_frames, total, trailing_sums
 from tastefit.operators.intervals import overlap_join, range_join
 from tastefit.operators.ranking import first_per_group
 from tastefit.operators.timelines import as_of_join, sessions
@@ -67,8 +67,9 @@ def turning_points(ratings: DataFrame, days: int = MONTH_DAYS) -> DataFrame:
         "highest": highest(stars),
     }
     leads = {"before": -1, "after": span - 1}
+    timed = _timed(ratings)
     frames = moving_frames(
-        _timed(ratings), ["movie_id"], "rated_at", span, [*leads.values()], **measures
+        timed, ["movie_id"], "rated_at", span, [*leads.values()], with_place=True, **measures
     )
     sides = (
         F.max(F.when(F.col("lead") == lead, F.col(name))).alias(f"{name}_{side}")
@@ -79,8 +80,9 @@ def turning_points(ratings: DataFrame, days: int = MONTH_DAYS) -> DataFrame:
     changes = (
         frames.where("n > 0")
         .withColumn("mean", F.expr("total / n"))
-        .groupBy("movie_id", "rated_at")
+        .groupBy("movie_id", *PLACE, "rated_at")
         .agg(*sides)
+        .drop(*PLACE)
         .withColumn("strength", F.expr(f"(mean_after - mean_before) * {weight}"))
         .where("n_before IS NOT NULL")
     )

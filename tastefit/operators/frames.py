@@ -15,13 +15,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastefit.functions.dates import period_number
-from tastefit.operators.partitioning import HotKeys
+from tastefit.operators.partitioning import ByKey, HotKeys, spread
 from tastefit.session import rows_per_task
 
 # What a row is to a period, in the order of their turns at one phase: a moment of the period
 # before, which has just expired there; a moment of its own; the bare end of a frame.
 ROLES = EXPIRING, OWN, END = range(3)
 
+# So many periods of a key share a task, and only the moments near their edges go to a second one.
+PERIODS_PER_ERA = 16
+
+# Together with the keys, these columns decide which task works out a frame.
+PLACE = ("_era", "_slice")
+
 
 class Measure(NamedTuple):
     """A ``value`` whose ``aggregate`` over a frame is the ``merge`` of those of any two parts."""
@@ -60,6 +66,7 @@ def moving_frames(
     time: str,
     span: int,
     leads: Sequence[int],
+    with_place: bool = False,
     **measures: Measure,
 ) -> DataFrame:
     """Per key, distinct ``time`` and ``lead``: the measures of ``span`` times up to time + lead.
@@ -68,34 +75,56 @@ def moving_frames(
     centred one and ``span - 1`` the one that starts there. All ``leads`` share one shuffle.
 
     Times are whole numbers, and rows without one are left out. Null values are skipped, and a null
-    key is a key like any other. A task gets one period of a key with the period before it, or just
-    a slice of both if the key is hot.
+    key is a key like any other. A task gets one era of a key, or just the same slice of each of its
+    periods if the key is hot. A moment takes on its several roles only after it has arrived there.
+
+    ``with_place`` adds the columns ``PLACE``. The frames of a time agree in them if their leads lie
+    whole spans apart, and can then be grouped without another shuffle.
     """
     if span < 1:
         raise ValueError(f"the span must be positive: {span}")
-    rows = rows.where(F.isnotnull(time))
-    hot, role, asks = HotKeys(rows, keys), F.col("_role"), F.isnotnull("lead")
+    values = (F.col(m.value) if isinstance(m.value, str) else m.value for m in measures.values())
+    rows = rows.where(F.isnotnull(time)).select(*keys, time, *map(Column.alias, values, measures))
+    hot, role, first = HotKeys(rows, keys), F.col("_role"), min(leads, default=0)
     roles = [(EXPIRING, None), (OWN, 0 if 0 in leads else None)]
     roles += [(END, lead) for lead in sorted({*leads} - {0})]
-    copies = (
+    copies = [
         F.struct(F.lit(own).alias("_role"), F.lit(lead).cast("bigint").alias("lead"))
         for own, lead in roles
-    )
-    at = F.col(time) + F.zeroifnull("lead")
-    period, phase = period_number(at, span), F.pmod(at, F.lit(span))
-    slice_number = F.when(hot.is_hot, period_number(phase, rows_per_task(rows.sparkSession)))
-    moments = (
-        rows.groupBy(*keys, time)
-        .agg(*(own.aggregate(own.value).alias(name) for name, own in measures.items()))
-        .select("*", F.inline(F.array(*copies)))
-        .withColumns(
-            {
-                "_period": F.struct(*keys, period + (role == EXPIRING).cast("int")),
-                "_slice": F.zeroifnull(slice_number),
-                "_turn": len(ROLES) * phase + role,
-            }
-        )
-    )
+    ]
+    aggregates = [own.aggregate(F.col(name)).alias(name) for name, own in measures.items()]
+
+    def later(lead: Column | int) -> Column:
+        return F.col(time) + F.lit(lead).cast("bigint")
+
+    def era_of(at: Column, periods_on: int = 0) -> Column:
+        return period_number(period_number(at, span) + periods_on, PERIODS_PER_ERA)
+
+    def slice_of(at: Column) -> Column:
+        number = period_number(F.pmod(at, F.lit(span)), rows_per_task(rows.sparkSession))
+        return F.when(hot.is_hot, number).otherwise(0)
+
+    # All frames of a time are worked out in the era in which the first of them ends.
+    home = era_of(later(first))
+
+    def addressed(part: DataFrame) -> DataFrame:
+        """Each moment once for every place that works out its frames or needs its values."""
+        reach = {n for lead in leads for n in ((first - lead) // span, 1 - (lead - first) // span)}
+        eras = F.array(home, *(era_of(later(0), periods) for periods in sorted(reach)))
+        slices = F.array(*(slice_of(later(lead)) for lead in sorted({0, *leads})))
+        in_eras = part.withColumn("_era", F.explode(F.array_distinct(eras)))
+        placed = in_eras.withColumn("_slice", F.explode(F.array_distinct(slices)))
+        return placed.withColumn("_period", F.lit(None).cast("bigint"))
+
+    def in_roles(part: DataFrame) -> DataFrame:
+        """A row without a time sums up the period's other slices, and takes the first turn."""
+        at = later(F.zeroifnull("lead"))
+        here = (slice_of(at) == F.col("_slice")) & ((role != END) | (home == F.col("_era")))
+        period = period_number(at, span) + (role == EXPIRING).cast("int")
+        turn = len(ROLES) * F.pmod(at, F.lit(span)) + role
+        timing = {"_period": F.coalesce(period, "_period"), "_turn": F.coalesce(turn, F.lit(-1))}
+        copied = part.select("*", F.inline(F.array(*copies)))
+        return copied.where(F.when(F.isnull(time), role == OWN).otherwise(here)).withColumns(timing)
 
     def framed(name: str, turn: str, *stretch: str) -> Column:
         """The period's own values before this turn, and the expiring ones after it."""
@@ -107,23 +136,27 @@ def moving_frames(
         )
         return measure.merge(before, after)
 
-    stretch = ["_period", "_slice"]
-    found = moments.withColumns(
+    moments = ByKey.of(rows, [*keys, time]).apply(
+        lambda part: part.groupBy(*keys, time).agg(*aggregates)
+    )
+    sent, period = addressed(moments), [*keys, "_era", "_period"]
+    if hot:
+        beyond = (framed(name, "_slice", *period).alias(name) for name in measures)
+        other_slices = (
+            in_roles(addressed(rows.where(hot.is_hot)))
+            .groupBy(*period, "_slice", "_role")
+            .agg(*aggregates)
+            .select(*period, "_slice", *beyond)
+            .dropDuplicates([*period, "_slice"])
+        )
+        sent = sent.unionByName(other_slices, allowMissingColumns=True)
+    # A task sorts its rows twice, and the more measures, the wider they are.
+    weight, stretch = len(roles) * (2 + len(measures)) / 4, [*period, "_slice"]
+    found = in_roles(spread(sent, [*keys, *PLACE], hot.n_rows * weight)).withColumns(
         {
             name: own.merge(F.when(role == OWN, F.col(name)), framed(name, "_turn", *stretch))
             for name, own in measures.items()
         }
-    ).where(asks)
-    if hot:
-        beyond = F.struct(*(framed(name, "_slice", "_period").alias(name) for name in measures))
-        other_slices = (
-            moments.where(hot.is_hot)
-            .groupBy(*stretch, "_role")
-            .agg(*(own.aggregate(F.col(name)).alias(name) for name, own in measures.items()))
-            .select(*stretch, beyond.alias("_beyond"))
-            .dropDuplicates(stretch)
-        )
-        found = found.join(other_slices.hint("merge"), stretch, "left").withColumns(
-            {name: own.merge(F.col(name), F.col("_beyond")[name]) for name, own in measures.items()}
-        )
-    return found.select(*keys, time, "lead", *measures)
+    )
+    asked = found.where(F.isnotnull("lead") & (home == F.col("_era")))
+    return asked.select(*keys, time, "lead", *measures, *(PLACE if with_place else ()))

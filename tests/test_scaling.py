@@ -12,6 +12,7 @@ from tastefit.models.backtest import yearly_backtest
 from tastefit.models.effects import EffectsModel
 from tastefit.models.factors import FactorModel
 from tastefit.models.joint import fit_joint_effects
+from tastefit.operators import chronology
 from tastefit.session import BROADCAST_BYTES
 from tastefit.sources.scratch import materialize
 from tests.samples import YEAR
@@ -90,3 +91,7 @@ def test_a_step_of_the_joint_fit_shuffles_no_row_per_rating(spark, ratings, smal
 
     without, with_one = (bytes_per_rating(spark, partial(effects, steps)) for steps in (0, 1))
     assert with_one - without < 10
+
+
+def test_turning_points_do_not_shuffle_a_moment_once_per_frame(spark, ratings):
+    assert bytes_per_rating(spark, partial(chronology.turning_points, ratings)) < 70
