@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastefit.functions.dates import date_of_seconds
+from tastefit.operators.activity import rating_counts
 from tastefit.operators.cleaning import PAIR
-from tastefit.operators.joins import lookup
-from tastefit.operators.partitioning import HotKeys
+from tastefit.operators.genre_codes import GenreCodes
+from tastefit.operators.partitioning import ByKey, HotKeys
 from tastefit.session import concurrently
-from tastefit.sources.scratch import advance, materialize
+from tastefit.sources.scratch import materialize
 
 CODE = "subtotal_code"
 RATING_DIMENSIONS = ("genres", "rating_year", "activity_band")
@@ -60,7 +61,7 @@ def cube_by_id(
 
     # A hot id's rows are reduced where they lie, so that no task gets all of them.
     hot = HotKeys(rows, [counted])
-    ids = per_id(rows.where(~hot.is_hot).repartition(counted)).union(per_id(rows.where(hot.is_hot)))
+    ids = per_id(hot.gathered(rows, len(codes(free)) / 2)).union(per_id(rows.where(hot.is_hot)))
     added_up = {tuple(name for name in decided if name in own) for own in sets}
     levels = [[CODE, *free, *kept] for kept in sorted(added_up)]
     return (
@@ -84,13 +85,13 @@ def rating_cube(
     ``genres`` is a movie's whole string, and null if it is unlisted. ``activity_band`` is the
     largest power of ten that a user's number of ratings reaches. ``sets`` chooses some subtotals.
     """
-    band = F.expr("bigint(rpad('1', length(string(count(*))), '0')) AS activity_band")
-    # Most users are in the lowest band, and leaving them out keeps this table small.
-    bands = materialize(ratings.groupBy("user_id").agg(band).where("activity_band > 1"))
+    codes = GenreCodes.of(rating_counts(ratings, "movie_id"), movies)
     year = F.year(date_of_seconds("rated_at")).alias("rating_year")
-    banded = lookup(ratings.select(*PAIR, "rating", year), bands, "user_id")
-    described = lookup(banded, movies.select("movie_id", "genres"), "movie_id", probe=ratings)
-    facts = advance(bands, described.fillna(1, "activity_band"))
+    started = codes.movies.start(ratings.select(*PAIR, "rating", year))
+    users = ByKey.of(started, ["user_id"], probe=ratings)
+    described = users.with_totals(n=F.count("*")).apply(codes.movies.finish)
+    band = "bigint(rpad('1', length(string(n)), '0')) AS activity_band"
+    facts = materialize(described.selectExpr("* EXCEPT (n)", band))
 
     def by_movie() -> DataFrame:
         totals = facts.groupBy("movie_id", *RATING_DIMENSIONS).agg(
@@ -105,7 +106,7 @@ def rating_cube(
         return cube.withColumnRenamed("n_ids", "n_users")
 
     counts = (F.sum(name).alias(name) for name in ("n_ratings", "n_users", "n_movies"))
-    return (
+    return codes.named(
         DataFrame.unionByName(*concurrently(by_movie, by_user), allowMissingColumns=True)
         .groupBy(CODE, *RATING_DIMENSIONS)
         .agg(*counts, F.expr("sum(total) / sum(n_ratings) AS mean_rating"))

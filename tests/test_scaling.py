@@ -12,7 +12,7 @@ from tastefit.models.backtest import yearly_backtest
 from tastefit.models.effects import EffectsModel
 from tastefit.models.factors import FactorModel
 from tastefit.models.joint import fit_joint_effects
-from tastefit.operators import chronology
+from tastefit.operators import chronology, cube
 from tastefit.session import BROADCAST_BYTES
 from tastefit.sources.scratch import materialize
 from tests.samples import YEAR
@@ -43,6 +43,13 @@ def ratings(spark):
     return materialize(hashed_ratings(spark, 5000, 20_000).withColumn("movie_id", movie))
 
 
+@pytest.fixture(scope="module")
+def movies(spark):
+    """A catalogue with long genres strings."""
+    genres = "sha2(string(id % 30), 512) AS genres"
+    return materialize(spark.range(20_000).selectExpr("id AS movie_id", "'A' AS title", genres))
+
+
 @pytest.fixture
 def small_broadcasts(spark):
     """Only the popular movies fit a broadcast."""
@@ -95,3 +102,7 @@ def test_a_step_of_the_joint_fit_shuffles_no_row_per_rating(spark, ratings, smal
 
 def test_turning_points_do_not_shuffle_a_moment_once_per_frame(spark, ratings):
     assert bytes_per_rating(spark, partial(chronology.turning_points, ratings)) < 70
+
+
+def test_the_cube_shuffles_no_genres_string_per_rating(spark, ratings, movies, small_broadcasts):
+    assert bytes_per_rating(spark, partial(cube.rating_cube, ratings, movies)) < 50
