@@ -96,7 +96,7 @@ def sessions(
         bounds = F.min(start).alias("started"), F.max(end).alias("ended")
         return part.groupBy(*keys, "session_no").agg(*bounds, *aggregates)
 
-    whole = summarized(numbered(rows.where(~hot.is_hot), F.lit(None), *keys))
+    whole = summarized(numbered(hot.gathered(rows), F.lit(None), *keys))
     if not hot:
         return whole
     ranges = sorted_ranges(rows.where(hot.is_hot), [*keys, time])

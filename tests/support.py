@@ -176,3 +176,19 @@ def shuffled_bytes(spark, action):
     before = so_far()
     action()
     return so_far() - before
+
+
+def most_rows_received(spark, action):
+    """The most rows that any task of an ``action`` reads from a shuffle."""
+    context, tag = spark.sparkContext._jsc.sc(), f"measured-{time.monotonic_ns()}"
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    ids = context.statusTracker().getJobIdsForTag(tag)
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, ids)
+    stages = (context.statusStore().taskList(s, 0, 10_000) for job in jobs for s in job.stageIds)
+    metrics = (tasks.apply(k).taskMetrics() for tasks in stages for k in range(tasks.size()))
+    return max(own.get().shuffleReadMetrics().recordsRead() for own in metrics if own.isDefined())

@@ -13,10 +13,10 @@ from tastefit.models.effects import EffectsModel
 from tastefit.models.factors import FactorModel
 from tastefit.models.joint import fit_joint_effects
 from tastefit.operators import chronology, cube
-from tastefit.session import BROADCAST_BYTES
+from tastefit.session import BROADCAST_BYTES, ROWS_PER_TASK, SHUFFLE_PARTITIONS
 from tastefit.sources.scratch import materialize
 from tests.samples import YEAR
-from tests.support import settings, shuffled_bytes
+from tests.support import most_rows_received, settings, shuffled_bytes
 
 N_RATINGS = 40_000
 
@@ -36,6 +36,12 @@ def bytes_per_rating(spark, job):
     return shuffled_bytes(spark, lambda: job().toArrow()) / N_RATINGS
 
 
+def largest_share(spark, job):
+    """The most that a task receives, as a share of the ratings, if the session has few tasks."""
+    with settings(spark, {SHUFFLE_PARTITIONS: "2", ROWS_PER_TASK: "500"}):
+        return most_rows_received(spark, lambda: job().toArrow()) / N_RATINGS
+
+
 @pytest.fixture(scope="module")
 def ratings(spark):
     """Eight ratings a user. One in twenty is of a rare movie, and the others of 40 popular ones."""
@@ -106,3 +112,7 @@ def test_turning_points_do_not_shuffle_a_moment_once_per_frame(spark, ratings):
 
 def test_the_cube_shuffles_no_genres_string_per_rating(spark, ratings, movies, small_broadcasts):
     assert bytes_per_rating(spark, partial(cube.rating_cube, ratings, movies)) < 50
+
+
+def test_sessions_take_more_tasks_for_more_ratings(spark, ratings):
+    assert largest_share(spark, partial(chronology.rating_sessions, ratings)) < 0.25
