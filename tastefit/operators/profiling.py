@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastefit.operators.cleaning import PAIR
+from tastefit.operators.genre_codes import GenreCodes
 from tastefit.operators.joins import lookup, lookup_for_few
+from tastefit.operators.partitioning import ByKey
 from tastefit.operators.ranking import first_rows
 from tastefit.operators.summaries import summary_rows
 from tastefit.sources.scratch import materialize
@@ -91,20 +93,20 @@ def dataset_summary(per_user: DataFrame, per_movie: DataFrame, movies: DataFrame
 
 def genre_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings, distinct movies, distinct users and mean rating of every whole genres string."""
-    genres = movies.select("movie_id", "genres")
-    volumes = (
-        ratings.groupBy("movie_id")
-        .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
-        .join(genres, "movie_id", "left")
-    )
-    audiences = enrich(ratings.select(*PAIR), genres).select("genres", "user_id").distinct()
+    sums = F.count("*").alias("n_ratings"), F.sum("rating").alias("total")
+    per_movie = materialize(ratings.groupBy("movie_id").agg(*sums))
+    volumes = per_movie.join(movies.select("movie_id", "genres"), "movie_id", "left")
+    codes = GenreCodes.of(per_movie.withColumnRenamed("n_ratings", "n"), movies)
+    users = ByKey.of(codes.movies.start(ratings.select(*PAIR)), ["user_id"], probe=ratings)
+    viewers = users.apply(lambda own: codes.movies.finish(own).drop("movie_id").distinct())
+    audiences = codes.named(viewers.groupBy("genres").agg(F.count("user_id").alias("n_users")))
     return (
         volumes.unionByName(audiences, allowMissingColumns=True)
         .groupBy("genres")
         .agg(
             F.sum("n_ratings").alias("n_ratings"),
             F.count("movie_id").alias("n_movies"),
-            F.count("user_id").alias("n_users"),
+            F.sum("n_users").alias("n_users"),
             (F.sum("total") / F.sum("n_ratings")).alias("mean_rating"),
         )
     )

@@ -12,7 +12,7 @@ from tastefit.models.backtest import yearly_backtest
 from tastefit.models.effects import EffectsModel
 from tastefit.models.factors import FactorModel
 from tastefit.models.joint import fit_joint_effects
-from tastefit.operators import chronology, cube
+from tastefit.operators import chronology, cube, profiling
 from tastefit.session import BROADCAST_BYTES, ROWS_PER_TASK, SHUFFLE_PARTITIONS
 from tastefit.sources.scratch import materialize
 from tests.samples import YEAR
@@ -116,3 +116,7 @@ def test_the_cube_shuffles_no_genres_string_per_rating(spark, ratings, movies, s
 
 def test_sessions_take_more_tasks_for_more_ratings(spark, ratings):
     assert largest_share(spark, partial(chronology.rating_sessions, ratings)) < 0.25
+
+
+def test_genre_audiences_take_more_tasks_for_more_ratings(spark, ratings, movies):
+    assert largest_share(spark, partial(profiling.genre_summary, ratings, movies)) < 0.25
