@@ -24,8 +24,8 @@ from tastefit.functions.hashing import DEFAULT_SEED, leading_digits, seeded_md5
 from tastefit.functions.numbers import comparable, double, root_mean
 from tastefit.models.effects import MovieSums
 from tastefit.operators.cleaning import PAIR
-from tastefit.operators.joins import PopularTable, lookup
-from tastefit.operators.partitioning import ByKey, cluster_by
+from tastefit.operators.joins import PopularTable
+from tastefit.operators.partitioning import ByKey
 from tastefit.sources.scratch import materialize
 
 # The default grid of shrinkages: 0 to 10 in steps of a half.
@@ -176,29 +176,27 @@ def cross_validated_errors(
     All ratings of one user-movie pair share a fold, so a repeat cannot leak into its own fit.
     """
     own_fold = leading_digits(seeded_md5(seed, "fold", *PAIR), 8) % folds
-    clustered = cluster_by(ratings.select(*PAIR, "rating"), "user_id")
-    rows = materialize(clustered.withColumn("own_fold", own_fold))
-    each_fold = F.explode(F.lit(list(range(folds))))
-    totals = materialize(
-        rows.groupBy("movie_id", "own_fold")
-        .agg(F.count("*").alias("n_i"), F.sum("rating").alias("total"))
-        .withColumn("fold", each_fold)
-        .where("fold != own_fold")
-        .groupBy("movie_id", "fold")
-        .agg(F.sum("n_i").alias("n_i"), F.sum("total").alias("total"))
-    )
-    fits = totals.groupBy("fold").agg(F.expr("sum(total) / sum(n_i)"), F.count("*")).collect()
-    means = {fold: mu for fold, mu, _ in fits}
-    mu = F.lit([means.get(fold, 0.0) for fold in range(folds)])[F.col("fold")]
-    trials = lookup(
-        rows.withColumn("fold", each_fold),
-        totals,
-        ["movie_id", "fold"],
-        "inner",
-        rows=sum(n_movies for _, _, n_movies in fits),
-        clustered_by="user_id",
-    ).withColumns({"held": F.expr("fold = own_fold"), **centred_on(mu)})
-    per_fold = residual_sums(trials, lambdas, by=["fold"]).groupBy("fold", "lam").agg(*scores())
+    rows = materialize(ratings.select(*PAIR, "rating", own_fold.alias("own_fold")))
+    sums = ["count(*) AS popularity"]
+    for fold in range(folds):
+        fitted = f"own_fold != {fold}"
+        sums += [f"count_if({fitted}) AS n{fold}", f"sum(IF({fitted}, rating, 0)) AS total{fold}"]
+    totals = materialize(rows.groupBy("movie_id").agg(*map(F.expr, sums)))
+    fold_means = (f"coalesce(try_divide(sum(total{f}), sum(n{f})), 0)" for f in range(folds))
+    n_movies, *means = totals.selectExpr("count(*)", *fold_means).first()
+    movies, mu = PopularTable.of(totals, "movie_id", n_movies), F.lit(means)[F.col("fold")]
+    fits = ", ".join(f"{fold}, n{fold}, total{fold}" for fold in range(folds))
+
+    def user_sums(own: DataFrame) -> DataFrame:
+        trials = (
+            movies.finish(own)
+            .selectExpr(*rows.columns, f"stack({folds}, {fits}) AS (fold, n_i, total)")
+            .withColumns({"held": F.expr("fold = own_fold"), **centred_on(mu)})
+        )
+        return residual_sums(trials, lambdas, by=["fold"])
+
+    users = ByKey.of(movies.start(rows), ["user_id"], probe=rows, growth=folds / 2)
+    per_fold = users.apply(user_sums).groupBy("fold", "lam").agg(*scores())
     curve = _per_grid_point(per_fold, lam=lambdas).agg(
         F.zeroifnull(F.sum("n_scored")).alias("n_scored"),
         F.avg("rmse").alias("mean_rmse"),

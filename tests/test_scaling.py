@@ -120,3 +120,7 @@ def test_sessions_take_more_tasks_for_more_ratings(spark, ratings):
 
 def test_genre_audiences_take_more_tasks_for_more_ratings(spark, ratings, movies):
     assert largest_share(spark, partial(profiling.genre_summary, ratings, movies)) < 0.25
+
+
+def test_cross_validation_does_not_shuffle_a_rating_per_fold(spark, ratings, small_broadcasts):
+    assert bytes_per_rating(spark, partial(tuning.cross_validated_errors, ratings)) < 40
