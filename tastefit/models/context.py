@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tastefit.functions.dates import date_of_seconds
 from tastefit.functions.numbers import root_mean
 from tastefit.models.effects import DEFAULT_LAMBDA, EffectsModel, shrunk
+from tastefit.operators.cleaning import PAIR
+from tastefit.operators.genre_codes import GenreCodes
 from tastefit.operators.joins import lookup
 from tastefit.operators.summaries import summary_rows
 from tastefit.sources.scratch import materialize
@@ -23,16 +25,16 @@ def context_effect_errors(
     The last two effects are constant within a genres-by-month cell, so one pass reduces the
     residuals to sums per cell, and both the fits and the scores are computed from those.
     """
-    predicted = EffectsModel.fit(trial.where("NOT held"), lam).predict_warm(trial)
+    model = EffectsModel.fit(trial.where("NOT held"), lam)
+    genres = GenreCodes.of(model.movies.withColumnRenamed("n_i", "n"), movies).movies
     day = date_of_seconds("rated_at")
     # Missing genres and missing times each form a group, so both get a key that is never null.
+    month = F.zeroifnull(F.year(day) * 100 + F.month(day)).alias("month")
+    started = genres.start(trial.select(*PAIR, "rating", "held", month))
     cells = materialize(
-        lookup(predicted, movies.select("movie_id", "genres"), "movie_id", probe=trial)
+        genres.finish(model.predict_warm(started, probe=trial))
         .withColumn("e", F.expr("rating - pred"))
-        .groupBy(
-            F.expr("coalesce(concat('=', genres), '') AS genres"),
-            F.zeroifnull(F.year(day) * 100 + F.month(day)).alias("month"),
-        )
+        .groupBy(F.expr("coalesce(genres, -1) AS genres"), "month")
         .agg(
             F.expr("count_if(NOT held) AS n_fit"),
             F.expr("sum(IF(held, 0, e)) AS fit_sum"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastefit.models import similarity, tuning
 from tastefit.models.backtest import yearly_backtest
+from tastefit.models.context import context_effect_errors
 from tastefit.models.effects import EffectsModel
 from tastefit.models.factors import FactorModel
 from tastefit.models.joint import fit_joint_effects
@@ -124,3 +125,8 @@ def test_genre_audiences_take_more_tasks_for_more_ratings(spark, ratings, movies
 
 def test_cross_validation_does_not_shuffle_a_rating_per_fold(spark, ratings, small_broadcasts):
     assert bytes_per_rating(spark, partial(tuning.cross_validated_errors, ratings)) < 40
+
+
+def test_context_effects_do_not_shuffle_ratings_by_movie(spark, ratings, movies, small_broadcasts):
+    trial, _ = nested_sets(ratings)
+    assert bytes_per_rating(spark, partial(context_effect_errors, trial, movies)) < 60
