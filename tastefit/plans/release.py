@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tastefit.models.effects import DEFAULT_LAMBDA, EffectsModel, MovieSums, user_effects
 from tastefit.models.recommend import LIST_LENGTH, recommend_unrated
 from tastefit.operators.multisets import checksum
+from tastefit.operators.partitioning import ByKey
 from tastefit.plans.upkeep import event_versions, latest_per_pair, stored_versions
 from tastefit.session import concurrently
 from tastefit.sources.scratch import short_lived_tables
@@ -52,7 +53,9 @@ def _release(
     """Each table is written once, into the draft, and the next is computed from it there."""
     draft, lam, k = Draft(versions.sparkSession, folder), recipe["lam"], recipe["k"]
     with short_lived_tables():
-        ratings = draft.add({"ratings": latest_per_pair(versions)}, **recipe)["ratings"]
+        # With each user's ratings in one file, the later sums by user shrink before their shuffle.
+        winners = ByKey.of(versions, ["user_id"]).apply(latest_per_pair)
+        ratings = draft.add({"ratings": winners}, **recipe)["ratings"]
         sums = MovieSums.of(ratings)
         fitted = EffectsModel(lam, sums, user_effects(ratings, sums, lam)).add_to(draft)
         lists = recommend_unrated(EffectsModel.stored_in(fitted), ratings, k)

@@ -14,10 +14,11 @@ from tastefit.models.effects import EffectsModel
 from tastefit.models.factors import FactorModel
 from tastefit.models.joint import fit_joint_effects
 from tastefit.operators import chronology, cube, profiling
+from tastefit.plans.release import publish_release
 from tastefit.session import BROADCAST_BYTES, ROWS_PER_TASK, SHUFFLE_PARTITIONS
 from tastefit.sources.scratch import materialize
 from tests.samples import YEAR
-from tests.support import most_rows_received, settings, shuffled_bytes
+from tests.support import frame, most_rows_received, settings, shuffled_bytes
 
 N_RATINGS = 40_000
 
@@ -130,3 +131,9 @@ def test_cross_validation_does_not_shuffle_a_rating_per_fold(spark, ratings, sma
 def test_context_effects_do_not_shuffle_ratings_by_movie(spark, ratings, movies, small_broadcasts):
     trial, _ = nested_sets(ratings)
     assert bytes_per_rating(spark, partial(context_effect_errors, trial, movies)) < 60
+
+
+def test_a_release_merges_more_ratings_in_more_tasks(spark, tmp_path):
+    history, feed = hashed_ratings(spark, users=500, movies=500), frame(spark, "rating_feed", [])
+    job = partial(publish_release, history, feed, str(tmp_path))
+    assert largest_share(spark, lambda: job()["changes"]) < 0.25
