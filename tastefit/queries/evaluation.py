@@ -9,11 +9,11 @@ from tastefit.functions.numbers import denoised, double, rmse
 from tastefit.models import backtest, bootstrap, diagnostics
 from tastefit.models.context import context_effect_errors
 from tastefit.models.effects import DEFAULT_LAMBDA, EffectsModel, MovieSums
-from tastefit.operators.cleaning import RATING_COLUMNS, usable_events
+from tastefit.operators.cleaning import PAIR, RATING_COLUMNS, usable_events
 from tastefit.plans.comparison import fit_final_model
 from tastefit.queries import inputs
 from tastefit.session import concurrently
-from tastefit.sources.scratch import scratch_folder
+from tastefit.sources.scratch import materialize, scratch_folder
 
 
 def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +124,6 @@ def shrinkage_gain_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     draw = inputs.validation_draw(spark, data_dir)
     sums = MovieSums.of(draw.restored)
     raw = EffectsModel.fit(draw.restored, 0, sums).predict(draw.warm)
-    with_baseline = raw.selectExpr(*RATING_COLUMNS, "pred AS baseline")
+    with_baseline = materialize(raw.selectExpr(*PAIR, "rating", "pred AS baseline"))
     regularized = EffectsModel.fit(draw.restored, sums=sums)
     return bootstrap.gain_interval(regularized.predict(with_baseline))
