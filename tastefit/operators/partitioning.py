@@ -159,8 +159,8 @@ def cluster_by(rows: DataFrame, key: str, probe: DataFrame | None = None) -> Dat
     row. ``probe`` may name rows with the same hot keys that are cheaper to sample.
     """
     hot = HotKeys(rows if probe is None else probe, [key])
-    placed = hot.dealt_out(rows).repartition(key, SALT).drop(SALT) if hot else rows.repartition(key)
-    return placed.sortWithinPartitions(key)
+    dealt, keys = (hot.dealt_out(rows), [key, SALT]) if hot else (rows, [key])
+    return spread(dealt, keys, hot.n_rows).drop(SALT).sortWithinPartitions(key)
 
 
 def number_copies(rows: DataFrame) -> DataFrame:
