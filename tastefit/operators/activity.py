@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastefit.operators.histogram import histogram
 from tastefit.operators.joins import lookup
+from tastefit.operators.partitioning import ByKey
 from tastefit.operators.ranking import leaders, running_totals
 from tastefit.sources.scratch import materialize
 
@@ -30,9 +31,8 @@ def with_titles(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
 
 def user_activity(ratings: DataFrame) -> DataFrame:
     """Per user, the number ``n`` of ratings and ``n_movies`` of distinct movies."""
-    return ratings.groupBy("user_id").agg(
-        F.count("*").alias("n"), F.count_distinct("movie_id").alias("n_movies")
-    )
+    counts = F.count("*").alias("n"), F.count_distinct("movie_id").alias("n_movies")
+    return ByKey.of(ratings, ["user_id"]).apply(lambda own: own.groupBy("user_id").agg(*counts))
 
 
 def most_rated(ratings: DataFrame, k: int = MOST_RATED) -> DataFrame:

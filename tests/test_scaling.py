@@ -13,7 +13,7 @@ from tastefit.models.context import context_effect_errors
 from tastefit.models.effects import EffectsModel
 from tastefit.models.factors import FactorModel
 from tastefit.models.joint import fit_joint_effects
-from tastefit.operators import chronology, cube, holdout, profiling
+from tastefit.operators import activity, chronology, cube, holdout, profiling
 from tastefit.plans.release import publish_release
 from tastefit.session import BROADCAST_BYTES, ROWS_PER_TASK, SHUFFLE_PARTITIONS
 from tastefit.sources.scratch import materialize
@@ -141,3 +141,7 @@ def test_a_release_merges_more_ratings_in_more_tasks(spark, tmp_path):
 
 def test_a_hold_out_sorts_and_hashes_more_ratings_in_more_tasks(spark, ratings):
     assert largest_share(spark, lambda: holdout.draw_validation(ratings).warm) < 0.25
+
+
+def test_user_activity_takes_more_tasks_for_more_ratings(spark, ratings):
+    assert largest_share(spark, partial(activity.user_activity, ratings)) < 0.25
