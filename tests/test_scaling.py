@@ -15,6 +15,7 @@ from tastefit.models.factors import FactorModel
 from tastefit.models.joint import fit_joint_effects
 from tastefit.operators import activity, chronology, cube, holdout, profiling
 from tastefit.plans.release import publish_release
+from tastefit.plans.reports import exploration_tables
 from tastefit.session import BROADCAST_BYTES, ROWS_PER_TASK, SHUFFLE_PARTITIONS
 from tastefit.sources.scratch import materialize
 from tests.samples import YEAR
@@ -145,3 +146,7 @@ def test_a_hold_out_sorts_and_hashes_more_ratings_in_more_tasks(spark, ratings):
 
 def test_user_activity_takes_more_tasks_for_more_ratings(spark, ratings):
     assert largest_share(spark, partial(activity.user_activity, ratings)) < 0.25
+
+
+def test_the_exploration_report_takes_more_tasks_for_more_ratings(spark, ratings, movies):
+    assert largest_share(spark, lambda: exploration_tables(ratings, movies)["summary"]) < 0.25
