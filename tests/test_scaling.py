@@ -14,6 +14,7 @@ from tastefit.models.effects import EffectsModel
 from tastefit.models.factors import FactorModel
 from tastefit.models.joint import fit_joint_effects
 from tastefit.operators import activity, chronology, cube, holdout, profiling
+from tastefit.plans import comparison
 from tastefit.plans.release import publish_release
 from tastefit.plans.reports import exploration_tables
 from tastefit.session import BROADCAST_BYTES, ROWS_PER_TASK, SHUFFLE_PARTITIONS
@@ -150,3 +151,8 @@ def test_user_activity_takes_more_tasks_for_more_ratings(spark, ratings):
 
 def test_the_exploration_report_takes_more_tasks_for_more_ratings(spark, ratings, movies):
     assert largest_share(spark, lambda: exploration_tables(ratings, movies)["summary"]) < 0.25
+
+
+def test_comparing_models_takes_more_tasks_for_more_ratings(spark, ratings):
+    errors = partial(comparison.held_out_errors, *nested_sets(ratings), [1])
+    assert largest_share(spark, lambda: comparison.compare_models(errors())) < 0.25
