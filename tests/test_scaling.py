@@ -156,3 +156,12 @@ def test_the_exploration_report_takes_more_tasks_for_more_ratings(spark, ratings
 def test_comparing_models_takes_more_tasks_for_more_ratings(spark, ratings):
     errors = partial(comparison.held_out_errors, *nested_sets(ratings), [1])
     assert largest_share(spark, lambda: comparison.compare_models(errors())) < 0.25
+
+
+def test_tuning_on_a_finer_grid_shuffles_hardly_more(spark, ratings):
+    def curves(points):
+        errors = comparison.held_out_errors(*nested_sets(ratings), range(points))
+        return comparison.tuning_curves(errors)
+
+    coarse, fine = (bytes_per_rating(spark, partial(curves, points)) for points in (1, 20))
+    assert fine < 1.2 * coarse
