@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastefit.operators.joins import lookup
-from tastefit.operators.partitioning import repeat_rows
+from tastefit.operators.partitioning import ByKey, repeat_rows
 from tastefit.sources.scratch import advance, materialize
 
 # Hashes are summed in pieces of this many bits, so that trillions of rows cannot overflow a sum.
@@ -36,13 +36,17 @@ def difference(left: DataFrame, right: DataFrame, buckets: int = BUCKETS) -> Dat
     """A stored table of the distinct rows that the two tables do not have equally often.
 
     ``surplus`` is a row's copies on the left less those on the right. Only the rows of differing
-    buckets are shuffled, after their copies have been counted. Both tables are read twice.
+    buckets are shuffled, and very many copies are counted first. Both tables should be stored ones.
     """
     differing = materialize(differing_buckets(left, right, buckets))
     signed = _signed(left, right, buckets)
     suspects = lookup(signed, differing, "_bucket", "left_semi", rows=buckets)
-    netted = suspects.groupBy(*left.columns).agg(F.sum("surplus").alias("surplus"))
-    return advance(differing, netted.where("surplus != 0"))
+    # However few buckets were compared, the rows are spread over tasks by the finest ones.
+    finest = {"_bucket": _bucket(left.columns, BUCKETS)}
+    placed = ByKey.of(suspects.withColumns(finest), ["_bucket"], probe=signed.withColumns(finest))
+    surplus = F.sum("surplus").alias("surplus")
+    netted = placed.apply(lambda own: own.groupBy("_bucket", *left.columns).agg(surplus))
+    return advance(differing, netted.where("surplus != 0").drop("_bucket"))
 
 
 def intersection(left: DataFrame, right: DataFrame, buckets: int = BUCKETS) -> DataFrame:
@@ -69,7 +73,11 @@ def unmatched(differences: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _signed(left: DataFrame, right: DataFrame, buckets: int) -> DataFrame:
     both = left.withColumn("surplus", F.lit(1)).unionByName(right.withColumn("surplus", F.lit(-1)))
-    return both.withColumn("_bucket", F.pmod(_row_hash(left.columns, 0), F.lit(buckets)))
+    return both.withColumn("_bucket", _bucket(left.columns, buckets))
+
+
+def _bucket(columns: list[str], buckets: int) -> Column:
+    return F.pmod(_row_hash(columns, 0), F.lit(buckets))
 
 
 def _checksum_terms(columns: list[str]) -> list[Column]:

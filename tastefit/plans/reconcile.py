@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tastefit.operators.cleaning import PAIR, RATING_COLUMNS, is_usable, usable
 from tastefit.operators.multisets import difference, unmatched
+from tastefit.operators.partitioning import ByKey
 from tastefit.sources.increments import summed_by
 from tastefit.sources.scratch import discard, materialize
 from tastefit.sources.snapshots import Snapshot, publish
@@ -52,7 +53,8 @@ def _pairs(stored: DataFrame, differences: DataFrame) -> DataFrame:
     counted = stored.selectExpr(*PAIR, "1L AS n_stored", "0L AS lacking", "0L AS extra")
     corrections = differences.selectExpr(*PAIR, "0L", "greatest(surplus, 0)", "-least(surplus, 0)")
     return (
-        summed_by(*PAIR)(counted.union(corrections))
+        ByKey.of(counted.union(corrections), ["user_id"])
+        .apply(summed_by(*PAIR))
         .selectExpr("*", "n_stored - lacking AS n_matched")
         .selectExpr("*", "n_matched + extra AS n_exported")
         .selectExpr(*PAIR, "n_stored", "n_exported", "n_matched", f"{STATUS} AS status")

@@ -14,6 +14,7 @@ from tastefit.models.effects import EffectsModel
 from tastefit.models.factors import FactorModel
 from tastefit.models.joint import fit_joint_effects
 from tastefit.operators import activity, chronology, cube, holdout, profiling
+from tastefit.operators.multisets import difference
 from tastefit.plans import comparison
 from tastefit.plans.release import publish_release
 from tastefit.plans.reports import exploration_tables
@@ -165,3 +166,8 @@ def test_tuning_on_a_finer_grid_shuffles_hardly_more(spark, ratings):
 
     coarse, fine = (bytes_per_rating(spark, partial(curves, points)) for points in (1, 20))
     assert fine < 1.2 * coarse
+
+
+def test_reconciling_takes_more_tasks_for_more_differences(spark, ratings):
+    exported = ratings.where("rated_at % 10 = 0")
+    assert largest_share(spark, partial(difference, ratings, exported, buckets=256)) < 0.25
