@@ -171,3 +171,7 @@ def test_tuning_on_a_finer_grid_shuffles_hardly_more(spark, ratings):
 def test_reconciling_takes_more_tasks_for_more_differences(spark, ratings):
     exported = ratings.where("rated_at % 10 = 0")
     assert largest_share(spark, partial(difference, ratings, exported, buckets=256)) < 0.25
+
+
+def test_trailing_means_do_not_shuffle_a_moment_again_when_it_expires(spark, ratings):
+    assert bytes_per_rating(spark, partial(chronology.trailing_means, ratings)) < 50
