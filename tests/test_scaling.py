@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tastefit.models import similarity, tuning
+from tastefit.models import similarity, tiles, tuning
 from tastefit.models.backtest import yearly_backtest
 from tastefit.models.context import context_effect_errors
 from tastefit.models.effects import EffectsModel
@@ -86,6 +88,24 @@ def test_similar_movies_do_not_copy_a_rating_for_each_stretch_of_the_tail(spark,
     assert bytes_per_rating(spark, job) < 250
 
 
+def test_similar_movies_shuffle_hardly_more_for_more_blocks(spark, long_tail, monkeypatch):
+    def with_blocks(count):
+        monkeypatch.setattr(tiles, "ENTRIES_PER_ROW", 2 * N_RATINGS // 2000 // count)
+        with settings(spark, {ROWS_PER_TASK: "2000"}):
+            return bytes_per_rating(spark, partial(similarity.similar_movies, *long_tail))
+
+    assert with_blocks(20) < 1.2 * with_blocks(2)
+
+
+def test_tiles_are_worked_off_in_several_tasks(spark, long_tail):
+    laid_out = tiles.Tiles.of(similarity.mean_residuals(*long_tail), min_common=20, block_size=300)
+    schema = pa.schema({"task": pa.int64()})
+    tasks = laid_out.from_whole(
+        lambda _: pa.table([[TaskContext.get().taskAttemptId()]], schema=schema), schema
+    )
+    assert tasks.count() == tasks.distinct().count() == 6
+
+
 def test_the_backtest_does_not_shuffle_a_rating_once_per_year(spark, ratings, small_broadcasts):
     assert bytes_per_rating(spark, partial(yearly_backtest, ratings)) < 40
 
